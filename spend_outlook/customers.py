@@ -1,0 +1,80 @@
+"""Per-customer settings: where each customer's tables are, and what its scheduled task is called."""
+
+import os
+import tomllib
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from pathlib import Path
+from typing import Any
+
+from spend_outlook.errors import SettingsError
+from spend_outlook.sources.database import Database
+from spend_outlook.sources.tables import Catalog, Source
+
+
+@dataclass(frozen=True)
+class Task:
+    """How a customer's scheduled run is known in the task log, which lies in the folder ``log``."""
+
+    log: str
+    client_id: int
+    name: str = "Spend Outlook"
+    environment: str = "prod"
+
+
+@dataclass(frozen=True)
+class Customer:
+    """A customer's input tables, its published table (a folder or a database), and its scheduled task."""
+
+    name: str
+    source: Source
+    published: str | Database
+    task: Task | None = None
+
+
+class Customers:
+    """All configured customers. Names are compared in lower case."""
+
+    def __init__(self, customers: Iterable[Customer]) -> None:
+        self._by_name: dict[str, Customer] = {}
+        for customer in customers:
+            if self._by_name.setdefault(customer.name.lower(), customer) is not customer:
+                raise SettingsError(f"Customer {customer.name!r} is configured twice")
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._by_name)
+
+    def __getitem__(self, name: str) -> Customer:
+        if name.lower() not in self._by_name:
+            raise SettingsError(f"Unknown customer {name!r}")
+        return self._by_name[name.lower()]
+
+    @classmethod
+    def from_toml(cls, path: str | os.PathLike) -> "Customers":
+        """Read a settings file that has one ``[customers.NAME]`` table per customer; the README shows one."""
+        entries = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("customers", {})
+        return cls(_customer(name, entry) for name, entry in entries.items())
+
+
+def _customer(name: str, entry: Mapping[str, Any]) -> Customer:
+    try:
+        task = Task(**entry["task"]) if "task" in entry else None
+        customer = Customer(name, _place(entry["source"]), _place(entry["published"]), task)
+    except (KeyError, TypeError) as error:
+        raise SettingsError(f"The settings of customer {name!r} are incomplete: {error}") from error
+    if isinstance(customer.published, Catalog):
+        raise SettingsError(f"Customer {name!r} must publish to a folder or a database")
+    return customer
+
+
+def _place(entry: str | Mapping[str, Any]) -> str | Catalog | Database:
+    """A folder, a catalog namespace or a database. Passwords come from the environment, never from the file."""
+    if isinstance(entry, str):
+        return entry
+    if "catalog" in entry:
+        return Catalog(entry["catalog"])
+    settings = dict(entry)
+    properties = {name: str(value) for name, value in settings.pop("properties", {}).items()}
+    if "password_variable" in settings:
+        properties["password"] = os.environ[settings.pop("password_variable")]
+    return Database(properties=properties, **settings)

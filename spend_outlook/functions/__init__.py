@@ -1,0 +1,6 @@
+"""Formulas, written as Spark SQL expressions.
+
+Each builder takes SQL expressions, usually just column names, and returns one. The results nest, and go
+wherever Spark takes SQL text: ``where``, ``selectExpr``, ``functions.expr`` or ``spark.sql``. They use
+built-in functions only, so rows never leave the JVM.
+"""

@@ -1,0 +1,98 @@
+"""Arithmetic on arrays of doubles, the form in which one series sits in one row."""
+
+from collections.abc import Iterable
+
+
+def double(value: float) -> str:
+    """A double literal. Without the suffix Spark would read a decimal."""
+    return f"{float(value)!r}D"
+
+
+def doubles(values: Iterable[float]) -> str:
+    """A literal array of doubles."""
+    return f"array({', '.join(map(double, values))})"
+
+
+def let(body: str, **bindings: str) -> str:
+    """``body``, with each name standing for a value that is worked out once.
+
+    Spark evaluates whatever is written inside a lambda again for every element, so costly operands are bound
+    outside it. Later bindings may use earlier ones. Names start with an underscore to keep clear of columns.
+    """
+    for name, value in reversed(bindings.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def total(values: str) -> str:
+    """The sum of the values."""
+    return f"aggregate({values}, 0D, (_sum, _term) -> _sum + _term)"
+
+
+def mean(values: str) -> str:
+    """The mean of at least one value."""
+    return let(f"{total('_terms')} / size(_terms)", _terms=values)
+
+
+def mean_absolute(values: str) -> str:
+    """The mean of the absolute values."""
+    return mean(f"transform({values}, _value -> abs(_value))")
+
+
+def root_mean_square(values: str) -> str:
+    """The root of the mean of the squared values."""
+    return f"sqrt({mean(f'transform({values}, _value -> _value * _value)')})"
+
+
+def last(values: str) -> str:
+    """The last value."""
+    return f"element_at({values}, -1)"
+
+
+def tail(values: str, count: int) -> str:
+    """The last ``count`` values, or all if there are fewer."""
+    return f"slice({values}, greatest(size({values}) - {count - 1}, 1), {count})"
+
+
+def without_tail(values: str, count: int) -> str:
+    """All but the last ``count`` values."""
+    return f"slice({values}, 1, greatest(size({values}) - {count}, 0))"
+
+
+def minus(left: str, right: str) -> str:
+    """The differences of two arrays of equal length."""
+    return f"zip_with({left}, {right}, (_left, _right) -> _left - _right)"
+
+
+def at_least(values: str, floor: str) -> str:
+    """The values, raised to a floor."""
+    return let("transform(_raised, _value -> greatest(_value, _floor))", _raised=values, _floor=floor)
+
+
+def quantile(ascending: str, share: float) -> str:
+    """The exact quantile of sorted values, interpolated linearly between its two neighbours."""
+    return let(
+        f"_below + (_position - floor(_position)) * ({ascending}[int(ceil(_position))] - _below)",
+        _position=f"{double(share)} * (size({ascending}) - 1)",
+        _below=f"{ascending}[int(floor(_position))]",
+    )
+
+
+def quartiles(values: str) -> str:
+    """A struct of the exact first and third quartiles, ``q1`` and ``q3``."""
+    return let(
+        f"named_struct('q1', {quantile('_sorted', 0.25)}, 'q3', {quantile('_sorted', 0.75)})",
+        _sorted=f"sort_array({values})",
+    )
+
+
+def within_fences(values: str, box: str, fence_width: float) -> str:
+    """The values, limited to ``fence_width`` interquartile ranges beyond the quartiles in ``box``."""
+    return let(
+        "transform(_fenced, _value -> least(greatest(_value, _lower), _upper))",
+        _fenced=values,
+        _box=box,
+        _reach=f"{double(fence_width)} * (_box.q3 - _box.q1)",
+        _lower="_box.q1 - _reach",
+        _upper="_box.q3 + _reach",
+    )

@@ -1,0 +1,16 @@
+"""Text for charts and reports."""
+
+
+def dollar_label(amount: str) -> str:
+    """Whole dollars with thousands commas, halves going to the even dollar: ``$1,234`` or ``$-121``."""
+    return f"concat('$', format_number({amount}, 0))"
+
+
+def month_label(day: str) -> str:
+    """A date's month in English, such as ``Feb 2024``."""
+    return f"date_format({day}, 'MMM yyyy')"
+
+
+def unit_title(unit_id: str, name: str) -> str:
+    """A chart's title, such as ``Sales  (BU ID: 42)``. A unit without a name is called ``BU 42``."""
+    return f"concat(coalesce(nullif({name}, ''), concat('BU ', {unit_id})), '  (BU ID: ', {unit_id}, ')')"

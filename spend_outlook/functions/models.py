@@ -1,0 +1,167 @@
+"""The forecasting models, as formulas over an array of consecutive monthly values.
+
+The damped-trend model keeps a state, a struct of ``level`` and ``trend``. Each month it predicts
+``level + phi * trend`` and corrects both by a share of the error. That is the error-correction form of the
+usual recurrence (Hyndman, Koehler, Ord and Snyder, *Forecasting with Exponential Smoothing*, 2008); it keeps
+a constant series exactly constant.
+"""
+
+from itertools import accumulate
+from math import sqrt
+
+from spend_outlook.functions.arrays import at_least, double, doubles, last, let, mean, tail, total
+from spend_outlook.settings import ForecastSettings, Smoothing
+
+# A series of at least this many values starts from a line through that many.
+START_WINDOW = 10
+
+
+def line_fit(values: str) -> str:
+    """The least-squares line at x = 0, 1, ... as a struct of ``intercept`` and ``slope``; flat for one value."""
+    moment = total("transform(_offsets, (_offset, _x) -> (_x - _centre) * _offset)")
+    return let(
+        f"named_struct('intercept', _points[0] + {mean('_offsets')} - _slope * _centre, 'slope', _slope)",
+        _points=values,
+        _count="double(size(_points))",
+        _centre="(_count - 1) / 2",
+        _offsets="transform(_points, _point -> _point - _points[0])",
+        _slope=f"IF(_count > 1, {moment} / (_count * (_count * _count - 1) / 12), 0D)",
+    )
+
+
+def extend_line(line: str, length: str, horizon: int) -> str:
+    """The ``horizon`` values that follow ``length`` values along a fitted line, floored at 0."""
+    return let(
+        "transform(_future, _x -> greatest(_line.intercept + _line.slope * _x, 0D))",
+        _line=line,
+        _future=f"sequence({length}, {length} + {horizon - 1})",
+    )
+
+
+def linear_forecast(values: str, horizon: int) -> str:
+    """The next values along the least-squares line, floored at 0."""
+    return extend_line(line_fit(values), f"size({values})", horizon)
+
+
+def zero_forecast(horizon: int) -> str:
+    """The forecast of a series that has never had any spend."""
+    return f"array_repeat(0D, {horizon})"
+
+
+def start_state(values: str) -> str:
+    """The state before the first month.
+
+    A short series starts from its first value and first change. From ten values on, it starts from the line
+    through the first ten, read off one month before the first.
+    """
+    from_line = let(
+        "named_struct('level', _start.intercept - _start.slope, 'trend', _start.slope)",
+        _start=line_fit(f"slice(_head, 1, {START_WINDOW})"),
+    )
+    from_first_change = "named_struct('level', _head[0], 'trend', coalesce(get(_head, 1) - _head[0], 0D))"
+    return let(f"IF(size(_head) < {START_WINDOW}, {from_first_change}, {from_line})", _head=values)
+
+
+def prediction(state: str, smoothing: Smoothing) -> str:
+    """What a state expects of the next month."""
+    return f"({state}.level + {double(smoothing.phi)} * {state}.trend)"
+
+
+def _next_state(state: str, value: str, smoothing: Smoothing) -> str:
+    expected = prediction(state, smoothing)
+    error = f"({value} - {expected})"
+    level = f"{expected} + {double(smoothing.alpha)} * {error}"
+    trend = f"{double(smoothing.phi)} * {state}.trend + {double(smoothing.alpha * smoothing.beta)} * {error}"
+    return f"named_struct('level', {level}, 'trend', {trend})"
+
+
+def advance(state: str, values: str, smoothing: Smoothing) -> str:
+    """The state after it has seen further values."""
+    return f"aggregate({values}, {state}, (_state, _value) -> {_next_state('_state', '_value', smoothing)})"
+
+
+def final_state(values: str, smoothing: Smoothing) -> str:
+    """The state after the whole series."""
+    return let(advance(start_state("_series"), "_series", smoothing), _series=values)
+
+
+def state_path(values: str, smoothing: Smoothing) -> str:
+    """All n + 1 states of a series of n values: element t is the state after t values."""
+    step = let(_next_state("_state", "_value", smoothing), _state=last("_path"))
+    return let(
+        f"aggregate(_series, array({start_state('_series')}), (_path, _value) -> concat(_path, array({step})))",
+        _series=values,
+    )
+
+
+def one_step_predictions(values: str, smoothing: Smoothing) -> str:
+    """For each value, what the model expected of it a month earlier."""
+    states = f"slice({state_path(values, smoothing)}, 1, size({values}))"
+    return f"transform({states}, _state -> {prediction('_state', smoothing)})"
+
+
+def damped_forecast(values: str, settings: ForecastSettings) -> str:
+    """The next values under the damped trend. They may be negative."""
+    weights = doubles(settings.smoothing.trend_weights(settings.horizon))
+    return let(
+        f"transform({weights}, _weight -> _final.level + _weight * _final.trend)",
+        _final=final_state(values, settings.smoothing),
+    )
+
+
+def to_log_scale(values: str) -> str:
+    """``ln(1 + y)`` of each value, on which changes by a steady percentage are a straight line."""
+    return f"transform({values}, _value -> log1p(_value))"
+
+
+def from_log_scale(values: str) -> str:
+    """The inverse of :func:`to_log_scale`."""
+    return f"transform({values}, _value -> expm1(_value))"
+
+
+def damped_log_forecast(values: str, settings: ForecastSettings) -> str:
+    """The next values under the damped trend on the log scale. They stay above -1."""
+    return from_log_scale(damped_forecast(to_log_scale(values), settings))
+
+
+def recent_mean(values: str, settings: ForecastSettings) -> str:
+    """The mean of the latest values."""
+    return mean(tail(values, settings.recent_months))
+
+
+def mean_change(values: str) -> str:
+    """The mean month-on-month difference, null for one value. All values but the two ends cancel out."""
+    return f"try_divide({last(values)} - {values}[0], size({values}) - 1)"
+
+
+def is_collapsed(forecast: str, recent: str, settings: ForecastSettings) -> str:
+    """Whether a forecast falls implausibly far below the recent mean."""
+    falls = (
+        f"({mean(forecast)} < {double(settings.collapse_mean_share)} * {recent}"
+        f" OR array_min({forecast}) < {double(settings.collapse_min_share)} * {recent})"
+    )
+    return falls if settings.refit_when_idle else f"({recent} > 0 AND {falls})"
+
+
+def is_winding_down(values: str, recent: str, settings: ForecastSettings) -> str:
+    """Whether a series has fallen overall and ends far below its recent mean."""
+    return f"({last(values)} < least({values}[0], {double(settings.wind_down_share)} * {recent}))"
+
+
+def refit_floor(values: str, recent: str, settings: ForecastSettings) -> str:
+    """The least that a refitted forecast may be: a sliver of current spend, or 0 if the series winds down."""
+    of_last = f"{double(settings.floor_last_share)} * {last(values)}"
+    of_recent = f"{double(settings.floor_recent_share)} * {recent}"
+    return f"IF({is_winding_down(values, recent, settings)}, 0D, greatest({of_last}, {of_recent}))"
+
+
+def refitted_forecast(values: str, floor: str, settings: ForecastSettings) -> str:
+    """What replaces a collapsed forecast: the fit on the log scale, raised to a floor."""
+    return at_least(damped_log_forecast(values, settings), floor)
+
+
+def error_growth(settings: ForecastSettings) -> list[float]:
+    """The standard error of the damped forecast at each horizon, in units of the one-step error."""
+    smoothing = settings.smoothing
+    carried = (smoothing.alpha * (1 + smoothing.beta * w) for w in smoothing.trend_weights(settings.horizon - 1))
+    return [sqrt(variance) for variance in accumulate((share**2 for share in carried), initial=1.0)]

@@ -1,0 +1,48 @@
+"""Amounts of money: reading, summing and rounding."""
+
+COST_TYPE = "DECIMAL(18,6)"
+TOTAL_TYPE = "DECIMAL(38,6)"
+
+# An optional sign, digits with at most one point, and an optional exponent.
+_NUMBER_PATTERN = "[+-]?([0-9]++([.][0-9]*+)?|[.][0-9]++)([eE][+-]?[0-9]++)?"
+_COST_DIGITS = 18
+
+
+def finite(amount: str) -> str:
+    """A floating-point amount, with NaN and infinity read as missing."""
+    return f"IF(abs({amount}) < double('inf'), {amount}, NULL)"
+
+
+def non_negative(amount: str) -> str:
+    """An amount as the models see it: 0 if it is missing or negative."""
+    return f"greatest({amount}, 0D)"
+
+
+def exact_sum(amount: str, where: str = "true") -> str:
+    """Aggregate: the exact sum over the rows that meet a condition, 0 if there is nothing to add."""
+    return f"coalesce(CAST(sum({amount}) FILTER (WHERE {where}) AS {TOTAL_TYPE}), 0)"
+
+
+def round_cents(amount: str) -> str:
+    """Whole cents, halves going to the even cent.
+
+    Fits on whole cents often land on half a cent, where the last bit of the double would decide. Rounding to
+    six decimals first makes the result repeatable. Adding zero turns -0 into 0.
+    """
+    return f"(rint(round({amount}, 6) * 100) / 100 + 0D)"
+
+
+def parse_cost(text: str) -> str:
+    """Cost text as a decimal, halves rounded away from zero; null if it is no plain number or is too large.
+
+    An exponent that moves every digit out of range is settled without the cast, which would otherwise have
+    to work out that power of ten.
+    """
+    number = f"trim({text})"
+    exponent = f"try_cast(substring_index(lower({number}), 'e', -1) AS DOUBLE)"
+    return rf"""CASE
+        WHEN NOT {number} RLIKE r'\A{_NUMBER_PATTERN}\z' THEN NULL
+        WHEN NOT contains(lower({number}), 'e') THEN try_cast({number} AS {COST_TYPE})
+        WHEN {number} RLIKE '^[+-]?[0.]+[eE]' OR {exponent} < -(length({number}) + {_COST_DIGITS}) THEN 0
+        WHEN {exponent} <= length({number}) + {_COST_DIGITS} THEN try_cast({number} AS {COST_TYPE})
+    END"""

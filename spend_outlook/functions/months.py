@@ -1,0 +1,63 @@
+"""Billing months. Tables store them as ``yyyyMM``, text or number; operators use their first day."""
+
+import re
+from datetime import UTC, date, datetime
+
+from spend_outlook.errors import SettingsError
+
+# Six ASCII digits from 190001 to 219912. The range also bounds a series to 3,600 values.
+MONTH_PATTERN = "(19|20|21)[0-9]{2}(0[1-9]|1[0-2])"
+FIRST_YEAR, LAST_YEAR = 1900, 2199
+
+
+def is_valid_month(month: str) -> str:
+    """Whether a stored month is ``yyyyMM``; false for null."""
+    return rf"({month} IS NOT NULL AND CAST({month} AS STRING) RLIKE r'\A{MONTH_PATTERN}\z')"
+
+
+def is_malformed_month(month: str) -> str:
+    """Whether a stored month is there but is not ``yyyyMM``."""
+    return f"({month} IS NOT NULL AND NOT {is_valid_month(month)})"
+
+
+def month_start(month: str) -> str:
+    """The first day of a stored month that is known to be valid.
+
+    It never raises, so it is safe however the optimizer orders it and the filter on validity.
+    """
+    year = f"try_cast(substr(CAST({month} AS STRING), 1, 4) AS INT)"
+    month_of_year = f"try_cast(substr(CAST({month} AS STRING), 5, 2) AS INT)"
+    return f"add_months(DATE '{FIRST_YEAR}-01-01', ({year} - {FIRST_YEAR}) * 12 + {month_of_year} - 1)"
+
+
+def parse_month(month: str) -> str:
+    """The first day of a stored month, or null if it is invalid."""
+    return f"IF({is_valid_month(month)}, {month_start(month)}, NULL)"
+
+
+def format_month(day: str) -> str:
+    """A date's month as ``yyyyMM``."""
+    return f"CAST(year({day}) * 100 + month({day}) AS STRING)"
+
+
+def months_apart(start: str, end: str) -> str:
+    """Calendar months from the month of ``start`` to the month of ``end``; negative if that is earlier."""
+    return f"((year({end}) - year({start})) * 12 + month({end}) - month({start}))"
+
+
+def first_day(month: str, offset: int = 0) -> date:
+    """The first day of the month that lies ``offset`` months after a ``yyyyMM`` argument."""
+    if not re.fullmatch(MONTH_PATTERN, month):
+        raise SettingsError(f"Expected a month as yyyyMM, not {month!r}")
+    year, month_of_year = divmod(int(month[:4]) * 12 + int(month[4:]) - 1 + offset, 12)
+    return date(year, month_of_year + 1, 1)
+
+
+def shift_month(month: str, offset: int) -> str:
+    """The ``yyyyMM`` month that lies ``offset`` months after a ``yyyyMM`` argument."""
+    return f"{first_day(month, offset):%Y%m}"
+
+
+def current_month() -> str:
+    """The month that is being billed now, in UTC."""
+    return f"{datetime.now(UTC):%Y%m}"

@@ -1,0 +1,63 @@
+"""Stored results that are kept current from new rows alone: monthly totals, and fitted model states."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.operators.model_state import STATE_SCHEMA, advance_states
+from spend_outlook.operators.series import pack_series
+from spend_outlook.settings import Smoothing
+from spend_outlook.sources.partitions import BY_QUARTER
+from spend_outlook.sources.versioned import VersionedTable
+
+_TOTALS = "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(38,6), first_batch INT, last_batch INT"
+
+
+def batch_label(batch: int) -> str:
+    """The label under which a table records that it has taken in a numbered batch."""
+    return f"batch-{batch}"
+
+
+class MonthlyTotals:
+    """The number and sum of cost lines per provider, unit and month, over all batches so far."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = VersionedTable(spark, path, _TOTALS, BY_QUARTER)
+
+    def add(self, totals: DataFrame, batch: int) -> frozenset[str]:
+        """Add one batch's totals, unless that has been done before, and name the partitions that the batch changes.
+
+        Only those partitions are read and rewritten. The batch number is stored together with them, so a batch
+        that is offered again after a stop is never counted twice.
+        """
+        label = batch_label(batch)
+        if (changed := self.table.labels().get(label)) is not None:
+            return changed
+        increments = totals.selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch").persist()
+        try:
+            changed = frozenset(self.table.partitions_of(increments))
+            if changed:
+                self.table.replace(_merged(self.table.read(changed).unionByName(increments)), label)
+        finally:
+            increments.unpersist()
+        return changed
+
+
+def _merged(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("csp", "bu_id", "month").agg(
+        F.expr("sum(charges) AS charges"),
+        F.expr("sum(cost) AS cost"),
+        F.expr("min(first_batch) AS first_batch"),
+        F.expr("max(last_batch) AS last_batch"),
+    )
+
+
+class ModelStates:
+    """The damped model's level and trend for every series, as of its last month."""
+
+    def __init__(self, spark: SparkSession, path: str, smoothing: Smoothing) -> None:
+        self.table = VersionedTable(spark, path, STATE_SCHEMA)
+        self._smoothing = smoothing
+
+    def advance(self, monthly: DataFrame) -> None:
+        """Roll the stored states forward through the totals of further, complete months."""
+        self.table.overwrite(advance_states(self.table.read(), pack_series(monthly), self._smoothing))

@@ -1,0 +1,55 @@
+"""A run over all providers that can be stopped at any point and started again."""
+
+import logging
+
+from pyspark.sql import SparkSession
+
+from spend_outlook.customers import Customers
+from spend_outlook.errors import SettingsError
+from spend_outlook.jobs.forecast import RunOptions, computed_forecast, open_customer
+from spend_outlook.sources.partitions import provider_partition
+from spend_outlook.sources.published import PublishedFolder
+from spend_outlook.sources.tables import Tables
+
+log = logging.getLogger(__name__)
+
+
+def publish_remaining(
+    tables: Tables, published: PublishedFolder, staged: PublishedFolder, run_id: str, options: RunOptions
+) -> list[str]:
+    """Do whatever is left of a run, and name the providers that this attempt has published.
+
+    The forecast is computed once, into ``staged``, so a restart neither fits again nor mixes in costs that have
+    arrived since. Each provider is then published under a label of the run. The label takes effect together
+    with the rows, so there is no moment at which a provider is published but not known to be.
+    """
+    if run_id not in staged.table.labels():
+        with computed_forecast(tables, tables.charges.where("csp IS NOT NULL"), options) as forecast:
+            forecast.require_spend()
+            staged.table.overwrite(forecast.rows, run_id)
+    labels = {provider: f"{run_id}_{provider_partition(provider)}" for provider in staged.providers()}
+    finished = published.table.labels()
+    remaining = [provider for provider, label in labels.items() if label not in finished]
+    log.info("Run %s: %d of %d providers are still to be published", run_id, len(remaining), len(labels))
+    for provider in remaining:
+        published.table.replace(staged.read([provider]), labels[provider])
+        log.info("Run %s: published %r", run_id, provider)
+    return remaining
+
+
+def run_resumable(
+    spark: SparkSession,
+    customers: Customers,
+    customer: str,
+    run_id: str,
+    staging_path: str,
+    options: RunOptions | None = None,
+) -> list[str]:
+    """Forecast all of a customer's providers and publish them one by one. The same ``run_id`` resumes the run."""
+    if not run_id:
+        raise SettingsError("A resumable run needs an id")
+    tables, published = open_customer(spark, customers, customer)
+    if not isinstance(published, PublishedFolder):
+        raise SettingsError("A resumable run publishes to a folder; a database takes all providers in one transaction")
+    staged = PublishedFolder(spark, f"{staging_path}/{customer.lower()}/{run_id}")
+    return publish_remaining(tables, published, staged, run_id, options or RunOptions())

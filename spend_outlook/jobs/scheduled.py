@@ -1,0 +1,92 @@
+"""Unattended runs, which leave a record of how they ended."""
+
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+from spend_outlook.customers import Customers
+from spend_outlook.errors import SettingsError
+from spend_outlook.jobs.forecast import RunOptions, RunResult, run_forecast
+from spend_outlook.jobs.task_log import TaskLog
+from spend_outlook.operators.checks import provider_name
+from spend_outlook.sources.schemas import CUSTOMER_OUTCOMES
+from spend_outlook.sources.tables import single_row
+from spend_outlook.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
+
+SCHEDULED_PROVIDER = "AWS"
+
+
+def run_scheduled(
+    spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
+) -> RunResult:
+    """The scheduled AWS run. It refits idle units too, so that it never publishes a negative amount.
+
+    Today's run is recorded in the customer's task log: as a success once the rows are published, or else as a
+    failure with the text of the error, which is then raised again.
+    """
+    settings = customers[customer]
+    if settings.task is None:
+        raise SettingsError(f"Customer {customer!r} has no scheduled task")
+    options = options or RunOptions()
+    options = replace(options, settings=replace(options.settings, refit_when_idle=True))
+    task_log, today = TaskLog(spark, settings.task.log), datetime.now(UTC).date()
+    try:
+        result = run_forecast(spark, customers, customer, SCHEDULED_PROVIDER, options)
+    except Exception as error:
+        task_log.record(settings.task, settings.name, today, "failed", str(error))
+        raise
+    task_log.record(settings.task, settings.name, today, "success")
+    return result
+
+
+def customer_outcomes(spark: SparkSession, path: str) -> VersionedTable:
+    """The table in which :func:`run_all_customers` records how each customer's run ended."""
+    return VersionedTable(spark, path, CUSTOMER_OUTCOMES)
+
+
+def run_all_customers(
+    spark: SparkSession,
+    customers: Customers,
+    provider: str,
+    outcomes_path: str,
+    options: RunOptions | None = None,
+    side_by_side: int = 4,
+) -> dict[str, RunResult | Exception]:
+    """Forecast one provider for every customer, each on its own tables. One's failure does not stop the others.
+
+    Up to ``side_by_side`` customers share the cluster at a time, so that small ones don't leave it idle.
+
+    Returns:
+        Each customer's result, or the error that stopped it. Both are also appended to ``outcomes_path``.
+    """
+    options, csp = options or RunOptions(), provider_name(provider)
+
+    def attempt(customer: str) -> RunResult | Exception:
+        try:
+            outcome = run_forecast(spark, customers, customer, csp, options)
+        except Exception as error:
+            log.error("The forecast for %s failed: %s", customer, error)
+            outcome = error
+        failed = isinstance(outcome, Exception)
+        record = single_row(
+            spark,
+            CUSTOMER_OUTCOMES,
+            customer_name=customer,
+            csp=csp,
+            open_month=options.open_month,
+            status="failed" if failed else "success",
+            error_message=str(outcome) if failed else None,
+            finished_at=datetime.now(UTC).replace(tzinfo=None),
+        )
+        customer_outcomes(spark, outcomes_path).append(record)
+        return outcome
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in customers}
+    return {name: run.result() for name, run in runs.items()}

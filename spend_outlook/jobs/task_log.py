@@ -1,0 +1,42 @@
+"""The stored log of scheduled runs."""
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.customers import Task
+from spend_outlook.operators.tasks import apply_reports
+from spend_outlook.sources.partitions import BY_RUN_WEEK
+from spend_outlook.sources.schemas import TASK_LOG, TASK_REPORTS
+from spend_outlook.sources.tables import single_row
+from spend_outlook.sources.versioned import VersionedTable
+
+
+class TaskLog:
+    """The log in a folder. An update rewrites only the weeks that it has news of, all or nothing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.table = VersionedTable(spark, path, TASK_LOG, BY_RUN_WEEK)
+
+    def apply(self, reports: DataFrame) -> None:
+        """Update known runs, add new ones and ignore stale messages."""
+        weeks = self.table.partitions_of(reports)
+        self.table.replace(apply_reports(self.table.read(weeks), reports))
+
+    def record(self, task: Task, client_name: str, run_date: date, status: str, error: str | None = None) -> None:
+        """Set the status of one run, as of now."""
+        report = single_row(
+            self._spark,
+            TASK_REPORTS,
+            report_id=0,
+            client_id=task.client_id,
+            client_name=client_name,
+            task_name=task.name,
+            environment=task.environment,
+            run_date=run_date,
+            status=status,
+            error_message=error,
+            reported_at=datetime.now(UTC).replace(tzinfo=None),
+        )
+        self.apply(report)

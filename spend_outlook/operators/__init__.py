@@ -1,0 +1 @@
+"""Steps from DataFrame to DataFrame, from which all jobs and queries are put together."""

@@ -1,0 +1,75 @@
+"""Scoring the models on months that they have not seen, and finding the months that surprised them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions import arrays, models
+from spend_outlook.operators.forecasting import with_guarded_forecast
+from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.settings import STANDARD, ForecastSettings
+
+
+def with_one_step_errors(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Add what the damped model ``expected`` of each month, and ``sigma``, the root mean square of its errors."""
+    return series.selectExpr("*", f"{models.one_step_predictions('spend', settings.smoothing)} AS expected").selectExpr(
+        "*", f"{arrays.root_mean_square(arrays.minus('spend', 'expected'))} AS sigma"
+    )
+
+
+def holdout_scores(series: DataFrame, held_out: int, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Forecast each series' last ``held_out`` months from the earlier ones, with every ``model``, and score it."""
+    split = series.selectExpr(
+        *UNIT_SERIES,
+        f"{arrays.without_tail('spend', held_out)} AS spend",
+        f"{arrays.tail('spend', held_out)} AS actual",
+    )
+    forecasts = {
+        "last_value": f"array_repeat({arrays.last('spend')}, {held_out})",
+        "linear": models.linear_forecast("spend", held_out),
+        "damped": f"IF(is_collapsed, {models.damped_forecast('spend', settings)}, forecast)",
+        "guarded": "forecast",
+    }
+    trials = ", ".join(
+        f"struct('{model}' AS model, {arrays.minus(f'slice({forecast}, 1, {held_out})', 'actual')} AS errors)"
+        for model, forecast in forecasts.items()
+    )
+    return (
+        with_guarded_forecast(split, settings)
+        .selectExpr(*UNIT_SERIES, f"inline(array({trials}))")
+        .selectExpr(
+            *UNIT_SERIES,
+            "model",
+            f"{arrays.mean_absolute('errors')} AS mean_abs_error",
+            f"{arrays.root_mean_square('errors')} AS root_mean_square_error",
+            f"{arrays.mean('errors')} AS bias",
+        )
+    )
+
+
+def rolling_origin_errors(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """One row per series, past month and ``horizon``: the damped model's ``error``, and that of the last value.
+
+    Nothing is refitted per origin. The state after t values does not depend on later ones, except through the
+    rule for the start, so two passes give them all: one for the origins before the rule changes, one for the rest.
+    """
+    early = models.START_WINDOW - 1
+    paths = series.where(f"filled_months > {settings.min_history}").selectExpr(
+        *UNIT_SERIES,
+        "spend",
+        f"{models.state_path(f'slice(spend, 1, {early})', settings.smoothing)} AS early_states",
+        f"{models.state_path('spend', settings.smoothing)} AS states",
+    )
+    origins = paths.withColumn("origin", F.expr(f"explode(sequence({settings.min_history}, size(spend) - 1))"))
+    cases = origins.selectExpr(
+        *UNIT_SERIES,
+        f"IF(origin <= {early}, early_states[origin], states[origin]) AS state",
+        "spend[origin - 1] AS last_value",
+        f"posexplode(slice(spend, origin + 1, {settings.horizon})) AS (step, actual)",
+    )
+    weights = arrays.doubles(settings.smoothing.trend_weights(settings.horizon))
+    return cases.selectExpr(
+        *UNIT_SERIES,
+        "step + 1 AS horizon",
+        f"state.level + {weights}[step] * state.trend - actual AS error",
+        "last_value - actual AS last_value_error",
+    )

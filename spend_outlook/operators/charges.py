@@ -1,0 +1,88 @@
+"""Cost lines: which of them count, and their sums per unit and month."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import parse_cost
+from spend_outlook.functions.months import is_valid_month, month_start, shift_month
+from spend_outlook.operators.checks import provider_name
+
+# Lines that agree in these columns are deliveries of the same charge.
+CHARGE_IDENTITY = ("charge_id", "csp", "business_unit_id", "month", "cost")
+
+
+def for_provider(rows: DataFrame, provider: str) -> DataFrame:
+    """The rows of one provider, in whatever case either side spells it."""
+    return rows.where(F.upper("csp") == provider_name(provider))
+
+
+def without_month(charges: DataFrame, open_month: str) -> DataFrame:
+    """Drop the month that is still being billed, and lines without a month. Later months stay."""
+    return charges.where(F.col("month").cast("string") != shift_month(open_month, 0))
+
+
+def in_last_year(charges: DataFrame, open_month: str) -> DataFrame:
+    """Keep the twelve months before the open one. Comparing the stored text lets the scan skip the rest."""
+    month = F.col("month").cast("string")
+    return charges.where(month.between(shift_month(open_month, -12), shift_month(open_month, -1)))
+
+
+def usable_charges(charges: DataFrame) -> DataFrame:
+    """The lines with a provider and a valid month, with ``csp`` in upper case and ``month`` as a date."""
+    return charges.where(f"csp IS NOT NULL AND {is_valid_month('month')}").withColumns(
+        {"csp": F.upper("csp"), "month": F.expr(month_start("month"))}
+    )
+
+
+def unusable_charges(charges: DataFrame) -> DataFrame:
+    """The lines that :func:`usable_charges` drops, unchanged, with a ``reason``."""
+    reason = f"""CASE
+        WHEN csp IS NULL THEN 'no_provider'
+        WHEN month IS NULL THEN 'no_month'
+        WHEN NOT {is_valid_month("month")} THEN 'malformed_month'
+    END"""
+    return charges.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
+
+
+def counted_charges(charges: DataFrame, open_month: str) -> DataFrame:
+    """The lines that a forecast is built on: the usable ones outside the open month."""
+    return usable_charges(without_month(charges, open_month))
+
+
+def own_totals(charges: DataFrame, by: Sequence[str] = ("csp",)) -> DataFrame:
+    """Count and sum usable lines per charged unit (``bu_id``) and month. Lines without a unit stay, under null.
+
+    This is the only step that touches every line. It is a map-side aggregate, so a unit that has most of the
+    lines still sends just one row per month from each task into the shuffle.
+    """
+    return charges.groupBy(*by, F.col("business_unit_id").alias("bu_id"), "month").agg(
+        F.expr("count(*) AS charges"), F.expr("sum(cost) AS cost")
+    )
+
+
+def with_status(staged: DataFrame) -> DataFrame:
+    """Add to each line of a raw delivery its ``status``: ``loaded``, or the first reason to reject it."""
+    status = f"""CASE
+        WHEN charge_id IS NULL THEN 'no_charge_id'
+        WHEN csp IS NULL THEN 'no_provider'
+        WHEN NOT {is_valid_month("month")} THEN 'bad_month'
+        ELSE 'loaded'
+    END"""
+    return staged.withColumn("status", F.expr(status))
+
+
+def typed_delivery(staged: DataFrame) -> DataFrame:
+    """Give a raw delivery the types of the cost table. An unreadable cost becomes null and sets ``cost_lost``."""
+    typed = with_status(staged).withColumn("amount", F.expr(parse_cost("cost")))
+    return typed.selectExpr(
+        "line_id",
+        "charge_id",
+        "upper(csp) AS csp",
+        "business_unit_id",
+        f"IF({is_valid_month('month')}, CAST(month AS STRING), NULL) AS month",
+        "amount AS cost",
+        "cost IS NOT NULL AND amount IS NULL AS cost_lost",
+        "status",
+    )

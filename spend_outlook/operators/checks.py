@@ -1,0 +1,28 @@
+"""Checks that a job makes before it writes anything."""
+
+from pyspark.sql import DataFrame
+
+from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError
+from spend_outlook.functions.months import is_malformed_month
+
+
+def provider_name(provider: str | None) -> str:
+    """A provider argument in its stored form: upper case, and never trimmed."""
+    if not provider:
+        raise SettingsError("The provider must not be empty")
+    return provider.upper()
+
+
+def require_rows(rows: DataFrame, what: str) -> DataFrame:
+    """Return ``rows``, or fail if there are none."""
+    if rows.isEmpty():
+        raise NoRowsError(f"Found no {what}")
+    return rows
+
+
+def require_valid_months(charges: DataFrame) -> DataFrame:
+    """Return ``charges``, or fail if one has a malformed month. A missing month is not malformed."""
+    example = charges.where(is_malformed_month("month")).select("month").first()
+    if example:
+        raise MalformedMonthError(f"Some cost lines have a malformed month, such as {example.month!r}")
+    return charges

@@ -1,0 +1,112 @@
+"""Choosing a model for each packed series and forecasting with it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+from spend_outlook.functions import models
+from spend_outlook.functions.money import finite, round_cents
+from spend_outlook.functions.months import FIRST_YEAR, LAST_YEAR, format_month
+from spend_outlook.operators.series import UNIT_SERIES, clip_long_series, is_long, outlook_rows, pack_series
+from spend_outlook.settings import STANDARD, ForecastSettings
+
+# No month was above 0 as billed. Clipping can flatten a sparse series to zeros too, but that one is still smoothed.
+NEVER_BILLED = "(coalesce(array_max(billed), 0D) <= 0)"
+
+
+def with_damped_forecast(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Add the damped-trend ``forecast``, the ``recent_mean`` and whether the former ``is_collapsed``."""
+    return series.selectExpr(
+        "*",
+        f"{models.damped_forecast('spend', settings)} AS forecast",
+        f"{models.recent_mean('spend', settings)} AS recent_mean",
+    ).selectExpr("*", f"{models.is_collapsed('forecast', 'recent_mean', settings)} AS is_collapsed")
+
+
+def with_guarded_forecast(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """As :func:`with_damped_forecast`, but a collapsed forecast is refitted and held above ``floor_value``."""
+    floor = models.refit_floor("spend", "recent_mean", settings)
+    refit = models.refitted_forecast("spend", "floor_value", settings)
+    return (
+        with_damped_forecast(series, settings)
+        .withColumn("floor_value", F.expr(f"IF(is_collapsed, {floor}, NULL)"))
+        .withColumn("forecast", F.expr(f"IF(is_collapsed, {refit}, forecast)"))
+    )
+
+
+def with_routed_forecast(cleaned: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Add the ``model`` that suits each series' history, and its ``forecast``.
+
+    The choice is an expression on the series' row. Filtering once per model and uniting the results would
+    compute the input once per model, too.
+    """
+    model = f"""CASE
+        WHEN NOT {is_long(settings)} THEN IF(observed_months = 1, 'flat', 'linear')
+        WHEN {NEVER_BILLED} THEN 'zero'
+        ELSE IF(is_collapsed, 'damped_log', 'damped')
+    END"""
+    forecast = f"""CASE
+        WHEN model IN ('flat', 'linear') THEN {models.linear_forecast("spend", settings.horizon)}
+        WHEN model = 'zero' THEN {models.zero_forecast(settings.horizon)}
+        ELSE forecast
+    END"""
+    return (
+        with_guarded_forecast(cleaned, settings)
+        .withColumn("model", F.expr(model))
+        .withColumn("forecast", F.expr(forecast))
+        .drop("recent_mean", "is_collapsed", "floor_value")
+    )
+
+
+def fit_series(
+    monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES, settings: ForecastSettings = STANDARD
+) -> DataFrame:
+    """The whole method: from monthly totals to packed, cleaned series with their ``model`` and ``forecast``."""
+    return with_routed_forecast(clip_long_series(pack_series(monthly, keys), settings), settings)
+
+
+def published_rows(fitted: DataFrame) -> DataFrame:
+    """Fitted unit series in the layout of the published table. This is the only place that rounds."""
+    return outlook_rows(fitted).selectExpr(
+        "csp",
+        "bu_id AS fo_business_unit_id",
+        f"{format_month('month')} AS year_month",
+        f"{round_cents('spend')} AS spend",
+        "is_forecast AS forecast_flag",
+    )
+
+
+def run_counts(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Per provider, how many rows and units go into a run and come out of it. Series spans are input enough."""
+    return series.groupBy("csp").agg(
+        F.expr("sum(observed_months) AS monthly_rows"),
+        F.expr("count(*) AS units_with_costs"),
+        F.expr(f"count_if({is_long(settings)}) AS long_units"),
+        F.expr(f"sum(filled_months + {settings.horizon}) AS output_rows"),
+    )
+
+
+def forecast_amounts(
+    rows: DataFrame, keys: Sequence[str], date: str, value: str, settings: ForecastSettings = STANDARD
+) -> DataFrame:
+    """Clean and forecast any dated amounts, summed per key and calendar month.
+
+    Rows with a null key or date, or a year outside 1900 to 2199, are skipped. A missing or infinite amount
+    adds nothing, but its month counts as observed.
+
+    Returns:
+        The keys, ``month``, ``spend`` and ``is_forecast``: each series' cleaned history, then its forecast.
+    """
+    # Working names keep the caller's key columns from clashing with those of a packed series.
+    aliases = [f"key_{position}" for position in range(len(keys))]
+    named = rows.select(*keys, F.col(date).cast("date"), value).toDF(*aliases, "day", "amount")
+    exact = isinstance(named.schema["amount"].dataType, DecimalType)
+    monthly = (
+        named.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases))
+        .where(f"year(day) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
+        .groupBy(*aliases, F.expr("trunc(day, 'MONTH') AS month"))
+        .agg(F.expr(f"sum({'amount' if exact else finite('double(amount)')}) AS cost"))
+    )
+    return outlook_rows(fit_series(monthly, aliases, settings), aliases).toDF(*keys, "month", "spend", "is_forecast")

@@ -1,0 +1,119 @@
+"""Following the hierarchy's pairs as links of a directed graph, which may be deep and may have loops.
+
+Every pass is a join and an aggregate whose result goes to a working table, so plans stay short and a lost
+executor costs part of one pass at most.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.operators.rollup import distinct_pairs
+from spend_outlook.sources.scratch import materialize
+
+_PAIR = ["root_bu_id", "bu_id"]
+
+
+def shortest_chains(hierarchy: DataFrame) -> DataFrame:
+    """Each pair of different units that a chain of links leads between, with its fewest ``hops``.
+
+    The reach doubles with every pass, so a depth of d takes log2(d) passes. A shortest chain of more than n
+    links begins with a shortest chain of exactly n, so only those are extended.
+    """
+    links = distinct_pairs(hierarchy).where("root_bu_id <> bu_id")
+    known = newest = materialize(links.withColumn("hops", F.lit(1)), "chains")
+    reach = 1
+    while not (longest := newest.where(f"hops = {reach}")).isEmpty():
+        extended = (
+            longest.selectExpr("root_bu_id", "bu_id AS via")
+            .join(known.withColumnRenamed("root_bu_id", "via"), "via")
+            .where("root_bu_id <> bu_id")
+            .selectExpr(*_PAIR, f"hops + {reach} AS hops")
+        )
+        shortest = known.unionByName(extended).groupBy(*_PAIR).agg(F.expr("min(hops) AS hops"))
+        newest = materialize(shortest.where(f"hops > {reach}"), "chains")
+        known = known.unionByName(newest)
+        reach *= 2
+    return known
+
+
+def closure(hierarchy: DataFrame) -> DataFrame:
+    """The hierarchy completed with all indirect pairs and all self pairs; ``is_listed`` marks those it had."""
+    selves = (
+        hierarchy.where("root_bu_id IS NOT NULL AND bu_id IS NOT NULL")
+        .selectExpr("explode(array(root_bu_id, bu_id)) AS unit", "root_bu_id = bu_id AS is_self_pair")
+        .groupBy("unit")
+        .agg(F.expr("bool_or(is_self_pair) AS is_listed"))
+        .selectExpr("unit AS root_bu_id", "unit AS bu_id", "0 AS hops", "is_listed")
+    )
+    return shortest_chains(hierarchy).selectExpr("*", "hops = 1 AS is_listed").unionByName(selves)
+
+
+def loop_groups(hierarchy: DataFrame) -> DataFrame:
+    """The units (``bu_id``) on loops, with the least id (``group_id``) and the size of their group.
+
+    A group is a strongly connected component. Reading them off the closure would list all pairs within each,
+    so this keeps two labels per unit instead: the least unit above it and the least below it. A unit whose
+    labels are equal lies on a loop with that unit. Members of one group share both labels, so links between
+    unlike units are on no loop; they are cut, and the search is repeated on what is left.
+    """
+    links = distinct_pairs(hierarchy).where("root_bu_id <> bu_id")
+    # Hashing a 64-bit id is one-to-one. It shuffles the order of the units, so no numbering makes the search slow.
+    open_links = materialize(links.selectExpr("xxhash64(root_bu_id) AS upper", "xxhash64(bu_id) AS lower"), "loops")
+    found = [open_links.selectExpr("upper AS node", "lower AS leader").limit(0)]
+    while (open_links := _without_loose_ends(open_links)) is not None:
+        labels = _least_above_and_below(open_links)
+        found.append(labels.where("above = below").selectExpr("node", "above AS leader"))
+        undecided = labels.where("above <> below")
+        open_links = (
+            open_links.join(undecided.withColumnRenamed("node", "upper"), "upper")
+            .join(undecided.withColumnRenamed("node", "lower"), ["lower", "above", "below"], "left_semi")
+            .select("upper", "lower")
+        )
+    ids = links.selectExpr("bu_id", "xxhash64(bu_id) AS node").distinct()
+    members = reduce(DataFrame.union, found).join(ids, "node")
+    groups = members.groupBy("leader").agg(F.expr("min(bu_id) AS group_id"), F.expr("count(*) AS group_size"))
+    return members.join(groups, "leader").select("bu_id", "group_id", "group_size")
+
+
+def _without_loose_ends(links: DataFrame) -> DataFrame | None:
+    """Peel off links that nothing leads into or out of, while that halves them. ``None`` if none is left."""
+    size = float("inf")
+    while True:
+        ends = links.selectExpr("stack(2, upper, true, lower, false) AS (node, leads)")
+        inner = ends.groupBy("node").agg(F.expr("min(leads) <> max(leads) AS is_inner")).where("is_inner")
+        kept = links.join(inner.selectExpr("node AS upper"), "upper", "left_semi").join(
+            inner.selectExpr("node AS lower"), "lower", "left_semi"
+        )
+        links = materialize(kept, "loops")
+        size, size_before = links.count(), size
+        if size == 0:
+            return None
+        if 2 * size > size_before:
+            return links
+
+
+def _least_above_and_below(links: DataFrame) -> DataFrame:
+    """For each ``node``, the least node that leads to it (``above``) and that it leads to (``below``), or itself.
+
+    In each pass a node adopts the least label among its neighbours and the node that its own label names. That
+    shortcut carries labels along a chain in a number of passes that grows with the logarithm of its length.
+    """
+    neighbours = links.selectExpr("stack(2, true, lower, upper, false, upper, lower) AS (upward, node, asked)")
+    labels = neighbours.groupBy("upward", "node").agg(F.expr("least(node, min(asked)) AS label"))
+    while True:
+        questions = neighbours.union(labels.selectExpr("upward", "node", "label AS asked"))
+        answers = questions.join(labels.selectExpr("upward", "node AS asked", "label"), ["upward", "asked"])
+        labels = materialize(
+            answers.selectExpr("upward", "node", "label", "bigint(NULL) AS previous")
+            .union(labels.selectExpr("upward", "node", "label", "label AS previous"))
+            .groupBy("upward", "node")
+            .agg(F.expr("min(label) AS label"), F.expr("min(label) < min(previous) AS changed")),
+            "loops",
+        )
+        if labels.where("changed").isEmpty():
+            return labels.groupBy("node").agg(
+                F.expr("min(label) FILTER (WHERE upward) AS above"),
+                F.expr("min(label) FILTER (WHERE NOT upward) AS below"),
+            )

@@ -1,0 +1,23 @@
+"""Bringing stored rows up to date with new ones."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each group. Being an aggregate, it keeps one row per group and task before the shuffle."""
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest")).select(*keys, "latest.*")
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The rows that match no stored row in the ``identity`` columns. Nulls equal nulls."""
+    same = " AND ".join(f"offered.{column} <=> stored.{column}" for column in identity)
+    return rows.alias("offered").join(stored.alias("stored"), F.expr(same), "left_anti")
+
+
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows, with all those under a key of ``changes`` giving way to the changes."""
+    return stored.join(changes, list(keys), "left_anti").unionByName(changes)

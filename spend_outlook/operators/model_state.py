@@ -1,0 +1,48 @@
+"""Damped-trend states that are rolled forward month by month, instead of being refitted to all history."""
+
+from pyspark.sql import DataFrame
+
+from spend_outlook.functions import models
+from spend_outlook.functions.arrays import let
+from spend_outlook.functions.months import months_apart
+from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.settings import Smoothing
+
+# ``head`` holds the values of a series for as long as they are so few that new ones can change its start.
+STATE_SCHEMA = (
+    "csp STRING, bu_id BIGINT, last_month DATE, observed_months INT, filled_months INT,"
+    " state STRUCT<level: DOUBLE, trend: DOUBLE>, head ARRAY<DOUBLE>"
+)
+
+
+def advance_states(states: DataFrame, series: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The states after the months in ``series``, a packed series of new months per unit.
+
+    The result equals a fit to the whole history. A series may begin here, or resume after a gap, which counts
+    as zeros. Months that a state already covers are ignored, so offering them again changes nothing.
+    """
+    matched = states.alias("old").join(series.alias("new"), list(UNIT_SERIES), "full")
+    unseen = let(
+        "concat(array_repeat(0D, _gap), slice(new.spend, greatest(-_gap, 0) + 1, new.filled_months))",
+        _gap=f"coalesce({months_apart('old.last_month', 'new.first_month')} - 1, 0)",
+    )
+    unseen_months = "filter(new.months, month -> old.last_month IS NULL OR month > old.last_month)"
+    extended = matched.selectExpr(
+        *UNIT_SERIES,
+        "greatest(old.last_month, new.last_month) AS last_month",
+        f"coalesce(old.observed_months, 0) + coalesce(array_size({unseen_months}), 0) AS observed_months",
+        "coalesce(old.filled_months, 0) AS seen_months",
+        "old.state AS seen_state",
+        "coalesce(old.head, array()) AS seen",
+        f"coalesce({unseen}, array()) AS unseen",
+    )
+    refitted = models.final_state("concat(seen, unseen)", smoothing)
+    continued = models.advance("seen_state", "unseen", smoothing)
+    return extended.selectExpr(
+        *UNIT_SERIES,
+        "last_month",
+        "observed_months",
+        "seen_months + size(unseen) AS filled_months",
+        f"IF(seen_months < {models.START_WINDOW}, {refitted}, {continued}) AS state",
+        f"IF(filled_months < {models.START_WINDOW}, concat(seen, unseen), NULL) AS head",
+    )

@@ -1,0 +1,83 @@
+"""One model for all units: next month's spend as a weighted blend of summaries of the six months before.
+
+The weights minimise absolute rather than squared errors, because spikes and gaps are common. They are found by
+iteratively reweighted least squares. Each pass is one aggregate over all cases, which yields a system of as
+many equations as there are features.
+"""
+
+from collections.abc import Mapping
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spend_outlook.functions.arrays import double
+from spend_outlook.operators.series import UNIT_SERIES
+
+LOOKBACK = 6
+
+# ``before`` holds the six earlier values, oldest first.
+FEATURES = {
+    "recent_mean": "(before[3] + before[4] + before[5]) / 3",
+    "earlier_mean": "(before[0] + before[1] + before[2]) / 3",
+    "last_spend": "before[5]",
+    "recent_median": "greatest(least(before[3], before[4]), least(greatest(before[3], before[4]), before[5]))",
+    "half_year_median": "(ascending[2] + ascending[3]) / 2",
+}
+UNTRAINED = {name: float(name == "recent_mean") for name in FEATURES}
+
+_PASSES = 3
+# Errors below this share of a series' size count as equally small, which keeps the weights finite.
+_SMALL_ERROR = 0.02
+
+
+def lagged_cases(series: DataFrame) -> DataFrame:
+    """One row per series and ``month`` that has six earlier values: its ``spend``, and the features of those."""
+    return (
+        series.where(f"filled_months > {LOOKBACK}")
+        .selectExpr(*UNIT_SERIES, "first_month", "spend", f"explode(sequence({LOOKBACK}, filled_months - 1)) AS x")
+        .selectExpr(
+            *UNIT_SERIES,
+            "add_months(first_month, x) AS month",
+            "spend[x] AS spend",
+            f"slice(spend, x - {LOOKBACK - 1}, {LOOKBACK}) AS before",
+            "sort_array(before) AS ascending",
+        )
+        .selectExpr(*UNIT_SERIES, "month", "spend", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
+    )
+
+
+def _blend(weights: Mapping[str, float]) -> str:
+    return " + ".join(f"{double(weights[name])} * {name}" for name in FEATURES)
+
+
+def train(cases: DataFrame) -> dict[str, float]:
+    """The weight of each feature. Without cases the model is the recent mean."""
+    names = [*FEATURES, "spend"]
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    # Large units count for more, but only by the root of their size, so that one giant does not decide for all.
+    size = "((recent_mean + earlier_mean) / 2 + 1)"
+    weights = dict(UNTRAINED)
+    training = cases.select(*names).persist()
+    try:
+        for _ in range(_PASSES):
+            error = f"greatest(abs(spend - ({_blend(weights)})), {double(_SMALL_ERROR)} * {size})"
+            sums = training.selectExpr("*", f"1 / (sqrt({size}) * {error}) AS emphasis").selectExpr(
+                *(f"coalesce(sum(emphasis * {names[i]} * {names[j]}), 0D)" for i, j in pairs)
+            )
+            moments = np.zeros((len(names), len(names)))
+            for (i, j), value in zip(pairs, sums.first(), strict=True):
+                moments[i, j] = moments[j, i] = value
+            # Solving for the change leaves alone whatever the cases say nothing about.
+            current = np.array(list(weights.values()))
+            gram, target = moments[:-1, :-1], moments[:-1, -1]
+            change = np.linalg.lstsq(gram, target - gram @ current, rcond=1e-9)[0]
+            weights = dict(zip(FEATURES, (current + change).tolist(), strict=True))
+    finally:
+        training.unpersist()
+    return weights
+
+
+def with_prediction(cases: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Add the spend that the model has ``predicted`` for each case, never below 0."""
+    return cases.selectExpr("*", f"greatest({_blend(weights)}, 0D) AS predicted")

@@ -1,0 +1,74 @@
+"""Row numbers, top lists and medians that never bring a whole table or a whole group into one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spend_outlook.sources.scratch import checkpoint
+
+# monotonically_increasing_id() holds the partition in its upper bits, and a count from 0 in this many lower ones.
+_POSITION_BITS = 33
+
+# The sketch misplaces a value by about 1 / accuracy of the rows; the bracket leaves ten times that on each side.
+_SKETCH_ACCURACY = 10_000
+_BRACKET = (0.499, 0.501)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+    """Sort the rows and number them from 1 without gaps. Also return how many there are.
+
+    A window over everything would run in one task. Instead each range of a distributed sort counts its own
+    rows, and adds the sizes of the ranges before it. Equal rows are told apart by the partition they came
+    from, so that a flood of copies is spread over several ranges. The checkpoint pins the sampled ranges.
+    """
+    ranged = checkpoint(
+        rows.withColumn("origin", F.spark_partition_id())
+        .orderBy(*order, "origin")
+        .drop("origin")
+        .withColumn(name, F.monotonically_increasing_id())
+    )
+    range_no = f"int(shiftright({name}, {_POSITION_BITS}))"
+    sizes = dict(ranged.groupBy(F.expr(range_no)).count().collect())
+    *offsets, count = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0)
+    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[{range_no}]"
+    return ranged.withColumn(name, F.expr(f"{offset} + ({name} & {2**_POSITION_BITS - 1}) + 1")), count
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1.
+
+    Spark applies such a rank limit in every task before the shuffle, so the size of a group does not matter.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, rank).where(f"{name} <= {count}")
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of a finite column per group of non-null keys. ``rows`` is read twice.
+
+    The built-in median holds all of a group's values in one task. Here a mergeable sketch first brackets the
+    middle of each group. Values outside the bracket matter only by their number, so they are folded into two
+    counts before the shuffle, and just the distinct values inside it are sorted.
+    """
+    low, high = _BRACKET
+    brackets = rows.groupBy(*keys).agg(
+        F.expr(f"percentile_approx({value}, array({low}, {high}), {_SKETCH_ACCURACY}) AS bracket"),
+        F.expr(f"count({value}) AS size"),
+    )
+    folded = f"""CASE
+        WHEN size <= {_SKETCH_ACCURACY} THEN {value}
+        WHEN {value} < bracket[0] THEN double('-inf')
+        WHEN {value} > bracket[1] THEN double('inf')
+        ELSE {value}
+    END AS candidate"""
+    counted = (
+        rows.where(f"{value} IS NOT NULL")
+        .join(brackets, list(keys))
+        .groupBy(*keys, "size", F.expr(folded))
+        .agg(F.expr("count(*) AS copies"))
+    )
+    reached = F.sum("copies").over(Window.partitionBy(*keys).orderBy("candidate"))
+    middle = counted.withColumn("reached", reached).where("2 * reached >= size AND 2 * (reached - copies) <= size")
+    return middle.groupBy(*keys).agg(F.avg("candidate").alias(name))

@@ -1,0 +1,150 @@
+"""Making separately fitted forecasts add up.
+
+Every unit has a forecast of its own costs, and every catalog unit one of what it receives. Reconciliation
+changes the own forecasts so that they, and their sums per receiving unit, stay as close as possible to all of
+those forecasts. Closeness is a sum of squared changes, each divided by the size of its series, so a gap is
+shared out in proportion to size. This is weighted least-squares reconciliation (Hyndman, Ahmed,
+Athanasopoulos and Shang, "Optimal combination forecasts for hierarchical time series", 2011).
+
+With x as an own forecast's change over its size, the optimum solves, for every own series,
+
+    x + (sum over its roots of the size-weighted mean of their members' x) = (sum over its roots of their gaps)
+
+where a root's gap is its forecast less its members' forecasts, over their summed size. The hierarchy need not
+be a tree, so this is solved by conjugate gradients. No matrix is built: applying it is one roll-up and one
+join back down, for all providers and months at once. The eigenvalues lie between 1 and one more than the
+number of roots above a unit, so the passes depend on the depth of the hierarchy and not on its size.
+"""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.arrays import double
+from spend_outlook.operators.rollup import receiving_pairs
+from spend_outlook.operators.units import total_units
+from spend_outlook.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# Even a series that is forecast at zero has a size, of one cent.
+_LEAST_SIZE = 0.01
+
+
+class _Horizon:
+    """Builds formulas over arrays that hold one value for each month of the horizon."""
+
+    def __init__(self, months: int) -> None:
+        self._months = range(months)
+
+    def array(self, term: Callable[[int], str], name: str) -> Column:
+        return F.expr(f"array({', '.join(map(term, self._months))}) AS {name}")
+
+    def total(self, term: Callable[[int], str]) -> str:
+        return f"({' + '.join(map(term, self._months))})"
+
+
+def reconcile(
+    own: DataFrame, direct: DataFrame, units: DataFrame, hierarchy: DataFrame, months: int, tolerance: float = 1e-3
+) -> DataFrame:
+    """Reconcile own and rolled-up forecasts that all cover the same ``months``.
+
+    Args:
+        own: ``csp``, ``bu_id`` and ``forecast`` of each unit's own costs; a null unit holds those of no unit.
+        direct: the same for what each catalog unit receives.
+        tolerance: stop when this share of the first residual is left. The sums hold exactly whatever it is;
+            it only says how near to the least possible change the result comes.
+
+    Returns:
+        ``csp``, ``bu_id``, ``level`` (``Own``, ``BU Level`` or ``TOTAL``), ``forecast`` and ``reconciled``.
+    """
+    horizon = _Horizon(months)
+    size = f"{horizon.total(lambda i: f'abs(forecast[{i}])')} / {months} + {double(_LEAST_SIZE)}"
+    members = materialize(own.selectExpr("csp", "bu_id", "forecast", f"{size} AS size"), "reconcile")
+    pairs = materialize(receiving_pairs(hierarchy, units), "reconcile")
+    # All company-wide units have the same series, so they are one root, which goes by a null id.
+    roots = materialize(
+        direct.join(total_units(units).selectExpr("bu_id", "true AS is_total"), "bu_id", "left").selectExpr(
+            "csp", "bu_id", "struct(IF(is_total, NULL, bu_id) AS id) AS root", "forecast"
+        ),
+        "reconcile",
+    )
+    links = materialize(
+        members.join(pairs, "bu_id")
+        .selectExpr("csp", "struct(bu_id AS id) AS member", "struct(root_bu_id AS id) AS root")
+        .union(members.selectExpr("csp", "struct(bu_id AS id)", "struct(bigint(NULL) AS id)")),
+        "reconcile",
+    )
+    keyed = members.selectExpr("csp", "struct(bu_id AS id) AS member", "forecast", "size")
+
+    def per_root(rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return rows.join(links, ["csp", "member"]).groupBy("csp", "root").agg(*aggregates)
+
+    def with_sum_over_roots(rows: DataFrame, of_roots: DataFrame, name: str) -> DataFrame:
+        above = links.join(of_roots, ["csp", "root"]).groupBy("csp", "member")
+        return rows.join(above.agg(horizon.array(lambda i: f"sum({name}[{i}])", name)), ["csp", "member"])
+
+    def with_image(state: DataFrame) -> DataFrame:
+        means = per_root(state, horizon.array(lambda i: f"sum(size * direction[{i}]) / sum(size)", "means"))
+        image = horizon.array(lambda i: f"direction[{i}] + means[{i}]", "image")
+        return with_sum_over_roots(state, means, "means").select(*state.columns, image)
+
+    sums = per_root(keyed, horizon.array(lambda i: f"sum(forecast[{i}])", "summed"), F.expr("sum(size) AS size"))
+    gaps = sums.join(roots.dropDuplicates(["csp", "root"]), ["csp", "root"]).select(
+        "csp", "root", horizon.array(lambda i: f"(forecast[{i}] - summed[{i}]) / size", "residual")
+    )
+    solved = _conjugate_gradients(with_sum_over_roots(keyed, gaps, "residual"), with_image, horizon, tolerance)
+
+    adjusted = solved.select(
+        "csp", "member", "forecast", horizon.array(lambda i: f"forecast[{i}] + size * solution[{i}]", "reconciled")
+    )
+    received = roots.join(
+        per_root(adjusted, horizon.array(lambda i: f"sum(reconciled[{i}])", "reconciled")), ["csp", "root"]
+    )
+    return adjusted.selectExpr("csp", "member.id AS bu_id", "'Own' AS level", "forecast", "reconciled").union(
+        received.selectExpr("csp", "bu_id", "IF(root.id IS NULL, 'TOTAL', 'BU Level')", "forecast", "reconciled")
+    )
+
+
+def _conjugate_gradients(
+    rows: DataFrame, with_image: Callable[[DataFrame], DataFrame], horizon: _Horizon, tolerance: float
+) -> DataFrame:
+    """Add the ``solution`` for the right-hand side in ``residual``, with inner products weighted by ``size``.
+
+    ``with_image`` applies the system's matrix to the ``direction`` of each row.
+    """
+    carried = [name for name in rows.columns if name != "residual"]
+
+    def inner(left: str, right: str) -> str:
+        return f"sum(size * {horizon.total(lambda i: f'{left}[{i}] * {right}[{i}]')})"
+
+    def moved(start: str, factor: float, along: str, name: str) -> Column:
+        return horizon.array(lambda i: f"{start}[{i}] + {double(factor)} * {along}[{i}]", name)
+
+    state = materialize(rows, "reconcile").select(
+        "*", F.expr("residual AS direction"), horizon.array(lambda _: "0D", "solution")
+    )
+    goal = None
+    while True:
+        state = materialize(with_image(state), "reconcile")
+        left, curvature, overlap, stretch = state.selectExpr(
+            inner("residual", "residual"), inner("direction", "image"), inner("residual", "image"), inner("image", "image")
+        ).first()
+        if not left:
+            return state
+        goal = tolerance**2 * left if goal is None else goal
+        step = left / curvature
+        # The length of the next residual follows from these sums, which saves a pass over the rows.
+        left_next = left - 2 * step * overlap + step**2 * stretch
+        log.debug("Reconciliation: squared residual %.3g, goal %.3g", left_next, goal)
+        state = state.select(
+            *carried,
+            "direction",
+            moved("solution", step, "direction", "solution"),
+            moved("residual", -step, "image", "residual"),
+        )
+        if not left_next > goal:
+            return state
+        state = state.withColumn("direction", moved("residual", left_next / left, "direction", "direction"))

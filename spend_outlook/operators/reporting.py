@@ -1,0 +1,115 @@
+"""Reading the published table: typed rows, one value per month, and what a chart needs."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.labels import dollar_label, month_label, unit_title
+from spend_outlook.functions.months import is_valid_month, month_start
+from spend_outlook.operators.charges import for_provider
+from spend_outlook.operators.checks import require_rows
+from spend_outlook.operators.ranking import number_rows
+from spend_outlook.operators.units import with_unit_name
+
+UNIT = "fo_business_unit_id"
+PUBLISHED_SERIES = ("csp", UNIT)
+
+
+def dated_rows(published: DataFrame) -> DataFrame:
+    """The published rows with a valid month, with ``csp`` in upper case and ``month`` added as a date."""
+    return published.where(is_valid_month("year_month")).withColumns(
+        {"csp": F.upper("csp"), "month": F.expr(month_start("year_month"))}
+    )
+
+
+def provider_rows(published: DataFrame, provider: str) -> DataFrame:
+    """One provider's dated rows. Fails if the provider has never been published."""
+    return dated_rows(require_rows(for_provider(published, provider), f"published rows for {provider!r}"))
+
+
+def split_spend(rows: DataFrame) -> DataFrame:
+    """Add ``actual_spend`` and ``forecast_spend``, of which each row fills one."""
+    return rows.selectExpr(
+        "*", "IF(forecast_flag, NULL, spend) AS actual_spend", "IF(forecast_flag, spend, NULL) AS forecast_spend"
+    )
+
+
+def settled_values(published: DataFrame) -> DataFrame:
+    """One ``spend`` per series and month, where loads overlap: an actual beats a forecast, then the greater wins."""
+    return (
+        split_spend(dated_rows(published).where("spend IS NOT NULL"))
+        .groupBy(*PUBLISHED_SERIES, "month")
+        .agg(
+            F.expr("coalesce(max(actual_spend), max(forecast_spend)) AS spend"),
+            F.expr("max(actual_spend) IS NULL AS is_forecast"),
+        )
+    )
+
+
+def budgets(published: DataFrame) -> DataFrame:
+    """The published forecast (``budget``) per provider, unit (``bu_id``) and month; the greatest if there are several."""
+    return (
+        dated_rows(published.where("forecast_flag AND spend IS NOT NULL"))
+        .groupBy("csp", F.col(UNIT).alias("bu_id"), "month")
+        .agg(F.expr("max(spend) AS budget"))
+    )
+
+
+def series_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each series' history ends, and which distinct months its forecast covers."""
+    return rows.groupBy(*keys).agg(
+        F.expr("max(month) FILTER (WHERE NOT forecast_flag) AS last_actual_month"),
+        F.expr("min(month) FILTER (WHERE forecast_flag) AS first_forecast_month"),
+        F.expr("max(month) FILTER (WHERE forecast_flag) AS last_forecast_month"),
+        F.expr("collect_set(month) FILTER (WHERE forecast_flag) AS forecast_months"),
+    )
+
+
+def preview(published: DataFrame, count: int = 5) -> DataFrame:
+    """The first rows in reading order, for a log."""
+    return published.orderBy("csp", UNIT, "year_month").limit(count)
+
+
+def report(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
+    """One provider's published rows with their unit's name, sorted and numbered by ``row_no``."""
+    columns = [UNIT, "business_unit_name", "year_month", "spend", "forecast_flag", "month"]
+    named = with_unit_name(provider_rows(published, provider), units, UNIT).select(*columns)
+    numbered, _ = number_rows(named, [UNIT, "month", "forecast_flag", F.asc_nulls_last("spend")], "row_no")
+    return numbered.select("row_no", *columns)
+
+
+def chart_table(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
+    """One provider's published rows as the points of one chart per unit.
+
+    Each row also carries its chart's title, its place among the charts, the span to shade as forecast, and
+    the month at which to draw the divider between history and forecast.
+    """
+    rows = provider_rows(published, provider)
+    layouts = with_unit_name(series_bounds(rows, [UNIT]), units, UNIT).selectExpr(
+        UNIT,
+        "first_forecast_month AS shade_from",
+        "last_forecast_month AS shade_to",
+        "IF(first_forecast_month IS NULL, NULL, last_actual_month) AS divider",
+        f"{unit_title(UNIT, 'business_unit_name')} AS title",
+    )
+    charts, chart_count = number_rows(layouts, [UNIT], "unit_index")
+    return (
+        split_spend(rows)
+        .join(charts, UNIT)
+        .selectExpr(
+            UNIT,
+            "month",
+            "forecast_flag",
+            "actual_spend",
+            "forecast_spend",
+            "shade_from",
+            "shade_to",
+            "divider",
+            "title",
+            "unit_index",
+            f"{chart_count}L AS unit_count",
+            f"{month_label('month')} AS month_label",
+            f"{dollar_label('spend')} AS spend_label",
+        )
+    )

@@ -1,0 +1,53 @@
+"""Rolling monthly totals up the hierarchy.
+
+Cost lines are summed per unit and month first, so the join that multiplies rows never sees single lines.
+The company as a whole is treated as one more member, whose parents are the company-wide units. One equi-join
+and one map-side aggregate then serve both kinds of unit, and a root with most units under it is no hot key.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.operators.units import receiving_units, total_units
+
+
+def distinct_pairs(hierarchy: DataFrame) -> DataFrame:
+    """Each complete (root, member) pair once, so that a repeated pair can't count a cost twice."""
+    return hierarchy.select("root_bu_id", "bu_id").where("root_bu_id IS NOT NULL AND bu_id IS NOT NULL").distinct()
+
+
+def receiving_pairs(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
+    """The distinct pairs whose root is a receiving unit. Members may be any id, listed or not."""
+    roots = receiving_units(units).withColumnRenamed("bu_id", "root_bu_id")
+    return distinct_pairs(hierarchy.join(roots, "root_bu_id", "left_semi"))
+
+
+def sum_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Add up ``charges`` and ``cost`` per key."""
+    return totals.groupBy(*keys).agg(F.expr("sum(charges) AS charges"), F.expr("sum(cost) AS cost"))
+
+
+def credits(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: Sequence[str] = ("csp",)) -> DataFrame:
+    """Repeat each monthly total for every unit that it counts towards (``root_bu_id``).
+
+    ``bu_id`` is the member that it comes from, or null for the whole company's total. Pairs are not chained,
+    and a unit gets its own cost only through a pair with itself.
+    """
+    company = sum_totals(own, *by, "month").selectExpr("*", "bigint(NULL) AS bu_id", "true AS is_company")
+    givers = own.selectExpr("*", "false AS is_company").unionByName(company)
+    takers = (
+        receiving_pairs(hierarchy, units)
+        .selectExpr("root_bu_id", "bu_id AS member_id", "false AS takes_company")
+        .union(total_units(units).selectExpr("bu_id", "NULL", "true"))
+    )
+    # Being null-safe, the join pushes no filter into either use of ``own``, so both share one scan and shuffle.
+    matched = givers.join(takers, F.expr("bu_id <=> member_id AND is_company = takes_company"))
+    return matched.select(*by, "root_bu_id", "bu_id", "month", "charges", "cost")
+
+
+def roll_up(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: Sequence[str] = ("csp",)) -> DataFrame:
+    """Turn each unit's own monthly totals into what each catalog unit receives, in the same columns."""
+    received = sum_totals(credits(own, units, hierarchy, by), *by, "root_bu_id", "month")
+    return received.withColumnRenamed("root_bu_id", "bu_id")

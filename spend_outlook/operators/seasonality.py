@@ -1,0 +1,74 @@
+"""Yearly seasons on top of the damped trend, for the series that turn out to have them."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from spend_outlook.functions import models
+from spend_outlook.functions.arrays import at_least, let, mean, mean_absolute, minus, tail, without_tail
+from spend_outlook.settings import STANDARD, ForecastSettings
+
+SEASON = 12
+HELD_OUT = 6
+
+# One month says at most that its calendar month is e times (or 1/e of) the usual, so a spike makes no season.
+_LOG_RATIO_LIMIT = 1.0
+
+
+def seasonal_factors(values: str) -> str:
+    """Twelve factors with a geometric mean of 1; the first is for the calendar month of the first value.
+
+    A factor is the typical ratio of its calendar month to the straight-line trend. Months without spend are
+    gaps rather than low seasons, and count as ordinary.
+    """
+    log_ratio = let(
+        f"IF(_value > 0 AND _usual > 0, least(greatest(ln(_value / _usual), -{_LOG_RATIO_LIMIT}D), {_LOG_RATIO_LIMIT}D), 0D)",
+        _usual="_line.intercept + _line.slope * _x",
+    )
+    same_month = f"transform(sequence(_month, size(_ratios) - 1, {SEASON}), _x -> _ratios[_x])"
+    return let(
+        "transform(_effects, _effect -> exp(_effect - _average))",
+        _observed=values,
+        _line=models.line_fit("_observed"),
+        _ratios=f"transform(_observed, (_value, _x) -> {log_ratio})",
+        _effects=f"transform(sequence(0, {SEASON - 1}), _month -> {mean(same_month)})",
+        _average=mean("_effects"),
+    )
+
+
+def seasonal_forecast(values: str, factors: str, settings: ForecastSettings) -> str:
+    """Divide the seasons out, forecast with the damped trend, and multiply them back in; floored at 0."""
+    adjusted = f"transform(_seasonal, (_value, _x) -> _value / _factors[_x % {SEASON}])"
+    return let(
+        f"transform(_ahead, (_value, _step) -> _value * _factors[(size(_seasonal) + _step) % {SEASON}])",
+        _seasonal=values,
+        _factors=factors,
+        _ahead=at_least(models.damped_forecast(adjusted, settings), "0D"),
+    )
+
+
+def with_seasonal_forecast(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Add the ``model``, ``seasonal`` or ``damped``, that suits each series, its ``factors`` and its ``forecast``.
+
+    For a series with two years of observed months, both models forecast the last six from the earlier ones
+    (``seasonal_error`` and ``damped_error`` are their mean absolute errors). Where the seasons win, they are
+    learned again from the whole series. Everywhere else all factors are 1.
+    """
+    trial = replace(settings, horizon=HELD_OUT)
+    neutral = f"array_repeat(1D, {SEASON})"
+    earlier = without_tail("spend", HELD_OUT)
+
+    def trial_error(factors: str) -> str:
+        error = mean_absolute(minus(seasonal_forecast(earlier, factors, trial), tail("spend", HELD_OUT)))
+        return f"IF(observed_months >= {2 * SEASON}, {error}, NULL)"
+
+    return (
+        series.selectExpr(
+            "*",
+            f"{trial_error(seasonal_factors(earlier))} AS seasonal_error",
+            f"{trial_error(neutral)} AS damped_error",
+        )
+        .selectExpr("*", "IF(round(damped_error - seasonal_error, 2) > 0, 'seasonal', 'damped') AS model")
+        .selectExpr("*", f"IF(model = 'seasonal', {seasonal_factors('spend')}, {neutral}) AS factors")
+        .selectExpr("*", f"{seasonal_forecast('spend', 'factors', settings)} AS forecast")
+    )

@@ -1,0 +1,125 @@
+"""Monthly series, packed into one row each.
+
+The models read a series in order, so its months are gathered into arrays with a single shuffle; cleaning,
+fitting and forecasting then need no further one. Gathering is safe at any scale, because it follows the sum
+per month: a series holds one value per calendar month, however many cost lines lie behind it.
+
+A packed series has its key columns and these:
+
+``first_month``, ``last_month``
+    its own first and last month with a row
+``months``, ``observed_months``
+    the months that have a row, whatever their amount, and how many they are
+``filled_months``
+    the number of calendar months from the first to the last
+``billed``
+    the amount of each of those months, null in a gap
+``spend``
+    what the models see: ``billed``, with null and negative amounts as 0
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.arrays import last, quartiles, within_fences
+from spend_outlook.functions.money import non_negative
+from spend_outlook.functions.months import months_apart
+from spend_outlook.settings import STANDARD, ForecastSettings
+
+UNIT_SERIES = ("csp", "bu_id")
+
+
+def series_spans(monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataFrame:
+    """The bounds and month counts of each series, for callers that need no amounts."""
+    spans = monthly.groupBy(*keys).agg(
+        F.expr("min(month) AS first_month"),
+        F.expr("max(month) AS last_month"),
+        F.expr("int(count(*)) AS observed_months"),
+    )
+    return spans.selectExpr("*", f"{months_apart('first_month', 'last_month')} + 1 AS filled_months")
+
+
+def pack_series(monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataFrame:
+    """Pack rows of keys, ``month`` and ``cost``, at most one per key and month, into gap-free series."""
+    # Each row is already a whole month, so there is nothing to combine ahead of this shuffle.
+    gathered = (
+        monthly.select(*keys, "month", F.expr("double(cost) AS amount"))
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(struct(month, amount))) AS points"))
+    )
+    bounded = gathered.selectExpr(
+        "*",
+        "points.month AS months",
+        "points[0].month AS first_month",
+        f"{last('points')}.month AS last_month",
+        "size(points) AS observed_months",
+        f"{months_apart('first_month', 'last_month')} + 1 AS filled_months",
+    )
+    gap = f"{months_apart('points[greatest(i - 1, 0)].month', 'point.month')} - 1"
+    padded = f"flatten(transform(points, (point, i) -> concat(array_repeat(double(NULL), {gap}), array(point.amount))))"
+    return bounded.selectExpr(
+        "* EXCEPT (points)",
+        f"IF(observed_months = filled_months, points.amount, {padded}) AS billed",
+        f"transform(billed, amount -> {non_negative('amount')}) AS spend",
+    )
+
+
+def is_long(settings: ForecastSettings = STANDARD) -> str:
+    """SQL condition: a series has enough history to be smoothed. Observed months count, not the span."""
+    return f"(observed_months >= {settings.min_history})"
+
+
+def clip_long_series(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """Limit the outliers in the ``spend`` of long series. Short ones have too few values to tell."""
+    clipped = within_fences("spend", quartiles("spend"), settings.fence_width)
+    return series.withColumn("spend", F.expr(f"IF({is_long(settings)}, {clipped}, spend)"))
+
+
+def extend_series(series: DataFrame, month: date) -> DataFrame:
+    """Carry the series that end before ``month`` on to it, with no spend."""
+    added = f"greatest({months_apart('last_month', f'DATE {month.isoformat()!r}')}, 0)"
+    return series.withColumns(
+        {
+            "last_month": F.expr(f"add_months(last_month, {added})"),
+            "filled_months": F.expr(f"filled_months + {added}"),
+            "billed": F.expr(f"concat(billed, array_repeat(double(NULL), {added}))"),
+            "spend": F.expr(f"concat(spend, array_repeat(0D, {added}))"),
+        }
+    )
+
+
+def _unpack(series: DataFrame, values: str, position: str, value: str) -> DataFrame:
+    # The arrays are never empty. A plain explode would check that in a filter, which repeats their whole formula.
+    return series.selectExpr("*", f"posexplode_outer({values}) AS ({position}, {value})")
+
+
+def history_rows(series: DataFrame) -> DataFrame:
+    """One row per series and ``month``, with its zero-based ``month_index`` and that month's ``spend``."""
+    return _unpack(series, "spend", "month_index", "value").selectExpr(
+        "* EXCEPT (spend, value)", "add_months(first_month, month_index) AS month", "value AS spend"
+    )
+
+
+def horizon_rows(series: DataFrame) -> DataFrame:
+    """One row per series and element of its ``forecast``, ``horizon`` months after its own last ``month``."""
+    return _unpack(series, "forecast", "step", "value").selectExpr(
+        "* EXCEPT (forecast, step, value)",
+        "step + 1 AS horizon",
+        "add_months(last_month, step + 1) AS month",
+        "value AS forecast",
+    )
+
+
+def outlook_rows(series: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataFrame:
+    """Each series' history followed by its forecast, as rows of keys, ``month``, ``spend`` and ``is_forecast``."""
+    joined = series.select(*keys, "first_month", "filled_months", F.expr("concat(spend, forecast) AS outlook"))
+    return _unpack(joined, "outlook", "month_index", "spend").select(
+        *keys,
+        F.expr("add_months(first_month, month_index) AS month"),
+        "spend",
+        F.expr("month_index >= filled_months AS is_forecast"),
+    )

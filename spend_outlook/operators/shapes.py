@@ -1,0 +1,41 @@
+"""Grouping series by how their spend is spread over a year, whatever its size."""
+
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import non_negative
+from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.sources.scratch import materialize
+
+_MONTHS = range(12)
+
+
+def year_shapes(monthly: DataFrame, first_month: date) -> DataFrame:
+    """The ``year_spend`` of twelve months, and each month's share of it (``shape``), for series that have any."""
+    cells = (f"max(double(cost)) FILTER (WHERE month = add_months(DATE '{first_month}', {i}))" for i in _MONTHS)
+    return (
+        monthly.groupBy(*UNIT_SERIES)
+        .agg(*(F.expr(f"{non_negative(cell)} AS month_{i}") for i, cell in enumerate(cells)))
+        .selectExpr("*", f"{' + '.join(f'month_{i}' for i in _MONTHS)} AS year_spend")
+        .where("year_spend > 0")
+        .selectExpr(*UNIT_SERIES, "year_spend", f"array({', '.join(f'month_{i} / year_spend' for i in _MONTHS)}) AS shape")
+    )
+
+
+def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+    """Add each shape's k-means ``cluster_id``, and its ``squared_distance`` from the mean shape of that cluster."""
+    points = materialize(shapes, "shapes").withColumn("features", array_to_vector(F.col("shape")))
+    if points.isEmpty():
+        return points.selectExpr(*shapes.columns, "0 AS cluster_id", "0D AS squared_distance")
+    assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+    # The model's centres lag one step behind its last assignment, so the means are taken afresh.
+    means = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(f'avg(shape[{i}])' for i in _MONTHS)}) AS mean"))
+    distance = " + ".join(f"pow(shape[{i}] - mean[{i}], 2)" for i in _MONTHS)
+    # One row per cluster.
+    return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
+        *shapes.columns, "cluster_id", f"{distance} AS squared_distance"
+    )

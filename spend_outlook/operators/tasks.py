@@ -1,0 +1,72 @@
+"""The status of scheduled tasks. A run is one task of one client, in one environment, on one date."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spend_outlook.operators.merging import latest_rows
+from spend_outlook.sources.schemas import TASK_LOG
+
+TASK = ("client_id", "task_name", "environment")
+RUN = (*TASK, "run_date")
+
+
+def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """The log after the latest report of each run has been applied.
+
+    A log row takes the status of a report that is later than it, and ignores any other, so messages may come
+    late, twice or out of order. A run that the log does not know is added.
+    """
+    latest = latest_rows(reports, RUN, ["reported_at", "report_id"]).withColumnRenamed("reported_at", "updated_at")
+    reported = ("status", "error_message", "updated_at")
+    # Two one-sided joins instead of a full outer one, which Spark could not split if one run had most rows.
+    known = (
+        log.alias("log")
+        .join(latest.alias("report"), list(RUN), "left")
+        .selectExpr(
+            *RUN,
+            "log.client_name",
+            *(f"IF(report.updated_at > log.updated_at, report.{name}, log.{name}) AS {name}" for name in reported),
+        )
+    )
+    added = latest.drop("report_id").join(log.select(*RUN).distinct(), list(RUN), "left_anti")
+    return known.unionByName(added).select(*TASK_LOG.names)
+
+
+def run_progress(reports: DataFrame) -> DataFrame:
+    """Each run's current status, attempts, failures and duration, from reports that hold no repeats."""
+    return (
+        reports.groupBy(*RUN)
+        .agg(
+            F.expr("max(struct(reported_at, report_id, status, error_message)) AS latest"),
+            F.expr("min(reported_at) AS first_reported_at"),
+            F.expr("count_if(status = 'started') AS attempts"),
+            F.expr("count_if(status = 'failed') AS failures"),
+        )
+        .selectExpr(
+            *RUN,
+            "latest.status",
+            "latest.error_message",
+            "attempts",
+            "failures",
+            "(latest.reported_at - first_reported_at) DIV INTERVAL '1' SECOND AS elapsed_seconds",
+        )
+    )
+
+
+def tasks_to_rerun(log: DataFrame) -> DataFrame:
+    """The tasks whose latest run has not succeeded, with the runs that are open since their last success."""
+    runs = log.groupBy(*RUN).agg(
+        F.expr("bool_or(status = 'success') AS succeeded"), F.expr("bool_or(status = 'failed') AS failed")
+    )
+    last_success = F.expr("max(IF(succeeded, run_date, NULL))").over(Window.partitionBy(*TASK))
+    return (
+        runs.withColumn("last_success_date", last_success)
+        .where("last_success_date IS NULL OR run_date > last_success_date")
+        .groupBy(*TASK)
+        .agg(
+            F.expr("max(run_date) AS last_run_date"),
+            F.expr("max(last_success_date) AS last_success_date"),
+            F.expr("count(*) AS open_runs"),
+            F.expr("count_if(failed) AS failed_runs"),
+        )
+    )

@@ -1,0 +1,107 @@
+"""Trying many smoothing parameters on every series.
+
+A search runs the recurrence a hundred times or more per series. Spark gathers and distributes the series as
+usual; within each Arrow batch NumPy then advances all series and all candidates together, one month at a time.
+"""
+
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import astuple
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from spend_outlook.functions.models import start_state
+from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.settings import Smoothing
+
+# The functions below travel with the tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# (alpha, beta, phi): where the search per series starts, its bounds, and its first step, which is then halved.
+_COARSE_GRID = list(product((0.1, 0.3, 0.5, 0.7, 0.9), (0.1, 0.3, 0.5, 0.7, 0.9), (0.8, 0.9, 0.98)))
+_LOWEST, _HIGHEST = (0.0, 0.0, 0.8), (1.0, 1.0, 0.98)
+_FIRST_STEP = (0.1, 0.1, 0.05)
+_REFINEMENTS = 4
+
+# Few enough that the working arrays stay in the processor's cache.
+_SERIES_AT_ONCE = 512
+
+_FIT_FIELDS = ("alpha", "beta", "phi", "squared_error", "default_error", "next_forecast")
+
+
+def _one_step_losses(
+    spend: pa.ListArray, start: pa.StructArray, candidates: np.ndarray, loss: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Summed losses and next forecasts, by series and candidate. Candidates may differ from series to series."""
+    offsets, values = spend.offsets.to_numpy(), spend.values.to_numpy()
+    lengths = np.diff(offsets)
+    # With the longest series first, those that are still running in any month are a leading slice.
+    order = np.argsort(-lengths, kind="stable")
+    shape = (len(spend), candidates.shape[-2])
+    alpha, beta, phi = (np.broadcast_to(candidates[..., i], shape)[order] for i in range(3))
+    level, trend = (np.broadcast_to(start.field(i).to_numpy()[:, None], shape)[order] for i in range(2))
+    losses = np.zeros(shape)
+    for month in range(lengths.max(initial=0)):
+        live = slice(np.count_nonzero(lengths > month))
+        trend[live] *= phi[live]
+        level[live] += trend[live]
+        error = values[offsets[order[live]] + month, None] - level[live]
+        losses[live] += loss(error)
+        error *= alpha[live]
+        level[live] += error
+        trend[live] += beta[live] * error
+    restore = np.argsort(order)
+    return losses[restore], (level + phi * trend)[restore]
+
+
+def _per_batch(series: DataFrame, search: Callable[[pa.Array, pa.Array], list], columns: Mapping[str, str]) -> DataFrame:
+    """Each series' keys, and the ``columns`` that ``search`` makes of the values and start states of a batch."""
+    names = [*UNIT_SERIES, *columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset in range(0, batch.num_rows, _SERIES_AT_ONCE):
+                *keys, spend, start = batch.slice(offset, _SERIES_AT_ONCE).columns
+                yield pa.record_batch([*keys, *search(spend, start)], names)
+
+    schema = ", ".join([series.select(*UNIT_SERIES).schema.toDDL(), *map(" ".join, columns.items())])
+    return series.selectExpr(*UNIT_SERIES, "spend", f"{start_state('spend')} AS start").mapInArrow(run, schema)
+
+
+def candidate_errors(series: DataFrame, candidates: Sequence[Smoothing]) -> DataFrame:
+    """One row per series and ``candidate`` position, with the summed absolute one-step error (``abs_error``)."""
+    grid = np.array([astuple(candidate) for candidate in candidates])
+
+    def search(spend: pa.ListArray, start: pa.StructArray) -> list:
+        losses, _ = _one_step_losses(spend, start, grid, np.abs)
+        return [pa.ListArray.from_arrays(np.arange(len(spend) + 1, dtype=np.int32) * len(grid), losses.ravel())]
+
+    errors = _per_batch(series, search, {"errors": "ARRAY<DOUBLE>"})
+    return errors.selectExpr(*UNIT_SERIES, "posexplode(errors) AS (candidate, abs_error)")
+
+
+def fitted_parameters(series: DataFrame, default: Smoothing) -> DataFrame:
+    """The ``alpha``, ``beta`` and ``phi`` that give each series the least ``squared_error`` one step ahead.
+
+    The search takes the best of a coarse grid and the default, then closes in on it with ever smaller steps.
+    It also returns the ``default_error`` for comparison, and the ``next_forecast`` under the fitted parameters.
+    """
+    coarse = np.array([astuple(default), *_COARSE_GRID])
+    # Staying put comes first, so that it wins ties.
+    moves = np.array(list(product((0, -1, 1), repeat=3))) * _FIRST_STEP
+
+    def search(spend: pa.ListArray, start: pa.StructArray) -> list:
+        losses, _ = _one_step_losses(spend, start, coarse, np.square)
+        default_error, best = losses[:, 0], coarse[losses.argmin(axis=1)]
+        for refinement in range(_REFINEMENTS):
+            nearby = np.clip(best[:, None] + moves / 2**refinement, _LOWEST, _HIGHEST)
+            losses, forecasts = _one_step_losses(spend, start, nearby, np.square)
+            chosen = np.arange(len(spend)), losses.argmin(axis=1)
+            best = nearby[chosen]
+        return [*best.T, losses[chosen], default_error, forecasts[chosen]]
+
+    return _per_batch(series, search, dict.fromkeys(_FIT_FIELDS, "DOUBLE"))

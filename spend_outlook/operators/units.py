@@ -1,0 +1,31 @@
+"""Business units and their roles. A flag that is null meets no test."""
+
+from pyspark.sql import DataFrame
+
+LEVEL = "IF(is_all_bu, 'TOTAL', 'BU Level')"
+
+IS_TOTAL = "is_all_bu"
+IS_RECEIVING = "NOT is_unallocated_bu AND is_all_bu IS NOT TRUE"
+
+
+def total_units(units: DataFrame) -> DataFrame:
+    """The ids (``bu_id``) of the units that stand for the whole company."""
+    return units.where(IS_TOTAL).selectExpr("fo_business_unit_id AS bu_id")
+
+
+def receiving_units(units: DataFrame) -> DataFrame:
+    """The ids (``bu_id``) of the units that get their spend through the hierarchy."""
+    return units.where(IS_RECEIVING).selectExpr("fo_business_unit_id AS bu_id")
+
+
+def catalog_units(units: DataFrame) -> DataFrame:
+    """The units of either role, which are all that a run considers, with their name and ``level``."""
+    return units.where(f"({IS_TOTAL}) OR ({IS_RECEIVING})").selectExpr(
+        "fo_business_unit_id AS bu_id", "business_unit_name", f"{LEVEL} AS level"
+    )
+
+
+def with_unit_name(rows: DataFrame, units: DataFrame, id_column: str = "bu_id") -> DataFrame:
+    """Add ``business_unit_name``, which is null for a unit that the register does not list."""
+    names = units.selectExpr(f"fo_business_unit_id AS {id_column}", "business_unit_name")
+    return rows.join(names, id_column, "left")

@@ -1,0 +1,6 @@
+"""Ready-made queries.
+
+Each is a function of a session and a source of tables, usually a folder, and returns a DataFrame. None changes
+its source: those that run a writing job do so on a copy in working storage, and return what the job has stored.
+Beside them, ``sql/`` states the same results in plain SQL, which the tests compare them with.
+"""

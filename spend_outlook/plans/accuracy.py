@@ -1,0 +1,74 @@
+"""How good the forecasts are: the published ones against later bills, and the models on held-out months."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.months import first_day, months_apart
+from spend_outlook.operators.backtesting import holdout_scores, rolling_origin_errors
+from spend_outlook.operators.ranking import exact_median
+from spend_outlook.operators.reporting import budgets
+from spend_outlook.operators.series import UNIT_SERIES, pack_series
+from spend_outlook.operators.units import catalog_units
+from spend_outlook.plans.common import OPEN_MONTH, own_series, rolled_up_monthly
+from spend_outlook.sources.scratch import materialize
+from spend_outlook.sources.tables import Source, Tables
+
+_HELD_OUT = 6
+
+
+def forecast_vs_billed(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The published forecasts for months that have since closed, beside what was billed in them."""
+    tables = Tables(spark, source)
+    series = pack_series(rolled_up_monthly(tables, open_month)).select(*UNIT_SERIES, "first_month", "billed")
+    return (
+        budgets(tables.published.where(f"year_month < '{first_day(open_month):%Y%m}'"))
+        .join(series, list(UNIT_SERIES))
+        .withColumn("first_forecast_month", F.min("month").over(Window.partitionBy(*UNIT_SERIES)))
+        .selectExpr(
+            *UNIT_SERIES,
+            "month",
+            f"{months_apart('first_forecast_month', 'month')} + 1 AS horizon",
+            "budget AS forecast",
+            f"coalesce(get(billed, {months_apart('first_month', 'month')}), 0D) AS billed",
+        )
+        .selectExpr("*", "billed - forecast AS overspend")
+    )
+
+
+def accuracy_by_horizon(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The errors of the published forecasts by provider, level and months ahead."""
+    keys = ["csp", "level", "horizon"]
+    cases = materialize(
+        forecast_vs_billed(spark, source, open_month)
+        .join(catalog_units(Tables(spark, source).units), "bu_id")
+        .selectExpr(*keys, "billed", "overspend", "abs(overspend) AS abs_error"),
+        "cases",
+    )
+    means = cases.groupBy(*keys).agg(
+        F.expr("count(*) AS cases"),
+        F.expr("avg(abs_error) AS mean_abs_error"),
+        F.expr("avg(overspend) AS bias"),
+        F.expr("try_divide(sum(abs_error), sum(abs(billed))) AS weighted_error"),
+    )
+    medians = exact_median(cases, keys, "abs_error", "median_abs_error")
+    return means.join(medians, keys).select(*keys, "cases", "mean_abs_error", "median_abs_error", "bias", "weighted_error")
+
+
+def backtest_models(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The linear, damped and guarded models scored on each unit's last six months, against repeating the last value."""
+    series = own_series(Tables(spark, source), open_month)
+    return holdout_scores(series.where(f"filled_months >= {2 * _HELD_OUT}"), _HELD_OUT)
+
+
+def backtest_rolling_origin(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """How the damped model's error grows with the horizon, when it forecasts from every past month of every series."""
+    return (
+        rolling_origin_errors(own_series(Tables(spark, source), open_month))
+        .groupBy("csp", "horizon")
+        .agg(
+            F.expr("count(*) AS cases"),
+            F.expr("avg(abs(error)) AS mean_abs_error"),
+            F.expr("avg(error) AS bias"),
+            F.expr("avg(abs(last_value_error)) AS last_value_error"),
+        )
+    )

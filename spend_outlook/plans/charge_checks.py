@@ -1,0 +1,121 @@
+"""The quality, timing and spread of the cost lines themselves."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import exact_sum
+from spend_outlook.functions.months import first_day, is_malformed_month, is_valid_month, months_apart
+from spend_outlook.operators.charges import CHARGE_IDENTITY, counted_charges, usable_charges
+from spend_outlook.plans.common import OPEN_MONTH
+from spend_outlook.sources.tables import Source, Tables
+
+# A quantile is off by at most 1 / accuracy of its group's rows.
+_QUANTILE_ACCURACY = 2_000
+# With 2^14 registers, a distinct count has a standard error of 0.8%.
+_SKETCH_BITS = 14
+
+
+def charge_quality(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Per provider, the cost lines that the forecast drops, can't attribute, or treats in a surprising way."""
+    tables, opens = Tables(spark, source), f"'{first_day(open_month):%Y%m}'"
+    findings = {
+        "null_month": "month IS NULL",
+        "malformed_month": is_malformed_month("month"),
+        "open_month": f"month = {opens}",
+        "future_month": f"month > {opens} AND {is_valid_month('month')}",
+        "null_cost": "cost IS NULL",
+        "credits": "cost < 0",
+    }
+    # Counting per unit first means that the register is joined to units, not to lines.
+    per_unit = tables.charges.groupBy(F.expr("coalesce(upper(csp), '(none)') AS csp"), "business_unit_id").agg(
+        F.expr("count(*) AS charges"), *(F.expr(f"count_if({test}) AS {name}") for name, test in findings.items())
+    )
+    return (
+        per_unit.join(tables.units, F.expr("business_unit_id = fo_business_unit_id"), "left")
+        .groupBy("csp")
+        .agg(
+            F.expr("sum(charges) AS charges"),
+            F.expr("sum(IF(business_unit_id IS NULL, charges, 0)) AS null_unit"),
+            F.expr("sum(IF(business_unit_id IS NOT NULL AND fo_business_unit_id IS NULL, charges, 0)) AS unlisted_unit"),
+            *(F.expr(f"sum({name}) AS {name}") for name in findings),
+        )
+    )
+
+
+def repeated_charge_impact(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """How much the cost lines that were delivered more than once inflate each provider's monthly total."""
+    distinct = Tables(spark, source).charges.groupBy(*CHARGE_IDENTITY).agg(F.expr("count(*) AS copies"))
+    return (
+        counted_charges(distinct, open_month)
+        .groupBy("csp", "month")
+        .agg(
+            F.expr("sum(copies) AS deliveries"),
+            F.expr("count(*) AS charges"),
+            F.expr(f"{exact_sum('cost')} AS cost_once"),
+            F.expr(f"{exact_sum('cost * (copies - 1)', 'copies > 1')} AS extra_cost"),
+        )
+        .selectExpr("csp", "month", "deliveries", "charges", "cost_once + extra_cost AS billed_cost", "extra_cost")
+    )
+
+
+def late_charge_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How each billing month's cost builds up in the months after it, to judge when a month is complete."""
+    lags = (
+        usable_charges(Tables(spark, source).charges)
+        .groupBy("csp", "month", F.expr(f"{months_apart('month', 'loaded_at')} AS lag_months"))
+        .agg(F.expr("count(*) AS charges"), F.expr(f"{exact_sum('cost')} AS cost"))
+    )
+    billing_month = Window.partitionBy("csp", "month")
+    return lags.select(
+        "*",
+        F.sum("cost").over(billing_month.orderBy("lag_months")).alias("known_cost"),
+        F.sum("cost").over(billing_month).alias("final_cost"),
+    ).selectExpr("* EXCEPT (final_cost)", "try_divide(double(known_cost), double(final_cost)) AS known_share")
+
+
+def approx_charge_quartiles(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Estimated quartiles and 99th percentile of single cost lines per provider and month, to spot unusual bills."""
+    shares = {"q1": 0.25, "median_cost": 0.5, "q3": 0.75, "p99": 0.99}
+    sketch = F.percentile_approx(F.col("cost").cast("double"), list(shares.values()), _QUANTILE_ACCURACY)
+    return (
+        counted_charges(Tables(spark, source).charges, open_month)
+        .where("cost IS NOT NULL")
+        .groupBy("csp", "month")
+        .agg(F.expr("count(*) AS charges"), sketch.alias("quantiles"))
+        .selectExpr("csp", "month", "charges", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(shares)))
+    )
+
+
+def approx_active_units(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The estimated number of units that each provider bills per month, per year and overall.
+
+    Each line goes into one sketch, that of its month; the longer periods are unions of those sketches.
+    """
+    monthly = (
+        counted_charges(Tables(spark, source).charges, open_month)
+        .where("business_unit_id IS NOT NULL")
+        .groupBy("csp", "month")
+        .agg(F.expr("count(*) AS charges"), F.hll_sketch_agg("business_unit_id", _SKETCH_BITS).alias("units"))
+    )
+    periods = "explode(array(date_format(month, 'yyyyMM'), date_format(month, 'yyyy'), 'all')) AS period_label"
+    return (
+        monthly.selectExpr("*", periods)
+        .groupBy("csp", "period_label")
+        .agg(F.expr("sum(charges) AS charges"), F.expr("hll_sketch_estimate(hll_union_agg(units)) AS active_units"))
+    )
+
+
+def approx_heavy_units(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
+    """The units that produce at least one in ``one_in`` of a provider's cost lines.
+
+    No sketch is needed: counts per unit combine before the shuffle, so the exact answer is as cheap.
+    """
+    per_unit = (
+        Tables(spark, source)
+        .charges.selectExpr("upper(csp) AS csp", "business_unit_id AS bu_id")
+        .where("csp IS NOT NULL AND bu_id IS NOT NULL")
+        .groupBy("csp", "bu_id")
+        .agg(F.expr("count(*) AS charges"))
+    )
+    per_provider = per_unit.groupBy("csp").agg(F.expr("sum(charges) AS provider_charges"))
+    return per_unit.join(per_provider, "csp").where(F.col("charges") * one_in >= F.col("provider_charges"))

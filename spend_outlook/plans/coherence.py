@@ -1,0 +1,67 @@
+"""Series that are fitted alone don't add up. These queries show by how much, and put it right."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.months import first_day
+from spend_outlook.operators.charges import counted_charges, own_totals
+from spend_outlook.operators.forecasting import fit_series, with_routed_forecast
+from spend_outlook.operators.reconciliation import reconcile
+from spend_outlook.operators.rollup import receiving_pairs, roll_up
+from spend_outlook.operators.series import UNIT_SERIES, clip_long_series, extend_series, horizon_rows, pack_series
+from spend_outlook.operators.units import IS_RECEIVING
+from spend_outlook.plans.common import OPEN_MONTH, own_monthly
+from spend_outlook.settings import REFIT_IDLE
+from spend_outlook.sources.scratch import materialize
+from spend_outlook.sources.tables import Source, Tables
+
+
+def forecast_bottom_up(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each receiving unit's direct forecast beside the sum of its members' own forecasts for the same month."""
+    tables = Tables(spark, source)
+    own = own_monthly(tables, open_month)
+    direct = horizon_rows(fit_series(roll_up(own, tables.units.where(IS_RECEIVING), tables.hierarchy)))
+    # Members meet their roots while a forecast is still one row, and are unpacked only to be summed.
+    member_forecasts = fit_series(own).select(*UNIT_SERIES, "last_month", "forecast")
+    summed = (
+        horizon_rows(member_forecasts.join(receiving_pairs(tables.hierarchy, tables.units), "bu_id"))
+        .groupBy("csp", F.col("root_bu_id").alias("bu_id"), "month")
+        .agg(F.expr("sum(forecast) AS summed"), F.expr("count(*) AS members"))
+    )
+    return direct.join(summed, [*UNIT_SERIES, "month"], "left").selectExpr(
+        *UNIT_SERIES,
+        "month",
+        "forecast AS direct_forecast",
+        "coalesce(summed, 0D) AS bottom_up_forecast",
+        "coalesce(members, 0) AS members",
+    )
+
+
+def forecast_reconciled(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, tolerance: float = 1e-3
+) -> DataFrame:
+    """Forecasts for the twelve months from the open one, changed as little as possible so that they add up.
+
+    Rows of level ``Own`` forecast what a unit is itself charged; a null unit stands for charges without one.
+    Once reconciled, a ``BU Level`` row is the sum of its members' ``Own`` rows, and a ``TOTAL`` row that of all.
+
+    Forecasts can only add up if they are for the same months. So prepayments are left out, and a dormant series
+    counts as zero up to the last closed month; it is refitted like any idle one.
+    """
+    tables, last_closed = Tables(spark, source), first_day(open_month, -1)
+    closed = counted_charges(tables.charges, open_month).where(F.col("month") <= last_closed)
+    own = materialize(own_totals(closed), "own-totals")
+
+    def forecasts(monthly: DataFrame) -> DataFrame:
+        aligned = extend_series(clip_long_series(pack_series(monthly)), last_closed)
+        return with_routed_forecast(aligned, REFIT_IDLE).select(*UNIT_SERIES, "forecast")
+
+    direct = forecasts(roll_up(own, tables.units, tables.hierarchy))
+    reconciled = reconcile(forecasts(own), direct, tables.units, tables.hierarchy, REFIT_IDLE.horizon, tolerance)
+    return horizon_rows(reconciled.withColumn("last_month", F.lit(last_closed))).selectExpr(
+        *UNIT_SERIES,
+        "level",
+        "month",
+        "forecast AS base_forecast",
+        "reconciled[horizon - 1] AS reconciled_forecast",
+    )

@@ -1,0 +1,40 @@
+"""The starting points that many queries share."""
+
+from pyspark.sql import DataFrame
+
+from spend_outlook.jobs.forecast import RunOptions
+from spend_outlook.operators.charges import counted_charges, for_provider, own_totals
+from spend_outlook.operators.rollup import roll_up
+from spend_outlook.operators.series import is_long, pack_series
+from spend_outlook.settings import STANDARD, ForecastSettings
+from spend_outlook.sources.tables import Tables
+
+# A query gives the same answer whenever it is run, so its open month is pinned unless the caller moves it.
+# Jobs and the command line default to the current month instead.
+OPEN_MONTH = "202606"
+
+
+def trial_options(open_month: str) -> RunOptions:
+    """Like every query, a trial run skips cost lines with a malformed month."""
+    return RunOptions(open_month, set_aside_malformed=True)
+
+
+def own_monthly(tables: Tables, open_month: str) -> DataFrame:
+    """What each unit was itself charged per provider and month, without the hierarchy."""
+    return own_totals(counted_charges(tables.charges, open_month).where("business_unit_id IS NOT NULL"))
+
+
+def own_series(tables: Tables, open_month: str) -> DataFrame:
+    """Each unit's own costs as a packed series, with no outliers clipped."""
+    return pack_series(own_monthly(tables, open_month))
+
+
+def long_own_series(tables: Tables, open_month: str, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """The own series that have enough history to be smoothed."""
+    return own_series(tables, open_month).where(is_long(settings))
+
+
+def rolled_up_monthly(tables: Tables, open_month: str, provider: str | None = None) -> DataFrame:
+    """What each catalog unit receives per provider and month, for one provider or for all."""
+    charges = tables.charges if provider is None else for_provider(tables.charges, provider)
+    return roll_up(own_totals(counted_charges(charges, open_month)), tables.units, tables.hierarchy)

@@ -1,0 +1,114 @@
+"""Each model by itself, applied to what every unit was itself charged, with no outliers clipped."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.functions import arrays, models
+from spend_outlook.operators.backtesting import with_one_step_errors
+from spend_outlook.operators.forecasting import forecast_amounts, with_damped_forecast, with_guarded_forecast
+from spend_outlook.operators.seasonality import SEASON, with_seasonal_forecast
+from spend_outlook.operators.series import UNIT_SERIES, history_rows, horizon_rows
+from spend_outlook.plans.common import OPEN_MONTH, long_own_series, own_series
+from spend_outlook.settings import REFIT_IDLE, STANDARD, ForecastSettings
+from spend_outlook.sources.tables import Source, Tables
+
+_STEP = (*UNIT_SERIES, "horizon", "month")
+
+# 95% of a normal distribution lies within this many standard errors of its mean.
+_Z_95 = 1.96
+
+
+def forecast_linear(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Twelve months along each series' least-squares line, floored at 0."""
+    series = own_series(Tables(spark, source), open_month).selectExpr("*", f"{models.line_fit('spend')} AS line")
+    forecast = models.extend_line("line", "filled_months", STANDARD.horizon)
+    return horizon_rows(series.selectExpr("*", f"{forecast} AS forecast")).select(*_STEP, "line.*", "forecast")
+
+
+def forecast_damped(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Twelve months of each long series under the additive damped trend. Values may be negative."""
+    series = long_own_series(Tables(spark, source), open_month)
+    return horizon_rows(with_damped_forecast(series)).select(*_STEP, "forecast")
+
+
+def forecast_damped_log(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Twelve months of each long series under the damped trend on the log scale, for spend that moves by percentages."""
+    series = long_own_series(Tables(spark, source), open_month)
+    forecast = models.damped_log_forecast("spend", STANDARD)
+    return horizon_rows(series.selectExpr("*", f"{forecast} AS forecast")).select(*_STEP, "forecast")
+
+
+def detect_collapse(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Whether each long series' damped forecast falls far below its recent spend."""
+    return with_damped_forecast(long_own_series(Tables(spark, source), open_month)).selectExpr(
+        *UNIT_SERIES,
+        "recent_mean",
+        f"{arrays.mean('forecast')} AS forecast_mean",
+        "array_min(forecast) AS forecast_min",
+        "is_collapsed",
+    )
+
+
+def forecast_guarded(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, settings: ForecastSettings = STANDARD
+) -> DataFrame:
+    """The damped forecast, refitted on the log scale and floored wherever it collapses."""
+    guarded = with_guarded_forecast(long_own_series(Tables(spark, source), open_month, settings), settings)
+    return horizon_rows(guarded).selectExpr(*_STEP, "forecast", "is_collapsed AS refitted", "floor_value")
+
+
+def forecast_guarded_idle(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The guarded forecast of the scheduled job, which also refits series that have ended in zeros."""
+    return forecast_guarded(spark, source, open_month, REFIT_IDLE)
+
+
+def forecast_intervals(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """A 95% range around each damped forecast, from how well the model has predicted that series so far."""
+    series = with_one_step_errors(with_damped_forecast(long_own_series(Tables(spark, source), open_month)))
+    widths = arrays.doubles(_Z_95 * growth for growth in models.error_growth(STANDARD))
+    margin = f"sigma * element_at({widths}, horizon)"
+    return horizon_rows(series).selectExpr(
+        *_STEP, "forecast", "sigma", f"forecast - {margin} AS lower_bound", f"forecast + {margin} AS upper_bound"
+    )
+
+
+def spend_anomalies(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, sigmas: float = 3) -> DataFrame:
+    """The months whose spend was more than ``sigmas`` typical errors, and a cent, from what the model expected."""
+    series = with_one_step_errors(long_own_series(Tables(spark, source), open_month))
+    return (
+        history_rows(series)
+        .selectExpr(*UNIT_SERIES, "month", "spend", "expected[month_index] AS expected", "sigma")
+        .where(f"abs(spend - expected) > {arrays.double(sigmas)} * sigma + 0.01D")
+        .selectExpr("*", "IF(spend > expected, 'above', 'below') AS direction")
+    )
+
+
+def forecast_seasonal(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Twelve months of each long series, with yearly seasons wherever they beat the plain damped trend.
+
+    The two errors are those of the trial on the last six months; they are null with under two years of history.
+    """
+    return horizon_rows(with_seasonal_forecast(long_own_series(Tables(spark, source), open_month))).selectExpr(
+        *_STEP,
+        "model",
+        f"factors[(filled_months + horizon - 1) % {SEASON}] AS seasonal_factor",
+        "forecast",
+        "seasonal_error",
+        "damped_error",
+    )
+
+
+def forecast_keyed_series(
+    spark: SparkSession,
+    source: Source,
+    table: str = "lineitem",
+    keys: Sequence[str] = ("l_suppkey",),
+    date: str = "l_shipdate",
+    value: str = "l_extendedprice",
+    horizon: int = 6,
+    min_history: int = 12,
+) -> DataFrame:
+    """The whole method on any table of keyed, dated amounts; by default, the monthly value shipped per supplier."""
+    settings = ForecastSettings(horizon=horizon, min_history=min_history)
+    return forecast_amounts(Tables(spark, source).raw(table), keys, date, value, settings)

@@ -1,0 +1,66 @@
+"""Faults in the hierarchy, and what they cost. The roll-up uses listed pairs only and never follows them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import exact_sum
+from spend_outlook.operators.graph import closure, loop_groups, shortest_chains
+from spend_outlook.operators.rollup import receiving_pairs
+from spend_outlook.operators.units import IS_RECEIVING, IS_TOTAL, receiving_units
+from spend_outlook.plans.common import OPEN_MONTH, own_monthly
+from spend_outlook.sources.tables import Source, Tables
+
+_PAIR_ISSUES = {
+    "null_id": "root_bu_id IS NULL OR bu_id IS NULL",
+    "repeated": "pair_rows > 1",
+    "unlisted_root": "root_bu_id IS NOT NULL AND root_in_catalog IS NULL",
+    "unlisted_member": "bu_id IS NOT NULL AND member_is_listed IS NULL",
+    "excluded_root": "NOT root_in_catalog",
+}
+
+
+def _missing_self_pairs(tables: Tables) -> DataFrame:
+    """The pairs that receiving units would need in order to get their own cost."""
+    self_pairs = tables.hierarchy.where("root_bu_id = bu_id").select("bu_id").distinct()
+    return receiving_units(tables.units).join(self_pairs, "bu_id", "left_anti").selectExpr("bu_id AS root_bu_id", "bu_id")
+
+
+def hierarchy_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The pairs that lose or misplace cost in the roll-up, with one row for each of their issues."""
+    tables = Tables(spark, source)
+    roots = tables.units.selectExpr(
+        "fo_business_unit_id AS root_bu_id", f"(({IS_TOTAL}) OR ({IS_RECEIVING})) IS TRUE AS root_in_catalog"
+    )
+    members = tables.units.selectExpr("fo_business_unit_id AS bu_id", "true AS member_is_listed")
+    issues = ", ".join(f"IF({condition}, '{issue}', NULL)" for issue, condition in _PAIR_ISSUES.items())
+    faulty = (
+        tables.hierarchy.groupBy("root_bu_id", "bu_id")
+        .agg(F.expr("count(*) AS pair_rows"))
+        .join(roots, "root_bu_id", "left")
+        .join(members, "bu_id", "left")
+        .selectExpr(f"explode(array({issues})) AS issue", "root_bu_id", "bu_id", "pair_rows")
+        .where("issue IS NOT NULL")
+    )
+    return faulty.union(_missing_self_pairs(tables).selectExpr("'no_self_pair'", "root_bu_id", "bu_id", "0L"))
+
+
+def hierarchy_closure(spark: SparkSession, source: Source) -> DataFrame:
+    """The hierarchy completed with every indirect membership, and the fewest links that each takes."""
+    return closure(Tables(spark, source).hierarchy)
+
+
+def hierarchy_cycles(spark: SparkSession, source: Source) -> DataFrame:
+    """The groups of units that contain each other, directly or through others."""
+    return loop_groups(Tables(spark, source).hierarchy)
+
+
+def missed_rollup_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The spend that each unit's roll-up misses, because indirect members or its self pair are not listed."""
+    tables = Tables(spark, source)
+    indirect = receiving_pairs(shortest_chains(tables.hierarchy).where("hops > 1"), tables.units)
+    return (
+        own_monthly(tables, open_month)
+        .join(indirect.union(_missing_self_pairs(tables)), "bu_id")
+        .groupBy("csp", F.col("root_bu_id").alias("bu_id"), "month")
+        .agg(F.expr("count(*) AS missed_members"), F.expr(f"{exact_sum('cost')} AS missed_cost"))
+    )

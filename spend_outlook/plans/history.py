@@ -1,0 +1,90 @@
+"""The history of each series, as it was billed and as the models see it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.functions import arrays, models
+from spend_outlook.operators.series import UNIT_SERIES, clip_long_series, history_rows, is_long, pack_series
+from spend_outlook.operators.units import with_unit_name
+from spend_outlook.plans.common import OPEN_MONTH, long_own_series, own_series, rolled_up_monthly
+from spend_outlook.settings import STANDARD
+from spend_outlook.sources.tables import Source, Tables
+
+
+def clean_history(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each unit's rolled-up spend as billed, beside the filled, non-negative, outlier-limited history."""
+    cleaned = clip_long_series(pack_series(rolled_up_monthly(Tables(spark, source), open_month)))
+    return history_rows(cleaned).selectExpr(
+        *UNIT_SERIES, "month", "billed[month_index] AS billed", "spend", f"{is_long()} AS is_long_history"
+    )
+
+
+def series_profile(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The span, observed months, history class and peak of each unit's own spend."""
+    tables = Tables(spark, source)
+    profiles = own_series(tables, open_month).selectExpr(
+        *UNIT_SERIES,
+        "first_month",
+        "last_month",
+        "filled_months",
+        "observed_months",
+        f"{is_long()} AS is_long_history",
+        "array_max(spend) AS peak_spend",
+        "add_months(first_month, int(array_position(spend, peak_spend)) - 1) AS peak_month",
+    )
+    return with_unit_name(profiles, tables.units).select(*UNIT_SERIES, "business_unit_name", *profiles.columns[2:])
+
+
+def fill_month_gaps(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each unit's own costs as a gap-free, non-negative, indexed monthly series."""
+    return history_rows(own_series(Tables(spark, source), open_month)).selectExpr(
+        *UNIT_SERIES,
+        "month",
+        "month_index",
+        "billed[month_index] IS NULL AND NOT array_contains(months, month) AS is_gap",
+        "billed[month_index] AS billed",
+        "spend",
+    )
+
+
+def clip_outliers(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each long own series before and after its outliers are limited, with the quartiles that set the fences."""
+    series = long_own_series(Tables(spark, source), open_month).selectExpr(
+        "*",
+        f"{arrays.quartiles('spend')} AS quartiles",
+        f"{arrays.within_fences('spend', 'quartiles', STANDARD.fence_width)} AS clipped",
+    )
+    return history_rows(series).selectExpr(
+        *UNIT_SERIES, "month", "spend", "quartiles.*", "clipped[month_index] AS clipped_spend"
+    )
+
+
+def rolling_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each unit's own monthly spend with its change, its three-month mean and its value a year before."""
+
+    def earlier(months: int) -> str:
+        return f"get(history, month_index - {months})"
+
+    window = STANDARD.recent_months
+    recent_sum = " + ".join(f"coalesce({earlier(months)}, 0D)" for months in reversed(range(window)))
+    series = own_series(Tables(spark, source), open_month).selectExpr("*", "spend AS history")
+    return history_rows(series).selectExpr(
+        *UNIT_SERIES,
+        "month",
+        "spend",
+        f"spend - {earlier(1)} AS month_change",
+        f"({recent_sum}) / least(month_index + 1, {window}) AS recent_mean",
+        f"{earlier(12)} AS year_ago_spend",
+    )
+
+
+def recent_trend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each unit's latest own spend, recent mean and mean change, and whether it is winding down."""
+    series = own_series(Tables(spark, source), open_month)
+    return series.selectExpr("*", f"{models.recent_mean('spend', STANDARD)} AS recent_mean").selectExpr(
+        *UNIT_SERIES,
+        "last_month",
+        f"{arrays.last('spend')} AS last_spend",
+        "recent_mean",
+        f"{models.mean_change('spend')} AS mean_change",
+        f"{models.is_winding_down('spend', 'recent_mean', STANDARD)} AS is_winding_down",
+    )

@@ -1,0 +1,76 @@
+"""Learning from all series what the standard method takes as given."""
+
+from itertools import product, starmap
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from spend_outlook.functions.months import first_day
+from spend_outlook.operators import pooling
+from spend_outlook.operators.charges import in_last_year, own_totals, usable_charges
+from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.operators.shapes import cluster_shapes, year_shapes
+from spend_outlook.operators.tuning import candidate_errors, fitted_parameters
+from spend_outlook.plans.common import OPEN_MONTH, long_own_series, own_series
+from spend_outlook.settings import STANDARD, Smoothing
+from spend_outlook.sources.scratch import materialize, new_folder
+from spend_outlook.sources.tables import Source, Tables, single_row
+from spend_outlook.sources.versioned import VersionedTable
+
+# All combinations of these values of alpha, beta and phi.
+_SHARED_GRID = list(starmap(Smoothing, product((0.2, 0.4, 0.6, 0.8), (0.1, 0.3, 0.5), (0.8, 0.9, 0.98))))
+
+_POOLED_WEIGHTS = StructType([StructField(name, DoubleType()) for name in pooling.FEATURES])
+
+
+def tune_shared_parameters(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """A grid of smoothing parameters, ranked per provider by the one-step errors of all its long series."""
+    parameters = ("alpha", "beta", "phi")
+    by_position = (
+        f"CAST(array({', '.join(str(getattr(c, name)) for c in _SHARED_GRID)})[candidate] AS DECIMAL(3,2)) AS {name}"
+        for name in parameters
+    )
+    scores = (
+        candidate_errors(long_own_series(Tables(spark, source), open_month), _SHARED_GRID)
+        .groupBy("csp", "candidate")
+        .agg(F.expr("count(*) AS series_count"), F.expr("sum(abs_error) AS abs_error"))
+        .selectExpr("csp", *by_position, "series_count", "abs_error")
+    )
+    ranking = Window.partitionBy("csp").orderBy(F.round("abs_error", 2), *parameters)
+    return scores.withColumn("error_rank", F.row_number().over(ranking))
+
+
+def fit_damped_parameters(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, min_history: int = 12
+) -> DataFrame:
+    """Each series' own best smoothing parameters, and how much better they fit than the fixed ones."""
+    series = own_series(Tables(spark, source), open_month).where(F.col("observed_months") >= min_history)
+    return fitted_parameters(series, STANDARD.smoothing)
+
+
+def pooled_spend_model(
+    spark: SparkSession,
+    source: Source,
+    open_month: str = OPEN_MONTH,
+    test_months: int = 6,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Predictions for the last closed months, one month ahead, by one model that has learned from all earlier ones.
+
+    The model's weights are stored under ``model_path``, or in working storage, and read back to predict.
+    """
+    first_tested = first_day(open_month, -test_months)
+    series = own_series(Tables(spark, source), open_month).select(*UNIT_SERIES, "first_month", "filled_months", "spend")
+    cases = pooling.lagged_cases(materialize(series, "series"))
+    model = VersionedTable(spark, model_path or new_folder(spark, "pooled-model"), _POOLED_WEIGHTS)
+    model.overwrite(single_row(spark, _POOLED_WEIGHTS, **pooling.train(cases.where(F.col("month") < first_tested))))
+    tested = cases.where(F.col("month").between(first_tested, first_day(open_month, -1)))
+    predicted = pooling.with_prediction(tested, model.read().first().asDict())
+    return predicted.select(*UNIT_SERIES, "month", "spend", "recent_mean", "predicted")
+
+
+def spend_shape_clusters(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, clusters: int = 8) -> DataFrame:
+    """Units grouped by the shape of their last twelve closed months, so that patterns can be reviewed, not units."""
+    lines = usable_charges(in_last_year(Tables(spark, source).charges, open_month)).where("business_unit_id IS NOT NULL")
+    return cluster_shapes(year_shapes(own_totals(lines), first_day(open_month, -12)), clusters).drop("shape")

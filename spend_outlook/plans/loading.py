@@ -1,0 +1,71 @@
+"""Trial runs of the loading and incremental jobs. Each stores its tables in working storage and reads them back."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.months import first_day
+from spend_outlook.jobs.incremental import ModelStates, MonthlyTotals
+from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery
+from spend_outlook.operators.charges import counted_charges, own_totals, usable_charges
+from spend_outlook.operators.series import UNIT_SERIES, is_long
+from spend_outlook.plans.common import OPEN_MONTH
+from spend_outlook.settings import STANDARD
+from spend_outlook.sources.scratch import new_folder
+from spend_outlook.sources.tables import Source, Tables
+
+
+def land_charges(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """What one provider's run reads, after all cost lines have been stored by provider and the unusable set aside."""
+    landed = LandedCharges(spark, new_folder(spark, "landed"))
+    landed.land(Tables(spark, source).charges)
+    return landed.run_input(provider, open_month).drop("loaded_at")
+
+
+def load_staged_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """Every line of a raw delivery, typed, with whether it was loaded or why it was set aside."""
+    delivery = LoadedDelivery(spark, new_folder(spark, "delivery"))
+    delivery.load(Tables(spark, source).staged_charges)
+    return delivery.read()
+
+
+def merge_staged_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """A copy of the cost table after a delivery of new and corrected lines has been merged into it."""
+    tables, costs = Tables(spark, source), CostTable(spark, new_folder(spark, "costs"))
+    costs.create(tables.charges)
+    costs.merge(tables.staged_charges, datetime.now(UTC))
+    return costs.table.read().drop("loaded_at")
+
+
+def merge_late_charges(
+    spark: SparkSession, source: Source, load_months: Sequence[str] = ("202604", "202605", "202606")
+) -> DataFrame:
+    """Stored monthly totals per unit, built up one load at a time.
+
+    Batch 0 is what was loaded before the first of ``load_months``; each of them begins a further batch.
+    """
+    lines = usable_charges(Tables(spark, source).charges).where("business_unit_id IS NOT NULL")
+    loaded_before = ["false", *(f"loaded_at < TIMESTAMP_NTZ '{first_day(m)}'" for m in sorted(load_months)), "true"]
+    totals = MonthlyTotals(spark, new_folder(spark, "totals"))
+    for batch, (before_start, before_end) in enumerate(pairwise(loaded_before)):
+        totals.add(own_totals(lines.where(f"NOT {before_start} AND {before_end}")), batch)
+    return totals.table.read()
+
+
+def damped_state_update(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, stored_through: str = "202512"
+) -> DataFrame:
+    """The level and trend of each long series, first stored as of one month and then rolled through the later ones."""
+    charges = Tables(spark, source).charges.where("business_unit_id IS NOT NULL")
+    is_early = F.col("month") <= f"{first_day(stored_through):%Y%m}"
+    states = ModelStates(spark, new_folder(spark, "states"), STANDARD.smoothing)
+    for months in (is_early, ~is_early):
+        states.advance(own_totals(counted_charges(charges.where(months), open_month)))
+    return (
+        states.table.read()
+        .where(is_long())
+        .selectExpr(*UNIT_SERIES, "last_month", "filled_months", "state.level AS final_level", "state.trend AS final_trend")
+    )

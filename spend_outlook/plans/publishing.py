@@ -1,0 +1,88 @@
+"""Trial runs of the forecast jobs: the real job, publishing into a copy of the published table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.customers import Customer, Customers, Task
+from spend_outlook.jobs.forecast import run_all_providers, run_forecast, run_new_providers
+from spend_outlook.jobs.scheduled import run_scheduled
+from spend_outlook.jobs.task_log import TaskLog
+from spend_outlook.operators.forecasting import fit_series, published_rows
+from spend_outlook.plans.common import OPEN_MONTH, rolled_up_monthly, trial_options
+from spend_outlook.sources.database import Database, embedded_database
+from spend_outlook.sources.published import Published, open_published
+from spend_outlook.sources.scratch import materialize, new_folder
+from spend_outlook.sources.tables import Source, Tables
+
+_TRIAL = "trial"
+
+
+def _on_a_copy(
+    spark: SparkSession, source: Source, database: Database | None = None, task: Task | None = None
+) -> tuple[Customers, Published]:
+    """Settings for a customer that reads ``source`` and publishes into a new copy of its published table."""
+    customer = Customer(_TRIAL, source, database or new_folder(spark, "published"), task)
+    published = open_published(spark, customer.published)
+    published.create(Tables(spark, source).published)
+    return Customers([customer]), published
+
+
+def spend_forecast(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """The main job's stored rows for one provider: every unit's cleaned history and twelve months of forecast."""
+    customers, published = _on_a_copy(spark, source)
+    return published.read(run_forecast(spark, customers, _TRIAL, provider, trial_options(open_month)).providers)
+
+
+def spend_forecast_idle(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The scheduled job's stored rows, in which idle units are refitted too. A copy of the task log records the run."""
+    task = Task(new_folder(spark, "task-log"), client_id=0, environment=_TRIAL)
+    TaskLog(spark, task.log).table.overwrite(Tables(spark, source).task_log)
+    customers, published = _on_a_copy(spark, source, task=task)
+    return published.read(run_scheduled(spark, customers, _TRIAL, trial_options(open_month)).providers)
+
+
+def spend_forecast_all_providers(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The stored rows of every provider with spend, after one run over all of them."""
+    customers, published = _on_a_copy(spark, source)
+    return published.read(run_all_providers(spark, customers, _TRIAL, trial_options(open_month)).providers)
+
+
+def replace_provider(
+    spark: SparkSession, source: Source, provider: str = "azure", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """The whole published table after one provider's rows have been swapped for a new forecast."""
+    customers, published = _on_a_copy(spark, source)
+    run_forecast(spark, customers, _TRIAL, provider, trial_options(open_month))
+    return published.read()
+
+
+def append_new_providers(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The whole published table after first forecasts have been added for the providers that it lacked."""
+    customers, published = _on_a_copy(spark, source)
+    run_new_providers(spark, customers, _TRIAL, trial_options(open_month))
+    return published.read()
+
+
+def append_forecast(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """The whole published table after a provider's new forecast has been loaded beside its old one."""
+    _, published = _on_a_copy(spark, source)
+    published.append(published_rows(fit_series(rolled_up_monthly(Tables(spark, source), open_month, provider))))
+    return published.read()
+
+
+def warehouse_publish(
+    spark: SparkSession,
+    source: Source,
+    provider: str = "gcp",
+    open_month: str = OPEN_MONTH,
+    database: Database | None = None,
+) -> DataFrame:
+    """The whole published table, read from a SQL database in which one provider's rows have been replaced.
+
+    The copy is a new table in ``database``. Without one, an embedded database serves for the length of the call.
+    """
+    if database is None:
+        with embedded_database(spark) as embedded:
+            return materialize(warehouse_publish(spark, source, provider, open_month, embedded), "published")
+    customers, published = _on_a_copy(spark, source, database)
+    run_forecast(spark, customers, _TRIAL, provider, trial_options(open_month))
+    return published.read()

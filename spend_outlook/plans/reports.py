@@ -1,0 +1,126 @@
+"""Reports on the published table."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import round_cents
+from spend_outlook.functions.months import first_day, months_apart
+from spend_outlook.operators.ranking import top_rows
+from spend_outlook.operators.reporting import (
+    PUBLISHED_SERIES,
+    UNIT,
+    chart_table,
+    dated_rows,
+    report,
+    series_bounds,
+    settled_values,
+)
+from spend_outlook.operators.units import IS_TOTAL, with_unit_name
+from spend_outlook.plans.common import OPEN_MONTH
+from spend_outlook.settings import STANDARD
+from spend_outlook.sources.tables import Source, Tables
+
+_MAIN_PROVIDERS = ("AWS", "AZURE", "GCP")
+
+
+def forecast_report(spark: SparkSession, source: Source, provider: str = "aws") -> DataFrame:
+    """One provider's published history and forecast, named, typed and in order. Fails if there is none."""
+    tables = Tables(spark, source)
+    return report(tables.published, tables.units, provider)
+
+
+def chart_series(spark: SparkSession, source: Source, provider: str = "aws") -> DataFrame:
+    """One provider's published rows as chart points: lines, shading, divider, labels and paging for every unit."""
+    tables = Tables(spark, source)
+    return chart_table(tables.published, tables.units, provider)
+
+
+def forecast_bounds(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """How far each published series' history and forecast reach, and how many forecast months are still ahead."""
+    return series_bounds(dated_rows(Tables(spark, source).published), PUBLISHED_SERIES).selectExpr(
+        "* EXCEPT (forecast_months)",
+        f"size(filter(forecast_months, month -> month >= DATE '{first_day(open_month)}')) AS months_left",
+    )
+
+
+def published_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Every published series checked for the marks of a broken or doubled load, and for missing or negative spend."""
+    # The sets hold distinct months, so the calendar bounds them however often a row is repeated.
+    series = (
+        dated_rows(Tables(spark, source).published)
+        .groupBy(*PUBLISHED_SERIES)
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("collect_set(month) FILTER (WHERE NOT forecast_flag) AS actuals"),
+            F.expr("collect_set(month) FILTER (WHERE forecast_flag) AS forecasts"),
+            F.expr(f"{months_apart('min(month)', 'max(month)')} + 1 AS span"),
+            F.expr("count_if(spend IS NULL) AS null_rows"),
+            F.expr("count_if(spend < 0) AS negative_rows"),
+        )
+    )
+    return series.selectExpr("*", "size(array_union(actuals, forecasts)) AS months").selectExpr(
+        *PUBLISHED_SERIES,
+        "row_count",
+        "row_count - months AS extra_rows",
+        "span - months AS missing_months",
+        "size(actuals) AS actual_months",
+        "size(forecasts) AS forecast_months",
+        "null_rows",
+        "negative_rows",
+        f"""extra_rows + missing_months + null_rows + negative_rows = 0
+            AND forecast_months = {STANDARD.horizon} AND actual_months > 0
+            AND array_max(actuals) < array_min(forecasts) AS is_sound""",
+    )
+
+
+def annual_outlook(spark: SparkSession, source: Source) -> DataFrame:
+    """Each unit's expected spend per calendar year: the actuals so far plus the forecast for the rest."""
+    year_before = Window.partitionBy(*PUBLISHED_SERIES).orderBy("calendar_year").rangeBetween(-1, -1)
+    return (
+        settled_values(Tables(spark, source).published)
+        .groupBy(*PUBLISHED_SERIES, F.year("month").alias("calendar_year"))
+        .agg(
+            F.expr("int(count_if(NOT is_forecast)) AS actual_months"),
+            F.expr("int(count_if(is_forecast)) AS forecast_months"),
+            F.expr("sum(IF(is_forecast, 0D, spend)) AS actual_spend"),
+            F.expr("sum(IF(is_forecast, spend, 0D)) AS forecast_spend"),
+        )
+        .selectExpr("*", "actual_spend + forecast_spend AS total_spend")
+        .withColumn("previous_total", F.max("total_spend").over(year_before))
+    )
+
+
+def provider_mix(spark: SparkSession, source: Source) -> DataFrame:
+    """The separately published providers side by side, per unit and month."""
+    main = (f"max(spend) FILTER (WHERE csp = '{name}') AS {name.lower()}_spend" for name in _MAIN_PROVIDERS)
+    return (
+        settled_values(Tables(spark, source).published)
+        .groupBy(UNIT, "month")
+        .agg(
+            *map(F.expr, main),
+            F.expr(f"sum(spend) FILTER (WHERE csp NOT IN {_MAIN_PROVIDERS}) AS other_spend"),
+            F.expr("sum(spend) AS total_spend"),
+            F.expr("int(count(*)) AS providers"),
+            F.expr("int(count_if(is_forecast)) AS forecast_providers"),
+        )
+    )
+
+
+def top_growth_units(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+    """The units of each provider whose monthly spend is forecast to rise most. Company-wide units are left out."""
+    tables = Tables(spark, source)
+    growth = (
+        settled_values(tables.published)
+        .groupBy(*PUBLISHED_SERIES)
+        .agg(
+            F.expr("max_by(spend, month) FILTER (WHERE NOT is_forecast) AS last_actual"),
+            F.expr("max_by(spend, month) FILTER (WHERE is_forecast) AS last_forecast"),
+        )
+        .where("last_actual IS NOT NULL AND last_forecast IS NOT NULL")
+        .selectExpr("*", f"{round_cents('last_forecast - last_actual')} AS increase")
+        .join(tables.units.where(IS_TOTAL), UNIT, "left_anti")
+    )
+    leaders = top_rows(growth, ["csp"], [F.desc("increase"), UNIT], count, "growth_rank")
+    return with_unit_name(leaders, tables.units, UNIT).select(
+        "csp", "growth_rank", UNIT, "business_unit_name", "last_actual", "last_forecast", "increase"
+    )

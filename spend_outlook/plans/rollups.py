@@ -1,0 +1,75 @@
+"""Spend along the hierarchy: what each unit receives, from whom, and what falls through."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import exact_sum
+from spend_outlook.operators.charges import counted_charges, in_last_year, own_totals, usable_charges
+from spend_outlook.operators.ranking import top_rows
+from spend_outlook.operators.rollup import receiving_pairs
+from spend_outlook.operators.series import is_long, series_spans
+from spend_outlook.operators.units import catalog_units, with_unit_name
+from spend_outlook.plans.common import OPEN_MONTH, rolled_up_monthly
+from spend_outlook.sources.tables import Source, Tables
+
+
+def monthly_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Monthly spend per provider and unit, rolled up the hierarchy. Company-wide units get every cost once."""
+    tables = Tables(spark, source)
+    return with_unit_name(rolled_up_monthly(tables, open_month), tables.units).selectExpr(
+        "csp", "bu_id", "business_unit_name", "month", "double(cost) AS monthly_spent"
+    )
+
+
+def unit_catalog(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """The units that a run considers: their level, length of history, and whether they are skipped for lack of costs."""
+    tables = Tables(spark, source)
+    spans = series_spans(rolled_up_monthly(tables, open_month, provider), ["bu_id"])
+    return (
+        catalog_units(tables.units)
+        .join(spans, "bu_id", "left")
+        .fillna(0, ["observed_months"])
+        .selectExpr(
+            "bu_id",
+            "business_unit_name",
+            "level",
+            "bigint(observed_months) AS month_count",
+            f"{is_long()} AS is_long_history",
+            "observed_months = 0 AS is_skipped",
+        )
+    )
+
+
+def spend_reconciliation(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each provider's monthly total as allocated, unallocated and unmapped cost, and the part that no unit receives."""
+    tables = Tables(spark, source)
+    listed = tables.units.selectExpr("fo_business_unit_id AS bu_id", "is_unallocated_bu IS FALSE AS is_allocated")
+    members = receiving_pairs(tables.hierarchy, tables.units).selectExpr("bu_id", "true AS is_received").distinct()
+    return (
+        own_totals(counted_charges(tables.charges, open_month))
+        .join(listed, "bu_id", "left")
+        .join(members, "bu_id", "left")
+        .groupBy("csp", "month")
+        .agg(
+            F.expr(f"{exact_sum('cost')} AS total_cost"),
+            F.expr(f"{exact_sum('cost', 'is_allocated')} AS allocated_cost"),
+            F.expr(f"{exact_sum('cost', 'NOT is_allocated')} AS unallocated_cost"),
+            F.expr(f"{exact_sum('cost', 'is_allocated IS NULL')} AS unmapped_cost"),
+            F.expr(f"{exact_sum('cost', 'is_received IS NULL')} AS total_only_cost"),
+        )
+    )
+
+
+def top_members(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, count: int = 3) -> DataFrame:
+    """The members that cost each unit most over the last twelve closed months, beside that unit's total."""
+    tables, root = Tables(spark, source), ["csp", "root_bu_id"]
+    shares = (
+        usable_charges(in_last_year(tables.charges, open_month))
+        .groupBy("csp", F.col("business_unit_id").alias("bu_id"))
+        .agg(F.expr(f"{exact_sum('cost')} AS member_cost"))
+        .join(receiving_pairs(tables.hierarchy, tables.units), "bu_id")
+    )
+    # A window sum would bring all members of a large root into one task; an aggregate does not.
+    totals = shares.groupBy(*root).agg(F.expr("sum(member_cost) AS root_cost"))
+    leaders = top_rows(shares, root, [F.desc("member_cost"), "bu_id"], count, "member_rank")
+    return leaders.join(totals, root).select(*root, "member_rank", "bu_id", "member_cost", "root_cost")

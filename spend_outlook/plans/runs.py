@@ -1,0 +1,181 @@
+"""What a forecast run would do, and why. Nothing here writes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.arrays import total
+from spend_outlook.functions.money import round_cents
+from spend_outlook.functions.months import first_day, format_month, is_malformed_month, is_valid_month, months_apart
+from spend_outlook.operators.charges import for_provider, own_totals, usable_charges
+from spend_outlook.operators.checks import provider_name
+from spend_outlook.operators.forecasting import fit_series, published_rows, run_counts, with_guarded_forecast
+from spend_outlook.operators.rollup import roll_up
+from spend_outlook.operators.series import (
+    UNIT_SERIES,
+    clip_long_series,
+    horizon_rows,
+    is_long,
+    pack_series,
+    series_spans,
+)
+from spend_outlook.operators.units import catalog_units
+from spend_outlook.plans.common import OPEN_MONTH, rolled_up_monthly
+from spend_outlook.settings import REFIT_IDLE, STANDARD
+from spend_outlook.sources.tables import Source, Tables
+
+
+def _catalog_size(tables: Tables) -> Column:
+    return catalog_units(tables.units).selectExpr("count(*)").scalar()
+
+
+def run_preflight(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """For every provider, whether the forecast job and the report would pass their checks."""
+    tables = Tables(spark, source)
+    usable = f"{is_valid_month('month')} AND month <> '{first_day(open_month):%Y%m}'"
+    provider = F.upper("csp").alias("csp")
+    charges = tables.charges.groupBy(provider).agg(
+        F.expr(f"count_if({usable}) AS usable_charges"),
+        F.expr(f"count_if({is_malformed_month('month')}) AS malformed_charges"),
+    )
+    monthly = rolled_up_monthly(tables, open_month).groupBy("csp").agg(F.expr("count(*) AS monthly_rows"))
+    published = tables.published.groupBy(provider).agg(F.expr("count(*) AS published_rows"))
+    counts = charges.join(monthly, "csp", "left").join(published, "csp", "full").where("csp IS NOT NULL").fillna(0)
+    return counts.withColumn("catalog_units", _catalog_size(tables)).selectExpr(
+        "*",
+        """CASE
+            WHEN malformed_charges > 0 THEN 'malformed_month'
+            WHEN monthly_rows = 0 THEN 'no_spend'
+            ELSE 'ok'
+        END AS forecast_check""",
+        "published_rows > 0 AS can_report",
+    )
+
+
+def run_summary(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The numbers of rows and units at each stage of a run, per provider."""
+    tables = Tables(spark, source)
+    counts = run_counts(series_spans(rolled_up_monthly(tables, open_month)))
+    replaced = tables.published.groupBy("csp").agg(F.expr("count(*) AS replaced_rows"))
+    return (
+        counts.join(replaced, "csp", "left")
+        .withColumn("catalog_units", _catalog_size(tables))
+        .selectExpr(
+            "csp",
+            "monthly_rows",
+            "units_with_costs",
+            "long_units",
+            "catalog_units",
+            "catalog_units - units_with_costs AS skipped_units",
+            "output_rows",
+            "coalesce(replaced_rows, 0) AS replaced_rows",
+        )
+    )
+
+
+def model_routing(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The model that the job chooses for each series, with the sum and the low point of its forecast."""
+    return fit_series(rolled_up_monthly(Tables(spark, source), open_month)).selectExpr(
+        *UNIT_SERIES,
+        "observed_months",
+        "filled_months",
+        "model",
+        f"{total('forecast')} AS forecast_total",
+        "array_min(forecast) AS lowest_forecast",
+    )
+
+
+def misdated_horizons(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The series whose forecast does not start in the open month, because they are dormant or have prepayments."""
+    opens, horizon = f"DATE '{first_day(open_month)}'", STANDARD.horizon
+    return (
+        series_spans(rolled_up_monthly(Tables(spark, source), open_month))
+        .where(f"add_months(last_month, 1) <> {opens}")
+        .selectExpr(
+            *UNIT_SERIES,
+            f"IF(last_month < {opens}, 'dormant', 'future_dated') AS reason",
+            "last_month",
+            "add_months(last_month, 1) AS first_forecast_month",
+            f"add_months(last_month, {horizon}) AS last_forecast_month",
+            f"least(greatest({months_apart('last_month', opens)} - 1, 0), {horizon}) AS past_months",
+        )
+    )
+
+
+def forecast_revision(
+    spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """What a new run would change in the published table, per unit and month."""
+    tables, keys = Tables(spark, source), ["fo_business_unit_id", "year_month"]
+    old = (
+        tables.published.where(F.col("csp") == provider_name(provider))
+        .groupBy(*keys)
+        .agg(F.expr("max(spend) AS old_spend"), F.expr("bool_or(forecast_flag) AS was_forecast"))
+    )
+    new = published_rows(fit_series(rolled_up_monthly(tables, open_month, provider)))
+    return old.join(new, keys, "full").selectExpr(
+        *keys,
+        "old_spend",
+        "spend AS new_spend",
+        """CASE
+            WHEN was_forecast IS NULL THEN 'added'
+            WHEN forecast_flag IS NULL THEN 'removed'
+            WHEN was_forecast AND NOT forecast_flag THEN 'realised'
+            WHEN abs(spend - old_spend) < 0.005D THEN 'same'
+            ELSE 'changed'
+        END AS revision""",
+    )
+
+
+def idle_refit_difference(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The forecasts on which the main job and the scheduled job disagree, such as negative ones for idle units."""
+    # The two jobs differ only in the collapse test, which short series never reach.
+    cleaned = clip_long_series(pack_series(rolled_up_monthly(Tables(spark, source), open_month)).where(is_long()))
+    idle = with_guarded_forecast(cleaned, REFIT_IDLE).selectExpr(*cleaned.columns, "forecast AS idle_forecast")
+    return (
+        horizon_rows(with_guarded_forecast(idle, STANDARD))
+        .where("forecast <> idle_forecast[horizon - 1]")
+        .selectExpr(
+            "csp",
+            "bu_id AS fo_business_unit_id",
+            f"{format_month('month')} AS year_month",
+            f"{round_cents('forecast')} AS standard_spend",
+            f"{round_cents('idle_forecast[horizon - 1]')} AS idle_spend",
+        )
+        .where("standard_spend <> idle_spend")
+    )
+
+
+def forecast_as_of(
+    spark: SparkSession,
+    source: Source,
+    provider: str = "aws",
+    run_months: Sequence[str] = ("202510", "202601", "202604"),
+    run_day: int = 5,
+) -> DataFrame:
+    """The forecasts that runs on ``run_day`` of earlier months would have made, from the costs loaded by then.
+
+    All replays share one scan. A line is summed under the first run that could see it, and only those sums are
+    repeated for the later runs.
+    """
+    tables = Tables(spark, source)
+    starts = sorted({first_day(month) for month in run_months})
+    seen_by = " ".join(f"WHEN loaded_at < TIMESTAMP_NTZ '{s.replace(day=run_day)}' THEN DATE '{s}'" for s in starts)
+    lines = (
+        usable_charges(for_provider(tables.charges, provider))
+        .where(f"loaded_at < TIMESTAMP_NTZ '{starts[-1].replace(day=run_day)}'")
+        .selectExpr("*", f"CASE {seen_by} END AS first_run")
+    )
+    known = (
+        own_totals(lines, ["first_run"])
+        .withColumn("run", F.explode(F.lit(starts)))
+        .where("run >= first_run AND month <> run")
+    )
+    monthly = roll_up(known.drop("first_run"), tables.units, tables.hierarchy, ["run"])
+    return horizon_rows(fit_series(monthly, ["run", "bu_id"])).selectExpr(
+        f"{format_month('run')} AS run_month",
+        "bu_id AS fo_business_unit_id",
+        f"{format_month('month')} AS year_month",
+        f"{round_cents('forecast')} AS spend",
+    )

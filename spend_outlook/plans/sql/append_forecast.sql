@@ -1,0 +1,3 @@
+SELECT * FROM {{published_table}}
+UNION ALL
+SELECT * FROM {{spend_forecast}}

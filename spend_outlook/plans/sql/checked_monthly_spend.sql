@@ -1,0 +1 @@
+SELECT * FROM {{shared/rolled_up_totals}} WHERE csp = 'AWS'

@@ -1,0 +1 @@
+SELECT * FROM {{cost_lines}} WHERE month <> '202606'

@@ -1,0 +1 @@
+SELECT * EXCLUDE (model) FROM {{outlook_by_model}}

@@ -1,0 +1 @@
+SELECT * FROM {{cost_lines}} WHERE upper(csp) = 'AWS'

@@ -1,0 +1 @@
+SELECT csp, bu_id, recent_mean FROM {{recent_trend}}

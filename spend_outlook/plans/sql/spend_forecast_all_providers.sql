@@ -1,0 +1 @@
+SELECT * FROM {{output_rows}}

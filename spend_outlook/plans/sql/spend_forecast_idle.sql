@@ -1,0 +1 @@
+SELECT * FROM {{shared/idle_output_rows}} WHERE csp = 'AWS'

@@ -1,0 +1,312 @@
+"""The forecast job and its report, one step at a time, for tracing where a number comes from.
+
+Each function shows the table after one step. They call the operators that the job itself runs on, and are listed
+in the order in which it runs them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.functions import arrays, labels, models
+from spend_outlook.functions.money import round_cents
+from spend_outlook.functions.months import format_month, parse_month
+from spend_outlook.operators.charges import counted_charges, for_provider, own_totals, typed_delivery, without_month
+from spend_outlook.operators.checks import require_rows
+from spend_outlook.operators.forecasting import NEVER_BILLED, fit_series, published_rows, with_guarded_forecast
+from spend_outlook.operators.ranking import number_rows
+from spend_outlook.operators.reporting import UNIT, dated_rows, preview, split_spend
+from spend_outlook.operators.rollup import credits, distinct_pairs, roll_up
+from spend_outlook.operators.series import UNIT_SERIES, history_rows, horizon_rows, is_long, outlook_rows, series_spans
+from spend_outlook.operators.units import (
+    IS_RECEIVING,
+    IS_TOTAL,
+    catalog_units,
+    receiving_units,
+    total_units,
+    with_unit_name,
+)
+from spend_outlook.plans import forecasts, history, rollups
+from spend_outlook.plans.common import OPEN_MONTH, long_own_series, own_series, rolled_up_monthly
+from spend_outlook.settings import STANDARD
+from spend_outlook.sources.scratch import materialize
+from spend_outlook.sources.tables import Source, Tables
+
+# Reading
+
+
+def cost_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The cost lines, in their declared columns and types."""
+    return Tables(spark, source).charges
+
+
+def unit_register(spark: SparkSession, source: Source) -> DataFrame:
+    """The business units, in their declared columns and types."""
+    return Tables(spark, source).units
+
+
+def hierarchy_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The hierarchy's pairs as they are listed."""
+    return Tables(spark, source).hierarchy
+
+
+def published_table(spark: SparkSession, source: Source) -> DataFrame:
+    """The published rows, with NaN and infinite spend read as null."""
+    return Tables(spark, source).published
+
+
+def typed_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """A raw delivery in the types of the cost table; a cost that can't be read is null."""
+    return typed_delivery(Tables(spark, source).staged_charges).drop("cost_lost", "status")
+
+
+def provider_lines(spark: SparkSession, source: Source, provider: str = "aws") -> DataFrame:
+    """One provider's cost lines, in any spelling."""
+    return for_provider(Tables(spark, source).charges, provider)
+
+
+def lines_outside_open_month(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The cost lines of all months but the open one."""
+    return without_month(Tables(spark, source).charges, open_month)
+
+
+def billing_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each cost line's stored month beside the date that it is read as, which is null if it is invalid."""
+    return Tables(spark, source).charges.selectExpr("charge_id", "month", f"{parse_month('month')} AS month_start")
+
+
+# Rolling up
+
+
+def unit_roles(spark: SparkSession, source: Source) -> DataFrame:
+    """The units that get spend, and whether it comes through the hierarchy or is the company's total."""
+    units = Tables(spark, source).units
+    receiving = receiving_units(units).selectExpr("bu_id", "'receiving' AS role")
+    return receiving.union(total_units(units).selectExpr("bu_id", "'total'"))
+
+
+def hierarchy_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Each complete pair of the hierarchy once."""
+    return distinct_pairs(Tables(spark, source).hierarchy)
+
+
+def pairs_below_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct pairs, less those of company-wide units, which get their spend without the hierarchy."""
+    tables = Tables(spark, source)
+    totals = total_units(tables.units).withColumnRenamed("bu_id", "root_bu_id")
+    return distinct_pairs(tables.hierarchy).join(totals, "root_bu_id", "left_anti")
+
+
+def _own(tables: Tables, open_month: str) -> DataFrame:
+    return own_totals(counted_charges(tables.charges, open_month))
+
+
+def member_credits(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each member's monthly total, once for every receiving unit that it counts towards."""
+    tables = Tables(spark, source)
+    return credits(_own(tables, open_month), tables.units.where(IS_RECEIVING), tables.hierarchy)
+
+
+def named_member_credits(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The members' credits with the name of the unit that receives each."""
+    return with_unit_name(member_credits(spark, source, open_month), Tables(spark, source).units, "root_bu_id")
+
+
+def company_credits(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each provider's monthly total, once for every company-wide unit."""
+    tables = Tables(spark, source)
+    return credits(_own(tables, open_month), tables.units.where(IS_TOTAL), tables.hierarchy).drop("bu_id")
+
+
+def _spend_of(role: str, tables: Tables, open_month: str) -> DataFrame:
+    monthly = roll_up(_own(tables, open_month), tables.units.where(role), tables.hierarchy)
+    return monthly.selectExpr(*UNIT_SERIES, "month", "double(cost) AS monthly_spent")
+
+
+def receiving_unit_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The monthly spend of the units that get theirs through the hierarchy."""
+    return _spend_of(IS_RECEIVING, Tables(spark, source), open_month)
+
+
+def company_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The monthly spend of the company-wide units, unallocated and unmapped cost included."""
+    return _spend_of(IS_TOTAL, Tables(spark, source), open_month)
+
+
+def checked_monthly_spend(
+    spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """One provider's monthly spend, or an error if there is none or no unit to receive it."""
+    tables = Tables(spark, source)
+    require_rows(catalog_units(tables.units), "unit to forecast for")
+    return require_rows(materialize(rolled_up_monthly(tables, open_month, provider), "monthly"), "monthly spend")
+
+
+def ordered_monthly_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """All monthly spend, sorted and numbered by provider, unit and month."""
+    numbered, _ = number_rows(rolled_up_monthly(Tables(spark, source), open_month), [*UNIT_SERIES, "month"], "row_no")
+    return numbered
+
+
+# Classifying
+
+
+def observed_month_counts(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """In how many months each catalog unit has received a charge."""
+    spans = series_spans(rolled_up_monthly(Tables(spark, source), open_month))
+    return spans.select(*UNIT_SERIES, "observed_months")
+
+
+def history_classes(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Whether each series has enough observed months to be smoothed."""
+    return observed_month_counts(spark, source, open_month).selectExpr("*", f"{is_long()} AS is_long_history")
+
+
+def catalog_history(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """Every catalog unit's history class; one without costs is short."""
+    return rollups.unit_catalog(spark, source, provider, open_month).drop("month_count", "is_skipped")
+
+
+def billed_units(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """The catalog units that have spend, and so get a forecast."""
+    tables = Tables(spark, source)
+    billed = rolled_up_monthly(tables, open_month, provider).select("bu_id").distinct()
+    return catalog_units(tables.units).join(billed, "bu_id", "left_semi")
+
+
+# Cleaning and fitting each unit's own spend
+
+
+def month_positions(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each month's position in its gap-free series, which is the x of the line fit."""
+    return history.fill_month_gaps(spark, source, open_month).select(*UNIT_SERIES, "month", "month_index")
+
+
+def zero_filled_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series with 0 for its missing amounts; credits still show as negative."""
+    filled = history.fill_month_gaps(spark, source, open_month)
+    return filled.selectExpr(*UNIT_SERIES, "month", "coalesce(billed, 0D) AS spend")
+
+
+def non_negative_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series with its negative months raised to 0, and which months those were."""
+    filled = history.fill_month_gaps(spark, source, open_month)
+    return filled.selectExpr(*UNIT_SERIES, "month", "spend", "(billed < 0) IS TRUE AS was_negative")
+
+
+def series_quartiles(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The exact quartiles of each series, which set its outlier fences."""
+    series = own_series(Tables(spark, source), open_month)
+    return series.selectExpr(*UNIT_SERIES, f"{arrays.quartiles('spend')} AS box").select(*UNIT_SERIES, "box.*")
+
+
+def latest_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series' last month and its spend."""
+    return history.recent_trend(spark, source, open_month).select(*UNIT_SERIES, "last_month", "last_spend")
+
+
+def recent_means(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The mean of each series' last three months, against which its forecast is tested."""
+    return history.recent_trend(spark, source, open_month).select(*UNIT_SERIES, "recent_mean")
+
+
+def mean_changes(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series' mean change from one month to the next."""
+    return history.recent_trend(spark, source, open_month).select(*UNIT_SERIES, "mean_change")
+
+
+def first_fit_summary(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The mean and the least value of each long series' first damped forecast."""
+    return forecasts.detect_collapse(spark, source, open_month).select(*UNIT_SERIES, "forecast_mean", "forecast_min")
+
+
+def log_scaled_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series on the log scale that a refit uses, and back again."""
+    series = own_series(Tables(spark, source), open_month).selectExpr(
+        "*", f"{models.to_log_scale('spend')} AS scaled", f"{models.from_log_scale('scaled')} AS restored"
+    )
+    return history_rows(series).selectExpr(
+        *UNIT_SERIES, "month", "scaled[month_index] AS log_spend", "restored[month_index] AS restored_spend"
+    )
+
+
+def floored_refits(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The refitted forecasts before and after their floor."""
+    guarded = with_guarded_forecast(long_own_series(Tables(spark, source), open_month))
+    refits = guarded.selectExpr("*", f"IF(is_collapsed, {models.damped_log_forecast('spend', STANDARD)}, NULL) AS refit")
+    return (
+        horizon_rows(refits)
+        .selectExpr(*UNIT_SERIES, "horizon", "refit[horizon - 1] AS refit", "floor_value", "forecast")
+        .where("refit IS NOT NULL")
+    )
+
+
+# Assembling the output
+
+
+def _fitted(spark: SparkSession, source: Source, open_month: str) -> DataFrame:
+    return fit_series(rolled_up_monthly(Tables(spark, source), open_month))
+
+
+def horizon_months(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The twelve months that each series is forecast for."""
+    return horizon_rows(_fitted(spark, source, open_month)).select(*UNIT_SERIES, "horizon", "month")
+
+
+def horizon_labels(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The forecast months as the published table writes them."""
+    return horizon_months(spark, source, open_month).selectExpr("*", f"{format_month('month')} AS year_month")
+
+
+def outlook(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Each series' cleaned history followed by its forecast, not yet rounded."""
+    return outlook_rows(_fitted(spark, source, open_month))
+
+
+def outlook_by_model(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The outlooks of all models in one table, with the model that each row comes from."""
+    return outlook_rows(_fitted(spark, source, open_month), [*UNIT_SERIES, "model"])
+
+
+def zero_outlooks(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The outlooks of the long series that have never had any spend, which are all zero."""
+    return outlook_rows(_fitted(spark, source, open_month).where(f"{is_long()} AND {NEVER_BILLED}"))
+
+
+def rounded_outlook(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """Every amount of the outlook beside the whole cents that it is published as."""
+    return outlook(spark, source, open_month).selectExpr("*", f"{round_cents('spend')} AS rounded_spend")
+
+
+def output_rows(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The rows that a run over all providers would publish."""
+    return published_rows(_fitted(spark, source, open_month))
+
+
+def first_output_rows(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The five output rows that a run writes to its log."""
+    return preview(output_rows(spark, source, open_month))
+
+
+# Reporting
+
+
+def named_published_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The published rows with their unit's name, which is null for a unit that has since left the register."""
+    tables = Tables(spark, source)
+    return with_unit_name(tables.published, tables.units, UNIT)
+
+
+def actual_and_forecast_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The published rows as the two lines of a chart."""
+    lines = split_spend(dated_rows(Tables(spark, source).published))
+    return lines.select("csp", UNIT, "month", "actual_spend", "forecast_spend")
+
+
+def chart_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """The title, month and amount of each published row as a chart prints them."""
+    return dated_rows(named_published_rows(spark, source)).selectExpr(
+        "csp",
+        UNIT,
+        f"{labels.unit_title(UNIT, 'business_unit_name')} AS title",
+        f"{labels.month_label('month')} AS month_label",
+        f"{labels.dollar_label('spend')} AS spend_label",
+    )

@@ -1,0 +1,21 @@
+"""The operations log that all customers share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.jobs.task_log import TaskLog
+from spend_outlook.operators.tasks import tasks_to_rerun
+from spend_outlook.sources.scratch import new_folder
+from spend_outlook.sources.tables import Source, Tables
+
+
+def task_status_upsert(spark: SparkSession, source: Source) -> DataFrame:
+    """A copy of the task log after the waiting status messages have been applied to it."""
+    tables, task_log = Tables(spark, source), TaskLog(spark, new_folder(spark, "task-log"))
+    task_log.table.overwrite(tables.task_log)
+    task_log.apply(tables.task_reports)
+    return task_log.table.read()
+
+
+def task_rerun_list(spark: SparkSession, source: Source) -> DataFrame:
+    """The tasks that must be run again, because their latest run failed or never finished."""
+    return tasks_to_rerun(Tables(spark, source).task_log)

@@ -1,0 +1,24 @@
+"""A Spark session for the command line. The library itself works with any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Joins are planned from measured sizes, and a partition that holds a hot key is split.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fitting costs far more per byte than scanning, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("spend-outlook").config(map={**SESSION_DEFAULTS, **(config or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

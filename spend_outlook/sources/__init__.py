@@ -1,0 +1 @@
+"""Where tables come from and go to: Parquet folders, catalog tables and SQL databases."""

@@ -1,0 +1,108 @@
+"""A SQL database behind JDBC. Executors move the rows; the session only sends statements."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.errors import SettingsError
+
+_ROWS_PER_EXCHANGE = "10000"
+
+
+class Transaction:
+    """Statements that take effect together."""
+
+    def __init__(self, connection) -> None:
+        self._connection = connection
+
+    def execute(self, sql: str, *parameters: str) -> int:
+        """Run a statement and return the number of rows that it changed."""
+        statement = self._connection.prepareStatement(sql)
+        for position, value in enumerate(parameters, start=1):
+            statement.setString(position, value)
+        return statement.executeLargeUpdate()
+
+    def count(self, table: str) -> int:
+        result = self._connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
+        result.next()
+        rows = result.getLong(1)
+        result.close()
+        return rows
+
+
+@dataclass(frozen=True)
+class Database:
+    """Connection settings.
+
+    Attributes:
+        url: the JDBC address.
+        properties: JDBC properties, such as ``user`` and ``password``.
+        tables: what the database calls a table, where that differs from this library's name for it.
+        connections: how many connections Spark may use at once.
+    """
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    tables: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 8
+
+    def table_name(self, table: str) -> str:
+        return self.tables.get(table, table)
+
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Read a table. Given an integer column to ``split_by``, each connection takes one range of it."""
+        name = self.table_name(table)
+        properties = {"fetchsize": _ROWS_PER_EXCHANGE, "preferTimestampNTZ": "true", **self.properties}
+        if split_by is None:
+            return spark.read.jdbc(self.url, name, properties=properties)
+        bounds = f"(SELECT MIN({split_by}) AS least_id, MAX({split_by}) AS greatest_id FROM {name}) bounds"
+        least, greatest = spark.read.jdbc(self.url, bounds, properties=properties).first()
+        return spark.read.jdbc(
+            self.url, name, split_by, int(least or 0), int(greatest or 0), self.connections, properties=properties
+        )
+
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Add rows to an existing table. Each task commits alone, and a repeated task adds its rows again."""
+        options = {"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": str(self.connections), **self.properties}
+        rows.write.jdbc(self.url, self.table_name(table), "append", options)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
+        """Commit when the block ends, or roll back if it raises."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield Transaction(connection)
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty in-memory Derby database for trial runs, which lasts as long as the block.
+
+    It lives inside the session's own process and opens no port, so only a local session can use it.
+    """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise SettingsError("Executors in other processes can't reach an embedded database; configure a real one")
+    java = spark._jvm.java
+    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:outlook{uuid4().hex}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    try:
+        yield Database(url)
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};drop=true")

@@ -1,0 +1,46 @@
+"""The few folder operations that DataFrames lack, on any file system that Spark is set up to read."""
+
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _location(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def modified_at(self) -> int | None:
+        """When it last changed, in milliseconds; ``None`` if it is missing or the file system can't tell."""
+        if not self.exists():
+            return None
+        return self._file_system.getFileStatus(self._location).getModificationTime() or None
+
+    def names(self) -> list[str]:
+        """The sorted names of its entries; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
+
+    def add_marker(self, name: str) -> None:
+        """Put an empty file into it."""
+        self._file_system.create(self._location.suffix(f"/{name}"), False).close()

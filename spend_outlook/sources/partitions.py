@@ -1,0 +1,34 @@
+"""How stored tables are divided, so that a job reads and rewrites only the part that concerns it."""
+
+import hashlib
+import re
+
+from spend_outlook.functions.months import is_valid_month
+
+_PLAIN_NAME = "[A-Z0-9]{1,32}"
+
+# 'AWS' is stored under AWS. Any other spelling, such as 'aws', 'AWS ' or '', is a partition of its own under
+# a name that every file system can hold and tell apart.
+BY_PROVIDER = (
+    rf"IF(csp RLIKE r'\A{_PLAIN_NAME}\z', csp,"
+    f" concat(regexp_extract(upper(csp), '{_PLAIN_NAME}', 0), '-', md5(csp)))"
+)
+
+# For a ``month`` that is a date, and for one that is stored text and may be invalid.
+BY_QUARTER = "concat(year(month), 'Q', quarter(month))"
+BY_STORED_MONTH = f"IF({is_valid_month('month')}, month, 'invalid')"
+
+BY_RUN_WEEK = "date_format(trunc(run_date, 'WEEK'), 'yyyy-MM-dd')"
+
+
+def provider_stem(provider: str) -> str:
+    """The readable start of a provider's partition name, which all its spellings share."""
+    found = re.search(_PLAIN_NAME, provider.upper())
+    return found.group() if found else ""
+
+
+def provider_partition(provider: str) -> str:
+    """The partition that :data:`BY_PROVIDER` gives to the rows of exactly this provider."""
+    if re.fullmatch(_PLAIN_NAME, provider):
+        return provider
+    return f"{provider_stem(provider)}-{hashlib.md5(provider.encode(), usedforsecurity=False).hexdigest()}"

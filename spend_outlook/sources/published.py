@@ -1,0 +1,166 @@
+"""The published table, kept in a folder or in a SQL database.
+
+Either way, readers see all of a provider's old rows or all of its new ones, and a failed write changes
+nothing. Providers are matched exactly: replacing ``AWS`` leaves ``aws`` and ``AWS `` alone.
+"""
+
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.errors import NoRowsError, PublishError
+from spend_outlook.sources.database import Database, Transaction
+from spend_outlook.sources.partitions import BY_PROVIDER, provider_partition, provider_stem
+from spend_outlook.sources.schemas import PUBLISHED
+from spend_outlook.sources.scratch import materialize
+from spend_outlook.sources.tables import Tables
+from spend_outlook.sources.versioned import Mode, VersionedTable
+
+_TABLE = "published_forecast"
+_COLUMNS = ", ".join(PUBLISHED.names)
+_COLUMN_TYPES = (
+    "csp VARCHAR(2000) NOT NULL, fo_business_unit_id BIGINT NOT NULL, year_month VARCHAR(2000) NOT NULL,"
+    " spend DOUBLE PRECISION, forecast_flag BOOLEAN NOT NULL"
+)
+# Standard SQL ignores trailing spaces when it compares text, so both sides get a closing character.
+_IS_PROVIDER = "csp = ? AND csp || '.' = ?"
+
+
+@dataclass(frozen=True)
+class Swap:
+    """The numbers of rows that a replacement removed and added."""
+
+    removed: int
+    added: int
+
+
+def _require_exactly(announced: Collection[str], found: Collection[str]) -> None:
+    """An empty result is far more often a broken input than a provider without spend, so it is refused."""
+    if not found or set(announced) - set(found):
+        raise NoRowsError(f"Refusing to publish no rows for {sorted(set(announced) - set(found))}")
+    if set(found) - set(announced):
+        raise PublishError(f"The new rows also hold other providers: {set(found) - set(announced)}")
+
+
+class PublishedFolder:
+    """The published table as Parquet, with one partition per provider."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = VersionedTable(spark, path, PUBLISHED, BY_PROVIDER)
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table from existing rows."""
+        self.table.overwrite(rows)
+
+    def providers(self) -> list[str]:
+        """The providers that have rows, as they are spelled. There is one per partition."""
+        return sorted(row.csp for row in self.read().select("csp").distinct().collect())
+
+    def read(self, providers: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of exactly these providers."""
+        return self.table.read(None if providers is None else {provider_partition(p) for p in providers})
+
+    def read_any_case(self, provider: str) -> DataFrame:
+        """The rows of a provider, however its name is capitalised."""
+        stem = provider_stem(provider)
+        alike = [partition for partition in self.table.folders() if partition.partition("-")[0] == stem]
+        return self.table.read(alike).where(F.upper("csp") == provider.upper())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones."""
+        self.table.append(rows)
+
+    def replace(self, providers: Collection[str], rows: DataFrame) -> Swap:
+        """Swap the stored rows of these providers for ``rows``, which must cover them all and no others."""
+        removed = self.read(providers).count()
+        with self.table.change(rows, Mode.REPLACE) as written:
+            _require_exactly({provider_partition(provider) for provider in providers}, written)
+        return Swap(removed, self.read(providers).count())
+
+
+class PublishedSqlTable:
+    """The published table in a SQL database.
+
+    Executors load new rows into a staging table side by side. One transaction inside the database then
+    removes the old rows and moves the new ones over.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database) -> None:
+        self._spark = spark
+        self._database = database
+        self._name = database.table_name(_TABLE)
+
+    def create(self, rows: DataFrame) -> None:
+        """Create the table and load existing rows. Nobody reads it yet, so they go straight in."""
+        with self._database.transaction(self._spark) as transaction:
+            transaction.execute(f"CREATE TABLE {self._name} ({_COLUMN_TYPES})")
+        self._database.insert(rows, _TABLE)
+        with self._database.transaction(self._spark) as transaction:
+            a_task_ran_twice = transaction.count(self._name) != rows.count()
+        if a_task_ran_twice:
+            with self._loading(materialize(rows, "publish")) as transaction:
+                transaction.execute(f"DELETE FROM {self._name}")
+
+    def read(self, providers: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of exactly these providers."""
+        rows = Tables(self._spark, self._database).published
+        if providers is None:
+            return rows
+        # The database narrows the rows down by its own idea of equality, and Spark then compares exactly.
+        names = list(providers)
+        return rows.where(F.col("csp").isin(names) & F.array_contains(F.lit(names), F.col("csp")))
+
+    def read_any_case(self, provider: str) -> DataFrame:
+        """The rows of a provider, however its name is capitalised."""
+        return self.read().where(F.upper("csp") == provider.upper())
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones."""
+        with self._loading(materialize(rows, "publish")):
+            pass
+
+    def replace(self, providers: Collection[str], rows: DataFrame) -> Swap:
+        """Swap the stored rows of these providers for ``rows``, which must cover them all and no others."""
+        stored = materialize(rows, "publish")
+        added = dict(stored.groupBy("csp").count().collect())
+        _require_exactly(providers, added)
+        with self._loading(stored) as transaction:
+            removal = f"DELETE FROM {self._name} WHERE {_IS_PROVIDER}"
+            removed = sum(transaction.execute(removal, provider, f"{provider}.") for provider in added)
+        return Swap(removed, sum(added.values()))
+
+    @contextmanager
+    def _loading(self, stored: DataFrame) -> Iterator[Transaction]:
+        """Stage rows that are read from files, and yield the transaction that ends by inserting them.
+
+        A task that is repeated after it has committed stages its rows twice. Reading files gives each row the
+        same number both times, which tells such doubles from rows that are meant to be equal.
+        """
+        expected = stored.count()
+        staging = f"{self._name}_{uuid4().hex[:12]}"
+        with self._database.transaction(self._spark) as transaction:
+            transaction.execute(f"CREATE TABLE {staging} (row_no BIGINT NOT NULL, {_COLUMN_TYPES})")
+        try:
+            self._database.insert(stored.withColumn("row_no", F.monotonically_increasing_id()), staging)
+            with self._database.transaction(self._spark) as transaction:
+                doubled = transaction.count(staging) != expected
+                staged = f"(SELECT DISTINCT row_no, {_COLUMNS} FROM {staging}) staged" if doubled else staging
+                yield transaction
+                added = transaction.execute(f"INSERT INTO {self._name} ({_COLUMNS}) SELECT {_COLUMNS} FROM {staged}")
+                if added != expected:
+                    raise PublishError(f"Staged {added} rows instead of {expected}")
+        finally:
+            with self._database.transaction(self._spark) as transaction:
+                transaction.execute(f"DROP TABLE {staging}")
+
+
+Published = PublishedFolder | PublishedSqlTable
+
+
+def open_published(spark: SparkSession, target: str | Database) -> Published:
+    """The published table in a folder or in a database."""
+    return PublishedSqlTable(spark, target) if isinstance(target, Database) else PublishedFolder(spark, target)

@@ -1,0 +1,60 @@
+"""The declared columns of every table. ``csp`` is the cloud service provider and ``bu`` the business unit."""
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_ID, _TEXT, _FLAG, _TIME = LongType(), StringType(), BooleanType(), TimestampNTZType()
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
+
+CHARGES = _schema(
+    charge_id=_ID, csp=_TEXT, business_unit_id=_ID, month=_TEXT, cost=DecimalType(18, 6), loaded_at=_TIME
+)
+UNITS = _schema(fo_business_unit_id=_ID, business_unit_name=_TEXT, is_all_bu=_FLAG, is_unallocated_bu=_FLAG)
+HIERARCHY = _schema(root_bu_id=_ID, bu_id=_ID)
+PUBLISHED = _schema(
+    csp=_TEXT, fo_business_unit_id=_ID, year_month=_TEXT, spend=DoubleType(), forecast_flag=_FLAG
+)
+STAGED_CHARGES = _schema(
+    line_id=_ID, charge_id=_ID, csp=_TEXT, business_unit_id=_ID, month=IntegerType(), cost=_TEXT
+)
+
+_RUN_STATE = {
+    "client_id": _ID,
+    "client_name": _TEXT,
+    "task_name": _TEXT,
+    "environment": _TEXT,
+    "run_date": DateType(),
+    "status": _TEXT,
+    "error_message": _TEXT,
+}
+TASK_LOG = _schema(**_RUN_STATE, updated_at=_TIME)
+TASK_REPORTS = _schema(report_id=_ID, **_RUN_STATE, reported_at=_TIME)
+
+CUSTOMER_OUTCOMES = _schema(
+    customer_name=_TEXT, csp=_TEXT, open_month=_TEXT, status=_TEXT, error_message=_TEXT, finished_at=_TIME
+)
+
+BY_TABLE = {
+    "chargeback": CHARGES,
+    "business_units": UNITS,
+    "bu_hierarchy": HIERARCHY,
+    "published_forecast": PUBLISHED,
+    "staged_charges": STAGED_CHARGES,
+    "task_log": TASK_LOG,
+    "task_reports": TASK_REPORTS,
+}

@@ -1,0 +1,50 @@
+"""Working storage that every executor can reach, so that losing an executor loses no intermediate result.
+
+It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset; it then gets a temporary
+folder, which is removed when the process ends.
+"""
+
+import atexit
+import shutil
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.errors import SettingsError
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder under which the session keeps checkpoints and working tables."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise SettingsError("Set spark.checkpoint.dir to a folder that all executors can read and write")
+    temporary = tempfile.mkdtemp(prefix="spend-outlook-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused working folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a working table. That cuts their lineage and tells the planner their size."""
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which also keeps their partitions and order."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()

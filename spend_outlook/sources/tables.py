@@ -1,0 +1,122 @@
+"""One customer's input tables, checked against their declared schemas."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from os import PathLike
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, LongType, StructField, StructType
+
+from spend_outlook.errors import SchemaError
+from spend_outlook.functions.money import finite
+from spend_outlook.sources import schemas
+from spend_outlook.sources.database import Database
+from spend_outlook.sources.files import Folder
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """A namespace of the session's catalog, such as ``finance`` or ``lake.finance``."""
+
+    namespace: str
+
+
+# A folder that holds each table as NAME.parquet, a catalog namespace, a database, or DataFrames by name.
+Source = str | PathLike | Catalog | Database | Mapping[str, DataFrame]
+
+
+def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
+    """Keep the declared columns, under their declared names and types. Fail if one is missing."""
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
+    missing = [name for name in schema.names if name not in stored]
+    if missing:
+        raise SchemaError(f"Table {table} lacks the columns {', '.join(missing)}")
+    return rows.selectExpr(*(f"{_coerced(field, stored[field.name])} AS {field.name}" for field in schema))
+
+
+def _coerced(declared: StructField, stored: DataType) -> str:
+    """Ids, flags and text must convert. Amounts are never rounded, and unusable ones become null."""
+    match declared.dataType, stored:
+        case (DoubleType(), _) | (DecimalType(), DoubleType() | FloatType()):
+            return finite(f"try_cast({declared.name} AS DOUBLE)")
+        case DecimalType(), DecimalType():
+            return declared.name
+        case _:
+            return f"CAST({declared.name} AS {declared.dataType.simpleString()})"
+
+
+def single_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
+    """A table of one row, such as a status or a model's weights."""
+    return spark.createDataFrame(pa.Table.from_pylist([values]).select(schema.names), schema)
+
+
+@lru_cache(maxsize=256)
+def _remembered_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    return spark.read.parquet(path).schema
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that a Parquet table really has. Finding them takes a job, so an unchanged table is asked once."""
+    modified_at = Folder(spark, path).modified_at()
+    return _remembered_schema(spark, path, modified_at) if modified_at else spark.read.parquet(path).schema
+
+
+class Tables:
+    """The tables of a source. Each is opened when it is first used."""
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self.spark = spark
+        self._source = source
+
+    def path(self, table: str) -> str | None:
+        """Where the table's Parquet files lie, if the source is a folder."""
+        return f"{self._source}/{table}.parquet" if isinstance(self._source, str | PathLike) else None
+
+    def raw(self, table: str, split_by: str | None = None) -> DataFrame:
+        """Any table of the source, as it is stored. A database is read in ranges of the integer ``split_by``."""
+        match self._source:
+            case Catalog(namespace):
+                return self.spark.table(f"{namespace}.{table}")
+            case Database() as database:
+                return database.read(self.spark, table, split_by)
+            case Mapping() as frames:
+                return frames[table]
+            case _:
+                path = self.path(table)
+                return self.spark.read.schema(stored_schema(self.spark, path)).parquet(path)
+
+    def read(self, table: str) -> DataFrame:
+        """One of the declared tables, in its declared columns and types."""
+        schema = schemas.BY_TABLE[table]
+        first_id = next(field.name for field in schema if field.dataType == LongType())
+        return conform(self.raw(table, first_id), schema, table)
+
+    @cached_property
+    def charges(self) -> DataFrame:
+        return self.read("chargeback")
+
+    @cached_property
+    def units(self) -> DataFrame:
+        return self.read("business_units")
+
+    @cached_property
+    def hierarchy(self) -> DataFrame:
+        return self.read("bu_hierarchy")
+
+    @cached_property
+    def published(self) -> DataFrame:
+        return self.read("published_forecast")
+
+    @cached_property
+    def staged_charges(self) -> DataFrame:
+        return self.read("staged_charges")
+
+    @cached_property
+    def task_log(self) -> DataFrame:
+        return self.read("task_log")
+
+    @cached_property
+    def task_reports(self) -> DataFrame:
+        return self.read("task_reports")

@@ -1,0 +1,166 @@
+"""Parquet tables that change all at once or not at all.
+
+Overwriting in place has a moment in which the old files are gone and the new ones have not arrived. Here
+Spark writes every change to a folder of its own, and readers ignore that folder until it has a marker::
+
+    published/
+      0000000001.overwrite..4f1c/      part=AWS/  part=GCP/  _COMPLETE
+      0000000002.replace.june.9b2e/    part=AWS/  _COMPLETE    <- AWS is now read from here
+      0000000003.replace.june.77d0/    part=GCP/               <- stopped halfway, never read
+
+A change can carry a label, such as a batch number. It becomes visible together with the rows, which lets a
+restarted job see exactly what it has already done. Jobs may write different partitions at the same time;
+each partition is meant to have one writer at a time. Nothing is ever deleted.
+"""
+
+import re
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from enum import StrEnum
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from spend_outlook.errors import SettingsError
+from spend_outlook.sources.files import Folder
+
+_MARKER = "_COMPLETE"
+_PART = "part"
+
+
+class Mode(StrEnum):
+    """What a change does with the rows that are already stored."""
+
+    APPEND = "append"  # keeps them
+    REPLACE = "replace"  # hides those in the partitions that it writes
+    OVERWRITE = "overwrite"  # hides them all
+
+
+@dataclass(frozen=True)
+class _Version:
+    path: str
+    mode: Mode
+    label: str
+    partitions: frozenset[str]
+
+    def folder_of(self, partition: str) -> str:
+        return f"{self.path}/{_PART}={partition}"
+
+
+def _partitions_among(names: list[str]) -> frozenset[str]:
+    return frozenset(name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}="))
+
+
+class VersionedTable:
+    """A stored table.
+
+    Args:
+        schema: its columns, as a type or as DDL text. Written rows are cast to it.
+        partition: a SQL expression that names each row's partition. It should have few values, made of
+            letters, digits and hyphens.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition: str = "'all'"
+    ) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partition = f"CAST({partition} AS STRING)"
+        self._complete: dict[str, _Version] = {}
+
+    def exists(self) -> bool:
+        """Whether any change has been completed."""
+        return bool(self._versions())
+
+    def labels(self) -> dict[str, frozenset[str]]:
+        """The labels of the completed changes, each with the partitions that it wrote."""
+        return {version.label: version.partitions for version in self._versions() if version.label}
+
+    def folders(self) -> dict[str, list[str]]:
+        """For each partition, the Parquet folders that hold its current rows."""
+        current: dict[str, list[str]] = {}
+        for version in self._versions():
+            if version.mode is Mode.OVERWRITE:
+                current.clear()
+            for partition in version.partitions:
+                kept = current.get(partition, []) if version.mode is Mode.APPEND else []
+                current[partition] = [*kept, version.folder_of(partition)]
+        return current
+
+    def superseded_folders(self) -> list[str]:
+        """The Parquet folders that new readers no longer need, for a retention job to expire."""
+        written = {version.folder_of(name) for version in self._versions() for name in version.partitions}
+        return sorted(written.difference(*self.folders().values()))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of some or all partitions. Later changes don't affect the result."""
+        paths = [
+            path
+            for partition, folders in self.folders().items()
+            if partitions is None or partition in partitions
+            for path in folders
+        ]
+        if not paths:
+            return self._conformed(self._spark.range(0).selectExpr(*(f"NULL AS {n}" for n in self._schema.names)))
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions into which ``rows`` fall."""
+        return {row[0] for row in rows.selectExpr(self._partition).distinct().collect()}
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows."""
+        with self.change(rows, Mode.APPEND, label):
+            pass
+
+    def replace(self, rows: DataFrame, label: str = "", partitions: Collection[str] = ()) -> None:
+        """Replace the partitions into which ``rows`` fall, and the named ones even if they end up empty."""
+        with self.change(rows, Mode.REPLACE, label, partitions):
+            pass
+
+    def overwrite(self, rows: DataFrame, label: str = "") -> None:
+        """Replace the whole table."""
+        with self.change(rows, Mode.OVERWRITE, label):
+            pass
+
+    @contextmanager
+    def change(
+        self, rows: DataFrame, mode: Mode, label: str = "", partitions: Collection[str] = ()
+    ) -> Iterator[frozenset[str]]:
+        """Write a change and yield its partitions. It takes effect only if the block ends without an error."""
+        if not re.fullmatch("[A-Za-z0-9_-]*", label):
+            raise SettingsError(f"A label may hold only letters, digits, hyphens and underscores: {label!r}")
+        sequence = 1 + max((int(name.split(".")[0]) for name in self._version_names()), default=0)
+        target = self._folder / f"{sequence:010d}.{mode}.{label}.{uuid4().hex}"
+        self._conformed(rows).selectExpr("*", f"{self._partition} AS {_PART}").write.partitionBy(_PART).parquet(
+            target.path
+        )
+        written = _partitions_among(target.names())
+        for partition in set(partitions) - written:
+            (target / f"{_PART}={partition}").create()
+        yield written
+        target.add_marker(_MARKER)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
+        )
+
+    def _version_names(self) -> list[str]:
+        return [name for name in self._folder.names() if re.match(r"[0-9]{10}\.", name)]
+
+    def _versions(self) -> list[_Version]:
+        """The completed changes, oldest first. They never change again, so each is listed only once."""
+        names = self._version_names()
+        for name in names:
+            if name not in self._complete:
+                folder = self._folder / name
+                if (folder / _MARKER).exists():
+                    _, mode, label, _ = name.split(".")
+                    self._complete[name] = _Version(
+                        folder.path, Mode(mode), label, _partitions_among(folder.names())
+                    )
+        return [self._complete[name] for name in names if name in self._complete]

@@ -1,0 +1,65 @@
+"""Streams of arriving Parquet files, and the frame that all streaming jobs share."""
+
+from abc import ABC, abstractmethod
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from spend_outlook.sources.files import Folder
+from spend_outlook.sources.tables import Tables, stored_schema
+
+_FILES_PER_REPLAYED_BATCH = 4
+_REPLAY_READY = "_READY"
+
+
+def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+
+
+def replay(tables: Tables, table: str, path: str, batches: int = 3) -> DataFrame:
+    """A whole stored table as a stream of several batches, for a backfill or a trial.
+
+    A table of enough Parquet files is read where it lies. Any other is first cut into files under ``path``,
+    once, so that a stopped replay can go on.
+    """
+    spark, rows, origin = tables.spark, tables.read(table), tables.path(table)
+    if origin and stored_schema(spark, origin) == rows.schema and (files := len(rows.inputFiles())) >= batches:
+        return read_feed(spark, origin, rows.schema, ceil(files / batches))
+    folder = Folder(spark, path)
+    if not (folder / _REPLAY_READY).exists():
+        rows_per_file = ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        folder.add_marker(_REPLAY_READY)
+    files = sum(name.endswith(".parquet") for name in folder.names())
+    return read_feed(spark, path, rows.schema, ceil(files / batches))
+
+
+class StreamJob(ABC):
+    """A job that folds each batch of a stream into tables under ``path``, where its checkpoint also lies.
+
+    A bill can be corrected months later, so no row is too late and no watermark could ever release state. The
+    stored tables are the state instead. Spark offers an unfinished batch again after a restart, with the same
+    number and rows; :meth:`apply` is written so that this changes nothing.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, feed: DataFrame, path: str) -> None:
+        self._feed = feed
+        self._checkpoint = f"{path}/checkpoint"
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Take in one batch."""
+
+    def start(self, **trigger: bool | str) -> StreamingQuery:
+        """Go on from where the job last stopped, for example with ``processingTime="5 minutes"``."""
+        writer = self._feed.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=self._checkpoint)
+
+    def catch_up(self) -> None:
+        """Take in everything that has arrived so far, then stop."""
+        self.start(availableNow=True).awaitTermination()

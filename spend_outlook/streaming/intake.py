@@ -1,0 +1,95 @@
+"""Streaming jobs on the feeds themselves: dropping repeats, watching volume and following task status."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.money import exact_sum
+from spend_outlook.functions.months import months_apart, parse_month
+from spend_outlook.jobs.incremental import batch_label
+from spend_outlook.operators.charges import CHARGE_IDENTITY
+from spend_outlook.operators.merging import unseen_rows
+from spend_outlook.operators.tasks import run_progress
+from spend_outlook.sources.partitions import BY_RUN_WEEK, BY_STORED_MONTH
+from spend_outlook.sources.schemas import CHARGES, TASK_REPORTS
+from spend_outlook.sources.versioned import VersionedTable
+from spend_outlook.streaming.feeds import StreamJob
+
+# A line restates its billing month if it is loaded at least this many calendar months later.
+RESTATEMENT_LAG = 2
+
+_RUN_STATUS = (
+    "client_id BIGINT, task_name STRING, environment STRING, run_date DATE, status STRING, error_message STRING,"
+    " attempts BIGINT, failures BIGINT, elapsed_seconds BIGINT"
+)
+
+
+def _append_unseen(table: VersionedTable, distinct: DataFrame, identity: Sequence[str], batch: int) -> frozenset[str]:
+    """Append the rows that the table does not hold yet, and name the partitions that have grown.
+
+    Repeats of a row fall into the same partition, so only the partitions of the batch are searched.
+    """
+    label = batch_label(batch)
+    if label not in table.labels():
+        offered = distinct.persist()
+        try:
+            table.append(unseen_rows(offered, table.read(table.partitions_of(offered)), identity), label)
+        finally:
+            offered.unpersist()
+    return table.labels()[label]
+
+
+class ChargeDedupStream(StreamJob):
+    """Stores each charge in ``charges`` once, however often and however far apart it is delivered."""
+
+    def __init__(self, charges: DataFrame, path: str) -> None:
+        super().__init__(charges, path)
+        self.charges = VersionedTable(charges.sparkSession, f"{path}/charges", CHARGES, BY_STORED_MONTH)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        distinct = rows.groupBy(*CHARGE_IDENTITY).agg(F.expr("min(loaded_at) AS loaded_at"))
+        _append_unseen(self.charges, distinct, CHARGE_IDENTITY, batch)
+
+
+class LoadWindowStream(StreamJob):
+    """Keeps ``days``: the volume and cost loaded per provider and day, and how much of it restates older months.
+
+    That is one row per provider and day whatever the volume, so Spark's own streaming state holds it.
+    """
+
+    output_mode = "complete"
+
+    def __init__(self, charges: DataFrame, path: str) -> None:
+        daily = (
+            charges.where("csp IS NOT NULL")
+            .selectExpr("upper(csp) AS csp", "date(loaded_at) AS load_date", "cost", f"{parse_month('month')} AS month")
+            .selectExpr("*", f"{months_apart('month', 'load_date')} >= {RESTATEMENT_LAG} AS restates")
+            .groupBy("csp", "load_date")
+            .agg(
+                F.expr("count(*) AS charges"),
+                F.expr(f"{exact_sum('cost')} AS cost"),
+                F.expr("count_if(restates) AS restating_charges"),
+                F.expr(f"{exact_sum('cost', 'restates')} AS restating_cost"),
+            )
+        )
+        super().__init__(daily, path)
+        self.days = VersionedTable(charges.sparkSession, f"{path}/days", daily.schema)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.days.overwrite(rows)
+
+
+class TaskStatusStream(StreamJob):
+    """Keeps ``runs``, the live status of every run, from messages that come late, twice and out of order."""
+
+    def __init__(self, reports: DataFrame, path: str) -> None:
+        super().__init__(reports, path)
+        self._reports = VersionedTable(reports.sparkSession, f"{path}/reports", TASK_REPORTS, BY_RUN_WEEK)
+        self.runs = VersionedTable(reports.sparkSession, f"{path}/runs", _RUN_STATUS, BY_RUN_WEEK)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        # A message that is sent again is an exact copy.
+        weeks = _append_unseen(self._reports, rows.distinct(), ["report_id"], batch)
+        if weeks:
+            self.runs.replace(run_progress(self._reports.read(weeks)))

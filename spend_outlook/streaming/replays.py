@@ -1,0 +1,85 @@
+"""Ready-made queries that replay a whole table through a streaming job and return what it has stored.
+
+Each works in a new folder unless it is given a ``workspace``. Given that of a stopped replay, it goes on from there.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.functions.months import first_day
+from spend_outlook.plans.common import OPEN_MONTH, trial_options
+from spend_outlook.sources.published import PublishedFolder
+from spend_outlook.sources.scratch import new_folder
+from spend_outlook.sources.tables import Source, Tables
+from spend_outlook.streaming.feeds import replay
+from spend_outlook.streaming.intake import ChargeDedupStream, LoadWindowStream, TaskStatusStream
+from spend_outlook.streaming.spend import ForecastRefreshStream, MonthlySpendStream, OverspendAlertStream
+
+
+def _open(spark: SparkSession, source: Source, table: str, workspace: str | None) -> tuple[DataFrame, Tables, str]:
+    tables, path = Tables(spark, source), workspace or new_folder(spark, "stream")
+    return replay(tables, table, f"{path}/feed"), tables, path
+
+
+def _is_open(open_month: str) -> str:
+    return f"month = DATE '{first_day(open_month)}' AS is_open"
+
+
+def stream_monthly_spend(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, workspace: str | None = None
+) -> DataFrame:
+    """The hierarchy roll-up, kept current as cost lines arrive, with the open month's running total."""
+    job = MonthlySpendStream(*_open(spark, source, "chargeback", workspace))
+    job.catch_up()
+    return job.totals.table.read().selectExpr(
+        "csp", "bu_id", "month", "charges", "cost AS monthly_spent", _is_open(open_month)
+    )
+
+
+def stream_forecast_refresh(
+    spark: SparkSession,
+    source: Source,
+    provider: str = "aws",
+    open_month: str = OPEN_MONTH,
+    workspace: str | None = None,
+) -> DataFrame:
+    """A provider's rows in a copy of the published table, republished whenever new or late cost lines arrive."""
+    charges, tables, path = _open(spark, source, "chargeback", workspace)
+    published = PublishedFolder(spark, f"{path}/published")
+    if not published.table.exists():
+        published.create(tables.published)
+    ForecastRefreshStream(charges, tables, path, published, provider, trial_options(open_month)).catch_up()
+    return published.read([provider.upper()])
+
+
+def stream_overspend_alerts(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, workspace: str | None = None
+) -> DataFrame:
+    """The units and months whose billed cost stands above their published forecast."""
+    charges, tables, path = _open(spark, source, "chargeback", workspace)
+    job = OverspendAlertStream(charges, tables, path, tables.published)
+    job.catch_up()
+    return job.alerts.read().selectExpr("*", _is_open(open_month))
+
+
+def stream_charge_dedup(spark: SparkSession, source: Source, workspace: str | None = None) -> DataFrame:
+    """The cost lines, with each charge stored once however often it was delivered."""
+    charges, _, path = _open(spark, source, "chargeback", workspace)
+    job = ChargeDedupStream(charges, path)
+    job.catch_up()
+    return job.charges.read()
+
+
+def stream_load_windows(spark: SparkSession, source: Source, workspace: str | None = None) -> DataFrame:
+    """The cost feed day by day: volume, cost, and how much of it restates older months."""
+    charges, _, path = _open(spark, source, "chargeback", workspace)
+    job = LoadWindowStream(charges, path)
+    job.catch_up()
+    return job.days.read()
+
+
+def stream_task_status(spark: SparkSession, source: Source, workspace: str | None = None) -> DataFrame:
+    """The status, attempts and duration of every run, from status messages in any order."""
+    reports, _, path = _open(spark, source, "task_reports", workspace)
+    job = TaskStatusStream(reports, path)
+    job.catch_up()
+    return job.runs.read()

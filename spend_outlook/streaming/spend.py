@@ -1,0 +1,81 @@
+"""Streaming jobs on the hierarchy roll-up. Units, hierarchy and budgets are static tables."""
+
+from pyspark.sql import DataFrame
+
+from spend_outlook.jobs.forecast import RunOptions
+from spend_outlook.jobs.incremental import MonthlyTotals
+from spend_outlook.operators.charges import for_provider, own_totals, usable_charges
+from spend_outlook.operators.checks import provider_name, require_valid_months
+from spend_outlook.functions.months import first_day
+from spend_outlook.operators.forecasting import fit_series, published_rows
+from spend_outlook.operators.reporting import budgets
+from spend_outlook.operators.rollup import roll_up
+from spend_outlook.sources.partitions import BY_QUARTER
+from spend_outlook.sources.published import Published
+from spend_outlook.sources.tables import Tables
+from spend_outlook.sources.versioned import VersionedTable
+from spend_outlook.streaming.feeds import StreamJob
+
+_ALERTS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE, billed DOUBLE"
+_UNIT_MONTH = ["csp", "bu_id", "month"]
+
+
+class MonthlySpendStream(StreamJob):
+    """Keeps ``totals``, the roll-up of all cost lines so far, the open month included.
+
+    Each batch is summed per unit before it meets the hierarchy, just as in the batch job. A streaming aggregate
+    behind the join would multiply single lines by their ancestors instead.
+    """
+
+    def __init__(self, charges: DataFrame, tables: Tables, path: str) -> None:
+        super().__init__(charges, path)
+        self._units, self._hierarchy = tables.units, tables.hierarchy
+        self.totals = MonthlyTotals(tables.spark, f"{path}/totals")
+
+    def _rolled_up(self, charges: DataFrame) -> DataFrame:
+        return roll_up(own_totals(usable_charges(charges)), self._units, self._hierarchy)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.totals.add(self._rolled_up(rows), batch)
+
+
+class ForecastRefreshStream(MonthlySpendStream):
+    """Publishes a provider's forecast again after every batch that adds to its monthly spend.
+
+    The models are refitted to the stored totals, so earlier cost lines are never read again. The totals keep the
+    open month, which lets the job be restarted with a later one.
+    """
+
+    def __init__(
+        self, charges: DataFrame, tables: Tables, path: str, published: Published, provider: str, options: RunOptions
+    ) -> None:
+        super().__init__(for_provider(charges, provider), tables, path)
+        self._published, self._provider, self._options = published, provider_name(provider), options
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if not self._options.set_aside_malformed:
+            require_valid_months(rows)
+        if not self.totals.add(self._rolled_up(rows), batch):
+            return
+        closed = self.totals.table.read().where(f"month <> DATE '{first_day(self._options.open_month)}'")
+        if not closed.isEmpty():
+            fitted = fit_series(closed, settings=self._options.settings)
+            self._published.replace([self._provider], published_rows(fitted))
+
+
+class OverspendAlertStream(MonthlySpendStream):
+    """Keeps ``alerts``, the units and months whose billed cost is above their published forecast.
+
+    An alert is withdrawn when credits bring the cost back. Totals are kept only where there is a forecast.
+    """
+
+    def __init__(self, charges: DataFrame, tables: Tables, path: str, published: DataFrame) -> None:
+        super().__init__(charges, tables, path)
+        self._budgets = budgets(published)
+        self.alerts = VersionedTable(tables.spark, f"{path}/alerts", _ALERTS, BY_QUARTER)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        changed = self.totals.add(self._rolled_up(rows).join(self._budgets, _UNIT_MONTH, "left_semi"), batch)
+        if changed:
+            billed = self.totals.table.read(changed).selectExpr(*_UNIT_MONTH, "double(cost) AS billed")
+            self.alerts.replace(billed.join(self._budgets, _UNIT_MONTH).where("billed > budget"), partitions=changed)

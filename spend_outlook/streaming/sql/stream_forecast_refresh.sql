@@ -1,0 +1 @@
+SELECT * FROM {{spend_forecast}}
