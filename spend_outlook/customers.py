@@ -1,6 +1,5 @@
 """Per-customer settings: where each customer's tables are, and what its scheduled task is called."""
 
-import os
 import tomllib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -50,7 +49,7 @@ class Customers:
         return self._by_name[name.lower()]
 
     @classmethod
-    def from_toml(cls, path: str | os.PathLike) -> "Customers":
+    def from_toml(cls, path: str | Path) -> "Customers":
         """Read a settings file that has one ``[customers.NAME]`` table per customer; the README shows one."""
         entries = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("customers", {})
         return cls(_customer(name, entry) for name, entry in entries.items())
@@ -68,13 +67,7 @@ def _customer(name: str, entry: Mapping[str, Any]) -> Customer:
 
 
 def _place(entry: str | Mapping[str, Any]) -> str | Catalog | Database:
-    """A folder, a catalog namespace or a database. Passwords come from the environment, never from the file."""
+    """A folder, a catalog namespace or a database."""
     if isinstance(entry, str):
         return entry
-    if "catalog" in entry:
-        return Catalog(entry["catalog"])
-    settings = dict(entry)
-    properties = {name: str(value) for name, value in settings.pop("properties", {}).items()}
-    if "password_variable" in settings:
-        properties["password"] = os.environ[settings.pop("password_variable")]
-    return Database(properties=properties, **settings)
+    return Catalog(entry["catalog"]) if "catalog" in entry else Database(**entry)

@@ -20,6 +20,16 @@ def is_malformed_month(month: str) -> str:
     return f"({month} IS NOT NULL AND NOT {is_valid_month(month)})"
 
 
+def month_number(day: str) -> str:
+    """A date's month as a count from January 1900."""
+    return f"((year({day}) - {FIRST_YEAR}) * 12 + month({day}) - 1)"
+
+
+def numbered_month(number: str) -> str:
+    """The first day of the month with this :func:`month_number`."""
+    return f"add_months(DATE '{FIRST_YEAR}-01-01', {number})"
+
+
 def month_start(month: str) -> str:
     """The first day of a stored month that is known to be valid.
 
@@ -27,7 +37,7 @@ def month_start(month: str) -> str:
     """
     year = f"try_cast(substr(CAST({month} AS STRING), 1, 4) AS INT)"
     month_of_year = f"try_cast(substr(CAST({month} AS STRING), 5, 2) AS INT)"
-    return f"add_months(DATE '{FIRST_YEAR}-01-01', ({year} - {FIRST_YEAR}) * 12 + {month_of_year} - 1)"
+    return numbered_month(f"({year} - {FIRST_YEAR}) * 12 + {month_of_year} - 1")
 
 
 def parse_month(month: str) -> str:

@@ -20,6 +20,7 @@ from spend_outlook.operators.series import UNIT_SERIES
 from spend_outlook.operators.units import catalog_units
 from spend_outlook.settings import STANDARD, ForecastSettings
 from spend_outlook.sources.published import Published, Swap, open_published
+from spend_outlook.sources.scratch import cached
 from spend_outlook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -73,8 +74,7 @@ def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -
     if not options.set_aside_malformed:
         require_valid_months(charges)
     monthly = roll_up(own_totals(counted_charges(charges, options.open_month)), tables.units, tables.hierarchy)
-    fitted = fit_series(monthly, UNIT_SERIES, options.settings).drop("months", "billed").persist()
-    try:
+    with cached(fit_series(monthly, settings=options.settings).drop("month_numbers", "billed")) as fitted:
         counts = sorted(run_counts(fitted, options.settings).collect())
         log.info("Open month %s; %d units in the catalog", options.open_month, catalog_size)
         for count in counts:
@@ -83,8 +83,6 @@ def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -
             first_series = fitted.orderBy(*UNIT_SERIES).limit(5)
             log.info("First output rows: %s", [tuple(row) for row in preview(published_rows(first_series)).collect()])
         yield Forecast([count.csp for count in counts], published_rows(fitted))
-    finally:
-        fitted.unpersist()
 
 
 def open_customer(spark: SparkSession, customers: Customers, name: str) -> tuple[Tables, Published]:

@@ -7,6 +7,7 @@ from spend_outlook.operators.model_state import STATE_SCHEMA, advance_states
 from spend_outlook.operators.series import pack_series
 from spend_outlook.settings import Smoothing
 from spend_outlook.sources.partitions import BY_QUARTER
+from spend_outlook.sources.scratch import cached
 from spend_outlook.sources.versioned import VersionedTable
 
 _TOTALS = "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(38,6), first_batch INT, last_batch INT"
@@ -30,16 +31,17 @@ class MonthlyTotals:
         that is offered again after a stop is never counted twice.
         """
         label = batch_label(batch)
-        if (changed := self.table.labels().get(label)) is not None:
-            return changed
-        increments = totals.selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch").persist()
-        try:
-            changed = frozenset(self.table.partitions_of(increments))
-            if changed:
-                self.table.replace(_merged(self.table.read(changed).unionByName(increments)), label)
-        finally:
-            increments.unpersist()
-        return changed
+        if label not in self.table.labels():
+            self._merge(totals.selectExpr("*", f"{batch} AS first_batch", f"{batch} AS last_batch"), label)
+        return self.table.labels()[label]
+
+    def _merge(self, increments: DataFrame, label: str) -> None:
+        if not self.table.exists():
+            self.table.replace(increments, label)
+            return
+        with cached(increments):
+            stored = self.table.read(self.table.partitions_of(increments))
+            self.table.replace(_merged(stored.unionByName(increments)), label)
 
 
 def _merged(totals: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_outlook.customers import Task
-from spend_outlook.operators.tasks import apply_reports
+from spend_outlook.operators.tasks import apply_reports, latest_reports
 from spend_outlook.sources.partitions import BY_RUN_WEEK
-from spend_outlook.sources.schemas import TASK_LOG, TASK_REPORTS
+from spend_outlook.sources.schemas import TASK_LOG
+from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.tables import single_row
 from spend_outlook.sources.versioned import VersionedTable
 
@@ -21,15 +22,14 @@ class TaskLog:
 
     def apply(self, reports: DataFrame) -> None:
         """Update known runs, add new ones and ignore stale messages."""
-        weeks = self.table.partitions_of(reports)
-        self.table.replace(apply_reports(self.table.read(weeks), reports))
+        # Spark can split a hot key in a join with a stored table, but not in one with an aggregate by that key.
+        self._update(materialize(latest_reports(reports), "reports"))
 
     def record(self, task: Task, client_name: str, run_date: date, status: str, error: str | None = None) -> None:
         """Set the status of one run, as of now."""
         report = single_row(
             self._spark,
-            TASK_REPORTS,
-            report_id=0,
+            TASK_LOG,
             client_id=task.client_id,
             client_name=client_name,
             task_name=task.name,
@@ -37,6 +37,9 @@ class TaskLog:
             run_date=run_date,
             status=status,
             error_message=error,
-            reported_at=datetime.now(UTC).replace(tzinfo=None),
+            updated_at=datetime.now(UTC).replace(tzinfo=None),
         )
-        self.apply(report)
+        self._update(report)
+
+    def _update(self, latest: DataFrame) -> None:
+        self.table.replace(apply_reports(self.table.read(self.table.partitions_of(latest)), latest))

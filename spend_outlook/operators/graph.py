@@ -55,7 +55,7 @@ def loop_groups(hierarchy: DataFrame) -> DataFrame:
 
     A group is a strongly connected component. Reading them off the closure would list all pairs within each,
     so this keeps two labels per unit instead: the least unit above it and the least below it. A unit whose
-    labels are equal lies on a loop with that unit. Members of one group share both labels, so links between
+    labels are equal is in the group of that unit. Members of one group share both labels, so links between
     unlike units are on no loop; they are cut, and the search is repeated on what is left.
     """
     links = distinct_pairs(hierarchy).where("root_bu_id <> bu_id")
@@ -74,7 +74,7 @@ def loop_groups(hierarchy: DataFrame) -> DataFrame:
     ids = links.selectExpr("bu_id", "xxhash64(bu_id) AS node").distinct()
     members = reduce(DataFrame.union, found).join(ids, "node")
     groups = members.groupBy("leader").agg(F.expr("min(bu_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return members.join(groups, "leader").select("bu_id", "group_id", "group_size")
+    return members.join(groups.where("group_size > 1"), "leader").select("bu_id", "group_id", "group_size")
 
 
 def _without_loose_ends(links: DataFrame) -> DataFrame | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from spend_outlook.functions import models
 from spend_outlook.functions.arrays import let
-from spend_outlook.functions.months import months_apart
+from spend_outlook.functions.months import month_number, months_apart
 from spend_outlook.operators.series import UNIT_SERIES
 from spend_outlook.settings import Smoothing
 
@@ -26,7 +26,7 @@ def advance_states(states: DataFrame, series: DataFrame, smoothing: Smoothing) -
         "concat(array_repeat(0D, _gap), slice(new.spend, greatest(-_gap, 0) + 1, new.filled_months))",
         _gap=f"coalesce({months_apart('old.last_month', 'new.first_month')} - 1, 0)",
     )
-    unseen_months = "filter(new.months, month -> old.last_month IS NULL OR month > old.last_month)"
+    unseen_months = f"filter(new.month_numbers, number -> number > coalesce({month_number('old.last_month')}, -1))"
     extended = matched.selectExpr(
         *UNIT_SERIES,
         "greatest(old.last_month, new.last_month) AS last_month",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from spend_outlook.functions.arrays import double
 from spend_outlook.operators.series import UNIT_SERIES
+from spend_outlook.sources.scratch import cached
 
 LOOKBACK = 6
 
@@ -58,8 +59,7 @@ def train(cases: DataFrame) -> dict[str, float]:
     # Large units count for more, but only by the root of their size, so that one giant does not decide for all.
     size = "((recent_mean + earlier_mean) / 2 + 1)"
     weights = dict(UNTRAINED)
-    training = cases.select(*names).persist()
-    try:
+    with cached(cases.select(*names)) as training:
         for _ in range(_PASSES):
             error = f"greatest(abs(spend - ({_blend(weights)})), {double(_SMALL_ERROR)} * {size})"
             sums = training.selectExpr("*", f"1 / (sqrt({size}) * {error}) AS emphasis").selectExpr(
@@ -73,8 +73,6 @@ def train(cases: DataFrame) -> dict[str, float]:
             gram, target = moments[:-1, :-1], moments[:-1, -1]
             change = np.linalg.lstsq(gram, target - gram @ current, rcond=1e-9)[0]
             weights = dict(zip(FEATURES, (current + change).tolist(), strict=True))
-    finally:
-        training.unpersist()
     return weights
 
 

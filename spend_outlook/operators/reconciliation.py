@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spend_outlook.functions.arrays import double
 from spend_outlook.operators.rollup import receiving_pairs
-from spend_outlook.operators.units import total_units
+from spend_outlook.operators.units import catalog_units
 from spend_outlook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,23 +33,30 @@ log = logging.getLogger(__name__)
 _LEAST_SIZE = 0.01
 
 
-class _Horizon:
-    """Builds formulas over arrays that hold one value for each month of the horizon."""
+class _Months:
+    """Applies a formula, in which ``[i]`` marks the month, to arrays that hold one value per month."""
 
-    def __init__(self, months: int) -> None:
-        self._months = range(months)
+    def __init__(self, count: int) -> None:
+        self._count = count
 
-    def array(self, term: Callable[[int], str], name: str) -> Column:
-        return F.expr(f"array({', '.join(map(term, self._months))}) AS {name}")
+    def _terms(self, formula: str) -> list[str]:
+        return [formula.replace("[i]", f"[{month}]") for month in range(self._count)]
 
-    def total(self, term: Callable[[int], str]) -> str:
-        return f"({' + '.join(map(term, self._months))})"
+    def each(self, formula: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(self._terms(formula))}) AS {name}")
+
+    def total(self, formula: str) -> str:
+        return f"({' + '.join(self._terms(formula))})"
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize(rows, "reconcile")
 
 
 def reconcile(
-    own: DataFrame, direct: DataFrame, units: DataFrame, hierarchy: DataFrame, months: int, tolerance: float = 1e-3
+    own: DataFrame, direct: DataFrame, units: DataFrame, hierarchy: DataFrame, horizon: int, tolerance: float
 ) -> DataFrame:
-    """Reconcile own and rolled-up forecasts that all cover the same ``months``.
+    """Reconcile own and rolled-up forecasts that all cover the same ``horizon`` months.
 
     Args:
         own: ``csp``, ``bu_id`` and ``forecast`` of each unit's own costs; a null unit holds those of no unit.
@@ -60,91 +67,75 @@ def reconcile(
     Returns:
         ``csp``, ``bu_id``, ``level`` (``Own``, ``BU Level`` or ``TOTAL``), ``forecast`` and ``reconciled``.
     """
-    horizon = _Horizon(months)
-    size = f"{horizon.total(lambda i: f'abs(forecast[{i}])')} / {months} + {double(_LEAST_SIZE)}"
-    members = materialize(own.selectExpr("csp", "bu_id", "forecast", f"{size} AS size"), "reconcile")
-    pairs = materialize(receiving_pairs(hierarchy, units), "reconcile")
-    # All company-wide units have the same series, so they are one root, which goes by a null id.
-    roots = materialize(
-        direct.join(total_units(units).selectExpr("bu_id", "true AS is_total"), "bu_id", "left").selectExpr(
-            "csp", "bu_id", "struct(IF(is_total, NULL, bu_id) AS id) AS root", "forecast"
-        ),
-        "reconcile",
-    )
-    links = materialize(
-        members.join(pairs, "bu_id")
-        .selectExpr("csp", "struct(bu_id AS id) AS member", "struct(root_bu_id AS id) AS root")
-        .union(members.selectExpr("csp", "struct(bu_id AS id)", "struct(bigint(NULL) AS id)")),
-        "reconcile",
-    )
-    keyed = members.selectExpr("csp", "struct(bu_id AS id) AS member", "forecast", "size")
+    months = _Months(horizon)
+    size = f"{months.total('abs(forecast[i])')} / {horizon} + {double(_LEAST_SIZE)} AS size"
+    members = _stored(own.selectExpr("*", "'Own' AS level", size, "monotonically_increasing_id() AS member"))
+    levels = catalog_units(units).select("bu_id", "level")
+    roots = _stored(direct.join(levels, "bu_id").selectExpr("*", "monotonically_increasing_id() AS root"))
+    links = _stored(_links(members, roots, receiving_pairs(hierarchy, units)))
 
     def per_root(rows: DataFrame, *aggregates: Column) -> DataFrame:
-        return rows.join(links, ["csp", "member"]).groupBy("csp", "root").agg(*aggregates)
+        return rows.join(links, "member").groupBy("root").agg(*aggregates)
 
     def with_sum_over_roots(rows: DataFrame, of_roots: DataFrame, name: str) -> DataFrame:
-        above = links.join(of_roots, ["csp", "root"]).groupBy("csp", "member")
-        return rows.join(above.agg(horizon.array(lambda i: f"sum({name}[{i}])", name)), ["csp", "member"])
+        # Once stored, the roots' side can be broadcast if it is small, and a large root split if it is not.
+        above = links.join(_stored(of_roots), "root").groupBy("member")
+        return rows.join(above.agg(months.each(f"sum(vote * {name}[i])", name)), "member")
 
     def with_image(state: DataFrame) -> DataFrame:
-        means = per_root(state, horizon.array(lambda i: f"sum(size * direction[{i}]) / sum(size)", "means"))
-        image = horizon.array(lambda i: f"direction[{i}] + means[{i}]", "image")
+        means = per_root(state, months.each("sum(size * direction[i]) / sum(size)", "means"))
+        image = months.each("direction[i] + means[i]", "image")
         return with_sum_over_roots(state, means, "means").select(*state.columns, image)
 
-    sums = per_root(keyed, horizon.array(lambda i: f"sum(forecast[{i}])", "summed"), F.expr("sum(size) AS size"))
-    gaps = sums.join(roots.dropDuplicates(["csp", "root"]), ["csp", "root"]).select(
-        "csp", "root", horizon.array(lambda i: f"(forecast[{i}] - summed[{i}]) / size", "residual")
-    )
-    solved = _conjugate_gradients(with_sum_over_roots(keyed, gaps, "residual"), with_image, horizon, tolerance)
+    sums = per_root(members, months.each("sum(forecast[i])", "summed"), F.expr("sum(size) AS size"))
+    gaps = sums.join(roots, "root").select("root", months.each("(forecast[i] - summed[i]) / size", "residual"))
+    system = with_sum_over_roots(members.select("member", "size"), gaps, "residual")
+    changes = _conjugate_gradients(system, with_image, months, tolerance)
 
-    adjusted = solved.select(
-        "csp", "member", "forecast", horizon.array(lambda i: f"forecast[{i}] + size * solution[{i}]", "reconciled")
-    )
-    received = roots.join(
-        per_root(adjusted, horizon.array(lambda i: f"sum(reconciled[{i}])", "reconciled")), ["csp", "root"]
-    )
-    return adjusted.selectExpr("csp", "member.id AS bu_id", "'Own' AS level", "forecast", "reconciled").union(
-        received.selectExpr("csp", "bu_id", "IF(root.id IS NULL, 'TOTAL', 'BU Level')", "forecast", "reconciled")
+    adjusted = members.join(changes, "member", "left").select(
+        "*", months.each("forecast[i] + size * coalesce(solution[i], 0D)", "reconciled")
     )
+    received = roots.join(per_root(adjusted, months.each("sum(reconciled[i])", "reconciled")), "root")
+    columns = ["csp", "bu_id", "level", "forecast", "reconciled"]
+    return adjusted.select(*columns).union(received.select(*columns))
+
+
+def _links(members: DataFrame, roots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Which ``member`` counts towards which ``root``. Company-wide units are all one series, so they share a ``vote``."""
+    paired = members.join(pairs, "bu_id").join(roots.selectExpr("csp", "bu_id AS root_bu_id", "root"), ["csp", "root_bu_id"])
+    totals = roots.where("level = 'TOTAL'").select("csp", "root")
+    votes = _stored(totals.join(totals.groupBy("csp").agg(F.expr("1 / count(*) AS vote")), "csp"))
+    return paired.selectExpr("member", "root", "1D AS vote").union(members.join(votes, "csp").select("member", "root", "vote"))
 
 
 def _conjugate_gradients(
-    rows: DataFrame, with_image: Callable[[DataFrame], DataFrame], horizon: _Horizon, tolerance: float
+    system: DataFrame, with_image: Callable[[DataFrame], DataFrame], months: _Months, tolerance: float
 ) -> DataFrame:
-    """Add the ``solution`` for the right-hand side in ``residual``, with inner products weighted by ``size``.
+    """Each member's ``solution`` for the right-hand side in ``residual``, with inner products weighted by ``size``.
 
-    ``with_image`` applies the system's matrix to the ``direction`` of each row.
+    ``with_image`` applies the system's matrix to the ``direction`` of the rows.
     """
-    carried = [name for name in rows.columns if name != "residual"]
-
-    def inner(left: str, right: str) -> str:
-        return f"sum(size * {horizon.total(lambda i: f'{left}[{i}] * {right}[{i}]')})"
-
-    def moved(start: str, factor: float, along: str, name: str) -> Column:
-        return horizon.array(lambda i: f"{start}[{i}] + {double(factor)} * {along}[{i}]", name)
-
-    state = materialize(rows, "reconcile").select(
-        "*", F.expr("residual AS direction"), horizon.array(lambda _: "0D", "solution")
-    )
+    products = [("residual", "residual"), ("direction", "image"), ("residual", "image"), ("image", "image")]
+    inner_products = [f"sum(size * {months.total(f'{left}[i] * {right}[i]')})" for left, right in products]
+    state = _stored(system).select("*", F.expr("residual AS direction"), months.each("0D", "solution"))
     goal = None
     while True:
-        state = materialize(with_image(state), "reconcile")
-        left, curvature, overlap, stretch = state.selectExpr(
-            inner("residual", "residual"), inner("direction", "image"), inner("residual", "image"), inner("image", "image")
-        ).first()
-        if not left:
-            return state
-        goal = tolerance**2 * left if goal is None else goal
-        step = left / curvature
+        state = _stored(with_image(state))
+        remaining, curvature, overlap, stretch = state.selectExpr(*inner_products).first()
+        if not remaining:
+            return state.select("member", "solution")
+        goal = tolerance**2 * remaining if goal is None else goal
+        step = remaining / curvature
         # The length of the next residual follows from these sums, which saves a pass over the rows.
-        left_next = left - 2 * step * overlap + step**2 * stretch
-        log.debug("Reconciliation: squared residual %.3g, goal %.3g", left_next, goal)
+        remaining_next = remaining - 2 * step * overlap + step**2 * stretch
+        log.debug("Reconciling: squared residual %.3g, goal %.3g", remaining_next, goal)
+        residual = f"residual[i] - {double(step)} * image[i]"
         state = state.select(
-            *carried,
-            "direction",
-            moved("solution", step, "direction", "solution"),
-            moved("residual", -step, "image", "residual"),
+            "member",
+            "size",
+            months.each(residual, "residual"),
+            months.each(f"{residual} + {double(remaining_next / remaining)} * direction[i]", "direction"),
+            months.each(f"solution[i] + {double(step)} * direction[i]", "solution"),
         )
-        if not left_next > goal:
-            return state
-        state = state.withColumn("direction", moved("residual", left_next / left, "direction", "direction"))
+        if remaining_next <= goal:
+            return state.select("member", "solution")

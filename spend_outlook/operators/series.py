@@ -8,7 +8,7 @@ A packed series has its key columns and these:
 
 ``first_month``, ``last_month``
     its own first and last month with a row
-``months``, ``observed_months``
+``month_numbers``, ``observed_months``
     the months that have a row, whatever their amount, and how many they are
 ``filled_months``
     the number of calendar months from the first to the last
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spend_outlook.functions.arrays import last, quartiles, within_fences
 from spend_outlook.functions.money import non_negative
-from spend_outlook.functions.months import months_apart
+from spend_outlook.functions.months import month_number, months_apart, numbered_month
 from spend_outlook.settings import STANDARD, ForecastSettings
 
 UNIT_SERIES = ("csp", "bu_id")
@@ -44,28 +44,27 @@ def series_spans(monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataF
 
 def pack_series(monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataFrame:
     """Pack rows of keys, ``month`` and ``cost``, at most one per key and month, into gap-free series."""
-    # Each row is already a whole month, so there is nothing to combine ahead of this shuffle.
+    # Each row is already a whole month, so there is nothing to combine ahead of this shuffle. Gathering sorts
+    # by the keys, which is quickest with the most varied one in front.
     gathered = (
-        monthly.select(*keys, "month", F.expr("double(cost) AS amount"))
+        monthly.selectExpr(*keys, f"{month_number('month')} AS number", "double(cost) AS amount")
         .repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(month, amount))) AS points"))
-    )
-    bounded = gathered.selectExpr(
-        "*",
-        "points.month AS months",
-        "points[0].month AS first_month",
-        f"{last('points')}.month AS last_month",
-        "size(points) AS observed_months",
-        f"{months_apart('first_month', 'last_month')} + 1 AS filled_months",
-    )
-    gap = f"{months_apart('points[greatest(i - 1, 0)].month', 'point.month')} - 1"
-    padded = f"flatten(transform(points, (point, i) -> concat(array_repeat(double(NULL), {gap}), array(point.amount))))"
-    return bounded.selectExpr(
-        "* EXCEPT (points)",
-        f"IF(observed_months = filled_months, points.amount, {padded}) AS billed",
-        f"transform(billed, amount -> {non_negative('amount')}) AS spend",
+        .groupBy(*reversed(keys))
+        .agg(F.expr("sort_array(collect_list(struct(number, amount))) AS points"))
+        .selectExpr(*keys, "points.number AS month_numbers", "points.amount AS amounts")
     )
+    first, final = "month_numbers[0]", last("month_numbers")
+    gap = "array_repeat(double(NULL), month_numbers[i] - month_numbers[greatest(i - 1, 0)] - 1)"
+    padded = f"flatten(transform(amounts, (amount, i) -> concat({gap}, array(amount))))"
+    return gathered.selectExpr(
+        *keys,
+        f"{numbered_month(first)} AS first_month",
+        f"{numbered_month(final)} AS last_month",
+        "month_numbers",
+        "size(amounts) AS observed_months",
+        f"{final} - {first} + 1 AS filled_months",
+        f"IF({final} - {first} < size(amounts), amounts, {padded}) AS billed",
+    ).selectExpr("*", f"transform(billed, amount -> {non_negative('amount')}) AS spend")
 
 
 def is_long(settings: ForecastSettings = STANDARD) -> str:

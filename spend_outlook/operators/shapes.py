@@ -29,9 +29,11 @@ def year_shapes(monthly: DataFrame, first_month: date) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add each shape's k-means ``cluster_id``, and its ``squared_distance`` from the mean shape of that cluster."""
     points = materialize(shapes, "shapes").withColumn("features", array_to_vector(F.col("shape")))
-    if points.isEmpty():
+    # KMeans fails if it finds fewer starting points than k. Each of its starting steps finds at least one more.
+    k = points.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         return points.selectExpr(*shapes.columns, "0 AS cluster_id", "0D AS squared_distance")
-    assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+    assigned = KMeans(k=k, initSteps=k - 1, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
     means = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(f'avg(shape[{i}])' for i in _MONTHS)}) AS mean"))
     distance = " + ".join(f"pow(shape[{i}] - mean[{i}], 2)" for i in _MONTHS)

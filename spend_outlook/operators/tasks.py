@@ -10,13 +10,18 @@ TASK = ("client_id", "task_name", "environment")
 RUN = (*TASK, "run_date")
 
 
-def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
-    """The log after the latest report of each run has been applied.
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The last report of each run, as a row of the log."""
+    latest = latest_rows(reports, RUN, ["reported_at", "report_id"])
+    return latest.withColumnRenamed("reported_at", "updated_at").select(*TASK_LOG.names)
+
+
+def apply_reports(log: DataFrame, latest: DataFrame) -> DataFrame:
+    """The log after the :func:`latest_reports` have been applied.
 
     A log row takes the status of a report that is later than it, and ignores any other, so messages may come
     late, twice or out of order. A run that the log does not know is added.
     """
-    latest = latest_rows(reports, RUN, ["reported_at", "report_id"]).withColumnRenamed("reported_at", "updated_at")
     reported = ("status", "error_message", "updated_at")
     # Two one-sided joins instead of a full outer one, which Spark could not split if one run had most rows.
     known = (
@@ -28,7 +33,7 @@ def apply_reports(log: DataFrame, reports: DataFrame) -> DataFrame:
             *(f"IF(report.updated_at > log.updated_at, report.{name}, log.{name}) AS {name}" for name in reported),
         )
     )
-    added = latest.drop("report_id").join(log.select(*RUN).distinct(), list(RUN), "left_anti")
+    added = latest.join(log.select(*RUN).distinct(), list(RUN), "left_anti")
     return known.unionByName(added).select(*TASK_LOG.names)
 
 

@@ -8,7 +8,7 @@ from spend_outlook.functions import arrays, models
 from spend_outlook.operators.backtesting import with_one_step_errors
 from spend_outlook.operators.forecasting import forecast_amounts, with_damped_forecast, with_guarded_forecast
 from spend_outlook.operators.seasonality import SEASON, with_seasonal_forecast
-from spend_outlook.operators.series import UNIT_SERIES, history_rows, horizon_rows
+from spend_outlook.operators.series import UNIT_SERIES, horizon_rows
 from spend_outlook.plans.common import OPEN_MONTH, long_own_series, own_series
 from spend_outlook.settings import REFIT_IDLE, STANDARD, ForecastSettings
 from spend_outlook.sources.tables import Source, Tables
@@ -76,11 +76,15 @@ def forecast_intervals(spark: SparkSession, source: Source, open_month: str = OP
 def spend_anomalies(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, sigmas: float = 3) -> DataFrame:
     """The months whose spend was more than ``sigmas`` typical errors, and a cent, from what the model expected."""
     series = with_one_step_errors(long_own_series(Tables(spark, source), open_month))
-    return (
-        history_rows(series)
-        .selectExpr(*UNIT_SERIES, "month", "spend", "expected[month_index] AS expected", "sigma")
-        .where(f"abs(spend - expected) > {arrays.double(sigmas)} * sigma + 0.01D")
-        .selectExpr("*", "IF(spend > expected, 'above', 'below') AS direction")
+    months = "arrays_zip(sequence(0, filled_months - 1), spend, expected)"
+    surprising = f"filter({months}, month -> abs(month.spend - month.expected) > {arrays.double(sigmas)} * sigma + 0.01D)"
+    return series.selectExpr(*UNIT_SERIES, "first_month", "sigma", f"inline({surprising}) AS (x, spend, expected)").selectExpr(
+        *UNIT_SERIES,
+        "add_months(first_month, x) AS month",
+        "spend",
+        "expected",
+        "sigma",
+        "IF(spend > expected, 'above', 'below') AS direction",
     )
 
 

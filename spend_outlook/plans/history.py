@@ -40,7 +40,7 @@ def fill_month_gaps(spark: SparkSession, source: Source, open_month: str = OPEN_
         *UNIT_SERIES,
         "month",
         "month_index",
-        "billed[month_index] IS NULL AND NOT array_contains(months, month) AS is_gap",
+        "billed[month_index] IS NULL AND NOT array_contains(month_numbers, month_numbers[0] + month_index) AS is_gap",
         "billed[month_index] AS billed",
         "spend",
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outlook.functions.arrays import total
+from spend_outlook.functions.arrays import last, total
 from spend_outlook.functions.money import round_cents
 from spend_outlook.functions.months import first_day, format_month, is_malformed_month, is_valid_month, months_apart
 from spend_outlook.operators.charges import for_provider, own_totals, usable_charges
@@ -130,12 +130,13 @@ def forecast_revision(
 
 def idle_refit_difference(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The forecasts on which the main job and the scheduled job disagree, such as negative ones for idle units."""
-    # The two jobs differ only in the collapse test, which short series never reach.
-    cleaned = clip_long_series(pack_series(rolled_up_monthly(Tables(spark, source), open_month)).where(is_long()))
+    # The jobs differ only on long series that end in zeros. Clipping brings a value down to zero only when it
+    # flattens the whole series, on which they agree, so the others can be left out before it.
+    series = pack_series(rolled_up_monthly(Tables(spark, source), open_month))
+    cleaned = clip_long_series(series.where(f"{is_long()} AND {last('spend')} = 0"))
     idle = with_guarded_forecast(cleaned, REFIT_IDLE).selectExpr(*cleaned.columns, "forecast AS idle_forecast")
     return (
         horizon_rows(with_guarded_forecast(idle, STANDARD))
-        .where("forecast <> idle_forecast[horizon - 1]")
         .selectExpr(
             "csp",
             "bu_id AS fo_business_unit_id",
@@ -143,7 +144,7 @@ def idle_refit_difference(spark: SparkSession, source: Source, open_month: str =
             f"{round_cents('forecast')} AS standard_spend",
             f"{round_cents('idle_forecast[horizon - 1]')} AS idle_spend",
         )
-        .where("standard_spend <> idle_spend")
+        .where("standard_spend IS DISTINCT FROM idle_spend")
     )
 
 

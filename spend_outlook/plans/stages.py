@@ -231,11 +231,9 @@ def log_scaled_spend(spark: SparkSession, source: Source, open_month: str = OPEN
 def floored_refits(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The refitted forecasts before and after their floor."""
     guarded = with_guarded_forecast(long_own_series(Tables(spark, source), open_month))
-    refits = guarded.selectExpr("*", f"IF(is_collapsed, {models.damped_log_forecast('spend', STANDARD)}, NULL) AS refit")
-    return (
-        horizon_rows(refits)
-        .selectExpr(*UNIT_SERIES, "horizon", "refit[horizon - 1] AS refit", "floor_value", "forecast")
-        .where("refit IS NOT NULL")
+    refits = f"posexplode(IF(is_collapsed, {models.damped_log_forecast('spend', STANDARD)}, NULL)) AS (step, refit)"
+    return guarded.selectExpr("*", refits).selectExpr(
+        *UNIT_SERIES, "step + 1 AS horizon", "refit", "floor_value", "forecast[step] AS forecast"
     )
 
 

@@ -1,0 +1,22 @@
+"""All ready-made queries by name, for the command line and for tests."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+from spend_outlook import plans
+from spend_outlook.streaming import replays
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules that take a session and a source."""
+    modules = [import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+    return {
+        name: function
+        for module in (*modules, replays)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }

@@ -1,5 +1,6 @@
 """A SQL database behind JDBC. Executors move the rows; the session only sends statements."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -40,23 +41,34 @@ class Database:
 
     Attributes:
         url: the JDBC address.
-        properties: JDBC properties, such as ``user`` and ``password``.
+        properties: JDBC properties, such as ``user``.
+        password_variable: the environment variable that holds the password, which keeps it out of settings files.
         tables: what the database calls a table, where that differs from this library's name for it.
         connections: how many connections Spark may use at once.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    password_variable: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
+    def login(self) -> dict[str, str]:
+        """The JDBC properties, with the password."""
+        login = {name: str(value) for name, value in self.properties.items()}
+        if self.password_variable:
+            if self.password_variable not in os.environ:
+                raise SettingsError(f"The environment variable {self.password_variable} is not set")
+            login["password"] = os.environ[self.password_variable]
+        return login
+
     def table_name(self, table: str) -> str:
         return self.tables.get(table, table)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table. Given an integer column to ``split_by``, each connection takes one range of it."""
         name = self.table_name(table)
-        properties = {"fetchsize": _ROWS_PER_EXCHANGE, "preferTimestampNTZ": "true", **self.properties}
+        properties = {"fetchsize": _ROWS_PER_EXCHANGE, "preferTimestampNTZ": "true", **self.login()}
         if split_by is None:
             return spark.read.jdbc(self.url, name, properties=properties)
         bounds = f"(SELECT MIN({split_by}) AS least_id, MAX({split_by}) AS greatest_id FROM {name}) bounds"
@@ -67,14 +79,14 @@ class Database:
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Add rows to an existing table. Each task commits alone, and a repeated task adds its rows again."""
-        options = {"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": str(self.connections), **self.properties}
+        options = {"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": str(self.connections), **self.login()}
         rows.write.jdbc(self.url, self.table_name(table), "append", options)
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
         """Commit when the block ends, or roll back if it raises."""
         properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
+        for name, value in self.login().items():
             properties.setProperty(name, value)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:

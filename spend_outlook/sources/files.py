@@ -26,11 +26,13 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def modified_at(self) -> int | None:
-        """When it last changed, in milliseconds; ``None`` if it is missing or the file system can't tell."""
+    def fingerprint(self) -> tuple[int, int] | None:
+        """Its time of change and size; ``None`` if it is missing, or if the file system keeps neither for it."""
         if not self.exists():
             return None
-        return self._file_system.getFileStatus(self._location).getModificationTime() or None
+        status = self._file_system.getFileStatus(self._location)
+        fingerprint = status.getModificationTime(), status.getLen()
+        return fingerprint if any(fingerprint) else None
 
     def names(self) -> list[str]:
         """The sorted names of its entries; none if it does not exist."""

@@ -7,10 +7,19 @@ from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from spend_outlook.errors import SchemaError
-from spend_outlook.functions.money import finite
+from spend_outlook.functions.money import finite, parse_cost
 from spend_outlook.sources import schemas
 from spend_outlook.sources.database import Database
 from spend_outlook.sources.files import Folder
@@ -43,6 +52,8 @@ def _coerced(declared: StructField, stored: DataType) -> str:
             return finite(f"try_cast({declared.name} AS DOUBLE)")
         case DecimalType(), DecimalType():
             return declared.name
+        case DecimalType(), StringType():
+            return parse_cost(declared.name)
         case _:
             return f"CAST({declared.name} AS {declared.dataType.simpleString()})"
 
@@ -53,14 +64,14 @@ def single_row(spark: SparkSession, schema: StructType, **values: object) -> Dat
 
 
 @lru_cache(maxsize=256)
-def _remembered_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _remembered_schema(spark: SparkSession, path: str, fingerprint: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The columns that a Parquet table really has. Finding them takes a job, so an unchanged table is asked once."""
-    modified_at = Folder(spark, path).modified_at()
-    return _remembered_schema(spark, path, modified_at) if modified_at else spark.read.parquet(path).schema
+    fingerprint = Folder(spark, path).fingerprint()
+    return _remembered_schema(spark, path, fingerprint) if fingerprint else spark.read.parquet(path).schema
 
 
 class Tables:

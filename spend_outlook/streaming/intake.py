@@ -13,6 +13,7 @@ from spend_outlook.operators.merging import unseen_rows
 from spend_outlook.operators.tasks import run_progress
 from spend_outlook.sources.partitions import BY_RUN_WEEK, BY_STORED_MONTH
 from spend_outlook.sources.schemas import CHARGES, TASK_REPORTS
+from spend_outlook.sources.scratch import cached
 from spend_outlook.sources.versioned import VersionedTable
 from spend_outlook.streaming.feeds import StreamJob
 
@@ -32,11 +33,8 @@ def _append_unseen(table: VersionedTable, distinct: DataFrame, identity: Sequenc
     """
     label = batch_label(batch)
     if label not in table.labels():
-        offered = distinct.persist()
-        try:
-            table.append(unseen_rows(offered, table.read(table.partitions_of(offered)), identity), label)
-        finally:
-            offered.unpersist()
+        with cached(distinct):
+            table.append(unseen_rows(distinct, table.read(table.partitions_of(distinct)), identity), label)
     return table.labels()[label]
 
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from spend_outlook.functions.months import first_day
 from spend_outlook.jobs.forecast import RunOptions
 from spend_outlook.jobs.incremental import MonthlyTotals
 from spend_outlook.operators.charges import for_provider, own_totals, usable_charges
 from spend_outlook.operators.checks import provider_name, require_valid_months
-from spend_outlook.functions.months import first_day
 from spend_outlook.operators.forecasting import fit_series, published_rows
 from spend_outlook.operators.reporting import budgets
 from spend_outlook.operators.rollup import roll_up
@@ -55,11 +55,10 @@ class ForecastRefreshStream(MonthlySpendStream):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self._options.set_aside_malformed:
             require_valid_months(rows)
-        if not self.totals.add(self._rolled_up(rows), batch):
-            return
-        closed = self.totals.table.read().where(f"month <> DATE '{first_day(self._options.open_month)}'")
-        if not closed.isEmpty():
-            fitted = fit_series(closed, settings=self._options.settings)
+        closed = f"month <> DATE '{first_day(self._options.open_month)}'"
+        changed = self.totals.table.read(self.totals.add(self._rolled_up(rows), batch))
+        if not changed.where(f"last_batch = {batch} AND {closed}").isEmpty():
+            fitted = fit_series(self.totals.table.read().where(closed), settings=self._options.settings)
             self._published.replace([self._provider], published_rows(fitted))
 
 

@@ -1,0 +1,64 @@
+from pathlib import Path
+
+import pytest
+
+from spend_outlook.errors import SettingsError
+from spend_outlook.sources.versioned import Mode, VersionedTable
+from tests.samples import FAILURE, bag, failing, frame
+
+SCHEMA = "kind STRING, amount INT"
+FIRST = [("a", 1), ("a", 1), ("b", None)]
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, "kind")
+    stored.overwrite(frame(spark, FIRST, SCHEMA))
+    return stored
+
+
+def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
+    unwritten = VersionedTable(spark, str(tmp_path / "nothing"), SCHEMA)
+    assert not unwritten.exists()
+    assert unwritten.read().dtypes == [("kind", "string"), ("amount", "int")]
+    assert unwritten.read().isEmpty()
+
+
+def test_append_replace_and_overwrite(spark, table):
+    table.append(frame(spark, [("a", 2), ("c", 3)], SCHEMA))
+    assert bag(table.read()) == bag([*FIRST, ("a", 2), ("c", 3)])
+    table.replace(frame(spark, [("a", 4)], SCHEMA), partitions=["c"])
+    assert bag(table.read()) == bag([("a", 4), ("b", None)])
+    assert table.read(["c"]).isEmpty()
+    table.overwrite(frame(spark, [("d", 5)], SCHEMA))
+    assert bag(table.read()) == bag([("d", 5)])
+
+
+def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_keep_their_rows(table):
+    before = table.read()
+    table.replace(table.read(["a"]).selectExpr("kind", "amount + 1 AS amount"))
+    assert bag(before) == bag(FIRST)
+    assert bag(table.read(["a"])) == bag([("a", 2), ("a", 2)])
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=a"]
+
+
+def test_a_failed_write_shows_neither_rows_nor_label(spark, table):
+    rows = frame(spark, [("a", 7), ("b", 8)], SCHEMA)
+    with pytest.raises(Exception, match=FAILURE):
+        table.replace(failing(rows, "amount", "kind = 'b'"), "june")
+    assert (bag(table.read()), table.labels()) == (bag(FIRST), {})
+    table.replace(rows, "june")
+    assert (bag(table.read()), table.labels()) == (bag(rows), {"june": {"a", "b"}})
+
+
+def test_two_jobs_may_change_different_partitions_at_once(spark, tmp_path, table):
+    other_job = VersionedTable(spark, str(tmp_path), SCHEMA, "kind")
+    with table.change(frame(spark, [("a", 7)], SCHEMA), Mode.REPLACE):
+        other_job.replace(frame(spark, [("b", 8)], SCHEMA))
+        assert bag(other_job.read()) == bag([("a", 1), ("a", 1), ("b", 8)])
+    assert bag(other_job.read()) == bag([("a", 7), ("b", 8)])
+
+
+def test_a_label_cannot_leave_the_folder(table):
+    with pytest.raises(SettingsError):
+        table.append(table.read(), "../elsewhere")
