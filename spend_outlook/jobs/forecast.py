@@ -43,12 +43,16 @@ class RunOptions:
 
 @dataclass(frozen=True)
 class Forecast:
-    """Rows that are ready to be published, and the providers that they are for."""
+    """Rows that are ready to be published, the providers that they are for, and how many units were considered."""
 
-    providers: list[str]
     rows: DataFrame
+    providers: list[str]
+    catalog_size: int
 
     def require_spend(self) -> None:
+        """Fail if there is nothing to publish."""
+        if not self.catalog_size:
+            raise NoRowsError("Found no unit to forecast for")
         if not self.providers:
             raise NoRowsError("Found no monthly spend to forecast")
 
@@ -69,8 +73,6 @@ def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -
     the cost lines.
     """
     catalog_size = catalog_units(tables.units).count()
-    if not catalog_size:
-        raise NoRowsError("Found no unit to forecast for")
     if not options.set_aside_malformed:
         require_valid_months(charges)
     monthly = roll_up(own_totals(counted_charges(charges, options.open_month)), tables.units, tables.hierarchy)
@@ -82,7 +84,7 @@ def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -
         if log.isEnabledFor(logging.INFO):
             first_series = fitted.orderBy(*UNIT_SERIES).limit(5)
             log.info("First output rows: %s", [tuple(row) for row in preview(published_rows(first_series)).collect()])
-        yield Forecast([count.csp for count in counts], published_rows(fitted))
+        yield Forecast(published_rows(fitted), [count.csp for count in counts], catalog_size)
 
 
 def open_customer(spark: SparkSession, customers: Customers, name: str) -> tuple[Tables, Published]:

@@ -74,7 +74,8 @@ def loop_groups(hierarchy: DataFrame) -> DataFrame:
     ids = links.selectExpr("bu_id", "xxhash64(bu_id) AS node").distinct()
     members = reduce(DataFrame.union, found).join(ids, "node")
     groups = members.groupBy("leader").agg(F.expr("min(bu_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return members.join(groups.where("group_size > 1"), "leader").select("bu_id", "group_id", "group_size")
+    loops = materialize(groups.where("group_size > 1"), "loops")
+    return members.join(loops, "leader").select("bu_id", "group_id", "group_size")
 
 
 def _without_loose_ends(links: DataFrame) -> DataFrame | None:

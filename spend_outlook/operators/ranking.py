@@ -20,15 +20,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     """Sort the rows and number them from 1 without gaps. Also return how many there are.
 
     A window over everything would run in one task. Instead each range of a distributed sort counts its own
-    rows, and adds the sizes of the ranges before it. Equal rows are told apart by the partition they came
-    from, so that a flood of copies is spread over several ranges. The checkpoint pins the sampled ranges.
+    rows, and adds the sizes of the ranges before it. The checkpoint pins the ranges, which are found by sampling.
+    ``order`` should tell all rows apart, since rows that tie can't be spread over several ranges.
     """
-    ranged = checkpoint(
-        rows.withColumn("origin", F.spark_partition_id())
-        .orderBy(*order, "origin")
-        .drop("origin")
-        .withColumn(name, F.monotonically_increasing_id())
-    )
+    ranged = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no = f"int(shiftright({name}, {_POSITION_BITS}))"
     sizes = dict(ranged.groupBy(F.expr(range_no)).count().collect())
     *offsets, count = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0)

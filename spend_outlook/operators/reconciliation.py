@@ -19,7 +19,7 @@ number of roots above a unit, so the passes depend on the depth of the hierarchy
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spend_outlook.functions.arrays import double
@@ -34,19 +34,22 @@ _LEAST_SIZE = 0.01
 
 
 class _Months:
-    """Applies a formula, in which ``[i]`` marks the month, to arrays that hold one value per month."""
+    """Spreads a formula over columns that exist once per month. In it, ``#`` stands for the month's number.
+
+    All months of a series share a row, so the joins handle a twelfth of the rows that they otherwise would.
+    """
 
     def __init__(self, count: int) -> None:
         self._count = count
 
-    def _terms(self, formula: str) -> list[str]:
-        return [formula.replace("[i]", f"[{month}]") for month in range(self._count)]
-
-    def each(self, formula: str, name: str) -> Column:
-        return F.expr(f"array({', '.join(self._terms(formula))}) AS {name}")
+    def terms(self, formula: str) -> list[str]:
+        return [formula.replace("#", str(month)) for month in range(self._count)]
 
     def total(self, formula: str) -> str:
-        return f"({' + '.join(self._terms(formula))})"
+        return f"({' + '.join(self.terms(formula))})"
+
+    def sums(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).sum(*self.terms(name)).toDF(key, *self.terms(name))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -68,44 +71,55 @@ def reconcile(
         ``csp``, ``bu_id``, ``level`` (``Own``, ``BU Level`` or ``TOTAL``), ``forecast`` and ``reconciled``.
     """
     months = _Months(horizon)
-    size = f"{months.total('abs(forecast[i])')} / {horizon} + {double(_LEAST_SIZE)} AS size"
+    size = f"{months.total('abs(forecast[#])')} / {horizon} + {double(_LEAST_SIZE)} AS size"
     members = _stored(own.selectExpr("*", "'Own' AS level", size, "monotonically_increasing_id() AS member"))
     levels = catalog_units(units).select("bu_id", "level")
     roots = _stored(direct.join(levels, "bu_id").selectExpr("*", "monotonically_increasing_id() AS root"))
     links = _stored(_links(members, roots, receiving_pairs(hierarchy, units)))
 
-    def per_root(rows: DataFrame, *aggregates: Column) -> DataFrame:
-        return rows.join(links, "member").groupBy("root").agg(*aggregates)
+    def sum_per_root(rows: DataFrame, formula: str) -> DataFrame:
+        parts = rows.selectExpr("member", *months.terms(f"{formula} AS below_#"))
+        return months.sums(parts.join(links, "member"), "root", "below_#")
 
-    def with_sum_over_roots(rows: DataFrame, of_roots: DataFrame, name: str) -> DataFrame:
+    def sum_per_member(rows: DataFrame, formula: str) -> DataFrame:
         # Once stored, the roots' side can be broadcast if it is small, and a large root split if it is not.
-        above = links.join(_stored(of_roots), "root").groupBy("member")
-        return rows.join(above.agg(months.each(f"sum(vote * {name}[i])", name)), "member")
+        parts = links.join(_stored(rows), "root").selectExpr("member", *months.terms(f"pull * {formula} AS above_#"))
+        return months.sums(parts, "member", "above_#")
 
     def with_image(state: DataFrame) -> DataFrame:
-        means = per_root(state, months.each("sum(size * direction[i]) / sum(size)", "means"))
-        image = months.each("direction[i] + means[i]", "image")
-        return with_sum_over_roots(state, means, "means").select(*state.columns, image)
+        means = sum_per_member(sum_per_root(state, "size * direction_#"), "below_#")
+        return state.join(means, "member").selectExpr(*state.columns, *months.terms("direction_# + above_# AS image_#"))
 
-    sums = per_root(members, months.each("sum(forecast[i])", "summed"), F.expr("sum(size) AS size"))
-    gaps = sums.join(roots, "root").select("root", months.each("(forecast[i] - summed[i]) / size", "residual"))
-    system = with_sum_over_roots(members.select("member", "size"), gaps, "residual")
-    changes = _conjugate_gradients(system, with_image, months, tolerance)
+    gaps = sum_per_member(roots.join(sum_per_root(members, "forecast[#]"), "root"), "(forecast[#] - below_#)")
+    system = members.join(gaps, "member").selectExpr("member", "size", *months.terms("above_# AS residual_#"))
+    solved = members.join(_conjugate_gradients(_stored(system), with_image, months, tolerance), "member", "left")
 
-    adjusted = members.join(changes, "member", "left").select(
-        "*", months.each("forecast[i] + size * coalesce(solution[i], 0D)", "reconciled")
-    )
-    received = roots.join(per_root(adjusted, months.each("sum(reconciled[i])", "reconciled")), "root")
-    columns = ["csp", "bu_id", "level", "forecast", "reconciled"]
-    return adjusted.select(*columns).union(received.select(*columns))
+    def result(rows: DataFrame, formula: str) -> DataFrame:
+        return rows.selectExpr("csp", "bu_id", "level", "forecast", f"array({', '.join(months.terms(formula))}) AS reconciled")
+
+    adjusted = "(forecast[#] + size * coalesce(solution_#, 0D))"
+    return result(solved, adjusted).union(result(roots.join(sum_per_root(solved, adjusted), "root"), "below_#"))
 
 
 def _links(members: DataFrame, roots: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Which ``member`` counts towards which ``root``. Company-wide units are all one series, so they share a ``vote``."""
-    paired = members.join(pairs, "bu_id").join(roots.selectExpr("csp", "bu_id AS root_bu_id", "root"), ["csp", "root_bu_id"])
+    """Which ``member`` counts towards which ``root``, and that root's ``pull``: one over its members' summed size.
+
+    The company-wide units are all the same series, so they divide one pull among them.
+    """
+    paired = members.select("csp", "bu_id", "member", "size").join(pairs, "bu_id")
+    pulls = _stored(
+        paired.groupBy("csp", "root_bu_id")
+        .agg(F.expr("1 / sum(size) AS pull"))
+        .join(roots.selectExpr("csp", "bu_id AS root_bu_id", "root"), ["csp", "root_bu_id"])
+    )
     totals = roots.where("level = 'TOTAL'").select("csp", "root")
-    votes = _stored(totals.join(totals.groupBy("csp").agg(F.expr("1 / count(*) AS vote")), "csp"))
-    return paired.selectExpr("member", "root", "1D AS vote").union(members.join(votes, "csp").select("member", "root", "vote"))
+    total_pulls = _stored(
+        totals.join(totals.groupBy("csp").count(), "csp")
+        .join(members.groupBy("csp").agg(F.expr("sum(size) AS size")), "csp")
+        .selectExpr("csp", "root", "1 / (count * size) AS pull")
+    )
+    columns = ["member", "root", "pull"]
+    return paired.join(pulls, ["csp", "root_bu_id"]).select(*columns).union(members.join(total_pulls, "csp").select(*columns))
 
 
 def _conjugate_gradients(
@@ -115,27 +129,28 @@ def _conjugate_gradients(
 
     ``with_image`` applies the system's matrix to the ``direction`` of the rows.
     """
-    products = [("residual", "residual"), ("direction", "image"), ("residual", "image"), ("image", "image")]
-    inner_products = [f"sum(size * {months.total(f'{left}[i] * {right}[i]')})" for left, right in products]
-    state = _stored(system).select("*", F.expr("residual AS direction"), months.each("0D", "solution"))
+    products = ["residual_# * residual_#", "direction_# * image_#", "residual_# * image_#", "image_# * image_#"]
+    inner_products = [f"sum(size * {months.total(product)})" for product in products]
+    state = system.selectExpr("*", *months.terms("residual_# AS direction_#"), *months.terms("0D AS solution_#"))
     goal = None
     while True:
         state = _stored(with_image(state))
         remaining, curvature, overlap, stretch = state.selectExpr(*inner_products).first()
         if not remaining:
-            return state.select("member", "solution")
+            break
         goal = tolerance**2 * remaining if goal is None else goal
         step = remaining / curvature
         # The length of the next residual follows from these sums, which saves a pass over the rows.
         remaining_next = remaining - 2 * step * overlap + step**2 * stretch
         log.debug("Reconciling: squared residual %.3g, goal %.3g", remaining_next, goal)
-        residual = f"residual[i] - {double(step)} * image[i]"
-        state = state.select(
+        residual = f"residual_# - {double(step)} * image_#"
+        state = state.selectExpr(
             "member",
             "size",
-            months.each(residual, "residual"),
-            months.each(f"{residual} + {double(remaining_next / remaining)} * direction[i]", "direction"),
-            months.each(f"solution[i] + {double(step)} * direction[i]", "solution"),
+            *months.terms(f"{residual} AS residual_#"),
+            *months.terms(f"{residual} + {double(remaining_next / remaining)} * direction_# AS direction_#"),
+            *months.terms(f"solution_# + {double(step)} * direction_# AS solution_#"),
         )
         if remaining_next <= goal:
-            return state.select("member", "solution")
+            break
+    return state.select("member", *months.terms("solution_#"))

@@ -74,8 +74,10 @@ def preview(published: DataFrame, count: int = 5) -> DataFrame:
 def report(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
     """One provider's published rows with their unit's name, sorted and numbered by ``row_no``."""
     columns = [UNIT, "business_unit_name", "year_month", "spend", "forecast_flag", "month"]
-    named = with_unit_name(provider_rows(published, provider), units, UNIT).select(*columns)
-    numbered, _ = number_rows(named, [UNIT, "month", "forecast_flag", F.asc_nulls_last("spend")], "row_no")
+    # Its position in the stored table tells a row from its copies, so that even a flood of them is sorted in parallel.
+    rows = provider_rows(published, provider).withColumn("position", F.monotonically_increasing_id())
+    order = [UNIT, "month", "forecast_flag", F.asc_nulls_last("spend"), "position"]
+    numbered, _ = number_rows(with_unit_name(rows, units, UNIT).select(*columns, "position"), order, "row_no")
     return numbered.select("row_no", *columns)
 
 

@@ -19,7 +19,7 @@ from spend_outlook.sources.tables import Source, Tables
 def forecast_bottom_up(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each receiving unit's direct forecast beside the sum of its members' own forecasts for the same month."""
     tables = Tables(spark, source)
-    own = own_monthly(tables, open_month)
+    own = materialize(own_monthly(tables, open_month), "own-totals")
     direct = horizon_rows(fit_series(roll_up(own, tables.units.where(IS_RECEIVING), tables.hierarchy)))
     # Members meet their roots while a forecast is still one row, and are unpacked only to be summed.
     member_forecasts = fit_series(own).select(*UNIT_SERIES, "last_month", "forecast")

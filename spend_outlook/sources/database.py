@@ -13,6 +13,14 @@ from spend_outlook.errors import SettingsError
 
 _ROWS_PER_EXCHANGE = "10000"
 
+# Derby loads several times faster when tasks take turns at a table than when they compete for its rows and
+# pages. These settings apply from the database's next start.
+_DERBY_SETTINGS = {
+    "derby.storage.rowLocking": "false",
+    "derby.storage.pageSize": "32768",
+    "derby.locks.waitTimeout": "3600",
+}
+
 
 class Transaction:
     """Statements that take effect together."""
@@ -108,13 +116,20 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise SettingsError("Executors in other processes can't reach an embedded database; configure a real one")
-    java = spark._jvm.java
-    java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system_properties = spark._jvm.java.lang.System.getProperties()
+    system_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:outlook{uuid4().hex}"
-    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+
+    def end(how: str) -> None:
+        # Derby reports that it has shut down or dropped a database by raising.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};{how}=true")
+
+    with Database(f"{url};create=true").transaction(spark) as transaction:
+        for setting in _DERBY_SETTINGS.items():
+            transaction.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY(?, ?)", *setting)
+    end("shutdown")
     try:
         yield Database(url)
     finally:
-        # Derby reports a successful drop by raising.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+        end("drop")

@@ -115,8 +115,8 @@ class PublishedSqlTable:
         return rows.where(F.col("csp").isin(names) & F.array_contains(F.lit(names), F.col("csp")))
 
     def read_any_case(self, provider: str) -> DataFrame:
-        """The rows of a provider, however its name is capitalised."""
-        return self.read().where(F.upper("csp") == provider.upper())
+        """The rows of a provider, however its name is capitalised. They are fetched once, as reports reread them."""
+        return materialize(self.read().where(F.upper("csp") == provider.upper()), "published")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""

@@ -12,6 +12,7 @@ from spend_outlook.operators.reporting import budgets
 from spend_outlook.operators.rollup import roll_up
 from spend_outlook.sources.partitions import BY_QUARTER
 from spend_outlook.sources.published import Published
+from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.tables import Tables
 from spend_outlook.sources.versioned import VersionedTable
 from spend_outlook.streaming.feeds import StreamJob
@@ -70,7 +71,7 @@ class OverspendAlertStream(MonthlySpendStream):
 
     def __init__(self, charges: DataFrame, tables: Tables, path: str, published: DataFrame) -> None:
         super().__init__(charges, tables, path)
-        self._budgets = budgets(published)
+        self._budgets = materialize(budgets(published), "budgets")
         self.alerts = VersionedTable(tables.spark, f"{path}/alerts", _ALERTS, BY_QUARTER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:

@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spend_outlook.operators.ranking import exact_median, number_rows, top_rows
-from tests.samples import bag, frame
+from spend_outlook.plans.reports import forecast_report
+from tests.samples import PUBLISHED, bag, frame, write_company
 
 
 @pytest.fixture
@@ -15,8 +16,8 @@ def uncoalesced(spark):
 
 
 def test_rows_are_numbered_across_ranges_and_copies_are_spread_out(spark, uncoalesced):
-    values = spark.range(8000, numPartitions=16).selectExpr("IF(id % 2 = 0, 500, (id * 7919) % 1000) AS value")
-    numbered, count = number_rows(values, ["value"], "row_no")
+    values = spark.range(8000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 500, (id * 7919) % 1000) AS value")
+    numbered, count = number_rows(values, ["value", "id"], "row_no")
     rows = numbered.withColumn("range", F.spark_partition_id()).collect()
     assert count == 8000
     assert [row.row_no for row in rows] == list(range(1, 8001))
@@ -24,6 +25,13 @@ def test_rows_are_numbered_across_ranges_and_copies_are_spread_out(spark, uncoal
     assert len({row.range for row in rows if row.value == 500}) >= 3
 
 
+def test_a_report_spreads_out_a_flood_of_copies_from_one_file(spark, uncoalesced, tmp_path):
+    copies = [("AWS", 10, "202401", 1.0, False)] * 4000
+    numbered = forecast_report(spark, write_company(tmp_path, published_forecast=[*PUBLISHED, *copies]))
+    assert [row.row_no for row in numbered.collect()] == list(range(1, 4002))
+    assert max(row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
 def test_numbering_nothing(spark):
     numbered, count = number_rows(spark.range(0), ["id"], "row_no")
     assert (numbered.collect(), count) == ([], 0)
