@@ -3,7 +3,7 @@
 from spend_outlook.customers import Customer, Customers, Task
 from spend_outlook.errors import SpendOutlookError
 from spend_outlook.jobs.forecast import RunOptions, run_all_providers, run_forecast, run_new_providers
-from spend_outlook.jobs.reports import read_chart_table, read_report
+from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
 from spend_outlook.jobs.resumable import run_resumable
 from spend_outlook.jobs.scheduled import run_all_customers, run_scheduled
 from spend_outlook.operators.forecasting import forecast_amounts
@@ -24,6 +24,7 @@ __all__ = [
     "Task",
     "forecast_amounts",
     "read_chart_table",
+    "read_charts",
     "read_report",
     "run_all_customers",
     "run_all_providers",

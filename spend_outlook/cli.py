@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_outlook.customers import Customers
-from spend_outlook.errors import SpendOutlookError
+from spend_outlook.errors import NoRowsError, SpendOutlookError
 from spend_outlook.functions.months import current_month
 from spend_outlook.jobs.forecast import RunOptions, run_all_providers, run_forecast, run_new_providers
-from spend_outlook.jobs.reports import read_chart_table, read_report
+from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
 from spend_outlook.jobs.resumable import run_resumable
 from spend_outlook.jobs.scheduled import run_all_customers, run_scheduled
 from spend_outlook.registry import all_queries
@@ -31,6 +31,7 @@ _OPTIONS = {
     "--run-id": {"required": True, "help": "names the run; the same id resumes it"},
     "--staging": {"required": True, "help": "the folder in which the run keeps its forecast"},
     "--outcomes": {"required": True, "help": "the folder in which each customer's outcome is recorded"},
+    "--unit": {"required": True, "type": int, "help": "the business unit's id"},
     "--source": {"required": True, "help": "the folder that holds the tables, each as NAME.parquet"},
     "--output": {"help": "a new folder for the whole result, as Parquet (default: show the first rows)"},
 }
@@ -92,6 +93,15 @@ def _chart(spark: SparkSession, args: Arguments) -> None:
     _deliver(read_chart_table(spark, Customers.from_toml(args.settings), args.customer, args.provider), args)
 
 
+def _draw(spark: SparkSession, args: Arguments) -> None:
+    """Print one unit's chart as SVG."""
+    charts = read_charts(spark, Customers.from_toml(args.settings), args.customer, args.provider)
+    chart = charts.where(f"fo_business_unit_id = {args.unit}").first()
+    if chart is None:
+        raise NoRowsError(f"Found no published rows for unit {args.unit}")
+    print(chart.svg)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     query = all_queries()[args.name]
@@ -108,6 +118,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "all-customers": (_all_customers, (*_RUN, "--provider", "--outcomes")),
     "report": (_report, ("--settings", "--customer", "--provider", "--output")),
     "chart": (_chart, ("--settings", "--customer", "--provider", "--output")),
+    "draw": (_draw, ("--settings", "--customer", "--provider", "--unit")),
     "query": (_query, ("name", "--source", "--provider", "--open-month", "--output")),
 }
 

@@ -8,9 +8,14 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def array(elements: Iterable[str]) -> str:
+    """An array of these expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def doubles(values: Iterable[float]) -> str:
     """A literal array of doubles."""
-    return f"array({', '.join(map(double, values))})"
+    return array(map(double, values))
 
 
 def let(body: str, **bindings: str) -> str:

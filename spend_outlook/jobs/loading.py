@@ -18,7 +18,9 @@ from spend_outlook.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-_LANDED = "charge_id BIGINT, csp STRING, business_unit_id BIGINT, month DATE, cost DECIMAL(18,6), loaded_at TIMESTAMP_NTZ"
+_LANDED = (
+    "charge_id BIGINT, csp STRING, business_unit_id BIGINT, month DATE, cost DECIMAL(18,6), loaded_at TIMESTAMP_NTZ"
+)
 _TYPED = (
     "line_id BIGINT, charge_id BIGINT, csp STRING, business_unit_id BIGINT, month STRING, cost DECIMAL(18,6),"
     " cost_lost BOOLEAN, status STRING"
@@ -82,17 +84,20 @@ class CostTable:
     def merge(self, staged: DataFrame, loaded_at: datetime) -> MergeCounts:
         """Let the newest loadable line of each charge replace all rows of that charge, or be added.
 
-        Only the periods that gain or lose a row are rewritten, and they change together.
+        Only the months that gain or lose a row are rewritten, and they change together. ``loaded_at`` is in UTC.
         """
         lines = typed_delivery(staged)
-        newest = latest_rows(lines.where("status = 'loaded'"), ["charge_id"], ["line_id"])
-        winners = materialize(newest.drop("line_id", "cost_lost", "status"), "delivery").selectExpr(
+        loadable = lines.where("status = 'loaded'").drop("cost_lost", "status")
+        winners = materialize(latest_rows(loadable, ["charge_id"], ["line_id"]).drop("line_id"), "delivery")
+        corrected = self.table.read().join(winners, "charge_id", "left_semi").select("charge_id", "month")
+        corrected = materialize(corrected.distinct(), "delivery")
+
+        updated = corrected.select("charge_id").distinct().count()
+        counts = MergeCounts(updated, winners.count() - updated, lines.where("status <> 'loaded'").count())
+        months = self.table.partitions_of(corrected.union(winners.select("charge_id", "month")))
+        changes = winners.selectExpr(
             "*", f"TIMESTAMP_NTZ '{loaded_at:%Y-%m-%d %H:%M:%S.%f}' AS loaded_at", "true AS from_delivery"
         )
-        replaced = materialize(self.table.read().join(winners, "charge_id", "left_semi").select("charge_id", "month").distinct(), "delivery")
-        updated = replaced.select("charge_id").distinct().count()
-        counts = MergeCounts(updated, winners.count() - updated, lines.where("status <> 'loaded'").count())
-        periods = self.table.partitions_of(replaced.union(winners.select("charge_id", "month")))
-        self.table.replace(upsert(self.table.read(periods), winners, ["charge_id"]), partitions=periods)
-        log.info("Updated %d charges, inserted %d and rejected %d lines", counts.updated, counts.inserted, counts.rejected)
+        self.table.replace(upsert(self.table.read(months), changes, ["charge_id"]), partitions=months)
+        log.info("Merged a delivery: %s", counts)
         return counts

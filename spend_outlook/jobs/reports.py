@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spend_outlook.customers import Customers
 from spend_outlook.jobs.forecast import open_customer
 from spend_outlook.operators.checks import provider_name
+from spend_outlook.operators.drawing import draw_charts
 from spend_outlook.operators.reporting import chart_table, report
 
 
@@ -18,3 +19,9 @@ def read_chart_table(spark: SparkSession, customers: Customers, customer: str, p
     """A provider's published rows as chart points. Fails on an unknown customer, or if there are none."""
     tables, published = open_customer(spark, customers, customer)
     return chart_table(published.read_any_case(provider_name(provider)), tables.units, provider)
+
+
+def read_charts(spark: SparkSession, customers: Customers, customer: str, provider: str) -> DataFrame:
+    """A provider's published units as SVG charts. Fails on an unknown customer, or if there are none."""
+    tables, published = open_customer(spark, customers, customer)
+    return draw_charts(published.read_any_case(provider_name(provider)), tables.units, provider)

@@ -1,0 +1,122 @@
+"""Drawing each unit's chart as SVG text, which any browser, mail or dashboard can show.
+
+All charts are drawn side by side on the executors. A chart has at most two points per calendar month, one of
+each kind, however often a row was published.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.labels import dollar_label, month_label
+from spend_outlook.functions.months import months_apart
+from spend_outlook.operators.reporting import UNIT, chart_layouts, provider_rows
+
+# The edges of the plot within a picture of 960 by 400.
+LEFT, RIGHT, TOP, BOTTOM = 130, 920, 70, 350
+_MONTH_TICKS = 8
+_AMOUNT_TICKS = 5
+
+# Blue and vermilion from the palette of Okabe and Ito, which colour-blind readers can tell apart.
+_STYLE = (
+    "text{font:12px sans-serif;fill:#444} .title{font:bold 16px sans-serif;fill:#111}"
+    " .grid{stroke:#e4e4e4} .divider{stroke:#888} .shade{fill:#d55e00;opacity:.07}"
+    " .actual{color:#0072b2} .forecast{color:#d55e00} polyline.forecast{stroke-dasharray:6 4}"
+    " polyline{fill:none;stroke:currentColor;stroke-width:2}"
+    " circle{fill:currentColor;stroke:transparent;stroke-width:12}"
+)
+_PICTURE = (
+    f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 400"><style>{_STYLE}</style>'
+    f'<rect width="960" height="400" fill="#fff"/><text class="title" x="{LEFT}" y="28">%s</text>'
+    f'<polyline class="actual" points="{LEFT},50 {LEFT + 26},50"/><text x="{LEFT + 32}" y="54">Actual</text>'
+    f'<polyline class="forecast" points="{LEFT + 90},50 {LEFT + 116},50"/><text x="{LEFT + 122}" y="54">Forecast</text>'
+    f'<text x="{RIGHT}" y="54" text-anchor="end">Monthly spend, unit %d of %d</text><g>%s</g></svg>'
+)
+_AMOUNT_TICK = (
+    f'<g transform="translate(0 %.1f)"><path class="grid" d="M{LEFT} 0H{RIGHT}"/>'
+    f'<text x="{LEFT - 10}" y="4" text-anchor="end">%s</text></g>'
+)
+_MONTH_TICK = f'<text x="%.1f" y="{BOTTOM + 22}" text-anchor="middle">%s</text>'
+_SHADE = f'<path class="shade" d="M%.1f {TOP}V{BOTTOM}H%.1fV{TOP}"/>'
+_DIVIDER = f'<path class="divider" d="M%.1f {TOP}V{BOTTOM}"/>'
+_LINE = '<polyline class="%s" points="%s"/>'
+_MARKER = '<circle class="%s" cx="%.1f" cy="%.1f" r="4"><title>%s: %s</title></circle>'
+
+
+def _filled(template: str, *values: str) -> str:
+    return f"format_string('{template}', {', '.join(values)})"
+
+
+def _for_each(items: str, name: str, markup: str) -> str:
+    return f"array_join(transform({items}, {name} -> {markup}), ' ')"
+
+
+def _x(month: str) -> str:
+    return f"({LEFT}D + {RIGHT - LEFT} * {months_apart('first_month', month)} / greatest(span, 1))"
+
+
+def _y(amount: str) -> str:
+    return f"({BOTTOM}D - {BOTTOM - TOP} * ({amount} / step - lowest_tick) / (highest_tick - lowest_tick))"
+
+
+def _escaped(text: str) -> str:
+    """Text that is safe inside XML, which can't hold control characters at all."""
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = f"replace({text}, '{character}', '{entity}')"
+    return rf"regexp_replace({text}, r'\p{{Cntrl}}', ' ')"
+
+
+def _scaled_points(rows: DataFrame) -> DataFrame:
+    """Each unit's points in one row, with a scale that includes zero and has ticks at 1, 2 or 5 times a power of 10."""
+    kind = F.expr("IF(forecast_flag, 'forecast', 'actual') AS kind")
+    return (
+        rows.groupBy(UNIT, "month", kind)
+        .agg(F.expr("max(spend) AS spend"))
+        .groupBy(UNIT)
+        .agg(
+            F.expr("sort_array(collect_list(struct(month, kind, spend)) FILTER (WHERE spend IS NOT NULL)) AS points"),
+            F.expr("min(month) AS first_month"),
+            F.expr(f"{months_apart('min(month)', 'max(month)')} AS span"),
+            F.expr("least(min(spend), 0D) AS lowest"),
+            F.expr("greatest(max(spend), 1D) AS highest"),
+        )
+        .selectExpr(
+            "*",
+            f"greatest((highest - lowest) / {_AMOUNT_TICKS}, 1D) AS least_step",
+            "pow(10, floor(log10(least_step))) AS power",
+            "power * filter(array(1, 2, 5, 10), factor -> factor * power >= least_step)[0] AS step",
+            "floor(lowest / step) AS lowest_tick",
+            "ceil(highest / step) AS highest_tick",
+        )
+    )
+
+
+def _plot() -> str:
+    """Everything that depends on the scales, from back to front."""
+    amount, month = "tick * step", "add_months(first_month, tick)"
+    amount_tick = _filled(_AMOUNT_TICK, _y(amount), dollar_label(amount))
+    month_tick = _filled(_MONTH_TICK, _x(month), month_label(month))
+    position = _x("point.month"), _y("point.spend")
+    marker = _filled(_MARKER, "point.kind", *position, month_label("point.month"), dollar_label("point.spend"))
+
+    def line(kind: str) -> str:
+        own = f"filter(points, point -> point.kind = '{kind}')"
+        return _filled(_LINE, f"'{kind}'", _for_each(own, "point", _filled("%.1f,%.1f", *position)))
+
+    layers = [
+        f"nvl2(shade_from, {_filled(_SHADE, _x('shade_from'), _x('shade_to'))}, '')",
+        _for_each("sequence(lowest_tick, highest_tick)", "tick", amount_tick),
+        _for_each(f"sequence(0, span, int(span / {_MONTH_TICKS}) + 1)", "tick", month_tick),
+        f"nvl2(divider, {_filled(_DIVIDER, _x('divider'))}, '')",
+        line("actual"),
+        line("forecast"),
+        _for_each("points", "point", marker),
+    ]
+    return f"concat({', '.join(layers)})"
+
+
+def draw_charts(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
+    """One picture (``svg``) per published unit of a provider. Of overlapping loads, the greater amount is drawn."""
+    rows = provider_rows(published, provider)
+    picture = _filled(_PICTURE, _escaped("title"), "unit_index", "unit_count", _plot())
+    charts = _scaled_points(rows).join(chart_layouts(rows, units), UNIT)
+    return charts.selectExpr(UNIT, "unit_index", "title", f"{picture} AS svg")

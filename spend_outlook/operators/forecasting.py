@@ -68,7 +68,7 @@ def fit_series(
 
 
 def published_rows(fitted: DataFrame) -> DataFrame:
-    """Fitted unit series in the layout of the published table. This is the only place that rounds."""
+    """Fitted unit series in the layout of the published table. Amounts are not rounded before this step."""
     return outlook_rows(fitted).selectExpr(
         "csp",
         "bu_id AS fo_business_unit_id",

@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spend_outlook.sources.scratch import checkpoint
+from spend_outlook.functions.arrays import array
+from spend_outlook.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() holds the partition in its upper bits, and a count from 0 in this many lower ones.
 _POSITION_BITS = 33
@@ -27,7 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     range_no = f"int(shiftright({name}, {_POSITION_BITS}))"
     sizes = dict(ranged.groupBy(F.expr(range_no)).count().collect())
     *offsets, count = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0)
-    offset = f"array({', '.join(f'{offset}L' for offset in offsets)})[{range_no}]"
+    offset = f"{array(f'{offset}L' for offset in offsets)}[{range_no}]"
     return ranged.withColumn(name, F.expr(f"{offset} + ({name} & {2**_POSITION_BITS - 1}) + 1")), count
 
 
@@ -60,7 +61,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     END AS candidate"""
     counted = (
         rows.where(f"{value} IS NOT NULL")
-        .join(brackets, list(keys))
+        .join(materialize(brackets, "brackets"), list(keys))
         .groupBy(*keys, "size", F.expr(folded))
         .agg(F.expr("count(*) AS copies"))
     )

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spend_outlook.functions.arrays import double
+from spend_outlook.functions.arrays import array, double
 from spend_outlook.operators.rollup import receiving_pairs
 from spend_outlook.operators.units import catalog_units
 from spend_outlook.sources.scratch import materialize
@@ -95,7 +95,7 @@ def reconcile(
     solved = members.join(_conjugate_gradients(_stored(system), with_image, months, tolerance), "member", "left")
 
     def result(rows: DataFrame, formula: str) -> DataFrame:
-        return rows.selectExpr("csp", "bu_id", "level", "forecast", f"array({', '.join(months.terms(formula))}) AS reconciled")
+        return rows.selectExpr("csp", "bu_id", "level", "forecast", f"{array(months.terms(formula))} AS reconciled")
 
     adjusted = "(forecast[#] + size * coalesce(solution_#, 0D))"
     return result(solved, adjusted).union(result(roots.join(sum_per_root(solved, adjusted), "root"), "below_#"))
@@ -118,8 +118,8 @@ def _links(members: DataFrame, roots: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(members.groupBy("csp").agg(F.expr("sum(size) AS size")), "csp")
         .selectExpr("csp", "root", "1 / (count * size) AS pull")
     )
-    columns = ["member", "root", "pull"]
-    return paired.join(pulls, ["csp", "root_bu_id"]).select(*columns).union(members.join(total_pulls, "csp").select(*columns))
+    to_units = paired.join(pulls, ["csp", "root_bu_id"]).select("member", "root", "pull")
+    return to_units.union(members.join(total_pulls, "csp").select(*to_units.columns))
 
 
 def _conjugate_gradients(

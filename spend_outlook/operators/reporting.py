@@ -48,7 +48,7 @@ def settled_values(published: DataFrame) -> DataFrame:
 
 
 def budgets(published: DataFrame) -> DataFrame:
-    """The published forecast (``budget``) per provider, unit (``bu_id``) and month; the greatest if there are several."""
+    """The greatest published forecast (``budget``) per provider, unit (``bu_id``) and month."""
     return (
         dated_rows(published.where("forecast_flag AND spend IS NOT NULL"))
         .groupBy("csp", F.col(UNIT).alias("bu_id"), "month")
@@ -81,13 +81,12 @@ def report(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
     return numbered.select("row_no", *columns)
 
 
-def chart_table(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
-    """One provider's published rows as the points of one chart per unit.
+def chart_layouts(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """What frames each unit's chart.
 
-    Each row also carries its chart's title, its place among the charts, the span to shade as forecast, and
-    the month at which to draw the divider between history and forecast.
+    That is its title, its place among the charts, the span to shade as forecast, and the month at which to draw
+    the divider between history and forecast.
     """
-    rows = provider_rows(published, provider)
     layouts = with_unit_name(series_bounds(rows, [UNIT]), units, UNIT).selectExpr(
         UNIT,
         "first_forecast_month AS shade_from",
@@ -95,10 +94,16 @@ def chart_table(published: DataFrame, units: DataFrame, provider: str) -> DataFr
         "IF(first_forecast_month IS NULL, NULL, last_actual_month) AS divider",
         f"{unit_title(UNIT, 'business_unit_name')} AS title",
     )
-    charts, chart_count = number_rows(layouts, [UNIT], "unit_index")
+    numbered, count = number_rows(layouts, [UNIT], "unit_index")
+    return numbered.selectExpr("*", f"{count}L AS unit_count")
+
+
+def chart_table(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:
+    """One provider's published rows as the points of one chart per unit, each with its chart's layout."""
+    rows = provider_rows(published, provider)
     return (
         split_spend(rows)
-        .join(charts, UNIT)
+        .join(chart_layouts(rows, units), UNIT)
         .selectExpr(
             UNIT,
             "month",
@@ -110,7 +115,7 @@ def chart_table(published: DataFrame, units: DataFrame, provider: str) -> DataFr
             "divider",
             "title",
             "unit_index",
-            f"{chart_count}L AS unit_count",
+            "unit_count",
             f"{month_label('month')} AS month_label",
             f"{dollar_label('spend')} AS spend_label",
         )

@@ -21,10 +21,8 @@ def seasonal_factors(values: str) -> str:
     A factor is the typical ratio of its calendar month to the straight-line trend. Months without spend are
     gaps rather than low seasons, and count as ordinary.
     """
-    log_ratio = let(
-        f"IF(_value > 0 AND _usual > 0, least(greatest(ln(_value / _usual), -{_LOG_RATIO_LIMIT}D), {_LOG_RATIO_LIMIT}D), 0D)",
-        _usual="_line.intercept + _line.slope * _x",
-    )
+    limited = f"least(greatest(ln(_value / _usual), -{_LOG_RATIO_LIMIT}D), {_LOG_RATIO_LIMIT}D)"
+    log_ratio = let(f"IF(_value > 0 AND _usual > 0, {limited}, 0D)", _usual="_line.intercept + _line.slope * _x")
     same_month = f"transform(sequence(_month, size(_ratios) - 1, {SEASON}), _x -> _ratios[_x])"
     return let(
         "transform(_effects, _effect -> exp(_effect - _average))",

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spend_outlook.functions.arrays import array
 from spend_outlook.functions.money import non_negative
 from spend_outlook.operators.series import UNIT_SERIES
 from spend_outlook.sources.scratch import materialize
@@ -22,22 +23,24 @@ def year_shapes(monthly: DataFrame, first_month: date) -> DataFrame:
         .agg(*(F.expr(f"{non_negative(cell)} AS month_{i}") for i, cell in enumerate(cells)))
         .selectExpr("*", f"{' + '.join(f'month_{i}' for i in _MONTHS)} AS year_spend")
         .where("year_spend > 0")
-        .selectExpr(*UNIT_SERIES, "year_spend", f"array({', '.join(f'month_{i} / year_spend' for i in _MONTHS)}) AS shape")
+        .selectExpr(*UNIT_SERIES, "year_spend", f"{array(f'month_{i} / year_spend' for i in _MONTHS)} AS shape")
     )
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
     """Add each shape's k-means ``cluster_id``, and its ``squared_distance`` from the mean shape of that cluster."""
-    points = materialize(shapes, "shapes").withColumn("features", array_to_vector(F.col("shape")))
+    # Shapes that differ only in the last bits of a division are the same point.
+    point = "transform(shape, share -> rint(share * 1e9) / 1e9) AS point"
+    points = materialize(shapes.selectExpr("*", point), "shapes")
     # KMeans fails if it finds fewer starting points than k. Each of its starting steps finds at least one more.
-    k = points.select("shape").distinct().limit(clusters).count()
+    k = points.select("point").distinct().limit(clusters).count()
     if k < 2:
         return points.selectExpr(*shapes.columns, "0 AS cluster_id", "0D AS squared_distance")
-    assigned = KMeans(k=k, initSteps=k - 1, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
-    # The model's centres lag one step behind its last assignment, so the means are taken afresh.
-    means = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(f'avg(shape[{i}])' for i in _MONTHS)}) AS mean"))
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    assigned = KMeans(k=k, initSteps=k - 1, seed=seed, predictionCol="cluster_id").fit(vectors).transform(vectors)
+    # The model's centres lag one step behind its last assignment, so the k means are taken afresh.
+    means = assigned.groupBy("cluster_id").agg(F.expr(f"{array(f'avg(shape[{i}])' for i in _MONTHS)} AS mean"))
     distance = " + ".join(f"pow(shape[{i}] - mean[{i}], 2)" for i in _MONTHS)
-    # One row per cluster.
     return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
         *shapes.columns, "cluster_id", f"{distance} AS squared_distance"
     )

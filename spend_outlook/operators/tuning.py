@@ -58,7 +58,9 @@ def _one_step_losses(
     return losses[restore], (level + phi * trend)[restore]
 
 
-def _per_batch(series: DataFrame, search: Callable[[pa.Array, pa.Array], list], columns: Mapping[str, str]) -> DataFrame:
+def _per_batch(
+    series: DataFrame, search: Callable[[pa.ListArray, pa.StructArray], list], columns: Mapping[str, str]
+) -> DataFrame:
     """Each series' keys, and the ``columns`` that ``search`` makes of the values and start states of a batch."""
     names = [*UNIT_SERIES, *columns]
 

@@ -51,7 +51,9 @@ def accuracy_by_horizon(spark: SparkSession, source: Source, open_month: str = O
         F.expr("try_divide(sum(abs_error), sum(abs(billed))) AS weighted_error"),
     )
     medians = exact_median(cases, keys, "abs_error", "median_abs_error")
-    return means.join(medians, keys).select(*keys, "cases", "mean_abs_error", "median_abs_error", "bias", "weighted_error")
+    return means.join(medians, keys).select(
+        *keys, "cases", "mean_abs_error", "median_abs_error", "bias", "weighted_error"
+    )
 
 
 def backtest_models(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spend_outlook.functions.money import exact_sum
 from spend_outlook.functions.months import first_day, is_malformed_month, is_valid_month, months_apart
 from spend_outlook.operators.charges import CHARGE_IDENTITY, counted_charges, usable_charges
+from spend_outlook.operators.ranking import top_rows
 from spend_outlook.plans.common import OPEN_MONTH
 from spend_outlook.sources.tables import Source, Tables
 
@@ -30,13 +31,14 @@ def charge_quality(spark: SparkSession, source: Source, open_month: str = OPEN_M
     per_unit = tables.charges.groupBy(F.expr("coalesce(upper(csp), '(none)') AS csp"), "business_unit_id").agg(
         F.expr("count(*) AS charges"), *(F.expr(f"count_if({test}) AS {name}") for name, test in findings.items())
     )
+    unlisted = "business_unit_id IS NOT NULL AND fo_business_unit_id IS NULL"
     return (
         per_unit.join(tables.units, F.expr("business_unit_id = fo_business_unit_id"), "left")
         .groupBy("csp")
         .agg(
             F.expr("sum(charges) AS charges"),
             F.expr("sum(IF(business_unit_id IS NULL, charges, 0)) AS null_unit"),
-            F.expr("sum(IF(business_unit_id IS NOT NULL AND fo_business_unit_id IS NULL, charges, 0)) AS unlisted_unit"),
+            F.expr(f"sum(IF({unlisted}, charges, 0)) AS unlisted_unit"),
             *(F.expr(f"sum({name}) AS {name}") for name in findings),
         )
     )
@@ -59,7 +61,7 @@ def repeated_charge_impact(spark: SparkSession, source: Source, open_month: str
 
 
 def late_charge_lag(spark: SparkSession, source: Source) -> DataFrame:
-    """How each billing month's cost builds up in the months after it, to judge when a month is complete."""
+    """How each billing month's cost builds up in the months after it, to tell when a month is complete."""
     lags = (
         usable_charges(Tables(spark, source).charges)
         .groupBy("csp", "month", F.expr(f"{months_apart('month', 'loaded_at')} AS lag_months"))
@@ -118,4 +120,6 @@ def approx_heavy_units(spark: SparkSession, source: Source, one_in: int = 500) -
         .agg(F.expr("count(*) AS charges"))
     )
     per_provider = per_unit.groupBy("csp").agg(F.expr("sum(charges) AS provider_charges"))
-    return per_unit.join(per_provider, "csp").where(F.col("charges") * one_in >= F.col("provider_charges"))
+    # No more than that many units can each have that share.
+    largest = top_rows(per_unit, ["csp"], [F.desc("charges"), "bu_id"], one_in, "place").drop("place")
+    return largest.join(per_provider, "csp").where(F.col("charges") * one_in >= F.col("provider_charges"))

@@ -33,7 +33,7 @@ def forecast_damped(spark: SparkSession, source: Source, open_month: str = OPEN_
 
 
 def forecast_damped_log(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
-    """Twelve months of each long series under the damped trend on the log scale, for spend that moves by percentages."""
+    """The damped forecast of each long series on the log scale, for spend that changes by percentages."""
     series = long_own_series(Tables(spark, source), open_month)
     forecast = models.damped_log_forecast("spend", STANDARD)
     return horizon_rows(series.selectExpr("*", f"{forecast} AS forecast")).select(*_STEP, "forecast")
@@ -77,8 +77,9 @@ def spend_anomalies(spark: SparkSession, source: Source, open_month: str = OPEN_
     """The months whose spend was more than ``sigmas`` typical errors, and a cent, from what the model expected."""
     series = with_one_step_errors(long_own_series(Tables(spark, source), open_month))
     months = "arrays_zip(sequence(0, filled_months - 1), spend, expected)"
-    surprising = f"filter({months}, month -> abs(month.spend - month.expected) > {arrays.double(sigmas)} * sigma + 0.01D)"
-    return series.selectExpr(*UNIT_SERIES, "first_month", "sigma", f"inline({surprising}) AS (x, spend, expected)").selectExpr(
+    is_surprising = f"abs(month.spend - month.expected) > {arrays.double(sigmas)} * sigma + 0.01D"
+    surprises = f"inline(filter({months}, month -> {is_surprising})) AS (x, spend, expected)"
+    return series.selectExpr(*UNIT_SERIES, "first_month", "sigma", surprises).selectExpr(
         *UNIT_SERIES,
         "add_months(first_month, x) AS month",
         "spend",

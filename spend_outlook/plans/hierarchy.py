@@ -22,7 +22,8 @@ _PAIR_ISSUES = {
 def _missing_self_pairs(tables: Tables) -> DataFrame:
     """The pairs that receiving units would need in order to get their own cost."""
     self_pairs = tables.hierarchy.where("root_bu_id = bu_id").select("bu_id").distinct()
-    return receiving_units(tables.units).join(self_pairs, "bu_id", "left_anti").selectExpr("bu_id AS root_bu_id", "bu_id")
+    unpaired = receiving_units(tables.units).join(self_pairs, "bu_id", "left_anti")
+    return unpaired.selectExpr("bu_id AS root_bu_id", "bu_id")
 
 
 def hierarchy_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from spend_outlook.functions.arrays import doubles
 from spend_outlook.functions.months import first_day
 from spend_outlook.operators import pooling
 from spend_outlook.operators.charges import in_last_year, own_totals, usable_charges
@@ -28,7 +29,7 @@ def tune_shared_parameters(spark: SparkSession, source: Source, open_month: str
     """A grid of smoothing parameters, ranked per provider by the one-step errors of all its long series."""
     parameters = ("alpha", "beta", "phi")
     by_position = (
-        f"CAST(array({', '.join(str(getattr(c, name)) for c in _SHARED_GRID)})[candidate] AS DECIMAL(3,2)) AS {name}"
+        f"CAST({doubles(getattr(point, name) for point in _SHARED_GRID)}[candidate] AS DECIMAL(3,2)) AS {name}"
         for name in parameters
     )
     scores = (
@@ -70,7 +71,10 @@ def pooled_spend_model(
     return predicted.select(*UNIT_SERIES, "month", "spend", "recent_mean", "predicted")
 
 
-def spend_shape_clusters(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, clusters: int = 8) -> DataFrame:
-    """Units grouped by the shape of their last twelve closed months, so that patterns can be reviewed, not units."""
-    lines = usable_charges(in_last_year(Tables(spark, source).charges, open_month)).where("business_unit_id IS NOT NULL")
-    return cluster_shapes(year_shapes(own_totals(lines), first_day(open_month, -12)), clusters).drop("shape")
+def spend_shape_clusters(
+    spark: SparkSession, source: Source, open_month: str = OPEN_MONTH, clusters: int = 8
+) -> DataFrame:
+    """Units grouped by the shape of their last twelve closed months, to study a few patterns instead of every chart."""
+    lines = in_last_year(Tables(spark, source).charges, open_month).where("business_unit_id IS NOT NULL")
+    monthly = own_totals(usable_charges(lines))
+    return cluster_shapes(year_shapes(monthly, first_day(open_month, -12)), clusters).drop("shape")

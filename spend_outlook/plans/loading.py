@@ -64,8 +64,7 @@ def damped_state_update(
     states = ModelStates(spark, new_folder(spark, "states"), STANDARD.smoothing)
     for months in (is_early, ~is_early):
         states.advance(own_totals(counted_charges(charges.where(months), open_month)))
-    return (
-        states.table.read()
-        .where(is_long())
-        .selectExpr(*UNIT_SERIES, "last_month", "filled_months", "state.level AS final_level", "state.trend AS final_trend")
+    long_series = states.table.read().where(is_long())
+    return long_series.selectExpr(
+        *UNIT_SERIES, "last_month", "filled_months", "state.level AS final_level", "state.trend AS final_trend"
     )

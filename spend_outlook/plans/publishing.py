@@ -26,7 +26,9 @@ def _on_a_copy(
     return Customers([customer]), published
 
 
-def spend_forecast(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
     """The main job's stored rows for one provider: every unit's cleaned history and twelve months of forecast."""
     customers, published = _on_a_copy(spark, source)
     return published.read(run_forecast(spark, customers, _TRIAL, provider, trial_options(open_month)).providers)
@@ -62,7 +64,9 @@ def append_new_providers(spark: SparkSession, source: Source, open_month: str =
     return published.read()
 
 
-def append_forecast(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def append_forecast(
+    spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
     """The whole published table after a provider's new forecast has been loaded beside its old one."""
     _, published = _on_a_copy(spark, source)
     published.append(published_rows(fit_series(rolled_up_monthly(Tables(spark, source), open_month, provider))))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spend_outlook.functions.money import round_cents
 from spend_outlook.functions.months import first_day, months_apart
+from spend_outlook.operators.drawing import draw_charts
 from spend_outlook.operators.ranking import top_rows
 from spend_outlook.operators.reporting import (
     PUBLISHED_SERIES,
@@ -35,6 +36,12 @@ def chart_series(spark: SparkSession, source: Source, provider: str = "aws") ->
     return chart_table(tables.published, tables.units, provider)
 
 
+def chart_images(spark: SparkSession, source: Source, provider: str = "aws") -> DataFrame:
+    """One finished SVG chart for every published unit of a provider."""
+    tables = Tables(spark, source)
+    return draw_charts(tables.published, tables.units, provider)
+
+
 def forecast_bounds(spark: SparkSession, source: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """How far each published series' history and forecast reach, and how many forecast months are still ahead."""
     return series_bounds(dated_rows(Tables(spark, source).published), PUBLISHED_SERIES).selectExpr(

@@ -22,7 +22,7 @@ def monthly_spend(spark: SparkSession, source: Source, open_month: str = OPEN_MO
 
 
 def unit_catalog(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
-    """The units that a run considers: their level, length of history, and whether they are skipped for lack of costs."""
+    """The units that a run considers: their level, length of history, and whether they are skipped."""
     tables = Tables(spark, source)
     spans = series_spans(rolled_up_monthly(tables, open_month, provider), ["bu_id"])
     return (

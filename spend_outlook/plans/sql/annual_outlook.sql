@@ -6,8 +6,8 @@ WITH years AS (
            coalesce(sum(spend) FILTER (forecast_flag), 0) AS forecast_spend, sum(spend) AS total_spend
     FROM {{shared/settled_values}}
     GROUP BY ALL
+),
+shifted AS (
+    SELECT csp, fo_business_unit_id, calendar_year + 1 AS calendar_year, total_spend AS previous_total FROM years
 )
-SELECT *
-FROM years
-LEFT JOIN (SELECT csp, fo_business_unit_id, calendar_year + 1 AS calendar_year, total_spend AS previous_total FROM years)
-    USING (csp, fo_business_unit_id, calendar_year)
+SELECT * FROM years LEFT JOIN shifted USING (csp, fo_business_unit_id, calendar_year)

@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT *, CASE WHEN month BETWEEN 190001 AND 219912 AND month % 100 BETWEEN 1 AND 12 THEN month::VARCHAR END AS period,
+    SELECT *, CASE WHEN month BETWEEN 190001 AND 219912 AND month % 100 BETWEEN 1 AND 12
+                THEN month::VARCHAR END AS period,
            CASE WHEN regexp_full_match(cost, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                 THEN try_cast(trim(cost, ' ') AS DECIMAL(18, 6)) END AS amount
     FROM staged_charges

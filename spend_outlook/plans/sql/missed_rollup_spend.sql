@@ -5,6 +5,7 @@ WITH missed AS (
     EXCEPT
     SELECT root_bu_id, bu_id FROM bu_hierarchy
 )
-SELECT csp, root_bu_id AS bu_id, month, count(DISTINCT missed.bu_id) AS missed_members, sum(coalesce(cost, 0)) AS missed_cost
+SELECT csp, root_bu_id AS bu_id, month, count(DISTINCT missed.bu_id) AS missed_members,
+       sum(coalesce(cost, 0)) AS missed_cost
 FROM missed JOIN {{shared/counted_charges}} USING (bu_id)
 GROUP BY csp, root_bu_id, month

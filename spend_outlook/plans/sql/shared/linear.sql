@@ -1,5 +1,6 @@
 -- Needs `series` and `method`. The least-squares line, extended and floored at 0.
-SELECT *, (last_month + to_months(horizon))::DATE AS month, greatest(0, intercept + slope * (n - 1 + horizon)) AS forecast
+SELECT *, (last_month + to_months(horizon))::DATE AS month,
+       greatest(0, intercept + slope * (n - 1 + horizon)) AS forecast
 FROM (
     SELECT csp, bu_id, n, max(month) AS last_month,
            CASE WHEN n = 1 THEN max(y) ELSE regr_intercept(y, t - 1) END AS intercept,

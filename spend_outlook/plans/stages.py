@@ -160,7 +160,9 @@ def history_classes(spark: SparkSession, source: Source, open_month: str = OPEN_
     return observed_month_counts(spark, source, open_month).selectExpr("*", f"{is_long()} AS is_long_history")
 
 
-def catalog_history(spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def catalog_history(
+    spark: SparkSession, source: Source, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
     """Every catalog unit's history class; one without costs is short."""
     return rollups.unit_catalog(spark, source, provider, open_month).drop("month_count", "is_skipped")
 

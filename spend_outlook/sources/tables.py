@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from spend_outlook.errors import SchemaError
@@ -46,7 +48,7 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def _coerced(declared: StructField, stored: DataType) -> str:
-    """Ids, flags and text must convert. Amounts are never rounded, and unusable ones become null."""
+    """Ids, flags and text must convert. Amounts keep their precision, or are null if unusable. Times are in UTC."""
     match declared.dataType, stored:
         case (DoubleType(), _) | (DecimalType(), DoubleType() | FloatType()):
             return finite(f"try_cast({declared.name} AS DOUBLE)")
@@ -54,6 +56,8 @@ def _coerced(declared: StructField, stored: DataType) -> str:
             return declared.name
         case DecimalType(), StringType():
             return parse_cost(declared.name)
+        case TimestampNTZType(), TimestampType():
+            return f"timestampadd(MICROSECOND, unix_micros({declared.name}), TIMESTAMP_NTZ '1970-01-01')"
         case _:
             return f"CAST({declared.name} AS {declared.dataType.simpleString()})"
 

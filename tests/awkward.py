@@ -8,7 +8,8 @@ from spend_outlook.functions.months import first_day, shift_month
 
 PROVIDERS = ["aws", "AWS", "Aws", "azure", "gcp"]
 ODD_PROVIDERS = [None, "", "aws ", "GCP ", "007", "a/b=%20*", "wölkchen", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
-ODD_MONTHS = [None, "", "202500", "202513", "189912", "220001", "2025-04", "202504\n", " 202504", "+20254", "２０２５０２"]
+ODD_MONTHS = [None, "", "202500", "202513", "189912", "220001"]
+ODD_MONTHS += ["2025-04", "202504\n", " 202504", "+20254", "２０２５０２"]
 LONG_IDS = [-(2**63), -7, 0, 2**63 - 1]
 UNIT_IDS = [*range(1, 25), *LONG_IDS]
 ANY_UNIT = [*UNIT_IDS, 98, 99, None]

@@ -40,6 +40,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = np.array([a == b for a, b in zip(ours.to_pylist(), theirs.to_pylist(), strict=True)])
         wrong = np.flatnonzero(~same)
-        assert not wrong.size, (
-            f"{wrong.size} rows differ in {name}: {left.take(wrong[:3]).to_pylist()} != {right.take(wrong[:3]).to_pylist()}"
-        )
+        examples = [side.take(wrong[:3]).to_pylist() for side in (left, right)]
+        assert not wrong.size, f"{wrong.size} rows differ in {name}: {examples[0]} != {examples[1]}"

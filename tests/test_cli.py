@@ -57,7 +57,7 @@ def test_faulty_settings_are_refused(tmp_path, text):
         Customers.from_toml(tmp_path / "customers.toml")
 
 
-def test_forecast_and_then_report(spark, company, tmp_path):
+def test_forecast_then_report_and_draw(spark, company, tmp_path, capsys):
     settings = tmp_path / "customers.toml"
     settings.write_text(f"[customers.acme]\nsource = '{company}'\npublished = '{tmp_path / 'published'}'")
     acme = ["--settings", str(settings), "--customer", "Acme"]
@@ -65,6 +65,8 @@ def test_forecast_and_then_report(spark, company, tmp_path):
     assert main(["forecast", *acme, "--open-month", OPEN_MONTH]) == 0
     assert main(["report", *acme, "--output", str(tmp_path / "report")]) == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 45
+    assert main(["draw", *acme, "--unit", "11"]) == 0
+    assert "Platform  (BU ID: 11)</text>" in capsys.readouterr().out
 
 
 def test_a_query_gets_the_arguments_that_it_takes(spark, company, capsys):

@@ -103,7 +103,8 @@ def test_the_scheduled_run_records_its_failure_and_then_its_success(spark, tmp_p
     run = (7, "Acme", "Spend Outlook", "prod", datetime.now(UTC).date())
     with pytest.raises(NoRowsError):
         run_scheduled(spark, setup.customers, "acme", OPTIONS)
-    assert bag(setup.task_log.read().drop("updated_at")) == bag([(*run, "failed", "Found no monthly spend to forecast")])
+    failure = (*run, "failed", "Found no monthly spend to forecast")
+    assert bag(setup.task_log.read().drop("updated_at")) == bag([failure])
 
     write_company(tmp_path / "tables")
     run_scheduled(spark, setup.customers, "acme", OPTIONS)

@@ -53,7 +53,8 @@ def test_the_pooled_model_has_every_case_and_does_not_see_the_future(spark, awkw
         for position in range(6, row.filled_months):
             month = np.datetime64(row.first_month, "M") + position
             if np.datetime64("2025-12") <= month <= np.datetime64("2026-05"):
-                expected[row.csp, row.bu_id, month.item()] = row.spend[position], np.mean(row.spend[position - 3 : position])
+                recent_mean = np.mean(row.spend[position - 3 : position])
+                expected[row.csp, row.bu_id, month.item()] = row.spend[position], recent_mean
     cases = {row[:3]: row for row in learning.pooled_spend_model(spark, awkward_tables).collect()}
     assert cases.keys() == expected.keys()
     assert all(case[3:5] == pytest.approx(expected[key]) for key, case in cases.items())
@@ -72,14 +73,15 @@ def test_with_nothing_to_learn_from_the_pooled_model_is_the_recent_mean(spark, t
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, folder):
     shapes = defaultdict(lambda: np.zeros(12))
-    year = own_monthly(Tables(spark, folder), OPEN_MONTH).where("month BETWEEN '2025-06-01' AND '2026-05-01' AND cost > 0")
-    for row in year.collect():
+    year = own_monthly(Tables(spark, folder), OPEN_MONTH).where("month BETWEEN '2025-06-01' AND '2026-05-01'")
+    for row in year.where("cost > 0").collect():
         shapes[row.csp, row.bu_id][row.month.month - 1] = row.cost
     rows = learning.spend_shape_clusters(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(shapes)
     points = np.array([shapes[row[:2]] / row.year_spend for row in rows])
     labels = np.array([row.cluster_id for row in rows])
-    distances = [((point - points[labels == label].mean(0)) ** 2).sum() for point, label in zip(points, labels, strict=True)]
+    means = np.array([points[labels == label].mean(axis=0) for label in labels])
+    distances = ((points - means) ** 2).sum(axis=1)
     assert points.sum(axis=1) == pytest.approx(1)
     assert set(labels) <= set(range(8))
     assert [row.squared_distance for row in rows] == pytest.approx(distances, abs=1e-9)
@@ -137,7 +139,8 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, medium_tables, a
     for row in rows:
         ordered, n = sorted(costs[row[:2]]), row.charges
         for share, estimate in zip((0.25, 0.5, 0.75, 0.99), row[3:], strict=True):
-            assert ordered[max(floor((share - 0.002) * n) - 1, 0)] <= estimate <= ordered[min(ceil((share + 0.002) * n), n - 1)]
+            lowest, highest = max(floor((share - 0.002) * n) - 1, 0), min(ceil((share + 0.002) * n), n - 1)
+            assert ordered[lowest] <= estimate <= ordered[highest]
 
 
 def test_estimated_unit_counts_are_within_three_percent(spark, medium_tables, awkward_tables):

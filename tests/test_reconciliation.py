@@ -8,49 +8,57 @@ from spend_outlook.sources.tables import Tables
 from tests.samples import write_company
 
 
-def providers(spark, folder, **arguments):
-    """Per provider: the summing matrix, and the base and reconciled forecasts of own and of receiving series."""
-    rows = forecast_reconciled(spark, folder, **arguments).collect()
-    pairs = {tuple(pair) for pair in Tables(spark, folder).hierarchy.dropna().collect()}
-    for provider in {row.csp for row in rows}:
+class Problem:
+    """One provider's reconciliation as dense matrices, with a row per series and a column per month."""
+
+    def __init__(self, rows, pairs):
         series = {}
-        for row in sorted((row for row in rows if row.csp == provider), key=lambda row: row.month):
+        for row in sorted(rows, key=lambda row: row.month):
             series.setdefault((row.level, row.bu_id), []).append(row)
         for months in series.values():
             assert [row.month for row in months] == [first_day(OPEN_MONTH, step) for step in range(12)]
-        own, roots = ([key for key in series if (key[0] == "Own") == is_own] for is_own in (True, False))
+        own, units, totals = ([key for key in series if key[0] == level] for level in ("Own", "BU Level", "TOTAL"))
         # All company-wide units are the same series, which counts once.
-        totals = [key for key in roots if key[0] == "TOTAL"]
         for total in totals[1:]:
             assert [row[4:] for row in series[total]] == [pytest.approx(row[4:]) for row in series[totals[0]]]
-            roots.remove(total)
-        summing = np.array([[level == "TOTAL" or (root, unit) in pairs for _, unit in own] for level, root in roots], float)
-        values = {key: [(row.base_forecast, row.reconciled_forecast) for row in months] for key, months in series.items()}
-        yield summing, *np.moveaxis([values[key] for key in own], 2, 0), *np.moveaxis([values[key] for key in roots], 2, 0)
+        keys = [*own, *units, totals[0]]
+
+        memberships = [[(root, unit) in pairs for _, unit in own] for _, root in units]
+        self.summing = np.vstack([np.eye(len(own)), *memberships, np.ones(len(own))])
+        self.base = np.array([[row.base_forecast for row in series[key]] for key in keys])
+        self.reconciled = np.array([[row.reconciled_forecast for row in series[key]] for key in keys])
+        self.own = slice(len(own))
+        self._scale = np.sqrt(self.summing @ (np.abs(self.base[self.own]).mean(axis=1, keepdims=True) + 0.01))
+
+    def summed(self, forecasts):
+        return self.summing @ forecasts[self.own]
 
+    def change(self, forecasts):
+        return (((forecasts - self.base) / self._scale) ** 2).sum()
 
-def change(summing, own_base, root_base, own):
-    """The weighted squared change from the base forecasts, and the own forecasts that make it least."""
-    sizes = np.abs(own_base).mean(axis=1, keepdims=True) + 0.01
-    scale = np.sqrt(np.vstack([sizes, summing @ sizes]))
-    design, target = np.vstack([np.eye(len(sizes)), summing]) / scale, np.vstack([own_base, root_base]) / scale
-    return ((design @ own - target) ** 2).sum(), np.linalg.lstsq(design, target)[0]
+    def optimum(self):
+        return self.summing @ np.linalg.lstsq(self.summing / self._scale, self.base / self._scale)[0]
+
+
+def problems(spark, folder, **arguments):
+    rows = forecast_reconciled(spark, folder, **arguments).collect()
+    pairs = {tuple(pair) for pair in Tables(spark, folder).hierarchy.dropna().collect()}
+    return [Problem([row for row in rows if row.csp == provider], pairs) for provider in {row.csp for row in rows}]
 
 
 def test_the_result_is_the_least_squares_solution_even_with_loops_and_second_owners(spark, awkward_tables):
-    for summing, own_base, own, root_base, roots in providers(spark, awkward_tables, tolerance=1e-8):
-        assert roots == pytest.approx(summing @ own, abs=1e-6)
-        assert own == pytest.approx(change(summing, own_base, root_base, own)[1], abs=0.01)
+    for problem in problems(spark, awkward_tables, tolerance=1e-8):
+        assert problem.reconciled == pytest.approx(problem.summed(problem.reconciled), abs=1e-6)
+        assert problem.reconciled == pytest.approx(problem.optimum(), abs=0.01)
 
 
 def test_the_default_tolerance_adds_up_exactly_and_comes_close_to_the_least_change(spark, small_tables):
     made = least = bottom_up = 0
-    for summing, own_base, own, root_base, roots in providers(spark, small_tables):
-        assert roots == pytest.approx(summing @ own, abs=1e-6)
-        ours, best = change(summing, own_base, root_base, own)
-        made += ours
-        least += change(summing, own_base, root_base, best)[0]
-        bottom_up += change(summing, own_base, root_base, own_base)[0]
+    for problem in problems(spark, small_tables):
+        assert problem.reconciled == pytest.approx(problem.summed(problem.reconciled), abs=1e-6)
+        made += problem.change(problem.reconciled)
+        least += problem.change(problem.optimum())
+        bottom_up += problem.change(problem.summed(problem.base))
     assert least <= made < 1.001 * least < bottom_up
 
 

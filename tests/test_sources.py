@@ -1,3 +1,4 @@
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -34,10 +35,17 @@ def test_other_spellings_and_types_are_converted_without_rounding_costs(spark):
 
 
 def test_costs_stored_as_text_are_read_leniently(spark, company):
-    text = Tables(spark, company).charges.limit(2).selectExpr("* EXCEPT (cost)", "IF(charge_id = 0, '2.5', 'n/a') AS cost")
+    lines = Tables(spark, company).charges.limit(2)
+    text = lines.selectExpr("* EXCEPT (cost)", "IF(charge_id = 0, '2.5', 'n/a') AS cost")
     assert bag(Tables(spark, {"chargeback": text}).charges.select("cost")) == bag([(Decimal("2.5"),), (None,)])
 
 
+def test_times_with_a_zone_are_read_as_utc(spark, company):
+    lines = Tables(spark, company).charges
+    zoned = lines.selectExpr("* EXCEPT (loaded_at)", "TIMESTAMP '2024-05-01 01:30:00+02:00' AS loaded_at")
+    assert Tables(spark, {"chargeback": zoned}).charges.first().loaded_at == datetime(2024, 4, 30, 23, 30)
+
+
 def test_queries_run_on_catalog_tables(spark, company):
     spark.sql("CREATE DATABASE finance")
     for table in ("chargeback", "business_units", "bu_hierarchy"):
