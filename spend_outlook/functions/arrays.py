@@ -71,33 +71,23 @@ def minus(left: str, right: str) -> str:
 
 def at_least(values: str, floor: str) -> str:
     """The values, raised to a floor."""
-    return let("transform(_raised, _value -> greatest(_value, _floor))", _raised=values, _floor=floor)
+    return let(f"transform({values}, _value -> greatest(_value, _floor))", _floor=floor)
 
 
-def quantile(ascending: str, share: float) -> str:
-    """The exact quantile of sorted values, interpolated linearly between its two neighbours."""
-    return let(
-        f"_below + (_position - floor(_position)) * ({ascending}[int(ceil(_position))] - _below)",
-        _position=f"{double(share)} * (size({ascending}) - 1)",
-        _below=f"{ascending}[int(floor(_position))]",
-    )
+def _quartile(ascending: str, quarters: int) -> str:
+    position = f"({quarters} * (size({ascending}) - 1))"
+    below, above = f"{ascending}[int({position} / 4)]", f"{ascending}[int(({position} + 3) / 4)]"
+    return f"{below} + {position} % 4 / 4 * ({above} - {below})"
 
 
 def quartiles(values: str) -> str:
-    """A struct of the exact first and third quartiles, ``q1`` and ``q3``."""
-    return let(
-        f"named_struct('q1', {quantile('_sorted', 0.25)}, 'q3', {quantile('_sorted', 0.75)})",
-        _sorted=f"sort_array({values})",
-    )
+    """A struct of the exact quartiles ``q1`` and ``q3``, each interpolated linearly between its two neighbours."""
+    box = f"named_struct('q1', {_quartile('_sorted', 1)}, 'q3', {_quartile('_sorted', 3)})"
+    return let(box, _sorted=f"sort_array({values})")
 
 
 def within_fences(values: str, box: str, fence_width: float) -> str:
     """The values, limited to ``fence_width`` interquartile ranges beyond the quartiles in ``box``."""
-    return let(
-        "transform(_fenced, _value -> least(greatest(_value, _lower), _upper))",
-        _fenced=values,
-        _box=box,
-        _reach=f"{double(fence_width)} * (_box.q3 - _box.q1)",
-        _lower="_box.q1 - _reach",
-        _upper="_box.q3 + _reach",
-    )
+    reach = f"{double(fence_width)} * (_box.q3 - _box.q1)"
+    fences = let(f"array(_box.q1 - {reach}, _box.q3 + {reach})", _box=box)
+    return let(f"transform({values}, _value -> least(greatest(_value, _fences[0]), _fences[1]))", _fences=fences)

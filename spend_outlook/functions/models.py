@@ -2,8 +2,7 @@
 
 The damped-trend model keeps a state, a struct of ``level`` and ``trend``. Each month it predicts
 ``level + phi * trend`` and corrects both by a share of the error. That is the error-correction form of the
-usual recurrence (Hyndman, Koehler, Ord and Snyder, *Forecasting with Exponential Smoothing*, 2008); it keeps
-a constant series exactly constant.
+usual recurrence (Hyndman, Koehler, Ord and Snyder, *Forecasting with Exponential Smoothing*, 2008).
 """
 
 from itertools import accumulate
@@ -18,14 +17,13 @@ START_WINDOW = 10
 
 def line_fit(values: str) -> str:
     """The least-squares line at x = 0, 1, ... as a struct of ``intercept`` and ``slope``; flat for one value."""
-    moment = total("transform(_offsets, (_offset, _x) -> (_x - _centre) * _offset)")
+    # Measuring from the first value makes the slope of a constant series exactly 0.
+    count, centre = "double(size(_points))", "(size(_points) - 1) / 2"
+    moment = total(f"transform(_points, (_point, _x) -> (_x - {centre}) * (_point - _points[0]))")
     return let(
-        f"named_struct('intercept', _points[0] + {mean('_offsets')} - _slope * _centre, 'slope', _slope)",
+        f"named_struct('intercept', {total('_points')} / {count} - _slope * {centre}, 'slope', _slope)",
         _points=values,
-        _count="double(size(_points))",
-        _centre="(_count - 1) / 2",
-        _offsets="transform(_points, _point -> _point - _points[0])",
-        _slope=f"IF(_count > 1, {moment} / (_count * (_count * _count - 1) / 12), 0D)",
+        _slope=f"IF({count} > 1, 12 * {moment} / (pow({count}, 3) - {count}), 0D)",
     )
 
 
@@ -54,9 +52,14 @@ def start_state(values: str) -> str:
     A short series starts from its first value and first change. From ten values on, it starts from the line
     through the first ten, read off one month before the first.
     """
+    centre = (START_WINDOW + 1) / 2
+    spread = sum((x - centre) ** 2 for x in range(1, START_WINDOW + 1))
+    # Values at the same distance from the centre pull the slope in opposite directions.
+    pulls = (f"{centre - x}D * (_head[{START_WINDOW - x}] - _head[{x - 1}])" for x in range(1, int(centre) + 1))
+    average = f"{total(f'slice(_head, 1, {START_WINDOW})')} / {START_WINDOW}"
     from_line = let(
-        "named_struct('level', _start.intercept - _start.slope, 'trend', _start.slope)",
-        _start=line_fit(f"slice(_head, 1, {START_WINDOW})"),
+        f"named_struct('level', {average} - {centre}D * _slope, 'trend', _slope)",
+        _slope=f"({' + '.join(pulls)}) / {spread}D",
     )
     from_first_change = "named_struct('level', _head[0], 'trend', coalesce(get(_head, 1) - _head[0], 0D))"
     return let(f"IF(size(_head) < {START_WINDOW}, {from_first_change}, {from_line})", _head=values)

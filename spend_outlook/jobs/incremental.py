@@ -40,12 +40,12 @@ class MonthlyTotals:
             self.table.replace(increments, label)
             return
         with cached(increments):
-            stored = self.table.read(self.table.partitions_of(increments))
-            self.table.replace(_merged(stored.unionByName(increments)), label)
+            self.table.update(self.table.partitions_of(increments), lambda stored: _merged(stored, increments), label)
 
 
-def _merged(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("csp", "bu_id", "month").agg(
+def _merged(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    both = stored.unionByName(increments)
+    return both.groupBy("csp", "bu_id", "month").agg(
         F.expr("sum(charges) AS charges"),
         F.expr("sum(cost) AS cost"),
         F.expr("min(first_batch) AS first_batch"),

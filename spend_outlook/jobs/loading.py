@@ -98,6 +98,6 @@ class CostTable:
         changes = winners.selectExpr(
             "*", f"TIMESTAMP_NTZ '{loaded_at:%Y-%m-%d %H:%M:%S.%f}' AS loaded_at", "true AS from_delivery"
         )
-        self.table.replace(upsert(self.table.read(months), changes, ["charge_id"]), partitions=months)
+        self.table.update(months, lambda stored: upsert(stored, changes, ["charge_id"]))
         log.info("Merged a delivery: %s", counts)
         return counts

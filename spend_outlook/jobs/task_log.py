@@ -42,4 +42,4 @@ class TaskLog:
         self._update(report)
 
     def _update(self, latest: DataFrame) -> None:
-        self.table.replace(apply_reports(self.table.read(self.table.partitions_of(latest)), latest))
+        self.table.update(self.table.partitions_of(latest), lambda log: apply_reports(log, latest))

@@ -51,19 +51,18 @@ def pack_series(monthly: DataFrame, keys: Sequence[str] = UNIT_SERIES) -> DataFr
         .repartition(*keys)
         .groupBy(*reversed(keys))
         .agg(F.expr("sort_array(collect_list(struct(number, amount))) AS points"))
-        .selectExpr(*keys, "points.number AS month_numbers", "points.amount AS amounts")
     )
-    first, final = "month_numbers[0]", last("month_numbers")
-    gap = "array_repeat(double(NULL), month_numbers[i] - month_numbers[greatest(i - 1, 0)] - 1)"
-    padded = f"flatten(transform(amounts, (amount, i) -> concat({gap}, array(amount))))"
+    first, final = "points[0].number", f"{last('points')}.number"
+    gap = "array_repeat(double(NULL), point.number - points[greatest(i - 1, 0)].number - 1)"
+    padded = f"flatten(transform(points, (point, i) -> concat({gap}, array(point.amount))))"
     return gathered.selectExpr(
         *keys,
         f"{numbered_month(first)} AS first_month",
         f"{numbered_month(final)} AS last_month",
-        "month_numbers",
-        "size(amounts) AS observed_months",
+        "points.number AS month_numbers",
+        "size(points) AS observed_months",
         f"{final} - {first} + 1 AS filled_months",
-        f"IF({final} - {first} < size(amounts), amounts, {padded}) AS billed",
+        f"IF({final} - {first} < size(points), points.amount, {padded}) AS billed",
     ).selectExpr("*", f"transform(billed, amount -> {non_negative('amount')}) AS spend")
 
 

@@ -13,6 +13,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Fitting costs far more per byte than scanning, so even small partitions are worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams and iterative jobs run the same stages again and again. Let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

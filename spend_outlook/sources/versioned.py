@@ -9,15 +9,18 @@ Spark writes every change to a folder of its own, and readers ignore that folder
       0000000003.replace.june.77d0/    part=GCP/               <- stopped halfway, never read
 
 A change can carry a label, such as a batch number. It becomes visible together with the rows, which lets a
-restarted job see exactly what it has already done. Jobs may write different partitions at the same time;
-each partition is meant to have one writer at a time. Nothing is ever deleted.
+restarted job see exactly what it has already done. Nothing is ever deleted.
+
+Jobs may write different partitions at the same time. There are no locks: an update checks just before its marker
+that its partitions have not changed, which leaves a window of a few file system calls.
 """
 
 import re
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +41,10 @@ class Mode(StrEnum):
     OVERWRITE = "overwrite"  # hides them all
 
 
+class _Overtaken(Exception):
+    """The rows that a change was made from are no longer current."""
+
+
 @dataclass(frozen=True)
 class _Version:
     path: str
@@ -97,15 +104,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Later changes don't affect the result."""
-        paths = [
-            path
-            for partition, folders in self.folders().items()
-            if partitions is None or partition in partitions
-            for path in folders
-        ]
-        if not paths:
-            return self._conformed(self._spark.range(0).selectExpr(*(f"NULL AS {n}" for n in self._schema.names)))
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read(self._paths(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which ``rows`` fall."""
@@ -121,6 +120,15 @@ class VersionedTable:
         with self.change(rows, Mode.REPLACE, label, partitions):
             pass
 
+    def update(self, partitions: Collection[str], rewrite: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Replace partitions by what ``rewrite`` makes of their rows. Start over if another job changes them first."""
+        while True:
+            paths = self._paths(partitions)
+            with suppress(_Overtaken), self.change(rewrite(self._read(paths)), Mode.REPLACE, label, partitions):
+                if self._paths(partitions) != paths:
+                    raise _Overtaken
+                return
+
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         with self.change(rows, Mode.OVERWRITE, label):
@@ -144,6 +152,16 @@ class VersionedTable:
         yield written
         target.add_marker(_MARKER)
 
+    def _paths(self, partitions: Collection[str] | None) -> list[str]:
+        chosen = (paths for name, paths in self.folders().items() if partitions is None or name in partitions)
+        return sorted(chain.from_iterable(chosen))
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = (f"NULL AS {name}" for name in self._schema.names)
+            return self._conformed(self._spark.range(1).limit(0).selectExpr(*nulls))
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)

@@ -59,6 +59,19 @@ def test_two_jobs_may_change_different_partitions_at_once(spark, tmp_path, table
     assert bag(other_job.read()) == bag([("a", 7), ("b", 8)])
 
 
+def test_an_update_that_is_overtaken_starts_over_and_loses_nothing(spark, tmp_path, table):
+    other_job, attempts = VersionedTable(spark, str(tmp_path), SCHEMA, "kind"), []
+
+    def doubled(rows):
+        if not attempts:
+            other_job.append(frame(spark, [("a", 5)], SCHEMA))
+        attempts.append(rows)
+        return rows.selectExpr("kind", "2 * amount AS amount")
+
+    table.update(["a"], doubled)
+    assert (len(attempts), bag(table.read(["a"]))) == (2, bag([("a", 2), ("a", 2), ("a", 10)]))
+
+
 def test_a_label_cannot_leave_the_folder(table):
     with pytest.raises(SettingsError):
         table.append(table.read(), "../elsewhere")
