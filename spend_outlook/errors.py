@@ -13,6 +13,10 @@ class SchemaError(SpendOutlookError):
     """An input table lacks a declared column."""
 
 
+class UnitIdError(SpendOutlookError):
+    """The register lists a unit twice, or without an id."""
+
+
 class MalformedMonthError(SpendOutlookError):
     """A cost line names a billing month that is not ``yyyyMM``."""
 

@@ -12,7 +12,7 @@ from spend_outlook.customers import Customers
 from spend_outlook.errors import NoRowsError
 from spend_outlook.functions.months import current_month
 from spend_outlook.operators.charges import counted_charges, for_provider, own_totals
-from spend_outlook.operators.checks import require_valid_months
+from spend_outlook.operators.checks import checked_unit_count, require_valid_months
 from spend_outlook.operators.forecasting import fit_series, published_rows, run_counts
 from spend_outlook.operators.reporting import preview
 from spend_outlook.operators.rollup import roll_up
@@ -72,7 +72,7 @@ def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -
     The fits, one short row per series, are cached, so that counting, logging and writing share one scan of
     the cost lines.
     """
-    catalog_size = catalog_units(tables.units).count()
+    catalog_size = checked_unit_count(catalog_units(tables.units))
     if not options.set_aside_malformed:
         require_valid_months(charges)
     monthly = roll_up(own_totals(counted_charges(charges, options.open_month)), tables.units, tables.hierarchy)

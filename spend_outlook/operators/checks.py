@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError
+from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
 from spend_outlook.functions.months import is_malformed_month
 
 
@@ -20,6 +20,14 @@ def require_rows(rows: DataFrame, what: str) -> DataFrame:
     return rows
 
 
+def checked_unit_count(catalog: DataFrame) -> int:
+    """The number of units in a catalog. Fails unless each has an id of its own, or costs could count twice."""
+    units, ids = catalog.selectExpr("count(*)", "count(DISTINCT bu_id)").first()
+    if units != ids:
+        raise UnitIdError(f"The register lists {units} units under only {ids} ids")
+    return units
+
+
 def require_valid_months(charges: DataFrame) -> DataFrame:
     """Return ``charges``, or fail if one has a malformed month. A missing month is not malformed."""
     example = charges.where(is_malformed_month("month")).select("month").first()

@@ -98,9 +98,15 @@ class VersionedTable:
         return current
 
     def superseded_folders(self) -> list[str]:
-        """The Parquet folders that new readers no longer need, for a retention job to expire."""
-        written = {version.folder_of(name) for version in self._versions() for name in version.partitions}
-        return sorted(written.difference(*self.folders().values()))
+        """The folders that new readers no longer need, in the order in which a retention job may expire them.
+
+        A change of which nothing is current is listed as a whole, and takes its label with it. The latest never is.
+        """
+        current, superseded = set(self._paths(None)), []
+        for version in self._versions()[:-1]:
+            written = set(map(version.folder_of, version.partitions))
+            superseded += sorted(written - current) if written & current else [version.path]
+        return superseded
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all partitions. Later changes don't affect the result."""
@@ -129,6 +135,12 @@ class VersionedTable:
                     raise _Overtaken
                 return
 
+    def compact(self) -> None:
+        """Gather each partition that appends have spread over several folders into files of a good size."""
+        scattered = [partition for partition, paths in self.folders().items() if len(paths) > 1]
+        if scattered:
+            self.update(scattered, lambda rows: self._with_partition(rows).hint("rebalance", _PART))
+
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""
         with self.change(rows, Mode.OVERWRITE, label):
@@ -143,9 +155,7 @@ class VersionedTable:
             raise SettingsError(f"A label may hold only letters, digits, hyphens and underscores: {label!r}")
         sequence = 1 + max((int(name.split(".")[0]) for name in self._version_names()), default=0)
         target = self._folder / f"{sequence:010d}.{mode}.{label}.{uuid4().hex}"
-        self._conformed(rows).selectExpr("*", f"{self._partition} AS {_PART}").write.partitionBy(_PART).parquet(
-            target.path
-        )
+        self._with_partition(self._conformed(rows)).write.partitionBy(_PART).parquet(target.path)
         written = _partitions_among(target.names())
         for partition in set(partitions) - written:
             (target / f"{_PART}={partition}").create()
@@ -167,6 +177,9 @@ class VersionedTable:
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema)
         )
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self._partition} AS {_PART}")
+
     def _version_names(self) -> list[str]:
         return [name for name in self._folder.names() if re.match(r"[0-9]{10}\.", name)]
 

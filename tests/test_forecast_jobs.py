@@ -17,13 +17,13 @@ from spend_outlook import (
     run_resumable,
     run_scheduled,
 )
-from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError
+from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
 from spend_outlook.jobs.scheduled import customer_outcomes
 from spend_outlook.jobs.task_log import TaskLog
 from spend_outlook.sources import schemas
 from spend_outlook.sources.files import Folder
 from spend_outlook.sources.published import PublishedFolder, Swap
-from tests.samples import COSTS, FAILURE, OPEN_MONTH, PUBLISHED, bag, frame, write_company
+from tests.samples import COSTS, FAILURE, OPEN_MONTH, PUBLISHED, UNITS, bag, frame, write_company
 
 OPTIONS = RunOptions(OPEN_MONTH)
 
@@ -70,6 +70,8 @@ def test_the_open_month_is_the_current_one_by_default():
         ("acme", "", {}, SettingsError),
         ("acme", "azure", {}, NoRowsError),
         ("acme", "aws", {"business_units": [(2, "Unallocated", False, True)]}, NoRowsError),
+        ("acme", "aws", {"business_units": [*UNITS, UNITS[0]]}, UnitIdError),
+        ("acme", "aws", {"business_units": [*UNITS, (None, "All", True, False)]}, UnitIdError),
         ("acme", "aws", {"costs": [*COSTS, ("aws", 10, "2024-01", 1)]}, MalformedMonthError),
     ],
 )

@@ -42,6 +42,15 @@ def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_keep_their_r
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=a"]
 
 
+def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, tmp_path, table):
+    table.append(frame(spark, FIRST, SCHEMA))
+    earlier = sorted(map(str, tmp_path.iterdir()))
+    table.compact()
+    assert bag(table.read()) == bag(FIRST * 2)
+    assert len(table.read().inputFiles()) == 2
+    assert table.superseded_folders() == earlier
+
+
 def test_a_failed_write_shows_neither_rows_nor_label(spark, table):
     rows = frame(spark, [("a", 7), ("b", 8)], SCHEMA)
     with pytest.raises(Exception, match=FAILURE):
