@@ -89,8 +89,8 @@ class CostTable:
         lines = typed_delivery(staged)
         loadable = lines.where("status = 'loaded'").drop("cost_lost", "status")
         winners = materialize(latest_rows(loadable, ["charge_id"], ["line_id"]).drop("line_id"), "delivery")
-        corrected = self.table.read().join(winners, "charge_id", "left_semi").select("charge_id", "month")
-        corrected = materialize(corrected.distinct(), "delivery")
+        stored_ids = self.table.read().select("charge_id", "month")
+        corrected = materialize(stored_ids.join(winners, "charge_id", "left_semi"), "delivery")
 
         updated = corrected.select("charge_id").distinct().count()
         counts = MergeCounts(updated, winners.count() - updated, lines.where("status <> 'loaded'").count())

@@ -21,7 +21,8 @@ def distinct_pairs(hierarchy: DataFrame) -> DataFrame:
 def receiving_pairs(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
     """The distinct pairs whose root is a receiving unit. Members may be any id, listed or not."""
     roots = receiving_units(units).withColumnRenamed("bu_id", "root_bu_id")
-    return distinct_pairs(hierarchy.join(roots, "root_bu_id", "left_semi"))
+    # Removing repeats after the join would rely on its partitioning, and Spark could then not split a large root.
+    return distinct_pairs(hierarchy).join(roots, "root_bu_id", "left_semi")
 
 
 def sum_totals(totals: DataFrame, *keys: str) -> DataFrame:

@@ -5,18 +5,29 @@ import re
 import pytest
 
 from spend_outlook.plans import accuracy, charge_checks, coherence, forecasts, history, reports, rollups, runs, stages
+from spend_outlook.sources.tables import Tables
 
 
 @pytest.fixture
 def large_tables(spark):
-    """Plan as if no table were small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Plan as if no table were small enough to broadcast, and as if a few kilobytes made a large partition."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    usual = {name: spark.conf.get(name) for name in scaled_down}
+    for name, value in scaled_down.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name, value in usual.items():
+        spark.conf.set(name, value)
 
 
-def explained(rows, capsys, mode="simple"):
-    rows.explain(mode)
+def explained(rows, capsys):
+    rows.explain()
     return capsys.readouterr().out
 
 
@@ -58,6 +69,15 @@ def test_the_forecast_reads_four_columns_of_the_cost_lines_once(spark, small_tab
     assert "Not(EqualTo(month,202606))" in scan
 
 
+def test_a_root_with_most_members_is_split_over_several_tasks(spark, small_tables, large_tables, capsys):
+    tables = Tables(spark, small_tables)
+    hierarchy = tables.hierarchy.union(spark.range(50_000, numPartitions=6).selectExpr("4", "id"))
+    source = {"chargeback": tables.charges, "business_units": tables.units, "bu_hierarchy": hierarchy}
+    rows = rollups.monthly_spend(spark, source)
+    rows.collect()
+    assert re.search(r"SortMergeJoin\(skew=true\) \[root_bu_id", explained(rows, capsys))
+
+
 @pytest.mark.parametrize("query", [rollups.top_members, reports.top_growth_units])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, capsys, query):
     assert re.search("WindowGroupLimit .* Partial", explained(query(spark, small_tables), capsys))
