@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +12,14 @@ from spend_outlook.customers import Customers
 from spend_outlook.errors import NoRowsError, SpendOutlookError
 from spend_outlook.functions.months import current_month
 from spend_outlook.jobs.forecast import RunOptions, run_all_providers, run_forecast, run_new_providers
+from spend_outlook.jobs.loading import CostTable, LandedCharges
 from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
 from spend_outlook.jobs.resumable import run_resumable
 from spend_outlook.jobs.scheduled import run_all_customers, run_scheduled
+from spend_outlook.jobs.task_log import TaskLog
 from spend_outlook.registry import all_queries
 from spend_outlook.session import build_session
+from spend_outlook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,7 @@ _OPTIONS = {
     "--outcomes": {"required": True, "help": "the folder in which each customer's outcome is recorded"},
     "--unit": {"required": True, "type": int, "help": "the business unit's id"},
     "--source": {"required": True, "help": "the folder that holds the tables, each as NAME.parquet"},
+    "--table": {"required": True, "help": "the folder of the stored table"},
     "--output": {"help": "a new folder for the whole result, as Parquet (default: show the first rows)"},
 }
 _RUN = ("--settings", "--open-month", "--set-aside-malformed")
@@ -102,6 +107,27 @@ def _draw(spark: SparkSession, args: Arguments) -> None:
     print(chart.svg)
 
 
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Store the source's cost lines by provider, and the unusable ones beside them."""
+    LandedCharges(spark, args.table).land(Tables(spark, args.source).charges)
+
+
+def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Merge the source's staged cost lines into a cost table, which starts from the source's own."""
+    tables, costs = Tables(spark, args.source), CostTable(spark, args.table)
+    if not costs.table.exists():
+        costs.create(tables.charges)
+    costs.merge(tables.staged_charges, datetime.now(UTC))
+
+
+def _apply_reports(spark: SparkSession, args: Arguments) -> None:
+    """Apply the source's status messages to a task log, which starts from the source's own."""
+    tables, task_log = Tables(spark, args.source), TaskLog(spark, args.table)
+    if not task_log.table.exists():
+        task_log.table.overwrite(tables.task_log)
+    task_log.apply(tables.task_reports)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
     query = all_queries()[args.name]
@@ -119,6 +145,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "report": (_report, ("--settings", "--customer", "--provider", "--output")),
     "chart": (_chart, ("--settings", "--customer", "--provider", "--output")),
     "draw": (_draw, ("--settings", "--customer", "--provider", "--unit")),
+    "land": (_land, ("--source", "--table")),
+    "merge-delivery": (_merge_delivery, ("--source", "--table")),
+    "apply-reports": (_apply_reports, ("--source", "--table")),
     "query": (_query, ("name", "--source", "--provider", "--open-month", "--output")),
 }
 

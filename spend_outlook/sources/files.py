@@ -35,10 +35,11 @@ class Folder:
         return fingerprint if any(fingerprint) else None
 
     def names(self) -> list[str]:
-        """The sorted names of its entries; none if it does not exist."""
+        """The sorted names of its entries, without hidden ones such as checksums; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith("."))
 
     def create(self) -> None:
         self._file_system.mkdirs(self._location)

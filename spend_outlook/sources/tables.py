@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
 
 from spend_outlook.errors import SchemaError
 from spend_outlook.functions.money import finite, parse_cost
+from spend_outlook.functions.months import format_month
 from spend_outlook.sources import schemas
 from spend_outlook.sources.database import Database
 from spend_outlook.sources.files import Folder
@@ -48,7 +50,11 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def _coerced(declared: StructField, stored: DataType) -> str:
-    """Ids, flags and text must convert. Amounts keep their precision, or are null if unusable. Times are in UTC."""
+    """A stored column as its declared type.
+
+    Amounts keep their precision, or are null if they are unusable. A date stands for its month, and times are in
+    UTC. Anything else must convert, or the job fails.
+    """
     match declared.dataType, stored:
         case (DoubleType(), _) | (DecimalType(), DoubleType() | FloatType()):
             return finite(f"try_cast({declared.name} AS DOUBLE)")
@@ -56,6 +62,8 @@ def _coerced(declared: StructField, stored: DataType) -> str:
             return declared.name
         case DecimalType(), StringType():
             return parse_cost(declared.name)
+        case StringType(), DateType():
+            return format_month(declared.name)
         case TimestampNTZType(), TimestampType():
             return f"timestampadd(MICROSECOND, unix_micros({declared.name}), TIMESTAMP_NTZ '1970-01-01')"
         case _:

@@ -4,9 +4,10 @@ Overwriting in place has a moment in which the old files are gone and the new on
 Spark writes every change to a folder of its own, and readers ignore that folder until it has a marker::
 
     published/
-      0000000001.overwrite..4f1c/      part=AWS/  part=GCP/  _COMPLETE
-      0000000002.replace.june.9b2e/    part=AWS/  _COMPLETE    <- AWS is now read from here
-      0000000003.replace.june.77d0/    part=GCP/               <- stopped halfway, never read
+      4f1c/  part=AWS/  part=GCP/
+      9b2e/  part=AWS/             <- AWS is now read from here
+      77d0/  part=GCP/             <- stopped halfway, never read
+      _complete/  0000000001.overwrite..4f1c  0000000002.replace.june.9b2e
 
 A change can carry a label, such as a batch number. It becomes visible together with the rows, which lets a
 restarted job see exactly what it has already done. Nothing is ever deleted.
@@ -29,7 +30,6 @@ from pyspark.sql.types import StructType
 from spend_outlook.errors import SettingsError
 from spend_outlook.sources.files import Folder
 
-_MARKER = "_COMPLETE"
 _PART = "part"
 
 
@@ -47,6 +47,7 @@ class _Overtaken(Exception):
 
 @dataclass(frozen=True)
 class _Version:
+    marker: str
     path: str
     mode: Mode
     label: str
@@ -56,8 +57,8 @@ class _Version:
         return f"{self.path}/{_PART}={partition}"
 
 
-def _partitions_among(names: list[str]) -> frozenset[str]:
-    return frozenset(name.removeprefix(f"{_PART}=") for name in names if name.startswith(f"{_PART}="))
+def _partitions_in(folder: Folder) -> frozenset[str]:
+    return frozenset(name.removeprefix(f"{_PART}=") for name in folder.names() if name.startswith(f"{_PART}="))
 
 
 class VersionedTable:
@@ -69,14 +70,13 @@ class VersionedTable:
             letters, digits and hyphens.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition: str = "'all'"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str = "'all'") -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._markers = self._folder / "_complete"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition = f"CAST({partition} AS STRING)"
-        self._complete: dict[str, _Version] = {}
+        self._known: dict[str, _Version] = {}
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
@@ -97,15 +97,16 @@ class VersionedTable:
                 current[partition] = [*kept, version.folder_of(partition)]
         return current
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, in the order in which a retention job may expire them.
+    def superseded_paths(self) -> list[str]:
+        """What new readers no longer need, in the order in which a retention job may expire it.
 
-        A change of which nothing is current is listed as a whole, and takes its label with it. The latest never is.
+        A change of which nothing is current is listed with its marker, and so takes its label with it. The latest
+        change never is.
         """
         current, superseded = set(self._paths(None)), []
         for version in self._versions()[:-1]:
             written = set(map(version.folder_of, version.partitions))
-            superseded += sorted(written - current) if written & current else [version.path]
+            superseded += sorted(written - current) if written & current else [version.marker, version.path]
         return superseded
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -153,14 +154,15 @@ class VersionedTable:
         """Write a change and yield its partitions. It takes effect only if the block ends without an error."""
         if not re.fullmatch("[A-Za-z0-9_-]*", label):
             raise SettingsError(f"A label may hold only letters, digits, hyphens and underscores: {label!r}")
-        sequence = 1 + max((int(name.split(".")[0]) for name in self._version_names()), default=0)
-        target = self._folder / f"{sequence:010d}.{mode}.{label}.{uuid4().hex}"
+        token = uuid4().hex
+        target = self._folder / token
         self._with_partition(self._conformed(rows)).write.partitionBy(_PART).parquet(target.path)
-        written = _partitions_among(target.names())
+        written = _partitions_in(target)
         for partition in set(partitions) - written:
             (target / f"{_PART}={partition}").create()
         yield written
-        target.add_marker(_MARKER)
+        sequence = 1 + max((int(name.partition(".")[0]) for name in self._markers.names()), default=0)
+        self._markers.add_marker(f"{sequence:010d}.{mode}.{label}.{token}")
 
     def _paths(self, partitions: Collection[str] | None) -> list[str]:
         chosen = (paths for name, paths in self.folders().items() if partitions is None or name in partitions)
@@ -180,18 +182,11 @@ class VersionedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{self._partition} AS {_PART}")
 
-    def _version_names(self) -> list[str]:
-        return [name for name in self._folder.names() if re.match(r"[0-9]{10}\.", name)]
-
     def _versions(self) -> list[_Version]:
-        """The completed changes, oldest first. They never change again, so each is listed only once."""
-        names = self._version_names()
-        for name in names:
-            if name not in self._complete:
-                folder = self._folder / name
-                if (folder / _MARKER).exists():
-                    _, mode, label, _ = name.split(".")
-                    self._complete[name] = _Version(
-                        folder.path, Mode(mode), label, _partitions_among(folder.names())
-                    )
-        return [self._complete[name] for name in names if name in self._complete]
+        """The changes, in the order in which they were completed. They are final, so each is looked into only once."""
+        names = self._markers.names()
+        for name in set(names) - self._known.keys():
+            _, mode, label, token = name.split(".")
+            marker, folder = self._markers / name, self._folder / token
+            self._known[name] = _Version(marker.path, folder.path, Mode(mode), label, _partitions_in(folder))
+        return [self._known[name] for name in names]

@@ -77,9 +77,10 @@ def test_the_open_month_is_the_current_one_by_default():
 )
 def test_a_run_fails_before_it_writes(spark, tmp_path, customer, provider, changes, error):
     setup = Setup(spark, tmp_path, **changes)
+    files = sorted(tmp_path.rglob("*"))
     with pytest.raises(error):
         run_forecast(spark, setup.customers, customer, provider, OPTIONS)
-    assert len(Folder(spark, setup.customer.published).names()) == 1
+    assert sorted(tmp_path.rglob("*")) == files
 
 
 def test_a_malformed_month_stops_only_its_own_provider_and_can_be_set_aside(spark, tmp_path):
@@ -132,7 +133,7 @@ def test_a_stopped_run_resumes_with_the_unfinished_providers_only(spark, tmp_pat
     add_marker = Folder.add_marker
 
     def stop_before_gcp_takes_effect(folder, name):
-        if "april_GCP" in folder.path:
+        if "april_GCP" in name:
             raise OSError(FAILURE)
         add_marker(folder, name)
 

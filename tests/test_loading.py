@@ -6,6 +6,7 @@ import pytest
 from spend_outlook.jobs import loading, task_log
 from spend_outlook.jobs.incremental import ModelStates, MonthlyTotals
 from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery, MergeCounts
+from spend_outlook.plans.rollups import monthly_spend
 from spend_outlook.settings import Smoothing
 from spend_outlook.sources import schemas
 from spend_outlook.sources.tables import Tables
@@ -35,6 +36,13 @@ def test_landing_puts_each_line_into_one_store_and_a_run_reads_only_its_provider
     assert all("/part=AWS/" in path for path in run_input.inputFiles())
 
 
+def test_landed_lines_can_be_the_source_of_a_run(spark, company, tmp_path):
+    tables, landed = Tables(spark, company), LandedCharges(spark, str(tmp_path))
+    landed.land(tables.charges)
+    source = {"chargeback": landed.usable.read(), "business_units": tables.units, "bu_hierarchy": tables.hierarchy}
+    assert bag(monthly_spend(spark, source, OPEN_MONTH)) == bag(monthly_spend(spark, company, OPEN_MONTH))
+
+
 def test_rejected_lines_are_stored_as_they_came(spark, tmp_path):
     delivery = LoadedDelivery(spark, str(tmp_path))
     delivery.load(frame(spark, DELIVERY, schemas.STAGED_CHARGES))

@@ -39,16 +39,16 @@ def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_keep_their_r
     table.replace(table.read(["a"]).selectExpr("kind", "amount + 1 AS amount"))
     assert bag(before) == bag(FIRST)
     assert bag(table.read(["a"])) == bag([("a", 2), ("a", 2)])
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=a"]
+    assert [Path(folder).name for folder in table.superseded_paths()] == ["part=a"]
 
 
 def test_compacting_keeps_the_rows_and_frees_the_earlier_folders(spark, tmp_path, table):
     table.append(frame(spark, FIRST, SCHEMA))
-    earlier = sorted(map(str, tmp_path.iterdir()))
+    earlier = {str(path) for pattern in ("[0-9a-f]*", "_complete/0*") for path in tmp_path.glob(pattern)}
     table.compact()
     assert bag(table.read()) == bag(FIRST * 2)
     assert len(table.read().inputFiles()) == 2
-    assert table.superseded_folders() == earlier
+    assert set(table.superseded_paths()) == earlier
 
 
 def test_a_failed_write_shows_neither_rows_nor_label(spark, table):
@@ -68,6 +68,13 @@ def test_two_jobs_may_change_different_partitions_at_once(spark, tmp_path, table
     assert bag(other_job.read()) == bag([("a", 7), ("b", 8)])
 
 
+def test_an_append_that_ends_after_a_rewrite_is_not_hidden_by_it(spark, tmp_path, table):
+    other_job = VersionedTable(spark, str(tmp_path), SCHEMA, "kind")
+    with table.change(frame(spark, [("a", 7)], SCHEMA), Mode.APPEND):
+        other_job.update(["a"], lambda rows: rows.distinct())
+    assert bag(other_job.read(["a"])) == bag([("a", 1), ("a", 7)])
+
+
 def test_an_update_that_is_overtaken_starts_over_and_loses_nothing(spark, tmp_path, table):
     other_job, attempts = VersionedTable(spark, str(tmp_path), SCHEMA, "kind"), []
 
