@@ -51,7 +51,10 @@ class Customers:
     @classmethod
     def from_toml(cls, path: str | Path) -> "Customers":
         """Read a settings file that has one ``[customers.NAME]`` table per customer; the README shows one."""
-        entries = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("customers", {})
+        try:
+            entries = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("customers", {})
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"Can't read the settings in {path}: {error}") from error
         return cls(_customer(name, entry) for name, entry in entries.items())
 
 

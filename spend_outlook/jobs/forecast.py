@@ -1,8 +1,6 @@
 """The forecast run: roll costs up, forecast every unit, check the result and publish it."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +12,13 @@ from spend_outlook.functions.months import current_month
 from spend_outlook.operators.charges import counted_charges, for_provider, own_totals
 from spend_outlook.operators.checks import checked_unit_count, require_valid_months
 from spend_outlook.operators.forecasting import fit_series, published_rows, run_counts
-from spend_outlook.operators.reporting import preview
+from spend_outlook.operators.reporting import PREVIEW_ROWS, preview
 from spend_outlook.operators.rollup import roll_up
 from spend_outlook.operators.series import UNIT_SERIES
 from spend_outlook.operators.units import catalog_units
 from spend_outlook.settings import STANDARD, ForecastSettings
 from spend_outlook.sources.published import Published, Swap, open_published
-from spend_outlook.sources.scratch import cached
+from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -65,26 +63,26 @@ class RunResult:
     swap: Swap
 
 
-@contextmanager
-def computed_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -> Iterator[Forecast]:
-    """Check the inputs, fit every series of ``charges``, and hold the fits for as long as the block runs.
+def compute_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -> Forecast:
+    """Check the inputs and fit every series of ``charges``.
 
-    The fits, one short row per series, are cached, so that counting, logging and writing share one scan of
-    the cost lines.
+    The fits, one short row per series, go to a working table. Counting, logging and publishing then share one scan
+    of the cost lines, which not even a lost executor makes them repeat.
     """
     catalog_size = checked_unit_count(catalog_units(tables.units))
     if not options.set_aside_malformed:
         require_valid_months(charges)
     monthly = roll_up(own_totals(counted_charges(charges, options.open_month)), tables.units, tables.hierarchy)
-    with cached(fit_series(monthly, settings=options.settings).drop("month_numbers", "billed")) as fitted:
-        counts = sorted(run_counts(fitted, options.settings).collect())
-        log.info("Open month %s; %d units in the catalog", options.open_month, catalog_size)
-        for count in counts:
-            log.info("%r: %d monthly rows of %d units, %d of them long, give %d output rows", *count)
-        if log.isEnabledFor(logging.INFO):
-            first_series = fitted.orderBy(*UNIT_SERIES).limit(5)
-            log.info("First output rows: %s", [tuple(row) for row in preview(published_rows(first_series)).collect()])
-        yield Forecast(published_rows(fitted), [count.csp for count in counts], catalog_size)
+    fitted = materialize(fit_series(monthly, settings=options.settings).drop("month_numbers", "billed"), "fits")
+
+    counts = sorted(run_counts(fitted, options.settings).collect())
+    log.info("Open month %s; %d units in the catalog", options.open_month, catalog_size)
+    for count in counts:
+        log.info("%r: %d monthly rows of %d units, %d of them long, give %d output rows", *count)
+    if log.isEnabledFor(logging.INFO):
+        first_rows = preview(published_rows(fitted.orderBy(*UNIT_SERIES).limit(PREVIEW_ROWS)))
+        log.info("First output rows: %s", [tuple(row) for row in first_rows.collect()])
+    return Forecast(published_rows(fitted), [count.csp for count in counts], catalog_size)
 
 
 def open_customer(spark: SparkSession, customers: Customers, name: str) -> tuple[Tables, Published]:
@@ -94,9 +92,9 @@ def open_customer(spark: SparkSession, customers: Customers, name: str) -> tuple
 
 
 def _forecast_and_replace(tables: Tables, charges: DataFrame, published: Published, options: RunOptions) -> RunResult:
-    with computed_forecast(tables, charges, options) as forecast:
-        forecast.require_spend()
-        swap = published.replace(forecast.providers, forecast.rows)
+    forecast = compute_forecast(tables, charges, options)
+    forecast.require_spend()
+    swap = published.replace(forecast.providers, forecast.rows)
     log.info("Published %s: removed %d rows and added %d", forecast.providers, swap.removed, swap.added)
     return RunResult(forecast.providers, swap)
 
@@ -106,7 +104,7 @@ def run_forecast(
 ) -> RunResult:
     """Forecast one provider for one customer, and replace that provider's published rows.
 
-    Both names may be in any case. Nothing is written if there is no spend, no unit or a malformed month.
+    Both names may be in any case. Nothing is published if there is no spend, no unit or a malformed month.
     """
     tables, published = open_customer(spark, customers, customer)
     return _forecast_and_replace(tables, for_provider(tables.charges, provider), published, options or RunOptions())
@@ -127,8 +125,8 @@ def run_new_providers(
     tables, published = open_customer(spark, customers, customer)
     known = [row.csp for row in published.read().selectExpr("upper(csp) AS csp").distinct().collect()]
     charges = tables.charges.where(F.col("csp").isNotNull() & ~F.upper("csp").isin(known))
-    with computed_forecast(tables, charges, options or RunOptions()) as forecast:
-        if forecast.providers:
-            published.append(forecast.rows)
+    forecast = compute_forecast(tables, charges, options or RunOptions())
+    if forecast.providers:
+        published.append(forecast.rows)
     log.info("Appended the new providers %s", forecast.providers)
     return forecast.providers

@@ -7,7 +7,7 @@ from spend_outlook.operators.model_state import STATE_SCHEMA, advance_states
 from spend_outlook.operators.series import pack_series
 from spend_outlook.settings import Smoothing
 from spend_outlook.sources.partitions import BY_QUARTER
-from spend_outlook.sources.scratch import cached
+from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.versioned import VersionedTable
 
 _TOTALS = "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(38,6), first_batch INT, last_batch INT"
@@ -36,11 +36,11 @@ class MonthlyTotals:
         return self.table.labels()[label]
 
     def _merge(self, increments: DataFrame, label: str) -> None:
-        if not self.table.exists():
-            self.table.replace(increments, label)
-            return
-        with cached(increments):
+        if self.table.exists():
+            increments = materialize(increments, "increments")
             self.table.update(self.table.partitions_of(increments), lambda stored: _merged(stored, increments), label)
+        else:
+            self.table.replace(increments, label)
 
 
 def _merged(stored: DataFrame, increments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from spend_outlook.customers import Customers
 from spend_outlook.errors import SettingsError
-from spend_outlook.jobs.forecast import RunOptions, computed_forecast, open_customer
+from spend_outlook.jobs.forecast import RunOptions, compute_forecast, open_customer
 from spend_outlook.sources.partitions import provider_partition
 from spend_outlook.sources.published import PublishedFolder
 from spend_outlook.sources.tables import Tables
@@ -24,9 +24,9 @@ def publish_remaining(
     with the rows, so there is no moment at which a provider is published but not known to be.
     """
     if run_id not in staged.table.labels():
-        with computed_forecast(tables, tables.charges.where("csp IS NOT NULL"), options) as forecast:
-            forecast.require_spend()
-            staged.table.overwrite(forecast.rows, run_id)
+        forecast = compute_forecast(tables, tables.charges.where("csp IS NOT NULL"), options)
+        forecast.require_spend()
+        staged.table.overwrite(forecast.rows, run_id)
     labels = {provider: f"{run_id}_{provider_partition(provider)}" for provider in staged.providers()}
     finished = published.table.labels()
     remaining = [provider for provider, label in labels.items() if label not in finished]

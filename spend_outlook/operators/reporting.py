@@ -14,6 +14,7 @@ from spend_outlook.operators.units import with_unit_name
 
 UNIT = "fo_business_unit_id"
 PUBLISHED_SERIES = ("csp", UNIT)
+PREVIEW_ROWS = 5
 
 
 def dated_rows(published: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ def series_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def preview(published: DataFrame, count: int = 5) -> DataFrame:
+def preview(published: DataFrame) -> DataFrame:
     """The first rows in reading order, for a log."""
-    return published.orderBy("csp", UNIT, "year_month").limit(count)
+    return published.orderBy("csp", UNIT, "year_month").limit(PREVIEW_ROWS)
 
 
 def report(published: DataFrame, units: DataFrame, provider: str) -> DataFrame:

@@ -117,6 +117,10 @@ class VersionedTable:
         """The partitions into which ``rows`` fall."""
         return {row[0] for row in rows.selectExpr(self._partition).distinct().collect()}
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged to be written as files of a good size, not as one small file per task and partition."""
+        return self._with_partition(rows).hint("rebalance", _PART).drop(_PART)
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
         with self.change(rows, Mode.APPEND, label):
@@ -137,10 +141,10 @@ class VersionedTable:
                 return
 
     def compact(self) -> None:
-        """Gather each partition that appends have spread over several folders into files of a good size."""
+        """Rewrite each partition that appends have spread over several folders."""
         scattered = [partition for partition, paths in self.folders().items() if len(paths) > 1]
         if scattered:
-            self.update(scattered, lambda rows: self._with_partition(rows).hint("rebalance", _PART))
+            self.update(scattered, self.gathered)
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spend_outlook.functions.money import exact_sum
 from spend_outlook.functions.months import months_apart, parse_month
@@ -13,13 +14,15 @@ from spend_outlook.operators.merging import unseen_rows
 from spend_outlook.operators.tasks import run_progress
 from spend_outlook.sources.partitions import BY_RUN_WEEK, BY_STORED_MONTH
 from spend_outlook.sources.schemas import CHARGES, TASK_REPORTS
-from spend_outlook.sources.scratch import cached
+from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.versioned import VersionedTable
 from spend_outlook.streaming.feeds import StreamJob
 
 # A line restates its billing month if it is loaded at least this many calendar months later.
 RESTATEMENT_LAG = 2
 
+_DAILY_STATE_STORES = 4
+
 _RUN_STATUS = (
     "client_id BIGINT, task_name STRING, environment STRING, run_date DATE, status STRING, error_message STRING,"
     " attempts BIGINT, failures BIGINT, elapsed_seconds BIGINT"
@@ -33,8 +36,8 @@ def _append_unseen(table: VersionedTable, distinct: DataFrame, identity: Sequenc
     """
     label = batch_label(batch)
     if label not in table.labels():
-        with cached(distinct):
-            table.append(unseen_rows(distinct, table.read(table.partitions_of(distinct)), identity), label)
+        offered = materialize(distinct, "offered")
+        table.append(table.gathered(unseen_rows(offered, table.read(table.partitions_of(offered)), identity)), label)
     return table.labels()[label]
 
 
@@ -74,6 +77,17 @@ class LoadWindowStream(StreamJob):
         super().__init__(daily, path)
         self.days = VersionedTable(charges.sparkSession, f"{path}/days", daily.schema)
 
+    def start(self, **trigger: bool | str) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition, as set when it first starts. A large cluster's
+        # thousands would all be committed with every batch.
+        conf, setting = self._feed.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, _DAILY_STATE_STORES)
+        try:
+            return super().start(**trigger)
+        finally:
+            conf.set(setting, usual)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.days.overwrite(rows)
 

@@ -12,12 +12,11 @@ from spend_outlook.operators.reporting import budgets
 from spend_outlook.operators.rollup import roll_up
 from spend_outlook.sources.partitions import BY_QUARTER
 from spend_outlook.sources.published import Published
-from spend_outlook.sources.scratch import materialize
 from spend_outlook.sources.tables import Tables
 from spend_outlook.sources.versioned import VersionedTable
 from spend_outlook.streaming.feeds import StreamJob
 
-_ALERTS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE, billed DOUBLE"
+_BUDGETS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE"
 _UNIT_MONTH = ["csp", "bu_id", "month"]
 
 
@@ -66,13 +65,17 @@ class ForecastRefreshStream(MonthlySpendStream):
 class OverspendAlertStream(MonthlySpendStream):
     """Keeps ``alerts``, the units and months whose billed cost is above their published forecast.
 
-    An alert is withdrawn when credits bring the cost back. Totals are kept only where there is a forecast.
+    An alert is withdrawn when credits bring the cost back. Totals are kept only where there is a forecast, so the
+    job holds on to the forecast that it first started with. To watch a newer one, start it in a new folder.
     """
 
     def __init__(self, charges: DataFrame, tables: Tables, path: str, published: DataFrame) -> None:
         super().__init__(charges, tables, path)
-        self._budgets = materialize(budgets(published), "budgets")
-        self.alerts = VersionedTable(tables.spark, f"{path}/alerts", _ALERTS, BY_QUARTER)
+        watched = VersionedTable(tables.spark, f"{path}/budgets", _BUDGETS)
+        if not watched.exists():
+            watched.overwrite(budgets(published))
+        self._budgets = watched.read()
+        self.alerts = VersionedTable(tables.spark, f"{path}/alerts", f"{_BUDGETS}, billed DOUBLE", BY_QUARTER)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         changed = self.totals.add(self._rolled_up(rows).join(self._budgets, _UNIT_MONTH, "left_semi"), batch)

@@ -45,6 +45,7 @@ def test_a_missing_password_matters_only_to_the_customer_that_needs_it(tmp_path)
 @pytest.mark.parametrize(
     "text",
     [
+        "[customers.a",
         "[customers.a]\nsource = 'in'",
         "[customers.a]\nsource = 'in'\npublished = { address = 'out' }",
         "[customers.a]\nsource = 'in'\npublished = { catalog = 'out' }",
