@@ -36,6 +36,9 @@ def credits(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: Sequence
     ``bu_id`` is the member that it comes from, or null for the whole company's total. Pairs are not chained,
     and a unit gets its own cost only through a pair with itself.
     """
+    # Members and company share one scan and shuffle of the cost lines only while both use ``own`` alike. This filter
+    # keeps the optimizer from merging it into the company's sum, and a null-safe join pushes no filter into it.
+    own = own.where("charges > 0")
     company = sum_totals(own, *by, "month").selectExpr("*", "bigint(NULL) AS bu_id", "true AS is_company")
     givers = own.selectExpr("*", "false AS is_company").unionByName(company)
     takers = (
@@ -43,7 +46,6 @@ def credits(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: Sequence
         .selectExpr("root_bu_id", "bu_id AS member_id", "false AS takes_company")
         .union(total_units(units).selectExpr("bu_id", "NULL", "true"))
     )
-    # Being null-safe, the join pushes no filter into either use of ``own``, so both share one scan and shuffle.
     matched = givers.join(takers, F.expr("bu_id <=> member_id AND is_company = takes_company"))
     return matched.select(*by, "root_bu_id", "bu_id", "month", "charges", "cost")
 

@@ -60,15 +60,23 @@ def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, large_tables
     assert not re.search("Filter .*lambdafunction", plan), "a filter would fit the models a second time"
 
 
-def test_the_forecast_reads_four_columns_of_the_cost_lines_once(spark, small_tables, large_tables, capsys):
-    rows = stages.output_rows(spark, small_tables)
+def scans_of_cost_lines(rows, capsys):
     rows.collect()
-    final_plan = explained(rows, capsys).partition("== Initial Plan ==")[0]
-    (scan,) = re.findall(r"FileScan parquet \[(csp.*)", final_plan)
+    return re.findall(r"FileScan parquet \[(csp.*)", explained(rows, capsys).partition("== Initial Plan ==")[0])
+
+
+def test_the_forecast_reads_four_columns_of_the_cost_lines_once(spark, small_tables, large_tables, capsys):
+    (scan,) = scans_of_cost_lines(stages.output_rows(spark, small_tables), capsys)
     assert re.match(r"csp#\d+,business_unit_id#\d+L,month#\d+,cost#\d+\]", scan)
     assert "Not(EqualTo(month,202606))" in scan
 
 
+@pytest.mark.parametrize("query", [rollups.unit_catalog, runs.misdated_horizons, charge_checks.approx_heavy_units])
+def test_counting_queries_read_the_cost_lines_once_and_not_their_cost(spark, small_tables, large_tables, capsys, query):
+    (scan,) = scans_of_cost_lines(query(spark, small_tables), capsys)
+    assert "cost#" not in scan
+
+
 def test_a_root_with_most_members_is_split_over_several_tasks(spark, small_tables, large_tables, capsys):
     tables = Tables(spark, small_tables)
     hierarchy = tables.hierarchy.union(spark.range(50_000, numPartitions=6).selectExpr("4", "id"))
