@@ -54,10 +54,10 @@ def start_state(values: str) -> str:
     """
     from_line = let(
         "named_struct('level', _start.intercept - _start.slope, 'trend', _start.slope)",
-        _start=line_fit(f"slice(_head, 1, {START_WINDOW})"),
+        _start=line_fit(f"slice({values}, 1, {START_WINDOW})"),
     )
-    from_first_change = "named_struct('level', _head[0], 'trend', coalesce(get(_head, 1) - _head[0], 0D))"
-    return let(f"IF(size(_head) < {START_WINDOW}, {from_first_change}, {from_line})", _head=values)
+    from_first_change = f"named_struct('level', {values}[0], 'trend', coalesce(get({values}, 1) - {values}[0], 0D))"
+    return f"IF(size({values}) < {START_WINDOW}, {from_first_change}, {from_line})"
 
 
 def prediction(state: str, smoothing: Smoothing) -> str:

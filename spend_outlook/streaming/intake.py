@@ -11,7 +11,7 @@ from spend_outlook.functions.months import months_apart, parse_month
 from spend_outlook.jobs.incremental import batch_label
 from spend_outlook.operators.charges import CHARGE_IDENTITY
 from spend_outlook.operators.merging import unseen_rows
-from spend_outlook.operators.tasks import run_progress
+from spend_outlook.operators.tasks import RUN, run_progress
 from spend_outlook.sources.partitions import BY_RUN_WEEK, BY_STORED_MONTH
 from spend_outlook.sources.schemas import CHARGES, TASK_REPORTS
 from spend_outlook.sources.scratch import materialize
@@ -102,6 +102,6 @@ class TaskStatusStream(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # A message that is sent again is an exact copy.
-        weeks = _append_unseen(self._reports, rows.distinct(), ["report_id"], batch)
+        weeks = _append_unseen(self._reports, rows.distinct(), ["report_id", *RUN], batch)
         if weeks:
             self.runs.replace(run_progress(self._reports.read(weeks)))
