@@ -89,7 +89,7 @@ class CostTable:
         lines = typed_delivery(staged)
         loadable = lines.where("status = 'loaded'").drop("cost_lost", "status")
         winners = materialize(latest_rows(loadable, ["charge_id"], ["line_id"]).drop("line_id"), "delivery")
-        stored_ids = self.table.read().select("charge_id", "month")
+        stored_ids = self.table.read().select("charge_id", "month").distinct()
         corrected = materialize(stored_ids.join(winners, "charge_id", "left_semi"), "delivery")
 
         updated = corrected.select("charge_id").distinct().count()

@@ -3,7 +3,11 @@ import pytest
 from spend_outlook import Catalog, Customers, Database, Task
 from spend_outlook.cli import main
 from spend_outlook.errors import SettingsError
-from tests.samples import OPEN_MONTH
+from spend_outlook.jobs.loading import CostTable
+from spend_outlook.jobs.task_log import TaskLog
+from spend_outlook.plans.loading import merge_staged_charges
+from spend_outlook.plans.tasks import task_status_upsert
+from tests.samples import OPEN_MONTH, bag
 
 # The address, user and password below are made up for the test.
 SETTINGS = """
@@ -70,6 +74,15 @@ def test_forecast_then_report_and_draw(spark, company, tmp_path, capsys):
     assert "Platform  (BU ID: 11)</text>" in capsys.readouterr().out
 
 
+def test_loading_commands_start_a_table_once_and_then_keep_it(spark, company, awkward_tables, tmp_path):
+    for source in (awkward_tables, company):
+        assert main(["apply-reports", "--source", source, "--table", str(tmp_path / "log")]) == 0
+        assert main(["merge-delivery", "--source", source, "--table", str(tmp_path / "costs")]) == 0
+    assert bag(TaskLog(spark, str(tmp_path / "log")).table.read()) == bag(task_status_upsert(spark, awkward_tables))
+    costs = CostTable(spark, str(tmp_path / "costs")).table.read()
+    assert bag(costs.drop("loaded_at")) == bag(merge_staged_charges(spark, awkward_tables))
+
+
 def test_a_query_gets_the_arguments_that_it_takes(spark, company, capsys):
     assert main(["query", "lines_outside_open_month", "--source", company, "--open-month", OPEN_MONTH]) == 0
     shown = capsys.readouterr().out
