@@ -14,6 +14,18 @@ _FILES_PER_REPLAYED_BATCH = 4
 _REPLAY_READY = "_READY"
 
 
+def small_state_session(spark: SparkSession, state_stores: int = 4) -> SparkSession:
+    """A copy of a session, for a stream whose state is small. The original is not changed.
+
+    A stream keeps one state store per shuffle partition, and would commit a large cluster's thousands in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_stores)
+    return session
+
+
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(path))

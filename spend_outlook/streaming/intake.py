@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spend_outlook.functions.money import exact_sum
 from spend_outlook.functions.months import months_apart, parse_month
@@ -21,8 +20,6 @@ from spend_outlook.streaming.feeds import StreamJob
 # A line restates its billing month if it is loaded at least this many calendar months later.
 RESTATEMENT_LAG = 2
 
-_DAILY_STATE_STORES = 4
-
 _RUN_STATUS = (
     "client_id BIGINT, task_name STRING, environment STRING, run_date DATE, status STRING, error_message STRING,"
     " attempts BIGINT, failures BIGINT, elapsed_seconds BIGINT"
@@ -56,7 +53,8 @@ class ChargeDedupStream(StreamJob):
 class LoadWindowStream(StreamJob):
     """Keeps ``days``: the volume and cost loaded per provider and day, and how much of it restates older months.
 
-    That is one row per provider and day whatever the volume, so Spark's own streaming state holds it.
+    That is one row per provider and day whatever the volume, so Spark's own streaming state holds it. Read the feed
+    through a :func:`~spend_outlook.streaming.feeds.small_state_session`.
     """
 
     output_mode = "complete"
@@ -77,17 +75,6 @@ class LoadWindowStream(StreamJob):
         super().__init__(daily, path)
         self.days = VersionedTable(charges.sparkSession, f"{path}/days", daily.schema)
 
-    def start(self, **trigger: bool | str) -> StreamingQuery:
-        # A stream keeps one state store per shuffle partition, as set when it first starts. A large cluster's
-        # thousands would all be committed with every batch.
-        conf, setting = self._feed.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = conf.get(setting)
-        conf.set(setting, _DAILY_STATE_STORES)
-        try:
-            return super().start(**trigger)
-        finally:
-            conf.set(setting, usual)
-
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.days.overwrite(rows)
 

@@ -10,7 +10,7 @@ from spend_outlook.plans.common import OPEN_MONTH, trial_options
 from spend_outlook.sources.published import PublishedFolder
 from spend_outlook.sources.scratch import new_folder
 from spend_outlook.sources.tables import Source, Tables
-from spend_outlook.streaming.feeds import replay
+from spend_outlook.streaming.feeds import replay, small_state_session
 from spend_outlook.streaming.intake import ChargeDedupStream, LoadWindowStream, TaskStatusStream
 from spend_outlook.streaming.spend import ForecastRefreshStream, MonthlySpendStream, OverspendAlertStream
 
@@ -71,7 +71,7 @@ def stream_charge_dedup(spark: SparkSession, source: Source, workspace: str | No
 
 def stream_load_windows(spark: SparkSession, source: Source, workspace: str | None = None) -> DataFrame:
     """The cost feed day by day: volume, cost, and how much of it restates older months."""
-    charges, _, path = _open(spark, source, "chargeback", workspace)
+    charges, _, path = _open(small_state_session(spark), source, "chargeback", workspace)
     job = LoadWindowStream(charges, path)
     job.catch_up()
     return job.days.read()
