@@ -1,6 +1,9 @@
 """The few folder operations that DataFrames lack, on any file system that Spark is set up to read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +50,14 @@ class Folder:
     def add_marker(self, name: str) -> None:
         """Put an empty file into it."""
         self._file_system.create(self._location.suffix(f"/{name}"), False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[Folder]:
+    """Make a new folder under ``parent``, and remove it with all that is in it when the block ends."""
+    folder = Folder(spark, parent) / f"{purpose}-{uuid4().hex}"
+    folder.create()
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._location, True)

@@ -7,13 +7,16 @@ folder, which is removed when the process ends.
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spend_outlook.errors import SettingsError
+from spend_outlook.sources.files import temporary_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +47,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a working table. That cuts their lineage and tells the planner their size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize``, whose tables are removed when the block ends.
+
+    Meanwhile Spark also drops each query's shuffle files as it finishes, not at some later garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with temporary_folder(spark, shared_folder(spark), purpose) as folder:
+            yield lambda rows: _stored(rows, (folder / uuid4().hex).path)
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
