@@ -1,0 +1,51 @@
+"""Small Arrow and NumPy helpers for the code that runs inside tasks."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+# A text as its UTF-8 bytes; a null text is empty.
+TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
+
+
+def values(column: pa.Array | pa.ChunkedArray) -> Iterator:
+    """A column's values as Python objects, made one at a time."""
+    return (value.as_py() for value in column)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Marks the first row, and each row that differs from the one before it in any column."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return starts
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of many ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices that each weigh ``limit`` at most, or else hold a single item."""
+    ends, start = np.cumsum(weights), 0
+    while start < len(weights):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - weights[start] + limit, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by the numeric ``keys`` anew, so that no group straddles two of them.
+
+    Unlike ``applyInArrow``, this hands over thousands of small groups at once. Groups must be of bounded size.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys)))[-1]
+        if last_group:
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)

@@ -1,0 +1,97 @@
+"""Gradient-boosted trees for two classes, grown on histograms and stored as flat arrays."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def _logistic(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """Complete binary trees, one per row of the arrays. Node n has the children 2n + 1 and 2n + 2.
+
+    A sample goes right if its ``feature`` exceeds the ``threshold``, which is infinite where a node doesn't split.
+    """
+
+    bias: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+
+    def probability(self, samples: np.ndarray) -> np.ndarray:
+        """The probability of class 1 for each row. All rows descend all trees together, a level at a time."""
+        trees, inner = np.arange(len(self.feature)), self.feature.shape[1]
+        nodes = np.zeros((len(samples), len(trees)), np.int64)
+        for _ in range(inner.bit_length()):
+            tested = np.take_along_axis(samples, self.feature[trees, nodes], axis=1)
+            nodes = 2 * nodes + 1 + (tested > self.threshold[trees, nodes])
+        return _logistic(self.bias + self.leaf[trees, nodes - inner].sum(axis=1))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Each tree takes one Newton step on the logistic loss, with an L2 ``penalty`` on its leaves.
+
+    A tree sees only a random ``feature_share`` of the features, so that the forest rests on all that tell the classes
+    apart and not just on the first that happens to.
+    """
+
+    trees: int = 120
+    depth: int = 4
+    learning_rate: float = 0.1
+    feature_share: float = 0.3
+    bins: int = 256
+    penalty: float = 1.0
+    seed: int = 0
+
+    def fit(self, samples: np.ndarray, labels: np.ndarray) -> Forest:
+        """Learn labels of 0 and 1. Without any samples, every probability is one half."""
+        inner = 2**self.depth - 1
+        forest = Forest(
+            bias=np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)),
+            feature=np.zeros((self.trees, inner), np.int64),
+            threshold=np.full((self.trees, inner), np.inf),
+            leaf=np.zeros((self.trees, inner + 1)),
+        )
+        edges = np.array([self._edges(column) for column in samples.T])
+        binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, samples.T, strict=True)])
+        margins, rows = np.full(len(labels), forest.bias), np.arange(len(labels))
+        random = np.random.default_rng(self.seed)
+        for tree in range(self.trees):
+            offered = random.permutation(len(binned))[: max(1, round(self.feature_share * len(binned)))]
+            predicted = _logistic(margins)
+            slopes = labels - predicted, predicted * (1 - predicted)
+            nodes = np.zeros(len(labels), np.int64)
+            for width in 2 ** np.arange(self.depth):
+                chosen, last_left = self._best_splits(binned[offered], nodes, width, slopes)
+                feature = offered[chosen]
+                forest.feature[tree, width - 1 : 2 * width - 1] = feature
+                forest.threshold[tree, width - 1 : 2 * width - 1] = edges[feature, last_left]
+                nodes = 2 * nodes + (binned[feature[nodes], rows] > last_left[nodes])
+            residual, curvature = (np.bincount(nodes, slope, inner + 1) for slope in slopes)
+            forest.leaf[tree] = self.learning_rate * residual / (curvature + self.penalty)
+            margins += forest.leaf[tree, nodes]
+        return forest
+
+    def _edges(self, column: np.ndarray) -> np.ndarray:
+        """The upper edges of bins of about equal counts, each halfway between two values. The last is infinite."""
+        distinct, counts = np.unique(column, return_counts=True)
+        cuts = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, self.bins) * len(column) / self.bins))
+        cuts = cuts[cuts < len(distinct) - 1]
+        return np.append((distinct[cuts] + distinct[cuts + 1]) / 2, np.full(self.bins - len(cuts), np.inf))
+
+    def _best_splits(self, binned: np.ndarray, nodes: np.ndarray, width: int, slopes: tuple) -> tuple[np.ndarray, ...]:
+        """For each node of a level, the feature to split on and the last bin that goes left."""
+        cells = nodes * self.bins + binned
+        residual, curvature = (
+            np.stack([np.bincount(own, slope, width * self.bins).reshape(width, -1) for own in cells], 1).cumsum(axis=2)
+            for slope in slopes
+        )
+        fit = residual**2 / (curvature + self.penalty)
+        fit += (residual[..., -1:] - residual) ** 2 / (curvature[..., -1:] - curvature + self.penalty)
+        gain = (fit - fit[..., -1:]).reshape(width, -1)
+        feature, last_left = np.divmod(gain.argmax(axis=1), self.bins)
+        return feature, np.where(gain.max(axis=1) > 1e-9, last_left, self.bins - 1)

@@ -1,0 +1,70 @@
+"""Connected components of a graph that is too large for one machine.
+
+Tasks contract their share of the links to stars by union-find. Between such passes every node moves from its parent
+to its least grandparent, so chains halve. This follows Kiveris et al., "Connected Components in MapReduce and
+Beyond", 2014.
+"""
+
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.llm.frames import SaltedGroups, parts_of
+
+
+class UnionFind:
+    """Disjoint sets, each named by its least member."""
+
+    def __init__(self) -> None:
+        self.parents: dict[int, int] = {}
+
+    def find(self, node: int) -> int:
+        while (parent := self.parents.get(node)) is not None:
+            self.parents[node] = node = self.parents.get(parent, parent)
+        return node
+
+    def join(self, one: int, other: int) -> None:
+        one, other = self.find(one), self.find(other)
+        if one != other:
+            self.parents[max(one, other)] = min(one, other)
+
+
+def connected_components(
+    links: DataFrame, store: Callable[[DataFrame], DataFrame], links_per_task: int = 500_000
+) -> DataFrame:
+    """Each linked ``id`` with its ``component``, the least id it can reach. The least ids themselves are left out.
+
+    ``links`` has two integer columns and is read twice. ``store`` writes each pass to a working table.
+    """
+    stars, dealt_by = links.toDF("id", "component"), ["id", "component"]
+    parts = parts_of(stars.count(), links_per_task)
+    while True:
+        dealt = stars.withColumn("part", F.pmod(F.xxhash64(*dealt_by), F.lit(parts)))
+        stars = store(dealt.groupBy("part").applyInArrow(_contract, "id BIGINT, component BIGINT"))
+        if parts == 1 or _are_separate(stars):
+            return stars
+        # A node now has one parent per part at most, so its links can meet in one task.
+        stars, dealt_by = _to_grandparents(stars), ["id"]
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    sets = UnionFind()
+    for one, other in zip(links["id"].to_numpy().tolist(), links["component"].to_numpy().tolist(), strict=True):
+        sets.join(one, other)
+    nodes = list(sets.parents)
+    return pa.table({"id": pa.array(nodes, pa.int64()), "component": pa.array(map(sets.find, nodes), pa.int64())})
+
+
+def _are_separate(stars: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and children."""
+    ends = stars.selectExpr("stack(2, id, 1, component, 0) AS (node, parents)")
+    return ends.groupBy("node").agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS joins")).where("joins").isEmpty()
+
+
+def _to_grandparents(stars: DataFrame) -> DataFrame:
+    children = SaltedGroups(stars, "component", ["id"])
+    least = stars.groupBy(F.expr("id AS component")).agg(F.expr("min(component) AS grandparent"))
+    moved = children.join(children.summary().join(least, "component"), "left")
+    return moved.selectExpr("id", "coalesce(grandparent, component) AS component")

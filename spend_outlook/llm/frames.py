@@ -1,0 +1,54 @@
+"""Joins and running totals that stay parallel when one key holds a large part of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# One for each bit of a long, so that a group can note which of them its rows have.
+_SALTS = 64
+
+
+class SaltedGroups:
+    """Rows that need a fact about their whole group, such as its size, however large the group is.
+
+    ``summary`` aggregates before it shuffles. ``join`` then deals each group's rows over many tasks by the
+    columns ``spread_by``, and copies the group's summary only to the tasks that got some. Keys must not be null.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, spread_by: Sequence[str]) -> None:
+        self._key = key
+        self._rows = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)).cast("int"))
+
+    def summary(self, *aggregates: str, also_by: Sequence[str] = ()) -> DataFrame:
+        """One row per group, with the aggregates and the bit set ``salts``, which ``join`` needs back."""
+        salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
+        return self._rows.groupBy(self._key, *also_by).agg(salts, *map(F.expr, aggregates))
+
+    def join(self, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with the columns of a summary, which may have been filtered or extended."""
+        salts = F.expr(f"explode(filter(sequence(0, {_SALTS - 1}), _salt -> getbit(salts, _salt) = 1))")
+        return self._rows.join(summary.withColumn("salt", salts).drop("salts"), [self._key, "salt"], how).drop("salt")
+
+
+def total_before(rows: DataFrame, value: str, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of each row's ``group``.
+
+    A plain window would sort a whole group in one task. Here a window spans only the rows that agree in all but
+    the last ``order`` column; the totals of those blocks are summed the same way and added. Only the last column
+    may be null.
+    """
+    *coarse, finest = order
+    block = [group, *coarse]
+    earlier = Window.partitionBy(*block).orderBy(finest).rowsBetween(Window.unboundedPreceding, -1)
+    in_block = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    if not coarse:
+        return rows.withColumn(name, in_block)
+    totals = rows.groupBy(*block).agg(F.sum(value).alias(value))
+    offsets = total_before(totals, value, group, coarse, name).drop(value)
+    return rows.join(offsets, block).withColumn(name, F.col(name) + in_block)
+
+
+def parts_of(total: int | None, per_part: int) -> int:
+    """How many parts it takes to hold a total, which is null for an empty table. At least one."""
+    return max(1, -(-(total or 0) // per_part))

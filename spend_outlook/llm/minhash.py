@@ -1,0 +1,102 @@
+"""Shingle sets, their MinHash signatures, and the sequential Bayesian test of two signatures.
+
+The test is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+from xxhash import xxh3_64_intdigest
+
+from spend_outlook.llm.batches import run_starts
+
+_WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+# Few enough that their products with all hash functions stay in the processor's cache.
+_SHINGLES_AT_ONCE = 1024
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """Two texts are alike if they share ``min_percent`` of all their shingles of ``shingle_words`` words.
+
+    They become candidates if their signatures agree in one of the ``bands``. With the defaults a pair exactly at the
+    threshold fails to twice in a million times. Signatures are then compared ``batch`` hashes at a time, and a
+    candidate is dropped as soon as the probability that it is alike falls below ``miss_probability``.
+    """
+
+    shingle_words: int = 5
+    min_percent: int = 75
+    bands: int = 48
+    band_hashes: int = 5
+    batch: int = 40
+    miss_probability: float = 1e-6
+    seed: int = 0
+
+    @property
+    def hashes(self) -> int:
+        return self.bands * self.band_hashes
+
+    def shingles(self, text: bytes) -> np.ndarray:
+        """The sorted, distinct 64-bit hashes of a text's shingles. A text with too few words is one shingle."""
+        words = word_hashes(text.lower().split())
+        count = max(len(words) - self.shingle_words + 1, 1)
+        shingles = words[:count]
+        for offset in range(1, min(self.shingle_words, len(words))):
+            shingles = shingles * _WORD_FACTOR + words[offset : offset + count]
+        shingles = np.sort(shingles)
+        return shingles[run_starts(shingles)]
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        drawn = [xxh3_64_intdigest(b"%d %d" % (self.seed, i)) >> 32 | 1 for i in range(self.hashes)]
+        return np.array(drawn, np.uint32)[:, None]
+
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """Two bytes of the least shingle under each hash function. Multiplying odd numbers permutes them."""
+        odd = (shingles >> 32).astype(np.uint32) | 1
+        least = np.full(self.hashes, 2**32 - 1, np.uint32)
+        for start in range(0, len(odd), _SHINGLES_AT_ONCE):
+            least = np.minimum(least, (self._multipliers * odd[start : start + _SHINGLES_AT_ONCE]).min(axis=1))
+        return (least >> 1).astype("<u2").tobytes()
+
+    def stack(self, signatures: list[bytes]) -> np.ndarray:
+        """Signatures as the rows of a matrix."""
+        return np.frombuffer(b"".join(signatures), "<u2").reshape(-1, self.hashes)
+
+    def posterior(self, compared: int) -> np.ndarray:
+        """The probability that a pair is alike, for each number of matches among ``compared`` hashes.
+
+        Under a uniform prior, m matches of n make the similarity Beta(m + 1, n - m + 1). Its mass above the
+        threshold t equals the chance that a Binomial(n + 1, t) is m at most.
+        """
+        threshold, trials, matches = min(self.min_percent / 100, 0.999), compared + 1, np.arange(compared + 1)
+        log_factorial = np.log(np.arange(trials + 1).clip(1)).cumsum()
+        log_ways = log_factorial[trials] - log_factorial[matches] - log_factorial[trials - matches]
+        return np.exp(log_ways + matches * np.log(threshold) + (trials - matches) * np.log1p(-threshold)).cumsum()
+
+    @cached_property
+    def _hurdles(self) -> list[tuple[slice, int]]:
+        """Each batch of hashes, and the matches that a pair needs by its end to stay in."""
+        batches = [slice(start, min(start + self.batch, self.hashes)) for start in range(0, self.hashes, self.batch)]
+        return [(batch, np.searchsorted(self.posterior(batch.stop), self.miss_probability)) for batch in batches]
+
+    def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those pairs of rows of ``signatures`` that the Bayesian test can't rule out, and their matches."""
+        matches = np.zeros(len(left), np.int64)
+        for batch, needed in self._hurdles:
+            matches += np.count_nonzero(signatures[left, batch] == signatures[right, batch], axis=1)
+            alive = matches >= needed
+            left, right, matches = left[alive], right[alive], matches[alive]
+        return left, right, matches
+
+    def are_alike(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """The exact test, on two whole shingle sets that are not empty."""
+        shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)

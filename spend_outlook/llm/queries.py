@@ -1,0 +1,110 @@
+"""Ready-made reports that run each corpus operator over a whole table.
+
+Each takes a session and a source that has the tables ``documents`` (doc_id, text, source), ``labels`` (doc_id,
+quality), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) or ``embeddings`` (vec_id,
+embedding).
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spend_outlook.functions.arrays import double, doubles
+from spend_outlook.llm.articles import extract_articles
+from spend_outlook.llm.chats import format_chats
+from spend_outlook.llm.mixing import Mix, plan_mix
+from spend_outlook.llm.near_duplicates import near_duplicate_groups
+from spend_outlook.llm.packing import pack_documents
+from spend_outlook.llm.quality import train_quality_model, with_quality_score
+from spend_outlook.llm.repeats import cut_repeats
+from spend_outlook.llm.search import quantize, top_inner_products
+from spend_outlook.llm.segmenting import word_counts
+from spend_outlook.llm.tokenizing import Vocabulary
+from spend_outlook.llm.urls import Rule, judge_urls
+from spend_outlook.operators.ranking import number_rows
+from spend_outlook.sources.tables import Source, Tables
+
+MIX = Mix(share=1.5, max_repeats=2)
+SOURCE_WEIGHTS = (3, 1, 2)
+VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=2, by_word=True)
+MIN_QUALITY = 0.3
+URL_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def rotating_weights(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """Give the documents' sources these weights in turn, in the order of their names, with null last."""
+    sources = docs.select("source").distinct()
+    numbered, _ = number_rows(sources, [sources["source"].asc_nulls_last()], "number")
+    return numbered.selectExpr("source", f"{doubles(weights)}[int((number - 1) % {len(weights)})] AS weight")
+
+
+def source_mix(spark: SparkSession, source: Source, mix: Mix = MIX) -> DataFrame:
+    """How many words a mix of 150% of the corpus takes from each document, with no source used more than twice."""
+    docs = Tables(spark, source).raw("documents")
+    return plan_mix(docs, rotating_weights(docs), mix).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
+def near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(Tables(spark, source).raw("documents"))
+
+
+def packed_pieces(spark: SparkSession, source: Source, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of the ids found there."""
+    sequences = pack_documents(Tables(spark, source).raw("documents"), vocabulary)
+    checksum = "crc32(substring(ids, int(4 * offset + 1), int(4 * length))) AS ids_crc32"
+    return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def repeated_passages(spark: SparkSession, source: Source, min_bytes: int = 400) -> DataFrame:
+    """What is left of each document without any copy, even the first, of the passages that occur more than once."""
+    return cut_repeats(Tables(spark, source).raw("documents"), min_bytes, keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def chat_transcripts(spark: SparkSession, source: Source) -> DataFrame:
+    """The training text of every conversation that is not the beginning of a longer one."""
+    return format_chats(Tables(spark, source).raw("conversations"))
+
+
+def url_verdicts(spark: SparkSession, source: Source, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+    """Whether each page's URL is allowed. Hosts are split into the words that the pages themselves use."""
+    pages = Tables(spark, source).raw("pages")
+    return judge_urls(pages, word_counts(pages, "html"), rules)
+
+
+def best_matches(spark: SparkSession, source: Source, query_every: int = 100, k: int = 10) -> DataFrame:
+    """The ``k`` largest inner products of each vector whose id is a multiple of ``query_every``, among all others."""
+    vectors = quantize(Tables(spark, source).raw("embeddings"))
+    return top_inner_products(vectors.where(f"vec_id % {query_every} = 0"), vectors, k)
+
+
+def quality_scores(spark: SparkSession, source: Source, min_quality: float = MIN_QUALITY) -> DataFrame:
+    """Every document's quality score. A fifth of them are held out of training, so that the model can be checked."""
+    tables, held_out = Tables(spark, source), "crc32(CAST(string(doc_id) AS BINARY)) % 5 = 0"
+    docs = tables.raw("documents")
+    model = train_quality_model(docs, tables.raw("labels").where(f"NOT {held_out}"))
+    return with_quality_score(docs.select("doc_id", "text"), model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {double(min_quality)}) AS predicted"
+    )
+
+
+def page_articles(spark: SparkSession, source: Source) -> DataFrame:
+    """The main text of every page."""
+    articles = extract_articles(Tables(spark, source).raw("pages"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")

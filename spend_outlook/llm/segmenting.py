@@ -1,0 +1,86 @@
+"""Splitting host names such as ``bestcasinobonus`` into their most probable words.
+
+The dictionary stays a table of any size. Each host's substrings are joined with it, and the Viterbi search for one
+host sees only the words that occur in it.
+"""
+
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spend_outlook.functions.arrays import double
+from spend_outlook.llm.batches import values
+from spend_outlook.llm.frames import SaltedGroups
+from spend_outlook.sources.scratch import materialize
+
+# No label of a valid host name is longer. A longer run of letters is read in pieces of this length.
+_LONGEST_NAME = 63
+
+
+def word_counts(rows: DataFrame, column: str) -> DataFrame:
+    """How often each lower-case word stands on its own in a column of text or HTML: word and count.
+
+    Markup and the parts of addresses don't count, so a host name that pages quote does not become a word.
+    """
+    pattern = r"(?<![^\s>])(\p{L}++)[.,;:!?]?(?![^\s<])"
+    words = rows.selectExpr(f"explode(regexp_extract_all(`{column}`, r'{pattern}')) AS word")
+    return words.groupBy(F.lower("word").alias("word")).count()
+
+
+def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
+    """The cheapest split of a name into words, where a word costs minus the logarithm of its probability.
+
+    An unknown word costs ``unknown_cost`` and gets ten times less likely with each letter. Ties go to the split with
+    the longer last word.
+    """
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(
+            min(
+                (best[start][0] + costs.get(name[start:end], unknown_cost + (end - start) * math.log(10)), start)
+                for start in range(end)
+            )
+        )
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``words`` of each distinct lower-case ``host``. Digits and punctuation only part words.
+
+    ``counts`` has the columns word and count; a word's rows add up, and those with a null are ignored. A host without
+    letters gives no row.
+    """
+    known = counts.where("word IS NOT NULL AND count > 0").groupBy("word").agg(F.expr("sum(count) AS count"))
+    known = materialize(known, "words")
+    log_total = math.log(known.selectExpr("sum(count)").first()[0] or 1)
+
+    names = rf"regexp_extract_all(host, r'\p{{L}}{{1,{_LONGEST_NAME}}}', 0)"
+    substrings = (
+        hosts.selectExpr("host", f"explode(array_distinct({names})) AS name")
+        .selectExpr("*", "explode(sequence(1, length(name))) AS start")
+        .selectExpr("*", "explode(sequence(1, length(name) - start + 1)) AS length")
+        .selectExpr("xxhash64(host) AS owner", "substring(name, start, length) AS word")
+    )
+    by_word = SaltedGroups(substrings, "word", ["owner"])
+    costs = (
+        by_word.join(by_word.summary().join(known, "word"))
+        .groupBy("owner")
+        .agg(F.expr(f"collect_set(struct(word, {double(log_total)} - ln(count) AS cost)) AS costs"))
+    )
+
+    def segment_one(own_names: list[str], entries: list[dict] | None) -> list[str]:
+        own_costs = {entry["word"]: entry["cost"] for entry in entries or ()}
+        return [word for name in own_names for word in viterbi(name, own_costs, log_total + 1)]
+
+    @F.arrow_udf("ARRAY<STRING>")
+    def segment(all_names: pa.Array, entries: pa.Array) -> pa.Array:
+        return pa.array(map(segment_one, values(all_names), values(entries)), pa.list_(pa.string()))
+
+    named = hosts.selectExpr("host", "xxhash64(host) AS owner", f"{names} AS names").where("size(names) > 0")
+    return named.join(costs, "owner", "left").select("host", segment("names", "costs").alias("words"))

@@ -1,0 +1,119 @@
+"""Suffix arrays and longest previous factors within one task, and the minimizers that deal suffixes out to tasks.
+
+A *window* is the first ``length`` bytes of a suffix. Longer matches need not be told apart, since they are covered by
+the matches of their windows, so suffixes are sorted to that depth only.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from spend_outlook.llm.batches import run_starts
+
+MAX_LENGTH = 2**16
+
+# Texts are scanned this many windows at a time, so that a position within a block fits in the bits below.
+_BLOCK = 2**16
+_POSITION = np.uint64(_BLOCK + MAX_LENGTH - 1)
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_SORTED_BYTES = 8 * 2**20
+
+
+def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine each run of ``width`` values, by doubling the width that each value stands for."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return ((first ^ first >> 29) * _ODD + second) * _ODD
+
+
+def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut a text's windows into stretches with the same *anchor*, the least hash of a short substring within them.
+
+    Equal windows have equal anchors wherever they stand. Yields arrays of: the anchor, the first window, the number of
+    windows, and whether the anchor occurs in several places, without which a stretch can't repeat itself.
+    """
+    gram = max(length // 3, 1)
+    for base in range(0, len(text) - length + 1, _BLOCK):
+        block = np.frombuffer(text, np.uint8)[base : base + _BLOCK + length - 1]
+        hashes = _over_windows(block.astype(np.uint64), gram, _hash_pair)
+        tagged = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
+        chosen = (_over_windows(tagged, length - gram + 1, np.minimum) & _POSITION).view(np.int64)
+        anchors = hashes.view(np.int64)[chosen]
+        firsts = np.flatnonzero(run_starts(anchors))
+        counts = np.append(firsts[1:], len(anchors)) - firsts
+        yield anchors[firsts], base + firsts, counts, chosen[firsts] != chosen[firsts + counts - 1]
+
+
+def suffix_array(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows of a byte matrix, and how many bytes each in that order shares with the one before."""
+    count, length = windows.shape
+    strings = pa.Array.from_buffers(pa.binary(length), count, [None, pa.py_buffer(windows)])
+    order = pc.sort_indices(strings).to_numpy().astype(np.int64)
+    in_order = windows[order]
+    differs = in_order[1:] != in_order[:-1]
+    return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length))
+
+
+def longest_previous_factors(positions: list[int], shared: list[int]) -> tuple[list[int], list[int]]:
+    """For each entry of a suffix array, the longest match that starts at a smaller position, and that position.
+
+    The best such match is the previous or the next entry with a smaller position; one stack finds both (Crochemore,
+    Ilie and Smyth, "A Simple Algorithm for Computing the Lempel-Ziv Factorization", 2008).
+    """
+    factors, sources, rising = [0] * len(positions), [-1] * len(positions), []
+    for rank, (position, common) in enumerate(zip(positions, shared, strict=True)):
+        while rising and positions[rising[-1]] > position:
+            later = rising.pop()
+            if common > factors[later]:
+                common, factors[later], sources[later] = factors[later], common, position
+        if rising:
+            factors[rank], sources[rank] = common, positions[rising[-1]]
+        rising.append(rank)
+    return factors, sources
+
+
+def _earlier_rows(windows: np.ndarray) -> np.ndarray:
+    """For each row of a byte matrix, an earlier row that equals it, or -1."""
+    length = windows.shape[1]
+    order, shared = suffix_array(windows)
+    # A suffix that matches neither of its neighbours in full matches no other, and parts none that do.
+    matters = np.maximum(shared, np.append(shared[1:], 0)) == length
+    factors, sources = longest_previous_factors(order[matters].tolist(), shared[matters].tolist())
+    earlier = np.full(len(windows), -1)
+    earlier[order[matters]] = np.where(np.equal(factors, length), sources, -1)
+    return earlier
+
+
+def earlier_matches(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each of the ascending ``starts`` of windows, the index of an earlier one with the same bytes, or -1.
+
+    To bound memory, the suffixes are first dealt into piles by a few of their bytes. A pile that is still large, as in
+    periodic text, is sorted a portion at a time, together with the first copies found so far.
+    """
+    windows = sliding_window_view(np.frombuffer(data, np.uint8), length)
+    portion = _SORTED_BYTES // length
+    keys = np.zeros(len(starts), np.uint64)
+    for probe in np.linspace(0, length - 1, 6, dtype=int):
+        keys = (keys + windows[starts, probe]) * _ODD
+    piles = ((keys >> 32) % (2 * len(starts) // portion + 1)).astype(np.uint16)
+    by_pile = np.argsort(piles, kind="stable")
+
+    earlier = np.full(len(starts), -1)
+    for pile in np.split(by_pile, np.flatnonzero(run_starts(piles[by_pile]))[1:]):
+        firsts = pile[:0]
+        for begin in range(0, len(pile), portion):
+            suffixes = np.append(firsts, pile[begin : begin + portion])
+            found = _earlier_rows(windows[starts[suffixes]])
+            earlier[suffixes] = np.where(found < 0, -1, suffixes[found])
+            firsts = suffixes[found < 0]
+    return earlier

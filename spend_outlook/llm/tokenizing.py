@@ -1,0 +1,79 @@
+"""Turning batches of texts into token ids with a ready-made tokenizer."""
+
+import os
+from collections.abc import Callable
+from dataclasses import dataclass
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+_IDS = pa.list_(pa.uint32())
+
+# A task remembers about this many words. Any beyond them are encoded again in each batch that has them.
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_AT_ONCE = 1000
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A file of the ``tokenizers`` library, and the id that ends each document.
+
+    A relative ``path`` is looked up in the folder TOKENIZER_DIR. Only the submitting machine needs the file.
+
+    Set ``by_word`` if the tokenizer drops white space and encodes each word on its own. A task then encodes each
+    distinct word once, which is several times faster and gives the same ids.
+    """
+
+    path: str
+    end_id: int
+    by_word: bool = False
+
+    def read(self) -> str:
+        """The content of the file."""
+        return Path(os.environ.get("TOKENIZER_DIR", ""), self.path).read_text(encoding="utf-8")
+
+    def encoder(self, content: str) -> Callable[[pa.Array], pa.ListArray]:
+        """A function from texts that are not null to their ids, without the end id."""
+        tokenizer = Tokenizer.from_str(content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def text_by_text(texts: pa.Array) -> pa.ListArray:
+            return pa.array((tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts), _IDS)
+
+        return _WordByWord(tokenizer) if self.by_word else text_by_text
+
+
+class _WordByWord:
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        known_ids, new_ids = self._ids.filter(places.is_valid()), self._encode(words.take(new))
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        ids, lengths = [np.empty(0, np.uint32)], [[0]]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(dtype=np.int32), np.concatenate(ids))

@@ -1,0 +1,53 @@
+import random
+from collections import Counter
+
+import pyarrow as pa
+import pytest
+
+from spend_outlook.llm.batches import whole_groups
+from spend_outlook.llm.components import UnionFind, connected_components
+from spend_outlook.llm.frames import SaltedGroups, total_before
+from spend_outlook.sources.scratch import working_tables
+from tests.llm.corpus import rows_of, table
+
+
+def test_a_hot_group_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    groups = SaltedGroups(session.range(9000).selectExpr("id", "IF(id < 6000, 0, id) AS key"), "key", ["id"])
+    rows = groups.join(groups.summary("count(*) AS size")).selectExpr("size", "spark_partition_id()").collect()
+    assert Counter(size for size, _ in rows) == {6000: 6000, 1: 3000}
+    assert max(Counter(task for _, task in rows).values()) < 2000
+
+
+def test_totals_run_through_all_blocks_of_a_group(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS key", "id div 20 AS coarse", "id div 5 AS fine", "id")
+    totals = total_before(rows, "id", "key", ["coarse", "fine", "id"], "before")
+    assert rows_of(totals, "id", "before") == [(i, sum(range(i % 2, i, 2))) for i in range(60)]
+
+
+def test_no_group_straddles_two_batches():
+    keys = [1, 1, 1, 1, 1, 2, 3, 3, 3, 4, 5, 5]
+    batches = pa.table({"key": keys}).to_batches(max_chunksize=2)
+    recut = [batch["key"].to_pylist() for batch in whole_groups(iter(batches), ["key"])]
+    assert [key for batch in recut for key in batch] == keys
+    assert len(recut) > 1
+    assert sum(len(set(batch)) for batch in recut) == len(set(keys))
+
+
+@pytest.mark.parametrize("links_per_task", [40, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, links_per_task):
+    chain = random.Random(0).sample(range(100), 100)
+    links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 260)), (400, 401), (401, 402), (402, 400)]
+    expected = [*((node, 0) for node in range(1, 100)), *((node, 200) for node in (*range(201, 260), 300))]
+    with working_tables(spark, "test") as store:
+        found = connected_components(table(spark, links, "one BIGINT, other BIGINT"), store, links_per_task)
+        assert rows_of(found) == [*expected, (401, 400), (402, 400)]
+
+
+def test_sets_are_named_by_their_least_member():
+    sets = UnionFind()
+    for node in range(9, 0, -1):
+        sets.join(node, node + 1)
+    assert [sets.find(node) for node in (10, 5, 1, 11)] == [1, 1, 1, 11]
