@@ -1,6 +1,7 @@
 """Preparing text corpora for training language models: filtering, deduplicating, mixing and packing.
 
-Nothing else in the library depends on this package.
+Each module holds one operator, which takes and returns DataFrames, and a job that runs it on a folder of Parquet
+tables. Nothing else in the library depends on this package.
 """
 
 import sys

@@ -5,13 +5,16 @@ level. A container's points are discounted by the share of its text that is link
 with those of its siblings that read like more of the same article. Pages are independent, so there is no shuffle.
 """
 
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from html.parser import HTMLParser
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outlook.llm.batches import values
-from spend_outlook.llm.html_tree import Element, parse_page
-
 # What a paragraph's own container and those above it get of its points.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 
@@ -24,6 +27,50 @@ _SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 # A list or a box of several links is a menu if they make up more than this share of its text.
 _MENU_DENSITY = 0.6
 
+# Elements by what they do: hold nothing, lay out the page, style words, begin a block, or never belong to an article.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_BOXES = {"article", "body", "center", "div", "form", "html", "main", "section", "td"}
+_EMPHASIS = {"b", "em", "font", "i", "small", "span", "strong", "u"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = _BOXES | _HEADINGS | set(
+    "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr li "
+    "menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
+)
+_FURNITURE = set(
+    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
+    "textarea title video".split()
+)
+
+# The open blocks that a start tag ends without an end tag, besides a paragraph.
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+# Words in a class, id or role that mark furniture, a page's header, and the article.
+_FURNITURE_WORDS = set(
+    "ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
+)
+_HEADER_WORDS = {"header", "masthead", "topbar"}
+_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+
+# The words of a name in any style. "has-sidebar" and the like describe a wrapper, and are taken as one word.
+_WORD = re.compile(r"(?:has|no|with)[-_]\w+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    articles = extract_articles(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
 
 def extract_articles(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
     """Add the main text of each page, without menus, headers, footers, sidebars, adverts, forms and reader comments.
@@ -31,44 +78,95 @@ def extract_articles(pages: DataFrame, html: str = "html", name: str = "text") -
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
     by line breaks. A null or empty page, or one with nothing but such furniture, gives an empty text. Pages of any size
     and depth are read whole, and broken markup is repaired. Of containers that tie, the first wins. Each row stands
-    alone, repeated or not. A column that is already called ``name`` is replaced; all others stay.
+    alone, repeated or not, and an empty table stays empty. A column that is already called ``name`` is replaced; all
+    others stay.
     """
 
     @F.arrow_udf("STRING")
     def extract(sources: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, values(sources)), pa.string())
+        return pa.array((main_text(source.as_py() or "") for source in sources), pa.string())
+
+    return pages.withColumn(name, extract(F.make_valid_utf8(html)))
+
+
+@dataclass(eq=False)
+class Element:
+    """An element, with the totals of all text below it."""
+
+    tag: str
+    parent: "Element | None" = None
+    is_furniture: bool = False
+    is_suspect: bool = False
+    is_article: bool = False
+    container: "Element | None" = None
+    chars: int = 0
+    link_chars: int = 0
+    links: int = 0
+    parts: int = 0
 
-    return pages.withColumn(name, extract(F.expr(f"make_valid_utf8(coalesce(`{html}`, ''))")))
+    def __post_init__(self) -> None:
+        above = self.parent
+        self.is_box = self.tag in _BOXES
+        self.block = self if self.tag in _BLOCKS else above.block
+        self.in_article = self.tag in ("article", "main") or bool(above and above.in_article)
+        self.has_title = self.tag in ("h1", "main")
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / max(self.chars, 1)
+
+    @property
+    def is_menu(self) -> bool:
+        is_group = self.is_box or self.tag in ("ul", "ol")
+        return is_group and self.links > 1 and self.link_density > _MENU_DENSITY
+
+    def lineage(self) -> Iterator["Element"]:
+        """Itself and all elements above it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+    def containers(self) -> Iterator["Element"]:
+        """Those of its lineage that hold paragraphs, rather than being one."""
+        element = self.container
+        while element:
+            yield element
+            element = element.parent and element.parent.container
+
+
+# Scoring the tree
 
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements, blocks = parse_page(html)
+    elements, blocks = _parse_page(html)
     if not blocks:
         return ""
-    scores = _scores(blocks)
+
+    points: dict[Element, float] = {}
+    for owner, text in blocks:
+        earned = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
+        for share, container in zip(_SHARES, owner.containers(), strict=False):
+            points[container] = points.get(container, _ARTICLE_BONUS * container.is_article) + share * earned
+    scores = {container: earned * (1 - container.link_density) for container, earned in points.items()}
+
     best = max(scores, key=scores.get)
     # A long section or quotation can outscore the article that it is a part of.
     best = next((above for above in best.lineage() if above.tag == "article"), best)
     while best.parent and not best.is_article and best.parent.chars == best.chars:
-        best, scores[best.parent] = best.parent, scores.get(best, 0)
+        scores[best.parent] = scores.get(best, 0)
+        best = best.parent
+    if best.is_menu and not best.is_article:
+        return ""
 
     kept = {best}
     for element in elements:
         if element.parent is best.parent and _continues(element, best, scores):
             kept.add(element)
-        elif element.parent in kept and not _is_menu(element):
+        elif element.parent in kept and not element.is_menu:
             kept.add(element)
-    return "" if _is_menu(best) and not best.is_article else "\n".join(text for owner, text in blocks if owner in kept)
-
-
-def _scores(blocks: list[tuple[Element, str]]) -> dict[Element, float]:
-    points: dict[Element, float] = {}
-    for owner, text in blocks:
-        earned = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
-        for share, container in zip(_SHARES, owner.containers(), strict=False):
-            points[container] = points.get(container, _ARTICLE_BONUS * container.is_article) + share * earned
-    return {container: earned * (1 - container.link_density) for container, earned in points.items()}
+    return "\n".join(text for owner, text in blocks if owner in kept)
 
 
 def _continues(sibling: Element, best: Element, scores: dict[Element, float]) -> bool:
@@ -78,6 +176,104 @@ def _continues(sibling: Element, best: Element, scores: dict[Element, float]) ->
     return best.tag not in ("article", "main") and not sibling.is_box and sibling.link_density < 0.25
 
 
-def _is_menu(element: Element) -> bool:
-    is_group = element.is_box or element.tag in ("ul", "ol")
-    return is_group and element.links > 1 and element.link_density > _MENU_DENSITY
+# Building the tree
+
+
+def _parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
+    """The elements that are not furniture, parents first, and their text blocks with the element that holds each."""
+    tree = _TreeBuilder()
+    tree.feed(html)
+    tree.close()
+    root, *others = tree.elements
+
+    # A form, or a box with a name like "sidebar-layout", may be wrapped around the whole article.
+    sizes = defaultdict(int)
+    for _, element, text, _ in tree.runs:
+        sizes[element] += 0 if element.is_furniture else len(text.strip())
+    for element in reversed(others):
+        sizes[element.parent] += sizes[element]
+        element.parent.has_title |= element.has_title
+    for element in others:
+        is_wrapper = element.has_title and 2 * sizes[element] > sizes[root]
+        element.is_furniture |= element.parent.is_furniture or (element.is_suspect and not is_wrapper)
+    others = [element for element in others if not element.is_furniture]
+
+    pieces = defaultdict(list)
+    for number, element, text, is_link in tree.runs:
+        if not element.is_furniture:
+            pieces[number, element.block].append(text)
+            element.chars += len(text.strip())
+            element.link_chars += len(text.strip()) * is_link
+    blocks = [(owner, text) for (_, owner), runs in pieces.items() if (text := " ".join("".join(runs).split()))]
+
+    # A box is a container if it has several blocks of its own, or another block element within it.
+    for owner, _ in blocks:
+        owner.parts += 1
+    for element in reversed(others):
+        element.parent.chars += element.chars
+        element.parent.link_chars += element.link_chars
+        element.parent.links += element.links
+        element.parent.block.parts += 2 * (element.block is element and element.chars > 0)
+    root.container = root
+    for element in others:
+        holds_paragraphs = element.is_article or (element.is_box and element.parts > 1)
+        element.container = element if holds_paragraphs else element.parent.container
+    return [root, *others], blocks
+
+
+class _TreeBuilder(HTMLParser):
+    """Collects the elements, and the runs of text with the number of their block, both in page order."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.elements = [Element("html")]
+        self.runs: list[tuple[int, Element, str, bool]] = []
+        self._current, self._open = self.elements[0], defaultdict(list)
+        self._block_number, self._after_break = 0, False
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "br":
+            # One break is white space, and two in a row begin a new block.
+            self.handle_data(" ")
+            self._block_number += self._after_break
+            self._after_break = True
+        elif tag in _BLOCKS:
+            self._block_number += 1
+            while (block := self._current.block).tag == "p" or block.tag in _ENDS.get(tag, ()):
+                self._close(block)
+        if tag not in _VOID:
+            self._current = Element(tag, self._current)
+            _classify(self._current, dict(attrs))
+            self.elements.append(self._current)
+            self._open[tag].append(self._current)
+
+    def handle_endtag(self, tag: str) -> None:
+        self._block_number += tag in _BLOCKS
+        # A misplaced end of emphasis must not end the blocks that were opened within it.
+        if self._open[tag] and (tag not in _EMPHASIS or self._open[tag][-1].block is self._current.block):
+            self._close(self._open[tag][-1])
+
+    def handle_data(self, data: str) -> None:
+        self._after_break &= data.isspace()
+        self.runs.append((self._block_number, self._current, data, bool(self._open["a"] and self._open["a"][-1].links)))
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers skip ``<![...>`` as a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(i, report)
+
+    def _close(self, element: Element) -> None:
+        while self._current is not element.parent:
+            self._block_number += self._current.tag in _BLOCKS
+            self._current = self._open[self._current.tag].pop().parent
+
+
+def _classify(element: Element, attributes: dict[str, str | None]) -> None:
+    """Note what an element's tag and names say of it."""
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    words = {element.tag, *map(str.lower, _WORD.findall(names))} if element.tag not in ("html", "body") else set()
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+    is_page_header = words & _HEADER_WORDS and not (element.in_article or words & (_ARTICLE_WORDS - {"main"}))
+    element.is_furniture = bool(element.tag in _FURNITURE or is_hidden or is_page_header)
+    element.is_suspect = element.tag == "form" or bool(words & _FURNITURE_WORDS and element.tag not in _HEADINGS)
+    element.is_article = element.is_box and bool(words & _ARTICLE_WORDS)
+    element.links = int(element.tag == "a" and "href" in attributes)

@@ -7,11 +7,11 @@ of another. The hash is a sum of 96-bit hashes of position, role and text, so it
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outlook.llm.frames import total_before
-from spend_outlook.sources.scratch import materialize
+from spend_outlook.ranking import total_before
+from spend_outlook.storage import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,13 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text of every conversation that is not the beginning of a longer one."""
+    return format_chats(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+
+
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 1024
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512
 ) -> DataFrame:
     """Render the conversations (conv_id, turn, role, text) that no longer one begins with.
 
@@ -38,37 +43,45 @@ def format_chats(
     role is "unknown" and a null text is empty; texts of any length are kept whole. Rows without a conv_id belong to
     no conversation and are left out. Other columns are ignored, and an empty table gives no rows.
     """
-    turns = conversations.where("conv_id IS NOT NULL").selectExpr(
+    spark, work = conversations.sparkSession, scratch_folder(conversations.sparkSession, "chats")
+    role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        f"greatest(turn, 0) div {turns_per_row} AS part",
-        "struct(turn AS number, coalesce(role, 'unknown') AS role, unhex(md5(coalesce(text, ''))) AS digest) AS turn",
-        "coalesce(text, '') AS text",
+        F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"),
+        F.struct(F.col("turn").alias("number"), role.alias("role"), F.md5(text).alias("digest")).alias("turn"),
+        text.alias("text"),
     )
-    parts = (
-        turns.join(_maximal_parts(turns), ["conv_id", "part"])
-        .groupBy("conv_id", "part", "copies")
-        .agg(F.expr("sort_array(collect_set(struct(turn.number, turn.role, hex(turn.digest), text))) AS turns"))
-    )
-    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"), "copies", *_rendered(template))
 
+    # Snapshots are found from the digests alone. Number the turns, and give each its term of the hash.
+    turns.drop("text").distinct().write.parquet(f"{work}/digests")
+    digests = spark.read.parquet(f"{work}/digests").withColumn("one", F.lit(1))
+    content = ["position", "turn.role", "turn.digest"]
+    term = F.xxhash64(*content).cast("decimal(19,0)") * F.lit(2**32).cast("decimal(10,0)") + F.hash(*content)
+    numbered = total_before(digests, "one", "conv_id", ["part", "turn"], "position")
+    numbered.select("conv_id", "part", "position", term.alias("term")).write.parquet(f"{work}/terms")
+    terms = spark.read.parquet(f"{work}/terms")
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
-    """The parts of the conversations that stay, and their number of ``copies``."""
-    distinct = materialize(turns.drop("text").distinct(), "chats").withColumn("one", F.lit(1))
-    numbered = total_before(distinct, "one", "conv_id", ["part", "turn"], "position")
-    content = "position, turn.role, turn.digest"
-    terms = numbered.selectExpr(
-        "conv_id", "part", "position", f"CAST(xxhash64({content}) AS DECIMAL(19)) * {2**32}BD + hash({content}) AS term"
-    )
+    # Of equal conversations keep the first, and of those the ones that are no other's proper prefix.
     prefixes = total_before(terms, "term", "conv_id", ["part", "position"], "hash").select("hash").distinct()
-    wholes = terms.groupBy("conv_id").agg(F.expr("sum(term) AS hash"))
-    firsts = wholes.groupBy("hash").agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS copies"))
-    maximal = firsts.join(prefixes, "hash", "left_anti").drop("hash")
-    return distinct.select("conv_id", "part").distinct().join(maximal, "conv_id")
+    maximal = (
+        terms.groupBy("conv_id")
+        .agg(F.sum("term").alias("hash"))
+        .groupBy("hash")
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .join(prefixes, "hash", "left_anti")
+    )
+    kept_parts = terms.select("conv_id", "part").distinct().join(maximal, "conv_id")
+
+    return (
+        turns.join(kept_parts, ["conv_id", "part"])
+        .groupBy("conv_id", "part", "copies")
+        .agg(F.sort_array(F.collect_set(F.struct("turn.*", "text"))).alias("turns"))
+        .select("conv_id", "part", F.size("turns").alias("n_turns"), "copies", *_render(F.col("turns"), template))
+    )
 
 
-def _rendered(template: ChatTemplate) -> list[Column]:
-    """The text and the trained spans of the sorted ``turns``."""
+def _render(turns: Column, template: ChatTemplate) -> list[Column]:
+    """The text and the trained spans of sorted turns."""
 
     def opening(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.before_text))
@@ -83,8 +96,8 @@ def _rendered(template: ChatTemplate) -> list[Column]:
         spans = F.when(turn["role"] == template.trained_role, with_turn).otherwise(state["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    nothing = F.expr("struct(0 AS end, CAST(array() AS ARRAY<STRUCT<start: INT, end: INT>>) AS spans)")
+    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
     return [
-        F.array_join(F.transform("turns", lambda turn: F.concat(opening(turn), body(turn))), "").alias("text"),
-        F.aggregate("turns", nothing, advance)["spans"].alias("trained_spans"),
+        F.array_join(F.transform(turns, lambda turn: F.concat(opening(turn), body(turn))), "").alias("text"),
+        F.aggregate(turns, nothing, advance)["spans"].alias("trained_spans"),
     ]

@@ -1,17 +1,37 @@
-"""Small Arrow and NumPy helpers for the code that runs inside tasks."""
+"""What several corpus operators need: salted keys, and array work on the sorted batches inside a task."""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# A text as its UTF-8 bytes; a null text is empty.
-TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
+# Salting. Rows often need a fact about their whole group, and one group may hold a third of them. So each row gets a
+# ``salt_of`` its own, the group's aggregate notes its ``used_salts``, and is copied to ``each_salt`` for a join on key
+# and salt. A large group is spread over many tasks, and the fact about a small one is not copied in vain.
 
+# One for each bit of a long.
+_SALTS = 64
 
-def values(column: pa.Array | pa.ChunkedArray) -> Iterator:
-    """A column's values as Python objects, made one at a time."""
-    return (value.as_py() for value in column)
+
+def salt_of(*columns: str) -> Column:
+    """The salt of a row, from columns that tell it from the others in its group."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS)).cast("int")
+
+
+def used_salts() -> Column:
+    """Aggregate: ``salts``, the bit set of a group's values of ``salt``."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("salt"))).alias("salts")
+
+
+def each_salt() -> Column:
+    """Generator: a row for each ``salt`` in the bit set ``salts``."""
+    every = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    return F.explode(F.filter(every, lambda salt: F.getbit("salts", salt) == 1)).alias("salt")
+
+
+# Inside tasks
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

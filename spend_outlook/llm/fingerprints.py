@@ -6,32 +6,47 @@ digest reveals it, and taking that digest out of its other cells reveals more. I
 differ in too much for the sketch, and both are sketched again with more cells (Eppstein, Goodrich, Uyeda and Varghese,
 "What's the Difference?", 2011).
 
-Everything is a SQL expression on one row, so there is no shuffle and no Python.
+Everything is an array expression on one row, so there is no shuffle and no Python on the executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outlook.functions.arrays import let
+from spend_outlook.columns import let
 
-_ROWS = "array(0, 1, 2)"
+_ROWS = 3
 
 # The cells per row of a fingerprint, and of the ever larger sketches that are tried after it.
 _WIDTHS = [8 * 4**retry for retry in range(13)]
 
+# Peeling that has not ended after this many sweeps counts as stuck, and is tried again on a larger sketch.
+_SWEEPS = 64
+
+_CELLS = "array<struct<count:int,digest:bigint,checksum:bigint>>"
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its number of distinct paragraphs."""
+    docs = with_fingerprint(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return docs.select("doc_id", "sketch.fingerprint", F.size("sketch.digests").alias("paragraphs"))
+
 
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "sketch") -> DataFrame:
     """Add the struct ``name``: the text's ``fingerprint``, a string of bounded length, and its paragraph ``digests``.
 
     A paragraph is a line without its surrounding white space. Blank lines, repeated paragraphs and the order of the
     paragraphs don't count, and a null text is empty. Texts of any length are read whole. Each row stands alone,
-    repeated or not. A column that is already called ``name`` is replaced; all others stay.
+    repeated or not, and an empty table stays empty. A column that is already called ``name`` is replaced; all others
+    stay.
     """
-    lines = rf"transform(split(coalesce(`{text}`, ''), '\n'), _line -> btrim(_line, ' \t\r'))"
-    digests = f"array_distinct(transform(filter({lines}, _line -> _line <> ''), _line -> xxhash64(_line)))"
-    fingerprint = _format(_sketch(_entries("_digests"), str(_WIDTHS[0])))
-    both = let(f"struct({fingerprint} AS fingerprint, _digests AS digests)", _digests=digests)
-    return rows.withColumn(name, F.expr(both))
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    all_digests = F.transform(F.filter(lines, lambda line: line != ""), lambda paragraph: F.xxhash64(paragraph))
+
+    def fingerprinted(digests: Column) -> Column:
+        cells = _sketch(_entries(digests), F.lit(_WIDTHS[0]))
+        return F.struct(_format(cells).alias("fingerprint"), digests.alias("digests"))
+
+    return rows.withColumn(name, let(F.array_distinct(all_digests), fingerprinted))
 
 
 def with_difference(rows: DataFrame, old: str, new: str, name: str = "difference") -> DataFrame:
@@ -42,105 +57,139 @@ def with_difference(rows: DataFrame, old: str, new: str, name: str = "difference
     fingerprints alone settle about a dozen differences; the digests are read only for a retry. It is null if either
     side is. A column that is already called ``name`` is replaced; all others stay.
     """
-    sketch = f"IF(_width = {_WIDTHS[0]}, {_parse('_side.fingerprint')}, {_sketch(_entries('_side.digests'), '_width')})"
-    sketches = f"transform(array(`{old}`, `{new}`), _side -> {sketch})"
-    attempt = let(_peel(_subtract("_both[0]", "_both[1]"), "_width"), _both=sketches)
-    not_yet = f"struct(array({_cell(count='1')}) AS cells, {_NO_CELLS} AS found, false AS moving)"
-    peeled = f"""aggregate(
-        array({", ".join(map(str, _WIDTHS))}), {not_yet},
-        (_last, _width) -> IF(forall(_last.cells, _rest -> _rest = {_cell()}), _last, {attempt})
-    )"""
-    removed, added = (f"sort_array(filter(_peeled.found, _entry -> _entry.count = {sign}).digest)" for sign in (1, -1))
-    difference = let(
-        """struct(
-            _removed AS removed, _added AS added, size(_peeled.cells) AS cells,
-            coalesce(try_divide(_before - size(_removed), _before + size(_added)), 1D) AS likeness
-        )""",
-        _peeled=peeled,
-        _removed=removed,
-        _added=added,
-        _before=f"size(`{old}`.digests)",
-    )
-    return rows.withColumn(name, F.expr(f"IF(`{old}` IS NULL OR `{new}` IS NULL, NULL, {difference})"))
+    before, after = F.col(old), F.col(new)
 
+    def attempt(last: Column, width: Column) -> Column:
+        def cells_of(side: Column) -> Column:
+            larger = _sketch(_entries(side["digests"]), width)
+            return F.when(width == _WIDTHS[0], _parse(side["fingerprint"])).otherwise(larger)
 
-def _cell(count: str = "0", digest: str = "0L", checksum: str = "0L") -> str:
-    return f"named_struct('count', {count}, 'digest', {digest}, 'checksum', {checksum})"
+        sketches = F.transform(F.array(before, after), cells_of)
+        is_solved = F.forall(last["cells"], lambda cell: cell == _empty_cell())
+        return F.when(is_solved, last).otherwise(_peel(let(sketches, lambda two: _subtract(two[0], two[1])), width))
 
+    def summary(peeled: Column) -> Column:
+        removed = F.filter(peeled["found"], lambda entry: entry["count"] == 1)["digest"]
+        added = F.filter(peeled["found"], lambda entry: entry["count"] == -1)["digest"]
+        paragraphs = F.size(before["digests"])
+        likeness = F.coalesce(F.try_divide(paragraphs - F.size(removed), paragraphs + F.size(added)), F.lit(1.0))
+        return F.struct(
+            F.sort_array(removed).alias("removed"),
+            F.sort_array(added).alias("added"),
+            F.size(peeled["cells"]).alias("cells"),
+            likeness.alias("likeness"),
+        )
 
-_NO_CELLS = f"array_repeat({_cell()}, 0)"
+    untried = F.lit(None).cast(f"struct<cells:{_CELLS},found:{_CELLS},moving:boolean>")
+    difference = F.aggregate(F.lit(_WIDTHS), untried, attempt, summary)
+    return rows.withColumn(name, F.when(before.isNotNull() & after.isNotNull(), difference))
 
 
-def _merge(one: str, sign: str, other: str) -> str:
-    digest, checksum = (f"{one}.{field} ^ {other}.{field}" for field in ("digest", "checksum"))
-    return _cell(f"{one}.count {sign} {other}.count", digest, checksum)
+def _cell(count: Column, digest: Column, checksum: Column) -> Column:
+    return F.struct(count.alias("count"), digest.alias("digest"), checksum.alias("checksum"))
 
 
-def _checksum(digest: str) -> str:
-    return f"xxhash64({digest}, -1)"
+def _empty_cell() -> Column:
+    zero = F.lit(0)
+    return _cell(zero, zero.cast("long"), zero.cast("long"))
 
 
-def _place(digest: str, row: str, width: str) -> str:
-    """The index of a digest's cell in one row."""
-    return f"({row} * {width} + pmod(xxhash64({digest}, {row}), {width}))"
+def _combine(one: Column, other: Column, sign: int) -> Column:
+    """One cell plus or minus another. XOR undoes itself, so only the count knows which."""
+    return _cell(
+        one["count"] + other["count"] * sign,
+        one["digest"].bitwiseXOR(other["digest"]),
+        one["checksum"].bitwiseXOR(other["checksum"]),
+    )
 
 
-def _entries(digests: str) -> str:
-    """Each digest as a cell that holds nothing else."""
-    return f"transform({digests}, _digest -> {_cell('1', '_digest', _checksum('_digest'))})"
+def _subtract(cells: Column, others: Column) -> Column:
+    return F.zip_with(cells, others, lambda ours, theirs: _combine(ours, theirs, -1))
+
+
+def _checksum(digest: Column) -> Column:
+    return F.xxhash64(digest, F.lit(-1))
 
 
-def _subtract(cells: str, others: str) -> str:
-    return f"zip_with({cells}, {others}, (_ours, _theirs) -> {_merge('_ours', '-', '_theirs')})"
+def _place(digest: Column, row: Column, width: Column) -> Column:
+    """The index of a digest's cell in one row."""
+    return row * width + F.pmod(F.xxhash64(digest, row), width)
+
+
+def _entries(digests: Column) -> Column:
+    """Each digest as a cell that holds nothing else."""
+    return F.transform(digests, lambda digest: _cell(F.lit(1), digest, _checksum(digest)))
 
 
-def _sketch(entries: str, width: str) -> str:
+def _sketch(entries: Column, width: Column) -> Column:
     """The cells that the entries add up to.
 
-    Filtering all entries for every cell would take quadratic time. Instead, codes of cell and entry number are sorted,
-    among them a mark for each cell, which comes just before that cell's entries.
+    Filtering all entries for every cell would take quadratic time. Instead they are sorted by cell, as codes that hold
+    the cell in their upper half and the entry's number, from 1, in their lower. A mark with the number 0 comes just
+    before the entries of each cell.
     """
-    placed = f"shiftleft({_place('_item.digest', '_row', width)}, 32) + _number + 1"
-    codes = f"""sort_array(concat(
-        sequence(0L, shiftleft(3L * {width}, 32), {2**32}L),
-        flatten(transform({_ROWS}, _row -> transform(_items, (_item, _number) -> {placed})))
-    ))"""
-    number = f"int(_codes[_code] & {2**32 - 1})"
-    total = f"""aggregate(
-        transform(sequence(_marks[_at] + 1, _marks[_at + 1] - 1), _code -> _items[{number} - 1]),
-        {_cell()}, (_sum, _term) -> {_merge("_sum", "+", "_term")}
-    )"""
-    return let(
-        f"transform(sequence(0, 3 * {width} - 1), _at -> IF(_marks[_at] + 1 = _marks[_at + 1], {_cell()}, {total}))",
-        _items=entries,
-        _codes=codes,
-        _marks=f"filter(sequence(0, size(_codes) - 1), _code -> {number} = 0)",
-    )
 
+    def entry_number(code: Column) -> Column:
+        return code.bitwiseAND(2**32 - 1).cast("int")
+
+    def sorted_codes(items: Column) -> Column:
+        def in_row(row: Column) -> Column:
+            return F.transform(items, lambda item, i: F.shiftleft(_place(item["digest"], row, width), 32) + i + 1)
+
+        marks = F.sequence(F.lit(0), F.shiftleft(width.cast("long") * _ROWS, 32), F.lit(2**32))
+        return F.sort_array(F.concat(marks, F.flatten(F.transform(F.lit(list(range(_ROWS))), in_row))))
+
+    def add_up(items: Column, codes: Column) -> Column:
+        def between(mark: Column, next_mark: Column) -> Column:
+            total = F.aggregate(
+                F.sequence(mark + 1, next_mark - 1),
+                _empty_cell(),
+                lambda cell, at: _combine(cell, F.element_at(items, entry_number(codes[at])), 1),
+            )
+            return F.when(mark + 1 < next_mark, total).otherwise(_empty_cell())
 
-def _peel(cells: str, width: str) -> str:
+        every_cell = F.sequence(F.lit(0), width * _ROWS - 1)
+        return let(
+            F.filter(F.sequence(F.lit(0), F.size(codes) - 1), lambda at: entry_number(codes[at]) == 0),
+            lambda marks: F.transform(every_cell, lambda cell: between(marks[cell], marks[cell + 1])),
+        )
+
+    return let(entries, lambda items: let(sorted_codes(items), lambda codes: add_up(items, codes)))
+
+
+def _peel(cells: Column, width: Column) -> Column:
     """The ``cells`` that are left, and the entries ``found``, once no cell holds a single entry any more."""
-    elsewhere = f"int({_place('_lone.digest', '_row', width)})"
-    # An entry may be alone in several of its cells, and must be taken from the first of them only.
-    alone = f"""filter(_state.cells, (_lone, _index) ->
-        abs(_lone.count) = 1 AND _lone.checksum = {_checksum("_lone.digest")}
-        AND NOT exists({_ROWS}, _row -> _row < _index div {width} AND _state.cells[{elsewhere}] = _lone)
-    )"""
-    rest = f"IF(size(_alone) = 0, _state.cells, {_subtract('_state.cells', _sketch('_alone', width))})"
-    step = f"struct({rest} AS cells, concat(_state.found, _alone) AS found, size(_alone) > 0 AS moving)"
-    return f"""aggregate(
-        sequence(1, least(3 * {width}, 64)), struct({cells} AS cells, {_NO_CELLS} AS found, true AS moving),
-        (_state, _step) -> IF(_state.moving, {let(step, _alone=alone)}, _state)
-    )"""
-
-
-def _format(cells: str) -> str:
+
+    def sweep(state: Column, _: Column) -> Column:
+        def is_alone(cell: Column, index: Column) -> Column:
+            # An entry may be alone in several of its cells, and must be taken from the first of them only.
+            def is_earlier_copy(row: Column) -> Column:
+                place = _place(cell["digest"], row, width).cast("int")
+                return (place < index) & (state["cells"][place] == cell)
+
+            holds_one = (F.abs(cell["count"]) == 1) & (cell["checksum"] == _checksum(cell["digest"]))
+            return holds_one & ~F.exists(F.lit(list(range(_ROWS - 1))), is_earlier_copy)
+
+        def without(alone: Column) -> Column:
+            moving = F.size(alone) > 0
+            rest = F.when(moving, _subtract(state["cells"], _sketch(alone, width))).otherwise(state["cells"])
+            return F.struct(rest.alias("cells"), F.concat(state["found"], alone).alias("found"), moving.alias("moving"))
+
+        return F.when(state["moving"], let(F.filter(state["cells"], is_alone), without)).otherwise(state)
+
+    start = F.struct(cells.alias("cells"), F.array().cast(_CELLS).alias("found"), F.lit(True).alias("moving"))
+    return F.aggregate(F.sequence(F.lit(1), F.least(width * _ROWS, F.lit(_SWEEPS))), start, sweep)
+
+
+def _format(cells: Column) -> Column:
     """Cells as text: count, digest and checksum in hexadecimal."""
-    fields = "concat_ws(':', hex(_shown.count), hex(_shown.digest), hex(_shown.checksum))"
-    return f"array_join(transform({cells}, _shown -> {fields}), ',')"
+    fields = ("count", "digest", "checksum")
+    return F.array_join(F.transform(cells, lambda cell: F.concat_ws(":", *(F.hex(cell[name]) for name in fields))), ",")
+
 
+def _parse(fingerprint: Column) -> Column:
+    def cell(fields: Column) -> Column:
+        count, digest, checksum = (F.conv(fields[place], 16, -10) for place in range(3))
+        return _cell(count.cast("int"), digest.cast("long"), checksum.cast("long"))
 
-def _parse(fingerprint: str) -> str:
-    count, digest, checksum = (f"conv(_fields[{field}], 16, -10)" for field in range(3))
-    cell = _cell(f"int({count})", f"bigint({digest})", f"bigint({checksum})")
-    return f"transform(transform(split({fingerprint}, ','), _text -> split(_text, ':')), _fields -> {cell})"
+    return F.transform(F.transform(F.split(fingerprint, ","), lambda text: F.split(text, ":")), cell)

@@ -6,20 +6,19 @@ number that its stretch crosses. So it is taken its expectation rounded up or do
 which keeps what a source gives within one document's size of its target.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.functions.arrays import double
-from spend_outlook.llm.frames import total_before
-from spend_outlook.sources.scratch import materialize
-
-WORD_COUNT = r"regexp_count(text, r'[^\x20\x09-\x0D]+')"
+from spend_outlook.ranking import number_rows, total_before
+from spend_outlook.storage import scratch_folder
 
 # Expected copies are whole multiples of 1 / _ONE, so their sums are exact in whatever order Spark adds them.
-_ONE = 2**24
+_ONE_BITS = 24
+_ONE = 2**_ONE_BITS
 
 # The documents of one source and size are dealt into this many cells, each of which is sorted on its own.
 _SLOTS = 256
@@ -27,14 +26,10 @@ _SLOTS = 256
 
 @dataclass(frozen=True)
 class Mix:
-    """The mix holds ``share`` times the size of the corpus, and no source more than ``max_repeats`` times its own.
-
-    ``size`` is a SQL expression for the size of a document, such as a column of token counts.
-    """
+    """The mix holds ``share`` times the size of the corpus, and no source more than ``max_repeats`` times its own."""
 
     share: float = 1.0
     max_repeats: float = 2.0
-    size: str = WORD_COUNT
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -42,72 +37,114 @@ class Mix:
             raise SettingsError("A mix needs a share of 0 or more and a positive limit on repeats")
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+MIX = Mix(share=1.5, max_repeats=2)
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
+
+
+def source_mix(spark: SparkSession, data_dir: str, mix: Mix = MIX) -> DataFrame:
+    """How many words a mix of 150% of the corpus takes from each document, with no source used more than twice."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    plan = plan_mix(docs, rotating_weights(docs), mix)
+    taken = F.col("size") * F.col("copies")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def rotating_weights(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+    """Give the documents' sources these weights in turn, in the order of their names, with null last."""
+    sources, _ = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
+    turn = ((F.col("number") - 1) % len(weights)).cast("int")
+    return sources.select("source", F.lit(list(weights))[turn].alias("weight"))
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
     """How often the mix takes each document: doc_id, source, size, source_size, target (its source's) and copies.
 
     ``weights`` has the columns source and weight. A source's rows there add up; one without a positive weight gets
-    nothing. If all sources reach their limit, the mix is smaller than asked.
+    nothing. If all sources reach their limit, the mix is smaller than asked. A document's ``size`` is its number of
+    words, unless another measure is given, such as a column of token counts.
 
     Null is a source like any other. A null or empty text has size 0, and a source of such texts alone gets nothing.
-    Every row is a document, even one that is repeated or has no id. Equal sizes are ordered by a seeded hash of the
-    id, so reruns agree. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are counted whole. Every row is a document, even one that is repeated or has no id. Equal sizes
+    are ordered by a seeded hash of the id, so reruns agree. Other columns are ignored, and an empty table gives no
+    rows.
     """
-    return _sampled(docs, weights, mix, "doc_id").selectExpr(
-        "carried.doc_id", "origin.source", "size", "source_size", "target", "copies"
-    )
+    # Sampling passes over its input twice, so the texts are measured beforehand.
+    path = scratch_folder(docs.sparkSession, "sizes")
+    docs.select("doc_id", "source", (_word_count() if size is None else size).alias("size")).write.parquet(path)
+    sampled = _sample(docs.sparkSession.read.parquet(path), weights, mix, F.col("size"))
+    return sampled.select("row.doc_id", "row.source", "size", "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
     """The mixed corpus: each row, with all its columns unchanged, as often as ``plan_mix`` says."""
-    sampled = _sampled(docs, weights, mix, "*")
-    return sampled.selectExpr("carried", "explode(array_repeat(0, int(copies)))").select("carried.*")
-
-
-def _sampled(docs: DataFrame, weights: DataFrame, mix: Mix, carry: str) -> DataFrame:
-    # Wrapped in a struct, a null source joins like any other.
-    rows = docs.selectExpr(
-        f"struct({carry}) AS carried",
-        "struct(source) AS origin",
-        f"bigint(greatest({mix.size}, 0)) AS size",
-        f"xxhash64(doc_id, {mix.seed}) AS draw",
-    ).selectExpr("*", f"pmod(draw, {_SLOTS}) AS slot")
+    sampled = _sample(docs, weights, mix, _word_count() if size is None else size)
+    return sampled.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _word_count() -> Column:
+    return F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def _sample(docs: DataFrame, weights: DataFrame, mix: Mix, size: Column) -> DataFrame:
+    """Each document as a struct ``row``, with the number of its ``copies``."""
+    spark, work = docs.sparkSession, scratch_folder(docs.sparkSession, "mix")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        # Wrapped in a struct, a null source joins like any other.
+        F.struct("source").alias("origin"),
+        F.greatest(size, F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("doc_id", F.lit(mix.seed)).alias("draw"),
+    ).withColumn("slot", F.pmod("draw", F.lit(_SLOTS)))
     cell = ["origin", "size", "slot"]
-    cells = materialize(rows.groupBy(*cell).count(), "mix")
-    rated = cells.join(_targets(cells, weights, mix), "origin").selectExpr("*", "count * expected AS cell_expected")
-    starts = total_before(rated, "cell_expected", "origin", ["size", "slot"], "cell_start")
+    rows.groupBy(*cell).agg(F.count("*").alias("documents")).write.parquet(f"{work}/cells")
+    cells = spark.read.parquet(f"{work}/cells")
 
-    so_far = Window.partitionBy(*cell).orderBy("draw", "carried.doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.expr(f"pmod(xxhash64(origin, {mix.seed}), {_ONE})")
-    return (
-        rows.join(starts, cell)
-        .withColumn("reached", offset + F.col("cell_start") + F.sum("expected").over(so_far))
-        .selectExpr("*", f"reached div {_ONE} - (reached - expected) div {_ONE} AS copies")
+    # Each source's size and weight, and from those its target and the copies expected of each of its documents.
+    wanted = weights.groupBy(F.struct("source").alias("origin")).agg(
+        F.sum(F.col("weight").try_cast("decimal(28,12)")).alias("weight")
+    )
+    (
+        cells.groupBy("origin")
+        .agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"), F.collect_set("slot").alias("slots"))
+        .join(wanted, "origin", "left")
+        .withColumn("weight", F.greatest("weight", F.lit(0)))
+        .write.parquet(f"{work}/sources")
+    )
+    sources = spark.read.parquet(f"{work}/sources")
+    target = F.least(F.col("weight") * _size_per_weight(sources, mix), F.col("source_size") * float(mix.max_repeats))
+    targets = sources.select(
+        "origin",
+        "source_size",
+        target.alias("target"),
+        F.coalesce(F.rint(F.try_divide(target, "source_size") * _ONE).cast("long"), F.lit(0)).alias("expected"),
+        # A copy for each slot spreads the cells of a large source over many tasks.
+        F.explode("slots").alias("slot"),
     )
 
-
-def _targets(cells: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Each source's size and target, and the copies that are ``expected`` of each of its documents."""
-    wanted = weights.groupBy(F.expr("struct(source) AS origin")).agg(
-        F.expr("sum(try_cast(weight AS DECIMAL(28, 12))) AS weight")
+    # The prefix sum along each source's line: first over whole cells, then over the documents within a cell.
+    rated = cells.join(targets, ["origin", "slot"]).withColumn("cell_length", F.col("documents") * F.col("expected"))
+    placed_cells = total_before(rated, "cell_length", "origin", ["size", "slot"], "cell_start")
+    so_far = Window.partitionBy(*cell).orderBy("draw", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.pmod(F.xxhash64("origin", F.lit(mix.seed)), F.lit(_ONE))
+    start, end = F.col("end") - F.col("expected"), F.col("end")
+    return (
+        rows.join(placed_cells, cell)
+        .withColumn("end", offset + F.col("cell_start") + F.sum("expected").over(so_far))
+        .withColumn("copies", F.shiftright(end, _ONE_BITS) - F.shiftright(start, _ONE_BITS))
     )
-    sizes = cells.groupBy("origin").agg(F.expr("sum(size * count) AS source_size"))
-    weighted = sizes.join(wanted, "origin", "left").withColumn("weight", F.expr("greatest(weight, 0)"))
-    sources = materialize(weighted, "mix")
-    target = f"least({double(_size_per_weight(sources, mix))} * weight, {double(mix.max_repeats)} * source_size)"
-    expected = f"coalesce(bigint(rint(try_divide({target}, source_size) * {_ONE})), 0)"
-    return sources.selectExpr("origin", "source_size", f"{target} AS target", f"{expected} AS expected")
 
 
 def _size_per_weight(sources: DataFrame, mix: Mix) -> float:
     """Share the mix out by weight, and what full sources can't take among the others, until no more fill up."""
+    weight, source_size = F.col("weight"), F.col("source_size")
     level, full_before = 0.0, None
     while True:
-        is_full = f"weight > 0 AND {double(level)} * weight >= {double(mix.max_repeats)} * source_size"
-        full, size, full_size, open_weight = sources.selectExpr(
-            f"count_if({is_full})",
-            "sum(source_size)",
-            f"sum(IF({is_full}, source_size, 0))",
-            f"double(sum(weight) FILTER (WHERE NOT ({is_full})))",
+        is_full = (weight > 0) & (weight * level >= source_size * float(mix.max_repeats))
+        full, size, full_size, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum(source_size),
+            F.sum(F.when(is_full, source_size).otherwise(0)),
+            F.sum(F.when(~is_full, weight)).cast("double"),
         ).first()
         if full == full_before or not open_weight:
             return level

@@ -5,32 +5,130 @@ Only the groups are wanted, so two documents that are already connected are neve
 1. Documents with equal shingle sets collapse into the one with the least id.
 2. In each bucket of a band, all members are tested against the most central one. That connects a group of copies
    of any size with work in proportion to it.
-3. In the buckets that still span several groups, every pair from different groups is tested, in tiles of bounded
-   size. So no link is lost for lying in a large bucket.
+3. In the buckets that still span several groups, the members of different groups are tested against each other, in
+   tiles of bounded size. So no link is lost for lying in a large bucket.
+
+The test is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
+
+from spend_outlook.llm.common import each_salt, ranges, run_starts, salt_of, slices, used_salts, whole_groups
+from spend_outlook.storage import scratch_folder, temporary_folder
 
-from spend_outlook.llm.batches import TEXT_BYTES, ranges, run_starts, slices, values, whole_groups
-from spend_outlook.llm.components import connected_components
-from spend_outlook.llm.frames import SaltedGroups, parts_of
-from spend_outlook.llm.minhash import MinHash
-from spend_outlook.sources.scratch import materialize, working_tables
+_WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Few enough that their products with all hash functions stay in the processor's cache.
+_SHINGLES_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 200_000
 
 # How many candidates per document the first search of the tiles passes on, and how that grows from pass to pass.
 _FIRST_QUOTA, _QUOTA_GROWTH = 16, 64
 
 
+@dataclass(frozen=True)
+class MinHash:
+    """Two texts are alike if they share ``min_percent`` of all their shingles of ``shingle_words`` words.
+
+    They become candidates if their signatures agree in one of the ``bands``. With the defaults a pair exactly at the
+    threshold fails to twice in a million times. Signatures are then compared ``batch`` hashes at a time, and a
+    candidate is dropped as soon as the probability that it is alike falls below ``miss_probability``.
+    """
+
+    shingle_words: int = 5
+    min_percent: int = 75
+    bands: int = 48
+    band_hashes: int = 5
+    batch: int = 40
+    miss_probability: float = 1e-6
+    seed: int = 0
+
+    @property
+    def hashes(self) -> int:
+        return self.bands * self.band_hashes
+
+    def shingles(self, text: bytes) -> np.ndarray:
+        """The sorted, distinct 64-bit hashes of a text's shingles. A text with too few words is one shingle."""
+        split = text.lower().split()
+        words = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
+        size = max(len(words) - self.shingle_words + 1, 1)
+        shingles = words[:size]
+        for offset in range(1, min(self.shingle_words, len(words))):
+            shingles = shingles * _WORD_FACTOR + words[offset : offset + size]
+        shingles = np.sort(shingles)
+        return shingles[run_starts(shingles)]
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        drawn = [xxh3_64_intdigest(b"%d %d" % (self.seed, i)) >> 32 | 1 for i in range(self.hashes)]
+        return np.array(drawn, np.uint32)[:, None]
+
+    def signature(self, shingles: np.ndarray) -> bytes:
+        """Two bytes of the least shingle under each hash function. Multiplying odd numbers permutes them."""
+        odd = (shingles >> 32).astype(np.uint32) | 1
+        least = np.full(self.hashes, 2**32 - 1, np.uint32)
+        for start in range(0, len(odd), _SHINGLES_AT_ONCE):
+            least = np.minimum(least, (self._multipliers * odd[start : start + _SHINGLES_AT_ONCE]).min(axis=1))
+        return (least >> 1).astype("<u2").tobytes()
+
+    def stack(self, signatures: list[bytes]) -> np.ndarray:
+        """Signatures as the rows of a matrix."""
+        return np.frombuffer(b"".join(signatures), "<u2").reshape(-1, self.hashes)
+
+    def posterior(self, compared: int) -> np.ndarray:
+        """The probability that a pair is alike, for each number of matches among ``compared`` hashes.
+
+        Under a uniform prior, m matches of n make the similarity Beta(m + 1, n - m + 1). Its mass above the
+        threshold t equals the chance that a Binomial(n + 1, t) is m at most.
+        """
+        threshold, trials, matches = min(self.min_percent / 100, 0.999), compared + 1, np.arange(compared + 1)
+        log_factorial = np.log(np.arange(trials + 1).clip(1)).cumsum()
+        log_ways = log_factorial[trials] - log_factorial[matches] - log_factorial[trials - matches]
+        return np.exp(log_ways + matches * np.log(threshold) + (trials - matches) * np.log1p(-threshold)).cumsum()
+
+    @cached_property
+    def _hurdles(self) -> list[tuple[slice, int]]:
+        """Each batch of hashes, and the matches that a pair needs by its end to stay in."""
+        batches = [slice(start, min(start + self.batch, self.hashes)) for start in range(0, self.hashes, self.batch)]
+        return [(batch, np.searchsorted(self.posterior(batch.stop), self.miss_probability)) for batch in batches]
+
+    def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those pairs of rows of ``signatures`` that the Bayesian test can't rule out, and their matches."""
+        matches = np.zeros(len(left), np.int64)
+        for batch, needed in self._hurdles:
+            matches += np.count_nonzero(signatures[left, batch] == signatures[right, batch], axis=1)
+            alive = matches >= needed
+            left, right, matches = left[alive], right[alive], matches[alive]
+        return left, right, matches
+
+    def are_alike(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """The exact test, on two whole shingle sets that are not empty."""
+        shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
+    dropped = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), *, tile_side: int = 1024, cell_shingles: int = 1_000_000
 ) -> DataFrame:
@@ -43,64 +141,105 @@ def near_duplicate_groups(
     are one document, which has the links of all their texts. A row without an id is linked with nothing, has a null
     component_id, and is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS id", f"{TEXT_BYTES} AS text")
-    with working_tables(docs.sparkSession, "near-duplicates") as store:
-        sketches = store(_sketch(texts, minhash, keep_sets=False))
-        linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-        originals = store(
-            linkable.groupBy("shingles").agg(F.expr("min(id) AS id"), F.expr("first(signature) AS signature"))
+    spark, result = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    )
+    with temporary_folder(spark, "minhash") as work:
+        # Sign every text, and let the first document with each shingle set stand for all.
+        _sketch(texts, minhash, keep_sets=False).write.parquet(f"{work}/sketches")
+        sketches = spark.read.parquet(f"{work}/sketches").withColumn("salt", salt_of("id"))
+        (
+            sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
+            .groupBy("shingles")
+            .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), used_salts())
+            .write.parquet(f"{work}/originals")
         )
-        members = store(_shared_buckets(originals, minhash))
-        suspects = store(_sketch(texts.join(members.select("id").distinct(), "id").distinct(), minhash, keep_sets=True))
-        cells = parts_of(suspects.selectExpr("sum(n_shingles)").first()[0], cell_shingles)
-
-        groups = connected_components(store(_confirm(_central_pairs(members), suspects, cells, minhash)), store)
-        quota, unfinished = _FIRST_QUOTA, True
-        while unfinished:
-            candidates = store(_sieve(_tiles(members, groups, suspects, tile_side), quota, minhash))
-            found, unfinished = candidates.selectExpr("count(*)", "bool_or(has_more)").first()
+        originals = spark.read.parquet(f"{work}/originals")
+
+        # Only the documents that share a bucket need their whole sets.
+        _shared_buckets(originals, minhash).write.parquet(f"{work}/members")
+        members = spark.read.parquet(f"{work}/members")
+        suspect_texts = texts.join(members.select("id").distinct(), "id").distinct()
+        _sketch(suspect_texts, minhash, keep_sets=True).write.parquet(f"{work}/suspects")
+        suspects = spark.read.parquet(f"{work}/suspects")
+        cells = math.ceil((suspects.agg(F.sum("n_shingles")).first()[0] or 1) / cell_shingles)
+
+        # Link the members of each bucket with its centre.
+        _confirm(_central_pairs(members), suspects, cells, minhash).write.parquet(f"{work}/links")
+        groups = connected_components(spark.read.parquet(f"{work}/links"), f"{work}/groups")
+
+        # Look for the remaining links between groups, until no candidate has been held back.
+        for step in count():
+            quota = _FIRST_QUOTA * _QUOTA_GROWTH**step
+            _sieve(_tiles(members, groups, suspects, tile_side), quota, minhash).write.parquet(f"{work}/pairs-{step}")
+            candidates = spark.read.parquet(f"{work}/pairs-{step}")
+            found, has_more = candidates.agg(F.count("*"), F.bool_or("has_more")).first()
             if found:
-                links = store(_confirm(candidates, suspects, cells, minhash))
-                groups = connected_components(links.union(groups), store)
-            quota *= _QUOTA_GROWTH
-        return materialize(_label(sketches, originals, groups), "near-duplicates")
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    dropped = near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+                _confirm(candidates, suspects, cells, minhash).union(groups).write.parquet(f"{work}/links-{step}")
+                groups = connected_components(spark.read.parquet(f"{work}/links-{step}"), f"{work}/groups-{step}")
+            if not has_more:
+                break
+
+        # Hand each original's group on to all rows that have its shingle set.
+        labels = originals.join(groups, "id", "left").select(
+            "shingles", F.coalesce("component", "id").alias("component"), each_salt()
+        )
+        component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+        sketches.join(labels, ["shingles", "salt"], "left").select(
+            F.col("id").alias("doc_id"),
+            "n_shingles",
+            component.alias("component_id"),
+            F.col("id").eqNullSafe(component).alias("kept"),
+        ).write.parquet(result)
+    return spark.read.parquet(result)
 
 
 def _sketch(texts: DataFrame, minhash: MinHash, keep_sets: bool) -> DataFrame:
     """Each text's signature and its ``shingles``: the whole set, or only a 128-bit digest of it."""
-    digest = bytes if keep_sets else xxh3_128_digest
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            sets = map(minhash.shingles, values(batch["text"]))
-            columns = zip(*((len(own), digest(own.tobytes()), minhash.signature(own)) for own in sets), strict=True)
-            yield pa.record_batch([batch["id"], *map(pa.array, columns)], ["id", "n_shingles", "shingles", "signature"])
+            sizes, sets, signatures = [], [], []
+            for text in batch["text"]:
+                shingles = minhash.shingles(text.as_py())
+                sizes.append(len(shingles))
+                sets.append(shingles.tobytes() if keep_sets else xxh3_128_digest(shingles.tobytes()))
+                signatures.append(minhash.signature(shingles))
+            yield pa.record_batch({"id": batch["id"], "n_shingles": sizes, "shingles": sets, "signature": signatures})
 
-    return texts.mapInArrow(run, "id BIGINT, n_shingles BIGINT, shingles BINARY, signature BINARY")
+    return texts.mapInArrow(sketch, "id BIGINT, n_shingles BIGINT, shingles BINARY, signature BINARY")
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of all buckets that have several. A document's ``centrality`` is the size of all its buckets."""
     width = 2 * minhash.band_hashes
-    banded = originals.selectExpr("*", f"explode(sequence(0, {minhash.bands - 1})) AS band").selectExpr(
-        "id", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
+    bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
+    banded = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))).select(
+        bucket.alias("bucket"), salt_of("id").alias("salt"), "id"
+    )
+    shared = (
+        banded.groupBy("bucket")
+        .agg(F.count("*").alias("size"), used_salts())
+        .where(F.col("size") > 1)
+        .select("bucket", "size", each_salt())
     )
-    buckets = SaltedGroups(banded, "bucket", ["id"])
-    members = buckets.join(buckets.summary("count(*) AS size").where("size > 1"))
-    return members.select("bucket", "id", F.sum("size").over(Window.partitionBy("id")).alias("centrality"))
+    centrality = F.sum("size").over(Window.partitionBy("id"))
+    return banded.join(shared, ["bucket", "salt"]).select("bucket", "salt", "id", centrality.alias("centrality"))
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
     """Each bucket's most central member with each of the others. A text that many were copied from is central."""
-    buckets = SaltedGroups(members, "bucket", ["id"])
-    centres = buckets.summary("max_by(id, struct(centrality, id)) AS visitor")
-    return buckets.join(centres).where("visitor <> id").selectExpr("visitor", "id AS resident")
+    centres = (
+        members.groupBy("bucket")
+        .agg(F.max_by("id", F.struct("centrality", "id")).alias("visitor"), used_salts())
+        .select("bucket", "visitor", each_salt())
+    )
+    return (
+        members.join(centres, ["bucket", "salt"])
+        .where(F.col("visitor") != F.col("id"))
+        .select("visitor", F.col("id").alias("resident"))
+    )
 
 
 def _tiles(members: DataFrame, groups: DataFrame, suspects: DataFrame, side: int) -> DataFrame:
@@ -109,25 +248,30 @@ def _tiles(members: DataFrame, groups: DataFrame, suspects: DataFrame, side: int
     A bucket's largest group is its core, and all other members are strays. Strays and core are cut into blocks,
     the strays' first, and a tile pairs a block of strays with itself or a later block.
     """
-    labelled = members.join(groups, "id", "left").selectExpr("bucket", "id", "coalesce(component, id) AS component")
-    buckets = SaltedGroups(labelled, "bucket", ["id"])
+    labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     layouts = (
-        buckets.summary("count(*) AS size", also_by=["component"])
+        labelled.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"), used_salts())
         .groupBy("bucket")
         .agg(
-            F.expr("bit_or(salts) AS salts"),
-            F.expr("max_by(component, struct(size, component)) AS core"),
-            F.expr(f"ceil(max(size) / {side}) AS core_blocks"),
-            F.expr(f"ceil((sum(size) - max(size)) / {side}) AS stray_blocks"),
+            F.bit_or("salts").alias("salts"),
+            F.max_by("component", F.struct("size", "component")).alias("core"),
+            F.ceil(F.max("size") / side).alias("core_blocks"),
+            F.ceil((F.sum("size") - F.max("size")) / side).alias("stray_blocks"),
         )
+        .where(F.col("stray_blocks") > 0)
+        .select("bucket", "core", "core_blocks", "stray_blocks", each_salt())
     )
-    block = "IF(component = core, stray_blocks + pmod(hash(id), core_blocks), pmod(hash(id), stray_blocks))"
-    others = "explode(sequence(0, stray_blocks + IF(component = core, 0, core_blocks) - 1))"
+    in_core, cores, strays = F.col("component") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
+    own_block = F.when(in_core, strays + F.pmod(F.hash("id"), cores)).otherwise(F.pmod(F.hash("id"), strays))
+    blocks_to_meet = F.when(in_core, strays).otherwise(strays + cores)
     return (
-        buckets.join(layouts.where("stray_blocks > 0"))
+        labelled.join(layouts, ["bucket", "salt"])
         .join(suspects.select("id", "signature"), "id")
-        .selectExpr("bucket", "id", "component", "signature", f"{block} AS block", f"{others} AS other")
-        .selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
+        .withColumn("block", own_block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("bucket", "low", "high", "block", "id", "component", "signature")
     )
 
 
@@ -139,26 +283,28 @@ def _sieve(tiles: DataFrame, quota: int, minhash: MinHash) -> DataFrame:
     """
     tile = ["bucket", "low", "high"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, tile):
             ids, components = batch["id"].to_numpy(), batch["component"].to_numpy()
             signatures = minhash.stack(batch["signature"].to_pylist())
-            for left, right, documents in _tile_pairs(batch, tile):
+            for left, right, documents in _tile_pairs(batch):
                 apart = components[left] != components[right]
                 left, right, matches = minhash.survivors(signatures, left[apart], right[apart])
-                if has_more := len(left) > quota * documents:
-                    best = np.lexsort((-matches, left))[np.arange(len(left)) - np.searchsorted(left, left) < quota]
+                has_more = len(left) > quota * documents
+                if has_more:
+                    rank = np.arange(len(left)) - np.searchsorted(left, left)
+                    best = np.lexsort((-matches, left))[rank < quota]
                     left, right = left[best], right[best]
                 flags = np.full(len(left), has_more)
                 yield pa.record_batch({"visitor": ids[left], "resident": ids[right], "has_more": flags})
 
     in_order = tiles.repartition(*tile).sortWithinPartitions(*tile, "block", "id")
-    return in_order.mapInArrow(run, "visitor BIGINT, resident BIGINT, has_more BOOLEAN")
+    return in_order.mapInArrow(sieve, "visitor BIGINT, resident BIGINT, has_more BOOLEAN")
 
 
-def _tile_pairs(batch: pa.RecordBatch, tile: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def _tile_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """The pairs of row numbers that whole, sorted tiles stand for, in portions, and how many rows each spans."""
-    bucket, low, high, block = (batch[name].to_numpy() for name in (*tile, "block"))
+    bucket, low, high, block = (batch[name].to_numpy() for name in ("bucket", "low", "high", "block"))
 
     def run_ends(*columns: np.ndarray) -> np.ndarray:
         runs = np.cumsum(run_starts(*columns))
@@ -178,42 +324,86 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, cells: int, minhash: MinHash
     Sets are not shipped once per pair. Each resident goes to one of the ``cells``, and a visitor passes once
     through each cell that has partners of its.
     """
-    homed = pairs.selectExpr("visitor", "resident", f"pmod(xxhash64(resident), {cells}) AS cell")
-    wanted = (
-        homed.selectExpr("cell", "stack(2, false, resident, NULL, true, visitor, resident) AS (visits, id, partner)")
-        .groupBy("cell", "visits", "id")
-        .agg(F.expr("collect_set(partner) AS partners"))
-    )
-
-    def links_in_cell(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
-        residents = defaultdict(list)
-        for _, doc, partners, shingles, signature in rows:
-            own = doc, np.frombuffer(shingles, np.uint64), signature
-            if not partners:
-                residents[doc].append(own)
+    homed = pairs.withColumn("cell", F.pmod(F.xxhash64("resident"), F.lit(cells)))
+    residents = homed.select("cell", F.col("resident").alias("id")).distinct()
+    visitors = homed.groupBy("cell", F.col("visitor").alias("id")).agg(F.collect_set("resident").alias("partners"))
+
+    def links_in_cell(rows: Iterator[dict]) -> Iterator[tuple[int, int]]:
+        at_home = defaultdict(list)
+        for row in rows:
+            if row["partners"] is None:
+                at_home[row["id"]].append(row)
                 continue
-            ids, sets, signatures = zip(own, *(one for partner in partners for one in residents[partner]), strict=True)
-            others = np.arange(1, len(ids))
-            _, likely, _ = minhash.survivors(minhash.stack(signatures), np.zeros_like(others), others)
-            yield from ((doc, ids[other]) for other in likely if minhash.are_alike(sets[0], sets[other]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*map(values, batch.columns), strict=True))
-        for _, in_cell in groupby(rows, lambda row: row[0]):
+            met = [row, *(resident for partner in row["partners"] for resident in at_home[partner])]
+            signatures, others = minhash.stack([one["signature"] for one in met]), np.arange(1, len(met))
+            _, likely, _ = minhash.survivors(signatures, np.zeros_like(others), others)
+            shingles = np.frombuffer(row["shingles"], np.uint64)
+            for other in likely:
+                if minhash.are_alike(shingles, np.frombuffer(met[other]["shingles"], np.uint64)):
+                    yield row["id"], met[other]["id"]
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for _, in_cell in groupby(rows, lambda row: row["cell"]):
             links = np.fromiter(links_in_cell(in_cell), (np.int64, 2))
             yield pa.record_batch({"visitor": links[:, 0], "resident": links[:, 1]})
 
-    in_order = wanted.join(suspects, "id").repartition("cell").sortWithinPartitions("cell", "visits")
-    return in_order.select("cell", "id", "partners", "shingles", "signature").mapInArrow(
-        run, "visitor BIGINT, resident BIGINT"
+    return (
+        residents.unionByName(visitors, allowMissingColumns=True)
+        .join(suspects, "id")
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.col("partners").isNotNull())
+        .mapInArrow(confirm, "visitor BIGINT, resident BIGINT")
     )
 
 
-def _label(sketches: DataFrame, originals: DataFrame, groups: DataFrame) -> DataFrame:
-    """Hand each original's group on to all rows that have its shingle set."""
-    copies = SaltedGroups(sketches.drop("signature"), "shingles", ["id"])
-    labels = originals.join(groups, "id", "left").selectExpr("shingles", "coalesce(component, id) AS component")
-    component = "IF(id IS NULL, NULL, coalesce(component, id))"
-    return copies.join(copies.summary().join(labels, "shingles"), "left").selectExpr(
-        "id AS doc_id", "n_shingles", f"{component} AS component_id", f"id <=> {component} AS kept"
-    )
+def connected_components(links: DataFrame, work: str, links_per_task: int = 500_000) -> DataFrame:
+    """Each linked ``id`` with its ``component``, the least id it can reach. The least ids themselves are left out.
+
+    ``links`` has two integer columns and is read twice. Each pass writes a table into the folder ``work``.
+
+    Tasks contract their share of the links to stars by union-find. Between such passes every node moves from its parent
+    to its least grandparent, so chains halve (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    """
+    stars, dealt_by = links.toDF("id", "component"), ["id", "component"]
+    parts = math.ceil(max(stars.count(), 1) / links_per_task)
+    for step in count():
+        dealt = stars.withColumn("part", F.pmod(F.xxhash64(*dealt_by), F.lit(parts)))
+        dealt.groupBy("part").applyInArrow(_contract, "id BIGINT, component BIGINT").write.parquet(f"{work}/{step}")
+        stars = links.sparkSession.read.parquet(f"{work}/{step}")
+
+        # The stars are final once no node has two parents, or both a parent and children.
+        ends = stars.select("id", F.lit(1).alias("parents")).union(stars.select("component", F.lit(0)))
+        joints = ends.groupBy("id").agg(((F.sum("parents") > 0) & (F.count("*") > 1)).alias("joins_stars"))
+        if parts == 1 or joints.where(F.col("joins_stars")).isEmpty():
+            return stars
+
+        children = stars.withColumn("salt", salt_of("id"))
+        least_parents = stars.groupBy("id").agg(F.min("component")).toDF("component", "grandparent")
+        grandparents = (
+            children.groupBy("component")
+            .agg(used_salts())
+            .join(least_parents, "component")
+            .select("component", "grandparent", each_salt())
+        )
+        moved = children.join(grandparents, ["component", "salt"], "left")
+        # A node now has one parent per part at most, so its links can meet in one task.
+        stars, dealt_by = moved.select("id", F.coalesce("grandparent", "component").alias("component")), ["id"]
+
+
+def _contract(links: pa.Table) -> pa.Table:
+    """Union-find with path halving, in which each set is named by its least member."""
+    parents: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for one, other in zip(links["id"].to_numpy().tolist(), links["component"].to_numpy().tolist(), strict=True):
+        one, other = find(one), find(other)
+        if one != other:
+            parents[max(one, other)] = min(one, other)
+    nodes = list(parents)
+    return pa.table({"id": pa.array(nodes, pa.int64()), "component": pa.array(map(find, nodes), pa.int64())})

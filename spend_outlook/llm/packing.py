@@ -5,39 +5,77 @@ sample of the corpus, so it has small documents for the gaps that its large ones
 shuffled. Only documents that are longer than a sequence are cut.
 """
 
+import math
+import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.llm.batches import run_starts, slices, values
-from spend_outlook.llm.frames import parts_of
-from spend_outlook.llm.tokenizing import Vocabulary
+from spend_outlook.llm.common import run_starts, slices
+from spend_outlook.storage import scratch_folder
 
-# Each task learns the common words anew, so it should get this much text if there is enough for all cores.
-_TEXT_BYTES_PER_TASK = 256 * 2**20
 _TEXT_BYTES_AT_ONCE = 8 * 2**20
 
+# A worker remembers the ids of about this many words. Any beyond them are encoded again in each batch that has them.
+_REMEMBERED_WORDS = 2_000_000
+
+_IDS = pa.list_(pa.uint32())
 _ORIGIN = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
 _PIECES = pa.schema([*_ORIGIN, ("repeat", pa.int64()), ("ids", pa.binary())])
 _PLACED = pa.struct([*_ORIGIN, ("offset", pa.int64())])
 _SEQUENCES = pa.schema([("sequence_id", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PLACED))])
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A file of the ``tokenizers`` library, and the id that ends each document.
+
+    A relative ``path`` is looked up in the folder TOKENIZER_DIR. Only the submitting machine needs the file.
+
+    Set ``by_word`` if the tokenizer drops white space and encodes each word on its own. Each distinct word is then
+    encoded once, which is several times faster and gives the same ids.
+    """
+
+    path: str
+    end_id: int
+    by_word: bool = False
+
+    def load(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), self.path))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=2, by_word=True)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of the ids found there."""
+    sequences = pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
+    own_ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id", "start", "length", F.crc32(own_ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, group_bytes: int = 8 * 2**20, seed: int = 0
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, group_tokens: int = 2**21, seed: int = 0
 ) -> DataFrame:
     """One row per sequence of at most ``capacity`` tokens: sequence_id, ids and pieces.
 
     ``ids`` holds the tokens as little-endian unsigned 32-bit numbers, not yet padded. ``pieces`` tells in order where
     they come from: doc_id, start (in the document), length, doc_tokens and offset (in the sequence). A group holds
-    about ``group_bytes`` of text, and wastes half a sequence at its end.
+    about ``group_tokens``, and wastes half a sequence at its end.
 
     A null or empty text is just the end id. A long one fills whole sequences, and its remainder is packed. Every row is
     packed, even one without an id; the repeats of a row that lie together go to independent groups. Equal lengths are
@@ -45,17 +83,20 @@ def pack_documents(
     """
     if capacity < 1:
         raise SettingsError("A sequence must hold at least one token")
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    size = docs.selectExpr("sum(coalesce(octet_length(text), 0) + 1L)").first()[0]
-    tasks = max(parts_of(size, _TEXT_BYTES_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
-    pieces = _pieces(texts.coalesce(tasks), vocabulary, capacity)
-    drawn = pieces.withColumn("draw", F.xxhash64("doc_id", "start", "repeat", "ids", F.lit(seed)))
-
-    def pack(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity)
-
-    grouped = drawn.withColumn("group", F.pmod("draw", F.lit(parts_of(size, group_bytes)))).groupBy("group")
-    return grouped.applyInArrow(pack, from_arrow_schema(_SEQUENCES))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+
+    # Tokenizing is most of the work. Once its result is stored, a lost executor neither repeats nor changes it.
+    path = scratch_folder(docs.sparkSession, "tokens")
+    _tokenize(texts, vocabulary, capacity).write.parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
+
+    groups = math.ceil((pieces.agg(F.sum("length")).first()[0] or 1) / group_tokens)
+    return (
+        pieces.withColumn("draw", F.xxhash64("doc_id", "start", "repeat", "ids", F.lit(seed)))
+        .withColumn("group", F.pmod("draw", F.lit(groups)))
+        .groupBy("group")
+        .applyInArrow(lambda group: _pack_group(group, capacity), from_arrow_schema(_SEQUENCES))
+    )
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> list[int]:
@@ -69,7 +110,7 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[int]:
     for length in lengths:
         node = 1
         while node < leaves:
-            node = 2 * node + (room[2 * node] < length)
+            node = 2 * node if room[2 * node] >= length else 2 * node + 1
         bins.append(node - leaves)
         room[node] -= length
         while node := node // 2:
@@ -77,48 +118,78 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[int]:
     return bins
 
 
-def _pieces(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
-    """The documents' ids, cut to the capacity. For the shuffle they take two bytes each where that is enough."""
-    content = texts.sparkSession.sparkContext.broadcast(vocabulary.read())
+def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
+    """Turn one group's pieces into sequences."""
+    lengths = group["length"].to_numpy()
+    longest_first = np.lexsort((group["draw"].to_numpy(), -lengths))
+    bins = np.array(first_fit(lengths[longest_first].tolist(), capacity))
+    by_bin = np.argsort(bins, kind="stable")
+    group, bins = group.take(longest_first[by_bin]), bins[by_bin]
 
-    def cut(batch: pa.RecordBatch, encoded: pa.ListArray) -> Iterator[tuple]:
-        seen = Counter()
-        for doc_id, own in zip(values(batch["doc_id"]), encoded, strict=True):
+    # Lay the pieces end to end, and cut where a new bin begins.
+    lengths = group["length"].to_numpy()
+    pieces = zip(group["ids"].to_pylist(), lengths.tolist(), strict=True)
+    ids = np.concatenate([np.frombuffer(data, f"<u{len(data) // length}") for data, length in pieces], dtype="<u4")
+    positions, firsts = np.cumsum(lengths) - lengths, np.flatnonzero(run_starts(bins))
+    offsets = positions - positions[firsts][bins]
+    origins = [group[name].combine_chunks() for name, _ in _ORIGIN]
+    placed = pa.StructArray.from_arrays([*origins, offsets], fields=list(_PLACED))
+    columns = {
+        "sequence_id": (group["group"][0].as_py() << 32) + np.arange(len(firsts)),
+        "ids": [sequence.tobytes() for sequence in np.split(ids, positions[firsts[1:]])],
+        "pieces": pa.ListArray.from_arrays(np.append(firsts, len(group)), placed),
+    }
+    return pa.table(columns, schema=_SEQUENCES)
+
+
+def _tokenize(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    """The documents' ids, cut to the capacity. Until they are packed they take two bytes each where that is enough."""
+    # A Python worker holds its own copy of a broadcast value from task to task, and with it the words that it has met.
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary.load(), {}))
+
+    def cut(doc_ids: list[int | None], encoded: pa.ListArray) -> Iterator[tuple]:
+        repeats = Counter()
+        for doc_id, own in zip(doc_ids, encoded, strict=True):
             ids = np.append(own.values.to_numpy(), np.uint32(vocabulary.end_id))
             ids = ids.astype("<u2" if ids.max() < 2**16 else "<u4")
-            seen[doc_id] += 1
+            repeats[doc_id] += 1
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
-                yield doc_id, start, len(piece), len(ids), seen[doc_id], piece.tobytes()
+                yield doc_id, start, len(piece), len(ids), repeats[doc_id], piece.tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder(content.value)
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, memory = shared.value
         for batch in batches:
             for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                rows = cut(batch[some], encode(batch["text"][some]))
+                if vocabulary.by_word:
+                    encoded = encode_by_word(tokenizer, batch["text"][some], memory)
+                else:
+                    encoded = _encode(tokenizer, batch["text"][some])
+                rows = cut(batch["doc_id"][some].to_pylist(), encoded)
                 yield pa.record_batch(list(zip(*rows, strict=True)), _PIECES)
 
-    return texts.mapInArrow(run, from_arrow_schema(_PIECES))
+    return texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
 
 
-def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
-    lengths = group["length"].to_numpy()
-    longest_first = np.lexsort((group["draw"].to_numpy(), -lengths))
-    bins = np.array(first_fit(lengths[longest_first].tolist(), capacity))
-    by_bin = np.argsort(bins, kind="stable")
-    group, bins = group.take(longest_first[by_bin]), bins[by_bin]
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    strings = texts.to_numpy(zero_copy_only=False)
+    return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in strings), _IDS)
 
-    lengths = group["length"].to_numpy()
-    pieces = zip(values(group["ids"]), lengths.tolist(), strict=True)
-    ids = np.concatenate([np.frombuffer(piece, f"<u{len(piece) // length}") for piece, length in pieces], dtype="<u4")
-    positions, firsts = np.cumsum(lengths) - lengths, np.flatnonzero(run_starts(bins))
-    columns = [*(group[name].combine_chunks() for name, _ in _ORIGIN), positions - positions[firsts][bins]]
-    placed = pa.StructArray.from_arrays(columns, fields=list(_PLACED))
-    return pa.table(
-        [
-            (group["group"][0].as_py() << 32) + np.arange(len(firsts)),
-            [sequence.tobytes() for sequence in np.split(ids, positions[firsts[1:]])],
-            pa.ListArray.from_arrays(np.append(firsts, len(group)), placed),
-        ],
-        schema=_SEQUENCES,
-    )
+
+def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> pa.ListArray:
+    """The ids of each text, put together from those of its words. ``memory`` keeps them from one call to the next."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    coded = split.flatten().dictionary_encode()
+    words, ids = memory.get("words", pa.array([], pa.string())), memory.get("ids", pa.array([], _IDS))
+
+    places = pc.index_in(words, coded.dictionary)
+    known = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(coded.dictionary)), known)
+    new_words = coded.dictionary.take(new)
+    new_ids = _encode(tokenizer, new_words)
+    if len(words) < _REMEMBERED_WORDS:
+        memory.update(words=pa.concat_arrays([words, new_words]), ids=pa.concat_arrays([ids, new_ids]))
+
+    in_dictionary_order = np.argsort(np.concatenate([known, new]))
+    by_word = pa.concat_arrays([ids.filter(places.is_valid()), new_ids]).take(in_dictionary_order).take(coded.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)

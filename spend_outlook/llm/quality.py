@@ -1,18 +1,22 @@
-"""Scoring documents for quality, with boosted trees over statistics of their whole text.
+"""Scoring documents for quality, with gradient-boosted trees over statistics of their whole text.
 
 The statistics know no language and no word list. They describe what a text is made of and how much it repeats itself.
+The trees are grown on histograms and stored as flat arrays, so that a whole batch of documents descends all of them
+together.
 """
 
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from spend_outlook.llm.batches import TEXT_BYTES, run_starts, values
-from spend_outlook.llm.boosting import Boosting, Forest
-from spend_outlook.llm.minhash import word_hashes
+from spend_outlook.llm.common import run_starts
+
+MIN_QUALITY = 0.3
 
 # The kinds of bytes whose shares are measured. The first is all that running prose in any language is made of, and the
 # last are the first bytes of characters beyond ASCII.
@@ -31,37 +35,54 @@ _BYTE_KINDS = (
 _IS_KIND = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS], float)
 
 
-def statistics(text: bytes) -> list[float]:
-    """What the trees see of a text. All are 0 for an empty one."""
-    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
-    entropy = -shares[shares > 0] @ np.log2(shares[shares > 0])
+@dataclass(frozen=True)
+class Boosting:
+    """Each tree takes one Newton step on the logistic loss, with an L2 ``penalty`` on its leaves.
 
-    split = text.split()
-    words, lengths, n_words = word_hashes(split), np.fromiter(map(len, split), np.int64), max(len(split), 1)
-    counts = np.diff(np.flatnonzero(run_starts(np.sort(words))), append=len(words))
-    pairs = np.sort(3 * words[:-1] + words[1:])
+    A tree sees only a random ``feature_share`` of the features, so that the forest rests on all that tell the classes
+    apart and not just on the first that happens to. It sees two at least, or it could not learn how they interact.
+    """
 
-    lines = Counter(line for line in map(bytes.strip, text.splitlines()) if line)
-    n_lines = max(lines.total(), 1)
-    return [
-        *_IS_KIND @ shares,
-        entropy,
-        len(words),
-        lengths.sum() / n_words,
-        lengths.max(initial=0),
-        np.count_nonzero(lengths <= 3) / n_words,
-        len(counts) / n_words,
-        counts.max(initial=0) / n_words,
-        np.count_nonzero(words[1:] == words[:-1]) / n_words,
-        np.count_nonzero(pairs[1:] == pairs[:-1]) / n_words,
-        len(words) / n_lines,
-        sum(len(line) * (count - 1) for line, count in lines.items()) / max(len(text), 1),
-        sum(count for line, count in lines.items() if line[-1] in b'.!?"') / n_lines,
-    ]
+    trees: int = 120
+    depth: int = 4
+    learning_rate: float = 0.1
+    feature_share: float = 0.3
+    bins: int = 256
+    penalty: float = 1.0
+    seed: int = 0
 
 
-def _statistics_matrix(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(statistics, values(texts)), (float, len(statistics(b""))), len(texts))
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """Complete binary trees, one per row of the arrays. Node n has the children 2n + 1 and 2n + 2.
+
+    A sample goes right if its ``feature`` exceeds the ``threshold``, which is infinite where a node doesn't split.
+    """
+
+    bias: float
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf: np.ndarray
+
+    def probability(self, samples: np.ndarray) -> np.ndarray:
+        """The probability of class 1 for each row. All rows descend all trees together, a level at a time."""
+        trees, inner = np.arange(len(self.feature)), self.feature.shape[1]
+        nodes = np.zeros((len(samples), len(trees)), np.int64)
+        for _ in range(inner.bit_length()):
+            tested = np.take_along_axis(samples, self.feature[trees, nodes], axis=1)
+            nodes = 2 * nodes + 1 + (tested > self.threshold[trees, nodes])
+        return _logistic(self.bias + self.leaf[trees, nodes - inner].sum(axis=1))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, min_quality: float = MIN_QUALITY) -> DataFrame:
+    """Every document's quality score. A fifth of them are held out of training, so that the model can be checked."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train_quality_model(docs, labels.where(~held_out))
+    return with_quality_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= min_quality).cast("int").alias("predicted")
+    )
 
 
 def train_quality_model(
@@ -75,22 +96,24 @@ def train_quality_model(
     A label that is null or neither 0 nor 1 is ignored, and so is a document whose labels disagree. Rows with the same
     id give one example. A null text is empty. With nothing to learn from, every score is one half.
     """
-    agreed = (
-        labels.where("int(quality) IN (0, 1)")
+    label = F.col("quality").cast("int")
+    sample = (
+        labels.where(label.isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.expr("avg(int(quality)) AS label"))
-        .where("label IN (0, 1)")
+        .agg(F.avg(label).alias("label"))
+        .where(F.col("label").isin(0, 1))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+        .limit(max_examples)
     )
-    present = agreed.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = present.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
 
-    @F.arrow_udf("ARRAY<DOUBLE>")
+    @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         matrix = _statistics_matrix(texts)
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
     examples = (
-        docs.selectExpr("doc_id", f"{TEXT_BYTES} AS text")
+        docs.select("doc_id", F.col("text").cast("binary"))
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", measure("text").alias("statistics"))
         .groupBy("doc_id", "label")
@@ -99,26 +122,128 @@ def train_quality_model(
         .sort_by("doc_id")
     )
     samples = examples["statistics"].combine_chunks().flatten().to_numpy().reshape(-1, len(statistics(b"")))
-    return boosting.fit(samples, examples["label"].to_numpy())
+    return grow_forest(samples, examples["label"].to_numpy(), boosting)
 
 
 def with_quality_score(docs: DataFrame, model: Forest, name: str = "score") -> DataFrame:
     """Add the probability that each row's ``text`` is of good quality. That takes no shuffle.
 
     A null text is scored as an empty one, and texts of any length are read whole. Each row stands alone, repeated or
-    not. A column that is already called ``name`` is replaced; all others stay.
+    not, and an empty table stays empty. A column that is already called ``name`` is replaced; all others stay.
     """
     return docs.withColumn(name, _score(model))
 
 
-def drop_low_quality(docs: DataFrame, model: Forest, min_quality: float) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: Forest, min_quality: float = MIN_QUALITY) -> DataFrame:
     """The rows that ``with_quality_score`` gives ``min_quality`` or more, with all their columns."""
     return docs.where(_score(model) >= min_quality)
 
 
 def _score(model: Forest) -> Column:
-    @F.arrow_udf("DOUBLE")
+    @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(_statistics_matrix(texts)))
 
-    return score(F.expr(TEXT_BYTES))
+    return score(F.col("text").cast("binary"))
+
+
+# Document statistics
+
+
+def _statistics_matrix(texts: pa.Array) -> np.ndarray:
+    rows = (statistics(text.as_py() or b"") for text in texts)
+    return np.fromiter(rows, (float, len(statistics(b""))), len(texts))
+
+
+def statistics(text: bytes) -> list[float]:
+    """What the trees see of a text. All are 0 for an empty one."""
+    shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
+    entropy = -shares[shares > 0] @ np.log2(shares[shares > 0])
+
+    split = text.split()
+    n_words = max(len(split), 1)
+    words = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    word_counts = np.diff(np.flatnonzero(run_starts(np.sort(words))), append=len(words))
+    word_pairs = np.sort(3 * words[:-1] + words[1:])
+
+    lines = Counter(line for line in map(bytes.strip, text.splitlines()) if line)
+    n_lines = max(lines.total(), 1)
+    return [
+        *_IS_KIND @ shares,
+        entropy,
+        len(words),
+        lengths.sum() / n_words,
+        lengths.max(initial=0),
+        np.count_nonzero(lengths <= 3) / n_words,
+        len(word_counts) / n_words,
+        word_counts.max(initial=0) / n_words,
+        np.count_nonzero(words[1:] == words[:-1]) / n_words,  # words said twice in a row
+        np.count_nonzero(word_pairs[1:] == word_pairs[:-1]) / n_words,  # pairs of words that come again
+        len(words) / n_lines,
+        sum(len(line) * (count - 1) for line, count in lines.items()) / max(len(text), 1),  # repeated lines
+        sum(count for line, count in lines.items() if line[-1] in b'.!?"') / n_lines,  # lines that end a sentence
+    ]
+
+
+# Growing the trees
+
+
+def _logistic(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2
+
+
+def grow_forest(samples: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:
+    """Learn labels of 0 and 1. Without any samples, every probability is one half."""
+    inner = 2**boosting.depth - 1
+    forest = Forest(
+        bias=np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)),
+        feature=np.zeros((boosting.trees, inner), np.int64),
+        threshold=np.full((boosting.trees, inner), np.inf),
+        leaf=np.zeros((boosting.trees, inner + 1)),
+    )
+    edges = np.array([_bin_edges(column, boosting.bins) for column in samples.T])
+    binned = np.array([np.searchsorted(own, column) for own, column in zip(edges, samples.T, strict=True)])
+    margins, rows = np.full(len(labels), forest.bias), np.arange(len(labels))
+    random = np.random.default_rng(boosting.seed)
+    for tree in range(boosting.trees):
+        offered = random.permutation(len(binned))[: max(2, round(boosting.feature_share * len(binned)))]
+        predicted = _logistic(margins)
+        residuals, curvatures = labels - predicted, predicted * (1 - predicted)
+        nodes = np.zeros(len(labels), np.int64)
+        for width in 2 ** np.arange(boosting.depth):
+            chosen, last_left = _best_splits(binned[offered], nodes, width, residuals, curvatures, boosting)
+            feature, level = offered[chosen], slice(width - 1, 2 * width - 1)
+            forest.feature[tree, level], forest.threshold[tree, level] = feature, edges[feature, last_left]
+            nodes = 2 * nodes + (binned[feature[nodes], rows] > last_left[nodes])
+        step = np.bincount(nodes, residuals, inner + 1) / (np.bincount(nodes, curvatures, inner + 1) + boosting.penalty)
+        forest.leaf[tree] = boosting.learning_rate * step
+        margins += forest.leaf[tree, nodes]
+    return forest
+
+
+def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
+    """The upper edges of bins of about equal counts, each halfway between two values. The last is infinite."""
+    distinct, counts = np.unique(column, return_counts=True)
+    cuts = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, bins) * len(column) / bins))
+    cuts = cuts[cuts < len(distinct) - 1]
+    return np.append((distinct[cuts] + distinct[cuts + 1]) / 2, np.full(bins - len(cuts), np.inf))
+
+
+def _best_splits(
+    binned: np.ndarray, nodes: np.ndarray, width: int, residuals: np.ndarray, curvatures: np.ndarray, boosting: Boosting
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``width`` nodes of a level, the feature to split on and the last bin that goes left."""
+    bins, penalty = boosting.bins, boosting.penalty
+
+    def left_sums(values: np.ndarray) -> np.ndarray:
+        """Histograms by node, feature and bin, summed from the left."""
+        histograms = [np.bincount(nodes * bins + own, values, width * bins).reshape(width, bins) for own in binned]
+        return np.stack(histograms, axis=1).cumsum(axis=2)
+
+    residual, curvature = left_sums(residuals), left_sums(curvatures)
+    fit = residual**2 / (curvature + penalty)
+    fit += (residual[..., -1:] - residual) ** 2 / (curvature[..., -1:] - curvature + penalty)
+    gain = (fit - fit[..., -1:]).reshape(width, -1)
+    feature, last_left = np.divmod(gain.argmax(axis=1), bins)
+    return feature, np.where(gain.max(axis=1) > 1e-9, last_left, bins - 1)

@@ -1,34 +1,46 @@
 """Removing passages that occur more than once in a corpus, exactly and to the byte, with suffix arrays.
 
+A *window* is the first ``min_bytes`` of a suffix. Longer matches need not be told apart, since they are covered by the
+matches of their windows, so suffixes are sorted to that depth only.
+
 The suffix array of a whole corpus would be many times its size, and nearly all of it would show that nothing
 repeats. So it is built in independent buckets, and only for the suffixes that can have a match:
 
-1. Every text is cut into stretches of suffixes that share an anchor (see ``suffixes``). Only anchors are shuffled.
+1. Every text is cut into stretches of suffixes whose windows share an *anchor*, the least hash of a short substring
+   within them. Equal windows have equal anchors wherever they stand. Only the anchors are shuffled.
 2. The stretches whose anchor occurs again fetch their bytes and meet by anchor. Each bucket's suffix array and
    longest previous factors then tell which suffixes have an earlier match.
 3. An anchor with too many suffixes for one bucket is dealt over several. The first copies in each of them are
    compared afterwards, by their digests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_128_digest
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.llm.batches import TEXT_BYTES, ranges, run_starts, values, whole_groups
-from spend_outlook.llm.frames import SaltedGroups
-from spend_outlook.llm.suffixes import MAX_LENGTH, earlier_matches, stretches
-from spend_outlook.sources.scratch import materialize, working_tables
+from spend_outlook.llm.common import each_salt, ranges, run_starts, salt_of, used_salts, whole_groups
+from spend_outlook.storage import scratch_folder, temporary_folder
+
+MAX_LENGTH = 2**16
+
+# Texts are scanned this many windows at a time, so that a position within a block fits in the bits of the mask.
+_BLOCK = 2**16
+_POSITION_MASK = np.uint64(_BLOCK + MAX_LENGTH - 1)
+
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SORTED_BYTES = 8 * 2**20
 
 # What names a document and orders the corpus: its id, with null last, and a hash to tell texts of one id apart.
 _DOCUMENT = ["id", "version"]
-_KEYED = [f"coalesce(bigint(doc_id), {2**63 - 1}) AS id", "xxhash64(text) AS version", f"{TEXT_BYTES} AS text"]
 
 _STRETCHES = pa.schema(
     [*((name, pa.int64()) for name in (*_DOCUMENT, "anchor", "start", "suffixes")), ("recurs", pa.bool_())]
@@ -38,8 +50,20 @@ _FINDINGS = pa.schema([("id", pa.int64()), ("version", pa.int64()), *_SPAN, ("di
 _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct(_SPAN)))])
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
+    """What is left of each document without any copy, even the first, of the passages that occur more than once."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return cut_repeats(docs, min_bytes, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 2_000_000
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 250_000
 ) -> DataFrame:
     """For each row: doc_id, n_bytes, the UTF-8 bytes that are ``kept``, and the removed ``spans`` (start, end).
 
@@ -51,85 +75,174 @@ def cut_repeats(
     that agree in id and text are one document and get the same result. Rows without an id come last, and different
     texts of one id are ordered by their hash. Other columns are ignored, and an empty table gives no rows.
     """
-    found = _repeated_spans(docs, min_bytes, keep_first, bucket_suffixes)
-    joined = docs.selectExpr("doc_id", *_KEYED).join(found, _DOCUMENT, "left")
-    return joined.withColumn("cut", _cut(whole_characters=False)).selectExpr(
-        "doc_id", "bigint(length(text)) AS n_bytes", "cut.*"
+    return (
+        _with_repeated_spans(docs.select("doc_id", "text"), min_bytes, keep_first, bucket_suffixes)
+        .withColumn("text", F.coalesce("row.text", F.lit("")).cast("binary"))
+        .withColumn("cut", _cut(F.col("text"), F.col("spans"), whole_characters=False))
+        .select("row.doc_id", F.length("text").cast("long").alias("n_bytes"), "cut.*")
     )
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 2_000_000
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 250_000
 ) -> DataFrame:
     """The rows, with all their columns, and with what ``cut_repeats`` finds taken out of their text.
 
     A character that a span covers only in part stays, so texts remain valid. A row that loses all but white space is
     dropped. Texts without repeats, null ones included, are unchanged.
     """
-    found = _repeated_spans(docs, min_bytes, keep_first, bucket_suffixes)
-    rows = docs.selectExpr("struct(*) AS row", *_KEYED[:2]).join(found, _DOCUMENT, "left")
+    text, untouched = F.col("row.text"), F.col("spans").isNull()
+    to_cut = F.when(untouched, "").otherwise(text).cast("binary")
     return (
-        rows.selectExpr("*", "IF(spans IS NULL, X'', CAST(row.text AS BINARY)) AS text")
-        .withColumn("kept", _cut(whole_characters=True)["kept"].cast("string"))
-        .where(r"spans IS NULL OR kept RLIKE r'\S'")
-        .select(F.col("row").withField("text", F.expr("IF(spans IS NULL, row.text, kept)")).alias("row"))
+        _with_repeated_spans(docs, min_bytes, keep_first, bucket_suffixes)
+        .withColumn("kept", _cut(to_cut, F.col("spans"), whole_characters=True)["kept"].cast("string"))
+        .where(untouched | F.col("kept").rlike(r"\S"))
+        .select(F.col("row").withField("text", F.when(untouched, text).otherwise(F.col("kept"))).alias("row"))
         .select("row.*")
     )
 
 
-def _repeated_spans(docs: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
-    """The documents that have repeats, each with their sorted ``spans``, which may overlap."""
+def _with_repeated_spans(docs: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
+    """Each document as a struct ``row``, with its sorted ``spans``, which may overlap; null if nothing repeats."""
     if not 1 <= length <= MAX_LENGTH:
         raise SettingsError(f"A repeat must be 1 to {MAX_LENGTH} bytes long")
-    texts = docs.where(f"octet_length(text) >= {length}").selectExpr(*_KEYED)
-    with working_tables(docs.sparkSession, "repeats") as store:
-        wanted = store(_shared_stretches(store(_stretches(texts, length)), bucket_suffixes))
+    spark, result = docs.sparkSession, scratch_folder(docs.sparkSession, "repeats")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
+        F.xxhash64("text").alias("version"),
+    )
+    texts = rows.select(*_DOCUMENT, F.col("row.text").cast("binary").alias("text")).where(F.length("text") >= length)
+
+    with temporary_folder(spark, "suffixes") as work:
+        _find_stretches(texts, length).write.parquet(f"{work}/stretches")
+        all_stretches = spark.read.parquet(f"{work}/stretches").withColumn("salt", salt_of(*_DOCUMENT, "start"))
+
+        # List each document's stretches that may hold a repeat. Their ``part`` is 0 unless their anchor is split.
+        shared_anchors = (
+            all_stretches.groupBy("anchor")
+            .agg(
+                ((F.count("*") > 1) | F.bool_or("recurs")).alias("is_shared"),
+                F.ceil(F.sum("suffixes") / bucket_suffixes).alias("parts"),
+                used_salts(),
+            )
+            .where(F.col("is_shared"))
+            .select("anchor", "parts", each_salt())
+        )
+        part = F.when(F.col("parts") == 1, 0).otherwise(1 + F.pmod(F.hash(*_DOCUMENT, "start"), F.col("parts")))
+        (
+            all_stretches.join(shared_anchors, ["anchor", "salt"])
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_set(F.struct("anchor", part.alias("part"), "start", "suffixes", "recurs")).alias("wanted"))
+            .write.parquet(f"{work}/wanted")
+        )
+
+        # Fetch their bytes, and search each bucket.
+        own_bytes = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("suffixes") + length - 1).cast("int"))
         filled = (
             texts.dropDuplicates(_DOCUMENT)
-            .join(wanted, _DOCUMENT)
-            .selectExpr(*_DOCUMENT, "text", "inline(stretches)")
-            .selectExpr("* EXCEPT (text)", f"substring(text, int(start) + 1, int(suffixes) + {length - 1}) AS bytes")
+            .join(spark.read.parquet(f"{work}/wanted"), _DOCUMENT)
+            .select(*_DOCUMENT, "text", F.inline("wanted"))
+            .withColumn("bytes", own_bytes)
+            .drop("text")
         )
-        findings = store(_search_buckets(filled, length, keep_first))
+        _search_buckets(filled, length, keep_first).write.parquet(f"{work}/findings")
+        findings = spark.read.parquet(f"{work}/findings")
+
+        # Compare the first copies of the parts of each split anchor. A digest has one row per part at most.
         copies = Window.partitionBy("digest")
         rank = F.row_number().over(copies.orderBy(*_DOCUMENT, "start")) if keep_first else F.count("*").over(copies)
-        across_buckets = findings.where("digest IS NOT NULL").withColumn("rank", rank).where("rank > 1").drop("rank")
-        spans = findings.where("digest IS NULL").union(across_buckets)
-        listed = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
-        return materialize(spans.groupBy(*_DOCUMENT).agg(listed), "repeats")
+        across_parts = findings.where(F.col("digest").isNotNull()).withColumn("rank", rank).where(F.col("rank") > 1)
+        (
+            findings.where(F.col("digest").isNull())
+            .unionByName(across_parts.drop("rank"))
+            .groupBy(*_DOCUMENT)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .write.parquet(result)
+        )
+    return rows.join(spark.read.parquet(result), _DOCUMENT, "left")
+
+
+def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
+    """The bytes of ``text`` outside ``spans``, and the spans merged into maximal ones."""
+
+    def cut_one(data: bytes, overlapping: list[dict] | None) -> tuple:
+        merged = []
+        for span in overlapping or ():
+            if merged and span["start"] <= merged[-1]["end"]:
+                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+            else:
+                merged.append(span)
+        for span in merged if whole_characters else ():
+            # A byte that begins with the bits 10 continues a character.
+            for edge, inwards in (("start", 1), ("end", -1)):
+                while span["start"] < span["end"] and span[edge] < len(data) and data[span[edge]] >> 6 == 0b10:
+                    span[edge] += inwards
+        edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
+        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
+
+    @F.arrow_udf(from_arrow_type(_CUT))
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array((cut_one(data.as_py(), own.as_py()) for data, own in zip(texts, found, strict=True)), _CUT)
+
+    # That keeps Spark from running it a second time for a filter on its result.
+    return cut.asNondeterministic()(text, spans)
+
 
+# Dealing suffixes out by their anchors
 
-def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _find_stretches(texts: DataFrame, length: int) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            numbered = enumerate(values(batch["text"]))
-            blocks = [(row, *found) for row, text in numbered for found in stretches(text, length)]
+            numbered = enumerate(batch["text"])
+            blocks = [(row, *found) for row, text in numbered for found in stretches(text.as_py(), length)]
             rows, *columns = zip(*blocks, strict=True)
-            owners = batch.select(_DOCUMENT).take(np.repeat(rows, list(map(len, columns[0]))))
+            owners = batch.select(_DOCUMENT).take(np.repeat(rows, [len(anchors) for anchors in columns[0]]))
             yield pa.record_batch([*owners.columns, *map(np.concatenate, columns)], _STRETCHES)
 
-    return texts.mapInArrow(run, from_arrow_schema(_STRETCHES))
+    return texts.mapInArrow(find, from_arrow_schema(_STRETCHES))
 
 
-def _shared_stretches(all_stretches: DataFrame, bucket_suffixes: int) -> DataFrame:
-    """Each document's list of the stretches that may hold a repeat. ``part`` is 0 unless their anchor is split."""
-    anchors = SaltedGroups(all_stretches, "anchor", [*_DOCUMENT, "start"])
-    counted = anchors.summary(
-        "count(*) > 1 OR bool_or(recurs) AS shared", f"ceil(sum(suffixes) / {bucket_suffixes}) AS parts"
-    )
-    part = "IF(parts = 1, 0, 1 + pmod(hash(id, version, start), parts))"
-    return (
-        anchors.join(counted.where("shared"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.expr(f"collect_set(struct(anchor, {part} AS part, start, suffixes, recurs)) AS stretches"))
-    )
+def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut a text's windows into stretches with the same anchor.
+
+    Yields arrays of: the anchor, the first window, the number of windows, and whether the anchor occurs in several
+    places, without which a stretch can't repeat itself.
+    """
+    gram = max(length // 3, 1)
+    for base in range(0, len(text) - length + 1, _BLOCK):
+        block = np.frombuffer(text, np.uint8)[base : base + _BLOCK + length - 1]
+        hashes = _over_windows(block.astype(np.uint64), gram, _hash_pair)
+        tagged = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
+        chosen = (_over_windows(tagged, length - gram + 1, np.minimum) & _POSITION_MASK).view(np.int64)
+        anchors = hashes.view(np.int64)[chosen]
+        firsts = np.flatnonzero(run_starts(anchors))
+        counts = np.append(firsts[1:], len(anchors)) - firsts
+        yield anchors[firsts], base + firsts, counts, chosen[firsts] != chosen[firsts + counts - 1]
+
+
+def _over_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine each run of ``width`` values, by doubling the width that each value stands for."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return ((first ^ first >> 29) * _HASH_FACTOR + second) * _HASH_FACTOR
+
+
+# Searching a bucket
 
 
 def _search_buckets(filled: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """The repeated spans within each bucket, and with a ``digest`` the first copies that other parts may have too."""
     bucket = ["anchor", "part"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, bucket):
             batch = batch.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
             # Most repeats span whole stretches. Of equal stretches, only the first needs its suffixes sorted.
@@ -144,12 +257,12 @@ def _search_buckets(filled: DataFrame, length: int, keep_first: bool) -> DataFra
             if is_open.any():
                 yield from _search_suffixes(batch.filter(is_open), length, keep_first)
 
-    return filled.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(run, from_arrow_schema(_FINDINGS))
+    return filled.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(search, from_arrow_schema(_FINDINGS))
 
 
 def _search_suffixes(batch: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """The findings among stretches that are in the order of the corpus."""
-    data, counts = b"".join(values(batch["bytes"])), batch["suffixes"].to_numpy()
+    data, counts = b"".join(batch["bytes"].to_pylist()), batch["suffixes"].to_numpy()
     bases = np.cumsum(counts + length - 1) - (counts + length - 1)
     rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(bases, counts)
     earlier = earlier_matches(data, starts, length)
@@ -177,26 +290,59 @@ def _findings(
     return pa.record_batch([*batch.select(_DOCUMENT).take(rows).columns, starts, starts + sizes, digests], _FINDINGS)
 
 
-def _cut(whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ``spans``, and the spans merged into maximal ones."""
+def earlier_matches(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """For each of the ascending ``starts`` of windows, the index of an earlier one with the same bytes, or -1.
 
-    def cut_one(text: bytes, spans: list[dict] | None) -> tuple:
-        merged = []
-        for span in spans or ():
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
-        for span in merged if whole_characters else ():
-            for edge, inwards in (("start", 1), ("end", -1)):
-                while span["start"] < span["end"] and span[edge] < len(text) and text[span[edge]] >> 6 == 0b10:
-                    span[edge] += inwards
-        edges = [0, *(edge for span in merged for edge in span.values()), len(text)]
-        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
-
-    @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(cut_one, values(texts), values(spans)), _CUT)
-
-    # That keeps Spark from running it a second time for a filter on its result.
-    return cut.asNondeterministic()("text", "spans")
+    To bound memory, the suffixes are first dealt into piles by a few of their bytes. A pile that is still large, as in
+    periodic text, is sorted a portion at a time, together with the first copies found so far.
+    """
+    windows = sliding_window_view(np.frombuffer(data, np.uint8), length)
+    portion = _SORTED_BYTES // length
+    keys = np.zeros(len(starts), np.uint64)
+    for probe in np.linspace(0, length - 1, 6, dtype=int):
+        keys = (keys + windows[starts, probe]) * _HASH_FACTOR
+    piles = ((keys >> 32) % (2 * len(starts) // portion + 1)).astype(np.uint16)
+    by_pile = np.argsort(piles, kind="stable")
+
+    earlier = np.full(len(starts), -1)
+    for pile in np.split(by_pile, np.flatnonzero(run_starts(piles[by_pile]))[1:]):
+        firsts = pile[:0]
+        for begin in range(0, len(pile), portion):
+            suffixes = np.append(firsts, pile[begin : begin + portion])
+            order, shared = suffix_array(windows[starts[suffixes]])
+            # A suffix that matches neither of its neighbours in full matches no other, and parts none that do.
+            matters = np.maximum(shared, np.append(shared[1:], 0)) == length
+            positions = suffixes[order[matters]]
+            factors, sources = longest_previous_factors(positions.tolist(), shared[matters].tolist())
+            earlier[positions] = np.where(np.equal(factors, length), sources, -1)
+            firsts = suffixes[earlier[suffixes] < 0]
+    return earlier
+
+
+def suffix_array(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the rows of a byte matrix, and how many bytes each in that order shares with the one before."""
+    count, length = windows.shape
+    strings = pa.Array.from_buffers(pa.binary(length), count, [None, pa.py_buffer(windows)])
+    order = pc.sort_indices(strings).to_numpy().astype(np.int64)
+    in_order = windows[order]
+    differs = in_order[1:] != in_order[:-1]
+    return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length))
+
+
+def longest_previous_factors(positions: list[int], shared: list[int]) -> tuple[list[int], list[int]]:
+    """For each entry of a suffix array, the longest match that starts at a smaller position, and that position.
+
+    The best such match is the previous or the next entry with a smaller position; one stack finds both (Crochemore,
+    Ilie and Smyth, "A Simple Algorithm for Computing the Lempel-Ziv Factorization", 2008).
+    """
+    factors, sources, rising = [0] * len(positions), [-1] * len(positions), []
+    for rank, (position, common) in enumerate(zip(positions, shared, strict=True)):
+        # This entry is the next smaller position of all those that it takes off the stack.
+        while rising and positions[rising[-1]] > position:
+            later = rising.pop()
+            if common > factors[later]:
+                common, factors[later], sources[later] = factors[later], common, position
+        if rising:
+            factors[rank], sources[rank] = common, positions[rising[-1]]
+        rising.append(rank)
+    return factors, sources

@@ -5,27 +5,27 @@ shuffled. Tasks only count them into a histogram per query; the summed histogram
 score, and the next pass divides that bin again. A last pass lets through the few scores from that bin upwards.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.functions.arrays import double
-from spend_outlook.llm.frames import parts_of
-from spend_outlook.operators.ranking import top_rows
-from spend_outlook.sources.scratch import materialize, working_tables
+from spend_outlook.storage import scratch_folder, temporary_folder
 
 _SCORES_AT_ONCE = 2**20
-_NORM = "sqrt(aggregate(vector, 0D, (_sum, _x) -> _sum + double(_x) * _x))"
 
 # What a query scores against itself, which is below every histogram.
 _EXCLUDED = np.iinfo(np.int64).min
 
+Columns = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -39,14 +39,24 @@ class Tiling:
         if min(self.queries, self.candidates) < 1 or self.bins < 2:
             raise SettingsError("Blocks need one row at least, and histograms two bins")
 
+    def grid(self, queries: int, candidates: int) -> tuple[int, int]:
+        """How many blocks these numbers of queries and of candidates fill."""
+        return math.ceil(max(queries, 1) / self.queries), math.ceil(max(candidates, 1) / self.candidates)
+
 
-def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """The vec_id and the integer ``vector`` of each ``embedding``: every component times ``scale``, rounded down.
+def best_matches(spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10) -> DataFrame:
+    """The ``k`` largest inner products of each vector whose id is a multiple of ``query_every``, among all others.
 
-    Vectors that are null, or hold a null or non-finite component, are left out.
+    Every component is multiplied by 1024 and rounded down, which makes the scores exact. Vectors that are null, or hold
+    a null or non-finite component, take no part.
     """
-    usable = embeddings.where("forall(embedding, _x -> coalesce(abs(double(_x)) < double('inf'), false))")
-    return usable.selectExpr("vec_id", f"transform(embedding, _x -> floor(double(_x) * {scale})) AS vector")
+    vectors = (
+        spark.read.parquet(f"{data_dir}/embeddings.parquet")
+        .select("vec_id", F.col("embedding").cast("array<double>"))
+        .where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector"))
+    )
+    return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, tiling: Tiling = Tiling()) -> DataFrame:
@@ -61,81 +71,93 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, t
     """
     if k < 1:
         raise SettingsError("A search must ask for at least one result")
-    with working_tables(queries.sparkSession, "search") as store:
-        queries, candidates = store(_one_per_id(queries)), store(_one_per_id(candidates))
-        (asked, query_norm), (count, norm) = (
-            rows.selectExpr("count(*)", f"coalesce(max({_NORM}), 0D)").first() for rows in (queries, candidates)
-        )
-        if query_norm * norm >= 2**61:
-            raise SettingsError("The vectors are too long for their scores to be exact; quantize with a smaller scale")
-
-        def scan(searches: DataFrame, size: int, report: Callable, columns: list[str]) -> DataFrame:
-            blocks = parts_of(size, tiling.queries), parts_of(count, tiling.candidates)
-            return _scan(searches, candidates, *blocks, report, columns)
-
-        # No score is further from 0 than the product of the two norms.
-        reach = f"(ceil({_NORM} * {double(norm * 1.000001)}) + 1)"
-        searches = queries.selectExpr("*", f"-{reach} AS low", f"2 * {reach} + 1 AS span", f"{k}L AS wanted")
-        settled, unsettled = searches.limit(0), asked
+    spark, result = queries.sparkSession, scratch_folder(queries.sparkSession, "matches")
+    with temporary_folder(spark, "search") as work:
+        for name, rows in (("queries", queries), ("candidates", candidates)):
+            (
+                rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+                .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+                .agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector"))
+                .write.parquet(f"{work}/{name}")
+            )
+        queries, candidates = spark.read.parquet(f"{work}/queries"), spark.read.parquet(f"{work}/candidates")
+
+        # No score is further from 0 than the product of the two norms. That is the range of the first histogram.
+        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+        n_queries, query_norm = queries.agg(F.count("*"), F.coalesce(F.max(norm), F.lit(0.0))).first()
+        n_candidates, candidate_norm = candidates.agg(F.count("*"), F.coalesce(F.max(norm), F.lit(0.0))).first()
+        if query_norm * candidate_norm >= 2**61:
+            raise SettingsError("The vectors are too long for their scores to be exact; scale them down")
+        reach = F.ceil(norm * (candidate_norm * 1.000001)) + 1
+        searches = queries.withColumns({"low": -reach, "span": 2 * reach + 1, "wanted": F.lit(k).cast("long")})
+
+        # Narrow each range down to the bin of the k-th score, until that bin holds few scores or only ties.
+        settled, unsettled, step = searches.limit(0), n_queries, 0
         while unsettled:
-            searches = searches.withColumn("width", F.expr(f"(span - 1) div {tiling.bins} + 1"))
-            histograms = scan(searches, unsettled, _top_bins(tiling.bins), ["vec_id", "bin", "count"])
-            narrowed = store(_narrow(searches, histograms, k))
-            settled = settled.union(narrowed.where("is_settled").drop("is_settled"))
-            searches = narrowed.where("NOT is_settled").drop("is_settled")
-            unsettled = searches.count()
-
-        finalists = scan(settled, asked, _finalists(k), ["query_id", "vec_id", "score"])
-        ranked = top_rows(finalists, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return materialize(ranked.select("query_id", "rank", "vec_id", "score"), "search")
-
-
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    usable = rows.where("vec_id IS NOT NULL AND forall(vector, _x -> _x IS NOT NULL)")
-    typed = usable.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS ARRAY<BIGINT>) AS vector")
-    return typed.groupBy("vec_id").agg(F.expr("min(vector) AS vector"))
+            width = F.call_function("div", F.col("span") - 1, F.lit(tiling.bins)) + 1
+            searches, grid = searches.withColumn("width", width), tiling.grid(unsettled, n_candidates)
+            histograms = _scan(searches, candidates, grid, partial(_top_bins, tiling.bins), ["vec_id", "bin", "count"])
+            _narrow(searches, histograms, k).write.parquet(f"{work}/ranges-{step}")
+            narrowed = spark.read.parquet(f"{work}/ranges-{step}")
+            settled = settled.unionByName(narrowed.where(F.col("is_settled")).drop("is_settled"))
+            searches = narrowed.where(~F.col("is_settled")).drop("is_settled")
+            unsettled, step = searches.count(), step + 1
+
+        # Spark applies the rank limit in every task before the shuffle.
+        grid = tiling.grid(n_queries, n_candidates)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        (
+            _scan(settled, candidates, grid, partial(_finalists, k), ["query_id", "vec_id", "score"])
+            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+            .write.parquet(result)
+        )
+    return spark.read.parquet(result)
 
 
 def _narrow(searches: DataFrame, histograms: DataFrame, k: int) -> DataFrame:
-    """Shrink each search to the bin of its last ``wanted`` score. It is settled once that holds few, or only ties."""
+    """Shrink each search to the bin that holds the last of its ``wanted`` scores."""
     from_top = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
-    summed = histograms.groupBy("vec_id", "bin").agg(F.expr("sum(count) AS count"))
     chosen = (
-        summed.withColumn("above", F.sum("count").over(from_top) - F.col("count"))
+        histograms.groupBy("vec_id", "bin")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("above", F.sum("count").over(from_top) - F.col("count"))
         .join(searches.select("vec_id", "wanted"), "vec_id")
-        .where("above < wanted")
+        .where(F.col("above") < F.col("wanted"))
         .groupBy("vec_id")
-        .agg(F.expr("min(struct(bin, count, above)) AS chosen"))
+        .agg(F.min(F.struct("bin", "count", "above")).alias("chosen"))
     )
-    return searches.join(chosen, "vec_id").selectExpr(
+    skipped = F.col("chosen.bin") * F.col("width")
+    return searches.join(chosen, "vec_id").select(
         "vec_id",
         "vector",
-        "low + chosen.bin * width AS low",
-        "least(width, span - chosen.bin * width) AS span",
-        "wanted - chosen.above AS wanted",
-        f"width = 1 OR chosen.count <= {2 * k} AS is_settled",
+        (F.col("low") + skipped).alias("low"),
+        F.least("width", F.col("span") - skipped).alias("span"),
+        (F.col("wanted") - F.col("chosen.above")).alias("wanted"),
+        ((F.col("width") == 1) | (F.col("chosen.count") <= 2 * k)).alias("is_settled"),
     )
 
 
 def _scan(
-    searches: DataFrame, candidates: DataFrame, across: int, down: int, report: Callable, columns: list[str]
+    searches: DataFrame, candidates: DataFrame, grid: tuple[int, int], digest: Callable, columns: list[str]
 ) -> DataFrame:
-    """Score ``across`` blocks of queries against ``down`` blocks of candidates; ``report`` digests the scores."""
-
-    def tiles(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
-        placed = rows.selectExpr(
-            "*", f"pmod(hash(vec_id), {blocks}) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
-        )
-        return placed.groupBy("across", "down")
+    """Score every block of queries against every block of candidates; ``digest`` turns the scores into ``columns``."""
+    across, down = grid
+    asking = searches.withColumn("across", F.pmod(F.hash("vec_id"), F.lit(across))).withColumn(
+        "down", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))
+    )
+    offered = candidates.withColumn("down", F.pmod(F.hash("vec_id"), F.lit(down))).withColumn(
+        "across", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))
+    )
 
-    def run(asking: pa.Table, offered: pa.Table) -> pa.Table:
+    def score_tile(tile_searches: pa.Table, tile_candidates: pa.Table) -> pa.Table:
         found = [[np.empty(0, np.int64)] * len(columns)]
-        if len(asking) and len(offered):
-            found += [report(*scored) for scored in _scores(asking, offered.sort_by("vec_id"))]
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), columns)
+        if len(tile_searches) and len(tile_candidates):
+            found += [digest(*scored) for scored in _scores(tile_searches, tile_candidates.sort_by("vec_id"))]
+        return pa.table([np.concatenate(parts) for parts in zip(*found, strict=True)], columns)
 
-    both = tiles(searches, "across", across, "down", down).cogroup(tiles(candidates, "down", down, "across", across))
-    return both.applyInArrow(run, ", ".join(f"{name} BIGINT" for name in columns))
+    tiles = asking.groupBy("across", "down").cogroup(offered.groupBy("across", "down"))
+    return tiles.applyInArrow(score_tile, ", ".join(f"{name} BIGINT" for name in columns))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -145,43 +167,39 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _scores(asking: pa.Table, offered: pa.Table) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+def _scores(searches: pa.Table, candidates: pa.Table) -> Iterator[tuple[Columns, np.ndarray, np.ndarray]]:
     """A few searches at a time, the candidates' ids, and the matrix of their scores."""
-    left, right = _matrix(asking["vector"]), _matrix(offered["vector"])
+    left, right = _matrix(searches["vector"]), _matrix(candidates["vector"])
     shared = min(left.shape[1], right.shape[1])
     left, right = left[:, :shared], right[:, :shared].T
     # Doubles multiply much faster than integers, and are exact while no sum can exceed 53 bits.
     if shared * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 2**53:
         left, right = left.astype(float), right.astype(float)
-    columns = {name: asking[name].to_numpy() for name in asking.column_names if name != "vector"}
-    ids, step = offered["vec_id"].to_numpy(), max(1, _SCORES_AT_ONCE // max(len(offered), 1024))
-    for start in range(0, len(asking), step):
+    columns = {name: searches[name].to_numpy() for name in searches.column_names if name != "vector"}
+    ids, step = candidates["vec_id"].to_numpy(), max(1, _SCORES_AT_ONCE // max(len(candidates), 1024))
+    for start in range(0, len(searches), step):
         some = {name: column[start : start + step] for name, column in columns.items()}
         scores = (left[start : start + step] @ right).astype(np.int64)
         scores[some["vec_id"][:, None] == ids] = _EXCLUDED
         yield some, ids, scores
 
 
-def _top_bins(bins: int) -> Callable:
-    def report(searches: dict[str, np.ndarray], _: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        low, end = searches["low"], searches["low"] + searches["span"]
-        inside = (scores >= low[:, None]) & (scores < end[:, None])
-        rows = np.nonzero(inside)[0]
-        cells = rows * bins + (scores[inside] - low[rows]) // searches["width"][rows]
-        counts = np.bincount(cells, minlength=len(scores) * bins).reshape(-1, bins)
-        # Once this tile alone has all the scores that are wanted, its lower bins can't hold the last of them.
-        above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-        rows, chosen = np.nonzero((counts > 0) & (above < searches["wanted"][:, None]))
-        return [searches["vec_id"][rows], chosen, counts[rows, chosen]]
-
-    return report
-
-
-def _finalists(k: int) -> Callable:
-    def report(searches: dict[str, np.ndarray], ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        # Any number may tie for the last place. The ids ascend, so only the first k of those can win it.
-        ties = scores == searches["low"][:, None]
-        rows, chosen = np.nonzero((scores > searches["low"][:, None]) | ties & (ties.cumsum(axis=1) <= k))
-        return [searches["vec_id"][rows], ids[chosen], scores[rows, chosen]]
-
-    return report
+def _top_bins(bins: int, searches: Columns, _: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    """Each search's histogram of the scores in its range, as the query's id, the bin and its count."""
+    low, end = searches["low"], searches["low"] + searches["span"]
+    inside = (scores >= low[:, None]) & (scores < end[:, None])
+    rows = np.nonzero(inside)[0]
+    cells = rows * bins + (scores[inside] - low[rows]) // searches["width"][rows]
+    counts = np.bincount(cells, minlength=len(scores) * bins).reshape(-1, bins)
+    # Once this tile alone has all the scores that are wanted, its lower bins can't hold the last of them.
+    above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+    rows, chosen = np.nonzero((counts > 0) & (above < searches["wanted"][:, None]))
+    return [searches["vec_id"][rows], chosen, counts[rows, chosen]]
+
+
+def _finalists(k: int, searches: Columns, ids: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    """The scores from each search's last bin upwards, as the query's id, the candidate's id and the score."""
+    # Any number may tie for the last place. The ids ascend, so only the first k of those can win it.
+    ties = scores == searches["low"][:, None]
+    rows, chosen = np.nonzero((scores > searches["low"][:, None]) | ties & (ties.cumsum(axis=1) <= k))
+    return [searches["vec_id"][rows], ids[chosen], scores[rows, chosen]]

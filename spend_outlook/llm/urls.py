@@ -1,10 +1,15 @@
 """Deciding which URLs belong in a corpus: by rules where one fits, and by naive Bayes over their words elsewhere.
 
+Host names such as ``bestcasinobonus`` are first split into their most probable words. The dictionary stays a table of
+any size: each host's substrings are joined with it, and the Viterbi search for one host sees only the words that occur
+in it.
+
 The classifier needs no hand-labelled URLs. It learns from all of them: one that a rule fits is labelled by that rule,
 and any other by whether its segmented host has a word of a short list. From there it picks up the words that keep
 company with the listed ones.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,13 +17,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.llm.frames import SaltedGroups
-from spend_outlook.llm.segmenting import segment_hosts
-from spend_outlook.sources.scratch import materialize
+from spend_outlook.llm.common import each_salt, salt_of, used_salts
+from spend_outlook.storage import scratch_folder, temporary_folder
 
 # Words that mark the hosts of gambling, adult, pharmacy and link spam.
 UNWANTED_WORDS = ("adult", "bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "spam", "viagra")
@@ -26,6 +30,9 @@ UNWANTED_WORDS = ("adult", "bets", "betting", "casino", "escort", "jackpot", "pi
 # The dictionary counts each unwanted word this many times more, so that it is found even if no text uses it.
 _UNWANTED_COUNT = 100
 
+# No label of a valid host name is longer. A longer run of letters is read in pieces of this length.
+_LONGEST_NAME = 63
+
 # Tokens are hashed to this many features, which fixes the size of the model at 8 MB.
 _FEATURES = 2**20
 
@@ -43,6 +50,30 @@ class Rule:
             raise SettingsError(f"A rule must allow or block, not {self.verdict!r}")
 
 
+RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Whether each page's URL is allowed. Hosts are split into the words that the pages themselves use."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return judge_urls(pages, word_counts(pages, "html"), rules)
+
+
+def word_counts(rows: DataFrame, column: str) -> DataFrame:
+    """How often each lower-case word stands on its own in a column of text or HTML: word and count.
+
+    Markup and the parts of addresses don't count, so a host name that pages quote does not become a word.
+    """
+    words = F.regexp_extract_all(column, F.lit(r"(?<![^\s>])(\p{L}++)[.,;:!?]?(?![^\s<])"))
+    return rows.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word")).count()
+
+
 def judge_urls(
     pages: DataFrame,
     counts: DataFrame,
@@ -52,75 +83,140 @@ def judge_urls(
 ) -> DataFrame:
     """For each row: page_id, host, path, rule, verdict (allow or block), host_words and block_probability.
 
-    ``counts`` is the dictionary that hosts are segmented with, as ``word_counts`` makes it. The longest rule that fits
-    decides; of equally long ones, that with the longer host, and then one that blocks. Where none fits, rule is null
-    and a probability over ``threshold`` blocks.
+    ``counts`` is the dictionary that hosts are segmented with, as ``word_counts`` makes it; a word's rows add up, and
+    those with a null are ignored. The longest rule that fits decides; of equally long ones, that with the longer host,
+    and then one that blocks. Where none fits, rule is null and a probability over ``threshold`` blocks.
 
     The host follows the first ``://`` and has A to Z lower-cased. A null URL, or one without ``://``, has an empty host
     and path, and is judged by the share of blocked examples alone. URLs of any length are read whole. Every row is
     judged and learned from, even one that is repeated or has no id. Other columns are ignored, and an empty table gives
     no rows.
     """
-    host, path = (F.expr(f"regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {group})") for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    by_host = SaltedGroups(pages.select("page_id", host.alias("host"), path.alias("path")), "host", ["page_id", "path"])
-
+    spark, result = pages.sparkSession, scratch_folder(pages.sparkSession, "urls")
     listed = F.lit(list(unwanted)).cast("array<string>")
-    extra_counts = pages.sparkSession.range(1).select(F.explode(listed).alias("word"), F.lit(_UNWANTED_COUNT))
-    hosts = materialize(by_host.summary(), "hosts")
-    words = segment_hosts(hosts, counts.select("word", "count").union(extra_counts))
-    urls = by_host.join(hosts.join(words, "host"), "left").withColumns(
-        {"words": F.expr("coalesce(words, array())"), "fitting": _longest_rule(rules)}
-    )
-    urls = materialize(urls, "urls").withColumn("features", _features())
-
-    label = F.coalesce(F.col("fitting.verdict") == "block", F.arrays_overlap("words", listed))
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    parsed = pages.select(
+        "page_id", F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
+    ).withColumn("salt", salt_of("page_id", "path"))
+
+    # Segment each distinct host once, and give its words to all its URLs.
+    with temporary_folder(spark, "hosts") as work:
+        (
+            counts.select("word", "count")
+            .union(spark.range(1).select(F.explode(listed), F.lit(_UNWANTED_COUNT)))
+            .where(F.col("word").isNotNull() & (F.col("count") > 0))
+            .groupBy("word")
+            .agg(F.sum("count").alias("count"))
+            .write.parquet(f"{work}/dictionary")
+        )
+        parsed.groupBy("host").agg(used_salts()).write.parquet(f"{work}/hosts")
+        segmented = _segment_hosts(spark.read.parquet(f"{work}/hosts"), spark.read.parquet(f"{work}/dictionary"))
+        parsed.join(segmented.select("host", "host_words", each_salt()), ["host", "salt"]).write.parquet(result)
+
+    # A word counts differently in the host and in the path.
+    def hashed(words: Column, place: str) -> Column:
+        return F.transform(words, lambda word: F.pmod(F.xxhash64(F.lit(place), word), F.lit(_FEATURES)))
+
+    path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
+    features = F.concat(hashed(F.col("host_words"), "host"), hashed(path_words, "path"))
+    urls = spark.read.parquet(result).withColumns({"features": features, "fitting": _longest_rule(rules)})
+
+    label = F.coalesce(F.col("fitting.verdict") == "block", F.arrays_overlap("host_words", listed))
     scored = urls.withColumn("block_probability", _naive_bayes(urls.select("features", label.alias("blocked"))))
     guess = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
-    return scored.select(
-        "page_id",
-        "host",
-        "path",
-        "fitting.rule",
-        F.coalesce("fitting.verdict", guess).alias("verdict"),
-        F.col("words").alias("host_words"),
-        "block_probability",
-    )
+    verdict = F.coalesce("fitting.verdict", guess).alias("verdict")
+    return scored.select("page_id", "host", "path", "fitting.rule", verdict, "host_words", "block_probability")
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
-    def if_fitting(rule: Rule) -> Column:
-        fits = F.expr("'.' || host").endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path)
-        return F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-
+    """The name and the verdict of the rule that decides a URL, or null."""
+    dotted_host = F.concat(F.lit("."), "host")
     ranked = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    return F.coalesce(*map(if_fitting, ranked), F.expr("CAST(NULL AS STRUCT<rule: STRING, verdict: STRING>)"))
+    if_fitting = [
+        F.when(
+            dotted_host.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
+            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+        )
+        for rule in ranked
+    ]
+    return F.coalesce(*if_fitting, F.lit(None).cast("struct<rule:string,verdict:string>"))
+
+
+def _segment_hosts(hosts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the ``host_words`` of each distinct host. Digits and punctuation only part words."""
+    log_total = math.log(dictionary.agg(F.sum("count")).first()[0] or 1)
+    named = hosts.withColumns(
+        {"owner": F.xxhash64("host"), "names": F.regexp_extract_all("host", F.lit(rf"\p{{L}}{{1,{_LONGEST_NAME}}}"), 0)}
+    )
+    substrings = (
+        named.select("owner", F.explode(F.array_distinct("names")).alias("name"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("name") - F.col("start") + 1)))
+        .select("owner", F.col("name").substr(F.col("start"), F.col("length")).alias("word"))
+        .withColumn("salt", salt_of("owner"))
+    )
+    known = (
+        substrings.groupBy("word")
+        .agg(used_salts())
+        .join(dictionary, "word")
+        .select("word", (log_total - F.log("count")).alias("cost"), each_salt())
+    )
+    costs = (
+        substrings.join(known, ["word", "salt"])
+        .groupBy("owner")
+        .agg(F.collect_set(F.struct("word", "cost")).alias("costs"))
+    )
+
+    @F.arrow_udf("array<string>")
+    def segment(all_names: pa.Array, all_costs: pa.Array) -> pa.Array:
+        segmented = []
+        for names, entries in zip(all_names.to_pylist(), all_costs, strict=True):
+            own_costs = {entry["word"]: entry["cost"] for entry in entries.as_py() or ()}
+            segmented.append([word for name in names for word in viterbi(name, own_costs, log_total + 1)])
+        return pa.array(segmented, pa.list_(pa.string()))
 
+    return named.join(costs, "owner", "left").select(*hosts.columns, segment("names", "costs").alias("host_words"))
 
-def _features() -> Column:
-    """The hashed tokens of a URL. A word counts differently in the host and in the path."""
-    tokens = {"host": "words", "path": r"regexp_extract_all(lower(path), r'\p{L}+', 0)"}
-    hashed = (f"transform({tokens[part]}, _word -> pmod(xxhash64('{part}', _word), {_FEATURES}))" for part in tokens)
-    return F.concat(*map(F.expr, hashed))
+
+def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
+    """The cheapest split of a name into words, where a word costs minus the logarithm of its probability.
+
+    An unknown word costs ``unknown_cost`` and gets ten times less likely with each letter. Ties go to the split with
+    the longer last word.
+    """
+
+    def cost(word: str) -> float:
+        return costs.get(word, unknown_cost + len(word) * math.log(10))
+
+    # For each prefix of the name, its least cost and where its last word starts.
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(end)))
+    words, end = [], len(name)
+    while end:
+        words.append(name[best[end][1] : end])
+        end = best[end][1]
+    return words[::-1]
 
 
 def _naive_bayes(examples: DataFrame) -> Column:
     """Fit a multinomial model with add-one smoothing, and give the probability that ``features`` are ``blocked``."""
-    sizes = np.array(examples.selectExpr("count_if(NOT blocked)", "count_if(blocked)").first())
-    if not sizes.all():
-        return F.lit(float(sizes[1] > 0))
-    seen = examples.selectExpr("int(blocked) AS label", "explode(features) AS feature")
+    allowed, blocked = examples.agg(F.count_if(~F.col("blocked")), F.count_if("blocked")).first()
+    if not (allowed and blocked):
+        return F.lit(float(blocked > 0))
+
+    # There is one count per class and hashed feature at most, however many URLs there are.
+    seen = examples.select(F.col("blocked").cast("int").alias("label"), F.explode("features").alias("feature"))
     labels, features, counts = map(np.asarray, seen.groupBy("label", "feature").count().toArrow().columns)
     smoothed = np.ones((2, _FEATURES))
     smoothed[labels, features] += counts
     log_likelihood = np.log(smoothed / smoothed[:, np.unique(features)].sum(axis=1, keepdims=True).clip(1))
     evidence = examples.sparkSession.sparkContext.broadcast(log_likelihood[1] - log_likelihood[0])
-    prior = np.log(sizes[1] / sizes[0])
 
-    @F.arrow_udf("DOUBLE")
+    @F.arrow_udf("double")
     def probability(tokens: pa.Array) -> pa.Array:
-        owners = pc.list_parent_indices(tokens).to_numpy()
-        log_odds = prior + np.bincount(owners, evidence.value[tokens.flatten().to_numpy()], len(tokens))
+        owners, weights = pc.list_parent_indices(tokens).to_numpy(), evidence.value[tokens.flatten().to_numpy()]
+        log_odds = math.log(blocked / allowed) + np.bincount(owners, weights, len(tokens))
         return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
     return probability("features")

@@ -1,6 +1,7 @@
 """Made-up prose, and small tables of it."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 # Names that the operators use for their own working columns.
 CLASHING = (
     "id version row spans kept size count copies carried origin draw salt bucket component part start ids group host "
-    "path words features vector rank label weight hash"
+    "path words features vector rank label weight hash end slot wanted host_words fitting term position cell"
 ).split()
 
 
@@ -37,6 +38,13 @@ def table(spark: SparkSession, rows: list[tuple], columns: str = "doc_id BIGINT,
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def folder_of(path: Path, **tables: DataFrame) -> str:
+    """Write the tables where a job can read them."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path}/{name}.parquet")
+    return str(path)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
 

@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from spend_outlook.llm.chats import ChatTemplate, format_chats
-from spend_outlook.llm.queries import chat_transcripts
+from spend_outlook.llm.chats import ChatTemplate, chat_transcripts, format_chats
 from tests.llm.corpus import rows_of, runs_python, table, with_clashing_columns
 
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -52,7 +51,7 @@ def test_odd_rows(spark):
 
 def test_snapshots_of_the_sample_conversations_change_nothing(spark, small_tables):
     turns = spark.read.parquet(f"{small_tables}/conversations.parquet")
-    snapshots = turns.where("turn = 0").withColumn("conv_id", turns.conv_id + 1000)
+    snapshots = turns.where(turns.turn == 0).withColumn("conv_id", turns.conv_id + 1000)
     expected = rows_of(chat_transcripts(spark, small_tables), "conv_id", "n_turns", "text")
     assert rows_of(format_chats(turns.union(snapshots)), "conv_id", "n_turns", "text") == expected
     assert sum(n_turns for _, n_turns, _ in expected) == turns.count()

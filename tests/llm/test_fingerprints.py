@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from spend_outlook.llm.__main__ import main
 from spend_outlook.llm.fingerprints import with_difference, with_fingerprint
 from tests.llm.corpus import runs_python, table, with_clashing_columns
 
@@ -22,7 +24,8 @@ def test_peeling_recovers_the_differing_paragraphs_and_grows_only_with_them(spar
         (number, paragraphs(range(-removed, shared)), paragraphs(range(shared + added)))
         for number, (shared, removed, added) in enumerate(cases)
     ]
-    digests = dict(spark.range(-3000, 20_010).selectExpr("id", "xxhash64('paragraph ' || id)").collect())
+    digest = F.xxhash64(F.format_string("paragraph %d", "id"))
+    digests = dict(spark.range(-3000, 20_010).select("id", digest).collect())
     differences = compared(table(spark, rows, COLUMNS).repartition(4)).select("number", "difference.*")
     found = sorted(differences.collect())
     for (shared, removed, added), row in zip(cases, found, strict=True):
@@ -36,7 +39,7 @@ def test_peeling_recovers_the_differing_paragraphs_and_grows_only_with_them(spar
 
 def test_odd_rows(spark):
     rows = [(1, None, ""), (2, " \n", "a"), (3, "a\r\n\n b\nb", "b\na"), (3, "a\r\n\n b\nb", "b\na"), (None, "a", "A")]
-    versions = with_clashing_columns(table(spark, rows, COLUMNS)).selectExpr("*", "0 AS before", "0 AS _digests")
+    versions = with_clashing_columns(table(spark, rows, COLUMNS)).withColumn("before", F.lit(0))
     found = compared(versions).orderBy("number").collect()
     assert [(row.before.fingerprint == row.after.fingerprint, row.difference.likeness) for row in found] == [
         (False, 0),
@@ -48,9 +51,17 @@ def test_odd_rows(spark):
 
 
 def test_a_missing_version_has_no_difference(spark):
-    sketched = with_fingerprint(table(spark, [(1, "a")])).selectExpr("sketch", "IF(doc_id = 0, sketch, NULL) AS gone")
+    sketched = with_fingerprint(table(spark, [(1, "a")])).withColumn("gone", F.when(F.lit(False), F.col("sketch")))
     assert with_difference(sketched, "sketch", "gone").first().difference is None
 
 
+def test_the_command_writes_a_fingerprint_for_every_document(spark, small_tables, tmp_path):
+    main(["document_fingerprints", small_tables, str(tmp_path / "out")])
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    written = docs.join(spark.read.parquet(str(tmp_path / "out")), "doc_id")
+    assert written.count() == docs.count()
+    assert written.select("text", "fingerprint").distinct().count() == docs.select("text").distinct().count()
+
+
 def test_no_rows(spark):
     assert compared(table(spark, [], COLUMNS)).collect() == []

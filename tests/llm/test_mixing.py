@@ -4,9 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from spend_outlook.errors import SettingsError
-from spend_outlook.llm.mixing import Mix, mix_sources, plan_mix
-from spend_outlook.llm.queries import source_mix
-from tests.llm.corpus import prose, rows_of, runs_python, table, with_clashing_columns
+from spend_outlook.llm.mixing import Mix, mix_sources, plan_mix, source_mix
+from tests.llm.corpus import folder_of, prose, rows_of, runs_python, table, with_clashing_columns
 
 COLUMNS = "doc_id BIGINT, text STRING, source STRING"
 
@@ -22,11 +21,11 @@ def by_source(plan):
     return groups
 
 
-def test_what_full_sources_cannot_take_is_shared_again(spark):
+def test_what_full_sources_cannot_take_is_shared_again(spark, tmp_path):
     # B, a, é and null weigh 3, 1, 2 and 3 and share 1500 words. B is full at once, and null after B's excess.
     sizes = {"a": 450, "é": 300, None: 240, "B": 10}
     docs = [(10 * i + j, "w " * (size // 10), name) for i, (name, size) in enumerate(sizes.items()) for j in range(10)]
-    plan = source_mix(spark, {"documents": table(spark, docs, COLUMNS)})
+    plan = source_mix(spark, folder_of(tmp_path, documents=table(spark, docs, COLUMNS)))
     targets = {name: (rows[0].source_size, rows[0].target) for name, rows in by_source(plan).items()}
     assert targets == {"B": (10, 20), None: (240, 480), "é": (300, 600), "a": (450, pytest.approx(400))}
     assert not runs_python(plan)
@@ -61,11 +60,11 @@ def test_odd_rows_are_mixed_with_all_their_columns(spark):
     wanted = weights(spark, ("a", 1.0), (None, 1.0), ("b", None), ("c", -1.0), ("blank", 5.0), ("absent", 1.0))
     mixed = mix_sources(docs, wanted, Mix(share=5))
     assert mixed.schema.simpleString() == docs.schema.simpleString()
-    assert Counter(mixed.collect()) == Counter(2 * docs.where("source <=> 'a' OR source IS NULL").collect())
+    assert Counter(mixed.collect()) == Counter(2 * [row for row in docs.collect() if row.source in ("a", None)])
 
 
-def test_no_documents(spark):
-    assert source_mix(spark, {"documents": table(spark, [], COLUMNS)}).collect() == []
+def test_no_documents(spark, tmp_path):
+    assert source_mix(spark, folder_of(tmp_path, documents=table(spark, [], COLUMNS))).collect() == []
 
 
 def test_a_negative_share_is_refused():

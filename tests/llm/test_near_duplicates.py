@@ -1,12 +1,12 @@
+import random
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from spend_outlook.crosscheck import sql_for
-from spend_outlook.llm import near_duplicates, queries
-from spend_outlook.llm.minhash import MinHash
-from spend_outlook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from spend_outlook.llm import near_duplicates
+from spend_outlook.llm.near_duplicates import MinHash, connected_components, drop_near_duplicates, near_duplicate_groups
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import edited, prose, rows_of, table, with_clashing_columns
 
@@ -52,7 +52,7 @@ def test_candidates_that_are_held_back_get_their_turn(spark, monkeypatch):
 
 
 def test_the_report_agrees_with_its_sql(spark, medium_tables):
-    query = queries.near_duplicates
+    query = near_duplicates.near_duplicates
     assert_same_rows(query(spark, medium_tables), run_sql(sql_for(query), medium_tables))
 
 
@@ -70,6 +70,15 @@ def test_no_documents(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("links_per_task", [40, 10_000])
+def test_components_of_a_chain_a_star_and_a_ring(spark, tmp_path, links_per_task):
+    chain = random.Random(0).sample(range(100), 100)
+    links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 260)), (400, 401), (401, 402), (402, 400)]
+    expected = [*((node, 0) for node in range(1, 100)), *((node, 200) for node in (*range(201, 260), 300))]
+    found = connected_components(table(spark, links, "one BIGINT, other BIGINT"), str(tmp_path), links_per_task)
+    assert rows_of(found) == [*expected, (401, 400), (402, 400)]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     for matches in (10, 25, 30, 40):

@@ -7,20 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from spend_outlook.llm import tokenizing
-from spend_outlook.llm.packing import first_fit, pack_documents
-from spend_outlook.llm.queries import VOCABULARY, packed_pieces
-from spend_outlook.llm.tokenizing import Vocabulary
-from tests.llm.corpus import in_order, prose, rows_of, table, with_clashing_columns
+from spend_outlook.llm import packing
+from spend_outlook.llm.packing import VOCABULARY, Vocabulary, encode_by_word, first_fit, pack_documents, packed_pieces
+from tests.llm.corpus import folder_of, in_order, prose, rows_of, table, with_clashing_columns
 
 # Made up to trip a tokenizer that is run word by word.
 AWKWARD = ["", " ", "It's 2024's\tΟΔΟΣ ΟΔΟΣ.", "e \u0301 e\u0301\u00a0x\x1cy\x00", "a<|endoftext|> b", "İ 日本語 🙂\r\n'll"]
 
 
 def true_ids(vocabulary, texts):
-    tokenizer = Tokenizer.from_str(vocabulary.read())
+    tokenizer = vocabulary.load()
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
@@ -35,17 +32,18 @@ def test_the_tree_finds_the_first_bin_with_room(lengths):
 
 @pytest.mark.parametrize("remembered", [0, 10**6])
 def test_encoding_word_by_word_gives_the_same_ids(monkeypatch, remembered):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", remembered)
-    encode = VOCABULARY.encoder(VOCABULARY.read())
+    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", remembered)
+    tokenizer, memory = VOCABULARY.load(), {}
     for texts in ([""], AWKWARD, [prose(1, 3000), *AWKWARD], AWKWARD):
-        assert encode(pa.array(["skipped", *texts])[1:]).to_pylist() == true_ids(VOCABULARY, texts)
+        encoded = encode_by_word(tokenizer, pa.array(["skipped", *texts])[1:], memory)
+        assert encoded.to_pylist() == true_ids(VOCABULARY, texts)
 
 
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, Vocabulary("byte_bpe_50k.json", end_id=70_000)])
 def test_every_token_of_odd_rows_can_be_read_back(spark, vocabulary):
     rows = [*enumerate(AWKWARD), (None, "no id"), (10, None), (11, prose(1, 30_000)), *[(12, prose(2, 40))] * 3]
     docs = with_clashing_columns(table(spark, rows))
-    sequences = pack_documents(docs, vocabulary, capacity=64, group_bytes=50_000).collect()
+    sequences = pack_documents(docs, vocabulary, capacity=64, group_tokens=20_000).collect()
     found = Counter()
     for sequence in sequences:
         ids, filled = np.frombuffer(sequence.ids, "<u4").tolist(), 0
@@ -75,9 +73,9 @@ def test_the_report_has_the_right_checksums_and_little_padding(spark, medium_tab
 
 def test_ties_are_packed_alike_however_the_rows_are_partitioned(spark):
     docs = table(spark, [(i, "one two three") for i in range(200)])
-    one, other = (pack_documents(rows, VOCABULARY, 16, group_bytes=500) for rows in (docs, docs.repartition(5)))
+    one, other = (pack_documents(rows, VOCABULARY, 16, group_tokens=150) for rows in (docs, docs.repartition(5)))
     assert rows_of(one) == rows_of(other)
 
 
-def test_no_documents(spark):
-    assert packed_pieces(spark, {"documents": table(spark, [])}).collect() == []
+def test_no_documents(spark, tmp_path):
+    assert packed_pieces(spark, folder_of(tmp_path, documents=table(spark, []))).collect() == []

@@ -5,10 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spend_outlook.llm.boosting import Boosting
-from spend_outlook.llm.quality import drop_low_quality, statistics, train_quality_model, with_quality_score
-from spend_outlook.llm.queries import quality_scores
-from tests.llm.corpus import prose, rows_of, table, with_clashing_columns
+from spend_outlook.llm.quality import (
+    drop_low_quality,
+    grow_forest,
+    quality_scores,
+    statistics,
+    train_quality_model,
+    with_quality_score,
+)
+from tests.llm.corpus import folder_of, prose, rows_of, table, with_clashing_columns
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -17,7 +22,7 @@ LABELS = "doc_id BIGINT, quality INT"
 def ring():
     samples = np.random.default_rng(0).normal(size=(4000, 3))
     labels = (np.hypot(samples[:, 0], samples[:, 1]) < 1).astype(float)
-    return Boosting().fit(samples[:3000], labels[:3000]), samples[3000:], labels[3000:]
+    return grow_forest(samples[:3000], labels[:3000]), samples[3000:], labels[3000:]
 
 
 def test_the_trees_learn_what_no_line_can_part(ring):
@@ -37,7 +42,7 @@ def test_the_flat_arrays_give_what_walking_each_tree_gives(ring):
         assert probability == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
-def test_held_out_documents_are_predicted_well_and_never_learned_from(spark, medium_tables):
+def test_held_out_documents_are_predicted_well_and_never_learned_from(spark, medium_tables, tmp_path):
     scores = rows_of(quality_scores(spark, medium_tables))
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in scores)
     truth = {row["doc_id"]: row["quality"] for row in pq.read_table(f"{medium_tables}/labels.parquet").to_pylist()}
@@ -45,8 +50,9 @@ def test_held_out_documents_are_predicted_well_and_never_learned_from(spark, med
         assert np.mean([said == label for i, held_out, _, said in scores if held_out and truth.get(i) == label]) > 0.9
 
     docs, labels = (spark.read.parquet(f"{medium_tables}/{name}.parquet") for name in ("documents", "labels"))
-    flipped = labels.withColumn("quality", F.expr("IF(crc32(binary(string(doc_id))) % 5 = 0, 1 - quality, quality)"))
-    assert rows_of(quality_scores(spark, {"documents": docs.repartition(3), "labels": flipped})) == scores
+    is_held_out = labels.doc_id.isin([doc_id for doc_id, held_out, *_ in scores if held_out])
+    flipped = labels.withColumn("quality", F.when(is_held_out, 1 - labels.quality).otherwise(labels.quality))
+    assert rows_of(quality_scores(spark, folder_of(tmp_path, documents=docs.repartition(3), labels=flipped))) == scores
 
 
 def test_the_end_of_a_very_long_text_counts():
@@ -64,12 +70,12 @@ def test_odd_rows(spark):
     model = train_quality_model(docs, with_clashing_columns(table(spark, labels, LABELS)), max_examples=40)
     scores = dict(with_quality_score(docs.withColumn("score", F.lit("old")), model).select("doc_id", "score").collect())
     assert 0 < scores[100] == scores[101] < 1
-    kept = drop_low_quality(docs.where("text <> ''"), model, 0.5)
+    kept = drop_low_quality(docs.where(docs.text != ""), model, 0.5)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(i,) for i in (1, 1, *range(1, 60, 2), 102)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
-def test_without_labels_every_score_is_one_half(spark, rows):
-    scores = quality_scores(spark, {"documents": table(spark, rows), "labels": table(spark, [], LABELS)})
+def test_without_labels_every_score_is_one_half(spark, tmp_path, rows):
+    scores = quality_scores(spark, folder_of(tmp_path, documents=table(spark, rows), labels=table(spark, [], LABELS)))
     assert rows_of(scores, "score", "predicted") == [(0.5, 1)] * len(rows)

@@ -11,9 +11,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spend_outlook.llm import suffixes
-from spend_outlook.llm.queries import repeated_passages
-from spend_outlook.llm.repeats import cut_repeats, remove_repeats
+from spend_outlook.llm import repeats
+from spend_outlook.llm.repeats import cut_repeats, remove_repeats, repeated_passages
 from tests.llm.corpus import edited, prose, rows_of, table, with_clashing_columns
 
 
@@ -85,14 +84,14 @@ def test_longest_previous_factors(text):
 
     order = sorted(range(len(text)), key=lambda start: text[start:])
     shared = [common(order[rank - 1], start) if rank else 0 for rank, start in enumerate(order)]
-    for start, factor, source in zip(order, *suffixes.longest_previous_factors(order, shared), strict=True):
+    for start, factor, source in zip(order, *repeats.longest_previous_factors(order, shared), strict=True):
         assert factor == max((common(earlier, start) for earlier in range(start)), default=0)
         assert factor == 0 or (source < start and common(source, start) == factor)
 
 
 def test_a_large_pile_is_sorted_in_portions(monkeypatch):
-    monkeypatch.setattr(suffixes, "_SORTED_BYTES", 200)
+    monkeypatch.setattr(repeats, "_SORTED_BYTES", 200)
     data = bytes(random.Random(0).choices(b"ab", [20, 1], k=3000))
-    for start, source in enumerate(suffixes.earlier_matches(data, np.arange(len(data) - 19), 20)):
+    for start, source in enumerate(repeats.earlier_matches(data, np.arange(len(data) - 19), 20)):
         window = data[start : start + 20]
         assert source == -1 if data.index(window) == start else 0 <= source < start and data.startswith(window, source)

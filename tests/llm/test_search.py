@@ -4,10 +4,9 @@ import pytest
 
 from spend_outlook.crosscheck import sql_for
 from spend_outlook.errors import SettingsError
-from spend_outlook.llm.queries import best_matches
-from spend_outlook.llm.search import Tiling, top_inner_products
+from spend_outlook.llm.search import Tiling, best_matches, top_inner_products
 from tests.comparing import assert_same_rows, run_sql
-from tests.llm.corpus import rows_of, table, with_clashing_columns
+from tests.llm.corpus import folder_of, rows_of, table, with_clashing_columns
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
@@ -34,16 +33,16 @@ def test_the_report_agrees_with_its_sql(spark, medium_tables):
     assert_same_rows(best_matches(spark, medium_tables), run_sql(sql_for(best_matches), medium_tables))
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, tmp_path):
     rows = [(0, [1.0, -0.0001]), (1, [0.5, 0.0]), (1, [0.5, 0.0]), (2, [-1.0, 1.0]), (2, [9.0, 9.0])]
     rows += [(None, [1.0]), (100, None), (200, [None, 1.0]), (3, [float("nan"), 1.0]), (4, [float("-inf"), 1.0])]
-    found = best_matches(spark, {"embeddings": with_clashing_columns(table(spark, rows, EMBEDDINGS))})
+    found = best_matches(spark, folder_of(tmp_path, embeddings=with_clashing_columns(table(spark, rows, EMBEDDINGS))))
     assert rows_of(found) == [(0, 1, 1, 1024 * 512), (0, 2, 2, -1024 * 1024 - 1024)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
-def test_nothing_to_find(spark, rows):
-    assert best_matches(spark, {"embeddings": table(spark, rows, EMBEDDINGS)}).collect() == []
+def test_nothing_to_find(spark, tmp_path, rows):
+    assert best_matches(spark, folder_of(tmp_path, embeddings=table(spark, rows, EMBEDDINGS))).collect() == []
 
 
 def test_scores_that_could_overflow_are_refused(spark):

@@ -9,10 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spend_outlook.llm.queries import url_verdicts
-from spend_outlook.llm.segmenting import viterbi, word_counts
-from spend_outlook.llm.urls import Rule, judge_urls
-from tests.llm.corpus import rows_of, table, with_clashing_columns
+from spend_outlook.llm.urls import Rule, judge_urls, url_verdicts, viterbi, word_counts
+from tests.llm.corpus import folder_of, rows_of, table, with_clashing_columns
 
 COLUMNS = "page_id BIGINT, url STRING, html STRING"
 
@@ -25,7 +23,7 @@ def dictionary(spark, words=""):
     return table(spark, [(word, 100) for word in words.split()], "word STRING, count BIGINT")
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def test_the_longest_fitting_rule_decides(spark, tmp_path):
     cases = {
         "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
@@ -40,7 +38,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None),
         None: ("", "", None),
     }
-    judged = rows_of(url_verdicts(spark, {"pages": pages(spark, cases)}), "page_id", "host", "path", "rule", "verdict")
+    verdicts = url_verdicts(spark, folder_of(tmp_path, pages=pages(spark, cases)))
+    judged = rows_of(verdicts, "page_id", "host", "path", "rule", "verdict")
     for (_, *found), expected in zip(judged, cases.values(), strict=True):
         assert tuple(found[: len(expected)]) == expected
         assert found[-1] in ("allow", "block")
@@ -100,5 +99,5 @@ def test_odd_rows_and_rules_that_tie(spark):
     ]
 
 
-def test_no_pages(spark):
-    assert url_verdicts(spark, {"pages": pages(spark, [])}).collect() == []
+def test_no_pages(spark, tmp_path):
+    assert url_verdicts(spark, folder_of(tmp_path, pages=pages(spark, []))).collect() == []
