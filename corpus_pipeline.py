@@ -1,48 +1,64 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, and any others that it has. Each passes an empty table on, and reads
+texts of any length whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spend_outlook.llm.mixing import mix_sources
+from spend_outlook.llm.mixing import MIX, mix_sources, rotating_weights
 from spend_outlook.llm.near_duplicates import drop_near_duplicates
-from spend_outlook.llm.packing import pack_documents
+from spend_outlook.llm.packing import VOCABULARY, pack_documents
 from spend_outlook.llm.quality import drop_low_quality, train_quality_model
-from spend_outlook.llm.queries import MIN_QUALITY, MIX, VOCABULARY, rotating_weights
 from spend_outlook.llm.repeats import remove_repeats
-from spend_outlook.sources.scratch import materialize, working_tables
-from spend_outlook.sources.tables import Tables
+from spend_outlook.storage import scratch_folder, temporary_folder
 
 # Short enough that any fifty words of prose fill it, and longer than a stock phrase or a licence line.
 MIN_PASSAGE_BYTES = 200
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the table ``labels``, rejects."""
-    model = train_quality_model(docs, Tables(spark, sf_dir).raw("labels"))
-    return drop_low_quality(docs, model, MIN_QUALITY)
+    """Drop the documents that a classifier, trained on the table ``labels``, rejects.
+
+    A null text is judged as an empty one, and repeated rows stay or go together. Without labels all stay.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_low_quality(docs, train_quality_model(docs, labels))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Rows without words or without an id stay, and rows with the same id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove all copies of a passage but the first, and the documents that this leaves blank."""
+    """Remove all copies of a passage but the first by id, and the documents that this leaves blank.
+
+    Null and short texts stay as they are, and rows that agree in id and text are one document.
+    """
     return remove_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. A repeat keeps its document's id."""
+    """Drop or repeat documents until each source has its share. A repeat keeps its document's id.
+
+    Null is a source like any other, a null text has no words, and every row is drawn on its own.
+    """
     return mix_sources(docs, rotating_weights(docs), MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4096 tokens."""
+    """Tokenize the documents and pack them into sequences of 4096 tokens.
+
+    Every row is packed, repeated or not. A null or empty text is just the end id.
+    """
     return pack_documents(docs, VOCABULARY)
 
 
@@ -55,14 +71,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the packed sequences.
 
-    Each stage's result is written as Parquet to the shared folder, and the next stage reads it from there.
+    Each stage's result is written as Parquet to the shared folder, and the next stage reads it from there. The last
+    goes to the new folder ``output`` if one is given, and the others are removed at the end.
     """
-    docs = Tables(spark, sf_dir).raw("documents")
-    *cleaning, (last_name, last_stage) = STAGES
-    with working_tables(spark, "corpus") as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    output = output or scratch_folder(spark, "sequences")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    with temporary_folder(spark, "corpus") as work:
+        paths = [*(f"{work}/{name}" for name, _ in STAGES[:-1]), output]
+        for (_, stage), path in zip(STAGES, paths, strict=True):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    run(SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate(), args.source, args.output)
