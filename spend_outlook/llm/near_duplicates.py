@@ -5,8 +5,10 @@ Only the groups are wanted, so two documents that are already connected are neve
 1. Documents with equal shingle sets collapse into the one with the least id.
 2. In each bucket of a band, all members are tested against the most central one. That connects a group of copies
    of any size with work in proportion to it.
-3. In the buckets that still span several groups, the members of different groups are tested against each other, in
-   tiles of bounded size. So no link is lost for lying in a large bucket.
+3. A document with too few shingles that any other group has can't be alike with one there, and is settled. That
+   exact bound clears the buckets that a common passage fills with documents which are only somewhat alike.
+4. In the buckets that still span several groups, the members of different groups are tested against each other, in
+   tiles of bounded size. Only links leave a tile, never pairs, and none is lost for lying in a large bucket.
 
 The test is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012.
 """
@@ -20,8 +22,10 @@ from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from spend_outlook.llm.common import each_salt, ranges, run_starts, salt_of, slices, used_salts, whole_groups
@@ -31,10 +35,19 @@ _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Few enough that their products with all hash functions stay in the processor's cache.
 _SHINGLES_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 200_000
+_PAIRS_AT_ONCE = 20_000
 
-# How many candidates per document the first search of the tiles passes on, and how that grows from pass to pass.
-_FIRST_QUOTA, _QUOTA_GROWTH = 16, 64
+_TILE = ["bucket", "low", "high"]
+_STARS = "id BIGINT, component BIGINT"
+_SKETCHES = pa.schema(
+    {
+        "id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "signature": pa.binary(),
+        "digest": pa.binary(),
+        "shingles": pa.list_(pa.int64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +79,7 @@ class MinHash:
         shingles = words[:size]
         for offset in range(1, min(self.shingle_words, len(words))):
             shingles = shingles * _WORD_FACTOR + words[offset : offset + size]
-        shingles = np.sort(shingles)
+        shingles = np.sort(shingles.view(np.int64))
         return shingles[run_starts(shingles)]
 
     @cached_property
@@ -104,18 +117,22 @@ class MinHash:
         return [(batch, np.searchsorted(self.posterior(batch.stop), self.miss_probability)) for batch in batches]
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Those pairs of rows of ``signatures`` that the Bayesian test can't rule out, and their matches."""
+        """Those pairs of rows of ``signatures`` that the Bayesian test can't rule out."""
         matches = np.zeros(len(left), np.int64)
         for batch, needed in self._hurdles:
             matches += np.count_nonzero(signatures[left, batch] == signatures[right, batch], axis=1)
             alive = matches >= needed
             left, right, matches = left[alive], right[alive], matches[alive]
-        return left, right, matches
+        return left, right
+
+    def is_enough(self, shared: ArrayLike, size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
+        """Whether sets of these sizes are alike if they have ``shared`` shingles in common."""
+        return 100 * shared >= self.min_percent * (size + other_size - shared)
 
     def are_alike(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, on two whole shingle sets that are not empty."""
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+        return self.is_enough(shared, len(one), len(other))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +168,7 @@ def near_duplicate_groups(
         sketches = spark.read.parquet(f"{work}/sketches").withColumn("salt", salt_of("id"))
         (
             sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-            .groupBy("shingles")
+            .groupBy("digest")
             .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), used_salts())
             .write.parquet(f"{work}/originals")
         )
@@ -169,24 +186,19 @@ def near_duplicate_groups(
         _confirm(_central_pairs(members), suspects, cells, minhash).write.parquet(f"{work}/links")
         groups = connected_components(spark.read.parquet(f"{work}/links"), f"{work}/groups")
 
-        # Look for the remaining links between groups, until no candidate has been held back.
-        for step in count():
-            quota = _FIRST_QUOTA * _QUOTA_GROWTH**step
-            _sieve(_tiles(members, groups, suspects, tile_side), quota, minhash).write.parquet(f"{work}/pairs-{step}")
-            candidates = spark.read.parquet(f"{work}/pairs-{step}")
-            found, has_more = candidates.agg(F.count("*"), F.bool_or("has_more")).first()
-            if found:
-                _confirm(candidates, suspects, cells, minhash).union(groups).write.parquet(f"{work}/links-{step}")
-                groups = connected_components(spark.read.parquet(f"{work}/links-{step}"), f"{work}/groups-{step}")
-            if not has_more:
-                break
+        # Look for the remaining links between groups. Only documents with a likely partner bring their sets to a tile.
+        _unsettled(suspects, groups, minhash).write.parquet(f"{work}/unsettled")
+        tiles = _tiles(members.join(spark.read.parquet(f"{work}/unsettled"), "id"), tile_side, cell_shingles)
+        contenders = _sieve(tiles, minhash).join(suspects, "id")
+        _verify(contenders, minhash).union(groups).write.parquet(f"{work}/all-links")
+        groups = connected_components(spark.read.parquet(f"{work}/all-links"), f"{work}/all-groups")
 
         # Hand each original's group on to all rows that have its shingle set.
         labels = originals.join(groups, "id", "left").select(
-            "shingles", F.coalesce("component", "id").alias("component"), each_salt()
+            "digest", F.coalesce("component", "id").alias("component"), each_salt()
         )
         component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-        sketches.join(labels, ["shingles", "salt"], "left").select(
+        sketches.join(labels, ["digest", "salt"], "left").select(
             F.col("id").alias("doc_id"),
             "n_shingles",
             component.alias("component_id"),
@@ -196,19 +208,18 @@ def near_duplicate_groups(
 
 
 def _sketch(texts: DataFrame, minhash: MinHash, keep_sets: bool) -> DataFrame:
-    """Each text's signature and its ``shingles``: the whole set, or only a 128-bit digest of it."""
+    """Each text's signature, a 128-bit ``digest`` of its set of ``shingles``, and that set itself or else null."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            sizes, sets, signatures = [], [], []
+            rows = []
             for text in batch["text"]:
                 shingles = minhash.shingles(text.as_py())
-                sizes.append(len(shingles))
-                sets.append(shingles.tobytes() if keep_sets else xxh3_128_digest(shingles.tobytes()))
-                signatures.append(minhash.signature(shingles))
-            yield pa.record_batch({"id": batch["id"], "n_shingles": sizes, "shingles": sets, "signature": signatures})
+                digest = xxh3_128_digest(shingles.tobytes())
+                rows.append((len(shingles), minhash.signature(shingles), digest, shingles if keep_sets else None))
+            yield pa.record_batch([batch["id"], *zip(*rows, strict=True)], _SKETCHES)
 
-    return texts.mapInArrow(sketch, "id BIGINT, n_shingles BIGINT, shingles BINARY, signature BINARY")
+    return texts.mapInArrow(sketch, from_arrow_schema(_SKETCHES))
 
 
 def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
@@ -216,7 +227,7 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
     width = 2 * minhash.band_hashes
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = originals.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.bands - 1)))).select(
-        bucket.alias("bucket"), salt_of("id").alias("salt"), "id"
+        bucket.alias("bucket"), salt_of("id").alias("salt"), "band", "id"
     )
     shared = (
         banded.groupBy("bucket")
@@ -225,7 +236,7 @@ def _shared_buckets(originals: DataFrame, minhash: MinHash) -> DataFrame:
         .select("bucket", "size", each_salt())
     )
     centrality = F.sum("size").over(Window.partitionBy("id"))
-    return banded.join(shared, ["bucket", "salt"]).select("bucket", "salt", "id", centrality.alias("centrality"))
+    return banded.join(shared, ["bucket", "salt"]).withColumn("centrality", centrality).drop("size")
 
 
 def _central_pairs(members: DataFrame) -> DataFrame:
@@ -242,22 +253,83 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, groups: DataFrame, suspects: DataFrame, side: int) -> DataFrame:
+def _confirm(pairs: DataFrame, suspects: DataFrame, cells: int, minhash: MinHash) -> DataFrame:
+    """The pairs (visitor, resident) that survive the Bayesian test and then prove alike on their whole sets.
+
+    Sets are not shipped once per pair. Each resident goes to one of the ``cells``, and a visitor passes once
+    through each cell that has partners of its.
+    """
+    homed = pairs.withColumn("cell", F.pmod(F.xxhash64("resident"), F.lit(cells)))
+    residents = homed.select("cell", F.col("resident").alias("id")).distinct()
+    visitors = homed.groupBy("cell", F.col("visitor").alias("id")).agg(F.collect_set("resident").alias("partners"))
+
+    def links_in_cell(rows: Iterator[pa.StructScalar]) -> Iterator[tuple[int, int]]:
+        at_home = defaultdict(list)
+        for row in rows:
+            doc_id, partners = row["id"].as_py(), row["partners"].as_py()
+            own = doc_id, row["signature"].as_py(), np.array(row["shingles"].values)
+            if partners is None:
+                at_home[doc_id].append(own)
+                continue
+            ids, signatures, sets = zip(own, *(one for partner in partners for one in at_home[partner]), strict=True)
+            others = np.arange(1, len(ids))
+            _, likely = minhash.survivors(minhash.stack(signatures), np.zeros_like(others), others)
+            yield from ((doc_id, ids[other]) for other in likely if minhash.are_alike(sets[0], sets[other]))
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, in_cell in groupby(rows, lambda row: row["cell"].as_py()):
+            links = np.fromiter(links_in_cell(in_cell), (np.int64, 2))
+            yield pa.record_batch({"visitor": links[:, 0], "resident": links[:, 1]})
+
+    return (
+        residents.unionByName(visitors, allowMissingColumns=True)
+        .join(suspects, "id")
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.col("partners").isNotNull())
+        .mapInArrow(confirm, "visitor BIGINT, resident BIGINT")
+    )
+
+
+def _unsettled(suspects: DataFrame, groups: DataFrame, minhash: MinHash) -> DataFrame:
+    """The suspects that may be alike with one of another group, with the number of shingles that such groups have too.
+
+    No pair from different groups shares more than the ``n_common`` of either.
+    """
+    labelled = suspects.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    held = labelled.select("id", "component", salt_of("id").alias("salt"), F.explode("shingles").alias("shingle"))
+    common = (
+        held.groupBy("shingle")
+        .agg((F.min("component") != F.max("component")).alias("spans_groups"), used_salts())
+        .where(F.col("spans_groups"))
+        .select("shingle", each_salt())
+    )
+    return (
+        held.join(common, ["shingle", "salt"])
+        .groupBy("id", "component")
+        .agg(F.count("*").alias("n_common"))
+        .join(suspects.select("id", "n_shingles", "signature"), "id")
+        .where(100 * F.col("n_common") >= minhash.min_percent * F.col("n_shingles"))
+    )
+
+
+def _tiles(members: DataFrame, side: int, block_shingles: int) -> DataFrame:
     """The members of the buckets that span several groups, once for each tile (``low``, ``high``) that they lie in.
 
-    A bucket's largest group is its core, and all other members are strays. Strays and core are cut into blocks,
-    the strays' first, and a tile pairs a block of strays with itself or a later block.
+    A bucket's largest group is its core, and all other members are strays. Strays and core are cut into blocks of about
+    ``side`` documents, or fewer if they are long. The strays' blocks come first, and a tile pairs one of them with
+    itself or a later block.
     """
-    labelled = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    load = F.greatest("n_shingles", F.lit(block_shingles // side))
     layouts = (
-        labelled.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), used_salts())
+        members.groupBy("bucket", "component")
+        .agg(F.sum(load).alias("load"), used_salts())
         .groupBy("bucket")
         .agg(
             F.bit_or("salts").alias("salts"),
-            F.max_by("component", F.struct("size", "component")).alias("core"),
-            F.ceil(F.max("size") / side).alias("core_blocks"),
-            F.ceil((F.sum("size") - F.max("size")) / side).alias("stray_blocks"),
+            F.max_by("component", F.struct("load", "component")).alias("core"),
+            F.ceil(F.max("load") / block_shingles).alias("core_blocks"),
+            F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
         .select("bucket", "core", "core_blocks", "stray_blocks", each_salt())
@@ -266,95 +338,69 @@ def _tiles(members: DataFrame, groups: DataFrame, suspects: DataFrame, side: int
     own_block = F.when(in_core, strays + F.pmod(F.hash("id"), cores)).otherwise(F.pmod(F.hash("id"), strays))
     blocks_to_meet = F.when(in_core, strays).otherwise(strays + cores)
     return (
-        labelled.join(layouts, ["bucket", "salt"])
-        .join(suspects.select("id", "signature"), "id")
+        members.join(layouts, ["bucket", "salt"])
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("bucket", "low", "high", "block", "id", "component", "signature")
+        .select(*_TILE, "block", "band", "id", "component", "n_common", "n_shingles", "signature")
     )
 
 
-def _sieve(tiles: DataFrame, quota: int, minhash: MinHash) -> DataFrame:
-    """The pairs of different groups within each tile that survive the Bayesian test.
-
-    Where they abound, most of them would join the same groups. Then only each document's ``quota`` best are
-    passed on, and ``has_more`` asks for another pass over whatever those leave unconnected.
-    """
-    tile = ["bucket", "low", "high"]
+def _sieve(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The rows of the tiles that have a likely partner in theirs, without their sketches."""
+    schema = tiles.drop("n_shingles", "signature").schema
 
     def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, tile):
-            ids, components = batch["id"].to_numpy(), batch["component"].to_numpy()
-            signatures = minhash.stack(batch["signature"].to_pylist())
-            for left, right, documents in _tile_pairs(batch):
-                apart = components[left] != components[right]
-                left, right, matches = minhash.survivors(signatures, left[apart], right[apart])
-                has_more = len(left) > quota * documents
-                if has_more:
-                    rank = np.arange(len(left)) - np.searchsorted(left, left)
-                    best = np.lexsort((-matches, left))[rank < quota]
-                    left, right = left[best], right[best]
-                flags = np.full(len(left), has_more)
-                yield pa.record_batch({"visitor": ids[left], "resident": ids[right], "has_more": flags})
-
-    in_order = tiles.repartition(*tile).sortWithinPartitions(*tile, "block", "id")
-    return in_order.mapInArrow(sieve, "visitor BIGINT, resident BIGINT, has_more BOOLEAN")
-
-
-def _tile_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """The pairs of row numbers that whole, sorted tiles stand for, in portions, and how many rows each spans."""
-    bucket, low, high, block = (batch[name].to_numpy() for name in ("bucket", "low", "high", "block"))
-
-    def run_ends(*columns: np.ndarray) -> np.ndarray:
-        runs = np.cumsum(run_starts(*columns))
-        return np.searchsorted(runs, runs, "right")
+        for batch in whole_groups(batches, _TILE):
+            has_partner = np.zeros(len(batch), bool)
+            for left, right in _likely_pairs(batch, minhash):
+                has_partner[left] = has_partner[right] = True
+            yield batch.select(schema.names).filter(has_partner)
 
-    rows, tile_ends = np.arange(len(batch)), run_ends(bucket, low, high)
-    first_partner = np.where(low == high, rows + 1, run_ends(bucket, low, high, block))
-    partners = tile_ends - first_partner
-    for some in slices(partners, _PAIRS_AT_ONCE):
-        spanned = int(tile_ends[some.stop - 1]) - some.start
-        yield np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some]), spanned
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(sieve, schema)
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, cells: int, minhash: MinHash) -> DataFrame:
-    """The pairs (visitor, resident) that survive the Bayesian test and then prove alike on their whole sets.
+def _verify(contenders: DataFrame, minhash: MinHash) -> DataFrame:
+    """Test the likely pairs of each tile on their whole sets, and give one link for each two groups that they join."""
 
-    Sets are not shipped once per pair. Each resident goes to one of the ``cells``, and a visitor passes once
-    through each cell that has partners of its.
-    """
-    homed = pairs.withColumn("cell", F.pmod(F.xxhash64("resident"), F.lit(cells)))
-    residents = homed.select("cell", F.col("resident").alias("id")).distinct()
-    visitors = homed.groupBy("cell", F.col("visitor").alias("id")).agg(F.collect_set("resident").alias("partners"))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, _TILE):
+            sets = [shingles.values.to_numpy() for shingles in batch["shingles"]]
+            components, joined = batch["component"].to_pylist(), UnionFind()
+            for left, right in _likely_pairs(batch, minhash):
+                for one, other in zip(left.tolist(), right.tolist(), strict=True):
+                    are_apart = joined.find(components[one]) != joined.find(components[other])
+                    if are_apart and minhash.are_alike(sets[one], sets[other]):
+                        joined.join(components[one], components[other])
+            yield from joined.stars().to_batches()
 
-    def links_in_cell(rows: Iterator[dict]) -> Iterator[tuple[int, int]]:
-        at_home = defaultdict(list)
-        for row in rows:
-            if row["partners"] is None:
-                at_home[row["id"]].append(row)
-                continue
-            met = [row, *(resident for partner in row["partners"] for resident in at_home[partner])]
-            signatures, others = minhash.stack([one["signature"] for one in met]), np.arange(1, len(met))
-            _, likely, _ = minhash.survivors(signatures, np.zeros_like(others), others)
-            shingles = np.frombuffer(row["shingles"], np.uint64)
-            for other in likely:
-                if minhash.are_alike(shingles, np.frombuffer(met[other]["shingles"], np.uint64)):
-                    yield row["id"], met[other]["id"]
+    return contenders.repartition(*_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(verify, _STARS)
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for _, in_cell in groupby(rows, lambda row: row["cell"]):
-            links = np.fromiter(links_in_cell(in_cell), (np.int64, 2))
-            yield pa.record_batch({"visitor": links[:, 0], "resident": links[:, 1]})
 
-    return (
-        residents.unionByName(visitors, allowMissingColumns=True)
-        .join(suspects, "id")
-        .repartition("cell")
-        .sortWithinPartitions("cell", F.col("partners").isNotNull())
-        .mapInArrow(confirm, "visitor BIGINT, resident BIGINT")
+def _likely_pairs(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows from different groups that survive the Bayesian test in whole, sorted tiles, in portions."""
+    bucket, low, high, block, band, component, common, size = (
+        batch[name].to_numpy() for name in (*_TILE, "block", "band", "component", "n_common", "n_shingles")
     )
+    signatures = minhash.stack(batch["signature"].to_pylist())
+
+    def run_ends(*columns: np.ndarray) -> np.ndarray:
+        runs = np.cumsum(run_starts(*columns))
+        return np.searchsorted(runs, runs, "right")
+
+    rows = np.arange(len(batch))
+    first_partner = np.where(low == high, rows + 1, run_ends(bucket, low, high, block))
+    partners = run_ends(bucket, low, high) - first_partner
+    for some in slices(partners, _PAIRS_AT_ONCE):
+        left, right = np.repeat(rows[some], partners[some]), ranges(first_partner[some], partners[some])
+        possible = component[left] != component[right]
+        possible &= minhash.is_enough(np.minimum(common[left], common[right]), size[left], size[right])
+        left, right = minhash.survivors(signatures, left[possible], right[possible])
+
+        # A pair meets in every band that it agrees in, and counts in the first of them only.
+        agrees = (signatures[left] == signatures[right]).reshape(-1, minhash.bands, minhash.band_hashes).all(axis=2)
+        is_first = agrees.argmax(axis=1) == band[left]
+        yield left[is_first], right[is_first]
 
 
 def connected_components(links: DataFrame, work: str, links_per_task: int = 500_000) -> DataFrame:
@@ -369,7 +415,7 @@ def connected_components(links: DataFrame, work: str, links_per_task: int = 500_
     parts = math.ceil(max(stars.count(), 1) / links_per_task)
     for step in count():
         dealt = stars.withColumn("part", F.pmod(F.xxhash64(*dealt_by), F.lit(parts)))
-        dealt.groupBy("part").applyInArrow(_contract, "id BIGINT, component BIGINT").write.parquet(f"{work}/{step}")
+        dealt.groupBy("part").applyInArrow(_contract, _STARS).write.parquet(f"{work}/{step}")
         stars = links.sparkSession.read.parquet(f"{work}/{step}")
 
         # The stars are final once no node has two parents, or both a parent and children.
@@ -392,18 +438,32 @@ def connected_components(links: DataFrame, work: str, links_per_task: int = 500_
 
 
 def _contract(links: pa.Table) -> pa.Table:
-    """Union-find with path halving, in which each set is named by its least member."""
-    parents: dict[int, int] = {}
+    sets = UnionFind()
+    for one, other in zip(links["id"].to_numpy().tolist(), links["component"].to_numpy().tolist(), strict=True):
+        sets.join(one, other)
+    return sets.stars()
+
 
-    def find(node: int) -> int:
+class UnionFind:
+    """Disjoint sets, each named by its least member."""
+
+    def __init__(self) -> None:
+        self._parents: dict[int, int] = {}
+
+    def find(self, node: int) -> int:
+        """The name of a node's set. Looking it up halves the path there."""
+        parents = self._parents
         while node in parents:
             parents[node] = parents.get(parents[node], parents[node])
             node = parents[node]
         return node
 
-    for one, other in zip(links["id"].to_numpy().tolist(), links["component"].to_numpy().tolist(), strict=True):
-        one, other = find(one), find(other)
+    def join(self, one: int, other: int) -> None:
+        one, other = self.find(one), self.find(other)
         if one != other:
-            parents[max(one, other)] = min(one, other)
-    nodes = list(parents)
-    return pa.table({"id": pa.array(nodes, pa.int64()), "component": pa.array(map(find, nodes), pa.int64())})
+            self._parents[max(one, other)] = min(one, other)
+
+    def stars(self) -> pa.Table:
+        """Each ``id`` that is not the least of its set, with the ``component`` that is."""
+        nodes = list(self._parents)
+        return pa.table({"id": pa.array(nodes, pa.int64()), "component": pa.array(map(self.find, nodes), pa.int64())})

@@ -6,7 +6,13 @@ import pytest
 
 from spend_outlook.crosscheck import sql_for
 from spend_outlook.llm import near_duplicates
-from spend_outlook.llm.near_duplicates import MinHash, connected_components, drop_near_duplicates, near_duplicate_groups
+from spend_outlook.llm.near_duplicates import (
+    MinHash,
+    UnionFind,
+    connected_components,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import edited, prose, rows_of, table, with_clashing_columns
 
@@ -44,13 +50,25 @@ def test_groups_equal_those_of_all_pairs(spark, limits):
     assert rows_of(near_duplicate_groups(table(spark, list(enumerate(texts))), **limits)) == brute_force(texts)
 
 
-def test_candidates_that_are_held_back_get_their_turn(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 1)
+def test_the_tiles_alone_find_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_central_pairs", lambda _: table(spark, [], "visitor LONG, resident LONG"))
     texts = hard_texts()
     assert rows_of(near_duplicate_groups(table(spark, list(enumerate(texts))))) == brute_force(texts)
 
 
+def test_documents_that_only_share_a_passage_are_never_paired_with_each_other(spark, monkeypatch):
+    sieve, tiled = near_duplicates._sieve, []
+
+    def counting(tiles, *arguments):
+        tiled.append(tiles.count())
+        return sieve(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_sieve", counting)
+    texts = [f"{prose(3, 100)} {prose(seed, 40)}" for seed in range(100, 300)]
+    assert rows_of(near_duplicate_groups(table(spark, list(enumerate(texts))))) == brute_force(texts)
+    assert tiled == [0]
+
+
 def test_the_report_agrees_with_its_sql(spark, medium_tables):
     query = near_duplicates.near_duplicates
     assert_same_rows(query(spark, medium_tables), run_sql(sql_for(query), medium_tables))
@@ -79,6 +97,13 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, tmp_path, links_per_task
     assert rows_of(found) == [*expected, (401, 400), (402, 400)]
 
 
+def test_sets_are_named_by_their_least_member():
+    sets = UnionFind()
+    for node in range(9, 0, -1):
+        sets.join(node, node + 1)
+    assert [sets.find(node) for node in (10, 5, 1, 11)] == [1, 1, 1, 11]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     for matches in (10, 25, 30, 40):
