@@ -1,15 +1,18 @@
 """Cloud spend roll-ups and budget forecasts on Apache Spark."""
 
-from spend_outlook.customers import Customer, Customers, Task
+from spend_outlook.analysis.models import forecast_amounts
 from spend_outlook.errors import SpendOutlookError
-from spend_outlook.jobs.forecast import RunOptions, run_all_providers, run_forecast, run_new_providers
+from spend_outlook.jobs.forecast import (
+    read_monthly_spend,
+    run_all_customers,
+    run_all_providers,
+    run_forecast,
+    run_new_providers,
+    run_resumable,
+    run_scheduled,
+)
 from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
-from spend_outlook.jobs.resumable import run_resumable
-from spend_outlook.jobs.scheduled import run_all_customers, run_scheduled
-from spend_outlook.operators.forecasting import forecast_amounts
-from spend_outlook.settings import ForecastSettings, Smoothing
-from spend_outlook.sources.database import Database
-from spend_outlook.sources.tables import Catalog, Tables
+from spend_outlook.settings import Catalog, Customer, Customers, Database, ForecastSettings, RunOptions, Smoothing, Task
 
 __all__ = [
     "Catalog",
@@ -20,11 +23,11 @@ __all__ = [
     "RunOptions",
     "Smoothing",
     "SpendOutlookError",
-    "Tables",
     "Task",
     "forecast_amounts",
     "read_chart_table",
     "read_charts",
+    "read_monthly_spend",
     "read_report",
     "run_all_customers",
     "run_all_providers",

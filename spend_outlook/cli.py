@@ -3,34 +3,58 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spend_outlook.customers import Customers
+from spend_outlook import analysis, jobs
 from spend_outlook.errors import NoRowsError, SpendOutlookError
-from spend_outlook.functions.months import current_month
-from spend_outlook.jobs.forecast import RunOptions, run_all_providers, run_forecast, run_new_providers
+from spend_outlook.jobs.forecast import (
+    read_monthly_spend,
+    repair,
+    run_all_customers,
+    run_all_providers,
+    run_forecast,
+    run_new_providers,
+    run_resumable,
+    run_scheduled,
+)
 from spend_outlook.jobs.loading import CostTable, LandedCharges
 from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
-from spend_outlook.jobs.resumable import run_resumable
-from spend_outlook.jobs.scheduled import run_all_customers, run_scheduled
-from spend_outlook.jobs.task_log import TaskLog
-from spend_outlook.registry import all_queries
-from spend_outlook.session import build_session
-from spend_outlook.sources.tables import Tables
+from spend_outlook.jobs.tables import open_published, read_table
+from spend_outlook.jobs.tasks import TaskLog
+from spend_outlook.settings import SESSION_CONFIG, Customers, RunOptions
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The ready-made queries by name: the public functions that take a session and a ``data_dir``."""
+    modules = [
+        import_module(f"{package.__name__}.{module.name}")
+        for package in (analysis, jobs)
+        for module in pkgutil.iter_modules(package.__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "the query, one of: %(choices)s"},
     "--settings": {"required": True, "help": "the customers' settings, a TOML file"},
     "--customer": {"required": True, "help": "the customer, in any case"},
     "--provider": {"default": "aws", "help": "the cloud provider, in any case (default: aws)"},
-    "--open-month": {"default": current_month(), "help": "the month still being billed, yyyyMM (default: this one)"},
+    "--open-month": {"default": RunOptions().open_month, "help": "the month being billed, yyyyMM (default: this one)"},
     "--set-aside-malformed": {"action": "store_true", "help": "skip cost lines with a malformed month, don't fail"},
     "--run-id": {"required": True, "help": "names the run; the same id resumes it"},
     "--staging": {"required": True, "help": "the folder in which the run keeps its forecast"},
@@ -88,6 +112,17 @@ def _all_customers(spark: SparkSession, args: Arguments) -> None:
         raise SpendOutlookError(f"The forecast failed for {', '.join(failed)}")
 
 
+def _spend(spark: SparkSession, args: Arguments) -> None:
+    """Roll one provider's costs up to monthly spend per unit."""
+    customers = Customers.from_toml(args.settings)
+    _deliver(read_monthly_spend(spark, customers, args.customer, args.provider, _run_options(args)), args)
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Clear the published table of doubled loads and of rows under old spellings of a provider."""
+    repair(open_published(spark, Customers.from_toml(args.settings)[args.customer].published))
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Read a provider's published rows back, named and in order."""
     _deliver(read_report(spark, Customers.from_toml(args.settings), args.customer, args.provider), args)
@@ -101,7 +136,7 @@ def _chart(spark: SparkSession, args: Arguments) -> None:
 def _draw(spark: SparkSession, args: Arguments) -> None:
     """Print one unit's chart as SVG."""
     charts = read_charts(spark, Customers.from_toml(args.settings), args.customer, args.provider)
-    chart = charts.where(f"fo_business_unit_id = {args.unit}").first()
+    chart = charts.where(F.col("fo_business_unit_id") == args.unit).first()
     if chart is None:
         raise NoRowsError(f"Found no published rows for unit {args.unit}")
     print(chart.svg)
@@ -109,23 +144,23 @@ def _draw(spark: SparkSession, args: Arguments) -> None:
 
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Store the source's cost lines by provider, and the unusable ones beside them."""
-    LandedCharges(spark, args.table).land(Tables(spark, args.source).charges)
+    LandedCharges(spark, args.table).land(read_table(spark, args.source, "chargeback"))
 
 
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
     """Merge the source's staged cost lines into a cost table, which starts from the source's own."""
-    tables, costs = Tables(spark, args.source), CostTable(spark, args.table)
-    if not costs.table.exists():
-        costs.create(tables.charges)
-    costs.merge(tables.staged_charges, datetime.now(UTC))
+    costs = CostTable(spark, args.table)
+    if not costs.versions.folders():
+        costs.create(read_table(spark, args.source, "chargeback"))
+    costs.merge(read_table(spark, args.source, "staged_charges"), datetime.now(UTC))
 
 
 def _apply_reports(spark: SparkSession, args: Arguments) -> None:
     """Apply the source's status messages to a task log, which starts from the source's own."""
-    tables, task_log = Tables(spark, args.source), TaskLog(spark, args.table)
-    if not task_log.table.exists():
-        task_log.table.overwrite(tables.task_log)
-    task_log.apply(tables.task_reports)
+    task_log = TaskLog(spark, args.table)
+    if not task_log.runs.folders():
+        task_log.create(read_table(spark, args.source, "task_log"))
+    task_log.apply(read_table(spark, args.source, "task_reports"))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -142,6 +177,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "resumable": (_resumable, (*_RUN, "--customer", "--run-id", "--staging")),
     "new-providers": (_new_providers, (*_RUN, "--customer")),
     "all-customers": (_all_customers, (*_RUN, "--provider", "--outcomes")),
+    "spend": (_spend, (*_RUN, "--customer", "--provider", "--output")),
+    "repair": (_repair, ("--settings", "--customer")),
     "report": (_report, ("--settings", "--customer", "--provider", "--output")),
     "chart": (_chart, ("--settings", "--customer", "--provider", "--output")),
     "draw": (_draw, ("--settings", "--customer", "--provider", "--unit")),
@@ -168,8 +205,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spend_outlook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName("spend-outlook").config(map=SESSION_CONFIG).getOrCreate()
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(), args)
+        args.handler(spark, args)
     except SpendOutlookError as error:
         log.error("%s", error)
         return 1

@@ -9,12 +9,15 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_SHARED = Path(__file__).parent / "plans" / "sql"
+_FOLDERS = [Path(__file__).parent / package / "sql" for package in ("analysis", "jobs")]
 
 
 def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda include: f"(\n{_expanded(_SHARED / f'{include[1]}.sql')})", text)
+    def included(name: re.Match) -> str:
+        (found,) = filter(Path.exists, (folder / f"{name[1]}.sql" for folder in _FOLDERS))
+        return f"(\n{_expanded(found)})"
+
+    return re.sub(r"\{\{([\w/]+)\}\}", included, path.read_text(encoding="utf-8"))
 
 
 def sql_for(query: Callable) -> str | None:

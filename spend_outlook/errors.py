@@ -10,7 +10,7 @@ class SettingsError(SpendOutlookError):
 
 
 class SchemaError(SpendOutlookError):
-    """An input table lacks a declared column."""
+    """An input table lacks a declared column, or the column does not hold what it should."""
 
 
 class UnitIdError(SpendOutlookError):

@@ -1,42 +1,45 @@
-"""The forecast run: roll costs up, forecast every unit, check the result and publish it."""
+"""The forecast run: roll costs up, forecast every unit, check the result and publish it.
+
+Customer and provider may be named in any case. Nothing is published if there is no spend, no unit, or a malformed month
+that the options don't set aside.
+"""
 
 import logging
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spend_outlook.customers import Customers
-from spend_outlook.errors import NoRowsError
-from spend_outlook.functions.months import current_month
-from spend_outlook.operators.charges import counted_charges, for_provider, own_totals
-from spend_outlook.operators.checks import checked_unit_count, require_valid_months
-from spend_outlook.operators.forecasting import fit_series, published_rows, run_counts
-from spend_outlook.operators.reporting import PREVIEW_ROWS, preview
-from spend_outlook.operators.rollup import roll_up
-from spend_outlook.operators.series import UNIT_SERIES
-from spend_outlook.operators.units import catalog_units
-from spend_outlook.settings import STANDARD, ForecastSettings
-from spend_outlook.sources.published import Published, Swap, open_published
-from spend_outlook.sources.scratch import materialize
-from spend_outlook.sources.tables import Tables
+from spend_outlook.analysis.models import fit_series, published_rows
+from spend_outlook.analysis.planning import run_counts
+from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, usable_charges
+from spend_outlook.analysis.series import SERIES
+from spend_outlook.columns import finite, is_valid_month, month_text
+from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
+from spend_outlook.jobs.tables import (
+    Published,
+    PublishedFolder,
+    PublishedSqlTable,
+    Swap,
+    embedded_database,
+    open_published,
+    provider_partition,
+    read_provider_charges,
+    read_table,
+)
+from spend_outlook.jobs.tasks import TaskLog
+from spend_outlook.schemas import CHARGES, CUSTOMER_OUTCOMES, HIERARCHY, TASK_LOG, UNITS, collect_providers
+from spend_outlook.settings import OPEN_MONTH, Customer, Customers, Database, RunOptions, Source, Task, provider_name
+from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class RunOptions:
-    """What may differ from run to run.
-
-    Attributes:
-        open_month: the month that is still being billed, as ``yyyyMM``. Its incomplete costs are left out.
-        set_aside_malformed: skip cost lines with a malformed month, instead of failing.
-        settings: the constants of the method.
-    """
-
-    open_month: str = field(default_factory=current_month)
-    set_aside_malformed: bool = False
-    settings: ForecastSettings = STANDARD
+SCHEDULED_PROVIDER = "AWS"
+PREVIEW_ROWS = 5
 
 
 @dataclass(frozen=True)
@@ -63,38 +66,62 @@ class RunResult:
     swap: Swap
 
 
-def compute_forecast(tables: Tables, charges: DataFrame, options: RunOptions) -> Forecast:
-    """Check the inputs and fit every series of ``charges``.
+def checked_own_totals(charges: DataFrame, set_aside_malformed: bool, work: str) -> DataFrame:
+    """Each unit's own monthly totals. Unless such lines are to be set aside, fail if a month is malformed.
+
+    The check is made on the sums, which go to the folder ``work``, so the lines are read only once.
+    """
+    if set_aside_malformed:
+        return own_totals(charges)
+    (
+        charges.where(F.col("csp").isNotNull())
+        .groupBy(F.upper("csp").alias("csp"), F.col("business_unit_id").alias("bu_id"), "month")
+        .agg(F.count("*").alias("charges"), F.sum("cost").alias("cost"))
+        .write.parquet(f"{work}/own-totals")
+    )
+    totals = charges.sparkSession.read.parquet(f"{work}/own-totals")
+    example = totals.where(~is_valid_month(F.col("month"))).select("month").first()
+    if example:
+        raise MalformedMonthError(f"Some cost lines have a malformed month, such as {example.month!r}")
+    return usable_charges(totals)
+
 
-    The fits, one short row per series, go to a working table. Counting, logging and publishing then share one scan
+def compute_forecast(charges: DataFrame, source: Source, options: RunOptions, work: str) -> Forecast:
+    """Check the inputs, and fit every series of ``charges`` along the units and hierarchy of ``source``.
+
+    The fits, one short row per series, go to the folder ``work``. Counting, logging and publishing then share one scan
     of the cost lines, which not even a lost executor makes them repeat.
     """
-    catalog_size = checked_unit_count(catalog_units(tables.units))
-    if not options.set_aside_malformed:
-        require_valid_months(charges)
-    monthly = roll_up(own_totals(counted_charges(charges, options.open_month)), tables.units, tables.hierarchy)
-    fitted = materialize(fit_series(monthly, settings=options.settings).drop("month_numbers", "billed"), "fits")
+    spark = charges.sparkSession
+    units, hierarchy = read_table(spark, source, "business_units"), read_table(spark, source, "bu_hierarchy")
+    # A unit that is listed twice would get its costs twice.
+    catalog_size, ids = catalog_units(units).agg(F.count("*"), F.count_distinct("bu_id")).first()
+    if catalog_size != ids:
+        raise UnitIdError(f"The register lists {catalog_size} units under only {ids} ids")
+
+    closed = charges.where(F.col("month") != month_text(options.open_month))
+    monthly = roll_up(checked_own_totals(closed, options.set_aside_malformed, work), units, hierarchy)
+    fitted = fit_series(monthly, settings=options.settings).drop("month_numbers", "billed")
+    fitted.write.parquet(f"{work}/fits")
+    fitted = spark.read.schema(fitted.schema).parquet(f"{work}/fits")
 
-    counts = sorted(run_counts(fitted, options.settings).collect())
+    counts = collect_providers(run_counts(fitted, options.settings))
     log.info("Open month %s; %d units in the catalog", options.open_month, catalog_size)
     for count in counts:
         log.info("%r: %d monthly rows of %d units, %d of them long, give %d output rows", *count)
     if log.isEnabledFor(logging.INFO):
-        first_rows = preview(published_rows(fitted.orderBy(*UNIT_SERIES).limit(PREVIEW_ROWS)))
-        log.info("First output rows: %s", [tuple(row) for row in first_rows.collect()])
+        first_series = spark.createDataFrame(fitted.orderBy(*SERIES).limit(PREVIEW_ROWS).toArrow())
+        first_rows = sorted(published_rows(first_series).collect())[:PREVIEW_ROWS]
+        log.info("First output rows: %s", [tuple(row) for row in first_rows])
     return Forecast(published_rows(fitted), [count.csp for count in counts], catalog_size)
 
 
-def open_customer(spark: SparkSession, customers: Customers, name: str) -> tuple[Tables, Published]:
-    """A customer's input tables and published table. Fails on an unknown customer."""
-    customer = customers[name]
-    return Tables(spark, customer.source), open_published(spark, customer.published)
-
-
-def _forecast_and_replace(tables: Tables, charges: DataFrame, published: Published, options: RunOptions) -> RunResult:
-    forecast = compute_forecast(tables, charges, options)
-    forecast.require_spend()
-    swap = published.replace(forecast.providers, forecast.rows)
+def _forecast_and_replace(charges: DataFrame, customer: Customer, options: RunOptions) -> RunResult:
+    published = open_published(charges.sparkSession, customer.published)
+    with temporary_folder(charges.sparkSession, "forecast") as work:
+        forecast = compute_forecast(charges, customer.source, options, work)
+        forecast.require_spend()
+        swap = published.replace(forecast.providers, forecast.rows)
     log.info("Published %s: removed %d rows and added %d", forecast.providers, swap.removed, swap.added)
     return RunResult(forecast.providers, swap)
 
@@ -102,31 +129,292 @@ def _forecast_and_replace(tables: Tables, charges: DataFrame, published: Publish
 def run_forecast(
     spark: SparkSession, customers: Customers, customer: str, provider: str, options: RunOptions | None = None
 ) -> RunResult:
-    """Forecast one provider for one customer, and replace that provider's published rows.
-
-    Both names may be in any case. Nothing is published if there is no spend, no unit or a malformed month.
-    """
-    tables, published = open_customer(spark, customers, customer)
-    return _forecast_and_replace(tables, for_provider(tables.charges, provider), published, options or RunOptions())
+    """Forecast one provider for one customer, and replace that provider's published rows."""
+    options = options or RunOptions()
+    charges = read_provider_charges(spark, customers[customer].source, provider, options.open_month)
+    return _forecast_and_replace(charges, customers[customer], options)
 
 
 def run_all_providers(
     spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
 ) -> RunResult:
-    """Forecast every provider that has spend in one pass, and replace their published rows together."""
-    tables, published = open_customer(spark, customers, customer)
-    return _forecast_and_replace(tables, tables.charges.where("csp IS NOT NULL"), published, options or RunOptions())
+    """Forecast every provider that has spend in one pass, and replace their published rows."""
+    charges = read_table(spark, customers[customer].source, "chargeback")
+    return _forecast_and_replace(charges, customers[customer], options or RunOptions())
 
 
 def run_new_providers(
     spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
 ) -> list[str]:
     """Append a first forecast for the providers that were never published, in any spelling, and name them."""
-    tables, published = open_customer(spark, customers, customer)
-    known = [row.csp for row in published.read().selectExpr("upper(csp) AS csp").distinct().collect()]
-    charges = tables.charges.where(F.col("csp").isNotNull() & ~F.upper("csp").isin(known))
-    forecast = compute_forecast(tables, charges, options or RunOptions())
-    if forecast.providers:
-        published.append(forecast.rows)
+    source, published = customers[customer].source, open_published(spark, customers[customer].published)
+    known = [row.csp for row in collect_providers(published.read().select(F.upper("csp").alias("csp")).distinct())]
+    charges = read_table(spark, source, "chargeback").where(~F.upper("csp").isin(known))
+    with temporary_folder(spark, "forecast") as work:
+        forecast = compute_forecast(charges, source, options or RunOptions(), work)
+        if forecast.providers:
+            published.append(forecast.rows)
     log.info("Appended the new providers %s", forecast.providers)
     return forecast.providers
+
+
+def run_resumable(
+    spark: SparkSession,
+    customers: Customers,
+    customer: str,
+    run_id: str,
+    staging_path: str,
+    options: RunOptions | None = None,
+) -> list[str]:
+    """Forecast all of a customer's providers and publish them one by one. The same ``run_id`` resumes the run."""
+    if not run_id:
+        raise SettingsError("A resumable run needs an id")
+    published = open_published(spark, customers[customer].published)
+    if not isinstance(published, PublishedFolder):
+        raise SettingsError("A resumable run publishes to a folder")
+    staged = PublishedFolder(spark, f"{staging_path}/{customer.lower()}/{run_id}")
+    return publish_remaining(spark, customers[customer].source, published, staged, run_id, options or RunOptions())
+
+
+def publish_remaining(
+    spark: SparkSession,
+    source: Source,
+    published: PublishedFolder,
+    staged: PublishedFolder,
+    run_id: str,
+    options: RunOptions,
+) -> list[str]:
+    """Do whatever is left of a run, and name the providers that this attempt has published.
+
+    The forecast is computed once, into ``staged``, so a restart neither fits again nor mixes in costs that have
+    arrived since. Each provider is then published under a label of the run. The label takes effect together
+    with the rows, so there is no moment at which a provider is published but not known to be.
+    """
+    if run_id not in staged.versions.labels():
+        with temporary_folder(spark, "forecast") as work:
+            forecast = compute_forecast(read_table(spark, source, "chargeback"), source, options, work)
+            forecast.require_spend()
+            staged.overwrite(forecast.rows, run_id)
+
+    finished, newly_published = published.versions.labels(), []
+    for (provider,) in collect_providers(staged.read().select("csp").distinct()):
+        label = f"{run_id}_{provider_partition(provider).removeprefix('provider=')}"
+        if label not in finished:
+            swap = published.replace([provider], staged.read([provider]), label)
+            log.info("Run %s: published %r: %s", run_id, provider, swap)
+            newly_published.append(provider)
+    return newly_published
+
+
+def run_scheduled(
+    spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
+) -> RunResult:
+    """The scheduled AWS run. It refits idle units too, so that it never publishes a negative amount.
+
+    Today's run is recorded in the customer's task log: as a success once the rows are published, or else as a
+    failure with the text of the error, which is then raised again.
+    """
+    name, task = customers[customer].name, customers[customer].task
+    if task is None:
+        raise SettingsError(f"Customer {customer!r} has no scheduled task")
+    options = options or RunOptions()
+    options = replace(options, settings=replace(options.settings, refit_when_idle=True))
+    task_log, today = TaskLog(spark, task.log), datetime.now(UTC).date()
+    try:
+        result = run_forecast(spark, customers, customer, SCHEDULED_PROVIDER, options)
+    except Exception as error:
+        task_log.record(task, name, today, "failed", str(error))
+        raise
+    task_log.record(task, name, today, "success")
+    return result
+
+
+def run_all_customers(
+    spark: SparkSession,
+    customers: Customers,
+    provider: str,
+    outcomes_path: str,
+    options: RunOptions | None = None,
+    side_by_side: int = 4,
+) -> dict[str, RunResult | Exception]:
+    """Forecast one provider for every customer, each on its own tables. One's failure does not stop the others.
+
+    Up to ``side_by_side`` customers share the cluster at a time, so that small ones don't leave it idle.
+
+    Returns:
+        Each customer's result, or the error that stopped it. Both are also appended to the table in ``outcomes_path``.
+    """
+    options, provider = options or RunOptions(), provider_name(provider)
+    outcomes = VersionedFolder(spark, outcomes_path)
+
+    def attempt(customer: str) -> RunResult | Exception:
+        try:
+            outcome, status, message = run_forecast(spark, customers, customer, provider, options), "success", None
+        except Exception as error:
+            log.error("The forecast for %s failed: %s", customer, error)
+            outcome, status, message = error, "failed", str(error)
+        row = [customer, provider, options.open_month, status, message, datetime.now(UTC).replace(tzinfo=None)]
+        version = outcomes.new_version()
+        record = pa.table([[value] for value in row], CUSTOMER_OUTCOMES.names)
+        spark.createDataFrame(record, CUSTOMER_OUTCOMES).write.parquet(version)
+        outcomes.commit(version, "append")
+        return outcome
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in customers}
+    return {name: run.result() for name, run in runs.items()}
+
+
+def read_monthly_spend(
+    spark: SparkSession, customers: Customers, customer: str, provider: str, options: RunOptions | None = None
+) -> DataFrame:
+    """The first half of a run: one provider's monthly spend per unit, with the units' names. Fails if there is none."""
+    source, options = customers[customer].source, options or RunOptions()
+    charges = read_provider_charges(spark, source, provider, options.open_month)
+    units, hierarchy = read_table(spark, source, "business_units"), read_table(spark, source, "bu_hierarchy")
+
+    result = scratch_folder(spark, "monthly-spend")
+    with temporary_folder(spark, "roll-up") as work:
+        (
+            roll_up(checked_own_totals(charges, options.set_aside_malformed, work), units, hierarchy)
+            .join(units, F.col("bu_id") == F.col("fo_business_unit_id"), "left")
+            .select("csp", "bu_id", "business_unit_name", "month", F.col("cost").cast("double").alias("monthly_spent"))
+            .write.parquet(result)
+        )
+    monthly = spark.read.parquet(result)
+    if monthly.isEmpty():
+        raise NoRowsError(f"Found no monthly spend for {provider!r}")
+    return monthly
+
+
+def repair(published: Published) -> int:
+    """Clear a published table of doubled loads and old spellings of its providers, and say how many rows that removed.
+
+    Rows with an invalid month go. So do a series' rows under other spellings, if it has any in upper case. Of what is
+    left for one month, a row with spend beats one without, then an actual beats a forecast, then the greater spend
+    wins. Providers are stored in upper case, and missing months stay missing.
+    """
+    stored = published.read()
+    series, spend = ["csp", "fo_business_unit_id"], finite(F.col("spend"))
+    merits = F.struct(
+        (F.col("csp") == F.upper("csp")).alias("is_upper_case"),
+        spend.isNotNull().alias("has_spend"),
+        (~F.col("forecast_flag")).alias("is_actual"),
+        spend.alias("spend"),
+    )
+    # After the aggregate a series has one row per month at most, however often it was loaded.
+    repaired = (
+        stored.where(is_valid_month(F.col("year_month")))
+        .withColumns({"merits": merits, "csp": F.upper("csp")})
+        .groupBy(*series, "year_month")
+        .agg(F.max("merits").alias("best"))
+        .withColumn("has_upper_case", F.max("best.is_upper_case").over(Window.partitionBy(*series)))
+        .where(F.col("best.is_upper_case") == F.col("has_upper_case"))
+        .select(*series, "year_month", "best.spend", (~F.col("best.is_actual")).alias("forecast_flag"))
+    )
+    rows_before = stored.count()
+    published.overwrite(repaired)
+    removed = rows_before - published.read().count()
+    log.info("Repaired the published table: removed %d of %d rows", removed, rows_before)
+    return removed
+
+
+# Trial runs: the real jobs, publishing into a copy of the published table. Like every query, they set cost lines with a
+# malformed month aside.
+
+
+def spend_forecast(
+    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """The main job's stored rows for one provider: every unit's cleaned history and twelve months of forecast."""
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, published.path)])
+    result = run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
+    return published.read(result.providers)
+
+
+def spend_forecast_idle(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The scheduled job's stored rows, in which idle units are refitted too. A copy of the task log records the run."""
+    task = Task(scratch_folder(spark, "task-log"), client_id=0, environment="trial")
+    TaskLog(spark, task.log).create(spark.read.schema(TASK_LOG).parquet(f"{data_dir}/task_log.parquet"))
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, published.path, task)])
+    result = run_scheduled(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
+    return published.read(result.providers)
+
+
+def spend_forecast_all_providers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The stored rows of every provider with spend, after one run over all of them."""
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, published.path)])
+    result = run_all_providers(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
+    return published.read(result.providers)
+
+
+def replace_provider(
+    spark: SparkSession, data_dir: str, provider: str = "azure", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """The whole published table after one provider's rows have been swapped for a new forecast."""
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, published.path)])
+    run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
+    return published.read()
+
+
+def append_new_providers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+    """The whole published table after first forecasts have been added for the providers that it lacked."""
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, published.path)])
+    run_new_providers(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
+    return published.read()
+
+
+def append_forecast(
+    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+) -> DataFrame:
+    """The whole published table after a provider's new forecast has been loaded beside its old one."""
+    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+
+    own = own_totals(charges.where(F.upper("csp") == provider_name(provider)), open_month)
+    published.append(published_rows(fit_series(roll_up(own, units, hierarchy))))
+    return published.read()
+
+
+def repair_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table with one row per provider, unit and month, after its doubled and outdated rows have gone."""
+    published = PublishedFolder(spark, scratch_folder(spark, "published"))
+    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    repair(published)
+    return published.read()
+
+
+def warehouse_publish(
+    spark: SparkSession,
+    data_dir: str,
+    provider: str = "gcp",
+    open_month: str = OPEN_MONTH,
+    database: Database | None = None,
+) -> DataFrame:
+    """The whole published table, read from a SQL database in which one provider's rows have been replaced.
+
+    The copy is a new table in ``database``. Without one, an embedded database serves for the length of the call.
+    """
+    if database is None:
+        result = scratch_folder(spark, "published")
+        with embedded_database(spark) as embedded:
+            warehouse_publish(spark, data_dir, provider, open_month, embedded).write.parquet(result)
+        return spark.read.parquet(result)
+    published = PublishedSqlTable(spark, database)
+    published.create(read_table(spark, data_dir, "published_forecast"))
+    customers = Customers([Customer("trial", data_dir, database)])
+    run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
+    return published.read()

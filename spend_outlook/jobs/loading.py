@@ -1,65 +1,133 @@
-"""Getting cost lines into stored tables: landing them, typing a raw delivery and merging it in."""
+"""Getting cost lines into stored tables, and keeping totals and model states current from new rows alone."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
-from spend_outlook.functions.months import first_day
-from spend_outlook.operators.charges import typed_delivery, unusable_charges, usable_charges, with_status
-from spend_outlook.operators.checks import provider_name
-from spend_outlook.operators.merging import latest_rows, upsert
-from spend_outlook.sources.partitions import BY_PROVIDER, BY_STORED_MONTH, provider_partition
-from spend_outlook.sources.schemas import CHARGES, STAGED_CHARGES
-from spend_outlook.sources.scratch import materialize
-from spend_outlook.sources.versioned import VersionedTable
+from spend_outlook.analysis.models import START_WINDOW, next_state, start_state
+from spend_outlook.analysis.rollup import own_totals
+from spend_outlook.analysis.series import SERIES, pack_series
+from spend_outlook.columns import (
+    first_day,
+    is_valid_month,
+    month_number,
+    month_start,
+    month_text,
+    months_apart,
+    parse_cost,
+)
+from spend_outlook.jobs.tables import provider_key, provider_partition
+from spend_outlook.schemas import CHARGES, STAGED_CHARGES, conform
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Smoothing, provider_name
+from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
-_LANDED = (
-    "charge_id BIGINT, csp STRING, business_unit_id BIGINT, month DATE, cost DECIMAL(18,6), loaded_at TIMESTAMP_NTZ"
-)
-_TYPED = (
-    "line_id BIGINT, charge_id BIGINT, csp STRING, business_unit_id BIGINT, month STRING, cost DECIMAL(18,6),"
-    " cost_lost BOOLEAN, status STRING"
-)
+UNIT_MONTH = [*SERIES, "month"]
+
+# A table that every batch appends to is folded into one folder when it has this many.
+FOLD_AT = 100
 
 
 class LandedCharges:
     """Usable cost lines by provider, so that a run reads only its own, and the other lines beside them."""
 
+    _SCHEMA = StructType([*CHARGES, StructField("month_start", DateType()), StructField("reason", StringType())])
+    _REJECTS = "set-aside"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.usable = VersionedTable(spark, f"{path}/usable", _LANDED, BY_PROVIDER)
-        self.rejects = VersionedTable(spark, f"{path}/rejects", f"{CHARGES.toDDL()}, reason STRING")
+        self._spark, self.versions = spark, VersionedFolder(spark, path)
 
     def land(self, charges: DataFrame) -> None:
-        """Put each line into exactly one of the two tables, in place of whatever they held."""
-        self.rejects.overwrite(unusable_charges(charges))
-        self.usable.overwrite(usable_charges(charges))
+        """In one scan, put each line among its provider's or among the rejects, in place of whatever was there."""
+        csp, month = F.col("csp"), F.col("month")
+        reason = (
+            F.when(csp.isNull(), "no_provider")
+            .when(month.isNull(), "no_month")
+            .when(~is_valid_month(month), "malformed_month")
+        )
+        is_usable = F.col("reason").isNull()
+        version = self.versions.new_version()
+        (
+            charges.to(CHARGES)
+            .withColumn("reason", reason)
+            .withColumn("csp", F.when(is_usable, F.upper(csp)).otherwise(csp))
+            .withColumn("month_start", F.when(is_usable, month_start(month)))
+            .withColumn("provider", F.when(is_usable, provider_key(csp)).otherwise(self._REJECTS))
+            .write.partitionBy("provider")
+            .parquet(version)
+        )
+        self.versions.commit(version, "overwrite")
+
+    def usable(self, provider: str | None = None) -> DataFrame:
+        """The usable lines of one provider or of all, with ``month`` as a date."""
+        folders = self.versions.folders(None if provider is None else [provider_partition(provider_name(provider))])
+        lines = self._spark.read.schema(self._SCHEMA).parquet(*folders).where(F.col("reason").isNull())
+        return lines.withColumn("month", F.col("month_start")).select(*CHARGES.names)
 
-    def run_input(self, provider: str, open_month: str) -> DataFrame:
-        """The lines that a run for this provider counts."""
-        lines = self.usable.read([provider_partition(provider_name(provider))])
-        return lines.where(F.col("month") != first_day(open_month))
+    def rejects(self) -> DataFrame:
+        """The other lines, unchanged, with the ``reason`` why they were set aside."""
+        folders = self.versions.folders([f"provider={self._REJECTS}"])
+        return self._spark.read.schema(self._SCHEMA).parquet(*folders).drop("month_start")
+
+
+def typed_delivery(staged: DataFrame) -> DataFrame:
+    """Give a raw delivery the types of the cost table, and each line its ``status``: ``loaded``, or why it is rejected.
+
+    An unreadable cost becomes null and sets ``cost_lost``. A rejected line is also kept as it came, in ``raw``.
+    """
+    has_month = is_valid_month(F.col("month")).eqNullSafe(True)
+    status = (
+        F.when(F.col("charge_id").isNull(), "no_charge_id")
+        .when(F.col("csp").isNull(), "no_provider")
+        .when(~has_month, "bad_month")
+        .otherwise("loaded")
+    )
+    return staged.withColumns({"amount": parse_cost(F.col("cost")), "status": status}).select(
+        "line_id",
+        "charge_id",
+        F.upper("csp").alias("csp"),
+        "business_unit_id",
+        F.when(has_month, F.col("month").cast("string")).alias("month"),
+        F.col("amount").alias("cost"),
+        (F.col("cost").isNotNull() & F.col("amount").isNull()).alias("cost_lost"),
+        "status",
+        F.when(F.col("status") != "loaded", F.struct(*STAGED_CHARGES.names)).alias("raw"),
+    )
 
 
 class LoadedDelivery:
     """A raw delivery, divided into typed lines and rejected ones, which are kept as they came."""
 
+    _SCHEMA = (
+        "line_id BIGINT, charge_id BIGINT, csp STRING, business_unit_id BIGINT, month STRING, cost DECIMAL(18,6),"
+        f" cost_lost BOOLEAN, status STRING, raw {STAGED_CHARGES.simpleString()}"
+    )
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.loaded = VersionedTable(spark, f"{path}/loaded", _TYPED)
-        self.rejects = VersionedTable(spark, f"{path}/rejects", f"{STAGED_CHARGES.toDDL()}, status STRING")
+        self._spark, self.versions = spark, VersionedFolder(spark, path)
 
     def load(self, staged: DataFrame) -> None:
-        """Put each line into exactly one of the two tables, in place of whatever they held."""
-        self.rejects.overwrite(with_status(staged).where("status <> 'loaded'"))
-        self.loaded.overwrite(typed_delivery(staged).where("status = 'loaded'"))
+        """Store each line as loaded or as rejected, in place of whatever was there. It takes one scan."""
+        outcome = F.when(F.col("status") == "loaded", "loaded").otherwise("rejected")
+        version = self.versions.new_version()
+        typed_delivery(staged).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(version)
+        self.versions.commit(version, "overwrite")
 
     def read(self) -> DataFrame:
         """All lines, typed as far as they can be, with their ``status``."""
-        return self.loaded.read().unionByName(typed_delivery(self.rejects.read()))
+        return self._spark.read.schema(self._SCHEMA).parquet(*self.versions.folders()).drop("raw")
+
+    def rejects(self) -> DataFrame:
+        """The rejected lines as they came, with their ``status``."""
+        folders = self.versions.folders(["outcome=rejected"])
+        return self._spark.read.schema(self._SCHEMA).parquet(*folders).select("raw.*", "status")
 
 
 @dataclass(frozen=True)
@@ -71,33 +139,243 @@ class MergeCounts:
     rejected: int
 
 
+def billing_period() -> Column:
+    """What stored cost lines are partitioned by: their month, with all invalid ones together."""
+    return F.when(is_valid_month(F.col("month")), F.col("month")).otherwise("invalid")
+
+
 class CostTable:
     """The cost lines by billing month. ``from_delivery`` marks those that a merge has put there."""
 
+    _SCHEMA = StructType([*CHARGES, StructField("from_delivery", BooleanType())])
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, f"{CHARGES.toDDL()}, from_delivery BOOLEAN", BY_STORED_MONTH)
+        self._spark, self.versions = spark, VersionedFolder(spark, path)
 
     def create(self, charges: DataFrame) -> None:
         """Start the table from existing lines."""
-        self.table.overwrite(charges.withColumn("from_delivery", F.lit(False)))
+        version = self.versions.new_version()
+        lines = charges.to(CHARGES).withColumns({"from_delivery": F.lit(False), "period": billing_period()})
+        lines.write.partitionBy("period").parquet(version)
+        self.versions.commit(version, "overwrite")
+
+    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
+        """The lines of some partitions, such as ``period=202401``, or of all."""
+        return self._spark.read.schema(self._SCHEMA).parquet(*self.versions.folders(periods))
 
     def merge(self, staged: DataFrame, loaded_at: datetime) -> MergeCounts:
         """Let the newest loadable line of each charge replace all rows of that charge, or be added.
 
         Only the months that gain or lose a row are rewritten, and they change together. ``loaded_at`` is in UTC.
         """
-        lines = typed_delivery(staged)
-        loadable = lines.where("status = 'loaded'").drop("cost_lost", "status")
-        winners = materialize(latest_rows(loadable, ["charge_id"], ["line_id"]).drop("line_id"), "delivery")
-        stored_ids = self.table.read().select("charge_id", "month").distinct()
-        corrected = materialize(stored_ids.join(winners, "charge_id", "left_semi"), "delivery")
-
-        updated = corrected.select("charge_id").distinct().count()
-        counts = MergeCounts(updated, winners.count() - updated, lines.where("status <> 'loaded'").count())
-        months = self.table.partitions_of(corrected.union(winners.select("charge_id", "month")))
-        changes = winners.selectExpr(
-            "*", f"TIMESTAMP_NTZ '{loaded_at:%Y-%m-%d %H:%M:%S.%f}' AS loaded_at", "true AS from_delivery"
-        )
-        self.table.update(months, lambda stored: upsert(stored, changes, ["charge_id"]))
+        spark, lines, is_loaded = self._spark, typed_delivery(staged), F.col("status") == "loaded"
+        with temporary_folder(spark, "merge") as work:
+            (
+                lines.where(is_loaded)
+                .groupBy("charge_id")
+                .agg(F.max_by(F.struct("csp", "business_unit_id", "month", "cost"), "line_id").alias("newest"))
+                .select("charge_id", "newest.*")
+                .withColumn("loaded_at", F.lit(f"{loaded_at:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz"))
+                .withColumn("from_delivery", F.lit(True))
+                .write.parquet(f"{work}/winners")
+            )
+            winners = spark.read.parquet(f"{work}/winners")
+            stored_ids = self.read().select("charge_id", "month").distinct()
+            stored_ids.join(winners, "charge_id", "left_semi").write.parquet(f"{work}/corrected")
+            corrected = spark.read.parquet(f"{work}/corrected")
+
+            updated = corrected.select("charge_id").distinct().count()
+            counts = MergeCounts(updated, winners.count() - updated, lines.where(~is_loaded).count())
+            touched = corrected.select("month").union(winners.select("month")).select(billing_period()).distinct()
+            periods = [f"period={period}" for (period,) in touched.collect()]
+
+            merged = self.read(periods).join(winners, "charge_id", "left_anti").unionByName(winners)
+            version = self.versions.new_version()
+            merged.withColumn("period", billing_period()).write.partitionBy("period").parquet(version)
+        self.versions.commit(version, "replace", partitions=periods)
         log.info("Merged a delivery: %s", counts)
         return counts
+
+
+class MonthlyTotals:
+    """The number and sum of cost lines per provider, unit and month, over all batches so far.
+
+    A batch only appends its own totals, so it costs what it holds, and reading adds the batches up. Now and then they
+    are folded into one.
+    """
+
+    _SCHEMA = (
+        "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(38,6), first_batch INT, last_batch INT"
+    )
+
+    def __init__(self, spark: SparkSession, path: str, fold_at: int = FOLD_AT) -> None:
+        self._spark, self._fold_at, self.versions = spark, fold_at, VersionedFolder(spark, path)
+
+    def add(self, totals: DataFrame, batch: int) -> DataFrame:
+        """Add one batch's totals, and return them as they are stored.
+
+        The batch number takes effect together with them, so a batch that is offered again is never counted twice.
+        """
+        label = f"batch-{batch}"
+        version = self.versions.labels().get(label)
+        if version is None:
+            if len(self.versions.folders()) >= self._fold_at:
+                folded = self.versions.new_version()
+                self.read().write.parquet(folded)
+                self.versions.commit(folded, "overwrite")
+            version = self.versions.new_version()
+            typed = totals.select(*UNIT_MONTH, "charges", F.col("cost").cast("decimal(38,6)"))
+            typed.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}).write.parquet(version)
+            self.versions.commit(version, "append", label)
+        return self._spark.read.schema(self._SCHEMA).parquet(version)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All totals, or those that match a row of ``only``, which holds some of their key columns."""
+        parts = self._spark.read.schema(self._SCHEMA).parquet(*self.versions.folders())
+        if only is not None:
+            parts = parts.join(only, only.columns, "left_semi")
+        return parts.groupBy(*UNIT_MONTH).agg(
+            F.sum("charges").alias("charges"),
+            F.sum("cost").alias("cost"),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
+        )
+
+
+class ModelStates:
+    """The damped model's level and trend for every series, rolled forward month by month instead of being refitted.
+
+    A state can't take in a month that lies behind it. So the stored one stops at the last closed month, and the prepaid
+    months beyond are kept as they are. Reading runs on through them.
+    """
+
+    # ``head`` holds the values of a series for as long as they are so few that new ones can change its start.
+    _STATES = (
+        "csp STRING, bu_id BIGINT, last_month DATE, observed_months INT, filled_months INT,"
+        " state STRUCT<level: DOUBLE, trend: DOUBLE>, head ARRAY<DOUBLE>"
+    )
+    _MONTHS = "csp STRING, bu_id BIGINT, month DATE, cost DOUBLE"
+
+    def __init__(self, spark: SparkSession, path: str, smoothing: Smoothing) -> None:
+        self._spark, self._smoothing, self.versions = spark, smoothing, VersionedFolder(spark, path)
+
+    def advance(self, monthly: DataFrame, closed_through: str) -> None:
+        """Take in the whole totals of further months, of which those up to ``closed_through`` are final.
+
+        A total replaces an earlier one of the same prepaid month. Months that had been closed before are final, so
+        offering them again changes nothing but is logged; to restate one, start the states anew.
+        """
+        states, prepaid = self._stored()
+        with temporary_folder(self._spark, "states") as work:
+            monthly.select(*UNIT_MONTH, F.col("cost").cast("double")).write.parquet(f"{work}/offered")
+            offered = self._spark.read.schema(self._MONTHS).parquet(f"{work}/offered")
+            if too_late := offered.join(states, SERIES).where(F.col("month") <= F.col("last_month")).count():
+                log.warning("Ignoring %d totals of months that the stored states have already closed", too_late)
+
+            months = offered.unionByName(prepaid.join(offered, UNIT_MONTH, "left_anti"))
+            is_closed = F.col("month") <= first_day(closed_through)
+            version = self.versions.new_version()
+            self._advanced(states, months.where(is_closed)).write.parquet(f"{version}/kind=states")
+            months.where(~is_closed).write.parquet(f"{version}/kind=prepaid")
+        self.versions.commit(version, "overwrite")
+
+    def read(self) -> DataFrame:
+        """Each series' ``state`` as of its own last month, which equals that of a fit to its whole history."""
+        return self._advanced(*self._stored())
+
+    def _stored(self) -> tuple[DataFrame, DataFrame]:
+        folders = self.versions.partitions()
+        states = self._spark.read.schema(self._STATES).parquet(*folders.get("kind=states", []))
+        return states, self._spark.read.schema(self._MONTHS).parquet(*folders.get("kind=prepaid", []))
+
+    def _advanced(self, states: DataFrame, monthly: DataFrame) -> DataFrame:
+        """The states after these months. A series may begin here, or resume after a gap, which counts as zeros."""
+        zero, nothing, old_end = F.lit(0), F.array(), F.col("old.last_month")
+        gap = F.coalesce(months_apart(old_end, F.col("new.first_month")) - 1, zero)
+        beyond_old_end = F.slice("new.spend", F.greatest(-gap, zero) + 1, F.col("new.filled_months"))
+        new_months = F.filter("new.month_numbers", lambda number: number > F.coalesce(month_number(old_end), F.lit(-1)))
+        observed = F.coalesce("old.observed_months", zero) + F.coalesce(F.array_size(new_months), zero)
+        matched = states.alias("old").join(pack_series(monthly).alias("new"), SERIES, "full")
+        extended = matched.select(
+            *SERIES,
+            F.greatest(old_end, "new.last_month").alias("last_month"),
+            observed.alias("observed_months"),
+            F.coalesce("old.filled_months", zero).alias("seen_months"),
+            "old.state",
+            F.coalesce("old.head", nothing).alias("head"),
+            F.coalesce(F.concat(F.array_repeat(F.lit(0.0), gap), beyond_old_end), nothing).alias("unseen"),
+        )
+        # A series that still has its head starts over; any other goes on from its state.
+        values, filled_months = F.concat("head", "unseen"), F.col("seen_months") + F.size("unseen")
+        start = F.when(F.col("seen_months") < START_WINDOW, start_state(values)).otherwise(F.col("state"))
+        return extended.select(
+            *SERIES,
+            "last_month",
+            "observed_months",
+            filled_months.alias("filled_months"),
+            F.aggregate(values, start, lambda state, value: next_state(state, value, self._smoothing)).alias("state"),
+            F.when(filled_months < START_WINDOW, values).alias("head"),
+        )
+
+
+# Trial runs
+
+
+def land_charges(spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+    """What one provider's run reads, after all cost lines have been stored by provider and the unusable set aside."""
+    charges = conform(spark.read.parquet(f"{data_dir}/chargeback.parquet"), "chargeback")
+    landed = LandedCharges(spark, scratch_folder(spark, "landed"))
+    landed.land(charges)
+    return landed.usable(provider).where(F.col("month") != first_day(open_month)).drop("loaded_at")
+
+
+def load_staged_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of a raw delivery, typed, with whether it was loaded or why it was set aside."""
+    delivery = LoadedDelivery(spark, scratch_folder(spark, "delivery"))
+    delivery.load(spark.read.schema(STAGED_CHARGES).parquet(f"{data_dir}/staged_charges.parquet"))
+    return delivery.read()
+
+
+def merge_staged_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the cost table after a delivery of new and corrected lines has been merged into it."""
+    costs = CostTable(spark, scratch_folder(spark, "costs"))
+    costs.create(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"))
+    costs.merge(spark.read.schema(STAGED_CHARGES).parquet(f"{data_dir}/staged_charges.parquet"), datetime.now(UTC))
+    return costs.read().drop("loaded_at")
+
+
+def merge_late_charges(
+    spark: SparkSession, data_dir: str, load_months: Sequence[str] = ("202604", "202605", "202606")
+) -> DataFrame:
+    """Stored monthly totals per unit, built up one load at a time.
+
+    Batch 0 is what was loaded before the first of ``load_months``; each of them begins a further batch.
+    """
+    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    starts = [F.lit(first_day(month)).cast("timestamp_ntz") for month in sorted(load_months)]
+    loaded_before = [F.lit(False), *(F.col("loaded_at") < start for start in starts), F.lit(True)]
+    totals = MonthlyTotals(spark, scratch_folder(spark, "totals"))
+    for batch, (before_start, before_end) in enumerate(pairwise(loaded_before)):
+        totals.add(own_totals(charges.where(~before_start & before_end & F.col("business_unit_id").isNotNull())), batch)
+    return totals.read()
+
+
+def damped_state_update(
+    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, stored_through: str = "202512"
+) -> DataFrame:
+    """The level and trend of each long series, first stored as of one month and then rolled through the later ones."""
+    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = charges.where(F.col("business_unit_id").isNotNull())
+    is_early = F.col("month") <= month_text(stored_through)
+
+    states = ModelStates(spark, scratch_folder(spark, "states"), STANDARD.smoothing)
+    states.advance(own_totals(charges.where(is_early), open_month), stored_through)
+    states.advance(own_totals(charges.where(~is_early), open_month), month_text(open_month, -1))
+    long_series = states.read().where(F.col("observed_months") >= STANDARD.min_history)
+    return long_series.select(
+        *SERIES,
+        "last_month",
+        "filled_months",
+        F.col("state.level").alias("final_level"),
+        F.col("state.trend").alias("final_trend"),
+    )

@@ -1,27 +1,218 @@
-"""Reading a customer's published forecast back."""
+"""Reading a customer's published forecast back: as a report, as the points of charts, and as finished pictures.
 
-from pyspark.sql import DataFrame, SparkSession
+Customer and provider may be named in any case. Each reader fails on an unknown customer, and on a provider that has
+never been published.
+"""
 
-from spend_outlook.customers import Customers
-from spend_outlook.jobs.forecast import open_customer
-from spend_outlook.operators.checks import provider_name
-from spend_outlook.operators.drawing import draw_charts
-from spend_outlook.operators.reporting import chart_table, report
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spend_outlook.analysis.published import dated_rows
+from spend_outlook.columns import months_apart
+from spend_outlook.errors import NoRowsError
+from spend_outlook.jobs.tables import open_published, read_table
+from spend_outlook.ranking import number_rows
+from spend_outlook.settings import Customer, Customers, provider_name
+
+UNIT = "fo_business_unit_id"
+
+# A month in English, such as "Feb 2024".
+MONTH_LABEL = "MMM yyyy"
+
+
+def dollar_label(amount: Column) -> Column:
+    """Whole dollars with thousands commas, halves going to the even dollar: ``$1,234`` or ``$-121``."""
+    return F.concat(F.lit("$"), F.format_number(amount, 0))
+
+
+def unit_title() -> Column:
+    """A chart's title, such as ``Sales  (BU ID: 42)``. A unit without a name is called ``BU 42``."""
+    name = F.coalesce(F.nullif("business_unit_name", F.lit("")), F.format_string("BU %d", UNIT))
+    return F.format_string("%s  (BU ID: %d)", name, UNIT)
+
+
+def _provider_rows(spark: SparkSession, customer: Customer, provider: str) -> DataFrame:
+    """One provider's published rows with a valid month."""
+    rows = open_published(spark, customer.published).read_any_case(provider_name(provider))
+    if rows.isEmpty():
+        raise NoRowsError(f"Found no published rows for {provider!r}")
+    return dated_rows(rows)
 
 
 def read_report(spark: SparkSession, customers: Customers, customer: str, provider: str) -> DataFrame:
-    """A provider's published rows, named and in order. Fails on an unknown customer, or if there are none."""
-    tables, published = open_customer(spark, customers, customer)
-    return report(published.read_any_case(provider_name(provider)), tables.units, provider)
+    """A provider's published rows with their unit's name, sorted and numbered by ``row_no``."""
+    rows = _provider_rows(spark, customers[customer], provider)
+    units = read_table(spark, customers[customer].source, "business_units")
+
+    # Its position in the stored table tells a row from its copies, so that even a flood of them is sorted in parallel.
+    columns = [UNIT, "business_unit_name", "year_month", "spend", "forecast_flag", "month"]
+    named = rows.withColumn("position", F.monotonically_increasing_id()).join(units, UNIT, "left")
+    order = [UNIT, "month", "forecast_flag", F.asc_nulls_last("spend"), "position"]
+    numbered, _ = number_rows(named.select(*columns, "position"), order, "row_no")
+    return numbered.select("row_no", *columns)
+
+
+def _chart_layouts(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """What frames each unit's chart.
+
+    That is the span to shade as forecast, the month at which to draw the divider between history and forecast, its
+    title, and its place among the charts.
+    """
+    forecast_month = F.when(F.col("forecast_flag"), F.col("month"))
+    last_actual_month = F.max(F.when(~F.col("forecast_flag"), F.col("month")))
+    layouts = (
+        rows.groupBy(UNIT)
+        .agg(
+            F.min(forecast_month).alias("shade_from"),
+            F.max(forecast_month).alias("shade_to"),
+            F.when(F.bool_or("forecast_flag"), last_actual_month).alias("divider"),
+        )
+        .join(units, UNIT, "left")
+        .select(UNIT, "shade_from", "shade_to", "divider", unit_title().alias("title"))
+    )
+    numbered, count = number_rows(layouts, [UNIT], "unit_index")
+    return numbered.withColumn("unit_count", F.lit(count).cast("long"))
 
 
 def read_chart_table(spark: SparkSession, customers: Customers, customer: str, provider: str) -> DataFrame:
-    """A provider's published rows as chart points. Fails on an unknown customer, or if there are none."""
-    tables, published = open_customer(spark, customers, customer)
-    return chart_table(published.read_any_case(provider_name(provider)), tables.units, provider)
+    """A provider's published rows as the points of one chart per unit, each with its chart's layout."""
+    rows = _provider_rows(spark, customers[customer], provider)
+    layouts = _chart_layouts(rows, read_table(spark, customers[customer].source, "business_units"))
+    return rows.join(layouts, UNIT).select(
+        UNIT,
+        "month",
+        "forecast_flag",
+        F.when(~F.col("forecast_flag"), F.col("spend")).alias("actual_spend"),
+        F.when(F.col("forecast_flag"), F.col("spend")).alias("forecast_spend"),
+        *layouts.drop(UNIT).columns,
+        F.date_format("month", MONTH_LABEL).alias("month_label"),
+        dollar_label(F.col("spend")).alias("spend_label"),
+    )
+
+
+# Drawing each unit's chart as SVG text, which any browser, mail or dashboard can show
+
+# The edges of the plot within a picture of 960 by 400.
+LEFT, RIGHT, TOP, BOTTOM = 130, 920, 70, 350
+_MONTH_TICKS = 8
+_AMOUNT_TICKS = 5
+
+# Blue and vermilion from the palette of Okabe and Ito, which colour-blind readers can tell apart.
+_STYLE = (
+    "text{font:12px sans-serif;fill:#444} .title{font:bold 16px sans-serif;fill:#111}"
+    " .grid{stroke:#e4e4e4} .divider{stroke:#888} .shade{fill:#d55e00;opacity:.07}"
+    " .actual{color:#0072b2} .forecast{color:#d55e00} polyline.forecast{stroke-dasharray:6 4}"
+    " polyline{fill:none;stroke:currentColor;stroke-width:2}"
+    " circle{fill:currentColor;stroke:transparent;stroke-width:12}"
+)
+_PICTURE = (
+    f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 400"><style>{_STYLE}</style>'
+    f'<rect width="960" height="400" fill="#fff"/><text class="title" x="{LEFT}" y="28">%s</text>'
+    f'<polyline class="actual" points="{LEFT},50 {LEFT + 26},50"/><text x="{LEFT + 32}" y="54">Actual</text>'
+    f'<polyline class="forecast" points="{LEFT + 90},50 {LEFT + 116},50"/><text x="{LEFT + 122}" y="54">Forecast</text>'
+    f'<text x="{RIGHT}" y="54" text-anchor="end">Monthly spend, unit %d of %d</text><g>%s</g></svg>'
+)
+_AMOUNT_TICK = (
+    f'<g transform="translate(0 %.1f)"><path class="grid" d="M{LEFT} 0H{RIGHT}"/>'
+    f'<text x="{LEFT - 10}" y="4" text-anchor="end">%s</text></g>'
+)
+_MONTH_TICK = f'<text x="%.1f" y="{BOTTOM + 22}" text-anchor="middle">%s</text>'
+_SHADE = f'<path class="shade" d="M%.1f {TOP}V{BOTTOM}H%.1fV{TOP}"/>'
+_DIVIDER = f'<path class="divider" d="M%.1f {TOP}V{BOTTOM}"/>'
+_LINE = '<polyline class="%s" points="%s"/>'
+_MARKER = '<circle class="%s" cx="%.1f" cy="%.1f" r="4"><title>%s: %s</title></circle>'
 
 
 def read_charts(spark: SparkSession, customers: Customers, customer: str, provider: str) -> DataFrame:
-    """A provider's published units as SVG charts. Fails on an unknown customer, or if there are none."""
-    tables, published = open_customer(spark, customers, customer)
-    return draw_charts(published.read_any_case(provider_name(provider)), tables.units, provider)
+    """One picture (``svg``) per published unit of a provider, all drawn side by side on the executors.
+
+    A chart has at most two points per calendar month, one of each kind; of overlapping loads, the greater amount is
+    drawn. Its scale includes zero, and has ticks at 1, 2 or 5 times a power of ten.
+    """
+    rows = _provider_rows(spark, customers[customer], provider)
+    layouts = _chart_layouts(rows, read_table(spark, customers[customer].source, "business_units"))
+
+    point = F.when(F.col("spend").isNotNull(), F.struct("month", "kind", "spend"))
+    least_step = F.greatest((F.col("highest") - F.col("lowest")) / _AMOUNT_TICKS, F.lit(1.0))
+    power = F.pow(10, F.floor(F.log10(least_step)))
+    scaled = (
+        rows.groupBy(UNIT, "month", F.when(F.col("forecast_flag"), "forecast").otherwise("actual").alias("kind"))
+        .agg(F.max("spend").alias("spend"))
+        .groupBy(UNIT)
+        .agg(
+            F.sort_array(F.collect_list(point)).alias("points"),
+            F.min("month").alias("first_month"),
+            months_apart(F.min("month"), F.max("month")).alias("span"),
+            F.least(F.min("spend"), F.lit(0.0)).alias("lowest"),
+            F.greatest(F.max("spend"), F.lit(1.0)).alias("highest"),
+        )
+        .withColumn("step", power * F.filter(F.lit([1, 2, 5, 10]), lambda factor: factor * power >= least_step)[0])
+        .withColumn("lowest_tick", F.floor(F.col("lowest") / F.col("step")))
+        .withColumn("highest_tick", F.ceil(F.col("highest") / F.col("step")))
+    )
+
+    # XML can't hold control characters at all.
+    title = F.regexp_replace("title", r"\p{Cntrl}", " ")
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        title = F.replace(title, F.lit(character), F.lit(entity))
+    picture = F.format_string(_PICTURE, title, "unit_index", "unit_count", _plot())
+    return scaled.join(layouts, UNIT).select(UNIT, "unit_index", "title", picture.alias("svg"))
+
+
+def _plot() -> Column:
+    """Everything in a picture that depends on its scales, from back to front."""
+    span, step, lowest, highest = F.col("span"), F.col("step"), F.col("lowest_tick"), F.col("highest_tick")
+
+    def x(month: Column) -> Column:
+        return LEFT + (RIGHT - LEFT) * months_apart(F.col("first_month"), month) / F.greatest(span, F.lit(1))
+
+    def y(amount: Column) -> Column:
+        return BOTTOM - (BOTTOM - TOP) * (amount / step - lowest) / (highest - lowest)
+
+    def amount_tick(tick: Column) -> Column:
+        return F.format_string(_AMOUNT_TICK, y(tick * step), dollar_label(tick * step))
+
+    def month_tick(tick: Column) -> Column:
+        month = F.add_months("first_month", tick)
+        return F.format_string(_MONTH_TICK, x(month), F.date_format(month, MONTH_LABEL))
+
+    def line(kind: str) -> Column:
+        own = F.filter("points", lambda point: point.kind == kind)
+        corners = F.transform(own, lambda point: F.format_string("%.1f,%.1f", x(point.month), y(point.spend)))
+        return F.format_string(_LINE, F.lit(kind), F.array_join(corners, " "))
+
+    def marker(point: Column) -> Column:
+        labels = F.date_format(point.month, MONTH_LABEL), dollar_label(point.spend)
+        return F.format_string(_MARKER, point.kind, x(point.month), y(point.spend), *labels)
+
+    return F.concat_ws(
+        "",
+        F.when(F.col("shade_from").isNotNull(), F.format_string(_SHADE, x(F.col("shade_from")), x(F.col("shade_to")))),
+        F.transform(F.sequence(lowest, highest), amount_tick),
+        F.transform(F.sequence(F.lit(0), span, (span / _MONTH_TICKS).cast("int") + 1), month_tick),
+        F.when(F.col("divider").isNotNull(), F.format_string(_DIVIDER, x(F.col("divider")))),
+        line("actual"),
+        line("forecast"),
+        F.transform("points", marker),
+    )
+
+
+# The same readers on a folder of tables, whose published table is an ordinary one
+
+
+def forecast_report(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+    """One provider's published history and forecast, named, typed and in order."""
+    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
+    return read_report(spark, customers, "trial", provider)
+
+
+def chart_series(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+    """One provider's published rows as chart points: lines, shading, divider, labels and paging for every unit."""
+    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
+    return read_chart_table(spark, customers, "trial", provider)
+
+
+def chart_images(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+    """One finished SVG chart for every published unit of a provider."""
+    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
+    return read_charts(spark, customers, "trial", provider)

@@ -1,10 +1,39 @@
-"""The constants of the forecasting method."""
+"""What can be set: the constants of the method, the options of a run, and where each customer's tables are."""
 
-from dataclasses import dataclass
+import os
+import tomllib
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from itertools import accumulate
+from pathlib import Path
+from typing import Any
+
+from pyspark.sql import DataFrame
 
 from spend_outlook.errors import SettingsError
 
+# A query gives the same answer whenever it is run, so its open month is pinned unless the caller moves it.
+# Jobs and the command line default to the current month instead.
+OPEN_MONTH = "202606"
+
+# What the command line starts its session with. The library itself works with any session.
+SESSION_CONFIG = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Joins are planned from measured sizes, and a partition that holds a hot key is split.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fitting costs far more per byte than scanning, so even small partitions are worth a task of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streams and iterative jobs run the same stages again and again. Let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -69,3 +98,140 @@ class ForecastSettings:
 
 STANDARD = ForecastSettings()
 REFIT_IDLE = ForecastSettings(refit_when_idle=True)
+
+
+@dataclass(frozen=True)
+class RunOptions:
+    """What may differ from run to run.
+
+    Attributes:
+        open_month: the month that is still being billed, as ``yyyyMM``; by default the current one in UTC. Its
+            incomplete costs are left out.
+        set_aside_malformed: skip cost lines with a malformed month, instead of failing.
+        settings: the constants of the method.
+    """
+
+    open_month: str = field(default_factory=lambda: f"{datetime.now(UTC):%Y%m}")
+    set_aside_malformed: bool = False
+    settings: ForecastSettings = STANDARD
+
+
+def provider_name(provider: str | None) -> str:
+    """A provider argument in its stored form: upper case, and never trimmed."""
+    if not provider:
+        raise SettingsError("The provider must not be empty")
+    return provider.upper()
+
+
+@dataclass(frozen=True)
+class Catalog:
+    """Tables and views in the session's catalog.
+
+    Attributes:
+        namespace: their schema, such as ``finance`` or ``lake.finance``.
+        tables: what the customer calls a table, where that differs from this library's name for it. A name with a dot
+            is complete, and may lie in another schema.
+    """
+
+    namespace: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def table_name(self, table: str) -> str:
+        name = self.tables.get(table, table)
+        return name if "." in name else f"{self.namespace}.{name}"
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database that speaks standard SQL, behind JDBC.
+
+    Attributes:
+        url: the JDBC address.
+        properties: JDBC properties, such as ``user``.
+        password_variable: the environment variable that holds the password, which keeps it out of settings files.
+        tables: what the database calls a table, where that differs from this library's name for it.
+        connections: how many connections Spark may use at once.
+    """
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    password_variable: str | None = None
+    tables: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 8
+
+    def login(self) -> dict[str, str]:
+        """The JDBC properties, with the password."""
+        login = {name: str(value) for name, value in self.properties.items()}
+        if self.password_variable:
+            if self.password_variable not in os.environ:
+                raise SettingsError(f"The environment variable {self.password_variable} is not set")
+            login["password"] = os.environ[self.password_variable]
+        return login
+
+    def table_name(self, table: str) -> str:
+        return self.tables.get(table, table)
+
+
+# A folder that holds each table as NAME.parquet, a catalog, a database, or DataFrames by name.
+Source = str | Catalog | Database | Mapping[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Task:
+    """How a customer's scheduled run is known in the task log, which lies in the folder ``log``."""
+
+    log: str
+    client_id: int
+    name: str = "Spend Outlook"
+    environment: str = "prod"
+
+
+@dataclass(frozen=True)
+class Customer:
+    """A customer's input tables, its published table (in a folder, a catalog or a database), and its scheduled task."""
+
+    name: str
+    source: Source
+    published: str | Catalog | Database
+    task: Task | None = None
+
+
+class Customers:
+    """All configured customers. Names are compared in lower case."""
+
+    def __init__(self, customers: Iterable[Customer]) -> None:
+        self._by_name: dict[str, Customer] = {}
+        for customer in customers:
+            if self._by_name.setdefault(customer.name.lower(), customer) is not customer:
+                raise SettingsError(f"Customer {customer.name!r} is configured twice")
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._by_name)
+
+    def __getitem__(self, name: str) -> Customer:
+        if name.lower() not in self._by_name:
+            raise SettingsError(f"Unknown customer {name!r}")
+        return self._by_name[name.lower()]
+
+    @classmethod
+    def from_toml(cls, path: str | Path) -> "Customers":
+        """Read a settings file that has one ``[customers.NAME]`` table per customer; the README shows one."""
+        try:
+            entries = tomllib.loads(Path(path).read_text(encoding="utf-8")).get("customers", {})
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"Can't read the settings in {path}: {error}") from error
+        return cls(_customer(name, entry) for name, entry in entries.items())
+
+
+def _customer(name: str, entry: Mapping[str, Any]) -> Customer:
+    try:
+        task = Task(**entry["task"]) if "task" in entry else None
+        return Customer(name, _place(entry["source"]), _place(entry["published"]), task)
+    except (KeyError, TypeError) as error:
+        raise SettingsError(f"The settings of customer {name!r} are incomplete: {error}") from error
+
+
+def _place(entry: str | Mapping[str, Any]) -> str | Catalog | Database:
+    if isinstance(entry, str):
+        return entry
+    return Catalog(entry["catalog"], entry.get("tables", {})) if "catalog" in entry else Database(**entry)

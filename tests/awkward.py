@@ -4,7 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from spend_outlook.functions.months import first_day, shift_month
+from spend_outlook.columns import first_day, month_text
 
 PROVIDERS = ["aws", "AWS", "Aws", "azure", "gcp"]
 ODD_PROVIDERS = [None, "", "aws ", "GCP ", "007", "a/b=%20*", "wölkchen", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
@@ -38,7 +38,7 @@ def _charges(rng: random.Random) -> list[tuple]:
                     continue
                 factor = 0 if length - age <= idle else rng.choice([*[1] * 15, 0, -1, 8])
                 cost = None if rng.random() < 0.04 else _amount(rng, size * growth**age * factor)
-                lines.append((provider, unit, shift_month("202606", end - length + 1 + age), cost))
+                lines.append((provider, unit, month_text("202606", end - length + 1 + age), cost))
     lines += [(provider, 5, "202603", _amount(rng, 40)) for provider in ODD_PROVIDERS]
     lines += [("aws", 6, month, _amount(rng, 40)) for month in ODD_MONTHS]
     lines += [("ancient", 7, month, _amount(rng, 40)) for month in ("190001", "219912")]
@@ -67,7 +67,7 @@ def _hierarchy(rng: random.Random) -> list[tuple]:
 
 
 def _published(rng: random.Random) -> list[tuple]:
-    rows = [("AWS", 50, shift_month("202512", step), 10.5 + step, step > 0) for step in range(-3, 13)]
+    rows = [("AWS", 50, month_text("202512", step), 10.5 + step, step > 0) for step in range(-3, 13)]
     for unit in ANY_UNIT[:-1]:
         for provider in rng.sample(["AWS", "AWS", "aws", "AZURE", "Azure", "GCP", "gcp", "GCP ", "", "GONE"], 3):
             last_actual = rng.choice(["202406", "202512", "202603"])
@@ -75,7 +75,7 @@ def _published(rng: random.Random) -> list[tuple]:
                 odd = [None, float("nan"), float("inf"), -float("inf"), -0.2, 0.0, 1234.5, 1235.5, -120.54]
                 spend = rng.choice(odd) if rng.random() < 0.1 else round(rng.uniform(0, 4000), 2)
                 if rng.random() < 0.95:
-                    rows.append((provider, unit, shift_month(last_actual, step), spend, step > 0))
+                    rows.append((provider, unit, month_text(last_actual, step), spend, step > 0))
     rows += [("AWS", 8, month, 1.0, True) for month in ODD_MONTHS[1:]]
     return rows + rng.sample(rows[16:], 30)
 

@@ -2,27 +2,27 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from spend_outlook.session import build_session
+from spend_outlook.settings import SESSION_CONFIG
 from tests import awkward, samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Far from UTC, so that anything that depends on the zone shows.
-            "spark.sql.session.timeZone": "America/Asuncion",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "OFF",
-        },
-    )
+    config = {
+        **SESSION_CONFIG,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Far from UTC, so that anything that depends on the zone shows.
+        "spark.sql.session.timeZone": "America/Asuncion",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
+    }
+    session = SparkSession.builder.master("local[*]").config(map=config).getOrCreate()
     yield session
     session.stop()
 

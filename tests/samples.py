@@ -1,20 +1,25 @@
 """Small hand-made tables, and helpers that turn rows into tables and series."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructType, TimestampNTZType
 
-from spend_outlook.functions.months import first_day
-from spend_outlook.sources import schemas
+from spend_outlook import schemas
+from spend_outlook.columns import first_day
+from spend_outlook.storage import VersionedFolder
 
 OPEN_MONTH = "202404"
 GAP = None
@@ -98,6 +103,25 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
-def failing(rows: DataFrame, column: str, condition: str = "true") -> DataFrame:
+def failing(rows: DataFrame, column: str, condition: Column) -> DataFrame:
     """The same rows, but a task raises when it comes to one that meets the condition."""
-    return rows.repartition(2).withColumn(column, F.expr(f"IF({condition}, raise_error('{FAILURE}'), {column})"))
+    return rows.repartition(2).withColumn(column, F.when(condition, F.raise_error(FAILURE)).otherwise(F.col(column)))
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been read, each time anew."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), rows_read
+
+
+@contextmanager
+def stopped_at_commit() -> Iterator[None]:
+    """The job in the block writes its rows, and is stopped just before they would take effect."""
+    with patch.object(VersionedFolder, "commit", side_effect=OSError(FAILURE)), pytest.raises(OSError, match=FAILURE):
+        yield

@@ -3,16 +3,14 @@ import pytest
 from spend_outlook import Catalog, Customers, Database, Task
 from spend_outlook.cli import main
 from spend_outlook.errors import SettingsError
-from spend_outlook.jobs.loading import CostTable
-from spend_outlook.jobs.task_log import TaskLog
-from spend_outlook.plans.loading import merge_staged_charges
-from spend_outlook.plans.tasks import task_status_upsert
+from spend_outlook.jobs.loading import CostTable, merge_staged_charges
+from spend_outlook.jobs.tasks import TaskLog, task_status_upsert
 from tests.samples import OPEN_MONTH, bag
 
 # The address, user and password below are made up for the test.
 SETTINGS = """
 [customers.Acme]
-source = { catalog = "lake.acme" }
+source = { catalog = "lake.acme", tables = { bu_hierarchy = "people.unit_tree" } }
 task = { log = "/ops/task-log", client_id = 7, environment = "stage" }
 
 [customers.Acme.published]
@@ -27,7 +25,7 @@ def test_settings_file(tmp_path, monkeypatch):
     monkeypatch.setenv("ACME_PASSWORD", "made-up password")
     (tmp_path / "customers.toml").write_text(SETTINGS)
     acme = Customers.from_toml(tmp_path / "customers.toml")["ACME"]
-    assert acme.source == Catalog("lake.acme")
+    assert acme.source == Catalog("lake.acme", {"bu_hierarchy": "people.unit_tree"})
     assert acme.task == Task("/ops/task-log", 7, environment="stage")
     assert acme.published == Database(
         "jdbc:postgresql://db.example.com/finance",
@@ -52,7 +50,7 @@ def test_a_missing_password_matters_only_to_the_customer_that_needs_it(tmp_path)
         "[customers.a",
         "[customers.a]\nsource = 'in'",
         "[customers.a]\nsource = 'in'\npublished = { address = 'out' }",
-        "[customers.a]\nsource = 'in'\npublished = { catalog = 'out' }",
+        "[customers.a]\nsource = 'in'\npublished = 'out'\ntask = { log = 'log' }",
         "[customers]\na = { source = 'in', published = 'out' }\nA = { source = 'in', published = 'out' }",
     ],
 )
@@ -68,6 +66,9 @@ def test_forecast_then_report_and_draw(spark, company, tmp_path, capsys):
     acme = ["--settings", str(settings), "--customer", "Acme"]
     assert main(["report", *acme]) == 1
     assert main(["forecast", *acme, "--open-month", OPEN_MONTH]) == 0
+    assert main(["repair", *acme]) == 0
+    assert main(["spend", *acme, "--open-month", OPEN_MONTH]) == 0
+    assert "162.0" in capsys.readouterr().out
     assert main(["report", *acme, "--output", str(tmp_path / "report")]) == 0
     assert spark.read.parquet(str(tmp_path / "report")).count() == 45
     assert main(["draw", *acme, "--unit", "11"]) == 0
@@ -78,8 +79,8 @@ def test_loading_commands_start_a_table_once_and_then_keep_it(spark, company, aw
     for source in (awkward_tables, company):
         assert main(["apply-reports", "--source", source, "--table", str(tmp_path / "log")]) == 0
         assert main(["merge-delivery", "--source", source, "--table", str(tmp_path / "costs")]) == 0
-    assert bag(TaskLog(spark, str(tmp_path / "log")).table.read()) == bag(task_status_upsert(spark, awkward_tables))
-    costs = CostTable(spark, str(tmp_path / "costs")).table.read()
+    assert bag(TaskLog(spark, str(tmp_path / "log")).read()) == bag(task_status_upsert(spark, awkward_tables))
+    costs = CostTable(spark, str(tmp_path / "costs")).read()
     assert bag(costs.drop("loaded_at")) == bag(merge_staged_charges(spark, awkward_tables))
 
 

@@ -1,7 +1,6 @@
 from xml.etree import ElementTree
 
-from spend_outlook.operators.drawing import BOTTOM, LEFT, RIGHT, TOP
-from spend_outlook.plans.reports import chart_images, chart_series
+from spend_outlook.jobs.reports import BOTTOM, LEFT, RIGHT, TOP, chart_images, chart_series
 from tests.samples import write_company
 
 

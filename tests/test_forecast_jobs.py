@@ -2,6 +2,7 @@ import logging
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spend_outlook import (
     Customer,
@@ -16,14 +17,13 @@ from spend_outlook import (
     run_new_providers,
     run_resumable,
     run_scheduled,
+    schemas,
 )
 from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
-from spend_outlook.jobs.scheduled import customer_outcomes
-from spend_outlook.jobs.task_log import TaskLog
-from spend_outlook.sources import schemas
-from spend_outlook.sources.files import Folder
-from spend_outlook.sources.published import PublishedFolder, Swap
-from tests.samples import COSTS, FAILURE, OPEN_MONTH, PUBLISHED, UNITS, bag, frame, write_company
+from spend_outlook.jobs.tables import PublishedFolder, Swap, read_table
+from spend_outlook.jobs.tasks import TaskLog
+from spend_outlook.storage import VersionedFolder
+from tests.samples import COSTS, FAILURE, OPEN_MONTH, PUBLISHED, UNITS, bag, counted, frame, write_company
 
 OPTIONS = RunOptions(OPEN_MONTH)
 
@@ -36,8 +36,8 @@ class Setup:
         self.customer = Customer(name, write_company(folder / "tables", **changes), str(folder / "published"), task)
         self.customers = Customers([self.customer])
         self.published = PublishedFolder(spark, self.customer.published)
-        self.published.create(frame(spark, PUBLISHED, schemas.PUBLISHED))
-        self.task_log = TaskLog(spark, task.log).table
+        self.published.overwrite(frame(spark, PUBLISHED, schemas.PUBLISHED))
+        self.task_log = TaskLog(spark, task.log)
 
 
 @pytest.fixture
@@ -59,6 +59,23 @@ def test_a_run_replaces_its_provider_and_a_rerun_changes_nothing(spark, acme, ca
     assert bag(acme.published.read()) == stored
 
 
+def test_a_run_that_checks_the_months_still_reads_the_cost_lines_once(spark, acme):
+    source = {name: read_table(spark, acme.customer.source, name) for name in schemas.BY_TABLE}
+    source["chargeback"], rows_read = counted(source["chargeback"])
+    run_forecast(spark, Customers([Customer("acme", source, acme.published.path)]), "acme", "aws", OPTIONS)
+    assert rows_read.value == len(COSTS)
+
+
+def test_an_ordinary_parquet_table_is_reported_from_but_never_published_into(spark, company, tmp_path):
+    target = str(tmp_path / "ordinary")
+    frame(spark, PUBLISHED, schemas.PUBLISHED).write.partitionBy("csp").parquet(target)
+    customers, files = Customers([Customer("acme", company, target)]), sorted(tmp_path.rglob("*"))
+    with pytest.raises(SettingsError, match="ordinary table"):
+        run_forecast(spark, customers, "acme", "aws", OPTIONS)
+    assert sorted(tmp_path.rglob("*")) == files
+    assert [row.spend for row in read_report(spark, customers, "Acme", "aws").collect()] == [1.0]
+
+
 def test_the_open_month_is_the_current_one_by_default():
     assert RunOptions().open_month == f"{datetime.now(UTC):%Y%m}"
 
@@ -122,7 +139,8 @@ def test_one_customers_failure_does_not_stop_the_others(spark, tmp_path):
     assert isinstance(results["idle"], NoRowsError)
     assert results["busy"].swap.added == 45
     assert bag(idle.published.read()) == bag(PUBLISHED)
-    recorded = customer_outcomes(spark, outcomes).read().selectExpr("customer_name", "status", "error_message IS NULL")
+    stored = spark.read.parquet(*VersionedFolder(spark, outcomes).folders())
+    recorded = stored.select("customer_name", "status", F.isnull("error_message"))
     assert bag(recorded) == bag([("idle", "failed", False), ("lost", "failed", False), ("busy", "success", True)])
 
 
@@ -130,15 +148,15 @@ def test_a_stopped_run_resumes_with_the_unfinished_providers_only(spark, tmp_pat
     def attempt():
         return run_resumable(spark, acme.customers, "acme", "april", str(tmp_path / "staging"), OPTIONS)
 
-    add_marker = Folder.add_marker
+    commit = VersionedFolder.commit
 
-    def stop_before_gcp_takes_effect(folder, name):
-        if "april_GCP" in name:
+    def stop_before_gcp_takes_effect(table, version, mode, label=""):
+        if label == "april_GCP":
             raise OSError(FAILURE)
-        add_marker(folder, name)
+        commit(table, version, mode, label)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match=FAILURE):
-        patch.setattr(Folder, "add_marker", stop_before_gcp_takes_effect)
+        patch.setattr(VersionedFolder, "commit", stop_before_gcp_takes_effect)
         attempt()
     assert (acme.published.read(["AWS"]).count(), bag(acme.published.read(["GCP"]))) == (45, bag(PUBLISHED[1:]))
 

@@ -8,9 +8,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from spend_outlook.functions.months import first_day
-from spend_outlook.operators.forecasting import fit_series, forecast_amounts, published_rows
-from spend_outlook.operators.series import outlook_rows
+from spend_outlook.analysis.models import fit_series, forecast_amounts, outlook_rows, published_rows
+from spend_outlook.columns import first_day
 from spend_outlook.settings import REFIT_IDLE, STANDARD, ForecastSettings, Smoothing
 from tests import textbook
 from tests.samples import GAP, bag, frame, monthly_totals
@@ -135,7 +134,7 @@ def test_scheduled_method_gives_consecutive_months_and_nothing_negative(spark, s
 def test_neither_row_order_nor_other_series_matter(spark):
     totals = monthly_totals(spark, {unit: example[0] for unit, example in enumerate(EXAMPLES.values())})
     together = bag(published_rows(fit_series(totals.orderBy("cost").repartition(5))))
-    apart = bag(published_rows(fit_series(totals.where("bu_id < 9")))) + bag(
-        published_rows(fit_series(totals.where("bu_id >= 9")))
+    apart = bag(published_rows(fit_series(totals.where(totals.bu_id < 9)))) + bag(
+        published_rows(fit_series(totals.where(totals.bu_id >= 9)))
     )
     assert together == apart

@@ -1,10 +1,11 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from spend_outlook.operators import graph
-from spend_outlook.sources.schemas import HIERARCHY
-from tests.samples import bag, frame
+from spend_outlook.analysis.hierarchy import hierarchy_closure, hierarchy_cycles
+from tests.samples import bag, write_tables
 
 
 def breadth_first(pairs):
@@ -40,27 +41,27 @@ def tangle():
 
 
 @pytest.mark.parametrize("pairs", [tangle(), [(1, 2), (2, 3), (1, 3)], []], ids=["tangle", "no loop", "empty"])
-def test_closure_and_loops_agree_with_a_plain_search(spark, pairs):
-    hops, hierarchy = breadth_first(pairs), frame(spark, pairs, HIERARCHY)
-    assert bag(graph.closure(hierarchy)) == bag((*pair, count, pair in pairs) for pair, count in hops.items())
+def test_closure_and_loops_agree_with_a_plain_search(spark, tmp_path, pairs):
+    hops, folder = breadth_first(pairs), write_tables(tmp_path, bu_hierarchy=pairs)
+    assert bag(hierarchy_closure(spark, folder)) == bag((*pair, count, pair in pairs) for pair, count in hops.items())
 
     groups = {}
     for here, there in hops:
         if (there, here) in hops:
             groups.setdefault(here, []).append(there)
     expected = [(unit, min(group), len(group)) for unit, group in groups.items() if len(group) > 1]
-    assert bag(graph.loop_groups(hierarchy)) == bag(expected)
+    assert bag(hierarchy_cycles(spark, folder)) == bag(expected)
 
 
-def test_a_huge_loop_takes_few_passes_and_never_lists_its_pairs(spark, monkeypatch):
-    size, written, materialize = 2000, [], graph.materialize
+def test_a_huge_loop_takes_few_passes_and_never_lists_its_pairs(spark, tmp_path, monkeypatch):
+    size, written, write = 2000, [], DataFrameWriter.parquet
 
-    def recording(rows, purpose):
-        written.append(materialize(rows, purpose))
-        return written[-1]
+    def recording(writer, path):
+        write(writer, path)
+        written.append(pq.read_table(path).num_rows)
 
-    monkeypatch.setattr(graph, "materialize", recording)
-    groups = graph.loop_groups(frame(spark, ring(range(size, 0, -1)), HIERARCHY))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    groups = hierarchy_cycles(spark, write_tables(tmp_path, bu_hierarchy=ring(range(size, 0, -1))))
     assert bag(groups) == bag((unit, 1, size) for unit in range(1, size + 1))
     assert len(written) < 40
-    assert max(rows.count() for rows in written) <= 2 * size
+    assert max(written) <= 2 * size

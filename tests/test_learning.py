@@ -5,16 +5,17 @@ from itertools import product
 from math import ceil, floor
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spend_outlook.operators.charges import counted_charges
-from spend_outlook.operators.seasonality import with_seasonal_forecast
-from spend_outlook.operators.series import pack_series
-from spend_outlook.operators.shapes import cluster_shapes
-from spend_outlook.plans import charge_checks, forecasts, learning
-from spend_outlook.plans.common import OPEN_MONTH, own_monthly, own_series
-from spend_outlook.sources.tables import Tables
+from spend_outlook.analysis import learning, models
+from spend_outlook.analysis.charges import approx_active_units, approx_charge_quartiles
+from spend_outlook.analysis.learning import cluster_shapes, with_seasonal_forecast
+from spend_outlook.analysis.rollup import own_totals, usable_charges
+from spend_outlook.analysis.series import own_series, pack_series
+from spend_outlook.jobs.stages import cost_lines
+from spend_outlook.settings import OPEN_MONTH
 from tests import textbook
 from tests.samples import frame, monthly_totals, write_company
 
@@ -25,7 +26,7 @@ def folder(request):
 
 
 def test_fitted_parameters_beat_the_default_and_a_grid(spark, folder):
-    series = own_series(Tables(spark, folder), OPEN_MONTH).where("observed_months >= 12").collect()
+    series = own_series(cost_lines(spark, folder), OPEN_MONTH, 12).collect()
     values = {(row.csp, row.bu_id): row.spend for row in series}
     fits = learning.fit_damped_parameters(spark, folder).collect()
     assert sorted((fit.csp, fit.bu_id) for fit in fits) == sorted(values)
@@ -46,10 +47,10 @@ def test_the_pooled_model_beats_the_recent_mean_on_months_that_it_has_not_seen(s
     assert (cases.predicted - cases.spend).abs().sum() < 0.9 * (cases.recent_mean - cases.spend).abs().sum()
 
 
-def test_the_pooled_model_has_every_case_and_does_not_see_the_future(spark, awkward_tables):
-    tables = Tables(spark, awkward_tables)
+def test_the_pooled_model_has_every_case_and_does_not_see_the_future(spark, awkward_tables, tmp_path):
+    charges = cost_lines(spark, awkward_tables)
     expected = {}
-    for row in own_series(tables, OPEN_MONTH).collect():
+    for row in own_series(charges, OPEN_MONTH).collect():
         for position in range(6, row.filled_months):
             month = np.datetime64(row.first_month, "M") + position
             if np.datetime64("2025-12") <= month <= np.datetime64("2026-05"):
@@ -59,11 +60,21 @@ def test_the_pooled_model_has_every_case_and_does_not_see_the_future(spark, awkw
     assert cases.keys() == expected.keys()
     assert all(case[3:5] == pytest.approx(expected[key]) for key, case in cases.items())
 
-    dearer_from_march = tables.charges.withColumn("cost", F.expr("IF(month >= '202603', cost * 3, cost)"))
-    changed = learning.pooled_spend_model(spark, {"chargeback": dearer_from_march}).where("month <= '2026-03-01'")
+    dearer_from_march = F.col("cost") * F.when(F.col("month") >= "202603", 3).otherwise(1)
+    charges.withColumn("cost", dearer_from_march.cast("decimal(18,6)")).write.parquet(f"{tmp_path}/chargeback.parquet")
+    changed = learning.pooled_spend_model(spark, str(tmp_path)).where(F.col("month") <= "2026-03-01")
     assert all(row.predicted == pytest.approx(cases[row[:3]].predicted) for row in changed.collect())
 
 
+def test_the_pooled_model_is_trained_until_it_finds_the_rule_behind_the_spikes(spark):
+    features = ["recent_mean", "earlier_mean", "last_spend", "recent_median", "half_year_median"]
+    rng = np.random.default_rng(0)
+    values, rule = rng.uniform(50, 150, (3000, 5)), [0.0, 0.3, 0.9, -0.4, 0.2]
+    spend = values @ rule + 500 * (rng.random(3000) < 0.3)
+    cases = spark.createDataFrame(pa.table([*values.T, spend], [*features, "spend"]))
+    assert list(learning.train_pooled_model(cases).values()) == pytest.approx(rule, abs=0.01)
+
+
 def test_with_nothing_to_learn_from_the_pooled_model_is_the_recent_mean(spark, tmp_path):
     months = ["202508", "202509", "202510", "202511", "202512", "202601", "202602"]
     tables = write_company(tmp_path, [("aws", 10, month, 2**step) for step, month in enumerate(months)])
@@ -73,8 +84,8 @@ def test_with_nothing_to_learn_from_the_pooled_model_is_the_recent_mean(spark, t
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, folder):
     shapes = defaultdict(lambda: np.zeros(12))
-    year = own_monthly(Tables(spark, folder), OPEN_MONTH).where("month BETWEEN '2025-06-01' AND '2026-05-01'")
-    for row in year.where("cost > 0").collect():
+    year = own_totals(cost_lines(spark, folder)).where(F.col("month").between("2025-06-01", "2026-05-01"))
+    for row in year.where((F.col("cost") > 0) & F.col("bu_id").isNotNull()).collect():
         shapes[row.csp, row.bu_id][row.month.month - 1] = row.cost
     rows = learning.spend_shape_clusters(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(shapes)
@@ -108,6 +119,18 @@ def test_seasons_are_found_and_forecast_an_unseen_year_better(spark):
         assert np.abs(row.forecast - unseen).mean() < 0.5 * np.abs(textbook.damped_forecast(row.spend) - unseen).mean()
 
 
+def test_chosen_seasons_mostly_win_on_months_that_played_no_part_in_the_choice(spark, medium_tables):
+    earlier = own_series(cost_lines(spark, medium_tables), OPEN_MONTH, 30).withColumns(
+        {"unseen": F.slice("spend", -6, 6), "spend": F.slice("spend", 1, F.size("spend") - 6)}
+    )
+    wins = []
+    for row in with_seasonal_forecast(earlier).collect():
+        if row.model == "seasonal":
+            unseen, damped = np.array(row.unseen), np.clip(textbook.damped_forecast(row.spend, 6), 0, None)
+            wins.append(np.abs(row.forecast[:6] - unseen).sum() < np.abs(damped - unseen).sum())
+    assert len(wins) >= 20 and np.mean(wins) > 0.75
+
+
 def test_without_seasons_or_two_years_the_forecast_is_the_damped_one(spark):
     wave = [100 + 50 * np.sin(2 * np.pi * month / 12) for month in range(23)]
     series = pack_series(monthly_totals(spark, {1: [80] * 30, 2: range(10, 400, 10), 3: [0] * 30, 4: wave}))
@@ -117,8 +140,8 @@ def test_without_seasons_or_two_years_the_forecast_is_the_damped_one(spark):
 
 
 def test_seasonal_forecasts_cover_every_long_series_and_are_used_only_where_they_won(spark, folder):
-    rows = forecasts.forecast_seasonal(spark, folder).collect()
-    damped = {row[:4]: row.forecast for row in forecasts.forecast_damped(spark, folder).collect()}
+    rows = learning.forecast_seasonal(spark, folder).collect()
+    damped = {row[:4]: row.forecast for row in models.forecast_damped(spark, folder).collect()}
     assert sorted(row[:4] for row in rows) == sorted(damped)
     for row in rows:
         assert 0 <= row.forecast < float("inf")
@@ -128,13 +151,15 @@ def test_seasonal_forecasts_cover_every_long_series_and_are_used_only_where_they
             assert row.forecast == pytest.approx(max(damped[row[:4]], 0))
 
 
-def test_estimated_quantiles_are_within_their_rank_error(spark, medium_tables, awkward_tables):
-    charges = Tables(spark, medium_tables).charges.withColumn("month", F.lit("202501"))
-    charges = charges.union(Tables(spark, awkward_tables).charges).repartition(6)
+def test_estimated_quantiles_are_within_their_rank_error(spark, medium_tables, awkward_tables, tmp_path):
+    charges = cost_lines(spark, medium_tables).withColumn("month", F.lit("202501"))
+    charges = charges.union(cost_lines(spark, awkward_tables))
+    charges.repartition(6).write.parquet(f"{tmp_path}/chargeback.parquet")
+    counted = usable_charges(charges.where(F.col("month") != OPEN_MONTH))
     costs = defaultdict(list)
-    for row in counted_charges(charges, OPEN_MONTH).where("cost IS NOT NULL").select("csp", "month", "cost").collect():
+    for row in counted.dropna(subset="cost").select("csp", "month", "cost").collect():
         costs[row.csp, row.month].append(float(row.cost))
-    rows = charge_checks.approx_charge_quartiles(spark, {"chargeback": charges}).collect()
+    rows = approx_charge_quartiles(spark, str(tmp_path)).collect()
     assert {row[:2]: row.charges for row in rows} == {key: len(values) for key, values in costs.items()}
     for row in rows:
         ordered, n = sorted(costs[row[:2]]), row.charges
@@ -143,13 +168,15 @@ def test_estimated_quantiles_are_within_their_rank_error(spark, medium_tables, a
             assert ordered[lowest] <= estimate <= ordered[highest]
 
 
-def test_estimated_unit_counts_are_within_three_percent(spark, medium_tables, awkward_tables):
-    charges = Tables(spark, medium_tables).charges.withColumn("business_unit_id", F.expr("charge_id % 50000"))
-    charges = charges.union(Tables(spark, awkward_tables).charges)
+def test_estimated_unit_counts_are_within_three_percent(spark, medium_tables, awkward_tables, tmp_path):
+    charges = cost_lines(spark, medium_tables).withColumn("business_unit_id", F.expr("charge_id % 50000"))
+    charges = charges.union(cost_lines(spark, awkward_tables))
+    charges.repartition(6).write.parquet(f"{tmp_path}/chargeback.parquet")
+    counted = usable_charges(charges.where(F.col("month") != OPEN_MONTH))
     units = defaultdict(list)
-    for csp, month, unit in counted_charges(charges, OPEN_MONTH).select("csp", "month", "business_unit_id").collect():
+    for csp, month, unit in counted.select("csp", "month", "business_unit_id").collect():
         for period in (f"{month:%Y%m}", f"{month:%Y}", "all") if unit is not None else ():
             units[csp, period].append(unit)
-    rows = charge_checks.approx_active_units(spark, {"chargeback": charges}).collect()
+    rows = approx_active_units(spark, str(tmp_path)).collect()
     assert {row[:2]: row.charges for row in rows} == {key: len(ids) for key, ids in units.items()}
     assert all(row.active_units == pytest.approx(len(set(units[row[:2]])), rel=0.03) for row in rows)

@@ -1,17 +1,28 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from spend_outlook.jobs import loading, task_log
-from spend_outlook.jobs.incremental import ModelStates, MonthlyTotals
-from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery, MergeCounts
-from spend_outlook.plans.rollups import monthly_spend
-from spend_outlook.settings import Smoothing
-from spend_outlook.sources import schemas
-from spend_outlook.sources.tables import Tables
+from spend_outlook import Customer, Customers, RunOptions, Smoothing, Task, read_monthly_spend, schemas
+from spend_outlook.columns import first_day
+from spend_outlook.jobs import tasks
+from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery, MergeCounts, ModelStates, MonthlyTotals
+from spend_outlook.jobs.tables import read_table
 from tests import textbook
-from tests.samples import COSTS, FAILURE, GAP, OPEN_MONTH, bag, failing, frame, monthly_totals
+from tests.samples import (
+    COSTS,
+    FAILURE,
+    GAP,
+    OPEN_MONTH,
+    bag,
+    counted,
+    failing,
+    frame,
+    monthly_totals,
+    stopped_at_commit,
+)
 
 NOW = datetime(2024, 5, 1)
 DELIVERY = [
@@ -27,62 +38,76 @@ DELIVERY = [
 def test_landing_puts_each_line_into_one_store_and_a_run_reads_only_its_provider(spark, company, tmp_path):
     landed = LandedCharges(spark, str(tmp_path))
     for _ in range(2):
-        landed.land(Tables(spark, company).charges)
-    rejects = landed.rejects.read().select("csp", "month", "reason")
+        charges, rows_read = counted(read_table(spark, company, "chargeback"))
+        landed.land(charges)
+        assert rows_read.value == len(COSTS)
+    with stopped_at_commit():
+        landed.land(charges.limit(1))
+
+    rejects = landed.rejects().select("csp", "month", "reason")
     assert bag(rejects) == bag([(None, "202401", "no_provider"), ("aws", None, "no_month")])
-    assert landed.usable.read().count() == len(COSTS) - 2
-    run_input = landed.run_input("aws", OPEN_MONTH)
-    assert run_input.count() == 8
-    assert all("/part=AWS/" in path for path in run_input.inputFiles())
+    assert landed.usable().count() == len(COSTS) - 2
+    assert landed.usable("aws").count() == 9
+    assert all("/provider=AWS/" in path for path in landed.usable("aws").inputFiles())
 
 
 def test_landed_lines_can_be_the_source_of_a_run(spark, company, tmp_path):
-    tables, landed = Tables(spark, company), LandedCharges(spark, str(tmp_path))
-    landed.land(tables.charges)
-    source = {"chargeback": landed.usable.read(), "business_units": tables.units, "bu_hierarchy": tables.hierarchy}
-    assert bag(monthly_spend(spark, source, OPEN_MONTH)) == bag(monthly_spend(spark, company, OPEN_MONTH))
+    landed = LandedCharges(spark, str(tmp_path))
+    landed.land(read_table(spark, company, "chargeback"))
+    source = {table: read_table(spark, company, table) for table in ("business_units", "bu_hierarchy")}
+    source["chargeback"] = landed.usable()
+    customers = Customers([Customer("landed", source, ""), Customer("raw", company, "")])
+    one, other = (read_monthly_spend(spark, customers, name, "aws", RunOptions(OPEN_MONTH)) for name in customers)
+    assert bag(one) == bag(other)
 
 
-def test_rejected_lines_are_stored_as_they_came(spark, tmp_path):
+def test_a_delivery_is_read_once_and_rejected_lines_are_stored_as_they_came(spark, tmp_path):
     delivery = LoadedDelivery(spark, str(tmp_path))
-    delivery.load(frame(spark, DELIVERY, schemas.STAGED_CHARGES))
-    assert bag(delivery.rejects.read()) == bag([(*DELIVERY[4], "bad_month"), (*DELIVERY[5], "no_charge_id")])
-    assert bag(delivery.loaded.read().select("cost")) == bag([(1,), (None,), (Decimal("2.5"),), (30,)])
+    lines, rows_read = counted(frame(spark, DELIVERY, schemas.STAGED_CHARGES))
+    delivery.load(lines)
+    assert rows_read.value == len(DELIVERY)
+    assert bag(delivery.rejects()) == bag([(*DELIVERY[4], "bad_month"), (*DELIVERY[5], "no_charge_id")])
+    loaded = delivery.read().where(F.col("status") == "loaded")
+    assert bag(loaded.select("cost")) == bag([(1,), (None,), (Decimal("2.5"),), (30,)])
 
 
-def test_merging_a_delivery(spark, company, tmp_path, monkeypatch):
+def test_merging_a_delivery(spark, company, tmp_path):
     costs, delivery = CostTable(spark, str(tmp_path)), frame(spark, DELIVERY, schemas.STAGED_CHARGES)
-    costs.create(Tables(spark, company).charges)
-    before = costs.table.folders()
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match=FAILURE):
-        patch.setattr(loading, "upsert", lambda stored, changes, keys: failing(stored, "cost", "cost > 100"))
+    costs.create(read_table(spark, company, "chargeback"))
+    before = costs.versions.partitions()
+    with stopped_at_commit():
         costs.merge(delivery, NOW)
-    assert costs.table.folders() == before
+    assert costs.versions.partitions() == before
 
     assert costs.merge(delivery, NOW) == MergeCounts(updated=2, inserted=1, rejected=2)
-    merged = bag(costs.table.read())
+    merged = bag(costs.read())
     assert {row[0]: row[4] for row in merged if row[-1]} == {6: None, 7: Decimal("2.5"), 500: 30}
     assert merged.total() == len(COSTS) + 1
     assert not [row for row in merged if row[3] == "202402"], "both of February's lines were moved to March"
-    assert costs.table.folders()["202401"] == before["202401"]
+    assert costs.versions.partitions()["period=202401"] == before["period=202401"]
 
     costs.merge(delivery, NOW)
-    assert bag(costs.table.read()) == merged
+    assert bag(costs.read()) == merged
 
 
-def test_a_batch_of_totals_counts_once_and_rewrites_only_its_own_period(spark, tmp_path):
+def test_a_batch_of_totals_counts_once_and_writes_only_its_own_rows_until_they_are_folded(spark, tmp_path):
     schema = "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(18,6)"
     winter, summer = ("AWS", 1, date(2024, 1, 1)), ("AWS", 1, date(2024, 7, 1))
-    first = MonthlyTotals(spark, str(tmp_path))
-    first.add(frame(spark, [(*winter, 2, Decimal(5)), (*summer, 1, None)], schema), 0)
+    totals = MonthlyTotals(spark, str(tmp_path), fold_at=2)
+    totals.add(frame(spark, [(*winter, 2, Decimal(5)), (*summer, 1, None)], schema), 0)
+    earlier = totals.versions.folders()
     for _ in range(2):
         restarted = MonthlyTotals(spark, str(tmp_path))
-        assert restarted.add(frame(spark, [(*summer, 3, Decimal(-1))], schema), 1) == {"2024Q3"}
-    assert bag(first.table.read()) == bag([(*winter, 2, 5, 0, 0), (*summer, 4, -1, 0, 1)])
+        assert restarted.add(frame(spark, [(*summer, 3, Decimal(-1))], schema), 1).count() == 1
+    assert totals.versions.folders()[:-1] == earlier
+    assert bag(totals.read()) == bag([(*winter, 2, 5, 0, 0), (*summer, 4, -1, 0, 1)])
 
+    totals.add(frame(spark, [(*winter, 1, Decimal(1))], schema), 2)
+    assert len(totals.versions.folders()) == 2
+    assert bag(totals.read()) == bag([(*winter, 3, 6, 0, 2), (*summer, 4, -1, 0, 1)])
 
-def test_states_rolled_forward_in_steps_equal_one_fit(spark, tmp_path):
+
+def test_states_rolled_forward_in_steps_equal_one_fit(spark, tmp_path, caplog):
     series = {
         1: [100 + 7 * (month % 5) + month for month in range(16)],
         2: [GAP] * 4 + [5, 9, 4, 8, 3, 7, 2, 6, 1, 5, 9, 4],
@@ -91,9 +116,10 @@ def test_states_rolled_forward_in_steps_equal_one_fit(spark, tmp_path):
     }
     totals, states = monthly_totals(spark, series), ModelStates(spark, str(tmp_path), Smoothing())
     # The last two steps offer months that the states have already seen.
-    for start, end in [("2020-01", "2020-05"), ("2020-06", "2020-12"), ("2020-10", "2021-04"), ("2021-01", "2021-04")]:
-        states.advance(totals.where(f"month BETWEEN '{start}-01' AND '{end}-01'"))
-    rows = states.table.read().collect()
+    for start, end in [("202001", "202005"), ("202006", "202012"), ("202010", "202104"), ("202101", "202104")]:
+        states.advance(totals.where(F.col("month").between(first_day(start), first_day(end))), end)
+    assert "Ignoring 9 totals" in caplog.text
+    rows = states.read().collect()
     assert len(rows) == len(series)
     for row in rows:
         values = [value or 0 for value in (series[2][4:] if row.bu_id == 2 else series[row.bu_id])]
@@ -101,15 +127,49 @@ def test_states_rolled_forward_in_steps_equal_one_fit(spark, tmp_path):
         assert tuple(row.state) == pytest.approx(textbook.smooth(values)[:2])
 
 
+def test_a_month_that_closes_behind_a_prepayment_is_not_lost(spark, tmp_path):
+    closed = [50, 60, 70, 80, 90, 80, 70, 60, 50, 40, 30]
+    totals, states = monthly_totals(spark, {1: [*closed, 45, GAP, 900]}), ModelStates(spark, str(tmp_path), Smoothing())
+    is_december = F.col("month") == date(2020, 12, 1)
+    states.advance(totals.where(~is_december), "202011")
+    assert tuple(states.read().first().state) == pytest.approx(textbook.smooth([*closed, 0, 0, 900])[:2])
+    states.advance(totals.where(is_december), "202012")
+    assert tuple(states.read().first().state) == pytest.approx(textbook.smooth([*closed, 45, 0, 900])[:2])
+
+
 def test_status_messages_apply_all_or_nothing_and_twice_equals_once(spark, awkward_tables, tmp_path, monkeypatch):
-    tables, stored = Tables(spark, awkward_tables), task_log.TaskLog(spark, str(tmp_path))
-    stored.table.overwrite(tables.task_log)
+    log, reports = (read_table(spark, awkward_tables, table) for table in ("task_log", "task_reports"))
+    stored = tasks.TaskLog(spark, str(tmp_path))
+    stored.create(log)
     with monkeypatch.context() as patch, pytest.raises(Exception, match=FAILURE):
-        patch.setattr(task_log, "apply_reports", lambda log, latest: failing(latest, "status", "client_id = 1"))
-        stored.apply(tables.task_reports)
-    assert bag(stored.table.read()) == bag(tables.task_log)
-
-    stored.apply(tables.task_reports)
-    once = bag(stored.table.read())
-    stored.apply(tables.task_reports)
-    assert bag(stored.table.read()) == once != bag(tables.task_log)
+        patch.setattr(tasks, "_with_news", lambda _, latest: failing(latest, "status", F.col("client_id") == 1))
+        stored.apply(reports)
+    assert bag(stored.read()) == bag(log)
+
+    stored.apply(reports)
+    once = bag(stored.read())
+    stored.apply(reports)
+    assert bag(stored.read()) == once != bag(log)
+
+
+def test_statuses_recorded_at_once_are_all_kept_and_rewrite_nothing(spark, tmp_path):
+    path, day = str(tmp_path), date(2024, 5, 1)
+    stored = tasks.TaskLog(spark, path)
+    stored.create(frame(spark, [(99, "other", "Import", "prod", day, "started", None, NOW)], schemas.TASK_LOG))
+    untouched = stored.runs.folders()
+
+    def record(client, status):
+        tasks.TaskLog(spark, path).record(Task(path, client), "name", day, status)
+
+    for status in ("started", "failed", "success"):
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(record, range(16), [status] * 16))
+        expected = bag([(99, "started"), *((client, status) for client in range(16))])
+        assert bag(stored.read().select("client_id", "status")) == expected
+    assert stored.runs.folders() == untouched
+
+    stored.apply(frame(spark, [], schemas.TASK_REPORTS))
+    assert bag(stored.read().select("client_id", "status")) == expected
+    assert not [file for file in stored.read().inputFiles() if "/statuses/" in file]
+    record(16, "started")
+    assert stored.read().count() == 18

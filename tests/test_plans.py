@@ -3,9 +3,20 @@
 import re
 
 import pytest
-
-from spend_outlook.plans import accuracy, charge_checks, coherence, forecasts, history, reports, rollups, runs, stages
-from spend_outlook.sources.tables import Tables
+from pyspark.sql import functions as F
+
+from spend_outlook.analysis import (
+    accuracy,
+    charges,
+    learning,
+    models,
+    planning,
+    published,
+    reconciliation,
+    rollup,
+    series,
+)
+from spend_outlook.jobs import stages
 
 
 @pytest.fixture
@@ -35,22 +46,22 @@ def explained(rows, capsys):
     "query",
     [
         stages.output_rows,
-        rollups.monthly_spend,
-        rollups.spend_reconciliation,
-        rollups.top_members,
-        history.clean_history,
-        history.series_profile,
-        forecasts.forecast_guarded,
-        forecasts.forecast_seasonal,
-        forecasts.spend_anomalies,
-        runs.forecast_as_of,
-        runs.forecast_revision,
-        coherence.forecast_bottom_up,
+        rollup.monthly_spend,
+        rollup.spend_reconciliation,
+        rollup.top_members,
+        series.clean_history,
+        series.series_profile,
+        models.forecast_guarded,
+        learning.forecast_seasonal,
+        models.spend_anomalies,
+        planning.forecast_as_of,
+        planning.forecast_revision,
+        reconciliation.forecast_bottom_up,
         accuracy.forecast_vs_billed,
         accuracy.backtest_rolling_origin,
-        reports.annual_outlook,
-        reports.top_growth_units,
-        charge_checks.charge_quality,
+        published.annual_outlook,
+        published.top_growth_units,
+        charges.charge_quality,
     ],
 )
 def test_plans_stay_distributed_and_in_the_jvm(spark, small_tables, large_tables, capsys, query):
@@ -71,21 +82,32 @@ def test_the_forecast_reads_four_columns_of_the_cost_lines_once(spark, small_tab
     assert "Not(EqualTo(month,202606))" in scan
 
 
-@pytest.mark.parametrize("query", [rollups.unit_catalog, runs.misdated_horizons, charge_checks.approx_heavy_units])
+@pytest.mark.parametrize("query", [rollup.unit_catalog, planning.misdated_horizons, charges.approx_heavy_units])
 def test_counting_queries_read_the_cost_lines_once_and_not_their_cost(spark, small_tables, large_tables, capsys, query):
     (scan,) = scans_of_cost_lines(query(spark, small_tables), capsys)
     assert "cost#" not in scan
 
 
 def test_a_root_with_most_members_is_split_over_several_tasks(spark, small_tables, large_tables, capsys):
-    tables = Tables(spark, small_tables)
-    hierarchy = tables.hierarchy.union(spark.range(50_000, numPartitions=6).selectExpr("4", "id"))
-    source = {"chargeback": tables.charges, "business_units": tables.units, "bu_hierarchy": hierarchy}
-    rows = rollups.monthly_spend(spark, source)
+    large_root = spark.range(50_000, numPartitions=6).select(F.lit(4), "id")
+    hierarchy = stages.hierarchy_rows(spark, small_tables).union(large_root)
+    own = rollup.own_totals(stages.cost_lines(spark, small_tables))
+    rows = rollup.roll_up(own, stages.unit_register(spark, small_tables), hierarchy)
     rows.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[root_bu_id", explained(rows, capsys))
 
 
-@pytest.mark.parametrize("query", [rollups.top_members, reports.top_growth_units])
+@pytest.mark.parametrize("query", [rollup.top_members, published.top_growth_units])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, capsys, query):
     assert re.search("WindowGroupLimit .* Partial", explained(query(spark, small_tables), capsys))
+
+
+@pytest.mark.parametrize("query", [stages.horizon_months, stages.horizon_labels])
+def test_listing_the_forecast_months_fits_no_model(spark, small_tables, capsys, query):
+    assert "lambdafunction" not in explained(query(spark, small_tables), capsys)
+
+
+def test_the_preview_picks_its_series_before_it_fits_them(spark, small_tables):
+    fitted_from = stages.first_output_rows(spark, small_tables).inputFiles()
+    series_to_fit = spark.read.parquet(*fitted_from)
+    assert series_to_fit.count() == 5 and "forecast" not in series_to_fit.columns

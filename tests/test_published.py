@@ -1,11 +1,16 @@
-"""Swapping a provider's rows, with the same expectations of a folder and of a SQL database."""
+"""Swapping a provider's rows, with the same expectations of a folder, a catalog table and a SQL database."""
 
-import pytest
+from uuid import uuid4
 
-from spend_outlook.errors import NoRowsError, PublishError
-from spend_outlook.sources.database import Database, embedded_database
-from spend_outlook.sources.published import Swap, open_published
-from spend_outlook.sources.schemas import PUBLISHED
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from spend_outlook.errors import NoRowsError, PublishError, SettingsError
+from spend_outlook.jobs.forecast import repair
+from spend_outlook.jobs.tables import Swap, Transaction, embedded_database, open_published
+from spend_outlook.schemas import PUBLISHED
+from spend_outlook.settings import Catalog
 from tests.samples import FAILURE, bag, failing, frame
 
 OLD = [("GCP", 1, "202312", 1.0, False), ("GCP", 1, "202312", 1.0, False), ("GCP", 2, "202401", 2.0, True)]
@@ -19,10 +24,19 @@ def database(spark):
         yield embedded
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "catalog", "database"])
 def published(request, spark, tmp_path):
-    table = open_published(spark, str(tmp_path) if request.param == "folder" else request.getfixturevalue("database"))
-    table.create(frame(spark, OLD + OTHERS, PUBLISHED))
+    rows = frame(spark, OLD + OTHERS, PUBLISHED)
+    if request.param == "folder":
+        table = open_published(spark, str(tmp_path))
+        table.overwrite(rows)
+    elif request.param == "database":
+        table = open_published(spark, request.getfixturevalue("database"))
+        table.create(rows)
+    else:
+        name = f"outlook_{uuid4().hex}"
+        rows.write.saveAsTable(name)
+        table = open_published(spark, Catalog("default", {"published_forecast": name}))
     return table
 
 
@@ -48,32 +62,64 @@ def test_refused_and_failed_writes_leave_the_old_rows(spark, published):
     with pytest.raises(PublishError):
         published.replace(["GCP"], frame(spark, NEW + OTHERS, PUBLISHED))
     with pytest.raises(Exception, match=FAILURE):
-        published.replace(["GCP"], failing(frame(spark, NEW, PUBLISHED), "spend", "forecast_flag"))
+        published.replace(["GCP"], failing(frame(spark, NEW, PUBLISHED), "spend", F.col("forecast_flag")))
     assert bag(published.read()) == bag(OLD + OTHERS)
 
 
 def test_a_load_that_the_database_rejects_undoes_the_removal(spark, database):
     published = open_published(spark, database)
     published.create(frame(spark, OLD, PUBLISHED))
-    with database.transaction(spark) as transaction:
+    with Transaction(spark, database) as transaction:
         transaction.execute("ALTER TABLE published_forecast ADD CONSTRAINT no_credit CHECK (spend >= 0)")
     with pytest.raises(Exception, match="NO_CREDIT"):
         published.replace(["GCP"], frame(spark, NEW, PUBLISHED))
     assert bag(published.read()) == bag(OLD)
-    with database.transaction(spark) as transaction:
+    with Transaction(spark, database) as transaction:
         assert transaction.count("sys.systables WHERE tabletype = 'T'") == 1
 
 
-class EveryTaskRunsTwice(Database):
-    """As when executors are lost between committing their rows and reporting that."""
+def test_repairing_twice_equals_repairing_once(published):
+    assert repair(published) == 3
+    repaired = bag(published.read())
+    assert repair(published) == 0
+    assert bag(published.read()) == repaired == bag([*OLD[1:], *OTHERS[1:-1]])
+
+
+@pytest.mark.parametrize(("file_format", "partitioning"), [("parquet", None), ("orc", "csp")])
+def test_another_programs_catalog_table_stays_an_ordinary_one(spark, file_format, partitioning):
+    name, theirs = f"outlook_{uuid4().hex}", [*OLD, OTHERS[0], OTHERS[-1]]
+    noted = frame(spark, theirs, PUBLISHED).select(F.lit("theirs").alias("note"), *reversed(PUBLISHED.names))
+    noted.write.saveAsTable(name, file_format, partitionBy=partitioning)
+    published = open_published(spark, Catalog("default", {"published_forecast": name}))
+
+    def seen_by_name():
+        return bag(spark.newSession().table(name).select(*PUBLISHED.names, "note"))
+
+    with pytest.raises(Exception, match=FAILURE):
+        published.replace(["GCP"], failing(frame(spark, NEW, PUBLISHED), "spend", F.col("forecast_flag")))
+    assert seen_by_name() == bag((*row, "theirs") for row in theirs)
+
+    new = [*NEW, ("O'CLOUD", 1, "202402", 1.0, True)]
+    for _ in range(2):
+        assert published.replace(["GCP", "O'CLOUD"], frame(spark, new, PUBLISHED)) == Swap(removed=3, added=3)
+    assert seen_by_name() == bag([*((*row, "theirs") for row in theirs[3:]), *((*row, None) for row in new)])
+
 
-    def insert(self, rows, table):
-        super().insert(rows, table)
-        super().insert(rows, table)
+def test_a_missing_catalog_table_is_refused(spark):
+    with pytest.raises(SettingsError, match="no table default.published_forecast"):
+        open_published(spark, Catalog("default"))
 
 
-def test_repeated_tasks_do_not_double_rows(spark, database):
-    published = open_published(spark, EveryTaskRunsTwice(database.url))
+def test_repeated_tasks_do_not_double_rows(spark, database, monkeypatch):
+    insert = DataFrameWriter.jdbc
+
+    def insert_twice(*arguments):
+        """As when executors are lost between committing their rows and reporting that."""
+        insert(*arguments)
+        insert(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
+    published = open_published(spark, database)
     published.create(frame(spark, OLD + OTHERS, PUBLISHED))
     assert published.replace(["GCP"], frame(spark, NEW, PUBLISHED)) == Swap(removed=3, added=2)
     assert bag(published.read()) == bag(NEW + OTHERS)

@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spend_outlook.operators.ranking import exact_median, number_rows, top_rows
-from spend_outlook.plans.reports import forecast_report
+from spend_outlook.analysis import accuracy
+from spend_outlook.jobs.reports import forecast_report
+from spend_outlook.ranking import number_rows, total_before
 from tests.samples import PUBLISHED, bag, frame, write_company
 
 
@@ -16,7 +17,8 @@ def uncoalesced(spark):
 
 
 def test_rows_are_numbered_across_ranges_and_copies_are_spread_out(spark, uncoalesced):
-    values = spark.range(8000, numPartitions=16).selectExpr("id", "IF(id % 2 = 0, 500, (id * 7919) % 1000) AS value")
+    value = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") * 7919 % 1000)
+    values = spark.range(8000, numPartitions=16).withColumn("value", value)
     numbered, count = number_rows(values, ["value", "id"], "row_no")
     rows = numbered.withColumn("range", F.spark_partition_id()).collect()
     assert count == 8000
@@ -37,10 +39,18 @@ def test_numbering_nothing(spark):
     assert (numbered.collect(), count) == ([], 0)
 
 
-def test_top_rows_break_ties_and_keep_small_groups(spark):
-    rows = frame(spark, [("a", 1, 5), ("a", 2, 9), ("a", 3, 5), ("b", 4, 0)], "kind STRING, id INT, score INT")
-    top = top_rows(rows, ["kind"], [F.desc("score"), "id"], 2, "place").select("id", "place")
-    assert bag(top) == bag([(2, 1), (1, 2), (4, 1)])
+def test_totals_run_through_all_blocks_of_a_group(spark):
+    number = F.col("id")
+    rows = spark.range(60).withColumns({"key": number % 2, "coarse": F.floor(number / 20), "fine": F.floor(number / 5)})
+    totals = total_before(rows, "id", "key", ["coarse", "fine", "id"], "before")
+    assert bag(totals.select("id", "before")) == bag((i, sum(range(i % 2, i, 2))) for i in range(60))
+
+
+def test_a_median_outside_its_bracket_raises(spark, monkeypatch):
+    monkeypatch.setattr(accuracy, "_BRACKET", [0.1, 0.2])
+    rows = spark.range(30_000).select(F.lit("all").alias("kind"), F.col("id").cast("double"))
+    with pytest.raises(Exception, match="missed a median"):
+        accuracy.exact_median(rows, ["kind"], "id", "median").collect()
 
 
 def test_medians_are_exact_for_groups_of_any_size_and_shape(spark, uncoalesced):
@@ -54,5 +64,6 @@ def test_medians_are_exact_for_groups_of_any_size_and_shape(spark, uncoalesced):
         "split in the middle": [*[1.0] * 10_000, *[1000.0] * 10_000],
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("two", None)]
-    medians = exact_median(frame(spark, rows, "kind STRING, value DOUBLE").repartition(7), ["kind"], "value", "median")
+    values = frame(spark, rows, "kind STRING, value DOUBLE").repartition(7)
+    medians = accuracy.exact_median(values, ["kind"], "value", "median")
     assert dict(medians.collect()) == {name: np.median(values) for name, values in groups.items()}

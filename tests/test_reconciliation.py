@@ -1,11 +1,14 @@
 import numpy as np
 import pytest
 
-from spend_outlook.functions.months import first_day
-from spend_outlook.plans.coherence import forecast_reconciled
-from spend_outlook.plans.common import OPEN_MONTH
-from spend_outlook.sources.tables import Tables
-from tests.samples import write_company
+from spend_outlook.analysis import reconciliation
+from spend_outlook.analysis.reconciliation import forecast_reconciled
+from spend_outlook.columns import first_day
+from spend_outlook.errors import SpendOutlookError
+from spend_outlook.jobs.stages import hierarchy_pairs
+from spend_outlook.schemas import HIERARCHY
+from spend_outlook.settings import OPEN_MONTH
+from tests.samples import frame, write_company
 
 
 class Problem:
@@ -37,16 +40,23 @@ class Problem:
         return (((forecasts - self.base) / self._scale) ** 2).sum()
 
     def optimum(self):
-        return self.summing @ np.linalg.lstsq(self.summing / self._scale, self.base / self._scale)[0]
+        """The non-negative least-squares solution, by exact minimisation along one member at a time."""
+        design, own = self.summing / self._scale, self.base[self.own].copy()
+        gram, target = design.T @ design, design.T @ (self.base / self._scale)
+        for _ in range(300):
+            for member, row in enumerate(gram):
+                own[member] = np.maximum(own[member] + (target[member] - row @ own) / row[member], 0)
+        return self.summing @ own
 
 
 def problems(spark, folder, **arguments):
     rows = forecast_reconciled(spark, folder, **arguments).collect()
-    pairs = {tuple(pair) for pair in Tables(spark, folder).hierarchy.dropna().collect()}
+    pairs = {tuple(pair) for pair in hierarchy_pairs(spark, folder).collect()}
     return [Problem([row for row in rows if row.csp == provider], pairs) for provider in {row.csp for row in rows}]
 
 
-def test_the_result_is_the_least_squares_solution_even_with_loops_and_second_owners(spark, awkward_tables):
+def test_the_result_is_the_least_change_even_with_loops_and_second_owners(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(reconciliation, "_MEMBERS_PER_SALT", 1)
     for problem in problems(spark, awkward_tables, tolerance=1e-8):
         assert problem.reconciled == pytest.approx(problem.summed(problem.reconciled), abs=1e-6)
         assert problem.reconciled == pytest.approx(problem.optimum(), abs=0.01)
@@ -56,6 +66,7 @@ def test_the_default_tolerance_adds_up_exactly_and_comes_close_to_the_least_chan
     made = least = bottom_up = 0
     for problem in problems(spark, small_tables):
         assert problem.reconciled == pytest.approx(problem.summed(problem.reconciled), abs=1e-6)
+        assert problem.reconciled.min() >= 0
         made += problem.change(problem.reconciled)
         least += problem.change(problem.optimum())
         bottom_up += problem.change(problem.summed(problem.base))
@@ -67,3 +78,10 @@ def test_forecasts_that_add_up_already_are_left_alone(spark, tmp_path, costs):
     rows = forecast_reconciled(spark, write_company(tmp_path, costs)).collect()
     assert bool(rows) == bool(costs)
     assert all(row.reconciled_forecast == pytest.approx(row.base_forecast) for row in rows)
+
+
+def test_a_forecast_that_is_not_finite_stops_the_search(spark, tmp_path):
+    rows = [("AWS", 1, "Own", [float("nan")]), ("AWS", 2, "BU Level", [5.0])]
+    base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
+    with pytest.raises(SpendOutlookError, match="not finite"):
+        reconciliation.reconcile(base, frame(spark, [(2, 1)], HIERARCHY), 1, 1e-3, str(tmp_path))

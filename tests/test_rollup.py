@@ -1,13 +1,18 @@
+import random
 from datetime import date
+from decimal import Decimal
+from fractions import Fraction
 
-from spend_outlook.plans.rollups import monthly_spend
-from spend_outlook.plans.stages import output_rows
+from pyspark.sql import functions as F
+
+from spend_outlook.analysis.rollup import allocate_shared_cost, monthly_spend
+from spend_outlook.jobs.stages import output_rows
 from tests.samples import COSTS, HIERARCHY, OPEN_MONTH, write_company
 
 
 def spend_by_unit(spark, folder):
     spend = {}
-    for row in monthly_spend(spark, folder, OPEN_MONTH).where("csp = 'AWS'").collect():
+    for row in monthly_spend(spark, folder, OPEN_MONTH).where(F.col("csp") == "AWS").collect():
         spend.setdefault(row.bu_id, {})[row.month] = row.monthly_spent
     return spend
 
@@ -34,6 +39,21 @@ def test_a_null_member_gets_neither_the_company_total_nor_charges_without_a_unit
 
 def test_a_prepayment_moves_the_horizon_and_makes_the_open_month_a_zero(spark, tmp_path):
     folder = write_company(tmp_path, [*COSTS, ("aws", 11, "202405", 10)])
-    rows = output_rows(spark, folder, OPEN_MONTH).where("csp = 'AWS'").collect()
+    rows = output_rows(spark, folder, OPEN_MONTH).where(F.col("csp") == "AWS").collect()
     assert {(row.spend, row.forecast_flag) for row in rows if row.year_month == OPEN_MONTH} == {(0, False)}
     assert min(row.year_month for row in rows if row.forecast_flag) == "202406"
+
+
+def test_shares_are_exact_to_the_millionth_for_tiny_and_huge_pools(spark, tmp_path):
+    rng, most = random.Random(0), Decimal("999999999999.999999")
+    weights = {unit: Decimal(rng.randrange(1, 10**18)) / 10**6 for unit in range(700)}
+    pools = {"A": [Decimal("0.000005")], "B": [Decimal(-100)], "C": [most] * 500, "D": [-most] * 500}
+    costs = [(csp, unit, "202401", cost) for csp in pools for unit, cost in weights.items()]
+    costs += [(csp, None, "202401", cost) for csp, lines in pools.items() for cost in lines]
+    folder = write_company(tmp_path, costs, business_units=[(unit, None, None, False) for unit in weights])
+    rows = allocate_shared_cost(spark, folder).collect()
+    for csp, lines in pools.items():
+        shares = {row.bu_id: row.shared_cost for row in rows if row.csp == csp}
+        assert sum(shares.values()) == sum(lines)
+        rate = Fraction(sum(lines)) / Fraction(sum(weights.values()))
+        assert all(abs(Fraction(shares[unit]) - rate * Fraction(own)) < 1e-6 for unit, own in weights.items())

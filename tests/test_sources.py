@@ -1,85 +1,125 @@
-from datetime import datetime
+"""Reading a customer's tables from folders, DataFrames, a catalog and a database."""
+
+from datetime import UTC, datetime
 from decimal import Decimal
-from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from spend_outlook.errors import SchemaError, SettingsError
-from spend_outlook.plans.rollups import monthly_spend
-from spend_outlook.sources import schemas
-from spend_outlook.sources.database import Database, embedded_database
-from spend_outlook.sources.partitions import BY_PROVIDER, provider_partition
-from spend_outlook.sources.scratch import materialize, shared_folder
-from spend_outlook.sources.tables import Catalog, Tables
+from spend_outlook import Catalog, Customer, Customers, Database, RunOptions, read_monthly_spend, schemas
+from spend_outlook.analysis.rollup import monthly_spend
+from spend_outlook.errors import MalformedMonthError, NoRowsError, SchemaError, SettingsError
+from spend_outlook.jobs import tables
+from spend_outlook.jobs.tables import Transaction, embedded_database, provider_key, provider_partition, read_table
 from tests.awkward import ODD_PROVIDERS, PROVIDERS
-from tests.samples import HIERARCHY, OPEN_MONTH, bag, frame, write_company
+from tests.samples import COSTS, HIERARCHY, OPEN_MONTH, bag, frame, write_company
+
+INPUTS = ("chargeback", "business_units", "bu_hierarchy")
+
+
+def spend_of(spark, source, provider="aws"):
+    customers = Customers([Customer("acme", source, "")])
+    return read_monthly_spend(spark, customers, "ACME", provider, RunOptions(OPEN_MONTH))
 
 
 def test_a_missing_column_fails_even_if_the_table_was_read_before(spark, tmp_path):
     folder = write_company(tmp_path)
-    assert Tables(spark, folder).hierarchy.count() == len(HIERARCHY)
+    assert read_table(spark, folder, "bu_hierarchy").count() == len(HIERARCHY)
     pq.write_table(pa.table({"root_bu_id": [1]}), tmp_path / "bu_hierarchy.parquet")
     with pytest.raises(SchemaError, match="bu_hierarchy lacks the columns bu_id"):
-        Tables(spark, folder).read("bu_hierarchy")
+        read_table(spark, folder, "bu_hierarchy")
 
 
 def test_other_spellings_and_types_are_converted_without_rounding_costs(spark):
     schema = "CHARGE_ID INT, CSP STRING, BUSINESS_UNIT_ID INT, MONTH INT, COST DOUBLE, LOADED_AT STRING, NOTE STRING"
     rows = [(1, "aws", 2, 202401, cost, "2024-02-01", "") for cost in (1e-9, float("nan"))]
-    charges = Tables(spark, {"chargeback": frame(spark, rows, schema)}).charges
+    charges = schemas.conform(frame(spark, rows, schema), "chargeback")
     assert charges.columns == schemas.CHARGES.names
     assert bag(charges.select("month", "cost")) == bag([("202401", 1e-9), ("202401", None)])
 
 
 def test_costs_stored_as_text_are_read_leniently(spark, company):
-    lines = Tables(spark, company).charges.limit(2)
-    text = lines.selectExpr("* EXCEPT (cost)", "IF(charge_id = 0, '2.5', 'n/a') AS cost")
-    assert bag(Tables(spark, {"chargeback": text}).charges.select("cost")) == bag([(Decimal("2.5"),), (None,)])
+    lines = read_table(spark, company, "chargeback").limit(2)
+    text = lines.withColumn("cost", F.when(F.col("charge_id") == 0, "2.5").otherwise("n/a"))
+    assert bag(schemas.conform(text, "chargeback").select("cost")) == bag([(Decimal("2.5"),), (None,)])
 
 
 def test_times_with_a_zone_are_read_as_utc(spark, company):
-    lines = Tables(spark, company).charges
-    zoned = lines.selectExpr("* EXCEPT (loaded_at)", "TIMESTAMP '2024-05-01 01:30:00+02:00' AS loaded_at")
-    assert Tables(spark, {"chargeback": zoned}).charges.first().loaded_at == datetime(2024, 4, 30, 23, 30)
+    moment = datetime(2024, 4, 30, 23, 30)
+    zoned = read_table(spark, company, "chargeback").withColumn("loaded_at", F.lit(moment.replace(tzinfo=UTC)))
+    assert schemas.conform(zoned, "chargeback").first().loaded_at == moment
+
+
+def test_jobs_run_on_catalog_tables_in_several_schemas(spark, company):
+    for schema in ("finance", "people"):
+        spark.sql(f"CREATE SCHEMA {schema}")
+    catalog = Catalog("finance", {"chargeback": "lines", "business_units": "people.units"})
+    with pytest.raises(SettingsError, match="no table finance.lines"):
+        spend_of(spark, catalog)
+    for table, name in zip(INPUTS, ("finance.lines", "people.units", "finance.bu_hierarchy"), strict=True):
+        read_table(spark, company, table).write.saveAsTable(name)
+    assert bag(spend_of(spark, catalog)) == bag(monthly_spend(spark, company, OPEN_MONTH).where(F.col("csp") == "AWS"))
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, tmp_path_factory):
+    costs = [*COSTS, ("aws ", 10, "202401", 7), ("o'cloud", 20, "202401", 3), ("azure", 10, f"{OPEN_MONTH} ", 1)]
+    pairs = [*HIERARCHY, (None, 5), (-(2**63), None), *((3 * unit, 0) for unit in range(100, 700))]
+    folder = write_company(tmp_path_factory.mktemp("warehouse"), costs, bu_hierarchy=pairs)
+    with embedded_database(spark) as embedded:
+        for table in INPUTS:
+            rows = read_table(spark, folder, table)
+            rows.write.jdbc(embedded.url, f"quoted_{table}")
+            columns = [
+                f'CAST("{name}" AS VARCHAR(99))' if kind == "string" else f'"{name}"' for name, kind in rows.dtypes
+            ]
+            with Transaction(spark, embedded) as transaction:
+                view = f"own_{table} ({', '.join(rows.columns)})"
+                transaction.execute(f"CREATE VIEW {view} AS SELECT {', '.join(columns)} FROM quoted_{table}")
+        yield Database(embedded.url, tables={table: f"own_{table}" for table in INPUTS}, connections=3), folder
 
 
-def test_queries_run_on_catalog_tables(spark, company):
-    spark.sql("CREATE DATABASE finance")
-    for table in ("chargeback", "business_units", "bu_hierarchy"):
-        Tables(spark, company).read(table).write.saveAsTable(f"finance.{table}")
-    assert bag(monthly_spend(spark, Catalog("finance"), OPEN_MONTH)) == bag(monthly_spend(spark, company, OPEN_MONTH))
+def test_a_database_table_is_read_whole_and_evenly_despite_an_outlying_id(spark, warehouse):
+    database, folder = warehouse
+    hierarchy = read_table(spark, database, "bu_hierarchy")
+    assert bag(hierarchy) == bag(read_table(spark, folder, "bu_hierarchy"))
+    sizes = bag(hierarchy.select(F.spark_partition_id())).values()
+    assert len(sizes) == 3 and max(sizes) < 0.6 * sum(sizes)
 
 
-def test_a_database_table_is_read_whole_over_several_connections(spark):
-    pairs = [*HIERARCHY, (None, 5), (-3, None)]
-    with embedded_database(spark) as embedded:
-        frame(spark, pairs, schemas.HIERARCHY).write.jdbc(embedded.url, "quoted")
-        with embedded.transaction(spark) as transaction:
-            transaction.execute("CREATE VIEW unit_tree (root_bu_id, bu_id) AS SELECT * FROM quoted")
-        hierarchy = Tables(spark, Database(embedded.url, tables={"bu_hierarchy": "unit_tree"}, connections=3)).hierarchy
-        assert hierarchy.rdd.getNumPartitions() == 3
-        assert bag(hierarchy) == bag(pairs)
+def test_other_providers_and_the_open_month_never_leave_the_database(spark, warehouse, monkeypatch):
+    fetch, fetched = tables._fetch, {}
+    monkeypatch.setattr(tables, "_fetch", lambda *arguments: fetched.setdefault(arguments[2], fetch(*arguments)))
+    database, folder = warehouse
+    assert bag(spend_of(spark, database, "aWs")) == bag(spend_of(spark, folder))
+    assert bag(fetched["chargeback"].select("csp", "month")) == bag((csp, month) for csp, _, month, _ in COSTS[:8])
+
+
+def test_quotes_in_a_provider_are_only_text(spark, warehouse):
+    database, _ = warehouse
+    assert {row.monthly_spent for row in spend_of(spark, database, "O'Cloud").collect()} == {3}
+    # Made-up attempts to widen the query.
+    with pytest.raises(NoRowsError):
+        spend_of(spark, database, "x.' OR 'a' <> '")
+    with pytest.raises(SettingsError):
+        spend_of(spark, database, "x\\' OR 1 = 1 --")
+
+
+def test_a_month_that_the_database_takes_for_the_open_one_is_still_malformed(spark, warehouse):
+    with pytest.raises(MalformedMonthError):
+        spend_of(spark, warehouse[0], "azure")
 
 
 def test_spark_and_python_name_a_providers_partition_alike(spark):
     providers = [*PROVIDERS, *ODD_PROVIDERS[1:], "AWS\n", "straße"]
-    named = dict(frame(spark, [(name,) for name in providers], "csp STRING").selectExpr("csp", BY_PROVIDER).collect())
+    keys = frame(spark, [(name,) for name in providers], "csp STRING").select("csp", provider_key(F.col("csp")))
+    named = {name: f"provider={key}" for name, key in keys.collect()}
     assert named == {name: provider_partition(name) for name in providers}
     assert len({partition.lower() for partition in named.values()}) == len(providers)
 
 
-def test_working_tables_lie_in_the_configured_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in materialize(spark.range(3), "numbers").inputFiles())
-
-
-def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={}, sparkContext=context)
-    with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
-    with pytest.raises(SettingsError, match="embedded"), embedded_database(cluster):
-        pass
+def test_a_flood_of_providers_is_refused_instead_of_collected(spark):
+    with pytest.raises(SchemaError, match="csp"):
+        schemas.collect_providers(spark.range(schemas.MAX_PROVIDERS + 1).toDF("csp"))
