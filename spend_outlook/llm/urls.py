@@ -4,9 +4,9 @@ Host names such as ``bestcasinobonus`` are first split into their most probable
 any size: each host's substrings are joined with it, and the Viterbi search for one host sees only the words that occur
 in it.
 
-The classifier needs no hand-labelled URLs. It learns from all of them: one that a rule fits is labelled by that rule,
-and any other by whether its segmented host has a word of a short list. From there it picks up the words that keep
-company with the listed ones.
+The classifier needs no hand-labelled URLs. It learns from all of them: the bad examples are those that a rule blocks,
+and those whose segmented host has a word of a short list. From there it picks up the words that keep company with the
+listed ones.
 """
 
 import math
@@ -33,6 +33,9 @@ _UNWANTED_COUNT = 100
 # No label of a valid host name is longer. A longer run of letters is read in pieces of this length.
 _LONGEST_NAME = 63
 
+# The last of several labels, before any port. It is one word, whatever shorter ones it may look like.
+_TOP_LEVEL_DOMAIN = r"\.(\p{L}++)\.?(?::\d*+)?\z"
+
 # Tokens are hashed to this many features, which fixes the size of the model at 8 MB.
 _FEATURES = 2**20
 
@@ -121,7 +124,8 @@ def judge_urls(
     features = F.concat(hashed(F.col("host_words"), "host"), hashed(path_words, "path"))
     urls = spark.read.parquet(result).withColumns({"features": features, "fitting": _longest_rule(rules)})
 
-    label = F.coalesce(F.col("fitting.verdict") == "block", F.arrays_overlap("host_words", listed))
+    # A rule that lets a whole domain through must not teach the model that the unwanted words in it are harmless.
+    label = F.col("fitting.verdict").eqNullSafe("block") | F.arrays_overlap("host_words", listed)
     scored = urls.withColumn("block_probability", _naive_bayes(urls.select("features", label.alias("blocked"))))
     guess = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     verdict = F.coalesce("fitting.verdict", guess).alias("verdict")
@@ -145,9 +149,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
 def _segment_hosts(hosts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the ``host_words`` of each distinct host. Digits and punctuation only part words."""
     log_total = math.log(dictionary.agg(F.sum("count")).first()[0] or 1)
-    named = hosts.withColumns(
-        {"owner": F.xxhash64("host"), "names": F.regexp_extract_all("host", F.lit(rf"\p{{L}}{{1,{_LONGEST_NAME}}}"), 0)}
-    )
+    lower_labels = F.regexp_replace("host", _TOP_LEVEL_DOMAIN, "")
+    letter_runs = F.regexp_extract_all(lower_labels, F.lit(rf"\p{{L}}{{1,{_LONGEST_NAME}}}"), 0)
+    named = hosts.withColumns({"owner": F.xxhash64("host"), "names": letter_runs})
     substrings = (
         named.select("owner", F.explode(F.array_distinct("names")).alias("name"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
@@ -175,7 +179,8 @@ def _segment_hosts(hosts: DataFrame, dictionary: DataFrame) -> DataFrame:
             segmented.append([word for name in names for word in viterbi(name, own_costs, log_total + 1)])
         return pa.array(segmented, pa.list_(pa.string()))
 
-    return named.join(costs, "owner", "left").select(*hosts.columns, segment("names", "costs").alias("host_words"))
+    host_words = F.concat(segment("names", "costs"), F.regexp_extract_all("host", F.lit(_TOP_LEVEL_DOMAIN)))
+    return named.join(costs, "owner", "left").select(*hosts.columns, host_words.alias("host_words"))
 
 
 def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str]:

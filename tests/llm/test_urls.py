@@ -67,6 +67,28 @@ def test_words_that_keep_company_with_listed_ones_block_other_hosts(spark):
         assert row.block_probability == pytest.approx(block / (allow + block))
 
 
+def test_the_top_level_domain_is_never_split(spark):
+    cases = {
+        "http://comet.com/": ["co", "m", "et", "com"],
+        "http://net.net.:8080/": ["n", "et", "net"],
+        "http://net/": ["n", "et"],
+        "http://10.0.0.1/": [],
+    }
+    judged = judge_urls(pages(spark, cases), dictionary(spark, "co m n et"))
+    assert [row.host_words for row in sorted(judged.collect())] == list(cases.values())
+
+
+def test_a_broad_allow_rule_does_not_make_unwanted_words_look_good(spark):
+    urls = ["http://casino.test/", *["http://casino.org/"] * 20, *["http://garden.org/", "http://garden.test/"] * 10]
+    judged = judge_urls(pages(spark, urls), dictionary(spark, "garden"), [Rule("allow", "org")])
+    assert dict(rows_of(judged, "host", "verdict")) == {
+        "casino.org": "allow",
+        "casino.test": "block",
+        "garden.org": "allow",
+        "garden.test": "allow",
+    }
+
+
 @given(st.text("abc", min_size=1, max_size=8), st.dictionaries(st.text("abc", min_size=1, max_size=3), st.floats(1, 9)))
 def test_no_split_is_cheaper_than_the_one_found(name, costs):
     def cost(words):
