@@ -154,8 +154,8 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, and only A to Z are lower-cased. ``tile_side`` and ``cell_shingles``
     bound the memory of a task and don't affect the result.
 
-    A null or wordless text has no shingles and no links. Texts of any length are read whole. Rows with the same id
-    are one document, which has the links of all their texts. A row without an id is linked with nothing, has a null
+    A null or wordless text has no shingles and no links. Texts of any length are read whole. Other rows with the same
+    id are one document, which has the links of all their texts. A row without an id is linked with nothing, has a null
     component_id, and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     spark, result = docs.sparkSession, scratch_folder(docs.sparkSession, "near-duplicates")
@@ -166,9 +166,9 @@ def near_duplicate_groups(
         # Sign every text, and let the first document with each shingle set stand for all.
         _sketch(texts, minhash, keep_sets=False).write.parquet(f"{work}/sketches")
         sketches = spark.read.parquet(f"{work}/sketches").withColumn("salt", salt_of("id"))
+        linkable = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
         (
-            sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
-            .groupBy("digest")
+            linkable.groupBy("digest")
             .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), used_salts())
             .write.parquet(f"{work}/originals")
         )
@@ -190,7 +190,8 @@ def near_duplicate_groups(
         _unsettled(suspects, groups, minhash).write.parquet(f"{work}/unsettled")
         tiles = _tiles(members.join(spark.read.parquet(f"{work}/unsettled"), "id"), tile_side, cell_shingles)
         contenders = _sieve(tiles, minhash).join(suspects, "id")
-        _verify(contenders, minhash).union(groups).write.parquet(f"{work}/all-links")
+        all_links = _verify(contenders, minhash).union(groups).union(_links_of_repeated_ids(linkable, originals))
+        all_links.write.parquet(f"{work}/all-links")
         groups = connected_components(spark.read.parquet(f"{work}/all-links"), f"{work}/all-groups")
 
         # Hand each original's group on to all rows that have its shingle set.
@@ -403,6 +404,22 @@ def _likely_pairs(batch: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[np.
         yield left[is_first], right[is_first]
 
 
+def _links_of_repeated_ids(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """Link each id that has several shingle sets with the original of each, so that their groups become one."""
+    repeated = (
+        sketches.groupBy("id")
+        .agg((F.min("digest") != F.max("digest")).alias("has_several_sets"))
+        .where(F.col("has_several_sets"))
+    )
+    return (
+        sketches.select("id", "digest", "salt")
+        .distinct()
+        .join(repeated, "id", "left_semi")
+        .join(originals.select("digest", F.col("id").alias("component"), each_salt()), ["digest", "salt"])
+        .select("id", "component")
+    )
+
+
 def connected_components(links: DataFrame, work: str, links_per_task: int = 500_000) -> DataFrame:
     """Each linked ``id`` with its ``component``, the least id it can reach. The least ids themselves are left out.
 

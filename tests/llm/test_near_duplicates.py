@@ -84,6 +84,13 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id") == [(1,), (2,), (3,), (3,), (6,), (8,), (None,)]
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    one, two, three = (prose(seed, 200) for seed in range(3))
+    rows = [(1, one), (2, two), (3, edited(two, 0, 1)), (5, one), (5, two), (5, three), (6, three), (7, prose(7, 200))]
+    groups = near_duplicate_groups(table(spark, rows))
+    assert rows_of(groups, "doc_id", "component_id") == [*((doc_id, 1) for doc_id, _ in rows[:-1]), (7, 7)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
