@@ -3,6 +3,9 @@
 The roll-up uses listed pairs only. Here they are followed as links of a directed graph, which may be deep and may have
 loops. Every pass of a search ends in a working table, so plans stay short and a lost executor costs part of one pass
 at most.
+
+One unit may have a third of all links. Spark splits such a key in a join with a stored table, but not in a join with an
+aggregate by that key, so whatever is worked out per unit is stored before the links meet it.
 """
 
 from functools import reduce
@@ -107,8 +110,10 @@ def shortest_chains(hierarchy: DataFrame) -> DataFrame:
             .agg((F.min("hops") + reach).alias("hops"))
         )
         # In the first pass every link is on the frontier.
-        reached = known if reach == 1 else known.join(frontier.select("root_bu_id").distinct(), "root_bu_id")
-        newest, reach = candidates.join(reached, _PAIR, "left_anti"), 2 * reach
+        if reach > 1:
+            frontier.select("root_bu_id").distinct().write.parquet(f"{work}/roots-{reach}")
+            known = known.join(spark.read.schema("root_bu_id BIGINT").parquet(f"{work}/roots-{reach}"), "root_bu_id")
+        newest, reach = candidates.join(known, _PAIR, "left_anti"), 2 * reach
 
 
 def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +148,6 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = pairs.select("bu_id", F.xxhash64("bu_id").alias("node")).distinct()
         members = reduce(DataFrame.union, found).join(ids, "node")
         groups = members.groupBy("leader").agg(F.min("bu_id").alias("group_id"), F.count("*").alias("group_size"))
-        # Spark can split a large group in a join with a stored table, but not in one with an aggregate by that key.
         groups.where(F.col("group_size") > 1).write.parquet(f"{work}/groups")
         loops = members.join(spark.read.parquet(f"{work}/groups"), "leader")
         loops.select("bu_id", "group_id", "group_size").write.parquet(result)
@@ -152,14 +156,8 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _without_loose_ends(links: DataFrame, work: str) -> DataFrame | None:
     """Peel off links that nothing leads into or out of, while that halves them. ``None`` if none is left."""
-    size_before = float("inf")
+    spark, size_before = links.sparkSession, float("inf")
     for step in count():
-        ends = links.select("upper", F.lit(True)).union(links.select("lower", F.lit(False))).toDF("node", "leads")
-        roles = ends.groupBy("node").agg((F.min("leads") != F.max("leads")).alias("is_inner"))
-        inner = roles.where(F.col("is_inner")).select("node")
-        kept = links.join(inner.toDF("upper"), "upper", "left_semi").join(inner.toDF("lower"), "lower", "left_semi")
-        kept.write.parquet(f"{work}/{step}")
-        links = links.sparkSession.read.schema(kept.schema).parquet(f"{work}/{step}")
         size = links.count()
         if size == 0:
             return None
@@ -167,6 +165,14 @@ def _without_loose_ends(links: DataFrame, work: str) -> DataFrame | None:
             return links
         size_before = size
 
+        ends = links.select("upper", F.lit(True)).union(links.select("lower", F.lit(False))).toDF("node", "leads")
+        roles = ends.groupBy("node").agg((F.min("leads") != F.max("leads")).alias("is_inner"))
+        roles.where(F.col("is_inner")).select("node").write.parquet(f"{work}/inner-{step}")
+        inner = spark.read.schema("node BIGINT").parquet(f"{work}/inner-{step}")
+        kept = links.join(inner.toDF("upper"), "upper", "left_semi").join(inner.toDF("lower"), "lower", "left_semi")
+        kept.write.parquet(f"{work}/{step}")
+        links = spark.read.schema(kept.schema).parquet(f"{work}/{step}")
+
 
 def _least_above_and_below(links: DataFrame, work: str) -> DataFrame:
     """For each ``node``, the least node that leads to it (``above``) and that it leads to (``below``), or itself.
@@ -174,9 +180,12 @@ def _least_above_and_below(links: DataFrame, work: str) -> DataFrame:
     In each pass a node adopts the least label among its neighbours and the node that its own label names. That
     shortcut carries labels along a chain in a number of passes that grows with the logarithm of its length.
     """
+    spark = links.sparkSession
     upward, downward = links.select(F.lit(True), "lower", "upper"), links.select(F.lit(False), "upper", "lower")
     neighbours = upward.union(downward).toDF("upward", "node", "asked")
-    labels = neighbours.groupBy("upward", "node").agg(F.least("node", F.min("asked")).alias("label"))
+    first_labels = neighbours.groupBy("upward", "node").agg(F.least("node", F.min("asked")).alias("label"))
+    first_labels.write.parquet(f"{work}/first")
+    labels = spark.read.schema(first_labels.schema).parquet(f"{work}/first")
     for step in count():
         questions = neighbours.union(labels.select("upward", "node", "label"))
         answers = questions.join(labels.select("upward", F.col("node").alias("asked"), "label"), ["upward", "asked"])
@@ -187,9 +196,13 @@ def _least_above_and_below(links: DataFrame, work: str) -> DataFrame:
             .agg(F.min("label").alias("label"), (F.min("label") < F.min("previous")).alias("changed"))
         )
         adopted.write.parquet(f"{work}/{step}")
-        labels = links.sparkSession.read.schema(adopted.schema).parquet(f"{work}/{step}")
+        labels = spark.read.schema(adopted.schema).parquet(f"{work}/{step}")
         if labels.where(F.col("changed")).isEmpty():
-            return labels.groupBy("node").agg(
-                F.min(F.when(F.col("upward"), F.col("label"))).alias("above"),
-                F.min(F.when(~F.col("upward"), F.col("label"))).alias("below"),
-            )
+            break
+
+    settled = labels.groupBy("node").agg(
+        F.min(F.when(F.col("upward"), F.col("label"))).alias("above"),
+        F.min(F.when(~F.col("upward"), F.col("label"))).alias("below"),
+    )
+    settled.write.parquet(f"{work}/settled")
+    return spark.read.schema(settled.schema).parquet(f"{work}/settled")

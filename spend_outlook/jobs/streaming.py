@@ -176,11 +176,13 @@ def store_charges_once(charges: DataFrame, path: str) -> DataStreamWriter:
                 F.collect_set("period"), F.min("charge_id"), F.max("charge_id")
             ).first()
 
+            # Spark can split a hot key in a join with a stored table, but not in one with an aggregate by that key.
+            offered.select("charge_id").distinct().write.parquet(f"{work}/ids")
             stored = (
                 spark.read.schema(CHARGES)
                 .parquet(*table.folders([f"period={period}" for period in periods]))
                 .where(F.col("charge_id").between(first_id, last_id))
-                .join(offered.select("charge_id").distinct(), "charge_id", "left_semi")
+                .join(spark.read.parquet(f"{work}/ids"), "charge_id", "left_semi")
             )
             same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in CHARGE_IDENTITY]
             version = table.new_version()
@@ -243,9 +245,12 @@ def follow_task_status(reports: DataFrame, path: str) -> DataStreamWriter:
             # A message that is sent again is an exact copy.
             arrived.distinct().write.parquet(f"{work}/offered")
             offered = spark.read.schema(TASK_REPORTS).parquet(f"{work}/offered")
-            weeks = [f"week={monday}" for (monday,) in offered.select(week).distinct().collect()]
+            # Joining with a stored list of the runs lets Spark split one that is flooded with messages.
+            offered.select(*RUN).distinct().write.parquet(f"{work}/touched")
+            touched = spark.read.parquet(f"{work}/touched")
+            weeks = [f"week={monday}" for (monday,) in touched.select(week).distinct().collect()]
             stored = spark.read.schema(TASK_REPORTS).parquet(*messages.folders(weeks))
-            earlier = stored.join(offered.select(*RUN).distinct(), RUN, "left_semi")
+            earlier = stored.join(touched, RUN, "left_semi")
             unseen = offered.join(earlier, ["report_id", *RUN], "left_anti")
 
             if f"batch-{batch}" not in messages.labels():

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis import (
@@ -16,7 +17,8 @@ from spend_outlook.analysis import (
     rollup,
     series,
 )
-from spend_outlook.jobs import stages
+from spend_outlook.analysis.hierarchy import hierarchy_closure, hierarchy_cycles
+from spend_outlook.jobs import stages, streaming
 
 
 @pytest.fixture
@@ -97,6 +99,37 @@ def test_a_root_with_most_members_is_split_over_several_tasks(spark, small_table
     assert re.search(r"SortMergeJoin\(skew=true\) \[root_bu_id", explained(rows, capsys))
 
 
+def shuffled_joins(plan):
+    """The keys of each sort-merge join, and whether Spark can split a hot one: both sides come from a shuffle."""
+    steps = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
+    for place, (depth, step) in enumerate(steps):
+        if step.startswith("SortMergeJoin"):
+            sorts = [below for below in range(place + 1, len(steps)) if steps[below][0] == depth + 3][:2]
+            keys = " ".join(re.findall(r"(\w+)#", step.partition("]")[0]))
+            yield keys, all(steps[sort + 1][1].startswith("Exchange") for sort in sorts)
+
+
+@pytest.mark.parametrize(
+    ("query", "hot_keys"),
+    [
+        (hierarchy_closure, {"via", "root_bu_id"}),
+        (hierarchy_cycles, {"upper", "lower", "upward asked", "leader"}),
+        (streaming.stream_charge_dedup, {"charge_id"}),
+        (streaming.stream_task_status, {"client_id task_name environment run_date"}),
+    ],
+)
+def test_working_steps_let_spark_split_a_hot_key(spark, small_tables, large_tables, monkeypatch, query, hot_keys):
+    joins, write = set(), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        joins.update(shuffled_joins(writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    query(spark, small_tables)
+    assert {join for join in joins if join[0] in hot_keys} == {(keys, True) for keys in hot_keys}
+
+
 @pytest.mark.parametrize("query", [rollup.top_members, published.top_growth_units])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, capsys, query):
     assert re.search("WindowGroupLimit .* Partial", explained(query(spark, small_tables), capsys))
