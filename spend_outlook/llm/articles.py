@@ -37,7 +37,7 @@ _BLOCKS = _BOXES | _HEADINGS | set(
     "menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = set(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
 
@@ -61,8 +61,8 @@ _FURNITURE_WORDS = set(
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
-# The words of a name in any style. "has-sidebar" and the like describe a wrapper, and are taken as one word.
-_WORD = re.compile(r"(?:has|no|with)[-_]\w+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The words of a name in any style. "has-sidebar" describes a wrapper and "category-social" a topic: each is one word.
+_WORD = re.compile(r"(?:category|has|no|tag|with)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -97,6 +97,7 @@ class Element:
     parent: "Element | None" = None
     is_furniture: bool = False
     is_suspect: bool = False
+    may_be_layout: bool = False
     is_article: bool = False
     container: "Element | None" = None
     chars: int = 0
@@ -107,7 +108,9 @@ class Element:
     def __post_init__(self) -> None:
         above = self.parent
         self.is_box = self.tag in _BOXES
-        self.block = self if self.tag in _BLOCKS else above.block
+        # A block within a button or the like must not end the paragraph around it, and the button with it.
+        self.block = self if self.tag in _BLOCKS or self.tag in _FURNITURE else above.block
+        self.in_code = self.tag in ("code", "pre") or bool(above and above.in_code and self.block is not self)
         self.in_article = self.tag in ("article", "main") or bool(above and above.in_article)
         self.has_title = self.tag in ("h1", "main")
 
@@ -185,17 +188,7 @@ def _parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     tree.feed(html)
     tree.close()
     root, *others = tree.elements
-
-    # A form, or a box with a name like "sidebar-layout", may be wrapped around the whole article.
-    sizes = defaultdict(int)
-    for _, element, text, _ in tree.runs:
-        sizes[element] += 0 if element.is_furniture else len(text.strip())
-    for element in reversed(others):
-        sizes[element.parent] += sizes[element]
-        element.parent.has_title |= element.has_title
-    for element in others:
-        is_wrapper = element.has_title and 2 * sizes[element] > sizes[root]
-        element.is_furniture |= element.parent.is_furniture or (element.is_suspect and not is_wrapper)
+    _mark_furniture(tree)
     others = [element for element in others if not element.is_furniture]
 
     pieces = defaultdict(list)
@@ -267,13 +260,41 @@ class _TreeBuilder(HTMLParser):
             self._current = self._open[self._current.tag].pop().parent
 
 
+def _mark_furniture(tree: _TreeBuilder) -> None:
+    """Make furniture of all suspects that are not wrapped around the article, and of everything within furniture.
+
+    A wrapper, such as a form or a box named "sidebar-layout", has the page's title and most of the text that could be
+    its article. On a page without a title, it must hold all the boxes that call themselves the article.
+    """
+    root, *others = tree.elements
+    sizes, articles = defaultdict(int), defaultdict(int)
+    for _, element, text, _ in tree.runs:
+        sizes[element] += len(text.strip())
+    for element in reversed(others):
+        could_wrap = element.has_title or (element.may_be_layout and articles[element])
+        if not element.is_furniture and (could_wrap or not element.is_suspect):
+            articles[element] += element.is_article
+            articles[element.parent] += articles[element]
+            sizes[element.parent] += sizes[element]
+            element.parent.has_title |= element.has_title
+    for element in others:
+        element.is_furniture |= element.parent.is_furniture
+        if element.is_suspect:
+            has_all_articles = element.may_be_layout and 0 < articles[element] == articles[root]
+            holds_article = element.has_title if root.has_title else has_all_articles
+            element.is_furniture |= not (holds_article and 2 * sizes[element] > sizes[root])
+
+
 def _classify(element: Element, attributes: dict[str, str | None]) -> None:
     """Note what an element's tag and names say of it."""
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    # Within code, names like "comment" only colour the syntax.
+    is_named = attributes and not element.in_code
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if is_named else ""
     words = {element.tag, *map(str.lower, _WORD.findall(names))} if element.tag not in ("html", "body") else set()
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
     is_page_header = words & _HEADER_WORDS and not (element.in_article or words & (_ARTICLE_WORDS - {"main"}))
     element.is_furniture = bool(element.tag in _FURNITURE or is_hidden or is_page_header)
     element.is_suspect = element.tag == "form" or bool(words & _FURNITURE_WORDS and element.tag not in _HEADINGS)
+    element.may_be_layout = element.tag == "form" or words & _FURNITURE_WORDS == {"sidebar"}
     element.is_article = element.is_box and bool(words & _ARTICLE_WORDS)
     element.links = int(element.tag == "a" and "href" in attributes)
