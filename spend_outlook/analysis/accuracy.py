@@ -18,8 +18,8 @@ from spend_outlook.analysis.published import budgets
 from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, usable_charges
 from spend_outlook.analysis.series import SERIES, own_series, pack_series
 from spend_outlook.columns import array_mean, month_text, months_apart
-from spend_outlook.schemas import CHARGES, HIERARCHY, PUBLISHED, UNITS
-from spend_outlook.settings import OPEN_MONTH, STANDARD
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder
 
 _HELD_OUT = 6
@@ -29,12 +29,12 @@ _SKETCH_ACCURACY = 10_000
 _BRACKET = [0.499, 0.501]
 
 
-def forecast_vs_billed(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_vs_billed(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The published forecasts for months that have since closed, beside what was billed in them."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     series = pack_series(roll_up(own_totals(charges, open_month), units, hierarchy))
     billed = F.coalesce(F.get("billed", months_apart(F.col("first_month"), F.col("month"))), F.lit(0.0))
@@ -53,12 +53,12 @@ def forecast_vs_billed(spark: SparkSession, data_dir: str, open_month: str = OPE
     )
 
 
-def accuracy_by_horizon(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def accuracy_by_horizon(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The errors of the published forecasts by provider, level and months ahead."""
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    units = read_table(spark, tables, "business_units")
     keys, path = ["csp", "level", "horizon"], scratch_folder(spark, "cases")
     (
-        forecast_vs_billed(spark, data_dir, open_month)
+        forecast_vs_billed(spark, tables, open_month)
         .join(catalog_units(units), "bu_id")
         .select(*keys, "billed", "overspend", F.abs("overspend").alias("abs_error"))
         .write.parquet(path)
@@ -109,16 +109,16 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
     )
 
 
-def open_month_estimate(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2026, 6, 19)) -> DataFrame:
+def open_month_estimate(spark: SparkSession, tables: Source, cut_off: datetime = datetime(2026, 6, 19)) -> DataFrame:
     """What the month of ``cut_off``, a time in UTC, will finally cost each unit, beside its published forecast.
 
     What has been billed by then is scaled up by the provider's ``known_share``: the part of the cost of the twelve
     months before that had been loaded equally far into its own month.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = read_table(spark, tables, "chargeback")
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     open_month, into_month = f"{cut_off:%Y%m}", cut_off - datetime(cut_off.year, cut_off.month, 1)
     known = charges.where(F.col("loaded_at") < F.lit(cut_off.isoformat()).cast("timestamp_ntz"))
@@ -148,9 +148,9 @@ def open_month_estimate(spark: SparkSession, data_dir: str, cut_off: datetime =
     )
 
 
-def backtest_models(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def backtest_models(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The linear, damped and guarded models scored on each unit's last six months, against repeating the last value."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     spend = F.col("spend")
     split = (
         own_series(charges, open_month)
@@ -182,13 +182,13 @@ def backtest_models(spark: SparkSession, data_dir: str, open_month: str = OPEN_M
     )
 
 
-def backtest_rolling_origin(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def backtest_rolling_origin(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """How the damped model's error grows with the horizon, when it forecasts from every past month of every series.
 
     Nothing is refitted per origin. The state after t values does not depend on later ones, except through the
     rule for the start, so two passes give them all: one for the origins before the rule changes, one for the rest.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     spend, origin, smoothing, early = F.col("spend"), F.col("origin"), STANDARD.smoothing, START_WINDOW - 1
     state = F.when(origin <= early, F.col("early_states")[origin]).otherwise(F.col("states")[origin])
     cases = (

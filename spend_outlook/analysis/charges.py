@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from spend_outlook.analysis.rollup import usable_charges
 from spend_outlook.columns import exact_sum, format_month, is_valid_month, month_text, months_apart
-from spend_outlook.schemas import CHARGE_IDENTITY, CHARGES, UNITS
-from spend_outlook.settings import OPEN_MONTH
+from spend_outlook.schemas import CHARGE_IDENTITY
+from spend_outlook.settings import OPEN_MONTH, Source
+from spend_outlook.sources import read_costs, read_table
 
 # A quantile is off by at most 1 / accuracy of its group's rows.
 _QUANTILE_ACCURACY = 2_000
@@ -14,10 +15,10 @@ _QUANTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
 
 
-def charge_quality(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def charge_quality(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Per provider, the cost lines that the forecast drops, can't attribute, or treats in a surprising way."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
 
     unit, month, cost = F.col("business_unit_id"), F.col("month"), F.col("cost")
     findings = {
@@ -45,9 +46,9 @@ def charge_quality(spark: SparkSession, data_dir: str, open_month: str = OPEN_MO
     )
 
 
-def repeated_charge_impact(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def repeated_charge_impact(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """How much the cost lines that were delivered more than once inflate each provider's monthly total."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_table(spark, tables, "chargeback")
     distinct = charges.where(F.col("month") != month_text(open_month)).groupBy(*CHARGE_IDENTITY).count()
     return (
         usable_charges(distinct)
@@ -61,9 +62,9 @@ def repeated_charge_impact(spark: SparkSession, data_dir: str, open_month: str =
     )
 
 
-def late_charge_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_charge_lag(spark: SparkSession, tables: Source) -> DataFrame:
     """How each billing month's cost builds up in the months after it, to tell when a month is complete."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_table(spark, tables, "chargeback")
     billing_month = Window.partitionBy("csp", "month")
     final_cost = F.sum("cost").over(billing_month)
     return (
@@ -75,9 +76,9 @@ def late_charge_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_charge_quartiles(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def approx_charge_quartiles(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Estimated quartiles and 99th percentile of single cost lines per provider and month, to spot unusual bills."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     shares = {"q1": 0.25, "median_cost": 0.5, "q3": 0.75, "p99": 0.99}
     sketch = F.percentile_approx(F.col("cost").cast("double"), list(shares.values()), _QUANTILE_ACCURACY)
     return (
@@ -88,12 +89,12 @@ def approx_charge_quartiles(spark: SparkSession, data_dir: str, open_month: str
     )
 
 
-def approx_active_units(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def approx_active_units(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The estimated number of units that each provider bills per month, per year and overall.
 
     Each line goes into one sketch, that of its month; the longer periods are unions of those sketches.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     counted = charges.where((F.col("month") != month_text(open_month)) & F.col("business_unit_id").isNotNull())
     periods = F.array(format_month(F.col("month")), F.year("month").cast("string"), F.lit("all"))
     return (
@@ -106,12 +107,12 @@ def approx_active_units(spark: SparkSession, data_dir: str, open_month: str = OP
     )
 
 
-def approx_heavy_units(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
+def approx_heavy_units(spark: SparkSession, tables: Source, one_in: int = 500) -> DataFrame:
     """The units that produce at least one in ``one_in`` of a provider's cost lines.
 
     No sketch is needed: counts per unit combine before the shuffle, so the exact answer is as cheap.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     per_unit = (
         charges.select(F.upper("csp").alias("csp"), F.col("business_unit_id").alias("bu_id"))
         .where(F.col("csp").isNotNull() & F.col("bu_id").isNotNull())

@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from spend_outlook.analysis.rollup import is_receiving, own_totals, receiving_pairs
 from spend_outlook.columns import exact_sum
-from spend_outlook.schemas import CHARGES, HIERARCHY, UNITS
-from spend_outlook.settings import OPEN_MONTH
+from spend_outlook.settings import OPEN_MONTH, Source
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder, temporary_folder
 
 _PAIR = ["root_bu_id", "bu_id"]
 _CHAINS = "root_bu_id BIGINT, bu_id BIGINT, hops INT"
 
 
-def hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_audit(spark: SparkSession, tables: Source) -> DataFrame:
     """The pairs that lose or misplace cost in the roll-up, with one row for each of their issues."""
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     unit_id, root, member = F.col("fo_business_unit_id"), F.col("root_bu_id"), F.col("bu_id")
     in_catalog = (F.col("is_all_bu") | is_receiving()).eqNullSafe(True)
@@ -56,9 +56,9 @@ def _missing_self_pairs(units: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return receiving.join(self_pairs, "bu_id", "left_anti").select(F.col("bu_id").alias("root_bu_id"), "bu_id")
 
 
-def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_closure(spark: SparkSession, tables: Source) -> DataFrame:
     """The hierarchy completed with all indirect pairs and all self pairs, and the fewest links that each takes."""
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     selves = (
         hierarchy.dropna()
         .withColumn("unit", F.explode(F.array(*_PAIR)))
@@ -69,11 +69,11 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_chains(hierarchy).withColumn("is_listed", F.col("hops") == 1).union(selves)
 
 
-def missed_rollup_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def missed_rollup_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The spend that each unit's roll-up misses, because indirect members or its self pair are not listed."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     indirect = receiving_pairs(shortest_chains(hierarchy).where(F.col("hops") > 1), units)
     return (
@@ -116,7 +116,7 @@ def shortest_chains(hierarchy: DataFrame) -> DataFrame:
         newest, reach = candidates.join(known, _PAIR, "left_anti"), 2 * reach
 
 
-def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_cycles(spark: SparkSession, tables: Source) -> DataFrame:
     """The units (``bu_id``) that contain each other, with the least id (``group_id``) and the size of their group.
 
     A group is a strongly connected component. Reading them off the closure would list all pairs within each,
@@ -124,7 +124,7 @@ def hierarchy_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     labels are equal is in the group of that unit. Members of one group share both labels, so links between
     unlike units are on no loop; they are cut, and the search is repeated on what is left.
     """
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     pairs = hierarchy.where(F.col("root_bu_id") != F.col("bu_id")).distinct()
     result = scratch_folder(spark, "loops")
 

@@ -17,8 +17,8 @@ from spend_outlook.analysis.models import damped_forecast, horizon_rows, line_fi
 from spend_outlook.analysis.rollup import own_totals
 from spend_outlook.analysis.series import SERIES, own_series
 from spend_outlook.columns import array_mean, array_sum, first_day, let, month_text
-from spend_outlook.schemas import CHARGES
-from spend_outlook.settings import OPEN_MONTH, STANDARD, ForecastSettings
+from spend_outlook.settings import OPEN_MONTH, STANDARD, ForecastSettings, Source
+from spend_outlook.sources import read_costs
 from spend_outlook.storage import scratch_folder
 
 # The searches below travel with the tasks, so executors need NumPy and Arrow but not this package.
@@ -42,9 +42,9 @@ _REFINEMENTS = 4
 _SERIES_AT_ONCE = 512
 
 
-def tune_shared_parameters(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def tune_shared_parameters(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """A grid of smoothing parameters, ranked per provider by the one-step errors of all its long series."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     grid = np.array(_SHARED_GRID)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,14 +71,14 @@ def tune_shared_parameters(spark: SparkSession, data_dir: str, open_month: str =
 
 
 def fit_damped_parameters(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, min_history: int = 12
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, min_history: int = 12
 ) -> DataFrame:
     """The ``alpha``, ``beta`` and ``phi`` that give each series the least ``squared_error`` one step ahead.
 
     The search takes the best of a coarse grid and the fixed parameters, then closes in on it with ever smaller steps.
     It also returns the ``default_error`` for comparison, and the ``next_forecast`` under the fitted parameters.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     results = ["alpha", "beta", "phi", "squared_error", "default_error", "next_forecast"]
     coarse = np.array([astuple(STANDARD.smoothing), *_COARSE_GRID])
     # Staying put comes first, so that it wins ties.
@@ -145,12 +145,12 @@ _TRIAL_ORIGINS, _TRIAL_MONTHS = [6, 8, 10], 6
 _CLEAR_WIN, _MIN_RESEMBLANCE = 0.8, 0.3
 
 
-def forecast_seasonal(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_seasonal(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Twelve months of each long series, with yearly seasons wherever they clearly beat the plain damped trend.
 
     The two errors are those of the trials on the last months; they are null with under two years of history.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     fitted = with_seasonal_forecast(own_series(charges, open_month, STANDARD.min_history))
     factor = F.col("factors")[(F.col("filled_months") + F.col("step")) % _SEASON].alias("seasonal_factor")
     return horizon_rows(fitted).select(
@@ -252,7 +252,7 @@ _SMALL_ERROR = 0.02
 
 def pooled_spend_model(
     spark: SparkSession,
-    data_dir: str,
+    tables: Source,
     open_month: str = OPEN_MONTH,
     test_months: int = 6,
     model_path: str | None = None,
@@ -261,7 +261,7 @@ def pooled_spend_model(
 
     The model's weights are stored in the new folder ``model_path``, or in working storage, and read back to predict.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     work, first_tested = scratch_folder(spark, "pooled-model"), first_day(open_month, -test_months)
     model_path = model_path or f"{work}/weights"
 
@@ -331,13 +331,13 @@ def train_pooled_model(cases: DataFrame, tolerance: float = 1e-3) -> dict[str, f
 
 
 def spend_shape_clusters(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, clusters: int = 8
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, clusters: int = 8
 ) -> DataFrame:
     """Units grouped by the shape of their last twelve closed months, to study a few patterns instead of every chart.
 
     A shape is each month's share of the ``year_spend``, so it does not depend on the size of the unit.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     last_year = F.col("month").between(month_text(open_month, -12), month_text(open_month, -1))
     months = [first_day(open_month, back) for back in range(-12, 0)]
     amounts = [F.max(F.when(F.col("month") == month, F.col("cost").cast("double"))) for month in months]

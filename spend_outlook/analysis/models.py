@@ -24,8 +24,8 @@ from spend_outlook.analysis.series import (
     recent_mean,
 )
 from spend_outlook.columns import FIRST_YEAR, LAST_YEAR, array_mean, array_sum, finite, format_month, let, round_cents
-from spend_outlook.schemas import CHARGES
-from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, STANDARD, ForecastSettings, Smoothing
+from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, STANDARD, ForecastSettings, Smoothing, Source
+from spend_outlook.sources import read_costs
 
 # A series of at least this many values starts from a line through that many.
 START_WINDOW = 10
@@ -252,9 +252,9 @@ def forecast_keyed_series(
 # Each model by itself, on what every unit was itself charged, with no outliers clipped
 
 
-def forecast_linear(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_linear(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Twelve months along each series' least-squares line, floored at 0."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     series = (
         own_series(charges, open_month)
         .withColumn("line", line_fit(F.col("spend")))
@@ -263,25 +263,25 @@ def forecast_linear(spark: SparkSession, data_dir: str, open_month: str = OPEN_M
     return horizon_rows(series).select(*_STEP, "line.*", "forecast")
 
 
-def forecast_damped(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_damped(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Twelve months of each long series under the additive damped trend. Values may be negative."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     series = own_series(charges, open_month, STANDARD.min_history)
     fitted = series.withColumn("forecast", damped_forecast(F.col("spend"), STANDARD))
     return horizon_rows(fitted).select(*_STEP, "forecast")
 
 
-def forecast_damped_log(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_damped_log(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The damped forecast of each long series on the log scale, for spend that changes by percentages."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     series = own_series(charges, open_month, STANDARD.min_history)
     fitted = series.withColumn("forecast", damped_log_forecast(F.col("spend"), STANDARD))
     return horizon_rows(fitted).select(*_STEP, "forecast")
 
 
-def detect_collapse(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def detect_collapse(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Whether each long series' damped forecast falls far below its recent spend."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     return with_damped_forecast(own_series(charges, open_month, STANDARD.min_history)).select(
         *SERIES,
         "recent_mean",
@@ -292,17 +292,17 @@ def detect_collapse(spark: SparkSession, data_dir: str, open_month: str = OPEN_M
 
 
 def forecast_guarded(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, settings: ForecastSettings = STANDARD
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, settings: ForecastSettings = STANDARD
 ) -> DataFrame:
     """The damped forecast, refitted on the log scale and floored wherever it collapses."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     guarded = with_guarded_forecast(own_series(charges, open_month, settings.min_history), settings)
     return horizon_rows(guarded).select(*_STEP, "forecast", F.col("is_collapsed").alias("refitted"), "floor_value")
 
 
-def forecast_guarded_idle(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_guarded_idle(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The guarded forecast of the scheduled job, which also refits series that have ended in zeros."""
-    return forecast_guarded(spark, data_dir, open_month, REFIT_IDLE)
+    return forecast_guarded(spark, tables, open_month, REFIT_IDLE)
 
 
 def _with_one_step_errors(series: DataFrame, smoothing: Smoothing) -> DataFrame:
@@ -314,9 +314,9 @@ def _with_one_step_errors(series: DataFrame, smoothing: Smoothing) -> DataFrame:
     ).withColumn("sigma", F.sqrt(array_mean(squared_errors)))
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_intervals(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """A 95% range around each damped forecast, from how well the model has predicted that series so far."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     smoothing = STANDARD.smoothing
     series = _with_one_step_errors(own_series(charges, open_month, STANDARD.min_history), smoothing)
     fitted = series.withColumn("forecast", damped_forecast(F.col("spend"), STANDARD))
@@ -330,9 +330,9 @@ def forecast_intervals(spark: SparkSession, data_dir: str, open_month: str = OPE
     )
 
 
-def spend_anomalies(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, sigmas: float = 3) -> DataFrame:
+def spend_anomalies(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, sigmas: float = 3) -> DataFrame:
     """The months whose spend was more than ``sigmas`` typical errors, and a cent, from what the model expected."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     series = _with_one_step_errors(own_series(charges, open_month, STANDARD.min_history), STANDARD.smoothing)
     months = F.arrays_zip(F.sequence(F.lit(0), F.col("filled_months") - 1), "spend", "expected")
     surprises = F.filter(months, lambda month: F.abs(month.spend - month.expected) > F.col("sigma") * sigmas + 0.01)

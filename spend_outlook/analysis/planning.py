@@ -8,25 +8,18 @@ from pyspark.sql import functions as F
 from spend_outlook.analysis.models import fit_series, horizon_rows, published_rows, with_guarded_forecast
 from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, usable_charges
 from spend_outlook.analysis.series import SERIES, clip_long_series, pack_series, series_spans
-from spend_outlook.columns import (
-    array_sum,
-    finite,
-    first_day,
-    format_month,
-    is_valid_month,
-    months_apart,
-    round_cents,
-)
-from spend_outlook.schemas import CHARGES, HIERARCHY, PUBLISHED, UNITS
-from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, STANDARD, ForecastSettings
-
-
-def run_preflight(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+from spend_outlook.columns import array_sum, finite, first_day, format_month, is_valid_month, months_apart, round_cents
+from spend_outlook.providers import is_provider
+from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, STANDARD, ForecastSettings, Source
+from spend_outlook.sources import read_costs, read_table
+
+
+def run_preflight(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """For every provider, whether the forecast job and the report would pass their checks."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     provider, is_valid = F.upper("csp").alias("csp"), is_valid_month(F.col("month"))
     lines = charges.groupBy(provider).agg(
@@ -59,12 +52,12 @@ def run_counts(series: DataFrame, settings: ForecastSettings = STANDARD) -> Data
     )
 
 
-def run_summary(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def run_summary(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The numbers of rows and units at each stage of a run, per provider."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     spans = series_spans(roll_up(own_totals(charges, open_month), units, hierarchy))
     return (
@@ -84,11 +77,11 @@ def run_summary(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH
     )
 
 
-def model_routing(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def model_routing(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The model that the job chooses for each series, with the sum and the low point of its forecast."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     return fit_series(roll_up(own_totals(charges, open_month), units, hierarchy)).select(
         *SERIES,
         "observed_months",
@@ -99,11 +92,11 @@ def model_routing(spark: SparkSession, data_dir: str, open_month: str = OPEN_MON
     )
 
 
-def misdated_horizons(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def misdated_horizons(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The series whose forecast does not start in the open month, because they are dormant or have prepayments."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     months_behind = months_apart(F.col("last_month"), F.lit(first_day(open_month, -1)))
     return (
@@ -121,13 +114,13 @@ def misdated_horizons(spark: SparkSession, data_dir: str, open_month: str = OPEN
 
 
 def forecast_revision(
-    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """What a new run would change in the published table, per unit and month."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     keys = ["fo_business_unit_id", "year_month"]
     old = (
@@ -135,7 +128,7 @@ def forecast_revision(
         .groupBy(*keys)
         .agg(F.max(finite(F.col("spend"))).alias("old_spend"), F.bool_or("forecast_flag").alias("was_forecast"))
     )
-    own = own_totals(charges.where(F.upper("csp") == provider.upper()), open_month)
+    own = own_totals(charges.where(is_provider(provider)), open_month)
     new = published_rows(fit_series(roll_up(own, units, hierarchy))).withColumnRenamed("spend", "new_spend")
     revision = (
         F.when(F.col("was_forecast").isNull(), "added")
@@ -147,11 +140,11 @@ def forecast_revision(
     return old.join(new, keys, "full").select(*keys, "old_spend", "new_spend", revision.alias("revision"))
 
 
-def idle_refit_difference(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def idle_refit_difference(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The forecasts on which the main job and the scheduled job disagree, such as negative ones for idle units."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     # The jobs differ only on long series that end in zeros. Clipping brings a value down to zero only when it
     # flattens the whole series, on which they agree, so the others can be left out before it.
@@ -174,7 +167,7 @@ def idle_refit_difference(spark: SparkSession, data_dir: str, open_month: str =
 
 def forecast_as_of(
     spark: SparkSession,
-    data_dir: str,
+    tables: Source,
     provider: str = "aws",
     run_months: Sequence[str] = ("202510", "202601", "202604"),
     run_day: int = 5,
@@ -184,15 +177,15 @@ def forecast_as_of(
     All replays share one scan. A line is summed under the first run that could see it, and only those sums are
     repeated for the later runs.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_table(spark, tables, "chargeback")
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     runs = sorted({first_day(month) for month in run_months})
     sees = {run: F.col("loaded_at") < F.lit(run.replace(day=run_day)).cast("timestamp_ntz") for run in runs}
     first_run = F.coalesce(*(F.when(sees[run], F.lit(run)) for run in runs))
     known = (
-        usable_charges(charges.where((F.upper("csp") == provider.upper()) & sees[runs[-1]]))
+        usable_charges(charges.where(is_provider(provider) & sees[runs[-1]]))
         .groupBy(first_run.alias("first_run"), F.col("business_unit_id").alias("bu_id"), "month")
         .agg(F.count("*").alias("charges"), F.sum("cost").alias("cost"))
         .withColumn("run", F.explode(F.lit(runs)))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.columns import finite, first_day, is_valid_month, month_start, months_apart, round_cents
-from spend_outlook.schemas import PUBLISHED, UNITS
-from spend_outlook.settings import OPEN_MONTH, STANDARD
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
+from spend_outlook.sources import read_table
 
 _SERIES = ["csp", "fo_business_unit_id"]
 _MAIN_PROVIDERS = ["AWS", "AZURE", "GCP"]
@@ -39,9 +39,9 @@ def _settled_values(published: DataFrame) -> DataFrame:
     )
 
 
-def forecast_bounds(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_bounds(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """How far each published series' history and forecast reach, and how many forecast months are still ahead."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    published = read_table(spark, tables, "published_forecast")
     month, is_forecast = F.col("month"), F.col("forecast_flag")
     months_ahead = F.collect_set(F.when(is_forecast & (month >= first_day(open_month)), month))
     return (
@@ -56,9 +56,9 @@ def forecast_bounds(spark: SparkSession, data_dir: str, open_month: str = OPEN_M
     )
 
 
-def published_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_audit(spark: SparkSession, tables: Source) -> DataFrame:
     """Every published series checked for the marks of a broken or doubled load, and for missing or negative spend."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    published = read_table(spark, tables, "published_forecast")
     # The sets hold distinct months, so the calendar bounds them however often a row is repeated.
     series = (
         dated_rows(published)
@@ -93,9 +93,9 @@ def published_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def annual_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_outlook(spark: SparkSession, tables: Source) -> DataFrame:
     """Each unit's expected spend per calendar year: the actuals so far plus the forecast for the rest."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    published = read_table(spark, tables, "published_forecast")
     spend, is_forecast = F.col("spend"), F.col("is_forecast")
     year_before = Window.partitionBy(*_SERIES).orderBy("calendar_year").rangeBetween(-1, -1)
     return (
@@ -112,9 +112,9 @@ def annual_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def provider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_mix(spark: SparkSession, tables: Source) -> DataFrame:
     """The separately published providers side by side, per unit and month."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    published = read_table(spark, tables, "published_forecast")
     csp, spend = F.col("csp"), F.col("spend")
     return (
         _settled_values(published)
@@ -129,10 +129,10 @@ def provider_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_growth_units(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_growth_units(spark: SparkSession, tables: Source, count: int = 10) -> DataFrame:
     """The units of each provider whose monthly spend is forecast to rise most. Company-wide units are left out."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    published = read_table(spark, tables, "published_forecast")
+    units = read_table(spark, tables, "business_units")
 
     month, is_forecast = F.col("month"), F.col("is_forecast")
     # Spark applies the rank limit in every task before the shuffle, so a provider's size does not matter.

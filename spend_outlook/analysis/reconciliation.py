@@ -23,8 +23,9 @@ from spend_outlook.analysis.rollup import catalog_units, is_receiving, own_total
 from spend_outlook.analysis.series import SERIES, clip_long_series, pack_series
 from spend_outlook.columns import array_mean, array_sum, first_day, month_text, months_apart
 from spend_outlook.errors import SpendOutlookError
-from spend_outlook.schemas import CHARGES, HIERARCHY, UNITS, collect_providers
-from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE
+from spend_outlook.schemas import collect_providers
+from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, Source
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -38,11 +39,11 @@ _MEMBERS_PER_SALT = 100_000
 _ROOT = ["csp", "root_bu_id"]
 
 
-def forecast_bottom_up(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def forecast_bottom_up(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each receiving unit's direct forecast beside the sum of its members' own forecasts for the same month."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     path = scratch_folder(spark, "own-totals")
     own_totals(charges.where(F.col("business_unit_id").isNotNull()), open_month).write.parquet(path)
@@ -64,7 +65,7 @@ def forecast_bottom_up(spark: SparkSession, data_dir: str, open_month: str = OPE
 
 
 def forecast_reconciled(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, tolerance: float = 3e-3
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, tolerance: float = 3e-3
 ) -> DataFrame:
     """Forecasts for the twelve months from the open one, changed as little as possible so that they add up.
 
@@ -76,9 +77,9 @@ def forecast_reconciled(
     Forecasts can only add up if they are for the same months. So prepayments are left out, and a dormant series
     counts as zero up to the last closed month; it is refitted like any idle one.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     last_closed, result = F.lit(first_day(open_month, -1)), scratch_folder(spark, "reconciled")
 
     with temporary_folder(spark, "reconcile") as work:

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.columns import exact_sum, is_valid_month, month_start, month_text
+from spend_outlook.providers import is_provider
 from spend_outlook.ranking import total_before
-from spend_outlook.schemas import CHARGES, HIERARCHY, UNITS
-from spend_outlook.settings import OPEN_MONTH, STANDARD
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -98,11 +99,11 @@ def roll_up(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: str = "c
     )
 
 
-def monthly_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def monthly_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Monthly spend per provider and unit, rolled up the hierarchy. Company-wide units get every cost once."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     return (
         roll_up(own_totals(charges, open_month), units, hierarchy)
         .join(units, F.col("bu_id") == F.col("fo_business_unit_id"), "left")
@@ -110,13 +111,13 @@ def monthly_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MON
     )
 
 
-def unit_catalog(spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def unit_catalog(spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
     """The units that a run considers: their level, length of history, and whether they are skipped."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
-    own = own_totals(charges.where(F.upper("csp") == provider.upper()), open_month)
+    own = own_totals(charges.where(is_provider(provider)), open_month)
     month_counts = roll_up(own, units, hierarchy).groupBy("bu_id").agg(F.count("*").alias("month_count"))
     return (
         catalog_units(units)
@@ -127,11 +128,11 @@ def unit_catalog(spark: SparkSession, data_dir: str, provider: str = "aws", open
     )
 
 
-def spend_reconciliation(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def spend_reconciliation(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each provider's monthly total as allocated, unallocated and unmapped cost, and the part that no unit receives."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     listed = units.select(
         F.col("fo_business_unit_id").alias("bu_id"), F.col("is_unallocated_bu").eqNullSafe(False).alias("is_allocated")
@@ -153,11 +154,11 @@ def spend_reconciliation(spark: SparkSession, data_dir: str, open_month: str = O
     )
 
 
-def top_members(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, count: int = 3) -> DataFrame:
+def top_members(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, count: int = 3) -> DataFrame:
     """The members that cost each unit most over the last twelve closed months, beside that unit's total."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     last_year = F.col("month").between(month_text(open_month, -12), month_text(open_month, -1))
     shares = (
@@ -179,14 +180,14 @@ def top_members(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH
     )
 
 
-def allocate_shared_cost(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def allocate_shared_cost(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Spread each bill's unallocated and unmapped cost, its *pool*, over the receiving units by their own cost.
 
     Only units with a positive cost of their own get a share. A pool without any such unit stays unshared, and is
     logged. Each share is the step between two rounded running totals, so the shares add up to the pool exactly.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
     work = scratch_folder(spark, "allocation")
 
     own_cost = F.coalesce(F.col("cost").cast("decimal(38,6)"), F.lit(0))

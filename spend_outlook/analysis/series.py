@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from spend_outlook.analysis.rollup import own_totals, roll_up
 from spend_outlook.columns import array_mean, let, month_number, months_apart, numbered_month
-from spend_outlook.schemas import CHARGES, HIERARCHY, UNITS
-from spend_outlook.settings import OPEN_MONTH, STANDARD, ForecastSettings
+from spend_outlook.settings import OPEN_MONTH, STANDARD, ForecastSettings, Source
+from spend_outlook.sources import read_costs, read_table
 
 SERIES = ["csp", "bu_id"]
 
@@ -129,11 +129,11 @@ def is_winding_down(values: Column, recent: Column, settings: ForecastSettings)
     return F.element_at(values, -1) < F.least(values[0], recent * settings.wind_down_share)
 
 
-def clean_history(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def clean_history(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each unit's rolled-up spend as billed, beside the filled, non-negative, outlier-limited history."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     cleaned = clip_long_series(pack_series(roll_up(own_totals(charges, open_month), units, hierarchy)))
     return history_rows(cleaned).select(
@@ -145,10 +145,10 @@ def clean_history(spark: SparkSession, data_dir: str, open_month: str = OPEN_MON
     )
 
 
-def series_profile(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def series_profile(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The span, observed months, history class and peak of each unit's own spend."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
 
     peak = F.array_max("spend")
     profiles = own_series(charges, open_month).select(
@@ -165,9 +165,9 @@ def series_profile(spark: SparkSession, data_dir: str, open_month: str = OPEN_MO
     return named.select(*SERIES, "business_unit_name", *profiles.drop(*SERIES).columns)
 
 
-def fill_month_gaps(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def fill_month_gaps(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each unit's own costs as a gap-free, non-negative, indexed monthly series."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     billed, numbers = F.get("billed", "month_index"), F.col("month_numbers")
     is_gap = billed.isNull() & ~F.array_contains(numbers, numbers[0] + F.col("month_index"))
     return history_rows(own_series(charges, open_month)).select(
@@ -175,9 +175,9 @@ def fill_month_gaps(spark: SparkSession, data_dir: str, open_month: str = OPEN_M
     )
 
 
-def clip_outliers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def clip_outliers(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each long own series before and after its outliers are limited, with the quartiles that set the fences."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     series = (
         own_series(charges, open_month, STANDARD.min_history)
         .withColumn("box", quartiles(F.col("spend")))
@@ -187,9 +187,9 @@ def clip_outliers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MON
     return history_rows(series).select(*SERIES, "month", "spend", "box.*", clipped_spend)
 
 
-def rolling_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def rolling_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each unit's own monthly spend with its change, its three-month mean and its value a year before."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     index, window = F.col("month_index"), STANDARD.recent_months
     recent_sum = sum(F.coalesce(F.get("history", index - back), F.lit(0.0)) for back in reversed(range(window)))
     return history_rows(own_series(charges, open_month)).select(
@@ -202,9 +202,9 @@ def rolling_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MON
     )
 
 
-def recent_trend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def recent_trend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each unit's latest own spend, recent mean and mean change, and whether it is winding down."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     spend, last_spend = F.col("spend"), F.element_at("spend", -1)
     series = own_series(charges, open_month).withColumn("recent_mean", recent_mean(spend, STANDARD))
     return series.select(

@@ -25,9 +25,10 @@ from spend_outlook.jobs.forecast import (
 )
 from spend_outlook.jobs.loading import CostTable, LandedCharges
 from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
-from spend_outlook.jobs.tables import open_published, read_table
+from spend_outlook.jobs.tables import open_published
 from spend_outlook.jobs.tasks import TaskLog
 from spend_outlook.settings import SESSION_CONFIG, Customers, RunOptions
+from spend_outlook.sources import read_table
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ Arguments = argparse.Namespace
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made queries by name: the public functions that take a session and a ``data_dir``."""
+    """The ready-made queries by name: the public functions that take a session and ``tables``, or a ``data_dir``."""
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in (analysis, jobs)
@@ -45,7 +46,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] in (["spark", "tables"], ["spark", "data_dir"])
     }
 
 

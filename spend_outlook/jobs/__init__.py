@@ -1,5 +1,5 @@
 """Jobs on a customer's stored tables. Each can be run again after a failure without losing or doubling rows.
 
-A module ends with trial runs of its jobs: queries of a session and a ``data_dir``, which run the real job on a copy in
+A module ends with trial runs of its jobs: queries of a session and ``tables``, which run the real job on a copy in
 working storage and return what it has stored. Beside the modules, ``sql/`` states those results in plain SQL.
 """

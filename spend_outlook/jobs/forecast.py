@@ -28,12 +28,12 @@ from spend_outlook.jobs.tables import (
     embedded_database,
     open_published,
     provider_partition,
-    read_provider_charges,
-    read_table,
 )
 from spend_outlook.jobs.tasks import TaskLog
-from spend_outlook.schemas import CHARGES, CUSTOMER_OUTCOMES, HIERARCHY, TASK_LOG, UNITS, collect_providers
+from spend_outlook.providers import is_provider
+from spend_outlook.schemas import CUSTOMER_OUTCOMES, collect_providers
 from spend_outlook.settings import OPEN_MONTH, Customer, Customers, Database, RunOptions, Source, Task, provider_name
+from spend_outlook.sources import read_costs, read_provider_costs, read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -131,7 +131,7 @@ def run_forecast(
 ) -> RunResult:
     """Forecast one provider for one customer, and replace that provider's published rows."""
     options = options or RunOptions()
-    charges = read_provider_charges(spark, customers[customer].source, provider, options.open_month)
+    charges = read_provider_costs(spark, customers[customer].source, provider, options.open_month)
     return _forecast_and_replace(charges, customers[customer], options)
 
 
@@ -139,7 +139,7 @@ def run_all_providers(
     spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
 ) -> RunResult:
     """Forecast every provider that has spend in one pass, and replace their published rows."""
-    charges = read_table(spark, customers[customer].source, "chargeback")
+    charges = read_costs(spark, customers[customer].source)
     return _forecast_and_replace(charges, customers[customer], options or RunOptions())
 
 
@@ -149,7 +149,7 @@ def run_new_providers(
     """Append a first forecast for the providers that were never published, in any spelling, and name them."""
     source, published = customers[customer].source, open_published(spark, customers[customer].published)
     known = [row.csp for row in collect_providers(published.read().select(F.upper("csp").alias("csp")).distinct())]
-    charges = read_table(spark, source, "chargeback").where(~F.upper("csp").isin(known))
+    charges = read_costs(spark, source).where(~F.upper("csp").isin(known))
     with temporary_folder(spark, "forecast") as work:
         forecast = compute_forecast(charges, source, options or RunOptions(), work)
         if forecast.providers:
@@ -192,7 +192,7 @@ def publish_remaining(
     """
     if run_id not in staged.versions.labels():
         with temporary_folder(spark, "forecast") as work:
-            forecast = compute_forecast(read_table(spark, source, "chargeback"), source, options, work)
+            forecast = compute_forecast(read_costs(spark, source), source, options, work)
             forecast.require_spend()
             staged.overwrite(forecast.rows, run_id)
 
@@ -270,7 +270,7 @@ def read_monthly_spend(
 ) -> DataFrame:
     """The first half of a run: one provider's monthly spend per unit, with the units' names. Fails if there is none."""
     source, options = customers[customer].source, options or RunOptions()
-    charges = read_provider_charges(spark, source, provider, options.open_month)
+    charges = read_provider_costs(spark, source, provider, options.open_month)
     units, hierarchy = read_table(spark, source, "business_units"), read_table(spark, source, "bu_hierarchy")
 
     result = scratch_folder(spark, "monthly-spend")
@@ -324,82 +324,82 @@ def repair(published: Published) -> int:
 
 
 def spend_forecast(
-    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """The main job's stored rows for one provider: every unit's cleaned history and twelve months of forecast."""
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, published.path)])
+    published.overwrite(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, published.path)])
     result = run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
     return published.read(result.providers)
 
 
-def spend_forecast_idle(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def spend_forecast_idle(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The scheduled job's stored rows, in which idle units are refitted too. A copy of the task log records the run."""
     task = Task(scratch_folder(spark, "task-log"), client_id=0, environment="trial")
-    TaskLog(spark, task.log).create(spark.read.schema(TASK_LOG).parquet(f"{data_dir}/task_log.parquet"))
+    TaskLog(spark, task.log).create(read_table(spark, tables, "task_log"))
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, published.path, task)])
+    published.overwrite(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, published.path, task)])
     result = run_scheduled(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
     return published.read(result.providers)
 
 
-def spend_forecast_all_providers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def spend_forecast_all_providers(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The stored rows of every provider with spend, after one run over all of them."""
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, published.path)])
+    published.overwrite(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, published.path)])
     result = run_all_providers(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
     return published.read(result.providers)
 
 
 def replace_provider(
-    spark: SparkSession, data_dir: str, provider: str = "azure", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "azure", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """The whole published table after one provider's rows have been swapped for a new forecast."""
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, published.path)])
+    published.overwrite(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, published.path)])
     run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
     return published.read()
 
 
-def append_new_providers(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def append_new_providers(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The whole published table after first forecasts have been added for the providers that it lacked."""
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, published.path)])
+    published.overwrite(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, published.path)])
     run_new_providers(spark, customers, "trial", RunOptions(open_month, set_aside_malformed=True))
     return published.read()
 
 
 def append_forecast(
-    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """The whole published table after a provider's new forecast has been loaded beside its old one."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = read_costs(spark, tables)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    published.overwrite(read_table(spark, tables, "published_forecast"))
 
-    own = own_totals(charges.where(F.upper("csp") == provider_name(provider)), open_month)
+    own = own_totals(charges.where(is_provider(provider)), open_month)
     published.append(published_rows(fit_series(roll_up(own, units, hierarchy))))
     return published.read()
 
 
-def repair_published(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_published(spark: SparkSession, tables: Source) -> DataFrame:
     """The published table with one row per provider, unit and month, after its doubled and outdated rows have gone."""
     published = PublishedFolder(spark, scratch_folder(spark, "published"))
-    published.overwrite(read_table(spark, data_dir, "published_forecast"))
+    published.overwrite(read_table(spark, tables, "published_forecast"))
     repair(published)
     return published.read()
 
 
 def warehouse_publish(
     spark: SparkSession,
-    data_dir: str,
+    tables: Source,
     provider: str = "gcp",
     open_month: str = OPEN_MONTH,
     database: Database | None = None,
@@ -411,10 +411,10 @@ def warehouse_publish(
     if database is None:
         result = scratch_folder(spark, "published")
         with embedded_database(spark) as embedded:
-            warehouse_publish(spark, data_dir, provider, open_month, embedded).write.parquet(result)
+            warehouse_publish(spark, tables, provider, open_month, embedded).write.parquet(result)
         return spark.read.parquet(result)
     published = PublishedSqlTable(spark, database)
-    published.create(read_table(spark, data_dir, "published_forecast"))
-    customers = Customers([Customer("trial", data_dir, database)])
+    published.create(read_table(spark, tables, "published_forecast"))
+    customers = Customers([Customer("trial", tables, database)])
     run_forecast(spark, customers, "trial", provider, RunOptions(open_month, set_aside_malformed=True))
     return published.read()

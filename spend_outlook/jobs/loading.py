@@ -23,8 +23,9 @@ from spend_outlook.columns import (
     parse_cost,
 )
 from spend_outlook.jobs.tables import provider_key, provider_partition
-from spend_outlook.schemas import CHARGES, STAGED_CHARGES, conform
-from spend_outlook.settings import OPEN_MONTH, STANDARD, Smoothing, provider_name
+from spend_outlook.schemas import CHARGES, STAGED_CHARGES
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Smoothing, Source, provider_name
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -321,37 +322,37 @@ class ModelStates:
 # Trial runs
 
 
-def land_charges(spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def land_charges(spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
     """What one provider's run reads, after all cost lines have been stored by provider and the unusable set aside."""
-    charges = conform(spark.read.parquet(f"{data_dir}/chargeback.parquet"), "chargeback")
+    charges = read_table(spark, tables, "chargeback")
     landed = LandedCharges(spark, scratch_folder(spark, "landed"))
     landed.land(charges)
     return landed.usable(provider).where(F.col("month") != first_day(open_month)).drop("loaded_at")
 
 
-def load_staged_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staged_charges(spark: SparkSession, tables: Source) -> DataFrame:
     """Every line of a raw delivery, typed, with whether it was loaded or why it was set aside."""
     delivery = LoadedDelivery(spark, scratch_folder(spark, "delivery"))
-    delivery.load(spark.read.schema(STAGED_CHARGES).parquet(f"{data_dir}/staged_charges.parquet"))
+    delivery.load(read_table(spark, tables, "staged_charges"))
     return delivery.read()
 
 
-def merge_staged_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_staged_charges(spark: SparkSession, tables: Source) -> DataFrame:
     """A copy of the cost table after a delivery of new and corrected lines has been merged into it."""
     costs = CostTable(spark, scratch_folder(spark, "costs"))
-    costs.create(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"))
-    costs.merge(spark.read.schema(STAGED_CHARGES).parquet(f"{data_dir}/staged_charges.parquet"), datetime.now(UTC))
+    costs.create(read_table(spark, tables, "chargeback"))
+    costs.merge(read_table(spark, tables, "staged_charges"), datetime.now(UTC))
     return costs.read().drop("loaded_at")
 
 
 def merge_late_charges(
-    spark: SparkSession, data_dir: str, load_months: Sequence[str] = ("202604", "202605", "202606")
+    spark: SparkSession, tables: Source, load_months: Sequence[str] = ("202604", "202605", "202606")
 ) -> DataFrame:
     """Stored monthly totals per unit, built up one load at a time.
 
     Batch 0 is what was loaded before the first of ``load_months``; each of them begins a further batch.
     """
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_table(spark, tables, "chargeback")
     starts = [F.lit(first_day(month)).cast("timestamp_ntz") for month in sorted(load_months)]
     loaded_before = [F.lit(False), *(F.col("loaded_at") < start for start in starts), F.lit(True)]
     totals = MonthlyTotals(spark, scratch_folder(spark, "totals"))
@@ -361,10 +362,10 @@ def merge_late_charges(
 
 
 def damped_state_update(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, stored_through: str = "202512"
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, stored_through: str = "202512"
 ) -> DataFrame:
     """The level and trend of each long series, first stored as of one month and then rolled through the later ones."""
-    charges = spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+    charges = read_costs(spark, tables)
     charges = charges.where(F.col("business_unit_id").isNotNull())
     is_early = F.col("month") <= month_text(stored_through)
 

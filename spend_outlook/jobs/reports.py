@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from spend_outlook.analysis.published import dated_rows
 from spend_outlook.columns import months_apart
 from spend_outlook.errors import NoRowsError
-from spend_outlook.jobs.tables import open_published, read_table
+from spend_outlook.jobs.tables import open_published
 from spend_outlook.ranking import number_rows
 from spend_outlook.settings import Customer, Customers, provider_name
+from spend_outlook.sources import read_table
 
 UNIT = "fo_business_unit_id"
 

@@ -11,139 +11,140 @@ from spend_outlook.analysis import models, rollup, series
 from spend_outlook.analysis.published import dated_rows
 from spend_outlook.analysis.rollup import catalog_units, credits, is_receiving, own_totals, roll_up
 from spend_outlook.analysis.series import SERIES, own_series
-from spend_outlook.columns import finite, format_month, is_valid_month, month_start, month_text, round_cents
+from spend_outlook.columns import format_month, is_valid_month, month_start, month_text, round_cents
 from spend_outlook.errors import NoRowsError
 from spend_outlook.jobs.forecast import PREVIEW_ROWS
 from spend_outlook.jobs.loading import typed_delivery
 from spend_outlook.jobs.reports import MONTH_LABEL, dollar_label, unit_title
+from spend_outlook.providers import is_provider
 from spend_outlook.ranking import number_rows
-from spend_outlook.schemas import CHARGES, HIERARCHY, PUBLISHED, STAGED_CHARGES, UNITS
-from spend_outlook.settings import OPEN_MONTH, STANDARD, provider_name
+from spend_outlook.schemas import STAGED_CHARGES
+from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
+from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder
 
 # Reading
 
 
-def cost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost lines, in their declared columns and types."""
-    return spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet")
+def cost_lines(spark: SparkSession, tables: Source) -> DataFrame:
+    """The cost lines, in their declared columns and types. Costs keep the precision that they were stored with."""
+    return read_table(spark, tables, "chargeback")
 
 
-def unit_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_register(spark: SparkSession, tables: Source) -> DataFrame:
     """The business units, in their declared columns and types."""
-    return spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
+    return read_table(spark, tables, "business_units")
 
 
-def hierarchy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_rows(spark: SparkSession, tables: Source) -> DataFrame:
     """The hierarchy's pairs as they are listed."""
-    return spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    return read_table(spark, tables, "bu_hierarchy")
 
 
-def published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_table(spark: SparkSession, tables: Source) -> DataFrame:
     """The published rows, with NaN and infinite spend read as null."""
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
-    return published.withColumn("spend", finite(F.col("spend")))
+    return read_table(spark, tables, "published_forecast")
 
 
-def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_lines(spark: SparkSession, tables: Source) -> DataFrame:
     """A raw delivery in the types of the cost table; a cost that can't be read is null."""
-    staged = spark.read.schema(STAGED_CHARGES).parquet(f"{data_dir}/staged_charges.parquet")
+    staged = read_table(spark, tables, "staged_charges")
     return typed_delivery(staged).select(*STAGED_CHARGES.names)
 
 
-def provider_lines(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+def provider_lines(spark: SparkSession, tables: Source, provider: str = "aws") -> DataFrame:
     """One provider's cost lines, in any spelling."""
-    return cost_lines(spark, data_dir).where(F.upper("csp") == provider_name(provider))
+    return cost_lines(spark, tables).where(is_provider(provider))
 
 
-def lines_outside_open_month(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def lines_outside_open_month(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The cost lines of all months but the open one. Lines without a month go too."""
-    return cost_lines(spark, data_dir).where(F.col("month") != month_text(open_month))
+    return cost_lines(spark, tables).where(F.col("month") != month_text(open_month))
 
 
-def billing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_dates(spark: SparkSession, tables: Source) -> DataFrame:
     """Each cost line's stored month beside the date that it is read as, which is null if it is invalid."""
     parsed = F.when(is_valid_month(F.col("month")), month_start(F.col("month")))
-    return cost_lines(spark, data_dir).select("charge_id", "month", parsed.alias("month_start"))
+    return cost_lines(spark, tables).select("charge_id", "month", parsed.alias("month_start"))
 
 
 # Rolling up
 
 
-def unit_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_roles(spark: SparkSession, tables: Source) -> DataFrame:
     """The units that get spend, and whether it comes through the hierarchy or is the company's total."""
     role = F.when(F.col("is_all_bu"), "total").when(is_receiving(), "receiving")
-    units = unit_register(spark, data_dir).where(role.isNotNull())
+    units = unit_register(spark, tables).where(role.isNotNull())
     return units.select(F.col("fo_business_unit_id").alias("bu_id"), role.alias("role"))
 
 
-def hierarchy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_pairs(spark: SparkSession, tables: Source) -> DataFrame:
     """Each complete pair of the hierarchy once, so that a repeated pair can't count a cost twice."""
-    return hierarchy_rows(spark, data_dir).dropna().distinct()
+    return hierarchy_rows(spark, tables).dropna().distinct()
 
 
-def pairs_below_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_below_totals(spark: SparkSession, tables: Source) -> DataFrame:
     """The distinct pairs, less those of company-wide units, which get their spend without the hierarchy."""
-    totals = unit_register(spark, data_dir).where(F.col("is_all_bu"))
-    pairs = hierarchy_pairs(spark, data_dir)
+    totals = unit_register(spark, tables).where(F.col("is_all_bu"))
+    pairs = hierarchy_pairs(spark, tables)
     return pairs.join(totals, F.col("root_bu_id") == F.col("fo_business_unit_id"), "left_anti")
 
 
-def member_credits(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def member_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each member's monthly total, once for every receiving unit that it counts towards."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    return credits(own, unit_register(spark, data_dir).where(is_receiving()), hierarchy_rows(spark, data_dir))
+    own = own_totals(read_costs(spark, tables), open_month)
+    return credits(own, unit_register(spark, tables).where(is_receiving()), hierarchy_rows(spark, tables))
 
 
-def named_member_credits(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def named_member_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The members' credits with the name of the unit that receives each."""
-    units = unit_register(spark, data_dir)
+    units = unit_register(spark, tables)
     names = units.select(F.col("fo_business_unit_id").alias("root_bu_id"), "business_unit_name")
-    return member_credits(spark, data_dir, open_month).join(names, "root_bu_id", "left")
+    return member_credits(spark, tables, open_month).join(names, "root_bu_id", "left")
 
 
-def company_credits(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def company_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each provider's monthly total, once for every company-wide unit."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    totals = unit_register(spark, data_dir).where(F.col("is_all_bu"))
-    return credits(own, totals, hierarchy_rows(spark, data_dir)).drop("bu_id")
+    own = own_totals(read_costs(spark, tables), open_month)
+    totals = unit_register(spark, tables).where(F.col("is_all_bu"))
+    return credits(own, totals, hierarchy_rows(spark, tables)).drop("bu_id")
 
 
-def receiving_unit_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def receiving_unit_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The monthly spend of the units that get theirs through the hierarchy."""
     return (
-        member_credits(spark, data_dir, open_month)
+        member_credits(spark, tables, open_month)
         .groupBy("csp", F.col("root_bu_id").alias("bu_id"), "month")
         .agg(F.sum("cost").cast("double").alias("monthly_spent"))
     )
 
 
-def company_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def company_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The monthly spend of the company-wide units, unallocated and unmapped cost included."""
-    return company_credits(spark, data_dir, open_month).select(
+    return company_credits(spark, tables, open_month).select(
         "csp", F.col("root_bu_id").alias("bu_id"), "month", F.col("cost").cast("double").alias("monthly_spent")
     )
 
 
 def checked_monthly_spend(
-    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """One provider's monthly spend, or an error if there is none or no unit to receive it."""
-    units, path = unit_register(spark, data_dir), scratch_folder(spark, "monthly-spend")
+    units, path = unit_register(spark, tables), scratch_folder(spark, "monthly-spend")
     if catalog_units(units).isEmpty():
         raise NoRowsError("Found no unit to forecast for")
-    own = own_totals(provider_lines(spark, data_dir, provider), open_month)
-    roll_up(own, units, hierarchy_rows(spark, data_dir)).write.parquet(path)
+    own = own_totals(provider_lines(spark, tables, provider), open_month)
+    roll_up(own, units, hierarchy_rows(spark, tables)).write.parquet(path)
     monthly = spark.read.parquet(path)
     if monthly.isEmpty():
         raise NoRowsError("Found no monthly spend to forecast")
     return monthly
 
 
-def ordered_monthly_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def ordered_monthly_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """All monthly spend, sorted and numbered by provider, unit and month."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    monthly = roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir))
+    own = own_totals(read_costs(spark, tables), open_month)
+    monthly = roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables))
     numbered, _ = number_rows(monthly, [*SERIES, "month"], "row_no")
     return numbered
 
@@ -151,89 +152,89 @@ def ordered_monthly_spend(spark: SparkSession, data_dir: str, open_month: str =
 # Classifying
 
 
-def observed_month_counts(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def observed_month_counts(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """In how many months each catalog unit has received a charge."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    monthly = roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir))
+    own = own_totals(read_costs(spark, tables), open_month)
+    monthly = roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables))
     return series.series_spans(monthly).select(*SERIES, "observed_months")
 
 
-def history_classes(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def history_classes(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Whether each series has enough observed months to be smoothed."""
     is_long = F.col("observed_months") >= STANDARD.min_history
-    return observed_month_counts(spark, data_dir, open_month).withColumn("is_long_history", is_long)
+    return observed_month_counts(spark, tables, open_month).withColumn("is_long_history", is_long)
 
 
 def catalog_history(
-    spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH
+    spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH
 ) -> DataFrame:
     """Every catalog unit's history class; one without costs is short."""
-    return rollup.unit_catalog(spark, data_dir, provider, open_month).drop("month_count", "is_skipped")
+    return rollup.unit_catalog(spark, tables, provider, open_month).drop("month_count", "is_skipped")
 
 
-def billed_units(spark: SparkSession, data_dir: str, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
+def billed_units(spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
     """The catalog units that have spend, and so get a forecast."""
-    own, units = own_totals(provider_lines(spark, data_dir, provider), open_month), unit_register(spark, data_dir)
-    billed = roll_up(own, units, hierarchy_rows(spark, data_dir)).select("bu_id").distinct()
+    own, units = own_totals(provider_lines(spark, tables, provider), open_month), unit_register(spark, tables)
+    billed = roll_up(own, units, hierarchy_rows(spark, tables)).select("bu_id").distinct()
     return catalog_units(units).join(billed, "bu_id", "left_semi")
 
 
 # Cleaning and fitting each unit's own spend
 
 
-def month_positions(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def month_positions(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each month's position in its gap-free series, which is the x of the line fit."""
-    return series.fill_month_gaps(spark, data_dir, open_month).select(*SERIES, "month", "month_index")
+    return series.fill_month_gaps(spark, tables, open_month).select(*SERIES, "month", "month_index")
 
 
-def zero_filled_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def zero_filled_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series with 0 for its missing amounts; credits still show as negative."""
-    filled = series.fill_month_gaps(spark, data_dir, open_month)
+    filled = series.fill_month_gaps(spark, tables, open_month)
     return filled.select(*SERIES, "month", F.coalesce("billed", F.lit(0.0)).alias("spend"))
 
 
-def non_negative_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def non_negative_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series with its negative months raised to 0, and which months those were."""
-    filled = series.fill_month_gaps(spark, data_dir, open_month)
+    filled = series.fill_month_gaps(spark, tables, open_month)
     return filled.select(*SERIES, "month", "spend", (F.col("billed") < 0).eqNullSafe(True).alias("was_negative"))
 
 
-def series_quartiles(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def series_quartiles(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The exact quartiles of each series, which set its outlier fences."""
-    packed = own_series(cost_lines(spark, data_dir), open_month)
+    packed = own_series(read_costs(spark, tables), open_month)
     return packed.withColumn("box", series.quartiles(F.col("spend"))).select(*SERIES, "box.*")
 
 
-def latest_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def latest_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series' last month and its spend."""
-    return series.recent_trend(spark, data_dir, open_month).select(*SERIES, "last_month", "last_spend")
+    return series.recent_trend(spark, tables, open_month).select(*SERIES, "last_month", "last_spend")
 
 
-def recent_means(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def recent_means(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The mean of each series' last three months, against which its forecast is tested."""
-    return series.recent_trend(spark, data_dir, open_month).select(*SERIES, "recent_mean")
+    return series.recent_trend(spark, tables, open_month).select(*SERIES, "recent_mean")
 
 
-def mean_changes(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def mean_changes(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series' mean change from one month to the next."""
-    return series.recent_trend(spark, data_dir, open_month).select(*SERIES, "mean_change")
+    return series.recent_trend(spark, tables, open_month).select(*SERIES, "mean_change")
 
 
-def first_fit_summary(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def first_fit_summary(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The mean and the least value of each long series' first damped forecast."""
-    return models.detect_collapse(spark, data_dir, open_month).select(*SERIES, "forecast_mean", "forecast_min")
+    return models.detect_collapse(spark, tables, open_month).select(*SERIES, "forecast_mean", "forecast_min")
 
 
-def log_scaled_spend(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def log_scaled_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series on the log scale that a refit uses, and back again."""
-    return series.fill_month_gaps(spark, data_dir, open_month).select(
+    return series.fill_month_gaps(spark, tables, open_month).select(
         *SERIES, "month", F.log1p("spend").alias("log_spend"), F.expm1(F.log1p("spend")).alias("restored_spend")
     )
 
 
-def floored_refits(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def floored_refits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The refitted forecasts before and after their floor."""
-    guarded = models.with_guarded_forecast(own_series(cost_lines(spark, data_dir), open_month, STANDARD.min_history))
+    guarded = models.with_guarded_forecast(own_series(read_costs(spark, tables), open_month, STANDARD.min_history))
     refit = F.when(F.col("is_collapsed"), models.damped_log_forecast(F.col("spend"), STANDARD))
     floored = F.get("forecast", "step").alias("forecast")
     steps = guarded.select("*", F.posexplode(refit).alias("step", "refit"))
@@ -243,56 +244,56 @@ def floored_refits(spark: SparkSession, data_dir: str, open_month: str = OPEN_MO
 # Assembling the output
 
 
-def horizon_months(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def horizon_months(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The twelve months that each series is forecast for. They follow from its last month, without any model."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    spans = series.series_spans(roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir)))
+    own = own_totals(read_costs(spark, tables), open_month)
+    spans = series.series_spans(roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables)))
     steps = spans.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(STANDARD.horizon))))
     return steps.select(*SERIES, "horizon", F.add_months("last_month", "horizon").alias("month"))
 
 
-def horizon_labels(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def horizon_labels(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The forecast months as the published table writes them."""
-    return horizon_months(spark, data_dir, open_month).withColumn("year_month", format_month(F.col("month")))
+    return horizon_months(spark, tables, open_month).withColumn("year_month", format_month(F.col("month")))
 
 
-def outlook_by_model(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def outlook_by_model(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The outlooks of all models in one table, with the model that each row comes from."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    fitted = models.fit_series(roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir)))
+    own = own_totals(read_costs(spark, tables), open_month)
+    fitted = models.fit_series(roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables)))
     return models.outlook_rows(fitted, [*SERIES, "model"])
 
 
-def outlook(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def outlook(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each series' cleaned history followed by its forecast, not yet rounded."""
-    return outlook_by_model(spark, data_dir, open_month).drop("model")
+    return outlook_by_model(spark, tables, open_month).drop("model")
 
 
-def zero_outlooks(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def zero_outlooks(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The outlooks of the long series that have never had any spend, which are all zero."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    packed = series.pack_series(roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir)))
+    own = own_totals(read_costs(spark, tables), open_month)
+    packed = series.pack_series(roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables)))
     never_billed = F.coalesce(F.array_max("billed"), F.lit(0.0)) <= 0
     chosen = packed.where((F.col("observed_months") >= STANDARD.min_history) & never_billed)
     return models.outlook_rows(models.with_routed_forecast(chosen))
 
 
-def rounded_outlook(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def rounded_outlook(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Every amount of the outlook beside the whole cents that it is published as."""
-    return outlook(spark, data_dir, open_month).withColumn("rounded_spend", round_cents(F.col("spend")))
+    return outlook(spark, tables, open_month).withColumn("rounded_spend", round_cents(F.col("spend")))
 
 
-def output_rows(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def output_rows(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The rows that a run over all providers would publish."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    monthly = roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir))
+    own = own_totals(read_costs(spark, tables), open_month)
+    monthly = roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables))
     return models.published_rows(models.fit_series(monthly))
 
 
-def first_output_rows(spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH) -> DataFrame:
+def first_output_rows(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """The five output rows that a run writes to its log. They lie in the first five series, so no others are fitted."""
-    own = own_totals(cost_lines(spark, data_dir), open_month)
-    packed = series.pack_series(roll_up(own, unit_register(spark, data_dir), hierarchy_rows(spark, data_dir)))
+    own = own_totals(read_costs(spark, tables), open_month)
+    packed = series.pack_series(roll_up(own, unit_register(spark, tables), hierarchy_rows(spark, tables)))
     # Within one plan, the optimizer would move the fitting ahead of the limit.
     path = scratch_folder(spark, "first-series")
     packed.orderBy(*SERIES).limit(PREVIEW_ROWS).write.parquet(path)
@@ -303,15 +304,15 @@ def first_output_rows(spark: SparkSession, data_dir: str, open_month: str = OPEN
 # Reporting
 
 
-def named_published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_published_rows(spark: SparkSession, tables: Source) -> DataFrame:
     """The published rows with their unit's name, which is null for a unit that has since left the register."""
-    names = unit_register(spark, data_dir).select("fo_business_unit_id", "business_unit_name")
-    return published_table(spark, data_dir).join(names, "fo_business_unit_id", "left")
+    names = unit_register(spark, tables).select("fo_business_unit_id", "business_unit_name")
+    return published_table(spark, tables).join(names, "fo_business_unit_id", "left")
 
 
-def actual_and_forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_and_forecast_lines(spark: SparkSession, tables: Source) -> DataFrame:
     """The published rows as the two lines of a chart. The flag tells which line a row without spend belongs to."""
-    return dated_rows(published_table(spark, data_dir)).select(
+    return dated_rows(published_table(spark, tables)).select(
         "csp",
         "fo_business_unit_id",
         "month",
@@ -321,9 +322,9 @@ def actual_and_forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_labels(spark: SparkSession, tables: Source) -> DataFrame:
     """The title, month and amount of each published row as a chart prints them."""
-    return dated_rows(named_published_rows(spark, data_dir)).select(
+    return dated_rows(named_published_rows(spark, tables)).select(
         "csp",
         "fo_business_unit_id",
         unit_title().alias("title"),

@@ -22,10 +22,12 @@ from spend_outlook.analysis.series import SERIES
 from spend_outlook.columns import exact_sum, first_day, is_valid_month, month_start, months_apart
 from spend_outlook.jobs.forecast import checked_own_totals
 from spend_outlook.jobs.loading import FOLD_AT, UNIT_MONTH, MonthlyTotals, billing_period
-from spend_outlook.jobs.tables import Published, PublishedFolder, read_table
+from spend_outlook.jobs.tables import Published, PublishedFolder
 from spend_outlook.jobs.tasks import RUN
-from spend_outlook.schemas import CHARGE_IDENTITY, CHARGES, HIERARCHY, PUBLISHED, TASK_REPORTS, UNITS
-from spend_outlook.settings import OPEN_MONTH, RunOptions, provider_name
+from spend_outlook.providers import is_provider
+from spend_outlook.schemas import CHARGE_IDENTITY, CHARGES, TASK_REPORTS
+from spend_outlook.settings import OPEN_MONTH, RunOptions, Source, provider_name
+from spend_outlook.sources import read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 # A line restates its billing month if it is loaded at least this many calendar months later.
@@ -114,7 +116,7 @@ def refresh_forecast(
             fits.put(fitted.select(*SERIES, "first_month", "filled_months", "spend", "forecast"), batch)
         published.replace([provider], published_rows(fits.read()))
 
-    own_lines = charges.where(F.upper("csp") == provider)
+    own_lines = charges.where(is_provider(provider))
     return own_lines.writeStream.foreachBatch(refresh).option("checkpointLocation", f"{path}/checkpoint")
 
 
@@ -302,13 +304,13 @@ def replay(rows: DataFrame, path: str, batches: int = 3) -> DataFrame:
 
 
 def stream_monthly_spend(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, workspace: str | None = None
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, workspace: str | None = None
 ) -> DataFrame:
     """The hierarchy roll-up, kept current as cost lines arrive, with the open month's running total."""
     path = workspace or scratch_folder(spark, "stream")
-    charges = replay(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"), path)
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = replay(read_table(spark, tables, "chargeback"), path)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
 
     keep_monthly_spend(charges, units, hierarchy, path).trigger(availableNow=True).start().awaitTermination()
     totals = MonthlyTotals(spark, f"{path}/totals").read()
@@ -318,19 +320,19 @@ def stream_monthly_spend(
 
 def stream_forecast_refresh(
     spark: SparkSession,
-    data_dir: str,
+    tables: Source,
     provider: str = "aws",
     open_month: str = OPEN_MONTH,
     workspace: str | None = None,
 ) -> DataFrame:
     """A provider's rows in a copy of the published table, republished whenever new or late cost lines arrive."""
     path = workspace or scratch_folder(spark, "stream")
-    charges = replay(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"), path)
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
+    charges = replay(read_table(spark, tables, "chargeback"), path)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
     published = PublishedFolder(spark, f"{path}/published")
     if not published.versions.folders():
-        published.overwrite(read_table(spark, data_dir, "published_forecast"))
+        published.overwrite(read_table(spark, tables, "published_forecast"))
 
     options = RunOptions(open_month, set_aside_malformed=True)
     job = refresh_forecast(charges, units, hierarchy, path, published, provider, options)
@@ -339,29 +341,29 @@ def stream_forecast_refresh(
 
 
 def stream_overspend_alerts(
-    spark: SparkSession, data_dir: str, open_month: str = OPEN_MONTH, workspace: str | None = None
+    spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, workspace: str | None = None
 ) -> DataFrame:
     """The units and months whose billed cost stands above their published forecast."""
     path = workspace or scratch_folder(spark, "stream")
-    charges = replay(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"), path)
-    units = spark.read.schema(UNITS).parquet(f"{data_dir}/business_units.parquet")
-    hierarchy = spark.read.schema(HIERARCHY).parquet(f"{data_dir}/bu_hierarchy.parquet")
-    published = spark.read.schema(PUBLISHED).parquet(f"{data_dir}/published_forecast.parquet")
+    charges = replay(read_table(spark, tables, "chargeback"), path)
+    units = read_table(spark, tables, "business_units")
+    hierarchy = read_table(spark, tables, "bu_hierarchy")
+    published = read_table(spark, tables, "published_forecast")
 
     watch_overspend(charges, units, hierarchy, published, path).trigger(availableNow=True).start().awaitTermination()
     return read_alerts(spark, path).withColumn("is_open", F.col("month") == first_day(open_month))
 
 
-def stream_charge_dedup(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def stream_charge_dedup(spark: SparkSession, tables: Source, workspace: str | None = None) -> DataFrame:
     """The cost lines, with each charge stored once however often it was delivered."""
     path = workspace or scratch_folder(spark, "stream")
-    charges = replay(spark.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"), path)
+    charges = replay(read_table(spark, tables, "chargeback"), path)
     store_charges_once(charges, path).trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(CHARGES).parquet(*VersionedFolder(spark, f"{path}/charges").folders())
 
 
 def stream_load_windows(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, state_stores: int = 4
+    spark: SparkSession, tables: Source, workspace: str | None = None, state_stores: int = 4
 ) -> DataFrame:
     """The cost feed day by day: volume, cost, and how much of it restates older months."""
     # A copy of the session, so that the small state does not get a store for each of a large cluster's partitions.
@@ -371,14 +373,14 @@ def stream_load_windows(
     session.conf.set("spark.sql.shuffle.partitions", state_stores)
 
     path = workspace or scratch_folder(spark, "stream")
-    charges = replay(session.read.schema(CHARGES).parquet(f"{data_dir}/chargeback.parquet"), path)
+    charges = replay(read_table(session, tables, "chargeback"), path)
     watch_loads(charges, path).trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(*VersionedFolder(spark, f"{path}/days").folders())
 
 
-def stream_task_status(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def stream_task_status(spark: SparkSession, tables: Source, workspace: str | None = None) -> DataFrame:
     """The status, attempts and duration of every run, from status messages in any order."""
     path = workspace or scratch_folder(spark, "stream")
-    reports = replay(spark.read.schema(TASK_REPORTS).parquet(f"{data_dir}/task_reports.parquet"), path)
+    reports = replay(read_table(spark, tables, "task_reports"), path)
     follow_task_status(reports, path).trigger(availableNow=True).start().awaitTermination()
     return read_run_status(spark, path)

@@ -1,13 +1,13 @@
-"""A customer's tables, wherever they are kept: in folders, in the session's catalog, or in a SQL database.
+"""A customer's published table, wherever it is kept: in a folder, in the session's catalog, or in a SQL database.
 
-In all three, readers of the published table see all of a provider's old rows or all of its new ones, and a failed write
-changes nothing. Providers are matched exactly: replacing ``AWS`` leaves ``aws`` and ``AWS `` alone.
+In all three, readers see all of a provider's old rows or all of its new ones, and a failed write changes nothing.
+Providers are matched exactly: replacing ``AWS`` leaves ``aws`` and ``AWS `` alone.
 """
 
 import hashlib
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from uuid import uuid4
@@ -15,79 +15,14 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType, StringType
 
-from spend_outlook.columns import month_text
 from spend_outlook.errors import NoRowsError, PublishError, SettingsError
-from spend_outlook.schemas import BY_TABLE, PUBLISHED, collect_providers, conform
-from spend_outlook.settings import Catalog, Database, Source, provider_name
+from spend_outlook.providers import is_provider
+from spend_outlook.schemas import PUBLISHED, collect_providers, conform
+from spend_outlook.settings import Catalog, Database
+from spend_outlook.sources import ROWS_PER_EXCHANGE, fetch, is_exactly, read_folder, read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
-_ROWS_PER_EXCHANGE = "10000"
-
-
-# Reading the inputs
-
-
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One of a customer's tables, in its declared columns and types. Fails if it is missing or lacks a column."""
-    if isinstance(source, Catalog):
-        if not spark.catalog.tableExists(source.table_name(table)):
-            raise SettingsError(f"The catalog has no table {source.table_name(table)}")
-        rows = spark.table(source.table_name(table))
-    elif isinstance(source, Database):
-        rows = _fetch(spark, source, table)
-    elif isinstance(source, Mapping):
-        rows = source[table]
-    else:
-        rows = spark.read.parquet(f"{source}/{table}.parquet")
-    return conform(rows, table)
-
-
-def read_provider_charges(spark: SparkSession, source: Source, provider: str, open_month: str) -> DataFrame:
-    """One provider's cost lines in any spelling, without the open month. No others ever leave a database."""
-    provider, open_month = provider_name(provider), month_text(open_month)
-    if isinstance(source, Database):
-        # Spark pushes no comparison of upper(csp) down, so the conditions are put into the query itself.
-        columns = spark.read.jdbc(source.url, source.table_name("chargeback"), properties=source.login()).schema
-        month_type = {column.name.lower(): column.dataType for column in columns}.get("month")
-        condition = _is_exactly("UPPER(csp)", provider)
-        if isinstance(month_type, StringType):
-            condition += f" AND NOT {_is_exactly('month', open_month)}"
-        elif isinstance(month_type, NumericType):
-            condition += f" AND month <> {open_month}"
-        charges = conform(_fetch(spark, source, "chargeback", condition), "chargeback")
-    else:
-        charges = read_table(spark, source, "chargeback")
-    return charges.where((F.upper("csp") == provider) & (F.col("month") != open_month))
-
-
-def _is_exactly(expression: str, text: str) -> str:
-    """A SQL condition in which ``text`` is only ever text.
-
-    Standard SQL ignores trailing spaces when it compares, so both sides get a closing character.
-    """
-    if "\\" in text:
-        raise SettingsError(f"Databases disagree on what a backslash means, so they can't be asked for {text!r}")
-    quoted = text.replace("'", "''")
-    return f"({expression} || '.' = '{quoted}.')"
-
-
-def _fetch(spark: SparkSession, database: Database, table: str, condition: str = "1 = 1") -> DataFrame:
-    """The rows of a database table that meet a SQL condition, over several connections.
-
-    Each takes the ids with one remainder. Unlike equal ranges of ids, those stay even when some ids lie far out; taking
-    the remainder by a prime first keeps them even when ids are given in steps.
-    """
-    key = next(field.name for field in BY_TABLE[table] if field.dataType == LongType())
-    remainder = f"MOD(ABS(MOD(COALESCE({key}, 0), 1009)), {database.connections})"
-    predicates = [f"{condition} AND {remainder} = {number}" for number in range(database.connections)]
-    properties = {"fetchsize": _ROWS_PER_EXCHANGE, "preferTimestampNTZ": "true", **database.login()}
-    return spark.read.jdbc(database.url, database.table_name(table), predicates=predicates, properties=properties)
-
-
-# The published table
-
 
 @dataclass(frozen=True)
 class Swap:
@@ -150,7 +85,7 @@ class PublishedFolder:
         """The rows of a provider, however its name is capitalised."""
         start = provider_partition(provider).partition("-")[0]
         alike = [partition for partition in self.versions.partitions() if partition.partition("-")[0] == start]
-        return self._read(alike).where(F.upper("csp") == provider.upper())
+        return self._read(alike).where(is_provider(provider))
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Start the table from these rows, or replace all that it holds."""
@@ -170,7 +105,7 @@ class PublishedFolder:
 
     def _read(self, partitions: Collection[str] | None) -> DataFrame:
         if self.versions.is_plain():
-            return conform(self._spark.read.parquet(self.path), "published_forecast")
+            return read_folder(self._spark, self.path, "published_forecast")
         return self._spark.read.schema(PUBLISHED).parquet(*self.versions.folders(partitions))
 
     def _write(self, rows: DataFrame) -> str:
@@ -202,7 +137,7 @@ class PublishedCatalogTable:
 
     def read_any_case(self, provider: str) -> DataFrame:
         """The rows of a provider, however its name is capitalised."""
-        return self.read().where(F.upper("csp") == provider.upper())
+        return self.read().where(is_provider(provider))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
@@ -302,7 +237,7 @@ class PublishedSqlTable:
 
     def __init__(self, spark: SparkSession, database: Database) -> None:
         self._spark, self._database, self._name = spark, database, database.table_name("published_forecast")
-        self._loading = {"batchsize": _ROWS_PER_EXCHANGE, "numPartitions": str(database.connections)}
+        self._loading = {"batchsize": ROWS_PER_EXCHANGE, "numPartitions": str(database.connections)}
         self._loading.update(database.login())
 
     def create(self, rows: DataFrame) -> None:
@@ -327,7 +262,7 @@ class PublishedSqlTable:
     def read_any_case(self, provider: str) -> DataFrame:
         """The rows of a provider, however its name is capitalised. They are fetched once, as reports reread them."""
         path = scratch_folder(self._spark, "published")
-        rows = _fetch(self._spark, self._database, "published_forecast", _is_exactly("UPPER(csp)", provider.upper()))
+        rows = fetch(self._spark, self._database, "published_forecast", is_exactly("UPPER(csp)", provider.upper()))
         conform(rows, "published_forecast").where(F.upper("csp") == provider.upper()).write.parquet(path)
         return self._spark.read.parquet(path)
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spend_outlook.schemas import TASK_LOG, TASK_REPORTS
-from spend_outlook.settings import Task
+from spend_outlook.schemas import TASK_LOG
+from spend_outlook.settings import Source, Task
+from spend_outlook.sources import read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
 TASK = ["client_id", "task_name", "environment"]
@@ -104,17 +105,17 @@ def _with_news(log: DataFrame, latest: DataFrame) -> DataFrame:
     return known.unionByName(latest.join(log.select(*RUN).distinct(), RUN, "left_anti"))
 
 
-def task_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_status_upsert(spark: SparkSession, tables: Source) -> DataFrame:
     """A copy of the task log after the waiting status messages have been applied to it."""
     task_log = TaskLog(spark, scratch_folder(spark, "task-log"))
-    task_log.create(spark.read.schema(TASK_LOG).parquet(f"{data_dir}/task_log.parquet"))
-    task_log.apply(spark.read.schema(TASK_REPORTS).parquet(f"{data_dir}/task_reports.parquet"))
+    task_log.create(read_table(spark, tables, "task_log"))
+    task_log.apply(read_table(spark, tables, "task_reports"))
     return task_log.read()
 
 
-def task_rerun_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_rerun_list(spark: SparkSession, tables: Source) -> DataFrame:
     """The tasks whose latest run failed or never finished, with the runs that are open since their last success."""
-    log = spark.read.schema(TASK_LOG).parquet(f"{data_dir}/task_log.parquet")
+    log = read_table(spark, tables, "task_log")
     status, last_success = F.col("status"), F.col("last_success_date")
     runs = log.groupBy(*RUN).agg(
         F.bool_or(status == "success").alias("succeeded"), F.bool_or(status == "failed").alias("failed")

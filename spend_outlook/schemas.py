@@ -3,6 +3,8 @@
 ``csp`` is the cloud service provider and ``bu`` the business unit.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -12,7 +14,9 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    FractionalType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -37,6 +41,8 @@ def _schema(**columns: DataType) -> StructType:
 CHARGES = _schema(
     charge_id=_ID, csp=_TEXT, business_unit_id=_ID, month=_TEXT, cost=DecimalType(18, 6), loaded_at=_TIME
 )
+# The columns that say what was spent. The other two only keep track of deliveries.
+COST_COLUMNS = ["csp", "business_unit_id", "month", "cost"]
 # Lines that agree in these columns are deliveries of the same charge.
 CHARGE_IDENTITY = ["charge_id", "csp", "business_unit_id", "month", "cost"]
 
@@ -76,20 +82,21 @@ BY_TABLE = {
 }
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Keep a table's declared columns, under their declared names and types. Fail if one is missing."""
+def conform(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep a table's declared columns, or only these, under their declared names and types. Fail if one is missing."""
+    declared = [field for field in BY_TABLE[table] if columns is None or field.name in columns]
     stored = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [name for name in BY_TABLE[table].names if name not in stored]
+    missing = [field.name for field in declared if field.name not in stored]
     if missing:
         raise SchemaError(f"Table {table} lacks the columns {', '.join(missing)}")
-    return rows.select(*(_coerced(field, stored[field.name]).alias(field.name) for field in BY_TABLE[table]))
+    return rows.select(*(_coerced(field, stored[field.name]).alias(field.name) for field in declared))
 
 
 def _coerced(declared: StructField, stored: DataType) -> Column:
     """A stored column as its declared type.
 
-    Amounts keep their precision, or are null if they are unusable. A date stands for its month, and times are in
-    UTC. Anything else must convert, or the job fails.
+    Amounts keep their precision, or are null if they are unusable. A month may be any whole number, such as
+    202401.0, or a date within it. Times are in UTC. Anything else must convert, or the job fails.
     """
     column = F.col(declared.name)
     match declared.dataType, stored:
@@ -97,8 +104,12 @@ def _coerced(declared: StructField, stored: DataType) -> Column:
             return finite(column.try_cast("double"))
         case DecimalType(), DecimalType():
             return column
+        case DecimalType(), IntegralType():
+            return column.cast("decimal(25,6)")
         case DecimalType(), StringType():
             return parse_cost(column)
+        case StringType(), FractionalType():
+            return F.regexp_replace(column.cast("string"), r"\.0+\z", "")
         case StringType(), DateType():
             return format_month(column)
         case TimestampNTZType(), TimestampType():

@@ -89,6 +89,10 @@ class VersionedFolder:
         names = _names(self._spark, self.path)
         return any(not name.startswith("_") and not re.fullmatch("[0-9a-f]{32}", name) for name in names)
 
+    def has_commits(self) -> bool:
+        """Whether any version has ever taken effect."""
+        return exists(self._spark, f"{self.path}/{_MARKERS}")
+
     def new_version(self) -> str:
         """The folder to write the next change to."""
         if self.is_plain():
@@ -142,6 +146,18 @@ class VersionedFolder:
         return [name.split(".") for name in _names(self._spark, f"{self.path}/{_MARKERS}")]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at this path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether this path is that of a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects, which reach every store that Spark is set up to read."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

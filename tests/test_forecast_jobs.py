@@ -20,8 +20,9 @@ from spend_outlook import (
     schemas,
 )
 from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
-from spend_outlook.jobs.tables import PublishedFolder, Swap, read_table
+from spend_outlook.jobs.tables import PublishedFolder, Swap
 from spend_outlook.jobs.tasks import TaskLog
+from spend_outlook.sources import read_table
 from spend_outlook.storage import VersionedFolder
 from tests.samples import COSTS, FAILURE, OPEN_MONTH, PUBLISHED, UNITS, bag, counted, frame, write_company
 

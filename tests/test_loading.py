@@ -9,7 +9,7 @@ from spend_outlook import Customer, Customers, RunOptions, Smoothing, Task, read
 from spend_outlook.columns import first_day
 from spend_outlook.jobs import tasks
 from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery, MergeCounts, ModelStates, MonthlyTotals
-from spend_outlook.jobs.tables import read_table
+from spend_outlook.sources import read_table
 from tests import textbook
 from tests.samples import (
     COSTS,

@@ -8,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spend_outlook import Catalog, Customer, Customers, Database, RunOptions, read_monthly_spend, schemas
+from spend_outlook import Catalog, Customer, Customers, Database, RunOptions, read_monthly_spend, schemas, sources
 from spend_outlook.analysis.rollup import monthly_spend
 from spend_outlook.errors import MalformedMonthError, NoRowsError, SchemaError, SettingsError
-from spend_outlook.jobs import tables
-from spend_outlook.jobs.tables import Transaction, embedded_database, provider_key, provider_partition, read_table
+from spend_outlook.jobs.tables import Transaction, embedded_database, provider_key, provider_partition
+from spend_outlook.sources import read_table
 from tests.awkward import ODD_PROVIDERS, PROVIDERS
 from tests.samples import COSTS, HIERARCHY, OPEN_MONTH, bag, frame, write_company
 
@@ -90,8 +90,8 @@ def test_a_database_table_is_read_whole_and_evenly_despite_an_outlying_id(spark,
 
 
 def test_other_providers_and_the_open_month_never_leave_the_database(spark, warehouse, monkeypatch):
-    fetch, fetched = tables._fetch, {}
-    monkeypatch.setattr(tables, "_fetch", lambda *arguments: fetched.setdefault(arguments[2], fetch(*arguments)))
+    fetch, fetched = sources.fetch, {}
+    monkeypatch.setattr(sources, "fetch", lambda *arguments: fetched.setdefault(arguments[2], fetch(*arguments)))
     database, folder = warehouse
     assert bag(spend_of(spark, database, "aWs")) == bag(spend_of(spark, folder))
     assert bag(fetched["chargeback"].select("csp", "month")) == bag((csp, month) for csp, _, month, _ in COSTS[:8])
