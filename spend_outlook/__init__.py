@@ -2,8 +2,10 @@
 
 from spend_outlook.analysis.models import forecast_amounts
 from spend_outlook.errors import SpendOutlookError
+from spend_outlook.jobs.audit import CustomerTables, review_published
 from spend_outlook.jobs.forecast import (
     read_monthly_spend,
+    read_spend_history,
     run_all_customers,
     run_all_providers,
     run_forecast,
@@ -17,6 +19,7 @@ from spend_outlook.settings import Catalog, Customer, Customers, Database, Forec
 __all__ = [
     "Catalog",
     "Customer",
+    "CustomerTables",
     "Customers",
     "Database",
     "ForecastSettings",
@@ -29,6 +32,8 @@ __all__ = [
     "read_charts",
     "read_monthly_spend",
     "read_report",
+    "read_spend_history",
+    "review_published",
     "run_all_customers",
     "run_all_providers",
     "run_forecast",

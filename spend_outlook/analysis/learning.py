@@ -329,6 +329,9 @@ def train_pooled_model(cases: DataFrame, tolerance: float = 1e-3) -> dict[str, f
 
 # Shapes of a year
 
+# A centre has settled when a round moves it by less than this share of a year's spend.
+_SETTLED_MOVE = 1e-4
+
 
 def spend_shape_clusters(
     spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH, clusters: int = 8
@@ -354,7 +357,10 @@ def spend_shape_clusters(
 
 
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Add each shape's k-means ``cluster_id``, and its ``squared_distance`` from the mean shape of that cluster."""
+    """Add each shape's k-means ``cluster_id``, and its ``squared_distance`` from the mean shape of that cluster.
+
+    The search goes on until the centres have settled, however many rounds that takes.
+    """
     # Shapes that differ only in the last bits of a division are the same point.
     path = scratch_folder(shapes.sparkSession, "shapes")
     shapes.withColumn("point", F.transform("shape", lambda share: F.rint(share * 1e9) / 1e9)).write.parquet(path)
@@ -365,7 +371,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int = 0) -> DataFrame
     if k < 2:
         return points.drop("point").withColumns({"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)})
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    assigned = KMeans(k=k, initSteps=k - 1, seed=seed, predictionCol="cluster_id").fit(vectors).transform(vectors)
+    search = KMeans(k=k, initSteps=k - 1, maxIter=2**31 - 1, tol=_SETTLED_MOVE, seed=seed, predictionCol="cluster_id")
+    assigned = search.fit(vectors).transform(vectors)
 
     # The model's centres lag one step behind its last assignment, so the k means are taken afresh.
     means = assigned.groupBy("cluster_id").agg(F.array(*(F.avg(F.col("shape")[i]) for i in range(12))).alias("mean"))

@@ -2,16 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis.models import fit_series, horizon_rows, published_rows, with_guarded_forecast
-from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, usable_charges
+from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, totals_by_stored_month, usable_charges
 from spend_outlook.analysis.series import SERIES, clip_long_series, pack_series, series_spans
-from spend_outlook.columns import array_sum, finite, first_day, format_month, is_valid_month, months_apart, round_cents
+from spend_outlook.columns import (
+    array_sum,
+    finite,
+    first_day,
+    format_month,
+    is_valid_month,
+    month_text,
+    months_apart,
+    round_cents,
+)
 from spend_outlook.providers import is_provider
 from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, STANDARD, ForecastSettings, Source
 from spend_outlook.sources import read_costs, read_table
+from spend_outlook.storage import scratch_folder
 
 
 def run_preflight(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
@@ -21,12 +31,19 @@ def run_preflight(spark: SparkSession, tables: Source, open_month: str = OPEN_MO
     hierarchy = read_table(spark, tables, "bu_hierarchy")
     published = read_table(spark, tables, "published_forecast")
 
+    # All counts come from these sums, so the lines are read once. No amount matters, so their costs are not read.
+    path = scratch_folder(spark, "preflight")
+    totals = totals_by_stored_month(charges.withColumn("cost", F.lit(0)))
+    totals.write.parquet(path)
+    totals = spark.read.schema(totals.schema).parquet(path)
+
     provider, is_valid = F.upper("csp").alias("csp"), is_valid_month(F.col("month"))
-    lines = charges.groupBy(provider).agg(
-        F.count_if(is_valid & (F.col("month") != open_month)).alias("usable_charges"),
-        F.count_if(~is_valid).alias("malformed_charges"),
+    is_closed = F.col("month") != month_text(open_month)
+    lines = totals.groupBy("csp").agg(
+        F.sum(F.when(is_valid & is_closed, F.col("charges"))).alias("usable_charges"),
+        F.sum(F.when(~is_valid, F.col("charges"))).alias("malformed_charges"),
     )
-    monthly = roll_up(own_totals(charges, open_month), units, hierarchy)
+    monthly = roll_up(usable_charges(totals.where(is_closed)), units, hierarchy)
     forecast_check = (
         F.when(F.col("malformed_charges") > 0, "malformed_month")
         .when(F.col("monthly_rows") == 0, "no_spend")
@@ -42,14 +59,14 @@ def run_preflight(spark: SparkSession, tables: Source, open_month: str = OPEN_MO
     )
 
 
-def run_counts(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
-    """Per provider, how many rows and units go into a run and come out of it. Series spans are input enough."""
-    return series.groupBy("csp").agg(
+def run_counts(settings: ForecastSettings = STANDARD) -> list[Column]:
+    """Aggregates of series, or of their mere spans: how many rows and units go into a run and come out of it."""
+    return [
         F.sum("observed_months").alias("monthly_rows"),
         F.count("*").alias("units_with_costs"),
         F.count_if(F.col("observed_months") >= settings.min_history).alias("long_units"),
         F.sum(F.col("filled_months") + settings.horizon).alias("output_rows"),
-    )
+    ]
 
 
 def run_summary(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
@@ -61,7 +78,8 @@ def run_summary(spark: SparkSession, tables: Source, open_month: str = OPEN_MONT
 
     spans = series_spans(roll_up(own_totals(charges, open_month), units, hierarchy))
     return (
-        run_counts(spans)
+        spans.groupBy("csp")
+        .agg(*run_counts())
         .join(published.groupBy("csp").count(), "csp", "left")
         .withColumn("catalog_units", catalog_units(units).select(F.count("*")).scalar())
         .select(

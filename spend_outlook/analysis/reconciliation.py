@@ -14,17 +14,17 @@ import logging
 import math
 from itertools import chain, count
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis.models import fit_series, horizon_rows, with_routed_forecast
 from spend_outlook.analysis.rollup import catalog_units, is_receiving, own_totals, receiving_pairs, roll_up
 from spend_outlook.analysis.series import SERIES, clip_long_series, pack_series
-from spend_outlook.columns import array_mean, array_sum, first_day, month_text, months_apart
+from spend_outlook.columns import array_mean, array_sum, finite, first_day, month_text, months_apart
 from spend_outlook.errors import SpendOutlookError
+from spend_outlook.joins import bucket_count, bucketed
 from spend_outlook.schemas import collect_providers
-from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, Source
+from spend_outlook.settings import OPEN_MONTH, REFIT_IDLE, Source, session_copy
 from spend_outlook.sources import read_costs, read_table
 from spend_outlook.storage import scratch_folder, temporary_folder
 
@@ -34,9 +34,15 @@ log = logging.getLogger(__name__)
 _LEAST_SIZE = 0.01
 
 # The links of a root with more members than this are salted, so that they spread over several tasks.
-_MEMBERS_PER_SALT = 100_000
+_MEMBERS_PER_SALT, _MOST_SALTS = 100_000, 1024
 
-_ROOT = ["csp", "root_bu_id"]
+# A series has several links, and each carries a year's forecast. That is about as much work as this many plain rows.
+_ROWS_PER_SERIES = 10
+
+# Steps that are smaller than this share of a series are rounding errors.
+_NOISE = 1e-12
+
+_PLANNED_JOINS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def forecast_bottom_up(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
@@ -90,9 +96,7 @@ def forecast_reconciled(
 
         dormant_months = F.array_repeat(F.lit(0.0), months_apart(F.col("last_month"), last_closed))
         aligned = clip_long_series(series).withColumn("spend", F.concat("spend", dormant_months))
-        with_routed_forecast(aligned, REFIT_IDLE).select(*SERIES, "level", "forecast").write.parquet(f"{work}/base")
-
-        base = spark.read.parquet(f"{work}/base")
+        base = with_routed_forecast(aligned, REFIT_IDLE).select(*SERIES, "level", "forecast")
         reconcile(base, receiving_pairs(hierarchy, units), REFIT_IDLE.horizon, tolerance, work).write.parquet(result)
 
     return horizon_rows(spark.read.parquet(result).withColumn("last_month", last_closed)).select(
@@ -109,87 +113,142 @@ def reconcile(base: DataFrame, pairs: DataFrame, horizon: int, tolerance: float,
 
     The result reads working tables in the folder ``work``.
     """
-    spark, level = base.sparkSession, F.col("level")
-
-    def summed(name: str) -> Column:
-        return F.array(*(F.sum(F.col(name)[month]) for month in range(horizon))).alias(name)
-
-    members = base.where(level == "Own").withColumn("size", F.abs(array_mean(F.col("forecast"))) + _LEAST_SIZE)
-    paired = members.select(*SERIES, "size").join(pairs, "bu_id")
-    (
-        paired.groupBy(*_ROOT)
-        .agg(F.sum("size").alias("root_size"), F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts"))
-        .join(base.where(level == "BU Level").withColumnRenamed("bu_id", "root_bu_id"), _ROOT)
-        .write.parquet(f"{work}/roots")
-    )
-    roots = spark.read.parquet(f"{work}/roots")
-    salt = F.pmod(F.xxhash64("bu_id"), F.col("salts")).alias("salt")
-    paired.join(roots, _ROOT).select(*_ROOT, salt, "bu_id").write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-
-    # The company-wide units are all one series, of all members. It is one aggregate per provider and needs no links.
-    totals = base.where(level == "TOTAL")
-    company_forecasts = dict(collect_providers(totals.groupBy("csp").agg(F.first("forecast"))))
-
-    # A step starts from ``ahead``, the last result carried on by its momentum. There, a member is pulled back by its
-    # own change and by the relative ``excess`` of each sum that it is part of. ``pulls`` counts those.
-    excess = F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size"))
-
-    def stepped(ahead: Column, month: Column) -> Column:
-        from_above = F.coalesce(F.col("excess")[month], F.lit(0.0)) + F.col("company_excess")[month]
-        pull = ahead - F.col("forecast")[month] + F.col("size") * from_above
-        return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
-
-    squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
-    summed_ahead, summed_excess, kept = summed("ahead"), summed("excess"), [*members.columns, "pulls"]
-    state = (
-        members.join(links.groupBy(*SERIES).count(), SERIES, "left")
-        .withColumn("pulls", F.coalesce("count", F.lit(0)) + 2)
-        .select(*kept)
-        .withColumns({"reconciled": F.col("forecast"), "ahead": F.col("forecast"), "residual": F.lit(0.0)})
+    spark, level, written = base.sparkSession, F.col("level"), Observation()
+    numbered = base.withColumn("number", F.monotonically_increasing_id())
+    is_broken = finite(array_sum(F.col("forecast"))).isNull()
+    counted = numbered.observe(written, F.count("*").alias("series"), F.count_if(is_broken).alias("broken"))
+    counted.write.parquet(f"{work}/series")
+    if written.get["broken"]:
+        raise SpendOutlookError("The forecasts can't be reconciled, because some of them are not finite")
+    series = spark.read.schema(numbered.schema).parquet(f"{work}/series")
+
+    # Series go by their numbers from here on. An own series is a ``member`` of each ``root`` that it counts towards.
+    # The company-wide units are all one series, so the first of them stands for them all.
+    size = (F.abs(array_mean(F.col("forecast"))) + _LEAST_SIZE).alias("size")
+    members = series.where(level == "Own").select(*SERIES, "level", "forecast", F.col("number").alias("member"), size)
+    units = series.where(level == "BU Level").select(*SERIES, "number").toDF("csp", "root_bu_id", "root")
+    totals = series.where(level == "TOTAL")
+    companies = totals.groupBy("csp").agg(F.min("number").alias("root"))
+    link = ["csp", "member", "root", "size"]
+    to_units = members.join(pairs, "bu_id").join(units, ["csp", "root_bu_id"]).select(*link)
+    links = to_units.union(members.join(companies, "csp").select(*link))
+
+    buckets = bucket_count(spark, written.get["series"] * _ROWS_PER_SERIES)
+    search = _Search(series, links, horizon, buckets, work)
+    own = search.least_change(members, tolerance)
+    roots = search.sums(own, "reconciled")
+    company_sums = roots.where(level == "TOTAL").select("csp", "reconciled")
+    columns = [*SERIES, "level", "forecast", "reconciled"]
+    return (
+        own.select(*columns)
+        .union(roots.where(level == "BU Level").select(*columns))
+        .union(totals.join(company_sums, "csp").select(*columns))
     )
-    residuals = []
-    for step in count():
-        state.write.parquet(f"{work}/step-{step}")
-        state = spark.read.schema(state.schema).parquet(f"{work}/step-{step}")
-        sums = [F.sum("size").alias("size"), F.sum("residual").alias("residual"), F.max("pulls").alias("pulls")]
-        providers = collect_providers(state.groupBy("csp").agg(summed_ahead, *sums))
-        residuals.append(sum(provider.residual for provider in providers))
-        log.debug("Reconciling: squared residual %.3g after %d steps", residuals[-1], step)
-        if not math.isfinite(residuals[-1]):
-            raise SpendOutlookError("The forecasts can't be reconciled, because some of them are not finite")
-        if not providers or (step > 0 and residuals[-1] <= tolerance**2 * residuals[1]):
-            break
-
-        company_excess = {
-            row.csp: (np.subtract(row.ahead, company_forecasts.get(row.csp, row.ahead)) / row.size).tolist()
-            for row in providers
-        }
-        root_excess = (
-            links.join(state, SERIES)
-            .groupBy(*_ROOT)
-            .agg(summed_ahead)
-            .join(roots, _ROOT)
-            .select(*_ROOT, excess.alias("excess"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+
+
+class _Search:
+    """The steps towards the least change.
+
+    Every table that a step joins is stored in buckets by that join's key, the links once for each direction. So a step
+    shuffles nothing but sums. It needs no planning by size either, and runs in a session that does without.
+    """
+
+    def __init__(self, series: DataFrame, links: DataFrame, horizon: int, buckets: int, work: str) -> None:
+        self._horizon, self._buckets, self._work = horizon, buckets, work
+        self._session = session_copy(series.sparkSession, {**_PLANNED_JOINS, "spark.sql.shuffle.partitions": buckets})
+        self._upward = self._stored(links, ["member"], "upward")
+
+        salts = F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts")
+        sizes = self._upward.groupBy("root").agg(F.sum("size").alias("root_size"), salts)
+        self._roots = self._stored(sizes.join(series.withColumnRenamed("number", "root"), "root"), ["root"], "roots")
+
+        # Telling the links of a large root how many salts it has is itself a join that must be spread, over slots.
+        slots = self._upward.select("csp", "member", "root", F.pmod(F.hash("member"), F.lit(_MOST_SALTS)).alias("slot"))
+        large = self._roots.where(F.col("salts") > 1).select("root", "salts", _each_below(F.lit(_MOST_SALTS), "slot"))
+        salt = F.coalesce(F.col("slot") % F.col("salts"), F.lit(0)).alias("salt")
+        salted = slots.join(large, ["root", "slot"], "left").select("csp", "member", "root", salt)
+        self._downward = self._stored(salted, ["root", "salt"], "downward")
+
+    def sums(self, members: DataFrame, name: str) -> DataFrame:
+        """The roots of these members, with the sum of their array ``name``."""
+        summed = members.join(self._upward, "member").groupBy("root").agg(self._summed(name))
+        return summed.join(self._roots, "root")
+
+    def least_change(self, members: DataFrame, tolerance: float) -> DataFrame:
+        """The members with their ``reconciled`` forecasts. Once a provider has settled, it is left out of the steps."""
+        # A member is pulled back by its own change and by each sum that it is part of.
+        start = (
+            self._upward.groupBy("member")
+            .count()
+            .join(members, "member", "right")
+            .select(*members.columns, (F.coalesce("count", F.lit(0)) + 1).alias("pulls"))
+            .withColumns({"reconciled": F.col("forecast"), "ahead": F.col("forecast"), "residual": F.lit(0.0)})
+        )
+        state = self._stored(start, ["member"], "step-0")
+        facts = collect_providers(state.groupBy("csp").agg(F.sum("size").alias("size"), F.max("pulls").alias("pulls")))
+        # The most pulls on any member bound the condition number of its provider's problem.
+        momenta = {provider.csp: 1 - 2 / (math.sqrt(provider.pulls) + 1) for provider in facts}
+        goals = {provider.csp: _NOISE**2 * provider.size for provider in facts}
+
+        settled = state.limit(0)
+        for step in count(1):
+            if not momenta:
+                return settled
+            state, residuals = self._step(state, momenta, f"step-{step}")
+            log.debug("Reconciling: squared residuals %s after %d steps", residuals, step)
+            if not all(map(math.isfinite, residuals.values())):
+                raise SpendOutlookError("The forecasts can't be reconciled, because their changes are not finite")
+            if step == 1:
+                goals = {csp: max(goal, tolerance**2 * residuals[csp]) for csp, goal in goals.items()}
+            momenta = {csp: momentum for csp, momentum in momenta.items() if residuals[csp] > goals[csp]}
+            if len(momenta) < len(residuals):
+                is_open = F.col("csp").isin(list(momenta))
+                settled, state = settled.union(state.where(~is_open)), state.where(is_open)
+
+    def _step(self, state: DataFrame, momenta: dict[str, float], name: str) -> tuple[DataFrame, dict[str, float]]:
+        """The next state, and each provider's squared residual, which is added up as that state is written.
+
+        A step starts from ``ahead``, the last result carried on by its momentum. There, each sum pulls its members back
+        by its relative ``excess``.
+        """
+        excess = F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size"))
+        from_above = (
+            self.sums(state, "ahead")
+            .select("root", excess.alias("excess"), _each_below(F.col("salts"), "salt"))
+            .join(self._downward.where(F.col("csp").isin(list(momenta))), ["root", "salt"])
+            .groupBy("member")
+            .agg(self._summed("excess"))
         )
-        root_of_condition = math.sqrt(max(provider.pulls for provider in providers))
-        momentum = (root_of_condition - 1) / (root_of_condition + 1)
-        state = (
-            state.join(links.join(root_excess, [*_ROOT, "salt"]).groupBy(*SERIES).agg(summed_excess), SERIES, "left")
-            .withColumn("company_excess", F.create_map(*map(F.lit, chain(*company_excess.items())))[F.col("csp")])
+
+        def stepped(ahead: Column, month: Column) -> Column:
+            pull = ahead - F.col("forecast")[month] + F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
+            return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
+
+        momentum = F.create_map(*map(F.lit, chain(*momenta.items())))[F.col("csp")]
+        squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
+        changes = {
+            "reconciled": F.col("stepped"),
+            "ahead": F.zip_with("stepped", "reconciled", lambda new, old: new + (new - old) * F.col("momentum")),
+            "residual": squared_step * F.col("pulls") / F.col("size"),
+        }
+        moved = (
+            state.withColumn("momentum", momentum)
+            .join(from_above, "member", "left")
             .withColumn("stepped", F.transform("ahead", stepped))
-            .select(
-                *kept,
-                F.col("stepped").alias("reconciled"),
-                F.zip_with("stepped", "reconciled", lambda new, old: new + (new - old) * momentum).alias("ahead"),
-                (squared_step * F.col("pulls") / F.col("size")).alias("residual"),
-            )
+            .select(*(changes.get(column, F.col(column)).alias(column) for column in state.columns))
         )
+        written = Observation()
+        sums = (F.sum(F.when(F.col("csp") == csp, F.col("residual"))).alias(str(i)) for i, csp in enumerate(momenta))
+        state = self._stored(moved.observe(written, *sums), ["member"], name)
+        return state, {csp: written.get[str(i)] for i, csp in enumerate(momenta)}
 
-    root_sums = links.join(state, SERIES).groupBy(*_ROOT).agg(summed("reconciled"))
-    columns = [*SERIES, "level", "forecast", "reconciled"]
-    return (
-        state.select(*columns)
-        .union(roots.join(root_sums, _ROOT).withColumnRenamed("root_bu_id", "bu_id").select(*columns))
-        .union(totals.join(state.groupBy("csp").agg(summed("reconciled")), "csp").select(*columns))
-    )
+    def _summed(self, name: str) -> Column:
+        return F.array(*(F.sum(F.col(name)[month]) for month in range(self._horizon))).alias(name)
+
+    def _stored(self, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return bucketed(rows, keys, self._buckets, f"{self._work}/{name}", self._session)
+
+
+def _each_below(limit: Column, name: str) -> Column:
+    """Generator: a row for each number from 0 up to just below the limit."""
+    return F.explode(F.sequence(F.lit(0), limit - 1)).alias(name)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.columns import exact_sum, is_valid_month, month_start, month_text
+from spend_outlook.joins import bucket_count, bucketed
 from spend_outlook.providers import is_provider
 from spend_outlook.ranking import total_before
 from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 # The payers of one bill are dealt into this many slots, each of which is sorted on its own.
 _PAYER_SLOTS = 256
 
+# About how many totals, of different providers and months, a batch of cost lines sends along one link.
+_TOTALS_PER_MEMBER = 20
+
 
 def usable_charges(charges: DataFrame) -> DataFrame:
     """The lines with a provider and a valid month, with ``csp`` in upper case and ``month`` as a date."""
@@ -46,6 +50,18 @@ def own_totals(charges: DataFrame, open_month: str | None = None) -> DataFrame:
     )
 
 
+def totals_by_stored_month(charges: DataFrame) -> DataFrame:
+    """As :func:`own_totals`, but by every month as it is stored, valid or not. ``usable_charges`` finishes the work.
+
+    Whoever has to know about malformed months can look for them in these sums, and need not read the lines again.
+    """
+    return (
+        charges.where(F.col("csp").isNotNull())
+        .groupBy(F.upper("csp").alias("csp"), F.col("business_unit_id").alias("bu_id"), "month")
+        .agg(F.count("*").alias("charges"), F.sum("cost").alias("cost"))
+    )
+
+
 def is_receiving() -> Column:
     """Whether a unit of the register gets its spend through the hierarchy: it is allocated, and not company-wide."""
     return ~F.col("is_unallocated_bu") & ~F.col("is_all_bu").eqNullSafe(True)
@@ -68,37 +84,54 @@ def receiving_pairs(hierarchy: DataFrame, units: DataFrame) -> DataFrame:
     return pairs.join(roots, "root_bu_id", "left_semi")
 
 
-def credits(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: str = "csp") -> DataFrame:
+def credit_links(units: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Which unit (``root_bu_id``) receives the totals of which ``giver``: a member, or the whole company.
+
+    Pairs are not chained, and a unit gets its own cost only through a pair with itself.
+    """
+    from_members = receiving_pairs(hierarchy, units).select("root_bu_id", _giver(F.col("bu_id")))
+    return from_members.union(units.where(F.col("is_all_bu")).select("fo_business_unit_id", _giver(None)))
+
+
+def stored_links(units: DataFrame, hierarchy: DataFrame, path: str) -> DataFrame:
+    """The same links for a job that rolls up again and again: worked out once, and stored in buckets at a new path."""
+    buckets = bucket_count(units.sparkSession, hierarchy.count() * _TOTALS_PER_MEMBER)
+    return bucketed(credit_links(units, hierarchy), ["giver"], buckets, path)
+
+
+def _giver(member: Column | None) -> Column:
+    """The key of a member, or of the company. As a struct it is never null, so a join adds no filter on it."""
+    member_id = F.lit(None) if member is None else member
+    return F.struct(member_id.cast("long").alias("bu_id"), F.lit(member is None).alias("is_company")).alias("giver")
+
+
+def credits(own: DataFrame, links: DataFrame, by: str = "csp") -> DataFrame:
     """Repeat each monthly total for every unit that it counts towards (``root_bu_id``).
 
-    ``bu_id`` is the member that it comes from, or null for the whole company's total. Pairs are not chained,
-    and a unit gets its own cost only through a pair with itself.
+    ``bu_id`` is the member that it comes from, or null for the whole company's total.
     """
     # Members and company share one scan and shuffle of the cost lines only while both use ``own`` alike. This filter
-    # keeps the optimizer from merging it into the company's sum, and a null-safe join pushes no filter into it.
+    # keeps the optimizer from merging it into the company's sum.
     own = own.where(F.col("charges") > 0)
-    company = own.groupBy(by, "month").agg(
-        F.sum("charges").alias("charges"), F.sum("cost").alias("cost"), F.lit(True).alias("is_company")
-    )
-    givers = own.withColumn("is_company", F.lit(False)).unionByName(company, allowMissingColumns=True)
-    takers = (
-        receiving_pairs(hierarchy, units)
-        .select("root_bu_id", F.col("bu_id").alias("member_id"), F.lit(False).alias("takes_company"))
-        .union(units.where(F.col("is_all_bu")).select("fo_business_unit_id", F.lit(None), F.lit(True)))
-    )
-    matches = F.col("bu_id").eqNullSafe(F.col("member_id")) & (F.col("is_company") == F.col("takes_company"))
-    return givers.join(takers, matches).select(by, "root_bu_id", "bu_id", "month", "charges", "cost")
+    company = own.groupBy(by, "month").agg(F.sum("charges").alias("charges"), F.sum("cost").alias("cost"), _giver(None))
+    givers = own.select("*", _giver(F.col("bu_id"))).unionByName(company, allowMissingColumns=True)
+    return givers.join(links, "giver").select(by, "root_bu_id", "bu_id", "month", "charges", "cost")
 
 
-def roll_up(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: str = "csp") -> DataFrame:
-    """Turn each unit's own monthly totals into what each catalog unit receives, in the same columns."""
+def roll_up_along(own: DataFrame, links: DataFrame, by: str = "csp") -> DataFrame:
+    """Turn each unit's own monthly totals into what each unit receives through these links, in the same columns."""
     return (
-        credits(own, units, hierarchy, by)
+        credits(own, links, by)
         .groupBy(by, F.col("root_bu_id").alias("bu_id"), "month")
         .agg(F.sum("charges").alias("charges"), F.sum("cost").alias("cost"))
     )
 
 
+def roll_up(own: DataFrame, units: DataFrame, hierarchy: DataFrame, by: str = "csp") -> DataFrame:
+    """Turn each unit's own monthly totals into what each catalog unit receives, in the same columns."""
+    return roll_up_along(own, credit_links(units, hierarchy), by)
+
+
 def monthly_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Monthly spend per provider and unit, rolled up the hierarchy. Company-wide units get every cost once."""
     charges = read_costs(spark, tables)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from spend_outlook import analysis, jobs
 from spend_outlook.errors import NoRowsError, SpendOutlookError
+from spend_outlook.jobs.audit import CustomerTables, review_published
 from spend_outlook.jobs.forecast import (
     read_monthly_spend,
+    read_spend_history,
     repair,
     run_all_customers,
     run_all_providers,
@@ -25,10 +27,11 @@ from spend_outlook.jobs.forecast import (
 )
 from spend_outlook.jobs.loading import CostTable, LandedCharges
 from spend_outlook.jobs.reports import read_chart_table, read_charts, read_report
+from spend_outlook.jobs.restating import RestatedStates
 from spend_outlook.jobs.tables import open_published
 from spend_outlook.jobs.tasks import TaskLog
-from spend_outlook.settings import SESSION_CONFIG, Customers, RunOptions
-from spend_outlook.sources import read_table
+from spend_outlook.settings import SESSION_CONFIG, Customers, RunOptions, Source
+from spend_outlook.sources import read_costs, read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +54,13 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+_ANALYSES = sorted(
+    name
+    for name, query in all_queries().items()
+    if query.__module__.startswith(analysis.__name__) and "tables" in inspect.signature(query).parameters
+)
 _OPTIONS = {
+    "analysis": {"choices": _ANALYSES, "metavar": "NAME", "help": "the analysis, one of: %(choices)s"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "the query, one of: %(choices)s"},
     "--settings": {"required": True, "help": "the customers' settings, a TOML file"},
     "--customer": {"required": True, "help": "the customer, in any case"},
@@ -62,6 +71,7 @@ _OPTIONS = {
     "--staging": {"required": True, "help": "the folder in which the run keeps its forecast"},
     "--outcomes": {"required": True, "help": "the folder in which each customer's outcome is recorded"},
     "--unit": {"required": True, "type": int, "help": "the business unit's id"},
+    "--batch": {"required": True, "type": int, "help": "the number of this load; the same number never counts twice"},
     "--source": {"required": True, "help": "the folder that holds the tables, each as NAME.parquet"},
     "--table": {"required": True, "help": "the folder of the stored table"},
     "--output": {"help": "a new folder for the whole result, as Parquet (default: show the first rows)"},
@@ -120,6 +130,11 @@ def _spend(spark: SparkSession, args: Arguments) -> None:
     _deliver(read_monthly_spend(spark, customers, args.customer, args.provider, _run_options(args)), args)
 
 
+def _history(spark: SparkSession, args: Arguments) -> None:
+    """Roll the whole cost history up for every provider, whatever types its parts were stored with."""
+    _deliver(read_spend_history(spark, Customers.from_toml(args.settings), args.customer, _run_options(args)), args)
+
+
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Clear the published table of doubled loads and of rows under old spellings of a provider."""
     repair(open_published(spark, Customers.from_toml(args.settings)[args.customer].published))
@@ -165,11 +180,32 @@ def _apply_reports(spark: SparkSession, args: Arguments) -> None:
     task_log.apply(read_table(spark, args.source, "task_reports"))
 
 
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Take the source's cost lines into the stored model states as one batch, refitting only their series."""
+    RestatedStates(spark, args.table).apply(read_costs(spark, args.source), args.batch)
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Check every series of a customer's published table, and show its reach and this year's spend."""
+    customers = Customers.from_toml(args.settings)
+    _deliver(review_published(spark, customers, args.customer, RunOptions(args.open_month)), args)
+
+
+def _analyse(spark: SparkSession, args: Arguments) -> None:
+    """Run an analysis on a customer's own tables, the published one included."""
+    customer = Customers.from_toml(args.settings)[args.customer]
+    _run_query(spark, args.analysis, CustomerTables(spark, customer), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
-    query = all_queries()[args.name]
+    _run_query(spark, args.name, args.source, args)
+
+
+def _run_query(spark: SparkSession, query_name: str, source: Source, args: Arguments) -> None:
+    query = all_queries()[query_name]
     accepted = inspect.signature(query).parameters.keys() & {"provider", "open_month"}
-    _deliver(query(spark, args.source, **{name: getattr(args, name) for name in accepted}), args)
+    _deliver(query(spark, source, **{name: getattr(args, name) for name in accepted}), args)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str, ...]]] = {
@@ -180,6 +216,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "new-providers": (_new_providers, (*_RUN, "--customer")),
     "all-customers": (_all_customers, (*_RUN, "--provider", "--outcomes")),
     "spend": (_spend, (*_RUN, "--customer", "--provider", "--output")),
+    "history": (_history, (*_RUN, "--customer", "--output")),
     "repair": (_repair, ("--settings", "--customer")),
     "report": (_report, ("--settings", "--customer", "--provider", "--output")),
     "chart": (_chart, ("--settings", "--customer", "--provider", "--output")),
@@ -187,6 +224,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], tuple[str,
     "land": (_land, ("--source", "--table")),
     "merge-delivery": (_merge_delivery, ("--source", "--table")),
     "apply-reports": (_apply_reports, ("--source", "--table")),
+    "restate": (_restate, ("--source", "--table", "--batch")),
+    "audit": (_audit, ("--settings", "--customer", "--open-month", "--output")),
+    "analyse": (_analyse, ("analysis", "--settings", "--customer", "--provider", "--open-month", "--output")),
     "query": (_query, ("name", "--source", "--provider", "--open-month", "--output")),
 }
 

@@ -6,17 +6,17 @@ that the options don't set aside.
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis.models import fit_series, published_rows
 from spend_outlook.analysis.planning import run_counts
-from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, usable_charges
+from spend_outlook.analysis.rollup import catalog_units, own_totals, roll_up, totals_by_stored_month, usable_charges
 from spend_outlook.analysis.series import SERIES
 from spend_outlook.columns import finite, is_valid_month, month_text
 from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
@@ -42,14 +42,28 @@ SCHEDULED_PROVIDER = "AWS"
 PREVIEW_ROWS = 5
 
 
+@dataclass(frozen=True)
+class RunCounts:
+    """What went into one provider's forecast, and what came out of it."""
+
+    monthly_rows: int
+    units_with_costs: int
+    long_units: int
+    output_rows: int
+
+
 @dataclass(frozen=True)
 class Forecast:
-    """Rows that are ready to be published, the providers that they are for, and how many units were considered."""
+    """Rows that are ready to be published, the counts of each provider in them, and how many units were considered."""
 
     rows: DataFrame
-    providers: list[str]
+    counts: dict[str, RunCounts]
     catalog_size: int
 
+    @property
+    def providers(self) -> list[str]:
+        return list(self.counts)
+
     def require_spend(self) -> None:
         """Fail if there is nothing to publish."""
         if not self.catalog_size:
@@ -60,37 +74,40 @@ class Forecast:
 
 @dataclass(frozen=True)
 class RunResult:
-    """The providers that a run has published, and how many rows it removed and added."""
+    """The providers that a run has published, how many rows it removed and added, and the counts of each provider."""
 
     providers: list[str]
     swap: Swap
+    counts: dict[str, RunCounts]
 
 
 def checked_own_totals(charges: DataFrame, set_aside_malformed: bool, work: str) -> DataFrame:
     """Each unit's own monthly totals. Unless such lines are to be set aside, fail if a month is malformed.
 
-    The check is made on the sums, which go to the folder ``work``, so the lines are read only once.
+    The check is made on the sums as they go to the folder ``work``, so it reads nothing of its own.
     """
     if set_aside_malformed:
         return own_totals(charges)
-    (
-        charges.where(F.col("csp").isNotNull())
-        .groupBy(F.upper("csp").alias("csp"), F.col("business_unit_id").alias("bu_id"), "month")
-        .agg(F.count("*").alias("charges"), F.sum("cost").alias("cost"))
-        .write.parquet(f"{work}/own-totals")
-    )
-    totals = charges.sparkSession.read.parquet(f"{work}/own-totals")
-    example = totals.where(~is_valid_month(F.col("month"))).select("month").first()
-    if example:
-        raise MalformedMonthError(f"Some cost lines have a malformed month, such as {example.month!r}")
-    return usable_charges(totals)
-
-
-def compute_forecast(charges: DataFrame, source: Source, options: RunOptions, work: str) -> Forecast:
+    totals, malformed, month = totals_by_stored_month(charges), Observation(), F.col("month")
+    totals.observe(
+        malformed,
+        F.sum(F.when(~is_valid_month(month), F.col("charges"))).alias("lines"),
+        F.max(F.when(~is_valid_month(month), month)).alias("example"),
+    ).write.parquet(f"{work}/own-totals")
+    lines, example = malformed.get["lines"], malformed.get["example"]
+    if lines:
+        raise MalformedMonthError(f"{lines} cost lines have a malformed month, such as {example!r}")
+    return usable_charges(charges.sparkSession.read.schema(totals.schema).parquet(f"{work}/own-totals"))
+
+
+def compute_forecast(
+    charges: DataFrame, source: Source, options: RunOptions, work: str, sole_provider: str | None = None
+) -> Forecast:
     """Check the inputs, and fit every series of ``charges`` along the units and hierarchy of ``source``.
 
     The fits, one short row per series, go to the folder ``work``. Counting, logging and publishing then share one scan
-    of the cost lines, which not even a lost executor makes them repeat.
+    of the cost lines, which not even a lost executor makes them repeat. If the lines are all of a ``sole_provider``,
+    that write does the counting too; an observation can't be grouped, so several providers are counted from the fits.
     """
     spark = charges.sparkSession
     units, hierarchy = read_table(spark, source, "business_units"), read_table(spark, source, "bu_hierarchy")
@@ -101,29 +118,38 @@ def compute_forecast(charges: DataFrame, source: Source, options: RunOptions, wo
 
     closed = charges.where(F.col("month") != month_text(options.open_month))
     monthly = roll_up(checked_own_totals(closed, options.set_aside_malformed, work), units, hierarchy)
-    fitted = fit_series(monthly, settings=options.settings).drop("month_numbers", "billed")
-    fitted.write.parquet(f"{work}/fits")
+    fitted, written = fit_series(monthly, settings=options.settings).drop("month_numbers", "billed"), Observation()
+    fitted.observe(written, *run_counts(options.settings)).write.parquet(f"{work}/fits")
     fitted = spark.read.schema(fitted.schema).parquet(f"{work}/fits")
 
-    counts = collect_providers(run_counts(fitted, options.settings))
+    if not written.get["units_with_costs"]:
+        counts = {}
+    elif sole_provider:
+        counts = {sole_provider: RunCounts(**written.get)}
+    else:
+        per_provider = fitted.groupBy("csp").agg(*run_counts(options.settings))
+        counts = {provider: RunCounts(*numbers) for provider, *numbers in collect_providers(per_provider)}
+
     log.info("Open month %s; %d units in the catalog", options.open_month, catalog_size)
-    for count in counts:
-        log.info("%r: %d monthly rows of %d units, %d of them long, give %d output rows", *count)
+    for provider, count in counts.items():
+        log.info("%r: %d monthly rows of %d units, %d of them long, give %d output rows", provider, *astuple(count))
     if log.isEnabledFor(logging.INFO):
         first_series = spark.createDataFrame(fitted.orderBy(*SERIES).limit(PREVIEW_ROWS).toArrow())
         first_rows = sorted(published_rows(first_series).collect())[:PREVIEW_ROWS]
         log.info("First output rows: %s", [tuple(row) for row in first_rows])
-    return Forecast(published_rows(fitted), [count.csp for count in counts], catalog_size)
+    return Forecast(published_rows(fitted), counts, catalog_size)
 
 
-def _forecast_and_replace(charges: DataFrame, customer: Customer, options: RunOptions) -> RunResult:
+def _forecast_and_replace(
+    charges: DataFrame, customer: Customer, options: RunOptions, sole_provider: str | None = None
+) -> RunResult:
     published = open_published(charges.sparkSession, customer.published)
     with temporary_folder(charges.sparkSession, "forecast") as work:
-        forecast = compute_forecast(charges, customer.source, options, work)
+        forecast = compute_forecast(charges, customer.source, options, work, sole_provider)
         forecast.require_spend()
         swap = published.replace(forecast.providers, forecast.rows)
     log.info("Published %s: removed %d rows and added %d", forecast.providers, swap.removed, swap.added)
-    return RunResult(forecast.providers, swap)
+    return RunResult(forecast.providers, swap, forecast.counts)
 
 
 def run_forecast(
@@ -132,7 +158,7 @@ def run_forecast(
     """Forecast one provider for one customer, and replace that provider's published rows."""
     options = options or RunOptions()
     charges = read_provider_costs(spark, customers[customer].source, provider, options.open_month)
-    return _forecast_and_replace(charges, customers[customer], options)
+    return _forecast_and_replace(charges, customers[customer], options, provider_name(provider))
 
 
 def run_all_providers(
@@ -287,6 +313,21 @@ def read_monthly_spend(
     return monthly
 
 
+def read_spend_history(
+    spark: SparkSession, customers: Customers, customer: str, options: RunOptions | None = None
+) -> DataFrame:
+    """Every provider's monthly spend per unit, with the number of cost lines behind it.
+
+    The parts of a long history may have been stored with different types. A month is the same month in all of them.
+    """
+    source, options = customers[customer].source, options or RunOptions()
+    closed = read_costs(spark, source).where(F.col("month") != month_text(options.open_month))
+    units, hierarchy = read_table(spark, source, "business_units"), read_table(spark, source, "bu_hierarchy")
+    own = checked_own_totals(closed, options.set_aside_malformed, scratch_folder(spark, "spend-history"))
+    monthly_spent = F.col("cost").cast("double").alias("monthly_spent")
+    return roll_up(own, units, hierarchy).select(*SERIES, "month", "charges", monthly_spent)
+
+
 def repair(published: Published) -> int:
     """Clear a published table of doubled loads and old spellings of its providers, and say how many rows that removed.
 

@@ -32,9 +32,12 @@ log = logging.getLogger(__name__)
 
 UNIT_MONTH = [*SERIES, "month"]
 
-# A table that every batch appends to is folded into one folder when it has this many.
+# A table that every batch appends to is folded into one version when it has this many.
 FOLD_AT = 100
 
+# The partitions of a table by unit. Stored tables depend on this number.
+UNIT_SHARDS = 32
+
 
 class LandedCharges:
     """Usable cost lines by provider, so that a run reads only its own, and the other lines beside them."""
@@ -181,7 +184,7 @@ class CostTable:
                 .write.parquet(f"{work}/winners")
             )
             winners = spark.read.parquet(f"{work}/winners")
-            stored_ids = self.read().select("charge_id", "month").distinct()
+            stored_ids = self.read().select("charge_id", "month")
             stored_ids.join(winners, "charge_id", "left_semi").write.parquet(f"{work}/corrected")
             corrected = spark.read.parquet(f"{work}/corrected")
 
@@ -198,19 +201,41 @@ class CostTable:
         return counts
 
 
+def unit_shard() -> Column:
+    """What a table is partitioned by if batches look whole series up in it."""
+    return F.pmod(F.xxhash64(F.col("bu_id").cast("long")), F.lit(UNIT_SHARDS))
+
+
+def write_parts(rows: DataFrame, part: Column | None, path: str) -> None:
+    """Write rows with a partition for each value of ``part``, an expression of their key that has few values."""
+    if part is None:
+        rows.write.parquet(path)
+    else:
+        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+
+
+def folders_for(versions: VersionedFolder, part: Column | None, keys: DataFrame | None) -> list[str]:
+    """The folders in which :func:`write_parts` would have put rows with these keys; without keys, all."""
+    if part is None or keys is None:
+        return versions.folders()
+    touched = {f"part={value}" for (value,) in keys.select(part.cast("string")).distinct().collect()}
+    # A version that was written without parts may hold any key.
+    return versions.folders({"", *touched})
+
+
 class MonthlyTotals:
     """The number and sum of cost lines per provider, unit and month, over all batches so far.
 
     A batch only appends its own totals, so it costs what it holds, and reading adds the batches up. Now and then they
-    are folded into one.
+    are folded into one. If they are partitioned by a ``part``, looking some up reads only the parts that they lie in.
     """
 
     _SCHEMA = (
         "csp STRING, bu_id BIGINT, month DATE, charges BIGINT, cost DECIMAL(38,6), first_batch INT, last_batch INT"
     )
 
-    def __init__(self, spark: SparkSession, path: str, fold_at: int = FOLD_AT) -> None:
-        self._spark, self._fold_at, self.versions = spark, fold_at, VersionedFolder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None, fold_at: int = FOLD_AT) -> None:
+        self._spark, self._part, self._fold_at, self.versions = spark, part, fold_at, VersionedFolder(spark, path)
 
     def add(self, totals: DataFrame, batch: int) -> DataFrame:
         """Add one batch's totals, and return them as they are stored.
@@ -220,19 +245,20 @@ class MonthlyTotals:
         label = f"batch-{batch}"
         version = self.versions.labels().get(label)
         if version is None:
-            if len(self.versions.folders()) >= self._fold_at:
+            if self.versions.layers() >= self._fold_at:
                 folded = self.versions.new_version()
-                self.read().write.parquet(folded)
+                write_parts(self.read(), self._part, folded)
                 self.versions.commit(folded, "overwrite")
             version = self.versions.new_version()
-            typed = totals.select(*UNIT_MONTH, "charges", F.col("cost").cast("decimal(38,6)"))
-            typed.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)}).write.parquet(version)
+            numbers = F.lit(batch).alias("first_batch"), F.lit(batch).alias("last_batch")
+            typed = totals.select(*UNIT_MONTH, "charges", F.col("cost").cast("decimal(38,6)"), *numbers)
+            write_parts(typed, self._part, version)
             self.versions.commit(version, "append", label)
-        return self._spark.read.schema(self._SCHEMA).parquet(version)
+        return self._spark.read.schema(self._SCHEMA).parquet(version).drop("part")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All totals, or those that match a row of ``only``, which holds some of their key columns."""
-        parts = self._spark.read.schema(self._SCHEMA).parquet(*self.versions.folders())
+        parts = self._spark.read.schema(self._SCHEMA).parquet(*folders_for(self.versions, self._part, only))
         if only is not None:
             parts = parts.join(only, only.columns, "left_semi")
         return parts.groupBy(*UNIT_MONTH).agg(
@@ -264,7 +290,7 @@ class ModelStates:
         """Take in the whole totals of further months, of which those up to ``closed_through`` are final.
 
         A total replaces an earlier one of the same prepaid month. Months that had been closed before are final, so
-        offering them again changes nothing but is logged; to restate one, start the states anew.
+        offering them again changes nothing but is logged; where bills are restated, use ``RestatedStates``.
         """
         states, prepaid = self._stored()
         with temporary_folder(self._spark, "states") as work:
@@ -321,6 +347,9 @@ class ModelStates:
 
 # Trial runs
 
+# The months in which the later loads of a trial begin.
+LOAD_MONTHS = ("202604", "202605", "202606")
+
 
 def land_charges(spark: SparkSession, tables: Source, provider: str = "aws", open_month: str = OPEN_MONTH) -> DataFrame:
     """What one provider's run reads, after all cost lines have been stored by provider and the unusable set aside."""
@@ -345,19 +374,19 @@ def merge_staged_charges(spark: SparkSession, tables: Source) -> DataFrame:
     return costs.read().drop("loaded_at")
 
 
-def merge_late_charges(
-    spark: SparkSession, tables: Source, load_months: Sequence[str] = ("202604", "202605", "202606")
-) -> DataFrame:
-    """Stored monthly totals per unit, built up one load at a time.
-
-    Batch 0 is what was loaded before the first of ``load_months``; each of them begins a further batch.
-    """
-    charges = read_table(spark, tables, "chargeback")
+def loads(charges: DataFrame, load_months: Sequence[str]) -> list[DataFrame]:
+    """The lines by when they were loaded: before the first of ``load_months``, and then from each of them on."""
     starts = [F.lit(first_day(month)).cast("timestamp_ntz") for month in sorted(load_months)]
     loaded_before = [F.lit(False), *(F.col("loaded_at") < start for start in starts), F.lit(True)]
+    return [charges.where(~before_start & before_end) for before_start, before_end in pairwise(loaded_before)]
+
+
+def merge_late_charges(spark: SparkSession, tables: Source, load_months: Sequence[str] = LOAD_MONTHS) -> DataFrame:
+    """Stored monthly totals per unit, built up one load at a time."""
+    charges = read_table(spark, tables, "chargeback").where(F.col("business_unit_id").isNotNull())
     totals = MonthlyTotals(spark, scratch_folder(spark, "totals"))
-    for batch, (before_start, before_end) in enumerate(pairwise(loaded_before)):
-        totals.add(own_totals(charges.where(~before_start & before_end & F.col("business_unit_id").isNotNull())), batch)
+    for batch, lines in enumerate(loads(charges, load_months)):
+        totals.add(own_totals(lines), batch)
     return totals.read()
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from spend_outlook.analysis import models, rollup, series
 from spend_outlook.analysis.published import dated_rows
-from spend_outlook.analysis.rollup import catalog_units, credits, is_receiving, own_totals, roll_up
+from spend_outlook.analysis.rollup import catalog_units, credit_links, credits, is_receiving, own_totals, roll_up
 from spend_outlook.analysis.series import SERIES, own_series
 from spend_outlook.columns import format_month, is_valid_month, month_start, month_text, round_cents
 from spend_outlook.errors import NoRowsError
 from spend_outlook.jobs.forecast import PREVIEW_ROWS
 from spend_outlook.jobs.loading import typed_delivery
 from spend_outlook.jobs.reports import MONTH_LABEL, dollar_label, unit_title
+from spend_outlook.joins import where_not_in
 from spend_outlook.providers import is_provider
 from spend_outlook.ranking import number_rows
 from spend_outlook.schemas import STAGED_CHARGES
@@ -84,16 +85,18 @@ def hierarchy_pairs(spark: SparkSession, tables: Source) -> DataFrame:
 
 
 def pairs_below_totals(spark: SparkSession, tables: Source) -> DataFrame:
-    """The distinct pairs, less those of company-wide units, which get their spend without the hierarchy."""
-    totals = unit_register(spark, tables).where(F.col("is_all_bu"))
-    pairs = hierarchy_pairs(spark, tables)
-    return pairs.join(totals, F.col("root_bu_id") == F.col("fo_business_unit_id"), "left_anti")
+    """The distinct pairs, less those of company-wide units, which get their spend without the hierarchy.
+
+    A company-wide unit without an id might be any root, so it leaves no pair at all. A run refuses such a register.
+    """
+    totals = unit_register(spark, tables).where(F.col("is_all_bu")).select("fo_business_unit_id")
+    return where_not_in(hierarchy_pairs(spark, tables), "root_bu_id", totals)
 
 
 def member_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each member's monthly total, once for every receiving unit that it counts towards."""
     own = own_totals(read_costs(spark, tables), open_month)
-    return credits(own, unit_register(spark, tables).where(is_receiving()), hierarchy_rows(spark, tables))
+    return credits(own, credit_links(unit_register(spark, tables).where(is_receiving()), hierarchy_rows(spark, tables)))
 
 
 def named_member_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
@@ -107,7 +110,7 @@ def company_credits(spark: SparkSession, tables: Source, open_month: str = OPEN_
     """Each provider's monthly total, once for every company-wide unit."""
     own = own_totals(read_costs(spark, tables), open_month)
     totals = unit_register(spark, tables).where(F.col("is_all_bu"))
-    return credits(own, totals, hierarchy_rows(spark, tables)).drop("bu_id")
+    return credits(own, credit_links(totals, hierarchy_rows(spark, tables))).drop("bu_id")
 
 
 def receiving_unit_spend(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:

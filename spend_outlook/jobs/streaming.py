@@ -10,23 +10,32 @@ Each job keeps its tables and its checkpoint under ``path``, and returns its wri
 
 import math
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spend_outlook.analysis.models import fit_series, published_rows
 from spend_outlook.analysis.published import budgets
-from spend_outlook.analysis.rollup import own_totals, roll_up
+from spend_outlook.analysis.rollup import own_totals, roll_up_along, stored_links
 from spend_outlook.analysis.series import SERIES
 from spend_outlook.columns import exact_sum, first_day, is_valid_month, month_start, months_apart
 from spend_outlook.jobs.forecast import checked_own_totals
-from spend_outlook.jobs.loading import FOLD_AT, UNIT_MONTH, MonthlyTotals, billing_period
+from spend_outlook.jobs.loading import (
+    FOLD_AT,
+    UNIT_MONTH,
+    MonthlyTotals,
+    billing_period,
+    folders_for,
+    unit_shard,
+    write_parts,
+)
 from spend_outlook.jobs.tables import Published, PublishedFolder
 from spend_outlook.jobs.tasks import RUN
 from spend_outlook.providers import is_provider
 from spend_outlook.schemas import CHARGE_IDENTITY, CHARGES, TASK_REPORTS
-from spend_outlook.settings import OPEN_MONTH, RunOptions, Source, provider_name
+from spend_outlook.settings import OPEN_MONTH, RunOptions, Source, provider_name, session_copy
 from spend_outlook.sources import read_table
 from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
 
@@ -34,7 +43,8 @@ from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_fol
 RESTATEMENT_LAG = 2
 
 _FITS = "csp STRING, bu_id BIGINT, first_month DATE, filled_months INT, spend ARRAY<DOUBLE>, forecast ARRAY<DOUBLE>"
-_STANDINGS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE, cost DECIMAL(38,6)"
+_BUDGETS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE"
+_STANDINGS = f"{_BUDGETS}, cost DECIMAL(38,6)"
 _RUN_STATUS = (
     "client_id BIGINT, task_name STRING, environment STRING, run_date DATE, status STRING, error_message STRING,"
     " attempts BIGINT, failures BIGINT, elapsed_seconds BIGINT"
@@ -44,9 +54,17 @@ _RUN_STATUS = (
 class LatestRows:
     """A stored table with one row per key. A batch appends the rows that it changes, and the latest counts."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_at: int = FOLD_AT) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        fold_at: int = FOLD_AT,
+    ) -> None:
         self._spark, self._schema, self._key, self._fold_at = spark, f"{schema}, batch INT", list(key), fold_at
-        self.versions = VersionedFolder(spark, path)
+        self._part, self.versions = part, VersionedFolder(spark, path)
 
     def has(self, batch: int) -> bool:
         """Whether this batch has been taken in."""
@@ -54,33 +72,38 @@ class LatestRows:
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's changed rows. Now and then, first drop all that later batches have replaced."""
-        if len(self.versions.folders()) >= self._fold_at:
+        if self.versions.layers() >= self._fold_at:
             folded = self.versions.new_version()
-            self.read().withColumn("batch", F.lit(batch - 1)).write.parquet(folded)
+            write_parts(self.read().withColumn("batch", F.lit(batch - 1)), self._part, folded)
             self.versions.commit(folded, "overwrite")
         version = self.versions.new_version()
-        rows.withColumn("batch", F.lit(batch)).write.parquet(version)
+        write_parts(rows.withColumn("batch", F.lit(batch)), self._part, version)
         self.versions.commit(version, "append", f"batch-{batch}")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys that ``only`` has."""
-        rows = self._spark.read.schema(self._schema).parquet(*self.versions.folders())
+        """The current row of every key, or of the keys that ``only`` has, for which only their parts are read."""
+        rows = self._spark.read.schema(self._schema).parquet(*folders_for(self.versions, self._part, only))
         if only is not None:
             rows = rows.join(only, self._key, "left_semi")
         values = F.struct(*rows.drop(*self._key, "batch").columns)
         return rows.groupBy(*self._key).agg(F.max_by(values, "batch").alias("latest")).select(*self._key, "latest.*")
 
 
+def _links_of_this_start(units: DataFrame, hierarchy: DataFrame, path: str) -> DataFrame:
+    """The links in buckets, so that no batch works them out or shuffles them. A restart takes the hierarchy afresh."""
+    return stored_links(units, hierarchy, f"{path}/links/{uuid4().hex}")
+
+
 def keep_monthly_spend(charges: DataFrame, units: DataFrame, hierarchy: DataFrame, path: str) -> DataStreamWriter:
     """Keep the roll-up of all cost lines so far, the open month included, as the ``MonthlyTotals`` in ``path/totals``.
 
     Each batch is summed per unit before it meets the hierarchy, just as in the batch job. A streaming aggregate
     behind the join would multiply single lines by their ancestors instead.
     """
-    totals = MonthlyTotals(charges.sparkSession, f"{path}/totals")
+    totals, links = MonthlyTotals(charges.sparkSession, f"{path}/totals"), _links_of_this_start(units, hierarchy, path)
 
     def add_batch(lines: DataFrame, batch: int) -> None:
-        totals.add(roll_up(own_totals(lines), units, hierarchy), batch)
+        totals.add(roll_up_along(own_totals(lines), links), batch)
 
     return charges.writeStream.foreachBatch(add_batch).option("checkpointLocation", f"{path}/checkpoint")
 
@@ -100,14 +123,15 @@ def refresh_forecast(
     stored fits. The totals keep the open month, so the job can be restarted with a later one. It then refits all once.
     """
     spark, provider = charges.sparkSession, provider_name(provider)
-    totals = MonthlyTotals(spark, f"{path}/totals")
+    links = _links_of_this_start(units, hierarchy, path)
+    totals = MonthlyTotals(spark, f"{path}/totals", unit_shard())
     fits = LatestRows(spark, f"{path}/fits-{options.open_month}", _FITS, SERIES)
     is_closed = F.col("month") != first_day(options.open_month)
 
     def refresh(lines: DataFrame, batch: int) -> None:
         with temporary_folder(spark, "batch") as work:
             own = checked_own_totals(lines, options.set_aside_malformed, work)
-            added = totals.add(roll_up(own, units, hierarchy), batch)
+            added = totals.add(roll_up_along(own, links), batch)
         if not fits.has(batch):
             changed = (added if fits.versions.labels() else totals.read()).where(is_closed).select(*SERIES)
             if changed.isEmpty():
@@ -126,22 +150,25 @@ def watch_overspend(
     """Keep the billed cost of every unit and month that has a published forecast; ``read_alerts`` lists those above it.
 
     The job holds on to the forecast that it first started with. To watch a newer one, start it in a new folder.
+    Budgets and standings are stored by month, and a batch reads only the months that it has costs for.
     """
-    spark = charges.sparkSession
+    spark, month = charges.sparkSession, F.col("month")
     watched = VersionedFolder(spark, f"{path}/budgets")
     if not watched.folders():
         version = watched.new_version()
-        budgets(published).write.parquet(version)
+        write_parts(budgets(published), month, version)
         watched.commit(version, "overwrite")
-    limits = spark.read.parquet(*watched.folders())
-    standings = LatestRows(spark, f"{path}/standings", _STANDINGS, UNIT_MONTH)
+    links = _links_of_this_start(units, hierarchy, path)
+    standings = LatestRows(spark, f"{path}/standings", _STANDINGS, UNIT_MONTH, month)
 
     def add_batch(lines: DataFrame, batch: int) -> None:
         if standings.has(batch):
             return
         with temporary_folder(spark, "batch") as work:
-            budgeted = roll_up(own_totals(lines), units, hierarchy).join(limits, UNIT_MONTH)
-            budgeted.drop("charges").write.parquet(f"{work}/added")
+            own_totals(lines).write.parquet(f"{work}/own")
+            own = spark.read.parquet(f"{work}/own")
+            limits = spark.read.schema(_BUDGETS).parquet(*folders_for(watched, month, own))
+            roll_up_along(own, links).join(limits, UNIT_MONTH).drop("charges").write.parquet(f"{work}/added")
             added = spark.read.parquet(f"{work}/added")
             both = added.unionByName(standings.read(only=added))
             standings.put(both.groupBy(*UNIT_MONTH, "budget").agg(F.sum("cost").alias("cost")), batch)
@@ -367,10 +394,7 @@ def stream_load_windows(
 ) -> DataFrame:
     """The cost feed day by day: volume, cost, and how much of it restates older months."""
     # A copy of the session, so that the small state does not get a store for each of a large cluster's partitions.
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", state_stores)
+    session = session_copy(spark, {"spark.sql.shuffle.partitions": state_stores})
 
     path = workspace or scratch_folder(spark, "stream")
     charges = replay(read_table(session, tables, "chargeback"), path)

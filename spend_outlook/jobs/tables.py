@@ -7,13 +7,13 @@ Providers are matched exactly: replacing ``AWS`` leaves ``aws`` and ``AWS `` alo
 import hashlib
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.errors import NoRowsError, PublishError, SettingsError
@@ -21,7 +21,7 @@ from spend_outlook.providers import is_provider
 from spend_outlook.schemas import PUBLISHED, collect_providers, conform
 from spend_outlook.settings import Catalog, Database
 from spend_outlook.sources import ROWS_PER_EXCHANGE, fetch, is_exactly, read_folder, read_table
-from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
+from spend_outlook.storage import VersionedFolder, make_folder, scratch_folder, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -32,17 +32,33 @@ class Swap:
     added: int
 
 
-def _count_new_rows(rows: DataFrame, providers: Collection[str]) -> int:
-    """How many rows there are. They must be of all these providers and no others.
+class _Tally:
+    """Counts new rows while they are being written, so that they need not be computed or read again.
 
-    An empty result is far more often a broken input than a provider without spend, so it is refused.
+    Write ``rows`` once, and then ask for the ``checked_count`` before they take effect.
     """
-    counts = dict(collect_providers(rows.groupBy("csp").count()))
-    if not counts or set(providers) - counts.keys():
-        raise NoRowsError(f"Refusing to publish no rows for {sorted(set(providers) - counts.keys())}")
-    if counts.keys() - set(providers):
-        raise PublishError(f"The new rows also hold other providers: {counts.keys() - set(providers)}")
-    return sum(counts.values())
+
+    def __init__(self, rows: DataFrame, providers: Collection[str]) -> None:
+        self._providers, self._observation = set(providers), Observation()
+        is_announced = F.col("csp").isin(list(providers)).eqNullSafe(True)
+        self.rows = rows.observe(
+            self._observation,
+            F.count("*").alias("rows"),
+            F.collect_set(F.when(is_announced, F.col("csp"))).alias("covered"),
+            F.count_if(~is_announced).alias("strays"),
+        )
+
+    def checked_count(self) -> int:
+        """How many rows were written. They must be of all the providers and of no others.
+
+        An empty result is far more often a broken input than a provider without spend, so it is refused.
+        """
+        seen = self._observation.get
+        if (lacking := self._providers - set(seen["covered"])) or not seen["rows"]:
+            raise NoRowsError(f"Refusing to publish no rows for {sorted(lacking)}")
+        if seen["strays"]:
+            raise PublishError(f"The new rows also hold other providers, in {seen['strays']} rows")
+        return seen["rows"]
 
 
 # 'AWS' is stored under AWS. Any other spelling, such as 'aws', 'AWS ' or '', is a partition of its own under a name
@@ -75,6 +91,10 @@ class PublishedFolder:
         self._spark, self.path = spark, path
         self.versions = VersionedFolder(spark, path)
 
+    def exists(self) -> bool:
+        """Whether the folder holds a table. Until a first run has made one, it reads as empty."""
+        return self.versions.has_commits() or self.versions.is_plain()
+
     def read(self, providers: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of exactly these providers."""
         if providers is None:
@@ -97,8 +117,9 @@ class PublishedFolder:
 
     def replace(self, providers: Collection[str], rows: DataFrame, label: str = "") -> Swap:
         """Swap the stored rows of these providers for ``rows``, which must cover them all and no others."""
-        version = self._write(rows)
-        added = _count_new_rows(self._spark.read.schema(PUBLISHED).parquet(version), providers)
+        tally = _Tally(rows, providers)
+        version = self._write(tally.rows)
+        added = tally.checked_count()
         removed = self.read(providers).count()
         self.versions.commit(version, "replace", label)
         return Swap(removed, added)
@@ -121,7 +142,8 @@ class PublishedCatalogTable:
     Overwriting such a table deletes its files before the new ones are written. So new rows go to a folder beside it,
     and only then is the table pointed there. If it is partitioned by ``csp``, just the providers' partitions are
     written and moved, one after the other; otherwise the rows that stay are copied. Earlier folders are left for a
-    retention rule. Only one job may publish at a time.
+    retention rule. Only one job may publish at a time. A session that has read the table before sees the new rows
+    after ``REFRESH TABLE``.
     """
 
     def __init__(self, spark: SparkSession, catalog: Catalog) -> None:
@@ -145,9 +167,9 @@ class PublishedCatalogTable:
 
     def replace(self, providers: Collection[str], rows: DataFrame) -> Swap:
         """Swap the stored rows of these providers for ``rows``, which must cover them all and no others."""
-        swap = Swap(self.read(providers).count(), _count_new_rows(rows, providers))
-        self._move(list(providers), rows)
-        return swap
+        removed, tally = self.read(providers).count(), _Tally(rows, providers)
+        self._move(list(providers), tally.rows, tally.checked_count)
+        return Swap(removed, tally.checked_count())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all that the table holds."""
@@ -160,7 +182,8 @@ class PublishedCatalogTable:
         filled = stored.limit(0).unionByName(rows, allowMissingColumns=True)
         return filled.select(*(filled[field.name].cast(field.dataType) for field in stored.schema))
 
-    def _move(self, providers: list[str], rows: DataFrame) -> None:
+    def _move(self, providers: list[str], rows: DataFrame, check: Callable[[], object] = lambda: None) -> None:
+        """Write the rows beside the table and, unless ``check`` then raises, point the table to them."""
         spark, table = self._spark, {"name": self._name}
         details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", table).first()[0])
         file_format = details.get("provider", "").lower()
@@ -172,12 +195,18 @@ class PublishedCatalogTable:
 
         if not partitioning:
             staying = spark.table(self._name).where(~F.col("csp").isin(providers).eqNullSafe(True))
-            staying.union(rows).write.format(file_format).save(version)
+            rows.write.format(file_format).save(version)
+            check()
+            staying.write.format(file_format).save(version, mode="append")
             spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {**table, "folder": version})
         else:
-            moves = [{**table, "csp": csp, "folder": f"{version}/{number}"} for number, csp in enumerate(providers)]
-            for move in moves:
-                rows.where(F.col("csp") == move["csp"]).drop("csp").write.format(file_format).save(move["folder"])
+            keyed = rows.withColumn("csp", provider_key(F.col("csp")))
+            keyed.write.format(file_format).partitionBy("csp").save(version)
+            check()
+            folders = {csp: f"{version}/csp={provider_partition(csp).partition('=')[2]}" for csp in providers}
+            moves = [{**table, "csp": csp, "folder": folder} for csp, folder in folders.items()]
+            for folder in folders.values():
+                make_folder(spark, folder)
             alter = "ALTER TABLE IDENTIFIER(:name)"
             for move in moves:
                 spark.sql(f"{alter} ADD IF NOT EXISTS PARTITION (csp = :csp) LOCATION :folder", move)
@@ -295,9 +324,10 @@ class PublishedSqlTable:
             transaction.execute(f"CREATE TABLE {staging} (row_no BIGINT NOT NULL, {self._COLUMN_TYPES})")
         try:
             with temporary_folder(spark, "publish") as work:
-                rows.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(f"{work}/numbered")
+                tally = _Tally(rows, providers or ())
+                tally.rows.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(f"{work}/numbered")
                 numbered = spark.read.parquet(f"{work}/numbered")
-                expected = numbered.count() if providers is None else _count_new_rows(numbered, providers)
+                expected = numbered.count() if providers is None else tally.checked_count()
                 numbered.write.jdbc(self._database.url, staging, "append", self._loading)
             with Transaction(spark, self._database) as transaction:
                 doubled = transaction.count(staging) != expected

@@ -3,8 +3,10 @@
 A run is one task of one client, in one environment, on one date.
 """
 
-from collections.abc import Collection
+from bisect import bisect_left
 from datetime import UTC, date, datetime
+from itertools import count
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,23 +15,26 @@ from pyspark.sql import functions as F
 from spend_outlook.schemas import TASK_LOG
 from spend_outlook.settings import Source, Task
 from spend_outlook.sources import read_table
-from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_folder
+from spend_outlook.storage import VersionedFolder, exists, make_folder, scratch_folder, temporary_folder
 
 TASK = ["client_id", "task_name", "environment"]
 RUN = [*TASK, "run_date"]
 
+# With a number, the label of a version of the log that holds the statuses of all inboxes before that one.
+_FOLDED = "folded-"
+
 
 class TaskLog:
-    """The log in a folder: ``runs`` by week, and the ``statuses`` that jobs have recorded.
+    """The log in a folder: ``runs`` by week, and numbered inboxes of the ``statuses`` that jobs have recorded.
 
-    Any number of jobs may ``record`` at once, because each only appends a row of its own, and ``read`` resolves the
-    latest. ``apply`` is the single writer that rewrites weeks, and folds the recorded statuses in on the way.
+    Any number of jobs may ``record`` at once, because each only drops a row of its own into the newest inbox, and
+    ``read`` resolves the latest. ``apply`` is the single writer that rewrites weeks. It opens a new inbox and folds
+    the earlier ones in, after which nothing looks at them again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._spark, self._statuses = spark, f"{path}/statuses"
         self.runs = VersionedFolder(spark, f"{path}/runs")
-        self.statuses = VersionedFolder(spark, f"{path}/statuses")
 
     def create(self, log: DataFrame) -> None:
         """Start the log from existing rows."""
@@ -38,47 +43,55 @@ class TaskLog:
         self.runs.commit(version, "overwrite")
 
     def record(self, task: Task, client_name: str, run_date: date, status: str, error: str | None = None) -> None:
-        """Set the status of one run, as of now."""
+        """Set the status of one run, as of now. That lists no folder, however many statuses there are."""
         now = datetime.now(UTC).replace(tzinfo=None)
         row = [task.client_id, client_name, task.name, task.environment, run_date, status, error, now]
         record = self._spark.createDataFrame(pa.table([[value] for value in row], TASK_LOG.names), TASK_LOG)
-        version = self.statuses.new_version()
-        record.write.parquet(f"{version}/day={run_date}")
-        self.statuses.commit(version, "append")
+        # A fold that began meanwhile may have missed the row. Then it goes into the new inbox too, which is harmless.
+        written_to = None
+        while (inbox := self._newest_inbox()) != written_to:
+            record.write.parquet(f"{self._statuses}/{inbox}/{uuid4().hex}")
+            written_to = inbox
 
     def read(self) -> DataFrame:
         """The log, with every status that has been recorded."""
         # Looking at the statuses first means that a fold in between can only make some apply twice, which is harmless.
-        recorded, flags = self._unfolded()
+        recorded = self._unfolded(before=self._newest_inbox() + 1)
         log = self._spark.read.schema(TASK_LOG).parquet(*self.runs.folders())
-        return _with_news(log, _latest_reports(recorded)) if flags else log
+        return _with_news(log, _latest_reports(recorded)) if recorded.inputFiles() else log
 
     def apply(self, reports: DataFrame) -> None:
         """Update known runs, add new ones and ignore stale messages. Only the weeks with news are rewritten."""
         spark, week = self._spark, F.trunc("run_date", "week")
-        recorded, flags = self._unfolded()
+        next_inbox = self._newest_inbox() + 1
+        make_folder(spark, f"{self._statuses}/{next_inbox}")
         with temporary_folder(spark, "task-log") as work:
             # Spark can split a hot key in a join with a stored table, but not in one with an aggregate by that key.
-            _latest_reports(reports.unionByName(recorded)).write.parquet(f"{work}/latest")
+            _latest_reports(reports.unionByName(self._unfolded(before=next_inbox))).write.parquet(f"{work}/latest")
             latest = spark.read.schema(TASK_LOG).parquet(f"{work}/latest")
             weeks = [f"week={monday}" for (monday,) in latest.select(week.cast("string")).distinct().collect()]
 
             log = spark.read.schema(TASK_LOG).parquet(*self.runs.folders(weeks))
             version = self.runs.new_version()
             _with_news(log, latest).withColumn("week", week).write.partitionBy("week").parquet(version)
-        self.runs.commit(version, "replace", partitions=flags)
-
-    def _unfolded(self) -> tuple[DataFrame, Collection[str]]:
-        """The recorded statuses that ``runs`` may lack, as reports, and the flags that mark them as folded in.
-
-        A flag is an empty partition of ``runs`` that names a day and its number of statuses, which only ever grows.
-        """
-        folded = self.runs.partitions()
-        by_flag = {f"folded-{len(folders)}-{day}": folders for day, folders in self.statuses.partitions().items()}
-        flags = by_flag.keys() - folded.keys()
-        recorded = self._spark.read.schema(TASK_LOG).parquet(*(folder for flag in flags for folder in by_flag[flag]))
-        reports = recorded.withColumnRenamed("updated_at", "reported_at").withColumn("report_id", F.lit(0))
-        return reports, flags
+        self.runs.commit(version, "replace", f"{_FOLDED}{next_inbox}")
+
+    def _newest_inbox(self) -> int:
+        """Inboxes are numbered from 0 without gaps, so a few probes find the last."""
+
+        def is_unused(number: int) -> bool:
+            return not exists(self._spark, f"{self._statuses}/{number}")
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
+    def _unfolded(self, before: int) -> DataFrame:
+        """The statuses that ``runs`` may lack, as reports, from the inboxes before this one."""
+        folded = max((int(label.removeprefix(_FOLDED)) for label in self.runs.labels()), default=0)
+        inboxes = (f"{self._statuses}/{number}" for number in range(folded, before))
+        reader = self._spark.read.schema(TASK_LOG).option("recursiveFileLookup", True)
+        recorded = reader.parquet(*(inbox for inbox in inboxes if exists(self._spark, inbox)))
+        return recorded.withColumnRenamed("updated_at", "reported_at").withColumn("report_id", F.lit(0))
 
 
 def _latest_reports(reports: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spend_outlook.errors import SettingsError
 
@@ -35,6 +35,14 @@ SESSION_CONFIG = {
 }
 
 
+def session_copy(spark: SparkSession, changes: Mapping[str, str | int | bool]) -> SparkSession:
+    """A session on the same cluster with the same settings but for these changes, which other jobs don't notice."""
+    session = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - session.conf.getAll.items()), *changes.items()]:
+        session.conf.set(name, value)
+    return session
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """Parameters of additive damped-trend smoothing (Gardner and McKenzie, 1985).

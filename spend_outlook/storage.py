@@ -126,10 +126,8 @@ class VersionedFolder:
 
     def partitions(self) -> dict[str, list[str]]:
         """The folders with the current rows of each partition, such as ``provider=AWS``, or of "" if there are none."""
-        markers = self._markers()
-        last_overwrite = max((place for place, marker in enumerate(markers) if marker[1] == "overwrite"), default=0)
         current: dict[str, list[str]] = {}
-        for _, mode, _, name in markers[last_overwrite:]:
+        for _, mode, _, name in self._since_overwrite():
             version = f"{self.path}/{name}"
             for partition in [entry for entry in _names(self._spark, version) if "=" in entry] or [""]:
                 kept = current.get(partition, []) if mode == "append" else []
@@ -141,6 +139,14 @@ class VersionedFolder:
         chosen = (paths for name, paths in self.partitions().items() if partitions is None or name in partitions)
         return [path for paths in chosen for path in paths]
 
+    def layers(self) -> int:
+        """How many versions a reader has to look into."""
+        return len(self._since_overwrite())
+
+    def _since_overwrite(self) -> list[list[str]]:
+        markers = self._markers()
+        return markers[max((place for place, marker in enumerate(markers) if marker[1] == "overwrite"), default=0) :]
+
     def _markers(self) -> list[list[str]]:
         """The number, mode, label and folder name of each committed version, oldest first."""
         return [name.split(".") for name in _names(self._spark, f"{self.path}/{_MARKERS}")]
@@ -158,6 +164,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, unless there is one."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system and path objects, which reach every store that Spark is set up to read."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

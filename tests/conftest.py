@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from spend_outlook.settings import SESSION_CONFIG
 from tests import awkward, samples
@@ -46,3 +46,34 @@ def awkward_tables(tmp_path_factory) -> str:
 def company(tmp_path_factory) -> str:
     """The hand-made company of ``samples``."""
     return samples.write_company(tmp_path_factory.mktemp("company"))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Plan as if no table were small enough to broadcast, and as if a few kilobytes made a large partition."""
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    usual = {name: spark.conf.get(name) for name in scaled_down}
+    for name, value in scaled_down.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan of everything that is written as Parquet during the test, by the name of its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans[Path(path).name] = samples.plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

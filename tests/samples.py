@@ -103,6 +103,11 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def failing(rows: DataFrame, column: str, condition: Column) -> DataFrame:
     """The same rows, but a task raises when it comes to one that meets the condition."""
     return rows.repartition(2).withColumn(column, F.when(condition, F.raise_error(FAILURE)).otherwise(F.col(column)))

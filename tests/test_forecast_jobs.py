@@ -20,6 +20,7 @@ from spend_outlook import (
     schemas,
 )
 from spend_outlook.errors import MalformedMonthError, NoRowsError, SettingsError, UnitIdError
+from spend_outlook.jobs.forecast import RunCounts
 from spend_outlook.jobs.tables import PublishedFolder, Swap
 from spend_outlook.jobs.tasks import TaskLog
 from spend_outlook.sources import read_table
@@ -67,6 +68,24 @@ def test_a_run_that_checks_the_months_still_reads_the_cost_lines_once(spark, acm
     assert rows_read.value == len(COSTS)
 
 
+def test_a_run_takes_its_counts_and_checks_from_its_writes(spark, acme, monkeypatch):
+    frames, looked_at = type(spark.range(0)), []
+
+    def noting(action):
+        return lambda rows: looked_at.extend(rows.inputFiles()) or action(rows)
+
+    old_rows = acme.published.read(["AWS"]).inputFiles()
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    monkeypatch.setattr(logging.getLogger("spend_outlook.jobs.forecast"), "disabled", True)
+    result = run_forecast(spark, acme.customers, "acme", "aws", OPTIONS)
+    assert result.counts == {"AWS": RunCounts(monthly_rows=7, units_with_costs=3, long_units=0, output_rows=45)}
+    assert [file for file in looked_at if "business_units" not in file] == old_rows
+
+    everyone = run_all_providers(spark, acme.customers, "acme", OPTIONS)
+    assert everyone.counts == {**result.counts, "GCP": RunCounts(2, 2, 0, 26)}
+
+
 def test_an_ordinary_parquet_table_is_reported_from_but_never_published_into(spark, company, tmp_path):
     target = str(tmp_path / "ordinary")
     frame(spark, PUBLISHED, schemas.PUBLISHED).write.partitionBy("csp").parquet(target)

@@ -3,9 +3,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from spend_outlook import Customer, Customers, RunOptions, Smoothing, Task, read_monthly_spend, schemas
+from spend_outlook import Customer, Customers, RunOptions, Smoothing, Task, read_monthly_spend, schemas, storage
 from spend_outlook.columns import first_day
 from spend_outlook.jobs import tasks
 from spend_outlook.jobs.loading import CostTable, LandedCharges, LoadedDelivery, MergeCounts, ModelStates, MonthlyTotals
@@ -173,3 +174,36 @@ def test_statuses_recorded_at_once_are_all_kept_and_rewrite_nothing(spark, tmp_p
     assert not [file for file in stored.read().inputFiles() if "/statuses/" in file]
     record(16, "started")
     assert stored.read().count() == 18
+
+
+def test_recording_and_reading_never_list_the_statuses_that_were_folded(spark, tmp_path, monkeypatch):
+    stored, day = tasks.TaskLog(spark, str(tmp_path)), date(2024, 5, 1)
+    stored.record(Task("", 1), "name", day, "failed")
+    stored.apply(frame(spark, [], schemas.TASK_REPORTS))
+    # Stand-ins for 5,000 more of them, which would break any reader that came across one.
+    for number in range(5000):
+        (tmp_path / f"statuses/0/{number}.parquet").write_text("made-up rubbish")
+
+    listed, names = [], storage._names
+    monkeypatch.setattr(storage, "_names", lambda session, path: listed.append(path) or names(session, path))
+    stored.record(Task("", 2), "name", day, "success")
+    assert listed == []
+    log = stored.read()
+    assert bag(log.select("client_id", "status")) == bag([(1, "failed"), (2, "success")])
+    assert len(log.inputFiles()) == 2 and not [path for path in listed if "/statuses" in path]
+
+
+def test_a_status_that_is_written_while_its_inbox_is_folded_is_not_lost(spark, tmp_path, monkeypatch):
+    for inbox in range(38):
+        (tmp_path / f"statuses/{inbox}").mkdir(parents=True)
+    stored, write = tasks.TaskLog(spark, str(tmp_path)), DataFrameWriter.parquet
+
+    def after_a_whole_fold(writer, path):
+        assert "/statuses/37/" in path
+        monkeypatch.undo()
+        stored.apply(frame(spark, [], schemas.TASK_REPORTS))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", after_a_whole_fold)
+    stored.record(Task("", 1), "name", date(2024, 5, 1), "success")
+    assert bag(stored.read().select("client_id", "status")) == bag([(1, "success")])

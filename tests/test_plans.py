@@ -19,24 +19,8 @@ from spend_outlook.analysis import (
 )
 from spend_outlook.analysis.hierarchy import hierarchy_closure, hierarchy_cycles
 from spend_outlook.jobs import stages, streaming
-
-
-@pytest.fixture
-def large_tables(spark):
-    """Plan as if no table were small enough to broadcast, and as if a few kilobytes made a large partition."""
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    usual = {name: spark.conf.get(name) for name in scaled_down}
-    for name, value in scaled_down.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+from spend_outlook.jobs.loading import merge_staged_charges
+from tests.samples import plan_of
 
 
 def explained(rows, capsys):
@@ -144,3 +128,14 @@ def test_the_preview_picks_its_series_before_it_fits_them(spark, small_tables):
     fitted_from = stages.first_output_rows(spark, small_tables).inputFiles()
     series_to_fit = spark.read.parquet(*fitted_from)
     assert series_to_fit.count() == 5 and "forecast" not in series_to_fit.columns
+
+
+def test_the_preflight_reads_the_cost_lines_once_and_not_their_cost(spark, company, written_plans):
+    plans = plan_of(planning.run_preflight(spark, company)) + "".join(written_plans.values())
+    (scan,) = re.findall(r"FileScan parquet \[(\S*,business_unit_id\S*)", plans)
+    assert "cost#" not in scan
+
+
+def test_a_merge_shuffles_the_stored_ids_once_and_only_for_the_join(spark, company, large_tables, written_plans):
+    merge_staged_charges(spark, company)
+    assert written_plans["corrected"].count("Exchange") == 2 and "Aggregate" not in written_plans["corrected"]
