@@ -7,11 +7,13 @@ of another. The hash is a sum of 96-bit hashes of position, role and text, so it
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spend_outlook.ranking import total_before
-from spend_outlook.storage import scratch_folder
+from spend_outlook.llm.turns import PART_TURNS, number_turns, turn_digest, with_prefix_hashes
+from spend_outlook.storage import scratch_folder, temporary_folder
+
+_ORDER = ["turn", "role", "digest"]
 
 
 @dataclass(frozen=True)
@@ -30,74 +32,58 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_chats(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 512
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = PART_TURNS
 ) -> DataFrame:
-    """Render the conversations (conv_id, turn, role, text) that no longer one begins with.
+    """Render the conversations (conv_id, turn, role, text) that no longer one begins with, each as one row.
 
-    Returns conv_id, part, n_turns (in this row), copies (how many conversations equal it; the least id stays), text,
-    and trained_spans: where in the text, in characters, the trained role's turns start and end. The ``part`` is the
-    turn number divided by ``turns_per_row``, so an endless conversation fills many rows and loses nothing.
+    Returns conv_id, n_turns, copies (how many conversations equal it; the least id stays), text, and trained_spans:
+    where in the text, in characters, the trained role's turns start and end. Conversations are compared in parts of
+    ``part_turns``, which doesn't affect the result. Only one that is rendered comes together, to become its row.
 
-    Only the order of the turn numbers matters when conversations are compared. A repeated row counts once. Turns
-    without a number come first, and turns that tie are ordered by role and then by a digest of their text. A null
-    role is "unknown" and a null text is empty; texts of any length are kept whole. Rows without a conv_id belong to
-    no conversation and are left out. Other columns are ignored, and an empty table gives no rows.
+    Only the order of the turn numbers matters. A repeated row counts once. Turns without a number come first, and
+    turns that tie are ordered by role and then by a digest of their text. A null role is "unknown" and a null text is
+    empty; texts and conversations of any length are kept whole. Rows without a conv_id belong to no conversation and
+    are left out. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, work = conversations.sparkSession, scratch_folder(conversations.sparkSession, "chats")
+    spark, result = conversations.sparkSession, scratch_folder(conversations.sparkSession, "maximal")
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"),
-        F.struct(F.col("turn").alias("number"), role.alias("role"), F.md5(text).alias("digest")).alias("turn"),
-        text.alias("text"),
-    )
-
-    # Snapshots are found from the digests alone. Number the turns, and give each its term of the hash.
-    turns.drop("text").distinct().write.parquet(f"{work}/digests")
-    digests = spark.read.parquet(f"{work}/digests").withColumn("one", F.lit(1))
-    content = ["position", "turn.role", "turn.digest"]
-    term = F.xxhash64(*content).cast("decimal(19,0)") * F.lit(2**32).cast("decimal(10,0)") + F.hash(*content)
-    numbered = total_before(digests, "one", "conv_id", ["part", "turn"], "position")
-    numbered.select("conv_id", "part", "position", term.alias("term")).write.parquet(f"{work}/terms")
-    terms = spark.read.parquet(f"{work}/terms")
-
-    # Of equal conversations keep the first, and of those the ones that are no other's proper prefix.
-    prefixes = total_before(terms, "term", "conv_id", ["part", "position"], "hash").select("hash").distinct()
-    maximal = (
-        terms.groupBy("conv_id")
-        .agg(F.sum("term").alias("hash"))
-        .groupBy("hash")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        .join(prefixes, "hash", "left_anti")
+        "conv_id", "turn", role.alias("role"), turn_digest(role, text).alias("digest"), text.alias("text")
     )
-    kept_parts = terms.select("conv_id", "part").distinct().join(maximal, "conv_id")
 
+    # Snapshots are found from the digests alone. Of equal conversations keep the first, and of those the ones that are
+    # no other's proper prefix.
+    with temporary_folder(spark, "chats") as work:
+        numbered = number_turns(turns.drop("text").distinct(), _ORDER, ["digest"], f"{work}/turns")
+        with_prefix_hashes(numbered, part_turns).drop("digest").write.parquet(f"{work}/hashes")
+        hashes = spark.read.parquet(f"{work}/hashes")
+        (
+            hashes.groupBy("conv_id")
+            .agg(F.max_by("through", "position").alias("hash"))
+            .groupBy("hash")
+            .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+            .join(hashes.select(F.col("before").alias("hash")).distinct(), "hash", "left_anti")
+            .write.parquet(result)
+        )
+    return _render(turns.join(spark.read.parquet(result), "conv_id"), template)
+
+
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Join the turns of each conversation. Their offsets are a running total, so the work is linear in their number."""
+    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text))
+    body = F.concat("text", F.lit(template.after_text))
+    in_order = Window.partitionBy("conv_id").orderBy(*_ORDER)
+    end = F.sum(F.length(opening) + F.length(body)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
     return (
-        turns.join(kept_parts, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "copies")
-        .agg(F.sort_array(F.collect_set(F.struct("turn.*", "text"))).alias("turns"))
-        .select("conv_id", "part", F.size("turns").alias("n_turns"), "copies", *_render(F.col("turns"), template))
+        turns.withColumn("is_repeat", F.row_number().over(in_order) > F.rank().over(in_order))
+        .where(~F.col("is_repeat"))
+        .withColumn("end", end.cast("int"))
+        .groupBy("conv_id", "copies")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("end", F.concat(opening, body).alias("text")))).alias("turns"),
+            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
+        )
+        .withColumns({"n_turns": F.size("turns"), "text": F.array_join("turns.text", "")})
+        .select("conv_id", "n_turns", "copies", "text", "trained_spans")
     )
-
-
-def _render(turns: Column, template: ChatTemplate) -> list[Column]:
-    """The text and the trained spans of sorted turns."""
-
-    def opening(turn: Column) -> Column:
-        return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.before_text))
-
-    def body(turn: Column) -> Column:
-        return F.concat(turn["text"], F.lit(template.after_text))
-
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["end"] + F.length(opening(turn))
-        end = start + F.length(body(turn))
-        with_turn = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["role"] == template.trained_role, with_turn).otherwise(state["spans"])
-        return F.struct(end.alias("end"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-    return [
-        F.array_join(F.transform(turns, lambda turn: F.concat(opening(turn), body(turn))), "").alias("text"),
-        F.aggregate(turns, nothing, advance)["spans"].alias("trained_spans"),
-    ]

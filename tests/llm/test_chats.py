@@ -11,8 +11,8 @@ COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 PLAIN = ChatTemplate("", ":", ";")
 
 
-@pytest.mark.parametrize("turns_per_row", [2, 1024])
-def test_only_maximal_conversations_stay(spark, turns_per_row):
+@pytest.mark.parametrize("part_turns", [2, 1024])
+def test_only_maximal_conversations_stay(spark, part_turns):
     draw = random.Random(0)
     logs = [[(draw.choice("ua"), draw.choice("xy")) for _ in range(draw.randint(1, 5))] for _ in range(300)]
     rows = [(i, (i % 3 + 1) * n, *turn) for i, log in enumerate(logs) for n, turn in enumerate(log)]
@@ -21,11 +21,8 @@ def test_only_maximal_conversations_stay(spark, turns_per_row):
         for i, log in enumerate(logs)
         if logs.index(log) == i and not any(other[: len(log)] == log != other for other in logs)
     }
-    rendered = format_chats(table(spark, draw.sample(rows, len(rows)), COLUMNS), PLAIN, turns_per_row)
-    found = {}
-    for conv_id, copies, _, text in rows_of(rendered, "conv_id", "copies", "part", "text"):
-        found[conv_id, copies] = found.get((conv_id, copies), "") + text
-    assert found == expected
+    rendered = format_chats(table(spark, draw.sample(rows, len(rows)), COLUMNS), PLAIN, part_turns=part_turns)
+    assert rows_of(rendered, "conv_id", "copies", "text") == [(*key, text) for key, text in expected.items()]
     assert not runs_python(rendered)
 
 
@@ -36,6 +33,17 @@ def test_the_spans_mark_what_the_assistant_says(spark):
     assert [chat.text[start:end] for start, end in chat.trained_spans] == ["Oui 🙂<|im_end|>\n", "2<|im_end|>\n"]
 
 
+def test_a_conversation_is_one_transcript_however_long_it_is_and_however_it_is_numbered(spark):
+    numbers = {1: [0, 1000], 2: [511, 512], 3: [-(2**62), 1_700_000_000_000], 4: range(2000)}
+    rows = [(i, turn, "ua"[n % 2], f"{i}.{n}") for i, turns in numbers.items() for n, turn in enumerate(turns)]
+    rows += [(5, *row[1:]) for row in rows[6:1506]] + [(6, None, "a", f"{n:05}") for n in range(40_000)]
+    *numbered, tied = sorted(format_chats(table(spark, rows, COLUMNS), ChatTemplate("", ":", ";", "a")).collect())
+    assert {chat.conv_id: chat.text for chat in numbered} == {
+        i: "".join(f"{'ua'[n % 2]}:{i}.{n};" for n in range(len(turns))) for i, turns in numbers.items()
+    }
+    assert sorted(tied.text[start:end] for start, end in tied.trained_spans) == [f"{n:05};" for n in range(40_000)]
+
+
 def test_odd_rows(spark):
     long = "long " * 200_000
     rows = [(1, 0, "user", "hi"), (1, 0, "user", "hi"), (1, 1, None, None), (1, None, "system", "")]
