@@ -3,12 +3,18 @@
 Every paragraph earns points for its length and its commas, and passes them to the containers above it, fewer at each
 level. A container's points are discounted by the share of its text that is links. The best container is kept, along
 with those of its siblings that read like more of the same article. Pages are independent, so there is no shuffle.
+
+Names such as "sidebar" are only hints, and many a wrapper or section has a misleading one. So a name removes nothing.
+It casts *doubt* on its box, which then passes on fewer points, and may still win or hold the winner.
 """
 
 import re
+import sys
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,11 +27,31 @@ _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # The head start of a container that calls itself the article.
 _ARTICLE_BONUS = 25
 
+# The lead is the first prose after the title. Its container's points count this many times, and it gets a head start
+# if it has the title too. Prose is any block of this many characters that is no heading.
+_LEAD_FACTOR, _TITLE_BONUS, _PROSE_CHARS = 3, 10, 25
+
 # A sibling container stays if it has this many points, and this share of the best one's.
 _SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 
-# A list or a box of several links is a menu if they make up more than this share of its text.
-_MENU_DENSITY = 0.6
+# Links are less than the first share of running text. Several that make up more than the second are a menu.
+_PROSE_DENSITY, _MENU_DENSITY = 0.25, 0.6
+
+# A thread is this many boxes side by side, each with a text and a byline of at most this many characters.
+_THREAD_POSTS, _BYLINE_CHARS = 3, 50
+
+
+class Doubt(IntEnum):
+    """How much speaks against a box being a part of the article."""
+
+    NONE = 0
+    SLIGHT = 1
+    STRONG = 2
+
+
+# The share of its points that a box passes on, by its doubt. Under strong doubt they are a few at most, so that no
+# amount of comments outweighs a short article.
+_TRUST, _MOST_DOUBTED_POINTS = (1, 0.3, 0.1), 3
 
 # Elements by what they do: hold nothing, lay out the page, style words, begin a block, or never belong to an article.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,6 +67,9 @@ _FURNITURE = set(
     "textarea title video".split()
 )
 
+# The blocks whose names may tell their role on the page. Those of others, and of words, only say how to style them.
+_NAMED_BY_ROLE = _BLOCKS - _HEADINGS - {"body", "caption", "html", "pre", "tbody", "tfoot", "th", "thead", "tr"}
+
 # The open blocks that a start tag ends without an end tag, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -51,15 +80,18 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark furniture, a page's header, and the article.
+# Words in a class, id or role that mark furniture; that may, but are as often a topic; and that mark a page's header.
 _FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disqus footer gdpr login menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo replies reply sidebar signup sponsor sponsored subscribe toolbar".split()
 )
+_AMBIGUOUS_WORDS = {"alert", "discussion", "foot", "related", "share", "sharing", "side", "social", "widget"}
 _HEADER_WORDS = {"header", "masthead", "topbar"}
-_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+
+# The last word of a name that marks a whole article, and of one that marks it or its text.
+_WHOLE_WORDS = {"article", "entry", "post", "story"}
+_ARTICLE_WORDS = _WHOLE_WORDS | {"content", "main"}
 
 # The words of a name in any style. "has-sidebar" describes a wrapper and "category-social" a topic: each is one word.
 _WORD = re.compile(r"(?:category|has|no|tag|with)[-_][\w-]+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -76,7 +108,7 @@ def extract_articles(pages: DataFrame, html: str = "html", name: str = "text") -
     """Add the main text of each page, without menus, headers, footers, sidebars, adverts, forms and reader comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
-    by line breaks. A null or empty page, or one with nothing but such furniture, gives an empty text. Pages of any size
+    by line breaks. A null or empty page, or one with nothing but menus and the like, gives no text. Pages of any size
     and depth are read whole, and broken markup is repaired. Of containers that tie, the first wins. Each row stands
     alone, repeated or not, and an empty table stays empty. A column that is already called ``name`` is replaced; all
     others stay.
@@ -91,15 +123,18 @@ def extract_articles(pages: DataFrame, html: str = "html", name: str = "text") -
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the totals of all text below it."""
+    """An element, with the totals of all text below it, which lies in the page's blocks from ``first`` to ``last``."""
 
     tag: str
     parent: "Element | None" = None
+    anchor: str = ""
     is_furniture: bool = False
-    is_suspect: bool = False
-    may_be_layout: bool = False
     is_article: bool = False
+    is_whole: bool = False
+    doubt: Doubt = Doubt.NONE
     container: "Element | None" = None
+    first: int = sys.maxsize
+    last: int = -1
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -110,9 +145,11 @@ class Element:
         self.is_box = self.tag in _BOXES
         # A block within a button or the like must not end the paragraph around it, and the button with it.
         self.block = self if self.tag in _BLOCKS or self.tag in _FURNITURE else above.block
-        self.in_code = self.tag in ("code", "pre") or bool(above and above.in_code and self.block is not self)
-        self.in_article = self.tag in ("article", "main") or bool(above and above.in_article)
-        self.has_title = self.tag in ("h1", "main")
+        self.in_article = bool(above and (above.in_article or above.is_article))
+        self.in_whole = bool(above and (above.in_whole or above.is_whole))
+
+    def holds(self, block: int) -> bool:
+        return self.first <= block <= self.last
 
     @property
     def link_density(self) -> float:
@@ -143,40 +180,176 @@ class Element:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    elements, blocks = _parse_page(html)
-    if not blocks:
+    page = Page(html)
+    if not page.blocks:
         return ""
-
-    points: dict[Element, float] = {}
-    for owner, text in blocks:
-        earned = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
-        for share, container in zip(_SHARES, owner.containers(), strict=False):
-            points[container] = points.get(container, _ARTICLE_BONUS * container.is_article) + share * earned
-    scores = {container: earned * (1 - container.link_density) for container, earned in points.items()}
-
-    best = max(scores, key=scores.get)
+    scores = page.scores()
+    winner = max(scores, key=scores.get)
     # A long section or quotation can outscore the article that it is a part of.
-    best = next((above for above in best.lineage() if above.tag == "article"), best)
+    best = next((above for above in winner.lineage() if above.tag == "article"), winner)
     while best.parent and not best.is_article and best.parent.chars == best.chars:
-        scores[best.parent] = scores.get(best, 0)
         best = best.parent
-    if best.is_menu and not best.is_article:
+    if best.is_menu and not best.is_article and not page.is_introduced(best):
         return ""
 
-    kept = {best}
-    for element in elements:
-        if element.parent is best.parent and _continues(element, best, scores):
-            kept.add(element)
-        elif element.parent in kept and not element.is_menu:
+    kept, around_winner = {best}, set(winner.lineage())
+    for element in page.elements:
+        if element.parent in kept:
+            stays = element in around_winner or page.belongs(element)
+        else:
+            is_sibling = element.parent is best.parent
+            stays = is_sibling and page.belongs(element) and page.continues(element, best, scores, scores[winner])
+        if stays:
             kept.add(element)
-    return "\n".join(text for owner, text in blocks if owner in kept)
-
-
-def _continues(sibling: Element, best: Element, scores: dict[Element, float]) -> bool:
-    """Whether a sibling of the best container is a strong container too, or else loose prose or a heading."""
-    if sibling in scores:
-        return scores[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * scores.get(best, 0))
-    return best.tag not in ("article", "main") and not sibling.is_box and sibling.link_density < 0.25
+    return "\n".join(text for owner, text in page.blocks if owner in kept)
+
+
+def points_of(text: str) -> float:
+    """What a block earns for being more than a label, for its commas, and for its length."""
+    return min(len(text) / _PROSE_CHARS, 1) + text.count(",") + min(len(text) / 100, 3)
+
+
+class Page:
+    """The elements that have text, parents first, and the text blocks with the element that owns each."""
+
+    def __init__(self, html: str) -> None:
+        elements, blocks = _parse_page(html)
+        self.elements, self.blocks = [element for element in elements if element.last >= 0], blocks
+        self._headings = [number for number, (owner, _) in enumerate(blocks) if owner.tag in _HEADINGS]
+        self._prose = [
+            number
+            for number, (owner, text) in enumerate(blocks)
+            if len(text) >= _PROSE_CHARS and owner.tag not in _HEADINGS and owner.link_density < _MENU_DENSITY
+        ]
+        self._title: int | None = None
+
+    def scores(self) -> dict[Element, float]:
+        """The score of every container that any block passes points to."""
+        self._doubt_by_content()
+        trust = self._trust()
+        lead = self._find_title_and_lead(trust)
+        if lead is not None and self._doubt_all_beside_whole(lead):
+            trust = self._trust()
+
+        points: dict[Element, float] = defaultdict(float)
+        for owner, text in self.blocks:
+            earned = trust[owner] * points_of(text)
+            for share, container in zip(_SHARES, owner.containers(), strict=False):
+                points[container] += share * earned
+        if lead is not None:
+            leading = self.blocks[lead][0].container
+            points[leading] *= _LEAD_FACTOR
+            points[leading] += trust[leading] * _TITLE_BONUS * leading.holds(self._title)
+        return {
+            box: (earned + trust[box] * _ARTICLE_BONUS * box.is_article) * (1 - box.link_density)
+            for box, earned in points.items()
+        }
+
+    def belongs(self, element: Element) -> bool:
+        """Whether an element reads like a part of an article, given the doubt on it."""
+        if element.doubt is Doubt.NONE:
+            is_bare_links = element.is_box and element.container is not element
+            return not element.is_menu or self.is_introduced(element) or (element.in_whole and not is_bare_links)
+        is_label = element.tag == "div" and element.container is not element
+        return element.doubt is Doubt.SLIGHT and element.link_density < _PROSE_DENSITY and not is_label
+
+    def is_introduced(self, links: Element) -> bool:
+        """Whether a subheading or a colon announces these links, as it does an article's sources."""
+        owner, text = self.blocks[max(links.first - 1, 0)]
+        return links.first > 0 and links.first - 1 != self._title and (owner.tag in _HEADINGS or text.endswith(":"))
+
+    def continues(self, sibling: Element, best: Element, scores: dict[Element, float], top_score: float) -> bool:
+        """Whether a sibling of the best container has its title, or is a strong container too, or is loose prose."""
+        if self._title is not None and sibling.holds(self._title) and sibling.last < best.first:
+            if sibling.first == sibling.last or self.blocks[best.first][0].tag not in _HEADINGS:
+                return True
+        if sibling in scores:
+            return scores[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * top_score)
+        return best.tag not in ("article", "main") and not sibling.is_box and sibling.link_density < _PROSE_DENSITY
+
+    def _doubt_by_content(self) -> None:
+        """Doubt threads of posts, under any name. Clear cells of data, and sections named after their heading."""
+        posts = defaultdict(list)
+        for element in self.elements[1:]:
+            ends = self.blocks[element.first], self.blocks[element.last]
+            if element.doubt and element.link_density < _PROSE_DENSITY:
+                is_topic = ends[0][0].tag in _HEADINGS and _names_a_topic(element.anchor, ends[0][1])
+                if is_topic or (element.tag == "td" and element.container is not element):
+                    element.doubt = Doubt.NONE
+            is_signed = any(len(text) <= _BYLINE_CHARS and owner.tag not in _HEADINGS for owner, text in ends)
+            if is_signed and element.first < element.last and element.tag in ("article", "div", "li"):
+                posts[element.parent, element.tag].append(element)
+        for (holder, _), thread in posts.items():
+            # Within an article, or before all other prose, the same shape is more often a list of steps or of dates.
+            is_reply = self._prose and self._prose[0] < holder.first and (holder.doubt or not holder.in_whole)
+            is_all = 2 * sum(post.chars for post in thread) > holder.chars
+            if len(thread) >= _THREAD_POSTS and is_reply and is_all and not holder.is_article:
+                holder.doubt = Doubt.STRONG
+
+    def _trust(self) -> dict[Element, float]:
+        """What share of its points each element's text keeps, after the doubts on it and on those above it.
+
+        A box that has a title and most of the page's points is the page's layout, and is trusted despite its name.
+        """
+        titles, root = self._possible_titles(), self.elements[0]
+        points, own = defaultdict(float), {}
+        for owner, text in self.blocks:
+            points[owner] += points_of(text)
+
+        def has_title(element: Element) -> bool:
+            return bisect_left(titles, element.first) < bisect_left(titles, element.last + 1)
+
+        for element in reversed(self.elements[1:]):
+            most = _MOST_DOUBTED_POINTS if element.doubt is Doubt.STRONG else points[element]
+            own[element] = min(_TRUST[element.doubt], most / points[element]) if points[element] else 1
+            points[element.parent] += points[element] * (1 if element.doubt and has_title(element) else own[element])
+        trust = {root: 1}
+        for element in self.elements[1:]:
+            if element.doubt and has_title(element) and 2 * points[element] > points[root]:
+                element.doubt, own[element] = Doubt.NONE, 1
+            trust[element] = trust[element.parent] * own[element]
+        return trust
+
+    def _possible_titles(self) -> list[int]:
+        """The main headings. Without any, those that are beyond doubt, or else those before all such prose."""
+        if main := [number for number in self._headings if self.blocks[number][0].tag == "h1"]:
+            return main
+        doubted = set()
+        for element in self.elements:
+            if element.doubt or element.parent in doubted:
+                doubted.add(element)
+        start = next((number for number in self._prose if self.blocks[number][0] not in doubted), len(self.blocks))
+        plain = [number for number in self._headings if self.blocks[number][0] not in doubted]
+        return plain or [number for number in self._headings if number < start]
+
+    def _find_title_and_lead(self, trust: dict[Element, float]) -> int | None:
+        """Note the title, and give the lead. Each is the first of those that are trusted most."""
+        if not self._headings:
+            return None
+        owners = [owner for owner, _ in self.blocks]
+        self._title = min(self._headings, key=lambda number: (-trust[owners[number]], owners[number].tag))
+        later = [number for number in self._prose if number > self._title]
+        return max(later, key=lambda number: trust[owners[number]], default=None)
+
+    def _doubt_all_beside_whole(self, lead: int) -> bool:
+        """If a box calls itself a whole article and has the only title and the lead, doubt the boxes around it."""
+        title = self.blocks[self._title][0]
+        whole = next((above for above in title.lineage() if above.is_whole), None)
+        rivals = (number for number in self._headings if self.blocks[number][0].tag == title.tag == "h1")
+        if not (whole and whole.holds(lead) and all(map(whole.holds, rivals))):
+            return False
+        around = set(whole.lineage())
+        for element in self.elements:
+            is_beside = element.parent in around and element.parent is not whole and element not in around
+            if is_beside and not element.is_article:
+                element.doubt = Doubt.STRONG
+        return True
+
+
+def _names_a_topic(anchor: str, heading: str) -> bool:
+    """Whether an id only repeats a heading that is about something else, as "cookie-recipes" is."""
+    words = _words(anchor)
+    return bool(words) and words == _words(heading) and words[-1] not in _FURNITURE_WORDS | _AMBIGUOUS_WORDS
 
 
 # Building the tree
@@ -187,9 +360,7 @@ def _parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     tree = _TreeBuilder()
     tree.feed(html)
     tree.close()
-    root, *others = tree.elements
-    _mark_furniture(tree)
-    others = [element for element in others if not element.is_furniture]
+    root, *others = (element for element in tree.elements if not element.is_furniture)
 
     pieces = defaultdict(list)
     for number, element, text, is_link in tree.runs:
@@ -200,9 +371,11 @@ def _parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     blocks = [(owner, text) for (_, owner), runs in pieces.items() if (text := " ".join("".join(runs).split()))]
 
     # A box is a container if it has several blocks of its own, or another block element within it.
-    for owner, _ in blocks:
-        owner.parts += 1
+    for number, (owner, _) in enumerate(blocks):
+        owner.parts, owner.first, owner.last = owner.parts + 1, min(owner.first, number), number
     for element in reversed(others):
+        element.parent.first = min(element.parent.first, element.first)
+        element.parent.last = max(element.parent.last, element.last)
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.links += element.links
@@ -260,41 +433,38 @@ class _TreeBuilder(HTMLParser):
             self._current = self._open[self._current.tag].pop().parent
 
 
-def _mark_furniture(tree: _TreeBuilder) -> None:
-    """Make furniture of all suspects that are not wrapped around the article, and of everything within furniture.
-
-    A wrapper, such as a form or a box named "sidebar-layout", has the page's title and most of the text that could be
-    its article. On a page without a title, it must hold all the boxes that call themselves the article.
-    """
-    root, *others = tree.elements
-    sizes, articles = defaultdict(int), defaultdict(int)
-    for _, element, text, _ in tree.runs:
-        sizes[element] += len(text.strip())
-    for element in reversed(others):
-        could_wrap = element.has_title or (element.may_be_layout and articles[element])
-        if not element.is_furniture and (could_wrap or not element.is_suspect):
-            articles[element] += element.is_article
-            articles[element.parent] += articles[element]
-            sizes[element.parent] += sizes[element]
-            element.parent.has_title |= element.has_title
-    for element in others:
-        element.is_furniture |= element.parent.is_furniture
-        if element.is_suspect:
-            has_all_articles = element.may_be_layout and 0 < articles[element] == articles[root]
-            holds_article = element.has_title if root.has_title else has_all_articles
-            element.is_furniture |= not (holds_article and 2 * sizes[element] > sizes[root])
-
-
 def _classify(element: Element, attributes: dict[str, str | None]) -> None:
     """Note what an element's tag and names say of it."""
-    # Within code, names like "comment" only colour the syntax.
-    is_named = attributes and not element.in_code
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if is_named else ""
-    words = {element.tag, *map(str.lower, _WORD.findall(names))} if element.tag not in ("html", "body") else set()
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-    is_page_header = words & _HEADER_WORDS and not (element.in_article or words & (_ARTICLE_WORDS - {"main"}))
-    element.is_furniture = bool(element.tag in _FURNITURE or is_hidden or is_page_header)
-    element.is_suspect = element.tag == "form" or bool(words & _FURNITURE_WORDS and element.tag not in _HEADINGS)
-    element.may_be_layout = element.tag == "form" or words & _FURNITURE_WORDS == {"sidebar"}
-    element.is_article = element.is_box and bool(words & _ARTICLE_WORDS)
+    element.is_furniture = bool(element.parent.is_furniture or element.tag in _FURNITURE or is_hidden)
     element.links = int(element.tag == "a" and "href" in attributes)
+    if element.tag not in _NAMED_BY_ROLE:
+        return
+
+    element.anchor = attributes.get("id") or ""
+    names = " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role")).split()
+    claims = {_claim(words) for words in map(_words, names) if not _doubt(words, element)} if element.is_box else set()
+    element.is_whole = bool((claims | {element.tag}) & _WHOLE_WORDS)
+    element.is_article = bool((claims | {element.tag}) & _ARTICLE_WORDS)
+    # Beside a name that marks the article, one such as "comments-open" only describes it.
+    telling = [name for name in names if not claims & _ARTICLE_WORDS or name.lower() in _FURNITURE_WORDS]
+    element.doubt = max(_doubt(_words(name), element) for name in [element.tag, *telling])
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _WORD.findall(name)]
+
+
+def _claim(words: list[str]) -> str | None:
+    """What a name says its box is. That is its last word: a "blog-post" is a post, and a "post-title" is not."""
+    if len(words) > 1 and words[-1] in ("body", "text") and words[-2] in _ARTICLE_WORDS:
+        return "content"
+    return words[-1] if words else None
+
+
+def _doubt(words: list[str], element: Element) -> Doubt:
+    """The doubt that one name casts on an element."""
+    is_own_header = element.in_article or not _WHOLE_WORDS.isdisjoint(words)
+    if words == ["form"] or _FURNITURE_WORDS.intersection(words) or (_HEADER_WORDS & {*words} and not is_own_header):
+        return Doubt.STRONG
+    return Doubt.SLIGHT if _AMBIGUOUS_WORDS.intersection(words) else Doubt.NONE
