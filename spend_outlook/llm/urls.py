@@ -4,9 +4,9 @@ Host names such as ``bestcasinobonus`` are first split into their most probable
 any size: each host's substrings are joined with it, and the Viterbi search for one host sees only the words that occur
 in it.
 
-The classifier needs no hand-labelled URLs. It learns from all of them: the bad examples are those that a rule blocks,
-and those whose segmented host has a word of a short list. From there it picks up the words that keep company with the
-listed ones.
+The classifier learns from labelled URLs if there are any. Otherwise it labels the URLs that it is to judge: a host is
+bad if a rule blocks all of it, or if it has a word of a short list. From there it picks up the words that keep company
+with the listed ones. A rule about a path says nothing about its host, and teaches nothing.
 """
 
 import math
@@ -24,14 +24,14 @@ from spend_outlook.errors import SettingsError
 from spend_outlook.llm.common import each_salt, salt_of, used_salts
 from spend_outlook.storage import scratch_folder, temporary_folder
 
-# Words that mark the hosts of gambling, adult, pharmacy and link spam.
-UNWANTED_WORDS = ("adult", "bets", "betting", "casino", "escort", "jackpot", "pills", "poker", "porn", "spam", "viagra")
+# Words that mark the hosts of advertising, gambling, adult, pharmacy and link spam.
+UNWANTED_WORDS = tuple("ads adult bets betting casino escort jackpot pills poker porn spam viagra".split())
 
 # The dictionary counts each unwanted word this many times more, so that it is found even if no text uses it.
 _UNWANTED_COUNT = 100
 
-# No label of a valid host name is longer. A longer run of letters is read in pieces of this length.
-_LONGEST_NAME = 63
+# No word is longer than a label of a valid host name, which keeps the work on a run of letters linear in its length.
+_LONGEST_WORD = 63
 
 # The last of several labels, before any port. It is one word, whatever shorter ones it may look like.
 _TOP_LEVEL_DOMAIN = r"\.(\p{L}++)\.?(?::\d*+)?\z"
@@ -81,6 +81,7 @@ def judge_urls(
     pages: DataFrame,
     counts: DataFrame,
     rules: Sequence[Rule] = (),
+    examples: DataFrame | None = None,
     unwanted: Sequence[str] = UNWANTED_WORDS,
     threshold: float = 0.5,
 ) -> DataFrame:
@@ -90,17 +91,23 @@ def judge_urls(
     those with a null are ignored. The longest rule that fits decides; of equally long ones, that with the longer host,
     and then one that blocks. Where none fits, rule is null and a probability over ``threshold`` blocks.
 
+    The classifier learns from ``examples`` (url, blocked) if they are given; those without a label are ignored. A host
+    is one example of each label that it has, with the distinct words of all its paths, so no site outvotes the others.
+
     The host follows the first ``://`` and has A to Z lower-cased. A null URL, or one without ``://``, has an empty host
     and path, and is judged by the share of blocked examples alone. URLs of any length are read whole. Every row is
-    judged and learned from, even one that is repeated or has no id. Other columns are ignored, and an empty table gives
-    no rows.
+    judged, even one that is repeated or has no id. Other columns are ignored, and an empty table gives no rows.
     """
     spark, result = pages.sparkSession, scratch_folder(pages.sparkSession, "urls")
     listed = F.lit(list(unwanted)).cast("array<string>")
+    addresses = pages.select("page_id", "url", F.lit(None).cast("boolean").alias("blocked"))
+    if examples is not None:
+        labelled = examples.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")
+        addresses = addresses.unionByName(labelled, allowMissingColumns=True)
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.select(
-        "page_id", F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
-    ).withColumn("salt", salt_of("page_id", "path"))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = addresses.withColumns({"host": host, "path": path}).drop("url")
+    parsed = parsed.withColumn("salt", salt_of("page_id", "path"))
 
     # Segment each distinct host once, and give its words to all its URLs.
     with temporary_folder(spark, "hosts") as work:
@@ -121,12 +128,18 @@ def judge_urls(
         return F.transform(words, lambda word: F.pmod(F.xxhash64(F.lit(place), word), F.lit(_FEATURES)))
 
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
-    features = F.concat(hashed(F.col("host_words"), "host"), hashed(path_words, "path"))
-    urls = spark.read.parquet(result).withColumns({"features": features, "fitting": _longest_rule(rules)})
-
-    # A rule that lets a whole domain through must not teach the model that the unwanted words in it are harmless.
-    label = F.col("fitting.verdict").eqNullSafe("block") | F.arrays_overlap("host_words", listed)
-    scored = urls.withColumn("block_probability", _naive_bayes(urls.select("features", label.alias("blocked"))))
+    features = F.array_union(hashed(F.col("host_words"), "host"), hashed(path_words, "path"))
+    urls = spark.read.parquet(result).withColumn("features", features)
+
+    if examples is None:
+        # A rule that lets a whole domain through must not teach the model that the unwanted words in it are harmless.
+        of_host = _longest_rule([rule for rule in rules if rule.path in ("", "/")])["verdict"]
+        lessons = urls.withColumn("blocked", of_host.eqNullSafe("block") | F.arrays_overlap("host_words", listed))
+    else:
+        lessons = urls.dropna(subset="blocked")
+    scored = urls.where(F.col("blocked").isNull()).withColumns(
+        {"fitting": _longest_rule(rules), "block_probability": _naive_bayes(lessons)}
+    )
     guess = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     verdict = F.coalesce("fitting.verdict", guess).alias("verdict")
     return scored.select("page_id", "host", "path", "fitting.rule", verdict, "host_words", "block_probability")
@@ -150,13 +163,14 @@ def _segment_hosts(hosts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the ``host_words`` of each distinct host. Digits and punctuation only part words."""
     log_total = math.log(dictionary.agg(F.sum("count")).first()[0] or 1)
     lower_labels = F.regexp_replace("host", _TOP_LEVEL_DOMAIN, "")
-    letter_runs = F.regexp_extract_all(lower_labels, F.lit(rf"\p{{L}}{{1,{_LONGEST_NAME}}}"), 0)
+    letter_runs = F.regexp_extract_all(lower_labels, F.lit(r"\p{L}+"), 0)
     named = hosts.withColumns({"owner": F.xxhash64("host"), "names": letter_runs})
+    # At each letter, the longest word that could start there.
+    longest = F.regexp_extract_all(lower_labels, F.lit(rf"(?=(\p{{L}}{{1,{_LONGEST_WORD}}}))"))
     substrings = (
-        named.select("owner", F.explode(F.array_distinct("names")).alias("name"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("name") - F.col("start") + 1)))
-        .select("owner", F.col("name").substr(F.col("start"), F.col("length")).alias("word"))
+        named.select("owner", F.explode(F.array_distinct(longest)).alias("letters"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("letters"))))
+        .select("owner", F.left("letters", "length").alias("word"))
         .withColumn("salt", salt_of("owner"))
     )
     known = (
@@ -196,7 +210,8 @@ def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str
     # For each prefix of the name, its least cost and where its last word starts.
     best = [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + cost(name[start:end]), start) for start in range(end)))
+        starts = range(max(end - _LONGEST_WORD, 0), end)
+        best.append(min((best[start][0] + cost(name[start:end]), start) for start in starts))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -205,23 +220,32 @@ def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str
 
 
 def _naive_bayes(examples: DataFrame) -> Column:
-    """Fit a multinomial model with add-one smoothing, and give the probability that ``features`` are ``blocked``."""
-    allowed, blocked = examples.agg(F.count_if(~F.col("blocked")), F.count_if("blocked")).first()
+    """Fit a multinomial model to the hosts, and give the probability that ``features`` are ``blocked``.
+
+    Bad hosts are few. Adding one to every count would make all common words look good beside them, so each class is
+    smoothed with as many counts, but in the proportions of both together. A word that neither has says nothing.
+    """
+    hosts = examples.select("host", "blocked").distinct()
+    allowed, blocked = hosts.agg(F.count_if(~F.col("blocked")), F.count_if("blocked")).first()
     if not (allowed and blocked):
         return F.lit(float(blocked > 0))
 
     # There is one count per class and hashed feature at most, however many URLs there are.
-    seen = examples.select(F.col("blocked").cast("int").alias("label"), F.explode("features").alias("feature"))
+    label = F.col("blocked").cast("int").alias("label")
+    seen = examples.select(F.xxhash64("host"), label, F.explode("features").alias("feature")).distinct()
     labels, features, counts = map(np.asarray, seen.groupBy("label", "feature").count().toArrow().columns)
-    smoothed = np.ones((2, _FEATURES))
-    smoothed[labels, features] += counts
-    log_likelihood = np.log(smoothed / smoothed[:, np.unique(features)].sum(axis=1, keepdims=True).clip(1))
-    evidence = examples.sparkSession.sparkContext.broadcast(log_likelihood[1] - log_likelihood[0])
+    known, columns = np.unique(features, return_inverse=True)
+    smoothed = np.zeros((2, len(known)))
+    smoothed[labels, columns] = counts
+    smoothed += len(known) * smoothed.sum(axis=0) / max(counts.sum(), 1)
+    log_likelihood = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    weights = np.bincount(known, log_likelihood[1] - log_likelihood[0], _FEATURES)
+    evidence = examples.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
     def probability(tokens: pa.Array) -> pa.Array:
-        owners, weights = pc.list_parent_indices(tokens).to_numpy(), evidence.value[tokens.flatten().to_numpy()]
-        log_odds = math.log(blocked / allowed) + np.bincount(owners, weights, len(tokens))
+        owners, said = pc.list_parent_indices(tokens).to_numpy(), evidence.value[tokens.flatten().to_numpy()]
+        log_odds = math.log(blocked / allowed) + np.bincount(owners, said, len(tokens))
         return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
     return probability("features")

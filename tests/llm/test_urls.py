@@ -1,6 +1,7 @@
 """All addresses here are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise, product
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spend_outlook.llm.urls import Rule, judge_urls, url_verdicts, viterbi, word_counts
+from spend_outlook.llm.urls import UNWANTED_WORDS, Rule, judge_urls, url_verdicts, viterbi, word_counts
 from tests.llm.corpus import folder_of, rows_of, table, with_clashing_columns
 
 COLUMNS = "page_id BIGINT, url STRING, html STRING"
@@ -56,17 +57,59 @@ def test_words_that_keep_company_with_listed_ones_block_other_hosts(spark):
         (["free", "city", "garden", "test"], "allow"),
     ]
 
-    tokens = [[*row.host_words, *re.findall("/[a-z]+", row.path)] for row in judged]
-    labels = [url in spam for url in urls]
-    counts = [Counter(t for own, label in zip(tokens, labels) if label == side for t in own) for side in (False, True)]
-    for row, own in zip(judged, tokens, strict=True):
+    tokens = {row.host: [*row.host_words, *re.findall("/[a-z]+", row.path)] for row in judged}
+    labels = {row.host: url in spam for row, url in zip(judged, urls, strict=True)}
+    counts = [Counter(t for host in tokens if labels[host] == side for t in tokens[host]) for side in (False, True)]
+    both = counts[0] + counts[1]
+    for row in judged:
+        own = tokens[row.host]
         allow, block = (
-            labels.count(side) * math.prod((seen[t] + 1) / (seen.total() + len(counts[0] | counts[1])) for t in own)
+            list(labels.values()).count(side)
+            * math.prod((seen[t] + len(both) * both[t] / both.total()) / (seen.total() + len(both)) for t in own)
             for side, seen in enumerate(counts)
         )
         assert row.block_probability == pytest.approx(block / (allow + block))
 
 
+def test_labelled_examples_teach_it_bad_hosts_that_have_no_listed_word(spark, record_property):
+    bad = "lucky spin slots loan quick crypto hot dating cheap meds prize winner".split()
+    good = "library garden river museum school recipe science travel clinic theatre bakery archive".split()
+    common, draw, labels = "best online daily city world club top net".split(), random.Random(0), {}
+    while len(labels) < 1500:
+        blocked = draw.random() < 0.2
+        own, other = ([*bad, "casino", "pills"], good) if blocked else (good, bad)
+        words = [draw.choice(kind) for kind in draw.choices([own, common, other], [12, 7, 1], k=3)]
+        labels.setdefault(f"http://{''.join(words)}.test/{draw.choice(common)}", blocked)
+    examples, held_out = list(labels.items())[:1000], list(labels)[1000:]
+    examples = table(spark, [*examples, (None, None), (held_out[0], None)], "url STRING, blocked BOOLEAN")
+    words = dictionary(spark, " ".join(bad + good + common))
+    judged = sorted(judge_urls(pages(spark, held_out), words, examples=examples).collect())
+
+    def precision_and_recall(name, blocks):
+        caught = [labels[url] for url, row in zip(held_out, judged, strict=True) if blocks(row)]
+        figures = sum(caught) / len(caught), sum(caught) / sum(labels[url] for url in held_out)
+        record_property(name, figures)
+        return figures
+
+    _, listed_recall = precision_and_recall("list", lambda row: set(row.host_words) & set(UNWANTED_WORDS))
+    precision, recall = precision_and_recall("classifier", lambda row: row.verdict == "block")
+    assert precision > 0.85 and recall > 0.8 and listed_recall < 0.35
+
+
+def test_a_rule_about_a_host_teaches_its_words_but_one_about_a_path_does_not(spark):
+    urls = [f"http://{name}{n}.test/de/" for name in ("garden", "river", "city") for n in range(20)]
+    urls += [f"http://prize{n}.bad/" for n in range(10)] + ["http://garden.org/de/", "http://prize.org/"]
+    rules = [Rule("block", "test", "/de/"), Rule("block", "bad")]
+    verdicts = dict(rows_of(judge_urls(pages(spark, urls), dictionary(spark), rules), "host", "verdict"))
+    assert (verdicts["garden.org"], verdicts["prize.org"]) == ("allow", "block")
+
+
+def test_a_long_run_of_letters_is_split_as_a_whole(spark):
+    words = ["garden"] * 10 + ["casino"] + ["river"] * 400
+    judged = judge_urls(pages(spark, [f"http://{''.join(words)}.test/"]), dictionary(spark, "garden river"))
+    assert judged.first().host_words == [*words, "test"]
+
+
 def test_the_top_level_domain_is_never_split(spark):
     cases = {
         "http://comet.com/": ["co", "m", "et", "com"],
