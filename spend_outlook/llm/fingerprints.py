@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.columns import let
+from spend_outlook.ranking import number_rows
+from spend_outlook.storage import scratch_folder
 
 _ROWS = 3
 
@@ -31,6 +33,54 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "sketch.fingerprint", F.size("sketch.digests").alias("paragraphs"))
 
 
+def with_successor(docs: DataFrame, opening_chars: Column) -> DataFrame:
+    """Each row's doc_id and text, and of the next row its ``next_sketch`` and first characters, ``next_opening``.
+
+    ``opening_chars`` says how many, and is worked out on the row's own text. The order is by descending id, and the
+    first row follows the last. Rows without an id come last, and texts of one id are ordered by their hash. Every row
+    has one successor, so a repeated row is followed by its own copy. A null text is empty, texts of any length are
+    read whole, other columns are ignored, and an empty table stays empty.
+    """
+    spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "order")
+    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(key, "text")
+
+    # Only the keys are sorted. Each distinct text is then shuffled once, to meet the rows that it follows or is.
+    texts.select("key", opening_chars.cast("int").alias("chars")).write.parquet(path)
+    numbered, count = number_rows(spark.read.parquet(path), [F.desc("key")], "number")
+    next_number = F.col("number") % max(count, 1) + 1
+    owners = numbered.select(F.col("key").alias("owner"), "chars", next_number.alias("number"))
+    successors = numbered.select("key", "number").join(owners, "number")
+
+    distinct = texts.dropDuplicates(["key"])
+    following = with_fingerprint(distinct.join(successors, "key"), name="next_sketch").select(
+        F.col("owner").alias("key"), "next_sketch", F.left("text", "chars").alias("next_opening")
+    )
+    return distinct.join(following, "key").select("key.doc_id", "text", "next_sketch", "next_opening")
+
+
+def compare_versions(rows: DataFrame) -> DataFrame:
+    """Compare the ``text`` of each row of ``with_successor`` with its ``edited_text`` and with the next row's text.
+
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, the two likenesses near_edited and
+    near_next, and how many paragraphs the edit removed and added. Each row stands alone, and a null text is empty.
+    """
+    rows = rows.fillna("", ["text", "edited_text"])
+    rows = with_fingerprint(with_fingerprint(rows, "text", "own"), "edited_text", "edited")
+    rows = with_difference(with_difference(rows, "own", "edited", "to_edited"), "own", "next_sketch", "to_next")
+    return rows.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "own.fingerprint",
+        F.col("edited.fingerprint").alias("edited_fingerprint"),
+        F.col("to_edited.likeness").alias("near_edited"),
+        F.col("to_next.likeness").alias("near_next"),
+        F.size("to_edited.removed").alias("paragraphs_removed"),
+        F.size("to_edited.added").alias("paragraphs_added"),
+    )
+
+
 def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "sketch") -> DataFrame:
     """Add the struct ``name``: the text's ``fingerprint``, a string of bounded length, and its paragraph ``digests``.
 
@@ -55,30 +105,35 @@ def with_difference(rows: DataFrame, old: str, new: str, name: str = "difference
     It holds the sorted digests of the paragraphs that were ``removed`` and ``added``, the ``cells`` that it took to
     find them, and the ``likeness``: the share of all paragraphs that both texts have, or 1 if neither has any. The
     fingerprints alone settle about a dozen differences; the digests are read only for a retry. It is null if either
-    side is. A column that is already called ``name`` is replaced; all others stay.
+    side is, and the job fails rather than give part of a difference. A column that is already called ``name`` is
+    replaced; all others stay.
     """
     before, after = F.col(old), F.col(new)
 
+    def is_solved(peeled: Column) -> Column:
+        return F.forall(peeled["cells"], lambda cell: cell == _empty_cell())
+
     def attempt(last: Column, width: Column) -> Column:
         def cells_of(side: Column) -> Column:
             larger = _sketch(_entries(side["digests"]), width)
             return F.when(width == _WIDTHS[0], _parse(side["fingerprint"])).otherwise(larger)
 
         sketches = F.transform(F.array(before, after), cells_of)
-        is_solved = F.forall(last["cells"], lambda cell: cell == _empty_cell())
-        return F.when(is_solved, last).otherwise(_peel(let(sketches, lambda two: _subtract(two[0], two[1])), width))
+        peeled = _peel(let(sketches, lambda two: _subtract(two[0], two[1])), width)
+        return F.when(is_solved(last), last).otherwise(peeled)
 
     def summary(peeled: Column) -> Column:
         removed = F.filter(peeled["found"], lambda entry: entry["count"] == 1)["digest"]
         added = F.filter(peeled["found"], lambda entry: entry["count"] == -1)["digest"]
         paragraphs = F.size(before["digests"])
         likeness = F.coalesce(F.try_divide(paragraphs - F.size(removed), paragraphs + F.size(added)), F.lit(1.0))
-        return F.struct(
+        found = F.struct(
             F.sort_array(removed).alias("removed"),
             F.sort_array(added).alias("added"),
             F.size(peeled["cells"]).alias("cells"),
             likeness.alias("likeness"),
         )
+        return F.when(is_solved(peeled), found).otherwise(F.raise_error("Even the largest sketch could not be peeled"))
 
     untried = F.lit(None).cast(f"struct<cells:{_CELLS},found:{_CELLS},moving:boolean>")
     difference = F.aggregate(F.lit(_WIDTHS), untried, attempt, summary)

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from spend_outlook.llm import fingerprints
 from spend_outlook.llm.__main__ import main
-from spend_outlook.llm.fingerprints import with_difference, with_fingerprint
-from tests.llm.corpus import runs_python, table, with_clashing_columns
+from spend_outlook.llm.fingerprints import compare_versions, with_difference, with_fingerprint, with_successor
+from tests.llm.corpus import rows_of, runs_python, table, with_clashing_columns
 
 COLUMNS = "number BIGINT, old STRING, new STRING"
 
@@ -65,3 +66,32 @@ def test_the_command_writes_a_fingerprint_for_every_document(spark, small_tables
 
 def test_no_rows(spark):
     assert compared(table(spark, [], COLUMNS)).collect() == []
+
+
+def test_every_row_has_one_successor_even_without_an_id_or_with_a_repeated_one(spark):
+    rows = [(3, "three\nshared"), (2, "two\nshared"), (2, "two\nshared"), (2, "two\nshared"), (1, None), (None, "none")]
+    docs = with_clashing_columns(table(spark, rows))
+    paired = with_successor(docs, F.length("text") / 3)
+    found = compare_versions(paired.withColumn("edited_text", F.concat("text", F.lit("\n"), "next_opening")))
+    assert rows_of(found, "doc_id", "n_chars", "near_edited", "near_next", "paragraphs_added") == [
+        (1, 0, 1, 0, 0),
+        (2, 10, 1, 0, 0),
+        (2, 10, 1, 1, 0),
+        (2, 10, 1, 1, 0),
+        (3, 12, 2 / 3, 1 / 3, 1),
+        (None, 4, 1 / 2, 0, 1),
+    ]
+    assert not runs_python(found)
+
+
+def test_different_texts_of_one_id_each_follow_one_row(spark):
+    texts = ["a", "b", "c", "long " * 100_000]
+    paired = with_successor(table(spark, [(7, text) for text in texts]), F.lit(10**6)).collect()
+    assert sorted(row.text for row in paired) == sorted(row.next_opening for row in paired) == texts
+    assert with_successor(table(spark, []), F.lit(1)).collect() == []
+
+
+def test_a_difference_that_no_sketch_can_hold_fails_instead_of_coming_out_in_part(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_WIDTHS", [8])
+    with pytest.raises(Exception, match="could not be peeled"):
+        compared(table(spark, [(1, paragraphs(range(100)), "")], COLUMNS)).collect()
