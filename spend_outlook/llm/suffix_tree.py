@@ -9,7 +9,8 @@ Candidates are frequent by their share of the corpus, which bounds their number
 tree. The vocabulary and the counts of next words have no such bound. They stay a table, dealt into shards by word.
 
 Texts are handled in blocks of some megabytes, in which NumPy adds equal things up before anything is shuffled. What a
-block has for one shard travels as one row of arrays, a *packet*. Words are known by 64-bit hashes.
+block has for one shard travels as one row, a *packet*, whose arrays are plain bytes to the JVM. Words are known by
+64-bit hashes.
 """
 
 import math
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,19 @@ from spend_outlook.storage import scratch_folder, temporary_folder
 # A block holds this much text, or else one text. Even an empty text counts a little, which bounds a block's rows.
 _BLOCK_BYTES, _BLOCK_ROWS = 8 * 2**20, 2**15
 
+# Shards fall to tasks by their hash, so it takes several a task to keep them even. None need be smaller than this.
+_SHARDS_PER_TASK, _LEAST_SHARD_TOKENS = 4, 10_000
+
 _ROOT = 0
 
-_NEXT_WORDS = "shard INT, word ARRAY<BIGINT>, node ARRAY<INT>, count ARRAY<BIGINT>"
+# The type of the elements in each array that is stored as bytes.
+_ELEMENTS = {
+    **dict.fromkeys(["words", "keys", "counts"], np.dtype("<i8")),
+    **dict.fromkeys(["codes", "lengths", "nodes", "tokens"], np.dtype("<i4")),
+    "owners": np.dtype("<i2"),
+    "scores": np.dtype("<f4"),
+}
+
 _SCORES = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 
@@ -72,6 +84,7 @@ class Tree:
     """The candidate contexts as flat arrays by node, parents first. Node 0 is the empty context.
 
     Attributes:
+        shards: how many shards the counts are dealt into.
         words: the words of the nodes 1, 2, ..., which are the contexts of one word.
         edges: for each further node, its parent in the upper half, and the node of its earliest word in the lower.
         totals: how many training tokens follow each context.
@@ -79,6 +92,7 @@ class Tree:
         retained: whether it can be a state.
     """
 
+    shards: int
     words: np.ndarray
     edges: np.ndarray
     totals: np.ndarray
@@ -113,7 +127,7 @@ class Tree:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``counts`` has a packet for each shard: how often each ``word`` follows each ``node``."""
+    """A trained model. ``counts`` has a packet for each shard: how often each word follows each node."""
 
     settings: TreeSettings
     tree: Tree = field(repr=False)
@@ -199,15 +213,16 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            yield _Block(*(array.values.to_numpy() for array in row))
+        for row in range(len(batch)):
+            yield _Block(*_unpacked(batch.slice(row, 1), "words", "codes", "lengths"))
 
 
 # Packets
 
 
-def _shard_count(tokens: int, settings: TreeSettings) -> int:
-    return max(1, math.ceil(tokens / settings.shard_tokens))
+def _shard_count(spark: SparkSession, tokens: int, settings: TreeSettings) -> int:
+    for_all_tasks = _SHARDS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, math.ceil(tokens / settings.shard_tokens), min(for_all_tasks, tokens // _LEAST_SHARD_TOKENS))
 
 
 def _scattered(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -215,7 +230,7 @@ def _scattered(keys: np.ndarray, shards: int) -> np.ndarray:
     return (mixed % shards).astype(np.min_scalar_type(shards))
 
 
-def _shards_of(words: np.ndarray, nodes: np.ndarray, tree: Tree, settings: TreeSettings) -> np.ndarray:
+def _shards_of(words: np.ndarray, nodes: np.ndarray, tree: Tree) -> np.ndarray:
     """Where the counts of each word after a node and that node's ancestors lie.
 
     A frequent word would overload its shard, so it is spread by the last word of the context too. Its count after the
@@ -224,16 +239,37 @@ def _shards_of(words: np.ndarray, nodes: np.ndarray, tree: Tree, settings: TreeS
     last_words = np.where(tree.word_nodes(words) != _ROOT, nodes, _ROOT)
     for places, ancestors in tree.lineages(last_words.copy()):
         last_words[places] = ancestors
-    return _scattered(words ^ last_words, _shard_count(tree.totals[_ROOT], settings))
+    return _scattered(words ^ last_words, tree.shards)
+
+
+def _packed(offsets: ArrayLike, **arrays: np.ndarray) -> dict[str, pa.Array]:
+    """Each array as a column of bytes, cut into rows at these offsets."""
+
+    def column(values: np.ndarray) -> pa.Array:
+        byte_offsets = np.multiply(offsets, values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (byte_offsets, values))])
+
+    return {name: column(np.ascontiguousarray(values, _ELEMENTS[name])) for name, values in arrays.items()}
+
+
+def _unpacked(packets: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
+    """The arrays with these names, each joined over all the rows."""
+    return [np.frombuffer(b"".join(packets[name].to_numpy(False)), _ELEMENTS[name]) for name in names]
 
 
 def _packets(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Deal the elements of equally long arrays into one row for each shard that gets any. They keep their order."""
     order = np.argsort(shards, kind="stable")
     firsts = np.flatnonzero(run_starts(shards[order]))
-    offsets = np.append(firsts, len(order))
-    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **lists})
+    packed = _packed(np.append(firsts, len(order)), **{name: values[order] for name, values in columns.items()})
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **packed})
+
+
+def _stored(packets: DataFrame, path: str) -> DataFrame:
+    """Write packets and read them back. They are few and large, and each is unlike any other."""
+    options = {"parquet.enable.dictionary": False, "parquet.page.size.row.check.min": 1, "parquet.block.size": 2**24}
+    packets.write.options(**options).parquet(path, compression="zstd")
+    return packets.sparkSession.read.schema(packets.schema).parquet(path)
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -248,12 +284,12 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
 
 
 def _added_up(packets: Iterable[pa.RecordBatch], *keys: str) -> list[np.ndarray]:
-    """The distinct keys of some packets, and the sum of their ``count``."""
-    tables = []
+    """The distinct keys of some packets, and the sum of their ``tokens``."""
+    tables, names = [], [*keys, "tokens"]
     for piece in packets:
-        tables.append(pa.table({name: piece[name].flatten() for name in (*keys, "count")}))
-        sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-        tables = [sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"])]
+        both = pa.concat_tables([*tables, pa.table(_unpacked(piece, *names), names)], promote_options="permissive")
+        sums = both.group_by(keys, use_threads=False).aggregate([("tokens", "sum")])
+        tables = [sums.select([*keys, "tokens_sum"]).rename_columns(names)]
     return [column.to_numpy() for column in tables[0].columns]
 
 
@@ -261,7 +297,7 @@ class _Shard:
     """One shard of the stored counts, which are sorted by word and node, to look counts up in."""
 
     def __init__(self, packet: pa.RecordBatch, tree: Tree) -> None:
-        self.words, self.nodes, self.counts = (packet[name].flatten().to_numpy() for name in ("word", "node", "count"))
+        self.words, self.nodes, self.counts = _unpacked(packet, "words", "nodes", "counts")
         is_new = run_starts(self.words)
         self._tree, self._vocabulary = tree, pd.Index(self.words[is_new])
         # A last entry, above all others, catches the searches that find nothing.
@@ -294,22 +330,22 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_blocks(batches):
-            arrays = vars(_Block.of(batch["text"])).items()
-            yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays})
+            block = _Block.of(batch["text"])
+            arrays = {name: [values.astype(_ELEMENTS[name]).tobytes()] for name, values in vars(block).items()}
+            yield pa.record_batch({**arrays, "size": [len(block.codes)]})
 
     with temporary_folder(spark, "tokens") as work:
-        blocks = docs.select("text").mapInArrow(tokenize, "words ARRAY<BIGINT>, codes ARRAY<INT>, lengths ARRAY<INT>")
-        blocks.observe(written, F.sum(F.size("codes")).alias("tokens")).write.parquet(f"{work}/blocks")
-        blocks = spark.read.parquet(f"{work}/blocks")
+        blocks = docs.select("text").mapInArrow(tokenize, "words BINARY, codes BINARY, lengths BINARY, size BIGINT")
+        blocks = _stored(blocks.observe(written, F.sum("size").alias("tokens")), f"{work}/blocks")
         candidates = _frequent_contexts(blocks, written.get["tokens"] or 0, settings)
-        _next_words(blocks, candidates, settings).write.parquet(path, compression="zstd")
-    counts = spark.read.parquet(path)
+        counts = _stored(_next_words(blocks, candidates), path)
     return SuffixTreeModel(settings, _tested(candidates, counts, settings), counts)
 
 
 def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -> Tree:
     """Grow the candidates, with one pass over the tokens for each depth."""
-    least, shards = max(settings.min_count, settings.min_share * tokens), _shard_count(tokens, settings)
+    least = max(settings.min_count, settings.min_share * tokens)
+    shards = _shard_count(blocks.sparkSession, tokens, settings)
 
     def frequent(tree: Tree, depth: int) -> tuple[np.ndarray, np.ndarray]:
         shared = blocks.sparkSession.sparkContext.broadcast(tree)
@@ -320,29 +356,29 @@ def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -
                     keys, counts = block.words, np.bincount(block.codes)
                 else:
                     keys, counts = np.unique_counts(block.longer_contexts(shared.value, depth))
-                yield _packets(_scattered(keys, shards), key=keys, count=counts)
+                yield _packets(_scattered(keys, shards), keys=keys, tokens=counts)
 
         def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, packets in _by_shard(batches):
-                keys, counts = _added_up(packets, "key")
+                keys, counts = _added_up(packets, "keys")
                 yield pa.record_batch({"key": keys[counts >= least], "count": counts[counts >= least]})
 
-        packets = blocks.mapInArrow(count, "shard INT, key ARRAY<BIGINT>, count ARRAY<BIGINT>")
+        packets = blocks.mapInArrow(count, "shard INT, keys BINARY, tokens BINARY")
         in_shards = packets.repartition("shard").sortWithinPartitions("shard")
         found = in_shards.mapInArrow(keep_frequent, "key BIGINT, count BIGINT").toArrow().sort_by("key")
         return found["key"].to_numpy(), found["count"].to_numpy()
 
     nothing = np.zeros(0, np.int64)
-    words, totals = frequent(Tree(nothing, nothing, np.array([tokens])), 1)
-    tree = Tree(words, nothing, np.append(tokens, totals))
+    words, totals = frequent(Tree(shards, nothing, nothing, np.array([tokens])), 1)
+    tree = Tree(shards, words, nothing, np.append(tokens, totals))
     for depth in range(2, settings.max_depth + 1):
         if len(totals):
             edges, totals = frequent(tree, depth)
-            tree = Tree(words, np.append(tree.edges, edges), np.append(tree.totals, totals))
+            tree = Tree(shards, words, np.append(tree.edges, edges), np.append(tree.totals, totals))
     return tree
 
 
-def _next_words(blocks: DataFrame, tree: Tree, settings: TreeSettings) -> DataFrame:
+def _next_words(blocks: DataFrame, tree: Tree) -> DataFrame:
     """Count every word after every candidate. A block counts the longest context only, and a shard adds the others."""
     shared = blocks.sparkSession.sparkContext.broadcast(tree)
 
@@ -350,11 +386,11 @@ def _next_words(blocks: DataFrame, tree: Tree, settings: TreeSettings) -> DataFr
         for block in _stored_blocks(batches):
             pairs, counts = np.unique_counts(block.codes.astype(np.int64) << 32 | block.states(shared.value))
             words, nodes = block.words[pairs >> 32], pairs.astype(np.int32)
-            yield _packets(_shards_of(words, nodes, shared.value, settings), word=words, node=nodes, count=counts)
+            yield _packets(_shards_of(words, nodes, shared.value), words=words, nodes=nodes, tokens=counts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in _by_shard(batches):
-            words, nodes, counts = _added_up(packets, "word", "node")
+            words, nodes, counts = _added_up(packets, "words", "nodes")
             codes, vocabulary = pd.factorize(words, sort=True)
             rare = np.flatnonzero(shared.value.word_nodes(words) == _ROOT)
             levels = [(rare, np.full(len(rare), _ROOT)), *shared.value.lineages(nodes)]
@@ -362,10 +398,11 @@ def _next_words(blocks: DataFrame, tree: Tree, settings: TreeSettings) -> DataFr
             pairs, slots = np.unique(codes[places] << 32 | nodes, return_inverse=True)
             sums = np.bincount(slots, counts[places]).astype(np.int64)
             words, nodes = vocabulary[pairs >> 32], pairs.astype(np.int32)
-            yield _packets(np.full(len(pairs), shard), word=words, node=nodes, count=sums)
+            yield _packets(np.full(len(pairs), shard), words=words, nodes=nodes, counts=sums)
 
-    packets = blocks.mapInArrow(count, _NEXT_WORDS)
-    return packets.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, _NEXT_WORDS)
+    packets = blocks.mapInArrow(count, "shard INT, words BINARY, nodes BINARY, tokens BINARY")
+    in_shards = packets.repartition("shard").sortWithinPartitions("shard")
+    return in_shards.mapInArrow(merge, "shard INT, words BINARY, nodes BINARY, counts BINARY")
 
 
 def _tested(candidates: Tree, counts: DataFrame, settings: TreeSettings) -> Tree:
@@ -427,7 +464,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     A null or empty text is just an end. Texts of any length are read whole. Each row stands alone, repeated or not,
     and an empty table stays empty. A column with the name of a result is replaced.
     """
-    spark, result, settings = docs.sparkSession, scratch_folder(docs.sparkSession, "scores"), model.settings
+    spark, result, discount = docs.sparkSession, scratch_folder(docs.sparkSession, "scores"), model.settings.discount
     shared, results = spark.sparkContext.broadcast(model.tree), StructType.fromDDL(_SCORES)
     # The first result only holds a place, so that there is something to carry even if the text is the only column.
     carried = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
@@ -435,15 +472,14 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     row_type = rows.schema["row"].dataType.toNullable()
 
     # A block asks each shard for its distinct pairs of word and state. It notes how many ``tokens`` each pair stands
-    # for and which of its ``rows`` is the ``owner`` of each, and those rows go along with its first packet.
-    questions = StructType.fromDDL(
-        "shard INT, word ARRAY<BIGINT>, node ARRAY<INT>, tokens ARRAY<INT>, owner ARRAY<SMALLINT>, block BIGINT"
-    ).add("rows", ArrayType(row_type))
+    # for and which of its ``rows`` are their ``owners``, and those rows go along with its first packet.
+    questions = StructType.fromDDL("shard INT, words BINARY, nodes BINARY, tokens BINARY, owners BINARY, block BIGINT")
+    questions.add("rows", ArrayType(row_type))
     in_arrow = to_arrow_schema(questions)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(_in_blocks(batches), TaskContext.get().partitionId() << 32):
-            packets = _questions(_Block.of(batch["text"]), shared.value, settings)
+            packets = _questions(_Block.of(batch["text"]), shared.value)
             own_rows = pa.ListArray.from_arrays([0, *[len(batch)] * len(packets)], batch["row"])
             columns = [*packets.columns, np.full(len(packets), number), own_rows]
             yield pa.record_batch(columns, in_arrow.names).cast(in_arrow)
@@ -455,30 +491,28 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 # The shard's own counts, if it has any, belong to no block and come first.
                 stored = piece["block"].null_count
                 shard = shard or _Shard(piece[:stored], shared.value)
-                yield _answers(piece[stored:], shard, shared.value, settings.discount)
+                yield _answers(piece[stored:], shard, shared.value, discount)
 
     def add_up(asked: pa.Table, answered: pa.Table) -> pa.Table:
         return _text_scores(asked.sort_by("shard"), answered.sort_by("shard"), shared.value)
 
     with temporary_folder(spark, "scoring") as work:
-        rows.mapInArrow(ask, questions).write.parquet(f"{work}/questions", compression="zstd")
-        asked = spark.read.parquet(f"{work}/questions")
-        (
-            model.counts.unionByName(asked.select("shard", "word", "node", "block"), allowMissingColumns=True)
+        asked = _stored(rows.mapInArrow(ask, questions), f"{work}/questions")
+        answers = (
+            model.counts.unionByName(asked.select("shard", "words", "nodes", "block"), allowMissingColumns=True)
             .repartition("shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-            .mapInArrow(answer, "block BIGINT, shard INT, count ARRAY<BIGINT>, score ARRAY<FLOAT>")
-            .write.parquet(f"{work}/answers", compression="zstd")
+            .mapInArrow(answer, "block BIGINT, shard INT, counts BINARY, scores BINARY")
         )
-        answered = spark.read.parquet(f"{work}/answers")
-        by_block = asked.drop("word", "node").groupBy("block").cogroup(answered.groupBy("block"))
+        answered = _stored(answers, f"{work}/answers")
+        by_block = asked.drop("words", "nodes").groupBy("block").cogroup(answered.groupBy("block"))
         by_block.applyInArrow(add_up, StructType([*results]).add("row", row_type)).write.parquet(result)
     whole = F.col("row").withField("n_tokens", F.col("n_tokens"))
     return spark.read.parquet(result).withColumn("row", whole).select("row.*", *results.names[1:])
 
 
-def _questions(block: _Block, tree: Tree, settings: TreeSettings) -> pa.RecordBatch:
-    """A block's distinct pairs of ``word`` and state (``node``), with the number and the owners of their tokens."""
+def _questions(block: _Block, tree: Tree) -> pa.RecordBatch:
+    """A block's distinct pairs of word and state, with the number and the owners of their tokens."""
     # One sort orders the tokens by word, state and text, as the three digits of a number.
     digits = len(block.words), len(tree.totals), len(block.lengths)
     owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
@@ -488,25 +522,25 @@ def _questions(block: _Block, tree: Tree, settings: TreeSettings) -> pa.RecordBa
     codes, nodes = np.divmod(pairs[firsts], digits[1])
     words, tokens = block.words[codes], np.diff(firsts, append=len(pairs)).astype(np.int32)
 
-    shards = _shards_of(words, nodes, tree, settings)
-    packets = _packets(shards, word=words, node=nodes.astype(np.int32), tokens=tokens)
-    return packets.append_column("owner", _packets(np.repeat(shards, tokens), owner=owners.astype(np.int16))["owner"])
+    shards = _shards_of(words, nodes, tree)
+    packets = _packets(shards, words=words, nodes=nodes, tokens=tokens)
+    return packets.append_column("owners", _packets(np.repeat(shards, tokens), owners=owners)["owners"])
 
 
 def _answers(asked: pa.RecordBatch, shard: _Shard, tree: Tree, discount: float) -> pa.RecordBatch:
-    """For each pair in some packets, the word's overall ``count``, and its log10 probability after the state."""
-    words, states = (asked[name].flatten().to_numpy() for name in ("word", "node"))
+    """For each pair in some packets, the word's overall count, and its log10 probability after the state."""
+    words, states = _unpacked(asked, "words", "nodes")
     probabilities, left_over = np.zeros(len(words)), np.ones(len(words))
     for places, nodes in tree.lineages(states):
         share = left_over[places] / tree.totals[nodes]
         probabilities[places] += share * (shard.after(nodes, words[places]) - discount).clip(0)
         left_over[places] = share * discount * tree.followers[nodes]
     counts = shard.overall(words)
-    scores = np.log10(probabilities + left_over * _base_probability(counts, tree)).astype(np.float32)
+    scores = np.log10(probabilities + left_over * _base_probability(counts, tree))
 
-    offsets = np.cumulative_sum(asked["word"].value_lengths().to_numpy(), include_initial=True)
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (counts, scores)]
-    return pa.record_batch([asked["block"], asked["shard"], *lists], ["block", "shard", "count", "score"])
+    sizes = pc.binary_length(asked["words"]).to_numpy() // words.itemsize
+    packed = _packed(np.cumulative_sum(sizes, include_initial=True), counts=counts, scores=scores)
+    return pa.record_batch({"block": asked["block"], "shard": asked["shard"], **packed})
 
 
 def _base_probability(counts: np.ndarray, tree: Tree) -> np.ndarray:
@@ -515,8 +549,8 @@ def _base_probability(counts: np.ndarray, tree: Tree) -> np.ndarray:
 
 def _text_scores(asked: pa.Table, answered: pa.Table, tree: Tree) -> pa.Table:
     """The results of one block's rows, from its questions and their answers in the same order."""
-    tokens, owners = (pc.list_flatten(asked[name]).to_numpy() for name in ("tokens", "owner"))
-    counts, scores = (pc.list_flatten(answered[name]).to_numpy() for name in ("count", "score"))
+    tokens, owners = _unpacked(asked, "tokens", "owners")
+    counts, scores = _unpacked(answered, "counts", "scores")
 
     def per_text(per_pair: np.ndarray) -> np.ndarray:
         return np.bincount(owners, np.repeat(per_pair, tokens))
