@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from spend_outlook.errors import SettingsError
 from spend_outlook.llm.mixing import Mix, mix_sources, plan_mix, source_mix
@@ -70,3 +71,20 @@ def test_no_documents(spark, tmp_path):
 def test_a_negative_share_is_refused():
     with pytest.raises(SettingsError):
         Mix(share=-1)
+
+
+def test_copies_equal_those_of_walking_each_source_with_one_running_sum(spark):
+    rows = [(i, "w " * (i * i % 23), "abc"[i % 7 % 3]) for i in range(900)]
+    wanted = weights(spark, ("a", 1.0), ("b", 2.0), ("c", 9.0))
+    plan = plan_mix(table(spark, rows, COLUMNS), wanted, Mix(share=1.2, max_repeats=2, seed=5))
+    lots = {"draw": F.xxhash64("doc_id", F.lit(5)), "offset": F.xxhash64(F.struct("source"), F.lit(5))}
+    sources = by_source(plan.withColumns(lots))
+
+    sizes = {name: sum(len(text.split()) for _, text, source in rows if source == name) for name in "abc"}
+    rest = 1.2 * sum(sizes.values()) - 2 * sizes["c"]
+    for name, target in {"a": rest / 3, "b": 2 * rest / 3, "c": 2 * sizes["c"]}.items():
+        line = sorted(sources[name], key=lambda row: (row.size, row.draw % 256, row.draw))
+        reached = line[0].offset % 2**24 / 2**24
+        for row in line:
+            before, reached = reached, reached + target / sizes[name]
+            assert (row.target, row.copies) == (pytest.approx(target), math.floor(reached) - math.floor(before))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spend_outlook.llm.quality import (
+    Boosting,
     drop_low_quality,
     grow_forest,
     quality_scores,
@@ -42,6 +43,36 @@ def test_the_flat_arrays_give_what_walking_each_tree_gives(ring):
         assert probability == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_every_split_and_leaf_equals_that_of_trying_all_thresholds():
+    random = np.random.default_rng(1)
+    samples = random.integers(0, 9, (400, 3)).astype(float)
+    labels = (samples[:, 0] * samples[:, 1] + random.normal(0, 9, 400) > 15).astype(float)
+    forest = grow_forest(samples, labels, Boosting(trees=3, depth=2, feature_share=1))
+    margins = np.full(400, forest.bias)
+
+    def fit(rows):
+        return residuals[rows].sum() ** 2 / (curvatures[rows].sum() + 1)
+
+    for features, thresholds, leaves in zip(forest.feature, forest.threshold, forest.leaf, strict=True):
+        predicted = 1 / (1 + np.exp(-margins))
+        residuals, curvatures, nodes = labels - predicted, predicted * (1 - predicted), [np.full(400, True)]
+        for rows, feature, threshold in zip(nodes, features, thresholds, strict=False):
+            best = max(fit(rows & (own <= cut)) + fit(rows & (own > cut)) for own in samples.T for cut in range(9))
+            nodes += [rows & (samples[:, feature] <= threshold), rows & (samples[:, feature] > threshold)]
+            assert fit(nodes[-2]) + fit(nodes[-1]) == pytest.approx(best)
+        for rows, leaf in zip(nodes[3:], leaves, strict=True):
+            assert leaf == pytest.approx(0.1 * residuals[rows].sum() / (curvatures[rows].sum() + 1))
+            margins[rows] += leaf
+
+
+def test_statistics_equal_those_counted_by_hand():
+    text = "Go go go, 42!\nbuy é\nbuy é\n".encode()
+    shares = [count / 28 for count in (24, 1, 2, 8, 0, 1, 1, 0, 0, 2)]
+    entropy = -sum(text.count(byte) / 28 * np.log2(text.count(byte) / 28) for byte in set(text))
+    of_words, of_lines = [8, 20 / 8, 3, 1, 6 / 8, 2 / 8, 0, 1 / 8], [8 / 3, 6 / 28, 1 / 3]
+    assert statistics(text) == pytest.approx([*shares, entropy, *of_words, *of_lines])
+
+
 def test_held_out_documents_are_predicted_well_and_never_learned_from(spark, medium_tables, tmp_path):
     scores = rows_of(quality_scores(spark, medium_tables))
     assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in scores)
