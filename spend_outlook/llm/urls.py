@@ -62,10 +62,12 @@ RULES = (
 )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = RULES, examples: DataFrame | None = None
+) -> DataFrame:
     """Whether each page's URL is allowed. Hosts are split into the words that the pages themselves use."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    return judge_urls(pages, word_counts(pages, "html"), rules)
+    return judge_urls(pages, word_counts(pages, "html"), rules, examples)
 
 
 def word_counts(rows: DataFrame, column: str) -> DataFrame:
