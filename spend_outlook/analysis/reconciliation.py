@@ -42,7 +42,12 @@ _ROWS_PER_SERIES = 10
 # Steps that are smaller than this share of a series are rounding errors.
 _NOISE = 1e-12
 
-_PLANNED_JOINS = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Joins that merge sorted buckets as they are.
+_PLANNED_JOINS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": True,
+}
 
 
 def forecast_bottom_up(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
