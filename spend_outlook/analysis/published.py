@@ -1,6 +1,6 @@
 """What the published table says: how far it reaches, whether it is sound, and where spend is heading."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.columns import array_sum, finite, first_day, is_valid_month, month_start, months_apart, round_cents
@@ -8,7 +8,6 @@ from spend_outlook.settings import OPEN_MONTH, STANDARD, Source
 from spend_outlook.sources import read_table
 
 _SERIES = ["csp", "fo_business_unit_id"]
-_BOUNDS = ["last_actual_month", "first_forecast_month", "last_forecast_month", "months_left"]
 _MAIN_PROVIDERS = ["AWS", "AZURE", "GCP"]
 
 
@@ -40,39 +39,73 @@ def _settled_values(published: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bounds(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
+    """How far each published series' history and forecast reach, and how many forecast months are still ahead."""
+    published = read_table(spark, tables, "published_forecast")
+    month, is_forecast = F.col("month"), F.col("forecast_flag")
+    months_ahead = F.collect_set(F.when(is_forecast & (month >= first_day(open_month)), month))
+    return (
+        dated_rows(published)
+        .groupBy(*_SERIES)
+        .agg(
+            F.max(F.when(~is_forecast, month)).alias("last_actual_month"),
+            F.min(F.when(is_forecast, month)).alias("first_forecast_month"),
+            F.max(F.when(is_forecast, month)).alias("last_forecast_month"),
+            F.size(months_ahead).alias("months_left"),
+        )
+    )
+
+
+def published_audit(spark: SparkSession, tables: Source) -> DataFrame:
+    """Every published series checked for the marks of a broken or doubled load, and for missing or negative spend."""
+    return _series_facts(read_table(spark, tables, "published_forecast")).select(*_SERIES, *_findings())
+
+
 def review_series(published: DataFrame, open_month: str = OPEN_MONTH) -> DataFrame:
-    """Everything that is asked of a published series: whether it is sound, how far it reaches, and its ``year_spend``.
+    """The audit and the bounds of every series, and its ``year_spend`` in the open month's year, in one scan."""
+    month, spend, is_actual, opening = F.col("month"), F.col("spend"), ~F.col("forecast_flag"), first_day(open_month)
+    in_each_month = [month == opening.replace(month=number) for number in range(1, 13)]
+    settled = [F.coalesce(F.max(F.when(on & is_actual, spend)), F.max(F.when(on, spend))) for on in in_each_month]
+    return _series_facts(published, F.array_compact(F.array(*settled)).alias("this_year")).select(
+        *_SERIES,
+        *_findings(),
+        F.array_max("actuals").alias("last_actual_month"),
+        F.array_min("forecasts").alias("first_forecast_month"),
+        F.array_max("forecasts").alias("last_forecast_month"),
+        F.size(F.filter("forecasts", lambda forecast: forecast >= opening)).alias("months_left"),
+        F.when(F.size("this_year") > 0, array_sum(F.col("this_year"))).alias("year_spend"),
+    )
+
 
-    The year is that of the open month. It takes one scan and one aggregate, and Spark drops whatever is not selected.
-    """
-    month, spend, is_forecast = F.col("month"), F.col("spend"), F.col("forecast_flag")
-    in_each_month = [month == first_day(open_month).replace(month=number) for number in range(1, 13)]
-    settled = [F.coalesce(F.max(F.when(on & ~is_forecast, spend)), F.max(F.when(on, spend))) for on in in_each_month]
+def _series_facts(published: DataFrame, *further: Column) -> DataFrame:
+    """What :func:`_findings` needs to know of each series, and any further aggregates."""
     # The sets hold distinct months, so the calendar bounds them however often a row is repeated.
-    series = (
+    return (
         dated_rows(published)
         .groupBy(*_SERIES)
         .agg(
             F.count("*").alias("row_count"),
-            F.collect_set(F.when(~is_forecast, month)).alias("actuals"),
-            F.collect_set(F.when(is_forecast, month)).alias("forecasts"),
-            F.max(F.when(~is_forecast, month)).alias("last_actual_month"),
-            (months_apart(F.min(month), F.max(month)) + 1).alias("span"),
-            F.count_if(spend.isNull()).alias("null_rows"),
-            F.count_if(spend < 0).alias("negative_rows"),
-            F.array_compact(F.array(*settled)).alias("this_year"),
+            F.collect_set(F.when(~F.col("forecast_flag"), F.col("month"))).alias("actuals"),
+            F.collect_set(F.when(F.col("forecast_flag"), F.col("month"))).alias("forecasts"),
+            (months_apart(F.min("month"), F.max("month")) + 1).alias("span"),
+            F.count_if(F.col("spend").isNull()).alias("null_rows"),
+            F.count_if(F.col("spend") < 0).alias("negative_rows"),
+            *further,
         )
     )
+
+
+def _findings() -> list[Column | str]:
+    """The columns of an audit."""
     months = F.size(F.array_union("actuals", "forecasts"))
     extra_rows, missing_months = F.col("row_count") - months, F.col("span") - months
     is_sound = (
         (extra_rows + missing_months + F.col("null_rows") + F.col("negative_rows") == 0)
         & (F.size("forecasts") == STANDARD.horizon)
         & (F.size("actuals") > 0)
-        & (F.col("last_actual_month") < F.array_min("forecasts"))
+        & (F.array_max("actuals") < F.array_min("forecasts"))
     )
-    return series.select(
-        *_SERIES,
+    return [
         "row_count",
         extra_rows.alias("extra_rows"),
         missing_months.alias("missing_months"),
@@ -81,22 +114,7 @@ def review_series(published: DataFrame, open_month: str = OPEN_MONTH) -> DataFra
         "null_rows",
         "negative_rows",
         is_sound.alias("is_sound"),
-        "last_actual_month",
-        F.array_min("forecasts").alias("first_forecast_month"),
-        F.array_max("forecasts").alias("last_forecast_month"),
-        F.size(F.filter("forecasts", lambda forecast: forecast >= first_day(open_month))).alias("months_left"),
-        F.when(F.size("this_year") > 0, array_sum(F.col("this_year"))).alias("year_spend"),
-    )
-
-
-def forecast_bounds(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
-    """How far each published series' history and forecast reach, and how many forecast months are still ahead."""
-    return review_series(read_table(spark, tables, "published_forecast"), open_month).select(*_SERIES, *_BOUNDS)
-
-
-def published_audit(spark: SparkSession, tables: Source) -> DataFrame:
-    """Every published series checked for the marks of a broken or doubled load, and for missing or negative spend."""
-    return review_series(read_table(spark, tables, "published_forecast")).drop(*_BOUNDS, "year_spend")
+    ]
 
 
 def annual_outlook(spark: SparkSession, tables: Source) -> DataFrame:

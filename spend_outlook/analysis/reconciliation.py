@@ -159,7 +159,11 @@ class _Search:
     """
 
     def __init__(self, series: DataFrame, links: DataFrame, horizon: int, buckets: int, work: str) -> None:
-        self._horizon, self._buckets, self._work = horizon, buckets, work
+        self._buckets, self._work, self._formulas = buckets, work, _step_formulas()
+        self._summed = {
+            name: F.array(*(F.sum(F.col(name)[month]) for month in range(horizon))).alias(name)
+            for name in ("ahead", "excess", "reconciled")
+        }
         self._session = session_copy(series.sparkSession, {**_PLANNED_JOINS, "spark.sql.shuffle.partitions": buckets})
         self._upward = self._stored(links, ["member"], "upward")
 
@@ -176,7 +180,7 @@ class _Search:
 
     def sums(self, members: DataFrame, name: str) -> DataFrame:
         """The roots of these members, with the sum of their array ``name``."""
-        summed = members.join(self._upward, "member").groupBy("root").agg(self._summed(name))
+        summed = members.join(self._upward, "member").groupBy("root").agg(self._summed[name])
         return summed.join(self._roots, "root")
 
     def least_change(self, members: DataFrame, tolerance: float) -> DataFrame:
@@ -211,49 +215,53 @@ class _Search:
                 settled, state = settled.union(state.where(~is_open)), state.where(is_open)
 
     def _step(self, state: DataFrame, momenta: dict[str, float], name: str) -> tuple[DataFrame, dict[str, float]]:
-        """The next state, and each provider's squared residual, which is added up as that state is written.
-
-        A step starts from ``ahead``, the last result carried on by its momentum. There, each sum pulls its members back
-        by its relative ``excess``.
-        """
-        excess = F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size"))
+        """The next state, and each provider's squared residual, which is added up as that state is written."""
+        formulas = self._formulas
         from_above = (
             self.sums(state, "ahead")
-            .select("root", excess.alias("excess"), _each_below(F.col("salts"), "salt"))
+            .select("root", formulas["excess"], _each_below(F.col("salts"), "salt"))
             .join(self._downward.where(F.col("csp").isin(list(momenta))), ["root", "salt"])
             .groupBy("member")
-            .agg(self._summed("excess"))
+            .agg(self._summed["excess"])
         )
-
-        def stepped(ahead: Column, month: Column) -> Column:
-            pull = ahead - F.col("forecast")[month] + F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
-            return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
-
-        momentum = F.create_map(*map(F.lit, chain(*momenta.items())))[F.col("csp")]
-        squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
-        changes = {
-            "reconciled": F.col("stepped"),
-            "ahead": F.zip_with("stepped", "reconciled", lambda new, old: new + (new - old) * F.col("momentum")),
-            "residual": squared_step * F.col("pulls") / F.col("size"),
-        }
         moved = (
-            state.withColumn("momentum", momentum)
+            state.withColumn("momentum", F.create_map(*map(F.lit, chain(*momenta.items())))[F.col("csp")])
             .join(from_above, "member", "left")
-            .withColumn("stepped", F.transform("ahead", stepped))
-            .select(*(changes.get(column, F.col(column)).alias(column) for column in state.columns))
+            .select("*", formulas["stepped"])
+            .select(*(formulas.get(column, column) for column in state.columns))
         )
         written = Observation()
         sums = (F.sum(F.when(F.col("csp") == csp, F.col("residual"))).alias(str(i)) for i, csp in enumerate(momenta))
         state = self._stored(moved.observe(written, *sums), ["member"], name)
-        return state, {csp: written.get[str(i)] for i, csp in enumerate(momenta)}
-
-    def _summed(self, name: str) -> Column:
-        return F.array(*(F.sum(F.col(name)[month]) for month in range(self._horizon))).alias(name)
+        seen = written.get
+        return state, {csp: seen[str(i)] for i, csp in enumerate(momenta)}
 
     def _stored(self, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         return bucketed(rows, keys, self._buckets, f"{self._work}/{name}", self._session)
 
 
+def _step_formulas() -> dict[str, Column]:
+    """The columns that a step works out, by name.
+
+    It starts from ``ahead``, the last result carried on by its momentum. There, each root pulls its members back by
+    the relative ``excess`` of their sum.
+    """
+
+    def stepped(ahead: Column, month: Column) -> Column:
+        pull = ahead - F.col("forecast")[month] + F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
+        return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
+
+    squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
+    formulas = {
+        "excess": F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size")),
+        "stepped": F.transform("ahead", stepped),
+        "reconciled": F.col("stepped"),
+        "ahead": F.zip_with("stepped", "reconciled", lambda new, old: new + (new - old) * F.col("momentum")),
+        "residual": squared_step * F.col("pulls") / F.col("size"),
+    }
+    return {name: formula.alias(name) for name, formula in formulas.items()}
+
+
 def _each_below(limit: Column, name: str) -> Column:
     """Generator: a row for each number from 0 up to just below the limit."""
     return F.explode(F.sequence(F.lit(0), limit - 1)).alias(name)
