@@ -32,6 +32,11 @@ from spend_outlook.storage import scratch_folder, temporary_folder
 
 MAX_LENGTH = 2**16
 
+# Short enough that any fifty words of prose fill it, and longer than a stock phrase or a licence line.
+PASSAGE_BYTES = 200
+
+_BUCKET_SUFFIXES = 250_000
+
 # Texts are scanned this many windows at a time, so that a position within a block fits in the bits of the mask.
 _BLOCK = 2**16
 _POSITION_MASK = np.uint64(_BLOCK + MAX_LENGTH - 1)
@@ -50,20 +55,39 @@ _FINDINGS = pa.schema([("id", pa.int64()), ("version", pa.int64()), *_SPAN, ("di
 _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct(_SPAN)))])
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400) -> DataFrame:
-    """What is left of each document without any copy, even the first, of the passages that occur more than once."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return cut_repeats(docs, min_bytes, keep_first=False).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, passage_bytes: int = PASSAGE_BYTES
+) -> DataFrame:
+    """How much of each document occurs more than once, and its cleaned text.
+
+    n_removed, n_spans and kept_sha256 tell what is left without any copy, even the first, of the strings of
+    ``min_bytes`` that repeat. ``text`` is what a corpus keeps: the first copy of each passage of ``passage_bytes``
+    stays, and only the later ones go, which takes out ``n_cut`` bytes. A null text is empty.
+    """
+    rows = _named(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    all_copies = _repeated_spans(rows, min_bytes, False, _BUCKET_SUFFIXES)
+    later_copies = _repeated_spans(rows, passage_bytes, True, _BUCKET_SUFFIXES).withColumnRenamed("spans", "later")
+    whole, n_bytes = F.col("whole"), F.length("whole").cast("long")
+    return (
+        rows.join(all_copies, _DOCUMENT, "left")
+        .join(later_copies, _DOCUMENT, "left")
+        .withColumn("whole", F.coalesce("row.text", F.lit("")).cast("binary"))
+        .withColumn("unique", _cut(whole, F.col("spans"), whole_characters=False))
+        .withColumn("cleaned", _cut(whole, F.col("later"), whole_characters=True))
+        .select(
+            "row.doc_id",
+            n_bytes.alias("n_bytes"),
+            (n_bytes - F.length("unique.kept")).alias("n_removed"),
+            F.size("unique.spans").cast("long").alias("n_spans"),
+            F.sha2("unique.kept", 256).alias("kept_sha256"),
+            F.col("cleaned.kept").cast("string").alias("text"),
+            (n_bytes - F.length("cleaned.kept")).alias("n_cut"),
+        )
     )
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 250_000
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = _BUCKET_SUFFIXES
 ) -> DataFrame:
     """For each row: doc_id, n_bytes, the UTF-8 bytes that are ``kept``, and the removed ``spans`` (start, end).
 
@@ -84,7 +108,7 @@ def cut_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = 250_000
+    docs: DataFrame, min_bytes: int = 400, keep_first: bool = True, *, bucket_suffixes: int = _BUCKET_SUFFIXES
 ) -> DataFrame:
     """The rows, with all their columns, and with what ``cut_repeats`` finds taken out of their text.
 
@@ -104,14 +128,24 @@ def remove_repeats(
 
 def _with_repeated_spans(docs: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
     """Each document as a struct ``row``, with its sorted ``spans``, which may overlap; null if nothing repeats."""
-    if not 1 <= length <= MAX_LENGTH:
-        raise SettingsError(f"A repeat must be 1 to {MAX_LENGTH} bytes long")
-    spark, result = docs.sparkSession, scratch_folder(docs.sparkSession, "repeats")
-    rows = docs.select(
+    rows = _named(docs)
+    return rows.join(_repeated_spans(rows, length, keep_first, bucket_suffixes), _DOCUMENT, "left")
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """Each document as a struct ``row``, beside the columns that name it."""
+    return docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.xxhash64("text").alias("version"),
     )
+
+
+def _repeated_spans(rows: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
+    """A stored table of the ``spans`` of the documents that have any."""
+    if not 1 <= length <= MAX_LENGTH:
+        raise SettingsError(f"A repeat must be 1 to {MAX_LENGTH} bytes long")
+    spark, result = rows.sparkSession, scratch_folder(rows.sparkSession, "repeats")
     texts = rows.select(*_DOCUMENT, F.col("row.text").cast("binary").alias("text")).where(F.length("text") >= length)
 
     with temporary_folder(spark, "suffixes") as work:
@@ -160,7 +194,7 @@ def _with_repeated_spans(docs: DataFrame, length: int, keep_first: bool, bucket_
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
             .write.parquet(result)
         )
-    return rows.join(spark.read.parquet(result), _DOCUMENT, "left")
+    return spark.read.parquet(result)
 
 
 def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:

@@ -3,7 +3,7 @@ import os
 import random
 import re
 from collections import Counter
-from itertools import compress
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,11 +56,19 @@ def test_the_report_on_sample_documents(spark, small_tables):
     docs = pq.read_table(f"{small_tables}/documents.parquet").sort_by("doc_id").to_pydict()
     sizes = [len(text.encode()) for text in docs["text"]]
     expected = brute_force(docs["text"], 400, keep_first=False)
-    assert rows_of(repeated_passages(spark, small_tables)) == [
+    report = sorted(repeated_passages(spark, small_tables).collect())
+    assert [row[:5] for row in report] == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, (kept, spans) in zip(docs["doc_id"], sizes, expected, strict=True)
     ]
 
+    for row, text, (_, spans) in zip(report, docs["text"], brute_force(docs["text"], 200, True), strict=True):
+        places = pairwise(accumulate((len(character.encode()) for character in text), initial=0))
+        stays = [not any(start <= first and last <= end for start, end in spans) for first, last in places]
+        cleaned = "".join(compress(text, stays))
+        assert (row.text, row.n_cut) == (cleaned, row.n_bytes - len(cleaned.encode()))
+    assert any(row.n_removed and not row.n_cut for row in report), "first copies stay in the cleaned text"
+
 
 def test_odd_rows_keep_their_columns_and_valid_texts(spark):
     passage, other = "a passage that is here more than once", "a row that was delivered two times"
