@@ -14,17 +14,15 @@ from spend_outlook.llm.mixing import MIX, mix_sources, rotating_weights
 from spend_outlook.llm.near_duplicates import drop_near_duplicates
 from spend_outlook.llm.packing import VOCABULARY, pack_documents
 from spend_outlook.llm.quality import drop_low_quality, train_quality_model
-from spend_outlook.llm.repeats import remove_repeats
+from spend_outlook.llm.repeats import PASSAGE_BYTES, remove_repeats
 from spend_outlook.storage import scratch_folder, temporary_folder
 
-# Short enough that any fifty words of prose fill it, and longer than a stock phrase or a licence line.
-MIN_PASSAGE_BYTES = 200
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the table ``labels``, rejects.
 
-    A null text is judged as an empty one, and repeated rows stay or go together. Without labels all stay.
+    A null text is judged as an empty one, and repeated rows stay or go together, as do any whose scores tie. Without
+    labels all stay.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return drop_low_quality(docs, train_quality_model(docs, labels))
@@ -43,13 +41,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and short texts stay as they are, and rows that agree in id and text are one document.
     """
-    return remove_repeats(docs, MIN_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    return remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its share. A repeat keeps its document's id.
 
-    Null is a source like any other, a null text has no words, and every row is drawn on its own.
+    Null is a source like any other, a null text has no words, and every row is drawn on its own. Rows that tie in size
+    are ordered by a seeded hash of their id.
     """
     return mix_sources(docs, rotating_weights(docs), MIX)
 
@@ -57,7 +56,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 4096 tokens.
 
-    Every row is packed, repeated or not. A null or empty text is just the end id.
+    Every row is packed, repeated or not. A null or empty text is just the end id. Pieces that tie in length are
+    placed in the order of a seeded hash.
     """
     return pack_documents(docs, VOCABULARY)
 
