@@ -14,6 +14,7 @@ repeats. So it is built in independent buckets, and only for the suffixes that c
    compared afterwards, by their digests.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +54,13 @@ _STRETCHES = pa.schema(
 _SPAN = [("start", pa.int64()), ("end", pa.int64())]
 _FINDINGS = pa.schema([("id", pa.int64()), ("version", pa.int64()), *_SPAN, ("digest", pa.binary())])
 _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct(_SPAN)))])
+_REPORT = pa.struct(
+    {
+        **dict.fromkeys(["n_bytes", "n_removed", "n_spans"], pa.int64()),
+        **dict.fromkeys(["kept_sha256", "text"], pa.string()),
+        "n_cut": pa.int64(),
+    }
+)
 
 
 def repeated_passages(
@@ -67,23 +75,21 @@ def repeated_passages(
     rows = _named(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     all_copies = _repeated_spans(rows, min_bytes, False, _BUCKET_SUFFIXES)
     later_copies = _repeated_spans(rows, passage_bytes, True, _BUCKET_SUFFIXES).withColumnRenamed("spans", "later")
-    whole, n_bytes = F.col("whole"), F.length("whole").cast("long")
-    return (
-        rows.join(all_copies, _DOCUMENT, "left")
-        .join(later_copies, _DOCUMENT, "left")
-        .withColumn("whole", F.coalesce("row.text", F.lit("")).cast("binary"))
-        .withColumn("unique", _cut(whole, F.col("spans"), whole_characters=False))
-        .withColumn("cleaned", _cut(whole, F.col("later"), whole_characters=True))
-        .select(
-            "row.doc_id",
-            n_bytes.alias("n_bytes"),
-            (n_bytes - F.length("unique.kept")).alias("n_removed"),
-            F.size("unique.spans").cast("long").alias("n_spans"),
-            F.sha2("unique.kept", 256).alias("kept_sha256"),
-            F.col("cleaned.kept").cast("string").alias("text"),
-            (n_bytes - F.length("cleaned.kept")).alias("n_cut"),
-        )
-    )
+
+    def report_on(data: bytes, spans: list[dict] | None, later: list[dict] | None) -> tuple:
+        (unique, removed), (cleaned, _) = _without(data, spans, False), _without(data, later, True)
+        digest = hashlib.sha256(unique).hexdigest()
+        return len(data), len(data) - len(unique), len(removed), digest, cleaned, len(data) - len(cleaned)
+
+    # One function makes both cuts. Two in a row would each need a Python process, and a copy of the texts.
+    @F.arrow_udf(from_arrow_type(_REPORT))
+    def report(texts: pa.Array, spans: pa.Array, later: pa.Array) -> pa.Array:
+        documents = zip(texts, spans, later, strict=True)
+        return pa.array((report_on(*(value.as_py() for value in document)) for document in documents), _REPORT)
+
+    whole = F.coalesce("row.text", F.lit("")).cast("binary")
+    found = rows.join(all_copies, _DOCUMENT, "left").join(later_copies, _DOCUMENT, "left")
+    return found.select("row.doc_id", report(whole, "spans", "later").alias("report")).select("doc_id", "report.*")
 
 
 def cut_repeats(
@@ -200,29 +206,32 @@ def _repeated_spans(rows: DataFrame, length: int, keep_first: bool, bucket_suffi
 def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
     """The bytes of ``text`` outside ``spans``, and the spans merged into maximal ones."""
 
-    def cut_one(data: bytes, overlapping: list[dict] | None) -> tuple:
-        merged = []
-        for span in overlapping or ():
-            if merged and span["start"] <= merged[-1]["end"]:
-                merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-            else:
-                merged.append(span)
-        for span in merged if whole_characters else ():
-            # A byte that begins with the bits 10 continues a character.
-            for edge, inwards in (("start", 1), ("end", -1)):
-                while span["start"] < span["end"] and span[edge] < len(data) and data[span[edge]] >> 6 == 0b10:
-                    span[edge] += inwards
-        edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
-        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
-
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array((cut_one(data.as_py(), own.as_py()) for data, own in zip(texts, found, strict=True)), _CUT)
+        documents = zip(texts, found, strict=True)
+        return pa.array((_without(data.as_py(), own.as_py(), whole_characters) for data, own in documents), _CUT)
 
     # That keeps Spark from running it a second time for a filter on its result.
     return cut.asNondeterministic()(text, spans)
 
 
+def _without(data: bytes, overlapping: list[dict] | None, whole_characters: bool) -> tuple[bytes, list[dict]]:
+    """What :func:`_cut` gives for one text."""
+    merged = []
+    for span in overlapping or ():
+        if merged and span["start"] <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+        else:
+            merged.append(span)
+    for span in merged if whole_characters else ():
+        # A byte that begins with the bits 10 continues a character.
+        for edge, inwards in (("start", 1), ("end", -1)):
+            while span["start"] < span["end"] and span[edge] < len(data) and data[span[edge]] >> 6 == 0b10:
+                span[edge] += inwards
+    edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
+    return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
+
+
 # Dealing suffixes out by their anchors
 
 
