@@ -13,11 +13,11 @@ block has for one shard travels as one row, a *packet*, whose arrays are plain b
 64-bit hashes.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -89,7 +89,7 @@ class Tree:
         edges: for each further node, its parent in the upper half, and the node of its earliest word in the lower.
         totals: how many training tokens follow each context.
         followers: how many different ones.
-        retained: whether it can be a state.
+        states: its longest suffix that is retained.
     """
 
     shards: int
@@ -97,7 +97,7 @@ class Tree:
     edges: np.ndarray
     totals: np.ndarray
     followers: np.ndarray | None = None
-    retained: np.ndarray | None = None
+    states: np.ndarray | None = None
 
     @cached_property
     def parents(self) -> np.ndarray:
@@ -111,9 +111,9 @@ class Tree:
         """The node of each word as a context of its own, or the root if it is too rare to have one."""
         return self._indexes[0].get_indexer(words) + 1
 
-    def children(self, parents: np.ndarray, word_nodes: np.ndarray) -> np.ndarray:
-        """The node of each context with one more word in front, or the root if there is none."""
-        found = self._indexes[1].get_indexer(parents << 32 | word_nodes)
+    def edge_nodes(self, edges: np.ndarray) -> np.ndarray:
+        """The node that each edge leads to, or the root if the tree lacks it."""
+        found = self._indexes[1].get_indexer(edges)
         return np.where(found < 0, _ROOT, found + 1 + len(self.words))
 
     def lineages(self, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,12 +143,49 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     docs = docs.select("doc_id", held_out.alias("held_out"), "text")
-    model = train_suffix_tree(docs.where(~F.col("held_out")))
+    model, scored = train_and_score(docs.where(~F.col("held_out")), docs.where(F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    scored = score_texts(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
+    """Learn from the whole ``text`` of every row. All counts are exact, and no word is too rare to be kept.
+
+    Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one end. So a null or empty text is
+    just an end. Repeated rows count each time, and other columns are ignored. No ties arise: contexts with equal
+    counts are treated alike. An empty table gives a model that knows no word.
+    """
+    with temporary_folder(docs.sparkSession, "tokens") as work:
+        return _trained(docs.select("text"), settings, f"{work}/blocks")[0]
+
+
+def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """Each row's other columns, and in place of its ``text``: n_tokens, n_known, base_score and score.
+
+    ``score`` is the text's log10 probability under the tree. ``base_score`` is that under its root alone, where a word
+    that occurs c times among N tokens of V kinds has the probability (c + 1) / (N + V + 1); it is known if c > 0.
+
+    A null or empty text is just an end. Texts of any length are read whole. Each row stands alone, repeated or not,
+    and an empty table stays empty. A column with the name of a result is replaced.
+    """
+    with temporary_folder(docs.sparkSession, "scoring") as work:
+        with temporary_folder(docs.sparkSession, "tokens") as tokens:
+            asked = _asked(_stored(_tokenized(docs), f"{tokens}/blocks"), model, f"{work}/questions")
+        return _answered(asked, model, f"{work}/answers")
+
+
+def train_and_score(
+    training: DataFrame, held_out: DataFrame, settings: TreeSettings = TreeSettings()
+) -> tuple[SuffixTreeModel, DataFrame]:
+    """Train on the first of two tables with the same columns, and score both. No text is tokenized twice."""
+    with temporary_folder(training.sparkSession, "scoring") as work:
+        with temporary_folder(training.sparkSession, "tokens") as tokens:
+            model, blocks = _trained(training, settings, f"{tokens}/blocks")
+            all_blocks = blocks.unionByName(_stored(_tokenized(held_out), f"{tokens}/held-out"))
+            asked = _asked(all_blocks, model, f"{work}/questions")
+        return model, _answered(asked, model, f"{work}/answers")
+
+
 # Tokens
 
 
@@ -171,47 +208,54 @@ class _Block:
         words = np.fromiter(hashes, np.uint64).view(np.int64)
         return cls(words, encoded.indices.to_numpy(), tokens.value_lengths().to_numpy())
 
-    def contexts(self, tree: Tree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For depth 1, 2, ...: the positions whose context of that depth is in the tree, and its node.
+    def contexts(self, tree: Tree) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For depth 1, 2, ...: the positions whose context of that depth is in the tree, its node, and further edges.
 
-        A text begins after the end of another, which stands for its start, and no context reaches past that.
+        The edges lead to the longer contexts that could be frequent, because both their end and their beginning are. A
+        text begins after the end of another, which stands for its start, and no context reaches past that.
         """
-        word_nodes = tree.word_nodes(self.words)[self.codes]
-        reach = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths) + 1
-        positions, nodes, depth = np.arange(len(self.codes)), np.roll(word_nodes, 1), 1
-        while (known := (nodes != _ROOT) & (reach[positions] >= depth)).any():
-            positions, nodes, depth = positions[known], nodes[known], depth + 1
-            yield positions, nodes
-            nodes = tree.children(nodes, word_nodes.take(positions - depth, mode="wrap"))
+        word_before = np.roll(tree.word_nodes(self.words)[self.codes], 1)
+        is_inner = np.full(len(self.codes), True)
+        is_inner[np.cumsum(self.lengths) - self.lengths] = False
+        positions = np.flatnonzero(word_before != _ROOT)
+        nodes, depth = word_before[positions], 1
+        while len(positions):
+            extended = np.flatnonzero((np.diff(positions) == 1) & is_inner[positions[1:]]) + 1
+            edges = nodes[extended] << 32 | word_before[positions[extended] - depth]
+            yield positions, nodes, edges
+            nodes, depth = tree.edge_nodes(edges), depth + 1
+            found = np.flatnonzero(nodes != _ROOT)
+            positions, nodes = positions[extended[found]], nodes[found]
 
     def states(self, tree: Tree) -> np.ndarray:
         """The longest context of each token: of those that are retained, or of all if none has been tested yet."""
         states = np.full(len(self.codes), _ROOT)
-        for positions, nodes in self.contexts(tree):
-            usable = slice(None) if tree.retained is None else tree.retained[nodes]
-            states[positions[usable]] = nodes[usable]
-        return states
-
-    def longer_contexts(self, tree: Tree, depth: int) -> np.ndarray:
-        """The contexts of this depth that could be frequent, as edges: those whose beginning and end both are."""
-        shorter = np.full(len(self.codes), _ROOT)
-        for level, (positions, nodes) in zip(range(1, depth), self.contexts(tree), strict=False):
-            if level == depth - 1:
-                shorter[positions] = nodes
-        extends = (shorter != _ROOT) & (np.roll(shorter, 1) != _ROOT)
-        extends[np.cumsum(self.lengths) - self.lengths] = False
-        positions = np.flatnonzero(extends)
-        return shorter[positions] << 32 | tree.word_nodes(self.words)[self.codes[positions - depth]]
-
-
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in slices(sizes.clip(_BLOCK_BYTES // _BLOCK_ROWS), _BLOCK_BYTES):
-            yield batch[rows]
+        for positions, nodes, _ in self.contexts(tree):
+            states[positions] = nodes
+        return states if tree.states is None else tree.states[states]
 
 
-def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+def _tokenized(docs: DataFrame) -> DataFrame:
+    """A row for each block: its arrays, its ``size`` in tokens, and its ``rows`` without their texts."""
+    # The first result only holds a place, so that there is something to carry even if the text is the only column.
+    carried = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
+    rows = docs.drop(*StructType.fromDDL(_SCORES).names).select("text", carried.alias("row"))
+    columns = StructType.fromDDL("words BINARY, codes BINARY, lengths BINARY, size BIGINT")
+    in_arrow = to_arrow_schema(columns.add("rows", ArrayType(rows.schema["row"].dataType.toNullable())))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+            for some in slices(sizes.clip(_BLOCK_BYTES // _BLOCK_ROWS), _BLOCK_BYTES):
+                block = _Block.of(batch["text"][some])
+                arrays = {name: [values.astype(_ELEMENTS[name]).tobytes()] for name, values in vars(block).items()}
+                own_rows = pa.ListArray.from_arrays([0, len(block.lengths)], batch["row"][some])
+                yield pa.record_batch({**arrays, "size": [len(block.codes)], "rows": own_rows}).cast(in_arrow)
+
+    return rows.mapInArrow(tokenize, columns)
+
+
+def _blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for row in range(len(batch)):
             yield _Block(*_unpacked(batch.slice(row, 1), "words", "codes", "lengths"))
@@ -278,9 +322,9 @@ def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     def pieces() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = [*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)]
-            yield from (batch[start:stop] for start, stop in pairwise(edges))
+            yield from (batch[start:stop] for start, stop in itertools.pairwise(edges))
 
-    return groupby(pieces(), lambda piece: piece["shard"][0].as_py())
+    return itertools.groupby(pieces(), lambda piece: piece["shard"][0].as_py())
 
 
 def _added_up(packets: Iterable[pa.RecordBatch], *keys: str) -> list[np.ndarray]:
@@ -294,21 +338,18 @@ def _added_up(packets: Iterable[pa.RecordBatch], *keys: str) -> list[np.ndarray]
 
 
 class _Shard:
-    """One shard of the stored counts, which are sorted by word and node, to look counts up in."""
+    """One shard of the stored counts, to look counts up in."""
 
     def __init__(self, packet: pa.RecordBatch, tree: Tree) -> None:
         self.words, self.nodes, self.counts = _unpacked(packet, "words", "nodes", "counts")
-        is_new = run_starts(self.words)
-        self._tree, self._vocabulary = tree, pd.Index(self.words[is_new])
-        # A last entry, above all others, catches the searches that find nothing.
-        self._keys = np.append((np.cumsum(is_new) - 1) << 32 | self.nodes, np.iinfo(np.int64).max)
+        codes, self._vocabulary = pd.Index(self.words).factorize()
+        self._tree, self._pairs = tree, pd.Index(codes << 32 | self.nodes)
+        # What is not found has the index -1.
         self._counts = np.append(self.counts, 0)
 
     def after(self, nodes: np.ndarray | int, words: np.ndarray) -> np.ndarray:
         """How often each word follows its node."""
-        keys = self._vocabulary.get_indexer(words) << 32 | nodes
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._counts[places], 0)
+        return self._counts[self._pairs.get_indexer(self._vocabulary.get_indexer(words) << 32 | nodes)]
 
     def overall(self, words: np.ndarray) -> np.ndarray:
         """How often each word occurs. That is as often as it is a context, which the tree knows of a frequent one."""
@@ -319,27 +360,13 @@ class _Shard:
 # Training
 
 
-def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
-    """Learn from the whole ``text`` of every row. All counts are exact, and no word is too rare to be kept.
-
-    Tokens are the runs between ASCII white space, with A to Z lower-cased, and then one end. So a null or empty text is
-    just an end. Repeated rows count each time, and other columns are ignored. No ties arise: contexts with equal
-    counts are treated alike. An empty table gives a model that knows no word.
-    """
-    spark, path, written = docs.sparkSession, scratch_folder(docs.sparkSession, "next-words"), Observation()
-
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_blocks(batches):
-            block = _Block.of(batch["text"])
-            arrays = {name: [values.astype(_ELEMENTS[name]).tobytes()] for name, values in vars(block).items()}
-            yield pa.record_batch({**arrays, "size": [len(block.codes)]})
-
-    with temporary_folder(spark, "tokens") as work:
-        blocks = docs.select("text").mapInArrow(tokenize, "words BINARY, codes BINARY, lengths BINARY, size BIGINT")
-        blocks = _stored(blocks.observe(written, F.sum("size").alias("tokens")), f"{work}/blocks")
-        candidates = _frequent_contexts(blocks, written.get["tokens"] or 0, settings)
-        counts = _stored(_next_words(blocks, candidates), path)
-    return SuffixTreeModel(settings, _tested(candidates, counts, settings), counts)
+def _trained(docs: DataFrame, settings: TreeSettings, path: str) -> tuple[SuffixTreeModel, DataFrame]:
+    """The model, and the tokenized blocks that it has learned from, which are stored at ``path``."""
+    written = Observation()
+    blocks = _stored(_tokenized(docs).observe(written, F.sum("size").alias("tokens")), path)
+    candidates = _frequent_contexts(blocks.drop("rows"), written.get["tokens"] or 0, settings)
+    counts = _stored(_next_words(blocks.drop("rows"), candidates), scratch_folder(docs.sparkSession, "next-words"))
+    return SuffixTreeModel(settings, _tested(candidates, counts, settings), counts), blocks
 
 
 def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -> Tree:
@@ -351,12 +378,13 @@ def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -
         shared = blocks.sparkSession.sparkContext.broadcast(tree)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _stored_blocks(batches):
+            for block in _blocks_of(batches):
                 if depth == 1:
-                    keys, counts = block.words, np.bincount(block.codes)
+                    counted = [(block.words, np.bincount(block.codes))]
                 else:
-                    keys, counts = np.unique_counts(block.longer_contexts(shared.value, depth))
-                yield _packets(_scattered(keys, shards), keys=keys, tokens=counts)
+                    deepest = itertools.islice(block.contexts(shared.value), depth - 2, depth - 1)
+                    counted = [np.unique_counts(edges) for _, _, edges in deepest]
+                yield from (_packets(_scattered(keys, shards), keys=keys, tokens=counts) for keys, counts in counted)
 
         def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, packets in _by_shard(batches):
@@ -383,7 +411,7 @@ def _next_words(blocks: DataFrame, tree: Tree) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(tree)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _stored_blocks(batches):
+        for block in _blocks_of(batches):
             pairs, counts = np.unique_counts(block.codes.astype(np.int64) << 32 | block.states(shared.value))
             words, nodes = block.words[pairs >> 32], pairs.astype(np.int32)
             yield _packets(_shards_of(words, nodes, shared.value), words=words, nodes=nodes, tokens=counts)
@@ -434,7 +462,10 @@ def _tested(candidates: Tree, counts: DataFrame, settings: TreeSettings) -> Tree
     retained = _sum_by_node(counts, tree, gains) >= settings.min_divergence * tree.totals
     for _, ancestors in tree.lineages(np.flatnonzero(retained)):
         retained[ancestors] = True
-    return replace(tree, retained=retained)
+    states = np.full(size, _ROOT)
+    for places, suffixes in reversed(list(tree.lineages(np.arange(size)))):
+        states[places] = np.where(retained[suffixes], suffixes, states[places])
+    return replace(tree, states=states)
 
 
 def _sum_by_node(counts: DataFrame, tree: Tree, measure: Callable[[_Shard, Tree], np.ndarray]) -> np.ndarray:
@@ -455,34 +486,28 @@ def _sum_by_node(counts: DataFrame, tree: Tree, measure: Callable[[_Shard, Tree]
 # Scoring
 
 
-def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Each row's other columns, and in place of its ``text``: n_tokens, n_known, base_score and score.
+def _asked(blocks: DataFrame, model: SuffixTreeModel, path: str) -> DataFrame:
+    """What each ``block`` wants to know from each shard. Its ``rows`` go along with its first packet."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model.tree)
+    columns = StructType.fromDDL("shard INT, words BINARY, nodes BINARY, tokens BINARY, owners BINARY, block BIGINT")
+    in_arrow = to_arrow_schema(columns.add(blocks.schema["rows"]))
 
-    ``score`` is the text's log10 probability under the tree. ``base_score`` is that under its root alone, where a word
-    that occurs c times among N tokens of V kinds has the probability (c + 1) / (N + V + 1); it is known if c > 0.
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for block, rows in zip(_blocks_of([batch]), batch["rows"], strict=True):
+                packets = _questions(block, shared.value)
+                own_rows = pa.ListArray.from_arrays([0, *[len(rows)] * len(packets)], rows.values)
+                arrays = [*packets.columns, np.full(len(packets), next(numbers)), own_rows]
+                yield pa.record_batch(arrays, in_arrow.names).cast(in_arrow)
 
-    A null or empty text is just an end. Texts of any length are read whole. Each row stands alone, repeated or not,
-    and an empty table stays empty. A column with the name of a result is replaced.
-    """
-    spark, result, discount = docs.sparkSession, scratch_folder(docs.sparkSession, "scores"), model.settings.discount
-    shared, results = spark.sparkContext.broadcast(model.tree), StructType.fromDDL(_SCORES)
-    # The first result only holds a place, so that there is something to carry even if the text is the only column.
-    carried = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text")
-    rows = docs.drop(*results.names).select("text", carried.alias("row"))
-    row_type = rows.schema["row"].dataType.toNullable()
+    return _stored(blocks.mapInArrow(ask, columns), path)
 
-    # A block asks each shard for its distinct pairs of word and state. It notes how many ``tokens`` each pair stands
-    # for and which of its ``rows`` are their ``owners``, and those rows go along with its first packet.
-    questions = StructType.fromDDL("shard INT, words BINARY, nodes BINARY, tokens BINARY, owners BINARY, block BIGINT")
-    questions.add("rows", ArrayType(row_type))
-    in_arrow = to_arrow_schema(questions)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(_in_blocks(batches), TaskContext.get().partitionId() << 32):
-            packets = _questions(_Block.of(batch["text"]), shared.value)
-            own_rows = pa.ListArray.from_arrays([0, *[len(batch)] * len(packets)], batch["row"])
-            columns = [*packets.columns, np.full(len(packets), number), own_rows]
-            yield pa.record_batch(columns, in_arrow.names).cast(in_arrow)
+def _answered(asked: DataFrame, model: SuffixTreeModel, path: str) -> DataFrame:
+    """Let the shards answer the questions, into ``path``, and each block add its answers up for its rows."""
+    spark, result = asked.sparkSession, scratch_folder(asked.sparkSession, "scores")
+    shared, discount = spark.sparkContext.broadcast(model.tree), model.settings.discount
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in _by_shard(batches):
@@ -493,36 +518,34 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 shard = shard or _Shard(piece[:stored], shared.value)
                 yield _answers(piece[stored:], shard, shared.value, discount)
 
-    def add_up(asked: pa.Table, answered: pa.Table) -> pa.Table:
-        return _text_scores(asked.sort_by("shard"), answered.sort_by("shard"), shared.value)
-
-    with temporary_folder(spark, "scoring") as work:
-        asked = _stored(rows.mapInArrow(ask, questions), f"{work}/questions")
-        answers = (
-            model.counts.unionByName(asked.select("shard", "words", "nodes", "block"), allowMissingColumns=True)
-            .repartition("shard")
-            .sortWithinPartitions("shard", F.asc_nulls_first("block"))
-            .mapInArrow(answer, "block BIGINT, shard INT, counts BINARY, scores BINARY")
-        )
-        answered = _stored(answers, f"{work}/answers")
-        by_block = asked.drop("words", "nodes").groupBy("block").cogroup(answered.groupBy("block"))
-        by_block.applyInArrow(add_up, StructType([*results]).add("row", row_type)).write.parquet(result)
+    def add_up(questions: pa.Table, answers: pa.Table) -> pa.Table:
+        return _text_scores(questions.sort_by("shard"), answers.sort_by("shard"), shared.value)
+
+    replies = (
+        model.counts.unionByName(asked.select("shard", "words", "nodes", "block"), allowMissingColumns=True)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        .mapInArrow(answer, "block BIGINT, shard INT, counts BINARY, scores BINARY")
+    )
+    by_block = asked.drop("words", "nodes").groupBy("block").cogroup(_stored(replies, path).groupBy("block"))
+    columns = StructType.fromDDL(_SCORES).add("row", asked.schema["rows"].dataType.elementType)
+    by_block.applyInArrow(add_up, columns).write.parquet(result)
     whole = F.col("row").withField("n_tokens", F.col("n_tokens"))
-    return spark.read.parquet(result).withColumn("row", whole).select("row.*", *results.names[1:])
+    return spark.read.parquet(result).withColumn("row", whole).select("row.*", "n_known", "base_score", "score")
 
 
 def _questions(block: _Block, tree: Tree) -> pa.RecordBatch:
-    """A block's distinct pairs of word and state, with the number and the owners of their tokens."""
-    # One sort orders the tokens by word, state and text, as the three digits of a number.
-    digits = len(block.words), len(tree.totals), len(block.lengths)
-    owners = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    numbers = np.sort(np.ravel_multi_index((block.codes, block.states(tree), owners), digits))
-    pairs, owners = np.divmod(numbers, digits[2])
+    """A block's distinct pairs of word and state, each with its number of ``tokens`` and the texts that own those."""
+    # One sort orders the tokens by word, state and text, as three fields of a number.
+    node_bits, owner_bits = len(tree.totals).bit_length(), (len(block.lengths) - 1).bit_length()
+    numbers = (block.codes.astype(np.int64) << node_bits | block.states(tree)) << owner_bits
+    numbers |= np.repeat(np.arange(len(block.lengths)), block.lengths)
+    numbers.sort()
+    pairs, owners = numbers >> owner_bits, numbers.astype(np.int16) & (2**owner_bits - 1)
     firsts = np.flatnonzero(run_starts(pairs))
-    codes, nodes = np.divmod(pairs[firsts], digits[1])
-    words, tokens = block.words[codes], np.diff(firsts, append=len(pairs)).astype(np.int32)
+    words, nodes = block.words[pairs[firsts] >> node_bits], pairs[firsts] & (2**node_bits - 1)
 
-    shards = _shards_of(words, nodes, tree)
+    shards, tokens = _shards_of(words, nodes, tree), np.diff(firsts, append=len(pairs))
     packets = _packets(shards, words=words, nodes=nodes, tokens=tokens)
     return packets.append_column("owners", _packets(np.repeat(shards, tokens), owners=owners)["owners"])
 

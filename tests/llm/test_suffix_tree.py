@@ -86,7 +86,7 @@ def test_scores_equal_those_of_a_plain_tree_whatever_the_blocks_and_shards(spark
     assert ((b"a", b"b") in plain.retained) and ((b"d", b"a", b"a", b"e") in plain.retained) and len(plain.pruned) > 100
 
     model = train_suffix_tree(table(spark, [(None, text) for text in training]).repartition(3), settings)
-    assert model.tree.retained[1:].sum() == len(plain.retained)
+    assert len(set(model.tree.states)) - 1 == len(plain.retained)
     docs = with_clashing_columns(table(spark, list(enumerate(texts))))
     scored = score_texts(docs.withColumns({"score": docs.doc_id, "n_tokens": docs.text, "block": docs.doc_id}), model)
     assert scored.columns == [*docs.drop("text").columns, "block", "n_tokens", "n_known", "base_score", "score"]
