@@ -16,7 +16,7 @@ block has for one shard travels as one row, a *packet*, whose arrays are plain b
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -125,6 +125,17 @@ class Tree:
             nodes = self.parents[nodes]
 
 
+class _SharedTree:
+    """A tree for all tasks. Only its arrays are broadcast, since a class could be loaded only from this package."""
+
+    def __init__(self, spark: SparkSession, tree: Tree) -> None:
+        self._fields = spark.sparkContext.broadcast(astuple(tree))
+
+    @cached_property
+    def value(self) -> Tree:
+        return Tree(*self._fields.value)
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A trained model. ``counts`` has a packet for each shard: how often each word follows each node."""
@@ -375,7 +386,7 @@ def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -
     shards = _shard_count(blocks.sparkSession, tokens, settings)
 
     def frequent(tree: Tree, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        shared = blocks.sparkSession.sparkContext.broadcast(tree)
+        shared = _SharedTree(blocks.sparkSession, tree)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks_of(batches):
@@ -408,7 +419,7 @@ def _frequent_contexts(blocks: DataFrame, tokens: int, settings: TreeSettings) -
 
 def _next_words(blocks: DataFrame, tree: Tree) -> DataFrame:
     """Count every word after every candidate. A block counts the longest context only, and a shard adds the others."""
-    shared = blocks.sparkSession.sparkContext.broadcast(tree)
+    shared = _SharedTree(blocks.sparkSession, tree)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks_of(batches):
@@ -470,7 +481,7 @@ def _tested(candidates: Tree, counts: DataFrame, settings: TreeSettings) -> Tree
 
 def _sum_by_node(counts: DataFrame, tree: Tree, measure: Callable[[_Shard, Tree], np.ndarray]) -> np.ndarray:
     """Add up what ``measure`` finds for every node in each shard."""
-    shared = counts.sparkSession.sparkContext.broadcast(tree)
+    shared = _SharedTree(counts.sparkSession, tree)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(shared.value.totals))
@@ -488,7 +499,7 @@ def _sum_by_node(counts: DataFrame, tree: Tree, measure: Callable[[_Shard, Tree]
 
 def _asked(blocks: DataFrame, model: SuffixTreeModel, path: str) -> DataFrame:
     """What each ``block`` wants to know from each shard. Its ``rows`` go along with its first packet."""
-    shared = blocks.sparkSession.sparkContext.broadcast(model.tree)
+    shared = _SharedTree(blocks.sparkSession, model.tree)
     columns = StructType.fromDDL("shard INT, words BINARY, nodes BINARY, tokens BINARY, owners BINARY, block BIGINT")
     in_arrow = to_arrow_schema(columns.add(blocks.schema["rows"]))
 
@@ -507,7 +518,7 @@ def _asked(blocks: DataFrame, model: SuffixTreeModel, path: str) -> DataFrame:
 def _answered(asked: DataFrame, model: SuffixTreeModel, path: str) -> DataFrame:
     """Let the shards answer the questions, into ``path``, and each block add its answers up for its rows."""
     spark, result = asked.sparkSession, scratch_folder(asked.sparkSession, "scores")
-    shared, discount = spark.sparkContext.broadcast(model.tree), model.settings.discount
+    shared, discount = _SharedTree(spark, model.tree), model.settings.discount
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, pieces in _by_shard(batches):

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 import re
 import zlib
@@ -117,6 +118,13 @@ def test_no_documents_to_learn_from_or_to_score(spark):
     assert score_texts(table(spark, []), model).collect() == []
 
 
+def test_executors_need_no_copy_of_this_package_to_load_the_tree(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    train_suffix_tree(table(spark, [(1, "a b " * 9)]), TreeSettings(max_depth=1))
+    assert sent and suffix_tree.__name__.encode() not in pickle.dumps(sent)
+
+
 def test_a_context_must_occur_twice_to_be_tested():
     with pytest.raises(SettingsError):
         TreeSettings(min_count=1)
