@@ -12,10 +12,14 @@ repeats. So it is built in independent buckets, and only for the suffixes that c
    longest previous factors then tell which suffixes have an earlier match.
 3. An anchor with too many suffixes for one bucket is dealt over several. The first copies in each of them are
    compared afterwards, by their digests.
+
+One search serves several values of ``min_bytes``. A longer match begins with a shorter one, so the least value chooses
+the anchors, the greatest is the depth of the sort, and a suffix's longest previous factor tells which of them it reaches.
 """
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,13 +56,16 @@ _STRETCHES = pa.schema(
     [*((name, pa.int64()) for name in (*_DOCUMENT, "anchor", "start", "suffixes")), ("recurs", pa.bool_())]
 )
 _SPAN = [("start", pa.int64()), ("end", pa.int64())]
-_FINDINGS = pa.schema([("id", pa.int64()), ("version", pa.int64()), *_SPAN, ("digest", pa.binary())])
+
+# Every string of up to ``reach`` bytes within a repeat also starts elsewhere, and if ``is_later``, at an earlier place.
+_REPEAT = pa.schema([*_SPAN, ("reach", pa.int64()), ("is_later", pa.bool_())])
+_FINDINGS = pa.schema([("id", pa.int64()), ("version", pa.int64()), *_REPEAT, ("digest", pa.binary())])
 _CUT = pa.struct([("kept", pa.binary()), ("spans", pa.list_(pa.struct(_SPAN)))])
 _REPORT = pa.struct(
     {
         **dict.fromkeys(["n_bytes", "n_removed", "n_spans"], pa.int64()),
         **dict.fromkeys(["kept_sha256", "text"], pa.string()),
-        "n_cut": pa.int64(),
+        **dict.fromkeys(["n_cut", "n_in_passages"], pa.int64()),
     }
 )
 
@@ -70,26 +77,21 @@ def repeated_passages(
 
     n_removed, n_spans and kept_sha256 tell what is left without any copy, even the first, of the strings of
     ``min_bytes`` that repeat. ``text`` is what a corpus keeps: the first copy of each passage of ``passage_bytes``
-    stays, and only the later ones go, which takes out ``n_cut`` bytes. A null text is empty.
+    stays, and only the later ones go, which takes out ``n_cut`` bytes. ``n_in_passages`` counts the bytes in any copy
+    of such a passage. A null text is empty, and other odd rows are treated as in :func:`cut_repeats`.
     """
-    rows = _named(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    all_copies = _repeated_spans(rows, min_bytes, False, _BUCKET_SUFFIXES)
-    later_copies = _repeated_spans(rows, passage_bytes, True, _BUCKET_SUFFIXES).withColumnRenamed("spans", "later")
 
-    def report_on(data: bytes, spans: list[dict] | None, later: list[dict] | None) -> tuple:
-        (unique, removed), (cleaned, _) = _without(data, spans, False), _without(data, later, True)
-        digest = hashlib.sha256(unique).hexdigest()
-        return len(data), len(data) - len(unique), len(removed), digest, cleaned, len(data) - len(cleaned)
+    def report_on(data: bytes, repeats: list[tuple]) -> tuple:
+        removed, passages = _spans(repeats, min_bytes, False), _spans(repeats, passage_bytes, False)
+        digest = hashlib.sha256(_without(data, removed)).hexdigest()
+        later = _on_characters(data, _spans(repeats, passage_bytes, True))
+        return len(data), _size(removed), len(removed), digest, _without(data, later), _size(later), _size(passages)
 
     # One function makes both cuts. Two in a row would each need a Python process, and a copy of the texts.
-    @F.arrow_udf(from_arrow_type(_REPORT))
-    def report(texts: pa.Array, spans: pa.Array, later: pa.Array) -> pa.Array:
-        documents = zip(texts, spans, later, strict=True)
-        return pa.array((report_on(*(value.as_py() for value in document)) for document in documents), _REPORT)
-
-    whole = F.coalesce("row.text", F.lit("")).cast("binary")
-    found = rows.join(all_copies, _DOCUMENT, "left").join(later_copies, _DOCUMENT, "left")
-    return found.select("row.doc_id", report(whole, "spans", "later").alias("report")).select("doc_id", "report.*")
+    report = _per_document(report_on, _REPORT, F.coalesce("row.text", F.lit("")))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    found = _with_repeats(docs, [min_bytes, passage_bytes], _BUCKET_SUFFIXES)
+    return found.select("row.doc_id", report.alias("report")).select("doc_id", "report.*")
 
 
 def cut_repeats(
@@ -105,11 +107,16 @@ def cut_repeats(
     that agree in id and text are one document and get the same result. Rows without an id come last, and different
     texts of one id are ordered by their hash. Other columns are ignored, and an empty table gives no rows.
     """
+
+    def cut(data: bytes, repeats: list[tuple]) -> tuple:
+        spans = _spans(repeats, min_bytes, keep_first)
+        return _without(data, spans), spans
+
+    text = F.coalesce("row.text", F.lit(""))
     return (
-        _with_repeated_spans(docs.select("doc_id", "text"), min_bytes, keep_first, bucket_suffixes)
-        .withColumn("text", F.coalesce("row.text", F.lit("")).cast("binary"))
-        .withColumn("cut", _cut(F.col("text"), F.col("spans"), whole_characters=False))
-        .select("row.doc_id", F.length("text").cast("long").alias("n_bytes"), "cut.*")
+        _with_repeats(docs.select("doc_id", "text"), [min_bytes], bucket_suffixes)
+        .withColumn("cut", _per_document(cut, _CUT, text))
+        .select("row.doc_id", F.octet_length(text).cast("long").alias("n_bytes"), "cut.*")
     )
 
 
@@ -121,41 +128,41 @@ def remove_repeats(
     A character that a span covers only in part stays, so texts remain valid. A row that loses all but white space is
     dropped. Texts without repeats, null ones included, are unchanged.
     """
-    text, untouched = F.col("row.text"), F.col("spans").isNull()
-    to_cut = F.when(untouched, "").otherwise(text).cast("binary")
+
+    def cut(data: bytes, repeats: list[tuple]) -> bytes:
+        return _without(data, _on_characters(data, _spans(repeats, min_bytes, keep_first)))
+
+    has_cuts = F.array_contains("repeats.is_later", True) if keep_first else F.col("repeats").isNotNull()
+    text, untouched = F.col("row.text"), ~has_cuts.eqNullSafe(True)
     return (
-        _with_repeated_spans(docs, min_bytes, keep_first, bucket_suffixes)
-        .withColumn("kept", _cut(to_cut, F.col("spans"), whole_characters=True)["kept"].cast("string"))
+        _with_repeats(docs, [min_bytes], bucket_suffixes)
+        .withColumn("kept", _per_document(cut, pa.binary(), F.when(untouched, "").otherwise(text)).cast("string"))
         .where(untouched | F.col("kept").rlike(r"\S"))
         .select(F.col("row").withField("text", F.when(untouched, text).otherwise(F.col("kept"))).alias("row"))
         .select("row.*")
     )
 
 
-def _with_repeated_spans(docs: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
-    """Each document as a struct ``row``, with its sorted ``spans``, which may overlap; null if nothing repeats."""
-    rows = _named(docs)
-    return rows.join(_repeated_spans(rows, length, keep_first, bucket_suffixes), _DOCUMENT, "left")
-
-
-def _named(docs: DataFrame) -> DataFrame:
-    """Each document as a struct ``row``, beside the columns that name it."""
-    return docs.select(
+def _with_repeats(docs: DataFrame, lengths: Sequence[int], bucket_suffixes: int) -> DataFrame:
+    """Each document as a struct ``row``, with its sorted ``repeats``, which may overlap; null if nothing repeats."""
+    if not all(1 <= length <= MAX_LENGTH for length in lengths):
+        raise SettingsError(f"A repeat must be 1 to {MAX_LENGTH} bytes long")
+    rows = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.xxhash64("text").alias("version"),
     )
+    return rows.join(_find_repeats(rows, sorted(set(lengths)), bucket_suffixes), _DOCUMENT, "left")
 
 
-def _repeated_spans(rows: DataFrame, length: int, keep_first: bool, bucket_suffixes: int) -> DataFrame:
-    """A stored table of the ``spans`` of the documents that have any."""
-    if not 1 <= length <= MAX_LENGTH:
-        raise SettingsError(f"A repeat must be 1 to {MAX_LENGTH} bytes long")
+def _find_repeats(rows: DataFrame, lengths: list[int], bucket_suffixes: int) -> DataFrame:
+    """A stored table of the ``repeats`` of the documents that have any, complete for each of the ascending lengths."""
     spark, result = rows.sparkSession, scratch_folder(rows.sparkSession, "repeats")
-    texts = rows.select(*_DOCUMENT, F.col("row.text").cast("binary").alias("text")).where(F.length("text") >= length)
+    shortest, depth = lengths[0], lengths[-1]
+    texts = rows.select(*_DOCUMENT, F.col("row.text").cast("binary").alias("text")).where(F.length("text") >= shortest)
 
     with temporary_folder(spark, "suffixes") as work:
-        _find_stretches(texts, length).write.parquet(f"{work}/stretches")
+        _find_stretches(texts, shortest).write.parquet(f"{work}/stretches")
         all_stretches = spark.read.parquet(f"{work}/stretches").withColumn("salt", salt_of(*_DOCUMENT, "start"))
 
         # List each document's stretches that may hold a repeat. Their ``part`` is 0 unless their anchor is split.
@@ -178,7 +185,7 @@ def _repeated_spans(rows: DataFrame, length: int, keep_first: bool, bucket_suffi
         )
 
         # Fetch their bytes, and search each bucket.
-        own_bytes = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("suffixes") + length - 1).cast("int"))
+        own_bytes = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("suffixes") + depth - 1).cast("int"))
         filled = (
             texts.dropDuplicates(_DOCUMENT)
             .join(spark.read.parquet(f"{work}/wanted"), _DOCUMENT)
@@ -186,50 +193,80 @@ def _repeated_spans(rows: DataFrame, length: int, keep_first: bool, bucket_suffi
             .withColumn("bytes", own_bytes)
             .drop("text")
         )
-        _search_buckets(filled, length, keep_first).write.parquet(f"{work}/findings")
+        _search_buckets(filled, lengths).write.parquet(f"{work}/findings")
         findings = spark.read.parquet(f"{work}/findings")
 
         # Compare the first copies of the parts of each split anchor. A digest has one row per part at most.
-        copies = Window.partitionBy("digest")
-        rank = F.row_number().over(copies.orderBy(*_DOCUMENT, "start")) if keep_first else F.count("*").over(copies)
-        across_parts = findings.where(F.col("digest").isNotNull()).withColumn("rank", rank).where(F.col("rank") > 1)
+        copies = Window.partitionBy("digest").orderBy(*_DOCUMENT, "start")
+        across_parts = (
+            findings.where(F.col("digest").isNotNull())
+            .withColumn("is_later", F.row_number().over(copies) > 1)
+            .withColumn("has_later", F.lead("start").over(copies).isNotNull())
+            .where(F.col("is_later") | F.col("has_later"))
+        )
         (
             findings.where(F.col("digest").isNull())
-            .unionByName(across_parts.drop("rank"))
+            .unionByName(across_parts.drop("has_later"))
+            .repartition(*_DOCUMENT)
             .groupBy(*_DOCUMENT)
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .agg(F.sort_array(F.collect_list(F.struct(*_REPEAT.names))).alias("repeats"))
             .write.parquet(result)
         )
     return spark.read.parquet(result)
 
 
-def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ``spans``, and the spans merged into maximal ones."""
+# Cutting a text
 
-    @F.arrow_udf(from_arrow_type(_CUT))
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        documents = zip(texts, found, strict=True)
-        return pa.array((_without(data.as_py(), own.as_py(), whole_characters) for data, own in documents), _CUT)
+
+def _per_document(function: Callable[[bytes, list[tuple]], object], result: pa.DataType, text: Column) -> Column:
+    """What ``function`` makes of the bytes of ``text`` and the row's ``repeats``."""
+
+    @F.arrow_udf(from_arrow_type(result))
+    def apply(texts: pa.Array, found: pa.Array) -> pa.Array:
+        repeats = zip(*(np.array(field).tolist() for field in found.flatten().flatten()), strict=True)
+        documents = zip(texts, found.value_lengths().fill_null(0).to_pylist(), strict=True)
+        return pa.array((function(data.as_py(), list(islice(repeats, count))) for data, count in documents), result)
 
     # That keeps Spark from running it a second time for a filter on its result.
-    return cut.asNondeterministic()(text, spans)
-
-
-def _without(data: bytes, overlapping: list[dict] | None, whole_characters: bool) -> tuple[bytes, list[dict]]:
-    """What :func:`_cut` gives for one text."""
-    merged = []
-    for span in overlapping or ():
-        if merged and span["start"] <= merged[-1]["end"]:
-            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-        else:
-            merged.append(span)
-    for span in merged if whole_characters else ():
-        # A byte that begins with the bits 10 continues a character.
-        for edge, inwards in (("start", 1), ("end", -1)):
-            while span["start"] < span["end"] and span[edge] < len(data) and data[span[edge]] >> 6 == 0b10:
-                span[edge] += inwards
-    edges = [0, *(edge for span in merged for edge in span.values()), len(data)]
-    return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)), merged
+    return apply.asNondeterministic()(text.cast("binary"), F.col("repeats"))
+
+
+def _spans(repeats: list[tuple], length: int, keep_first: bool) -> list[tuple[int, int]]:
+    """The maximal spans that a text's repeated strings of this length cover."""
+    spans = []
+    for start, end, reach, is_later in repeats:
+        if reach < length or (keep_first and not is_later):
+            continue
+        if not spans or start > spans[-1][1]:
+            spans.append((start, end))
+        elif end > spans[-1][1]:
+            spans[-1] = spans[-1][0], end
+    return spans
+
+
+def _on_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans without the characters that they cover only in part."""
+
+    def continues_character(place: int) -> bool:
+        return place < len(data) and data[place] >> 6 == 0b10
+
+    narrowed = []
+    for start, end in spans:
+        while start < end and continues_character(start):
+            start += 1
+        while start < end and continues_character(end):
+            end -= 1
+        narrowed.append((start, end))
+    return narrowed
+
+
+def _without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(data)]
+    return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _size(spans: list[tuple[int, int]]) -> int:
+    return sum(end - start for start, end in spans)
 
 
 # Dealing suffixes out by their anchors
@@ -281,111 +318,143 @@ def _hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 # Searching a bucket
 
 
-def _search_buckets(filled: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """The repeated spans within each bucket, and with a ``digest`` the first copies that other parts may have too."""
+def _search_buckets(filled: DataFrame, lengths: list[int]) -> DataFrame:
+    """The repeats within each bucket, and with a ``digest`` the first copies that other parts may have too."""
     bucket = ["anchor", "part"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, bucket):
             batch = batch.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
             # Most repeats span whole stretches. Of equal stretches, only the first needs its suffixes sorted.
-            codes = batch["bytes"].dictionary_encode().indices.to_numpy()
-            _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
-            whole = np.flatnonzero(firsts[codes] != np.arange(len(batch)) if keep_first else copies[codes] > 1)
-            yield _findings(batch, whole, 0, batch["suffixes"].to_numpy()[whole] + length - 1)
+            contents = batch["bytes"].dictionary_encode().indices.to_numpy() + len(batch) * batch["suffixes"].to_numpy()
+            _, firsts, codes, copies = np.unique(contents, return_index=True, return_inverse=True, return_counts=True)
+            whole = np.flatnonzero(copies[codes] > 1)
+            sizes = pc.binary_length(batch["bytes"]).to_numpy()[whole]
+            yield _findings(batch, whole, 0, sizes, sizes, firsts[codes[whole]] != whole)
 
             batch = batch.take(np.sort(firsts))
             _, anchors, rivals = np.unique(batch["anchor"].to_numpy(), return_inverse=True, return_counts=True)
             is_open = (rivals[anchors] > 1) | np.array(batch["recurs"]) | (batch["part"].to_numpy() > 0)
             if is_open.any():
-                yield from _search_suffixes(batch.filter(is_open), length, keep_first)
+                yield from _search_suffixes(batch.filter(is_open), lengths)
 
     return filled.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(search, from_arrow_schema(_FINDINGS))
 
 
-def _search_suffixes(batch: pa.RecordBatch, length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+def _search_suffixes(batch: pa.RecordBatch, lengths: list[int]) -> Iterator[pa.RecordBatch]:
     """The findings among stretches that are in the order of the corpus."""
-    data, counts = b"".join(batch["bytes"].to_pylist()), batch["suffixes"].to_numpy()
-    bases = np.cumsum(counts + length - 1) - (counts + length - 1)
+    counts, depth = batch["suffixes"].to_numpy(), lengths[-1]
+    widths = counts + depth - 1
+    data = b"".join(own.ljust(width, b"\0") for own, width in zip(batch["bytes"].to_pylist(), widths, strict=True))
+    bases = np.cumsum(widths) - widths
     rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(bases, counts)
-    earlier = earlier_matches(data, starts, length)
-    repeated = earlier >= 0
-    if not keep_first:
-        # A first copy is the only earlier match of the second.
-        repeated[earlier[repeated]] = True
-
-    runs = np.flatnonzero(run_starts(rows, repeated))
-    sizes = (np.append(runs[1:], len(starts)) - runs)[repeated[runs]]
-    runs = runs[repeated[runs]]
-    yield _findings(batch, rows[runs], starts[runs] - bases[rows[runs]], sizes + length - 1)
-
-    unsettled = np.flatnonzero((earlier < 0) & (batch["part"].to_numpy()[rows] > 0))
-    digests = pa.array((xxh3_128_digest(data[start : start + length]) for start in starts[unsettled]), pa.binary())
-    yield _findings(batch, rows[unsettled], starts[unsettled] - bases[rows[unsettled]], length, digests)
+    sizes = np.minimum((bases + pc.binary_length(batch["bytes"]).to_numpy())[rows] - starts, depth)
+
+    # Only the lengths asked for are told apart, so that neighbouring suffixes make one finding.
+    reached = np.zeros(depth + 1, np.int32)
+    for length in lengths:
+        reached[length:] = length
+    earlier, anywhere = (reached[matched] for matched in match_lengths(data, starts, sizes, lengths[0], depth))
+    for reach, is_later in ((earlier, True), (anywhere * (anywhere > earlier), False)):
+        runs = np.flatnonzero(run_starts(rows, reach))
+        suffixes = np.diff(runs, append=len(starts))[reach[runs] > 0]
+        runs = runs[reach[runs] > 0]
+        offsets = starts[runs] - bases[rows[runs]]
+        yield _findings(batch, rows[runs], offsets, suffixes + reach[runs] - 1, reach[runs], is_later)
+
+    is_split = (batch["part"].to_numpy() > 0)[rows]
+    for length in lengths:
+        firsts = np.flatnonzero(is_split & (earlier < length) & (sizes >= length))
+        digests = [xxh3_128_digest(data[start : start + length]) for start in starts[firsts].tolist()]
+        yield _findings(batch, rows[firsts], starts[firsts] - bases[rows[firsts]], length, length, False, digests)
 
 
 def _findings(
-    batch: pa.RecordBatch, rows: np.ndarray, offsets: ArrayLike, sizes: ArrayLike, digests: pa.Array | None = None
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    offsets: ArrayLike,
+    sizes: ArrayLike,
+    reach: ArrayLike,
+    is_later: ArrayLike,
+    digests: list[bytes] | None = None,
 ) -> pa.RecordBatch:
-    """Spans that begin at ``offsets`` into these rows' stretches."""
+    """Repeats that begin at ``offsets`` into these rows' stretches."""
     starts = batch["start"].to_numpy()[rows] + offsets
-    digests = pa.nulls(len(rows), pa.binary()) if digests is None else digests
-    return pa.record_batch([*batch.select(_DOCUMENT).take(rows).columns, starts, starts + sizes, digests], _FINDINGS)
+    repeats = starts, starts + sizes, np.full(len(rows), reach, np.int64), np.full(len(rows), is_later, bool)
+    digest = pa.array(digests, pa.binary()) if digests else pa.nulls(len(rows), pa.binary())
+    return pa.record_batch([*batch.select(_DOCUMENT).take(rows).columns, *repeats, digest], _FINDINGS)
 
 
-def earlier_matches(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each of the ascending ``starts`` of windows, the index of an earlier one with the same bytes, or -1.
+def match_lengths(
+    data: bytes, starts: np.ndarray, sizes: np.ndarray, shortest: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix, the most bytes that it shares with an earlier one, and with any other; 0 below ``shortest``.
 
-    To bound memory, the suffixes are first dealt into piles by a few of their bytes. A pile that is still large, as in
-    periodic text, is sorted a portion at a time, together with the first copies found so far.
+    The suffixes begin at the ascending ``starts``. Each has ``sizes`` bytes, and zeros after them up to ``depth``.
+
+    To bound memory, they are first dealt into piles by a few of their bytes. A pile that is still large, as in periodic
+    text, is sorted a portion at a time, together with the first copies found so far.
     """
-    windows = sliding_window_view(np.frombuffer(data, np.uint8), length)
-    portion = _SORTED_BYTES // length
+    flat = np.frombuffer(data, np.uint8)
+    windows, portion = sliding_window_view(flat, depth), _SORTED_BYTES // depth
     keys = np.zeros(len(starts), np.uint64)
-    for probe in np.linspace(0, length - 1, 6, dtype=int):
-        keys = (keys + windows[starts, probe]) * _HASH_FACTOR
+    for probe in np.linspace(0, shortest - 1, 6, dtype=int):
+        keys = (keys + flat[probe:][starts]) * _HASH_FACTOR
     piles = ((keys >> 32) % (2 * len(starts) // portion + 1)).astype(np.uint16)
     by_pile = np.argsort(piles, kind="stable")
 
-    earlier = np.full(len(starts), -1)
+    earlier, anywhere = np.zeros((2, len(starts)), np.int32)
     for pile in np.split(by_pile, np.flatnonzero(run_starts(piles[by_pile]))[1:]):
         firsts = pile[:0]
         for begin in range(0, len(pile), portion):
             suffixes = np.append(firsts, pile[begin : begin + portion])
-            order, shared = suffix_array(windows[starts[suffixes]])
-            # A suffix that matches neither of its neighbours in full matches no other, and parts none that do.
-            matters = np.maximum(shared, np.append(shared[1:], 0)) == length
-            positions = suffixes[order[matters]]
-            factors, sources = longest_previous_factors(positions.tolist(), shared[matters].tolist())
-            earlier[positions] = np.where(np.equal(factors, length), sources, -1)
-            firsts = suffixes[earlier[suffixes] < 0]
-    return earlier
+            # The sort is stable, so a suffix that ends comes before one that goes on with zeros.
+            short_first = suffixes[np.argsort(sizes[suffixes], kind="stable")]
+            order, shared = suffix_array(windows[starts[short_first]])
+            positions = short_first[order]
+            shared = np.minimum(shared, np.minimum(sizes[positions], np.roll(sizes[positions], 1)))
+            shared[shared < shortest] = 0
+            anywhere[positions] = np.maximum.reduce([anywhere[positions], shared, np.roll(shared, -1)])
+
+            # A suffix that equals the one before it is a later copy, and a better match for no other.
+            is_copy = shared == sizes[positions]
+            earlier[positions[is_copy]] = shared[is_copy]
+            earlier[positions[~is_copy]], _ = longest_previous_factors(positions[~is_copy], shared[~is_copy])
+            firsts = suffixes[earlier[suffixes] < sizes[suffixes]]
+    return earlier, anywhere
 
 
 def suffix_array(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the rows of a byte matrix, and how many bytes each in that order shares with the one before."""
+    """The stable order of the rows of a byte matrix, and how many bytes each in it shares with the one before."""
     count, length = windows.shape
     strings = pa.Array.from_buffers(pa.binary(length), count, [None, pa.py_buffer(windows)])
     order = pc.sort_indices(strings).to_numpy().astype(np.int64)
     in_order = windows[order]
     differs = in_order[1:] != in_order[:-1]
-    return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), length))
+    first = differs.argmax(axis=1)
+    return order, np.append(0, np.where((first > 0) | differs[:, 0], first, length))
 
 
-def longest_previous_factors(positions: list[int], shared: list[int]) -> tuple[list[int], list[int]]:
+def longest_previous_factors(positions: ArrayLike, shared: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
     """For each entry of a suffix array, the longest match that starts at a smaller position, and that position.
 
-    The best such match is the previous or the next entry with a smaller position; one stack finds both (Crochemore,
-    Ilie and Smyth, "A Simple Algorithm for Computing the Lempel-Ziv Factorization", 2008).
+    The best such match is the previous or the next entry with a smaller position (Crochemore and Ilie, "Computing
+    Longest Previous Factor in Linear Time and Applications", 2008). Without any match, the position is -1.
+    """
+    positions, shared = np.asarray(positions, np.int64), np.asarray(shared, np.int64)
+    before, previous = _previous_smaller(positions, shared)
+    after, following = (found[::-1] for found in _previous_smaller(positions[::-1], np.roll(shared, -1)[::-1]))
+    return np.maximum(before, after), np.where(before >= after, previous, following)
+
+
+def _previous_smaller(positions: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many bytes each entry shares with the nearest before it that has a smaller position, and that position.
+
+    All entries search at once. One that points at a greater position jumps to where that one points.
     """
-    factors, sources, rising = [0] * len(positions), [-1] * len(positions), []
-    for rank, (position, common) in enumerate(zip(positions, shared, strict=True)):
-        # This entry is the next smaller position of all those that it takes off the stack.
-        while rising and positions[rising[-1]] > position:
-            later = rising.pop()
-            if common > factors[later]:
-                common, factors[later], sources[later] = factors[later], common, position
-        if rising:
-            factors[rank], sources[rank] = common, positions[rising[-1]]
-        rising.append(rank)
-    return factors, sources
+    waiting = np.arange(len(positions))
+    nearest, common = waiting - 1, shared.copy()
+    while len(waiting := waiting[(common[waiting] > 0) & (positions[nearest[waiting]] > positions[waiting])]):
+        passed = nearest[waiting]
+        nearest[waiting], common[waiting] = nearest[passed], np.minimum(common[waiting], common[passed])
+    return common, np.where(common > 0, positions[nearest], -1)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from spend_outlook.llm import repeats
 from spend_outlook.llm.repeats import cut_repeats, remove_repeats, repeated_passages
-from tests.llm.corpus import edited, prose, rows_of, table, with_clashing_columns
+from tests.llm.corpus import edited, folder_of, prose, rows_of, table, with_clashing_columns
 
 
 def brute_force(texts, length, keep_first):
@@ -52,6 +52,22 @@ def test_spans_equal_those_of_counting_every_string(spark, keep_first, bucket_su
     assert [(row.kept, list(map(tuple, row.spans))) for row in cut] == list(brute_force(texts, 40, keep_first))
 
 
+@pytest.mark.parametrize(("bucket_suffixes", "min_bytes", "passage_bytes"), [(25, 70, 30), (10**6, 30, 70)])
+def test_one_search_serves_two_lengths(spark, tmp_path, monkeypatch, bucket_suffixes, min_bytes, passage_bytes):
+    monkeypatch.setattr(repeats, "_BUCKET_SUFFIXES", bucket_suffixes)
+    ending_or_zeros = ["q" * 35 + "\0" * zeros for zeros in (60, 0, 20, 60, 5)]
+    texts = [text and text.encode("ascii", "replace").decode() for text in hard_texts()] + ending_or_zeros
+    folder = folder_of(tmp_path, documents=table(spark, list(enumerate(texts))[::-1]))
+    report = sorted(repeated_passages(spark, folder, min_bytes, passage_bytes).collect())
+
+    assert [(row.kept_sha256, row.n_spans) for row in report] == [
+        (hashlib.sha256(kept).hexdigest(), len(spans)) for kept, spans in brute_force(texts, min_bytes, False)
+    ]
+    assert [row.text.encode() for row in report] == [kept for kept, _ in brute_force(texts, passage_bytes, True)]
+    outside_passages = [len(kept) for kept, _ in brute_force(texts, passage_bytes, False)]
+    assert [row.n_bytes - row.n_in_passages for row in report] == outside_passages
+
+
 def test_the_report_on_sample_documents(spark, small_tables):
     docs = pq.read_table(f"{small_tables}/documents.parquet").sort_by("doc_id").to_pydict()
     sizes = [len(text.encode()) for text in docs["text"]]
@@ -97,9 +113,14 @@ def test_longest_previous_factors(text):
         assert factor == 0 or (source < start and common(source, start) == factor)
 
 
-def test_a_large_pile_is_sorted_in_portions(monkeypatch):
+@pytest.mark.parametrize("shortest", [20, 12])
+def test_a_large_pile_is_sorted_in_portions(monkeypatch, shortest):
     monkeypatch.setattr(repeats, "_SORTED_BYTES", 200)
-    data = bytes(random.Random(0).choices(b"ab", [20, 1], k=3000))
-    for start, source in enumerate(repeats.earlier_matches(data, np.arange(len(data) - 19), 20)):
-        window = data[start : start + 20]
-        assert source == -1 if data.index(window) == start else 0 <= source < start and data.startswith(window, source)
+    data = bytes(random.Random(0).choices(b"\0b", [20, 1], k=3000))
+    suffixes = [data[start : start + 20] for start in range(len(data) - shortest + 1)]
+    starts, sizes = np.arange(len(suffixes)), np.array(list(map(len, suffixes)))
+    earlier, anywhere = repeats.match_lengths(data + bytes(20), starts, sizes, shortest, 20)
+    for start, suffix in enumerate(suffixes):
+        heads = [suffix[:size] for size in range(shortest, len(suffix) + 1)]
+        assert earlier[start] == max((len(head) for head in heads if data.index(head) < start), default=0)
+        assert anywhere[start] == max((len(head) for head in heads if data.index(head) < data.rindex(head)), default=0)
