@@ -50,6 +50,16 @@ def test_groups_equal_those_of_all_pairs(spark, limits):
     assert rows_of(near_duplicate_groups(table(spark, list(enumerate(texts))), **limits)) == brute_force(texts)
 
 
+def test_recall_on_thousands_of_pairs_exactly_at_the_threshold(spark):
+    # The pairs share 75 and 74 shingles of 100 in turn, and no word with any other pair.
+    rows, expected = [], []
+    for pair in range(6000):
+        words, is_alike = [f"p{pair}w{i}" for i in range(104)], pair % 2 == 0
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[: 79 if is_alike else 78]))]
+        expected += [(2 * pair, 2 * pair), (2 * pair + 1, 2 * pair if is_alike else 2 * pair + 1)]
+    assert rows_of(near_duplicate_groups(table(spark, rows)), "doc_id", "component_id") == expected
+
+
 def test_the_tiles_alone_find_every_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_central_pairs", lambda _: table(spark, [], "visitor LONG, resident LONG"))
     texts = hard_texts()

@@ -97,6 +97,19 @@ def test_odd_rows_keep_their_columns_and_valid_texts(spark):
     assert rows_of(cleaned, "doc_id", "text", "spans") == [(*row, "extra") for row in expected]
 
 
+def test_the_report_on_odd_rows(spark, tmp_path):
+    passage = "a passage that is here more than once"
+    rows = [(1, passage), (1, passage), (2, None), (3, ""), (None, f"{passage}!")]
+    folder = folder_of(tmp_path, documents=with_clashing_columns(table(spark, rows)))
+    report = repeated_passages(spark, folder, min_bytes=38, passage_bytes=37)
+    assert rows_of(report, "doc_id", "n_bytes", "n_removed", "text", "n_cut", "n_in_passages") == [
+        *[(1, 37, 0, passage, 0, 37)] * 2,
+        (2, 0, 0, "", 0, 0),
+        (3, 0, 0, "", 0, 0),
+        (None, 38, 0, "!", 37, 37),
+    ]
+
+
 def test_no_documents(spark):
     assert cut_repeats(table(spark, [])).collect() == []
 
