@@ -6,7 +6,7 @@ digest reveals it, and taking that digest out of its other cells reveals more. I
 differ in too much for the sketch, and both are sketched again with more cells (Eppstein, Goodrich, Uyeda and Varghese,
 "What's the Difference?", 2011).
 
-Everything is an array expression on one row, so there is no shuffle and no Python on the executors.
+Sketching and peeling are array expressions on one row, so they need no shuffle and no Python on the executors.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ _SWEEPS = 64
 
 _CELLS = "array<struct<count:int,digest:bigint,checksum:bigint>>"
 
+# What names a row. These stay separate columns: with one struct as the key, each join shuffles the texts again.
+_KEY = ["has_id", "id", "version"]
+
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document, and its number of distinct paragraphs."""
@@ -42,21 +45,23 @@ def with_successor(docs: DataFrame, opening_chars: Column) -> DataFrame:
     read whole, other columns are ignored, and an empty table stays empty.
     """
     spark, path = docs.sparkSession, scratch_folder(docs.sparkSession, "order")
-    key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(key, "text")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.isnotnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.xxhash64(text), text)
+    texts = texts.toDF(*_KEY, "text")
 
     # Only the keys are sorted. Each distinct text is then shuffled once, to meet the rows that it follows or is.
-    texts.select("key", opening_chars.cast("int").alias("chars")).write.parquet(path)
-    numbered, count = number_rows(spark.read.parquet(path), [F.desc("key")], "number")
+    texts.select(*_KEY, opening_chars.cast("int").alias("chars")).write.parquet(path)
+    numbered, count = number_rows(spark.read.parquet(path), [F.desc(name) for name in _KEY], "number")
     next_number = F.col("number") % max(count, 1) + 1
-    owners = numbered.select(F.col("key").alias("owner"), "chars", next_number.alias("number"))
-    successors = numbered.select("key", "number").join(owners, "number")
+    owners = numbered.select(F.struct(*_KEY).alias("owner"), "chars", next_number.alias("number"))
+    successors = numbered.select(*_KEY, "number").join(owners, "number")
 
-    distinct = texts.dropDuplicates(["key"])
-    following = with_fingerprint(distinct.join(successors, "key"), name="next_sketch").select(
-        F.col("owner").alias("key"), "next_sketch", F.left("text", "chars").alias("next_opening")
+    distinct = texts.dropDuplicates(_KEY)
+    following = with_fingerprint(distinct.join(successors, _KEY), name="next_sketch").select(
+        "owner.*", "next_sketch", F.left("text", "chars").alias("next_opening")
     )
-    return distinct.join(following, "key").select("key.doc_id", "text", "next_sketch", "next_opening")
+    doc_id = F.when(F.col("has_id"), F.col("id")).alias("doc_id")
+    return distinct.join(following, _KEY).select(doc_id, "text", "next_sketch", "next_opening")
 
 
 def compare_versions(rows: DataFrame) -> DataFrame:

@@ -91,6 +91,15 @@ def test_different_texts_of_one_id_each_follow_one_row(spark):
     assert with_successor(table(spark, []), F.lit(1)).collect() == []
 
 
+def test_pairing_shuffles_the_texts_once(spark, small_tables, large_tables):
+    paired = with_successor(spark.read.parquet(f"{small_tables}/documents.parquet"), F.lit(10))
+    paired.collect()
+    plan = paired._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    # One exchange each for the texts, the keys of their successors, and what those hand over.
+    assert plan.count("- Exchange hashpartitioning(has_id") == 3
+    assert plan.count("FileScan") == 1
+
+
 def test_a_difference_that_no_sketch_can_hold_fails_instead_of_coming_out_in_part(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "_WIDTHS", [8])
     with pytest.raises(Exception, match="could not be peeled"):
