@@ -62,7 +62,7 @@ def build_trie(
     """
     spark, result, written = turns.sparkSession, scratch_folder(turns.sparkSession, "trie"), Observation()
     with temporary_folder(spark, "prefixes") as work:
-        visits = _visits(turns, ids, part_turns, f"{work}/turns")
+        visits = _visits(_numbered(turns, work), ids, part_turns)
         visits.observe(written, F.count("*").alias("visits")).write.parquet(f"{work}/visits")
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         shards = max(math.ceil(written.get["visits"] / shard_turns), _SHARDS_PER_TASK * tasks)
@@ -78,7 +78,7 @@ def build_trie(
         parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), each_salt())
         (
             nodes.join(parents, ["parent", "salt"], "left")
-            .join(_subtree_sums(visits, nodes), "node")
+            .join(_subtree_sums(visits, nodes, part_turns), "node")
             .join(_ends(visits), "node", "left")
             .fillna({"n_ends": 0, "ends_sha256": hashlib.sha256().hexdigest()})
             .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_AMOUNTS, "n_ends", "ends_sha256")
@@ -87,12 +87,30 @@ def build_trie(
     return spark.read.parquet(result)
 
 
-def _visits(turns: DataFrame, ids: DataFrame | None, part_turns: int, path: str) -> DataFrame:
+def _numbered(turns: DataFrame, work: str) -> DataFrame:
+    """Each turn's conv_id and ``position``, with the ``digest`` and the ``chars`` that stand for its text from here on.
+
+    Texts are digested where they are read. Only those that have to settle a tie are read again, and join the sort.
+    """
+    spark, place = turns.sparkSession, ["conv_id", "turn", "role"]
+    kept = {"digest": turn_digest(F.col("role"), F.col("text")), "chars": F.length("text").cast("long")}
+    said = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").dropna(subset="conv_id")
+    said = said.fillna("", ["role", "text"]).withColumns(kept)
+    said.drop("text").write.parquet(f"{work}/digests")
+    digests = spark.read.parquet(f"{work}/digests")
+
+    content = F.xxhash64("digest")
+    places = digests.groupBy(*place).agg((F.min(content) != F.max(content)).alias("is_tied"))
+    places.where(F.col("is_tied")).select(F.struct(*place).alias("tie")).write.parquet(f"{work}/ties")
+    ties, is_tied = spark.read.parquet(f"{work}/ties"), F.struct(*place) == F.col("tie")
+    tied = said.limit(0) if ties.isEmpty() else said.join(ties, is_tied, "left_semi")
+    sortable = tied.unionByName(digests.join(ties, is_tied, "left_anti"), allowMissingColumns=True)
+    return number_turns(sortable, ["turn", "role", "text"], list(kept), f"{work}/turns")
+
+
+def _visits(numbered: DataFrame, ids: DataFrame | None, part_turns: int) -> DataFrame:
     """A row for each conversation at each ``node`` on its way: its ``depth``, ``parent`` and last text's ``chars``."""
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
-    said = turns.select(conv_id, "turn", "role", "text").dropna(subset="conv_id").fillna("", ["role", "text"])
-    kept = [turn_digest(F.col("role"), F.col("text")).alias("digest"), F.length("text").cast("long").alias("chars")]
-    numbered = number_turns(said, ["turn", "role", "text"], kept, path)
     below_root = with_prefix_hashes(numbered, part_turns).drop("digest")
     below_root = below_root.withColumnsRenamed({"position": "depth", "through": "node", "before": "parent"})
 
@@ -120,17 +138,19 @@ def _nodes(visits: DataFrame) -> DataFrame:
     )
 
 
-def _subtree_sums(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+def _subtree_sums(visits: DataFrame, nodes: DataFrame, part_turns: int) -> DataFrame:
     """Each node's ``n_leaves`` and ``saved_tokens``."""
     is_leaf, saved = (F.col("n_children") == 0).cast("long"), (F.col("n_convs") - 1) * F.col("chars")
     own = nodes.select("conv_id", "depth", is_leaf.alias("n_leaves"), saved.alias("saved_tokens"))
     carrying = visits.join(own, ["conv_id", "depth"], "left").fillna(0, _AMOUNTS)
 
     # What a conversation carries in its later parts, which lie in other shards, is handed to this part's last node.
+    # Nothing above the end of the first part has a share in that, which spares all but the longest conversations.
     later = Window.partitionBy("conv_id").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
     last_visit = [F.max_by(name, "depth").alias(name) for name in ("node", "parent", "chars", "depth")]
     handed_up = (
-        carrying.groupBy("conv_id", "part", "shard")
+        carrying.where(F.col("depth") >= part_turns - 1)
+        .groupBy("conv_id", "part", "shard")
         .agg(*last_visit, *_sums())
         .withColumns({name: F.sum(name).over(later) for name in _AMOUNTS})
         .dropna(subset=_AMOUNTS)

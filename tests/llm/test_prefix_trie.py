@@ -10,7 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from spend_outlook.llm import prefix_trie
 from spend_outlook.llm.prefix_trie import NodeTable, PerfectHash, build_trie, conversation_trie
+from spend_outlook.llm.turns import number_turns
 from tests.llm.corpus import folder_of, in_order, rows_of, table, with_clashing_columns
 
 COLUMNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -58,6 +60,20 @@ def test_the_nodes_equal_those_of_a_plain_trie_whatever_the_shards_and_parts(spa
     assert rows_of(trie) == in_order(plain_trie({**logs_of(rows), 9: [], -10: []}))
 
 
+def test_only_texts_that_settle_a_tie_are_sorted(spark, monkeypatch):
+    sorted_texts = []
+
+    def recording(turns, *arguments):
+        sorted_texts.extend(row.text for row in turns.dropna(subset="text").collect())
+        return number_turns(turns, *arguments)
+
+    monkeypatch.setattr(prefix_trie, "number_turns", recording)
+    rows = [(1, None, "u", "b"), (1, None, "u", "a"), (1, 1, "u", "twice"), (1, 1, "u", "twice"), (1, 1, "a", "other")]
+    rows += [(2, 0, "u", "a"), (2, 1, "u", "b")]
+    assert rows_of(build_trie(table(spark, rows, COLUMNS), part_turns=1)) == in_order(plain_trie(logs_of(rows)))
+    assert sorted(sorted_texts) == ["a", "b"]
+
+
 def test_no_conversations(spark, tmp_path):
     assert conversation_trie(spark, folder_of(tmp_path, conversations=table(spark, [], COLUMNS))).collect() == []
 
