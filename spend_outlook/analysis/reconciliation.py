@@ -5,9 +5,14 @@ own forecasts so that they, and their sums per receiving unit, stay as close as
 none is negative. Closeness is a sum of squared changes, each divided by the size of its series, so a gap is shared out
 in proportion to size (Wickramasuriya, Turlach and Hyndman, "Optimal non-negative forecast reconciliation", 2020).
 
-The hierarchy need not be a tree, so the optimum is found by projected gradient steps with Nesterov's momentum. No
-matrix is built: a step is one roll-up and one join back down, for all providers and months at once. The number of
-steps depends on how many units lie above a unit, and not on the size of the hierarchy.
+The hierarchy need not be a tree, so the optimum is found by projected gradient steps with momentum. No matrix is built:
+a step is one roll-up and one join back down, for all providers and months at once. The number of steps depends on how
+many units lie above a unit, and not on the size of the hierarchy.
+
+Steps are bold at first: each member has the momentum and overshoot that would be best if all were as deep as it is (Kim
+and Fessler, "Adaptive Restart of the Optimized Gradient Method for Convex Optimization", 2018), so a few deep branches
+don't slow the rest. That is not certain to converge. A provider that falls behind the pace of Nesterov's method, which
+is, goes on by that method.
 """
 
 import logging
@@ -196,7 +201,8 @@ class _Search:
         state = self._stored(start, ["member"], "step-0")
         facts = collect_providers(state.groupBy("csp").agg(F.sum("size").alias("size"), F.max("pulls").alias("pulls")))
         # The most pulls on any member bound the condition number of its provider's problem.
-        momenta = {provider.csp: 1 - 2 / (math.sqrt(provider.pulls) + 1) for provider in facts}
+        conditions = {provider.csp: provider.pulls for provider in facts}
+        momenta: dict[str, float | None] = dict.fromkeys(conditions)
         goals = {provider.csp: _NOISE**2 * provider.size for provider in facts}
 
         settled = state.limit(0)
@@ -208,14 +214,21 @@ class _Search:
             if not all(map(math.isfinite, residuals.values())):
                 raise SpendOutlookError("The forecasts can't be reconciled, because their changes are not finite")
             if step == 1:
-                goals = {csp: max(goal, tolerance**2 * residuals[csp]) for csp, goal in goals.items()}
+                first = residuals
+                goals = {csp: max(goal, tolerance**2 * first[csp]) for csp, goal in goals.items()}
+            for csp, residual in residuals.items():
+                if residual > first[csp] * (1 - 1 / math.sqrt(conditions[csp])) ** (step - 1):
+                    momenta[csp] = 1 - 2 / (math.sqrt(conditions[csp]) + 1)
             momenta = {csp: momentum for csp, momentum in momenta.items() if residuals[csp] > goals[csp]}
             if len(momenta) < len(residuals):
                 is_open = F.col("csp").isin(list(momenta))
                 settled, state = settled.union(state.where(~is_open)), state.where(is_open)
 
-    def _step(self, state: DataFrame, momenta: dict[str, float], name: str) -> tuple[DataFrame, dict[str, float]]:
-        """The next state, and each provider's squared residual, which is added up as that state is written."""
+    def _step(self, state: DataFrame, momenta: dict[str, float | None], name: str) -> tuple[DataFrame, dict]:
+        """The next state, and each provider's squared residual, which is added up as that state is written.
+
+        ``momenta`` has the open providers: with Nesterov's momentum, or with none for as long as their steps are bold.
+        """
         formulas = self._formulas
         from_above = (
             self.sums(state, "ahead")
@@ -244,24 +257,38 @@ def _step_formulas() -> dict[str, Column]:
     """The columns that a step works out, by name.
 
     It starts from ``ahead``, the last result carried on by its momentum. There, each root pulls its members back by
-    the relative ``excess`` of their sum.
+    the relative ``excess`` of their sum. A member whose provider has no ``momentum`` takes a bold step.
     """
 
     def stepped(ahead: Column, month: Column) -> Column:
         pull = ahead - F.col("forecast")[month] + F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
         return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
 
+    bold_momentum, bold_overshoot = _bold_step(F.col("pulls"))
+    momentum = F.coalesce("momentum", bold_momentum)
+    overshoot = F.when(F.col("momentum").isNull(), bold_overshoot).otherwise(0.0)
+
+    def carried_on(new: Column, month: Column) -> Column:
+        return new + (new - F.col("reconciled")[month]) * momentum + (new - F.col("ahead")[month]) * overshoot
+
     squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
     formulas = {
         "excess": F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size")),
         "stepped": F.transform("ahead", stepped),
         "reconciled": F.col("stepped"),
-        "ahead": F.zip_with("stepped", "reconciled", lambda new, old: new + (new - old) * F.col("momentum")),
+        "ahead": F.transform("stepped", carried_on),
         "residual": squared_step * F.col("pulls") / F.col("size"),
     }
     return {name: formula.alias(name) for name, formula in formulas.items()}
 
 
+def _bold_step(pulls: Column) -> tuple[Column, Column]:
+    """The momentum and the overshoot that settle a least-squares problem fastest, if this is its condition number."""
+    share = 1 / pulls
+    overshoot = (2 + share - F.sqrt(share * (share + 8))) / 2
+    return overshoot / (2 + share - overshoot), overshoot
+
+
 def _each_below(limit: Column, name: str) -> Column:
     """Generator: a row for each number from 0 up to just below the limit."""
     return F.explode(F.sequence(F.lit(0), limit - 1)).alias(name)

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spend_outlook.analysis import reconciliation
 from spend_outlook.analysis.reconciliation import forecast_reconciled
@@ -80,6 +81,17 @@ def test_forecasts_that_add_up_already_are_left_alone(spark, tmp_path, costs):
     assert all(row.reconciled_forecast == pytest.approx(row.base_forecast) for row in rows)
 
 
+def test_bold_steps_that_would_diverge_give_way_to_safe_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reconciliation, "_bold_step", lambda pulls: (F.lit(5.0), F.lit(5.0)))
+    rows = [("AWS", 1, "Own", [10.0]), ("AWS", 2, "Own", [10.0]), ("AWS", 5, "Own", [7.0])]
+    rows += [("AWS", 3, "BU Level", [40.0]), ("AWS", 4, "BU Level", [1.0])]
+    base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
+    found = reconciliation.reconcile(base, frame(spark, [(3, 1), (3, 2), (4, 1)], HIERARCHY), 1, 1e-2, str(tmp_path))
+    # The least of (a - 10)² + (b - 10)² + (a + b - 40)² / 2 + (a - 1)² is at a = 9 and b = 17. Unit 5 has no root.
+    expected = {1: 9, 2: 17, 3: 26, 4: 9, 5: 7}
+    assert {row.bu_id: row.reconciled[0] for row in found.collect()} == pytest.approx(expected, abs=0.1)
+
+
 def test_a_forecast_that_is_not_finite_stops_the_search(spark, tmp_path):
     rows = [("AWS", 1, "Own", [float("nan")]), ("AWS", 2, "BU Level", [5.0])]
     base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
