@@ -9,6 +9,7 @@ usual recurrence (Hyndman, Koehler, Ord and Snyder, *Forecasting with Exponentia
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,17 +116,23 @@ def damped_log_forecast(values: Column, settings: ForecastSettings) -> Column:
     return F.transform(on_log_scale, lambda value: F.expm1(value))
 
 
-# Fitting packed series
+# Fitting packed series. Building the formulas takes thousands of calls into the JVM, so it is done once for each set of
+# settings, and not again for every customer, batch or query.
 
 
 def with_damped_forecast(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
     """Add the damped ``forecast``, the ``recent_mean``, and whether the former ``is_collapsed`` far below it."""
+    forecast, recent, is_collapsed = _damped_formulas(settings)
+    return series.withColumns({"forecast": forecast, "recent_mean": recent}).withColumn("is_collapsed", is_collapsed)
+
+
+@lru_cache
+def _damped_formulas(settings: ForecastSettings) -> tuple[Column, Column, Column]:
     spend, forecast, recent = F.col("spend"), F.col("forecast"), F.col("recent_mean")
     mean_falls = array_mean(forecast) < recent * settings.collapse_mean_share
     falls = mean_falls | (F.array_min(forecast) < recent * settings.collapse_min_share)
-    return series.withColumns(
-        {"forecast": damped_forecast(spend, settings), "recent_mean": recent_mean(spend, settings)}
-    ).withColumn("is_collapsed", falls if settings.refit_when_idle else (recent > 0) & falls)
+    is_collapsed = falls if settings.refit_when_idle else (recent > 0) & falls
+    return damped_forecast(spend, settings), recent_mean(spend, settings), is_collapsed
 
 
 def with_guarded_forecast(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
@@ -133,15 +140,17 @@ def with_guarded_forecast(series: DataFrame, settings: ForecastSettings = STANDA
 
     The ``floor_value`` is a sliver of current spend, or 0 if the series winds down.
     """
+    floor, forecast = _guarded_formulas(settings)
+    return with_damped_forecast(series, settings).withColumn("floor_value", floor).withColumn("forecast", forecast)
+
+
+@lru_cache
+def _guarded_formulas(settings: ForecastSettings) -> tuple[Column, Column]:
     spend, recent, is_collapsed = F.col("spend"), F.col("recent_mean"), F.col("is_collapsed")
     sliver = F.greatest(F.element_at(spend, -1) * settings.floor_last_share, recent * settings.floor_recent_share)
     floor = F.when(is_winding_down(spend, recent, settings), 0.0).otherwise(sliver)
     refit = F.transform(damped_log_forecast(spend, settings), lambda value: F.greatest(value, "floor_value"))
-    return (
-        with_damped_forecast(series, settings)
-        .withColumn("floor_value", F.when(is_collapsed, floor))
-        .withColumn("forecast", F.when(is_collapsed, refit).otherwise(F.col("forecast")))
-    )
+    return F.when(is_collapsed, floor), F.when(is_collapsed, refit).otherwise(F.col("forecast"))
 
 
 def with_routed_forecast(cleaned: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
@@ -150,6 +159,13 @@ def with_routed_forecast(cleaned: DataFrame, settings: ForecastSettings = STANDA
     The choice is an expression on the series' row. Filtering once per model and uniting the results would
     compute the input once per model, too.
     """
+    model, forecast = _routed_formulas(settings)
+    routed = with_guarded_forecast(cleaned, settings).withColumn("model", model).withColumn("forecast", forecast)
+    return routed.drop("recent_mean", "is_collapsed", "floor_value")
+
+
+@lru_cache
+def _routed_formulas(settings: ForecastSettings) -> tuple[Column, Column]:
     spend, observed = F.col("spend"), F.col("observed_months")
     model = (
         F.when(observed < settings.min_history, F.when(observed == 1, "flat").otherwise("linear"))
@@ -163,12 +179,7 @@ def with_routed_forecast(cleaned: DataFrame, settings: ForecastSettings = STANDA
         .when(F.col("model") == "zero", F.array_repeat(F.lit(0.0), settings.horizon))
         .otherwise(F.col("forecast"))
     )
-    return (
-        with_guarded_forecast(cleaned, settings)
-        .withColumn("model", model)
-        .withColumn("forecast", forecast)
-        .drop("recent_mean", "is_collapsed", "floor_value")
-    )
+    return model, forecast
 
 
 def fit_series(monthly: DataFrame, keys: Sequence[str] = SERIES, settings: ForecastSettings = STANDARD) -> DataFrame:
@@ -266,8 +277,7 @@ def forecast_linear(spark: SparkSession, tables: Source, open_month: str = OPEN_
 def forecast_damped(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Twelve months of each long series under the additive damped trend. Values may be negative."""
     charges = read_costs(spark, tables)
-    series = own_series(charges, open_month, STANDARD.min_history)
-    fitted = series.withColumn("forecast", damped_forecast(F.col("spend"), STANDARD))
+    fitted = with_damped_forecast(own_series(charges, open_month, STANDARD.min_history))
     return horizon_rows(fitted).select(*_STEP, "forecast")
 
 

@@ -19,6 +19,7 @@ A *packed* series is one row with its key columns and these:
 """
 
 from collections.abc import Sequence
+from functools import cache, lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ def pack_series(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         .groupBy(*reversed(keys))
         .agg(F.sort_array(F.collect_list(F.struct("number", "cost"))).alias("points"))
     )
+    columns, spend = _packing_formulas()
+    return gathered.select(*keys, *columns).withColumn("spend", spend)
+
+
+@cache
+def _packing_formulas() -> tuple[tuple[Column, ...], Column]:
+    """The columns that follow from a series' sorted ``points``, and the spend that follows from those."""
     points = F.col("points")
     first, last = points[0]["number"], F.element_at(points, -1)["number"]
 
@@ -59,15 +67,15 @@ def pack_series(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
         return F.concat(F.array_repeat(F.lit(None).cast("double"), gap), F.array(point["cost"]))
 
     padded = F.flatten(F.transform(points, with_gap_before))
-    return gathered.select(
-        *keys,
+    columns = (
         numbered_month(first).alias("first_month"),
         numbered_month(last).alias("last_month"),
         points["number"].alias("month_numbers"),
         F.size(points).alias("observed_months"),
         (last - first + 1).alias("filled_months"),
         F.when(last - first < F.size(points), points["cost"]).otherwise(padded).alias("billed"),
-    ).withColumn("spend", F.transform("billed", lambda amount: F.greatest(amount, F.lit(0.0))))
+    )
+    return columns, F.transform("billed", lambda amount: F.greatest(amount, F.lit(0.0)))
 
 
 def own_series(charges: DataFrame, open_month: str, min_months: int = 1) -> DataFrame:
@@ -113,9 +121,13 @@ def within_fences(values: Column, box: Column, fence_width: float) -> Column:
 
 def clip_long_series(series: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
     """Limit the outliers in the ``spend`` of long series. Short ones have too few values to tell."""
+    return series.withColumn("spend", _clipping_formula(settings))
+
+
+@lru_cache
+def _clipping_formula(settings: ForecastSettings) -> Column:
     spend, is_long = F.col("spend"), F.col("observed_months") >= settings.min_history
-    clipped = within_fences(spend, quartiles(spend), settings.fence_width)
-    return series.withColumn("spend", F.when(is_long, clipped).otherwise(spend))
+    return F.when(is_long, within_fences(spend, quartiles(spend), settings.fence_width)).otherwise(spend)
 
 
 def recent_mean(values: Column, settings: ForecastSettings) -> Column:
