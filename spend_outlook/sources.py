@@ -7,7 +7,7 @@ numeric type, and fails on a missing column instead of reading it as null.
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from spend_outlook.errors import SettingsError
 from spend_outlook.providers import is_provider
 from spend_outlook.schemas import BY_TABLE, COST_COLUMNS, conform
 from spend_outlook.settings import Catalog, Database, Source, provider_name
-from spend_outlook.storage import VersionedFolder, exists, is_file
+from spend_outlook.storage import VersionedFolder, exists, file_stamp, is_file
 
 # How many rows go to or from a database at a time.
 ROWS_PER_EXCHANGE = "10000"
@@ -104,15 +104,15 @@ def _stored_parts(spark: SparkSession, path: str, declared: StructType) -> list[
     type. Here one footer is read for each write that has added files, however many it added.
     """
     if is_file(spark, path):
-        return [spark.read.parquet(path)]
+        return [spark.read.schema(_file_schema(spark, path, file_stamp(spark, path))).parquet(_literal(path))]
     listing = spark.read.schema(declared).option("recursiveFileLookup", True).parquet(path)
     addresses, writes, alike = listing.inputFiles(), defaultdict(list), defaultdict(list)
     for address in addresses:
-        file = _WILDCARD.sub(r"\\\g<0>", unquote(address))
+        file = unquote(address)
         write_id = _WRITE_ID.search(file)
         writes[write_id[0] if write_id else _TASK_NUMBER.sub("", file)].append(file)
     for files in writes.values():
-        alike[spark.read.parquet(files[0]).schema.toNullable()] += files
+        alike[_file_schema(spark, min(files), file_stamp(spark, min(files)))] += map(_literal, files)
 
     is_ordinary = all(_PLACE_IN_TABLE.sub("", unquote(address)).endswith(path.rstrip("/")) for address in addresses)
     if is_ordinary and len(alike) <= 1:
@@ -121,6 +121,17 @@ def _stored_parts(spark: SparkSession, path: str, declared: StructType) -> list[
     return [spark.read.schema(schema).option("basePath", path).parquet(*files) for schema, files in alike.items()]
 
 
+@lru_cache(maxsize=4096)
+def _file_schema(spark: SparkSession, file: str, stamp: tuple[int, int]) -> StructType:
+    """The columns of one file. Reading them takes a Spark job, so they are remembered until its ``stamp`` changes."""
+    return spark.read.parquet(_literal(file)).schema.toNullable()
+
+
+def _literal(file: str) -> str:
+    """A file's path in a form that Spark does not take for a pattern."""
+    return _WILDCARD.sub(r"\\\g<0>", file)
+
+
 # Databases
 
 

@@ -164,6 +164,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length and time of change, which tell it from whatever was at its path before."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make an empty folder, unless there is one."""
     file_system, location = _locate(spark, path)
