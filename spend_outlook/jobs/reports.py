@@ -4,16 +4,20 @@ Customer and provider may be named in any case. Each reader fails on an unknown
 never been published.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis.published import dated_rows
 from spend_outlook.columns import months_apart
 from spend_outlook.errors import NoRowsError
-from spend_outlook.jobs.tables import open_published
+from spend_outlook.jobs.tables import PublishedFolder, open_published
+from spend_outlook.providers import is_provider
 from spend_outlook.ranking import number_rows
-from spend_outlook.settings import Customer, Customers, provider_name
+from spend_outlook.settings import Catalog, Customer, Customers, Database, Source, provider_name
 from spend_outlook.sources import read_table
+from spend_outlook.storage import scratch_folder
 
 UNIT = "fo_business_unit_id"
 
@@ -198,22 +202,29 @@ def _plot() -> Column:
     )
 
 
-# The same readers on a folder of tables, whose published table is an ordinary one
+# The same readers on any source that holds the published table beside the units
+
+
+def _trial_customer(spark: SparkSession, tables: Source, provider: str) -> Customers:
+    """A customer with these tables. Of a DataFrame, the provider's rows are stored once, as reports reread them."""
+    if isinstance(tables, Mapping):
+        published, rows = scratch_folder(spark, "published"), read_table(spark, tables, "published_forecast")
+        PublishedFolder(spark, published).overwrite(rows.where(is_provider(provider)))
+    else:
+        published = tables if isinstance(tables, Catalog | Database) else f"{tables}/published_forecast.parquet"
+    return Customers([Customer("trial", tables, published)])
 
 
-def forecast_report(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+def forecast_report(spark: SparkSession, tables: Source, provider: str = "aws") -> DataFrame:
     """One provider's published history and forecast, named, typed and in order."""
-    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
-    return read_report(spark, customers, "trial", provider)
+    return read_report(spark, _trial_customer(spark, tables, provider), "trial", provider)
 
 
-def chart_series(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+def chart_series(spark: SparkSession, tables: Source, provider: str = "aws") -> DataFrame:
     """One provider's published rows as chart points: lines, shading, divider, labels and paging for every unit."""
-    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
-    return read_chart_table(spark, customers, "trial", provider)
+    return read_chart_table(spark, _trial_customer(spark, tables, provider), "trial", provider)
 
 
-def chart_images(spark: SparkSession, data_dir: str, provider: str = "aws") -> DataFrame:
+def chart_images(spark: SparkSession, tables: Source, provider: str = "aws") -> DataFrame:
     """One finished SVG chart for every published unit of a provider."""
-    customers = Customers([Customer("trial", data_dir, f"{data_dir}/published_forecast.parquet")])
-    return read_charts(spark, customers, "trial", provider)
+    return read_charts(spark, _trial_customer(spark, tables, provider), "trial", provider)

@@ -17,8 +17,10 @@ from spend_outlook import (
 )
 from spend_outlook.analysis.published import published_audit
 from spend_outlook.cli import main
-from spend_outlook.errors import SettingsError
+from spend_outlook.errors import NoRowsError, SettingsError
+from spend_outlook.jobs.reports import forecast_report
 from spend_outlook.jobs.tables import PublishedFolder
+from spend_outlook.sources import read_table
 from tests.samples import OPEN_MONTH, PUBLISHED, bag, frame, plan_of
 
 OPTIONS = RunOptions(OPEN_MONTH)
@@ -53,6 +55,20 @@ def test_the_audit_sees_what_the_run_has_just_published_and_changes_nothing(spar
     assert sorted(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("kind", ["frames", "catalog"])
+def test_a_report_needs_no_folder(spark, company, kind):
+    tables = {table: read_table(spark, company, table) for table in ("business_units", "published_forecast")}
+    if kind == "catalog":
+        names = {table: f"{table}_{uuid4().hex}" for table in tables}
+        for table, rows in tables.items():
+            rows.write.saveAsTable(names[table])
+        tables = Catalog("default", names)
+    expected = [(1, 10, "Engineering", "202312", 2.0, False, date(2023, 12, 1))]
+    assert bag(forecast_report(spark, tables, "gcp")) == bag(expected)
+    with pytest.raises(NoRowsError):
+        forecast_report(spark, tables, "azure")
+
+
 @pytest.mark.parametrize(("name", "message"), [("nobody", "Unknown customer"), ("acme", "no table published_forecast")])
 def test_an_unknown_customer_and_a_missing_table_fail(spark, company, tmp_path, name, message):
     with pytest.raises(SettingsError, match=message):
