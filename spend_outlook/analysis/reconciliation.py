@@ -268,15 +268,16 @@ def _step_formulas() -> dict[str, Column]:
     momentum = F.coalesce("momentum", bold_momentum)
     overshoot = F.when(F.col("momentum").isNull(), bold_overshoot).otherwise(0.0)
 
-    def carried_on(new: Column, month: Column) -> Column:
-        return new + (new - F.col("reconciled")[month]) * momentum + (new - F.col("ahead")[month]) * overshoot
+    # The arrays are passed in, because within a lambda Spark would take ``reconciled`` for the step's new column.
+    def carried_on(month: Column) -> Column:
+        return month.stepped + (month.stepped - month.reconciled) * momentum + (month.stepped - month.ahead) * overshoot
 
     squared_step = array_sum(F.zip_with("stepped", "ahead", lambda new, old: (new - old) * (new - old)))
     formulas = {
         "excess": F.zip_with("ahead", "forecast", lambda ahead, forecast: (ahead - forecast) / F.col("root_size")),
         "stepped": F.transform("ahead", stepped),
         "reconciled": F.col("stepped"),
-        "ahead": F.transform("stepped", carried_on),
+        "ahead": F.transform(F.arrays_zip("stepped", "reconciled", "ahead"), carried_on),
         "residual": squared_step * F.col("pulls") / F.col("size"),
     }
     return {name: formula.alias(name) for name, formula in formulas.items()}

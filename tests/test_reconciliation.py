@@ -81,6 +81,15 @@ def test_forecasts_that_add_up_already_are_left_alone(spark, tmp_path, costs):
     assert all(row.reconciled_forecast == pytest.approx(row.base_forecast) for row in rows)
 
 
+def test_a_bold_step_is_carried_on_by_both_its_momentum_and_its_overshoot(spark, tmp_path):
+    rows = [("AWS", 1, "Own", [10.0]), ("AWS", 2, "BU Level", [20.0])]
+    base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
+    reconciliation.reconcile(base, frame(spark, [(2, 1)], HIERARCHY), 1, 1.0, str(tmp_path))
+    # The member moves from 10 to 15. With two pulls, its momentum is 0.0961 and its overshoot 0.2192.
+    (member,) = spark.read.parquet(f"{tmp_path}/step-1").collect()
+    assert member.reconciled + member.ahead == pytest.approx([15, 15 + 5 * (0.0961 + 0.2192)], abs=1e-3)
+
+
 def test_bold_steps_that_would_diverge_give_way_to_safe_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(reconciliation, "_bold_step", lambda pulls: (F.lit(5.0), F.lit(5.0)))
     rows = [("AWS", 1, "Own", [10.0]), ("AWS", 2, "Own", [10.0]), ("AWS", 5, "Own", [7.0])]
