@@ -19,7 +19,7 @@ import logging
 import math
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spend_outlook.analysis.models import fit_series, horizon_rows, with_routed_forecast
@@ -39,7 +39,7 @@ log = logging.getLogger(__name__)
 _LEAST_SIZE = 0.01
 
 # The links of a root with more members than this are salted, so that they spread over several tasks.
-_MEMBERS_PER_SALT, _MOST_SALTS = 100_000, 1024
+_MEMBERS_PER_SALT = 100_000
 
 # A series has several links, and each carries a year's forecast. That is about as much work as this many plain rows.
 _ROWS_PER_SERIES = 10
@@ -52,8 +52,11 @@ _PLANNED_JOINS = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.legacy.bucketedTableScan.outputOrdering": True,
+    "spark.sql.requireAllClusterKeysForCoPartition": False,
 }
 
+_MEMBER = ["family", "member"]
+
 
 def forecast_bottom_up(spark: SparkSession, tables: Source, open_month: str = OPEN_MONTH) -> DataFrame:
     """Each receiving unit's direct forecast beside the sum of its members' own forecasts for the same month."""
@@ -144,9 +147,9 @@ def reconcile(base: DataFrame, pairs: DataFrame, horizon: int, tolerance: float,
     links = to_units.union(members.join(companies, "csp").select(*link))
 
     buckets = bucket_count(spark, written.get["series"] * _ROWS_PER_SERIES)
-    search = _Search(series, links, horizon, buckets, work)
-    own = search.least_change(members, tolerance)
-    roots = search.sums(own, "reconciled")
+    search = _Search(series, members, links, horizon, buckets, work)
+    own = search.least_change(tolerance)
+    roots = search.roots_of(own)
     company_sums = roots.where(level == "TOTAL").select("csp", "reconciled")
     columns = [*SERIES, "level", "forecast", "reconciled"]
     return (
@@ -161,45 +164,77 @@ class _Search:
 
     Every table that a step joins is stored in buckets by that join's key, the links once for each direction. So a step
     shuffles nothing but sums. It needs no planning by size either, and runs in a session that does without.
+
+    Few links need a shuffle at all. A root with a single member, such as a leaf that receives its own costs, is dealt
+    with in that member's row. Members that have all their other roots in common are a ``family``, which sends one sum
+    up and gets one back. What never changes about a member is stored once, apart from the state of each step.
     """
 
-    def __init__(self, series: DataFrame, links: DataFrame, horizon: int, buckets: int, work: str) -> None:
+    def __init__(
+        self, series: DataFrame, members: DataFrame, links: DataFrame, horizon: int, buckets: int, work: str
+    ) -> None:
         self._buckets, self._work, self._formulas = buckets, work, _step_formulas()
         self._summed = {
             name: F.array(*(F.sum(F.col(name)[month]) for month in range(horizon))).alias(name)
-            for name in ("ahead", "excess", "reconciled")
+            for name in ("ahead", "excess", "reconciled", "sole_forecast")
         }
         self._session = session_copy(series.sparkSession, {**_PLANNED_JOINS, "spark.sql.shuffle.partitions": buckets})
-        self._upward = self._stored(links, ["member"], "upward")
+        links = self._stored(links, ["member"], "links")
 
-        salts = F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts")
-        sizes = self._upward.groupBy("root").agg(F.sum("size").alias("root_size"), salts)
+        sizes = links.groupBy("root").agg(
+            F.sum("size").alias("root_size"),
+            F.ceil(F.count("*") / _MEMBERS_PER_SALT).alias("salts"),
+            F.when(F.count("*") == 1, F.min("member")).alias("sole_member"),
+        )
         self._roots = self._stored(sizes.join(series.withColumnRenamed("number", "root"), "root"), ["root"], "roots")
+        self._members = self._stored(self._in_families(members, links), ["family"], "members")
+
+        shared = self._members.where(F.col("member") == F.col("family")).select("family", F.inline("shared_roots"))
+        self._upward = self._stored(shared, ["family"], "upward")
+        salted = self._upward.select("family", "root", F.pmod(F.xxhash64("family"), F.col("salts")).alias("salt"))
+        by_salt = self._roots.select("csp", "root", "forecast", "root_size", _each_below(F.col("salts"), "salt"))
+        self._downward = self._stored(salted.join(by_salt, ["root", "salt"]), ["root", "salt"], "downward")
+
+    def _in_families(self, members: DataFrame, links: DataFrame) -> DataFrame:
+        """The members with their ``sole_roots``, their ``shared_roots``, and the first member of their ``family``."""
+        sole = self._roots.select("sole_member", "root", "forecast").toDF("member", "root", "sole_forecast").dropna()
+        alone = sole.groupBy("member").agg(F.collect_list("root").alias("sole_roots"), self._summed["sole_forecast"])
+
+        # A family is salted like the smallest of its roots, so even those of a flat hierarchy are of bounded size.
+        large = self._roots.where(F.col("salts") > 1).select("root", "salts")
+        listed = F.sort_array(F.collect_list(F.struct("root", "salts")))
+        alike = Window.partitionBy("shared_roots", F.pmod(F.xxhash64("member"), F.col("salts")))
+        families = (
+            links.join(sole, ["member", "root"], "left_anti")
+            .join(F.broadcast(large), "root", "left")
+            .fillna(1, ["salts"])
+            .groupBy("member")
+            .agg(listed.alias("shared_roots"), F.min("salts").alias("salts"))
+            .select("member", "shared_roots", F.min("member").over(alike).alias("family"))
+        )
 
-        # Telling the links of a large root how many salts it has is itself a join that must be spread, over slots.
-        slots = self._upward.select("csp", "member", "root", F.pmod(F.hash("member"), F.lit(_MOST_SALTS)).alias("slot"))
-        large = self._roots.where(F.col("salts") > 1).select("root", "salts", _each_below(F.lit(_MOST_SALTS), "slot"))
-        salt = F.coalesce(F.col("slot") % F.col("salts"), F.lit(0)).alias("salt")
-        salted = slots.join(large, ["root", "slot"], "left").select("csp", "member", "root", salt)
-        self._downward = self._stored(salted, ["root", "salt"], "downward")
-
-    def sums(self, members: DataFrame, name: str) -> DataFrame:
-        """The roots of these members, with the sum of their array ``name``."""
-        summed = members.join(self._upward, "member").groupBy("root").agg(self._summed[name])
-        return summed.join(self._roots, "root")
-
-    def least_change(self, members: DataFrame, tolerance: float) -> DataFrame:
-        """The members with their ``reconciled`` forecasts. Once a provider has settled, it is left out of the steps."""
         # A member is pulled back by its own change and by each sum that it is part of.
-        start = (
-            self._upward.groupBy("member")
-            .count()
-            .join(members, "member", "right")
-            .select(*members.columns, (F.coalesce("count", F.lit(0)) + 1).alias("pulls"))
-            .withColumns({"reconciled": F.col("forecast"), "ahead": F.col("forecast"), "residual": F.lit(0.0)})
-        )
-        state = self._stored(start, ["member"], "step-0")
-        facts = collect_providers(state.groupBy("csp").agg(F.sum("size").alias("size"), F.max("pulls").alias("pulls")))
+        sole_pulls, shared_pulls = (F.coalesce(F.array_size(name), F.lit(0)) for name in ("sole_roots", "shared_roots"))
+        pulls = {"sole_pulls": sole_pulls, "pulls": 1 + sole_pulls + shared_pulls}
+        joined = families.join(members, "member", "right").join(alone, "member", "left")
+        return joined.withColumns({"family": F.coalesce("family", "member"), **pulls})
+
+    def _sums(self, members: DataFrame, name: str) -> DataFrame:
+        """The shared roots of these members, with the sum of their array ``name``."""
+        families = members.groupBy("family").agg(self._summed[name])
+        return families.join(self._upward, "family").groupBy("root", "salts").agg(self._summed[name])
+
+    def roots_of(self, members: DataFrame) -> DataFrame:
+        """All roots of these members, with the sum of their ``reconciled`` forecasts."""
+        sole = members.select(F.explode("sole_roots").alias("root"), "reconciled")
+        return self._sums(members, "reconciled").drop("salts").union(sole).join(self._roots, "root")
+
+    def least_change(self, tolerance: float) -> DataFrame:
+        """The members with their ``reconciled`` forecasts. Once a provider has settled, it is left out of the steps."""
+        start = {"reconciled": F.col("forecast"), "ahead": F.col("forecast"), "residual": F.lit(0.0)}
+        state = self._members.withColumns(start).select("csp", *_MEMBER, *start)
+        providers = self._members.groupBy("csp")
+        facts = collect_providers(providers.agg(F.sum("size").alias("size"), F.max("pulls").alias("pulls")))
         # The most pulls on any member bound the condition number of its provider's problem.
         conditions = {provider.csp: provider.pulls for provider in facts}
         momenta: dict[str, float | None] = dict.fromkeys(conditions)
@@ -208,7 +243,7 @@ class _Search:
         settled = state.limit(0)
         for step in count(1):
             if not momenta:
-                return settled
+                return settled.select(*_MEMBER, "reconciled").join(self._members, _MEMBER)
             state, residuals = self._step(state, momenta, f"step-{step}")
             log.debug("Reconciling: squared residuals %s after %d steps", residuals, step)
             if not all(map(math.isfinite, residuals.values())):
@@ -231,21 +266,23 @@ class _Search:
         """
         formulas = self._formulas
         from_above = (
-            self.sums(state, "ahead")
-            .select("root", formulas["excess"], _each_below(F.col("salts"), "salt"))
+            self._sums(state, "ahead")
+            .select("root", "ahead", _each_below(F.col("salts"), "salt"))
             .join(self._downward.where(F.col("csp").isin(list(momenta))), ["root", "salt"])
-            .groupBy("member")
+            .select("family", formulas["excess"])
+            .groupBy("family")
             .agg(self._summed["excess"])
         )
         moved = (
             state.withColumn("momentum", F.create_map(*map(F.lit, chain(*momenta.items())))[F.col("csp")])
-            .join(from_above, "member", "left")
+            .join(self._members.drop("csp"), _MEMBER)
+            .join(from_above, "family", "left")
             .select("*", formulas["stepped"])
             .select(*(formulas.get(column, column) for column in state.columns))
         )
         written = Observation()
         sums = (F.sum(F.when(F.col("csp") == csp, F.col("residual"))).alias(str(i)) for i, csp in enumerate(momenta))
-        state = self._stored(moved.observe(written, *sums), ["member"], name)
+        state = self._stored(moved.observe(written, *sums), ["family"], name)
         seen = written.get
         return state, {csp: seen[str(i)] for i, csp in enumerate(momenta)}
 
@@ -261,7 +298,9 @@ def _step_formulas() -> dict[str, Column]:
     """
 
     def stepped(ahead: Column, month: Column) -> Column:
-        pull = ahead - F.col("forecast")[month] + F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
+        by_sole = F.col("sole_pulls") * ahead - F.coalesce(F.col("sole_forecast")[month], F.lit(0.0))
+        by_shared = F.col("size") * F.coalesce(F.col("excess")[month], F.lit(0.0))
+        pull = ahead - F.col("forecast")[month] + by_sole + by_shared
         return F.greatest(ahead - pull / F.col("pulls"), F.lit(0.0))
 
     bold_momentum, bold_overshoot = _bold_step(F.col("pulls"))

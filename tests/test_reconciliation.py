@@ -101,6 +101,22 @@ def test_bold_steps_that_would_diverge_give_way_to_safe_ones(spark, tmp_path, mo
     assert {row.bu_id: row.reconciled[0] for row in found.collect()} == pytest.approx(expected, abs=0.1)
 
 
+@pytest.mark.parametrize(("members_per_salt", "families"), [(100, 1), (10, 3)])
+def test_a_step_sends_one_sum_for_each_family_and_stores_no_forecast(
+    spark, tmp_path, monkeypatch, members_per_salt, families
+):
+    monkeypatch.setattr(reconciliation, "_MEMBERS_PER_SALT", members_per_salt)
+    rows = [("AWS", leaf, level, [spend]) for leaf in range(30) for level, spend in (("Own", 10.0), ("BU Level", 13.0))]
+    rows += [("AWS", 99, "BU Level", [30 * 19.0])]
+    base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
+    pairs = frame(spark, [(root, leaf) for leaf in range(30) for root in (leaf, 99)], HIERARCHY)
+    found = reconciliation.reconcile(base, pairs, 1, 1e-2, str(tmp_path))
+    # Each leaf settles at the mean of 10, 13 and 19.
+    assert sorted(row.reconciled[0] for row in found.collect()) == pytest.approx([14] * 60 + [30 * 14])
+    assert [spark.read.parquet(f"{tmp_path}/{links}").count() for links in ("upward", "downward")] == [families] * 2
+    assert "forecast" not in spark.read.parquet(f"{tmp_path}/step-1").columns
+
+
 def test_a_forecast_that_is_not_finite_stops_the_search(spark, tmp_path):
     rows = [("AWS", 1, "Own", [float("nan")]), ("AWS", 2, "BU Level", [5.0])]
     base = frame(spark, rows, "csp STRING, bu_id BIGINT, level STRING, forecast ARRAY<DOUBLE>")
