@@ -1,5 +1,7 @@
 """What the published table says: how far it reaches, whether it is sound, and where spend is heading."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from spend_outlook.sources import read_table
 _SERIES = ["csp", "fo_business_unit_id"]
 _MAIN_PROVIDERS = ["AWS", "AZURE", "GCP"]
 
+# Published rows compress to a few bytes each, so tasks that are cut by bytes would each hold many millions of groups.
+_ROWS_PER_TASK = 250_000
+
 
 def dated_rows(published: DataFrame) -> DataFrame:
     """The published rows with a valid month: ``csp`` in upper case, ``spend`` finite or null, and ``month`` a date."""
@@ -29,11 +34,18 @@ def budgets(published: DataFrame) -> DataFrame:
 
 
 def _settled_values(published: DataFrame) -> DataFrame:
-    """One ``spend`` per series and month, where loads overlap: an actual beats a forecast, then the greater wins."""
+    """One ``spend`` per series and month, where loads overlap: an actual beats a forecast, then the greater wins.
+
+    Nearly every row is a group of its own, so combining ahead of the shuffle would fill memory and save nothing. The
+    rows are dealt out by unit instead, to as many tasks as their number calls for. Any further grouping within a unit
+    needs no other shuffle.
+    """
     actual = F.max(F.when(~F.col("forecast_flag"), F.col("spend")))
+    tasks = max(math.ceil(published.count() / _ROWS_PER_TASK), published.sparkSession.sparkContext.defaultParallelism)
     return (
         dated_rows(published)
         .where(F.col("spend").isNotNull())
+        .repartition(tasks, "fo_business_unit_id")
         .groupBy(*_SERIES, "month")
         .agg(F.coalesce(actual, F.max("spend")).alias("spend"), actual.isNull().alias("is_forecast"))
     )

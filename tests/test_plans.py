@@ -20,7 +20,8 @@ from spend_outlook.analysis import (
 from spend_outlook.analysis.hierarchy import hierarchy_closure, hierarchy_cycles
 from spend_outlook.jobs import stages, streaming
 from spend_outlook.jobs.loading import merge_staged_charges
-from tests.samples import plan_of
+from spend_outlook.schemas import PUBLISHED
+from tests.samples import frame, plan_of
 
 
 def explained(rows, capsys):
@@ -114,6 +115,16 @@ def test_working_steps_let_spark_split_a_hot_key(spark, small_tables, large_tabl
     assert {join for join in joins if join[0] in hot_keys} == {(keys, True) for keys in hot_keys}
 
 
+@pytest.mark.parametrize("query", [published.provider_mix, published.annual_outlook])
+@pytest.mark.parametrize("units", [3000, 6000])
+def test_published_rows_are_grouped_after_one_shuffle_whose_tasks_grow_with_them(spark, monkeypatch, query, units):
+    monkeypatch.setattr(published, "_ROWS_PER_TASK", 10)
+    rows = frame(spark, [("AWS", unit, "202401", 1.0, False) for unit in range(units)], PUBLISHED)
+    after, before = plan_of(query(spark, {"published_forecast": rows})).split("Exchange")
+    assert re.match(rf" hashpartitioning\(fo_business_unit_id#\d+L, {units // 10}\)", before)
+    assert "Aggregate" in after and "Aggregate" not in before
+
+
 @pytest.mark.parametrize("query", [rollup.top_members, published.top_growth_units])
 def test_top_lists_are_cut_before_the_shuffle(spark, small_tables, capsys, query):
     assert re.search("WindowGroupLimit .* Partial", explained(query(spark, small_tables), capsys))
