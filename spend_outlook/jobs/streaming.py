@@ -42,6 +42,9 @@ from spend_outlook.storage import VersionedFolder, scratch_folder, temporary_fol
 # A line restates its billing month if it is loaded at least this many calendar months later.
 RESTATEMENT_LAG = 2
 
+# A task groups and sorts this many cost lines in memory.
+_LINES_PER_TASK = 500_000
+
 _FITS = "csp STRING, bu_id BIGINT, first_month DATE, filled_months INT, spend ARRAY<DOUBLE>, forecast ARRAY<DOUBLE>"
 _BUDGETS = "csp STRING, bu_id BIGINT, month DATE, budget DOUBLE"
 _STANDINGS = f"{_BUDGETS}, cost DECIMAL(38,6)"
@@ -191,34 +194,42 @@ def store_charges_once(charges: DataFrame, path: str) -> DataStreamWriter:
 
     Repeats of a line have its month and its id. So only the batch's months are read, only the parts of their sorted
     files that span its ids, and only the lines with those very ids are compared.
+
+    The lines are shuffled once, into ranges of bounded size. A range is both where the deliveries of a charge meet
+    each other and its stored line, and what a task writes as sorted files.
     """
     spark, table = charges.sparkSession, VersionedFolder(charges.sparkSession, f"{path}/charges")
 
     def append_unseen(lines: DataFrame, batch: int) -> None:
         if f"batch-{batch}" in table.labels():
             return
+        offered = lines.select(*CHARGES.names)
+        size, periods, first_id, last_id = offered.agg(
+            F.count("*"), F.collect_set(billing_period()), F.min("charge_id"), F.max("charge_id")
+        ).first()
+        stored = (
+            spark.read.schema(CHARGES)
+            .parquet(*table.folders([f"period={period}" for period in periods]))
+            .where(F.col("charge_id").between(first_id, last_id))
+        )
         with temporary_folder(spark, "batch") as work:
-            distinct = lines.groupBy(*CHARGE_IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
-            distinct.withColumn("period", billing_period()).write.parquet(f"{work}/offered")
-            offered = spark.read.parquet(f"{work}/offered")
-            periods, first_id, last_id = offered.agg(
-                F.collect_set("period"), F.min("charge_id"), F.max("charge_id")
-            ).first()
-
+            # A small batch's ids can be broadcast. Of a large one's, usually few are stored, and then those can.
+            ids = offered.select("charge_id").distinct() if size <= _LINES_PER_TASK else _common_ids(offered, stored)
             # Spark can split a hot key in a join with a stored table, but not in one with an aggregate by that key.
-            offered.select("charge_id").distinct().write.parquet(f"{work}/ids")
-            stored = (
-                spark.read.schema(CHARGES)
-                .parquet(*table.folders([f"period={period}" for period in periods]))
-                .where(F.col("charge_id").between(first_id, last_id))
-                .join(spark.read.parquet(f"{work}/ids"), "charge_id", "left_semi")
-            )
-            same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in CHARGE_IDENTITY]
+            ids.write.parquet(f"{work}/ids")
+            stored.join(spark.read.parquet(f"{work}/ids"), "charge_id", "left_semi").write.parquet(f"{work}/earlier")
+            earlier = spark.read.schema(CHARGES).parquet(f"{work}/earlier")
+
+            tasks = max(math.ceil((size + earlier.count()) / _LINES_PER_TASK), spark.sparkContext.defaultParallelism)
             version = table.new_version()
             (
-                offered.alias("offered")
-                .join(stored.alias("stored"), same, "left_anti")
-                .hint("rebalance", "period")
+                _stacked(offered, earlier)
+                .withColumn("period", billing_period())
+                .repartitionByRange(tasks, "period", *CHARGE_IDENTITY)
+                .groupBy("period", *CHARGE_IDENTITY)
+                .agg(F.min("loaded_at").alias("loaded_at"), F.bool_or("is_stored").alias("is_stored"))
+                .where(~F.col("is_stored"))
+                .drop("is_stored")
                 .sortWithinPartitions("period", "charge_id")
                 .write.partitionBy("period")
                 .parquet(version)
@@ -228,6 +239,17 @@ def store_charges_once(charges: DataFrame, path: str) -> DataStreamWriter:
     return charges.writeStream.foreachBatch(append_unseen).option("checkpointLocation", f"{path}/checkpoint")
 
 
+def _stacked(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of both, told apart by ``is_stored``."""
+    return offered.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+
+
+def _common_ids(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``charge_id`` that both have, once. Only ids are shuffled, and a hot one combines before that."""
+    in_both = (F.bool_or("is_stored") & ~F.bool_and("is_stored")).alias("in_both")
+    return _stacked(offered, stored).groupBy("charge_id").agg(in_both).where("in_both").select("charge_id")
+
+
 def watch_loads(charges: DataFrame, path: str) -> DataStreamWriter:
     """Keep ``path/days``: the volume and cost loaded per provider and day, and how much of it restates older months.
 
