@@ -7,6 +7,7 @@ shuffled. Only documents that are longer than a sequence are cut.
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ _TEXT_BYTES_AT_ONCE = 8 * 2**20
 # A worker remembers the ids of about this many words. Any beyond them are encoded again in each batch that has them.
 _REMEMBERED_WORDS = 2_000_000
 
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,;:!?]*)")
+
 _IDS = pa.list_(pa.uint32())
 _ORIGIN = [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")]
 _PIECES = pa.schema([*_ORIGIN, ("repeat", pa.int64()), ("ids", pa.binary())])
@@ -43,11 +46,16 @@ class Vocabulary:
 
     Set ``by_word`` if the tokenizer drops white space and encodes each word on its own. Each distinct word is then
     encoded once, which is several times faster and gives the same ids.
+
+    Set ``plain_words`` as well if all that it does to ASCII letters followed by any of ``.,;:!?`` is to lower-case them
+    and to hand the letters and the marks to its model separately. Such words then go straight to the model, which
+    takes less than half as long.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    plain_words: bool = False
 
     def load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), self.path))
@@ -56,7 +64,7 @@ class Vocabulary:
         return tokenizer
 
 
-VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=2, by_word=True)
+VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=2, by_word=True, plain_words=True)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, vocabulary: Vocabulary = VOCABULARY) -> DataFrame:
@@ -162,7 +170,7 @@ def _tokenize(texts: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
         for batch in batches:
             for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 if vocabulary.by_word:
-                    encoded = encode_by_word(tokenizer, batch["text"][some], memory)
+                    encoded = encode_by_word(tokenizer, batch["text"][some], memory, vocabulary.plain_words)
                 else:
                     encoded = _encode(tokenizer, batch["text"][some])
                 rows = cut(batch["doc_id"][some].to_pylist(), encoded)
@@ -176,7 +184,22 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array((tokenizer.encode(text, add_special_tokens=False).ids for text in strings), _IDS)
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array]) -> pa.ListArray:
+def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Only those that are not plain are normalized and split by the tokenizer."""
+    tokens_of = tokenizer.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            letters, marks = plain.groups()
+            return [token.id for token in tokens_of(letters.lower()) + tokens_of(marks)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return pa.array(map(ids_of, words.to_numpy(zero_copy_only=False)), _IDS)
+
+
+def encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.Array], plain_words: bool = False
+) -> pa.ListArray:
     """The ids of each text, put together from those of its words. ``memory`` keeps them from one call to the next."""
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     coded = split.flatten().dictionary_encode()
@@ -186,7 +209,7 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict[str, pa.A
     known = places.drop_null().to_numpy()
     new = np.delete(np.arange(len(coded.dictionary)), known)
     new_words = coded.dictionary.take(new)
-    new_ids = _encode(tokenizer, new_words)
+    new_ids = (_encode_plain_words if plain_words else _encode)(tokenizer, new_words)
     if len(words) < _REMEMBERED_WORDS:
         memory.update(words=pa.concat_arrays([words, new_words]), ids=pa.concat_arrays([ids, new_ids]))
 

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,16 @@ def test_encoding_word_by_word_gives_the_same_ids(monkeypatch, remembered):
         assert encoded.to_pylist() == true_ids(VOCABULARY, texts)
 
 
+def test_plain_words_go_straight_to_the_model_and_keep_their_ids():
+    # Made up: plain words, and words that only just aren't.
+    plain = ["Word", "WORDS.", "what?!", "a,;:", "Unheardofness..."]
+    others = ["it's", "a.b", ".a", "x1.", "Über,", "\u212aelvin", "end.'s", "?!"]
+    tokenizer = Mock(wraps=VOCABULARY.load())
+    encoded = encode_by_word(tokenizer, pa.array(plain + others), {}, VOCABULARY.plain_words)
+    assert encoded.to_pylist() == true_ids(VOCABULARY, plain + others)
+    assert [call.args[0] for call in tokenizer.encode.call_args_list] == others
+
+
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, Vocabulary("byte_bpe_50k.json", end_id=70_000)])
 def test_every_token_of_odd_rows_can_be_read_back(spark, vocabulary):
     rows = [*enumerate(AWKWARD), (None, "no id"), (10, None), (11, prose(1, 30_000)), *[(12, prose(2, 40))] * 3]
